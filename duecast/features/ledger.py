@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features import recoveries
-from duecast.features.timeline import BORROWER, Family, money
+from duecast.features.timeline import BORROWER, Family, cents, money
 from duecast.functions.dates import day_of
 from duecast.functions.numbers import ratio_sql
 
@@ -16,13 +16,14 @@ _DAILY = {
     "txns": "count_if(is_credit OR is_debit)",
     "credits": "count_if(is_credit)",
     "debits": "count_if(is_debit)",
-    "txn_amount": "sum(IF(is_credit OR is_debit, amount, NULL))",
-    "credit_amount": "sum(IF(is_credit, amount, NULL))",
-    "debit_amount": "sum(IF(is_debit, amount, NULL))",
+    "txn_cents": "sum(IF(is_credit OR is_debit, cents, NULL))",
+    "credit_cents": "sum(IF(is_credit, cents, NULL))",
+    "debit_cents": "sum(IF(is_debit, cents, NULL))",
     "customers_added": "count_if(is_customer_added)",
     "signups": "count_if(is_signup)",
 }
 _FIRST_TXN = BORROWER.first_day("txns > 0")
+_ALL_CREDIT = f"{BORROWER.total('credit_cents')} / 100"
 _OPENS_MONTH = f"txns > 0 AND NOT trunc(as_of, 'month') <=> trunc({BORROWER.last_day('txns > 0', 1)}, 'month')"
 
 ACTIVITY = Family(
@@ -31,9 +32,9 @@ ACTIVITY = Family(
         "total_trxns": BORROWER.total("txns"),
         "credit_trxns": BORROWER.total("credits"),
         "debit_trxns": BORROWER.total("debits"),
-        "total_txn_amnt": money(BORROWER.total("txn_amount")),
-        "credit_amnt": money(BORROWER.total("credit_amount")),
-        "debit_amnt": money(BORROWER.total("debit_amount")),
+        "total_txn_amnt": money(BORROWER.total("txn_cents")),
+        "credit_amnt": money(BORROWER.total("credit_cents")),
+        "debit_amnt": money(BORROWER.total("debit_cents")),
         "active_days": BORROWER.total("int(txns > 0)"),
         "total_txn_months": BORROWER.total(f"int({_OPENS_MONTH})"),
     },
@@ -68,22 +69,20 @@ ADOPTION = Family(
 AVERAGES = Family(
     daily=_DAILY,
     features={
-        **{f"avg_trxns_amt_l{m}month_daily": BORROWER.daily_average("txn_amount", m) for m in (3, 2)},
+        **{f"avg_trxns_amt_l{m}month_daily": BORROWER.daily_amount("txn_cents", m) for m in (3, 2)},
         "avg_trxns_cnt_l2month_daily": BORROWER.daily_average("txns", 2),
         **{f"avg_credit_trxns_cnt_l{m}month_daily": BORROWER.daily_average("credits", m) for m in (1, 2, 3)},
         **{f"avg_debit_trxns_cnt_l{m}month_daily": BORROWER.daily_average("debits", m) for m in (1, 2)},
-        "credit_extended_last_month_value": money(BORROWER.last_months("credit_amount", 1)),
-        "credit_extended_overall_avg_daily": ratio_sql(BORROWER.total("credit_amount"), BORROWER.days_from(_FIRST_TXN)),
-        "credit_extended_overall_avg_monthly": ratio_sql(
-            BORROWER.total("credit_amount"), BORROWER.months_from(_FIRST_TXN)
-        ),
+        "credit_extended_last_month_value": money(BORROWER.last_months("credit_cents", 1)),
+        "credit_extended_overall_avg_daily": ratio_sql(_ALL_CREDIT, BORROWER.days_from(_FIRST_TXN)),
+        "credit_extended_overall_avg_monthly": ratio_sql(_ALL_CREDIT, BORROWER.months_from(_FIRST_TXN)),
     },
 )
 
 
 def _entry_events(ledger: DataFrame) -> DataFrame:
-    kinds = [F.expr(f"entry_kind = '{kind}' AS is_{kind}") for kind in ENTRY_KINDS]
-    entries = ledger.select("entry_id", "user_id", day_of("entry_at").alias("as_of"), "amount", *kinds)
+    kinds = [f"entry_kind = '{kind}' AS is_{kind}" for kind in ENTRY_KINDS]
+    entries = ledger.selectExpr("entry_id", "user_id", "date(entry_at) AS as_of", f"{cents('amount')} AS cents", *kinds)
     return entries.dropDuplicates(["entry_id"])
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from duecast.features.timeline import HORIZON_DAYS, LOAN, Family, any_flag
+from duecast.features.timeline import HORIZON_DAYS, LOAN, Family, any_flag, cents
 from duecast.functions.numbers import ratio_sql
 from duecast.functions.sql import named
 
@@ -30,7 +30,7 @@ def _instalment_horizons(measure: str) -> dict[str, str]:
 
 
 def _efficiency(prefix: str, collected: str) -> dict[str, str]:
-    paid, due = _instalment_horizons(collected), _instalment_horizons("due_amount")
+    paid, due = _instalment_horizons(collected), _instalment_horizons("due_cents")
     return {f"{prefix}collections_efficiency_{horizon}": ratio_sql(paid[horizon], due[horizon]) for horizon in paid}
 
 
@@ -76,8 +76,12 @@ ON_TIME = Family(
 
 # The adjusted form caps a day's payment at that day's due, so catching up doesn't hide the days missed.
 EFFICIENCY = Family(
-    daily={"capped_amount": "least(paid_amount, due_amount)"},
-    features=_efficiency("", "paid_amount") | _efficiency("adj_", "capped_amount"),
+    daily={
+        "due_cents": cents("due_amount"),
+        "paid_cents": cents("paid_amount"),
+        "capped_cents": cents("least(paid_amount, due_amount)"),
+    },
+    features=_efficiency("", "paid_cents") | _efficiency("adj_", "capped_cents"),
 )
 
 DPD_ENTRIES = Family(

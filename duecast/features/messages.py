@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.features.timeline import BORROWER, Family, any_flag, money
+from duecast.features.timeline import BORROWER, Family, any_flag, cents, money
 from duecast.functions.categories import channel_name, position_in
 from duecast.functions.dates import day_of
 
@@ -28,7 +28,7 @@ def _over_all_history(measures: Iterable[Measure]) -> Family:
     daily, features = {}, {}
     for name, aggregate, value, condition in measures:
         measure = f"day_{name}"
-        daily[measure] = f"{aggregate}(IF({condition}, {value}, NULL))"
+        daily[measure] = f"{aggregate}(IF({condition}, {cents(value) if aggregate == 'sum' else value}, NULL))"
         if aggregate in ("min", "max"):
             features[name] = BORROWER.so_far(f"{aggregate}({measure})")
         else:

@@ -7,7 +7,7 @@ fully settled once its recoveries reach its amount, partly settled once they exc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.features.timeline import BORROWER, Family, money
+from duecast.features.timeline import BORROWER, Family, cents, money
 from duecast.functions.dates import day_of
 from duecast.functions.numbers import ratio_sql
 
@@ -27,7 +27,7 @@ _DAILY = (
 
 
 def settlement_events(ledger: DataFrame) -> DataFrame:
-    """One row per credit and day on which it was given or paid: the amounts, its age, and its change of state.
+    """One row per credit and day on which it was given or paid: the cents, its age, and its change of state.
 
     A state's column is 1 when the credit enters it and -1 when it leaves, so running sums count the credits
     in each state on any day without looking at a credit more than once. Debits are summed by day before
@@ -39,12 +39,12 @@ def settlement_events(ledger: DataFrame) -> DataFrame:
             *("entry_id", "user_id", day_of("entry_at").alias("as_of")),
             F.expr("entry_kind = 'credit' AS is_credit"),
             F.expr("IF(entry_kind = 'credit', entry_id, credit_entry_id) AS credit_id"),
-            F.expr("coalesce(amount, 0) AS amount"),
+            F.expr(f"coalesce({cents('amount')}, 0) AS cents"),
         )
         .dropDuplicates(["entry_id"])
     )
     steps = entries.groupBy("user_id", "credit_id", "as_of").agg(
-        F.expr("max(IF(is_credit, amount, NULL)) AS extended"), F.expr("sum(IF(is_credit, 0, amount)) AS recovered")
+        F.expr("max(IF(is_credit, cents, NULL)) AS extended"), F.expr("sum(IF(is_credit, 0, cents)) AS recovered")
     )
     so_far = Window.partitionBy("user_id", "credit_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     lives = (
@@ -90,13 +90,14 @@ def _recovery_ratio(months: int) -> str:
     return ratio_sql(BORROWER.last_months("day_credit_recovered", months), BORROWER.last_months("day_extended", months))
 
 
+_IN_STATE = {f"{state}_trxns": BORROWER.total(f"day_{state}_trxns") for state in STATES}
 _FIRST_CREDIT = BORROWER.first_day("day_extended IS NOT NULL")
 _OVERALL_RATIO = ratio_sql(BORROWER.total("day_credit_recovered"), BORROWER.total("day_extended"))
 
 AGEING = Family(
     daily=_DAILY,
     features={
-        **{f"{state}_trxns": BORROWER.total(f"day_{state}_trxns") for state in STATES},
+        **_IN_STATE,
         "credit_extended": money(BORROWER.total("day_extended")),
         **{name: money(BORROWER.total(f"day_{name}")) for name in _RECOVERED},
         "credit_recovery_ratio": _OVERALL_RATIO,
@@ -108,7 +109,7 @@ TRENDS = Family(
     features={
         column: sql
         for name in _RECOVERED
-        for column, sql in _trend(name, {m: BORROWER.daily_average(f"day_{name}", m) for m in TREND_MONTHS}).items()
+        for column, sql in _trend(name, {m: BORROWER.daily_amount(f"day_{name}", m) for m in TREND_MONTHS}).items()
     },
 )
 
@@ -117,8 +118,8 @@ RATES = Family(
     daily=_DAILY,
     features={
         **{
-            f"{name}_overall_avg_{unit}": ratio_sql(BORROWER.total(f"day_{name}"), span(_FIRST_CREDIT))
-            for name in (*_RECOVERED, *(f"{state}_trxns" for state in STATES))
+            f"{name}_overall_avg_{unit}": ratio_sql(total, span(_FIRST_CREDIT))
+            for name, total in (_IN_STATE | {name: f"{BORROWER.total(f'day_{name}')} / 100" for name in _RECOVERED}).items()
             for unit, span in (("daily", BORROWER.days_from), ("monthly", BORROWER.months_from))
         },
         "credit_recovery_ratio_3_mnth_avg_daily": _recovery_ratio(3),

@@ -86,6 +86,10 @@ class Timeline:
         """`last_months` per calendar day, idle days included."""
         return ratio_sql(self.last_months(measure, months), self.days_in_months(months))
 
+    def daily_amount(self, measure: str, months: int) -> str:
+        """The `daily_average` of a measure in `cents`, as money."""
+        return ratio_sql(f"{self.last_months(measure, months)} / 100", self.days_in_months(months))
+
     def first_day(self, condition: str) -> str:
         """The first day so far on which a condition held, or null."""
         return self.so_far(f"min(IF({condition}, {self.day}, NULL))")
@@ -131,9 +135,14 @@ LOAN = Timeline("loan_id", "full_date")
 BORROWER = Timeline("user_id", "as_of")
 
 
-def money(total: str) -> str:
-    """SQL for a sum of amounts in the type that money totals are reported in."""
-    return f"CAST({total} AS {MONEY_TOTAL})"
+def cents(amount: str) -> str:
+    """SQL for an amount in whole hundredths. Sums of those are as exact as decimal ones and several times faster."""
+    return f"bigint({amount} * 100)"
+
+
+def money(total_cents: str) -> str:
+    """SQL that turns a sum of `cents` back into money."""
+    return f"CAST({total_cents} * 0.01 AS {MONEY_TOTAL})"
 
 
 def any_flag(count: str) -> str:

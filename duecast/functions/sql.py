@@ -4,7 +4,7 @@ Wide projections are written as text because Spark then parses each in one call,
 crosses from Python to the JVM for every operator.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,14 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL that adds up any number of terms. They are nested by halves, since a long chain exhausts Spark's stack."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})"
+
+
 def double_array(expressions: Iterable[str]) -> Column:
     """The SQL expressions as one `array<double>`, which may be empty."""
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")

@@ -11,7 +11,7 @@ from duecast.features.snapshot import SNAPSHOT_COLUMNS
 from duecast.operators.cleaning import require_columns
 from duecast.operators.encoding import LEVELS_SCHEMA, fit_levels
 from duecast.operators.periods import split_out_of_time
-from duecast.operators.validation import audit_manifest, input_problems, with_rejection_reason
+from duecast.operators.validation import audit_manifest, input_problems, split_by_fitness
 from duecast.session import together
 from duecast.settings import CATEGORY_COLUMNS, SAMPLE
 from duecast.sources.manifests import load_manifest
@@ -35,14 +35,9 @@ def quarantine(
 ) -> Quarantine:
     """Store the rows fit for a master table, and apart from them the others, whole and with their reason."""
     require_columns(snapshot, expected, "The snapshot")
-    judged = with_rejection_reason(snapshot, loans)
-    accepted = warehouse.table("snapshot_accepted", snapshot.schema)
-    rejected = warehouse.table("snapshot_quarantine", judged.schema)
-    together(
-        warehouse.spark,
-        lambda: accepted.replace(judged.where("reason IS NULL")),
-        lambda: rejected.replace(judged.where("reason IS NOT NULL")),
-    )
+    fit, unfit = split_by_fitness(snapshot, loans)
+    accepted, rejected = warehouse.table("snapshot_accepted"), warehouse.table("snapshot_quarantine")
+    together(warehouse.spark, lambda: accepted.replace(fit), lambda: rejected.replace(unfit))
     reasons = dict(rejected.read().groupBy("reason").count().collect())
     log.info("Rejected snapshot rows: %s", reasons)
     return Quarantine(accepted, rejected, reasons)
@@ -62,7 +57,7 @@ def check_manifests(snapshot: DataFrame, model_folder: str) -> tuple[DataFrame,
 def store_halves(snapshot: DataFrame, warehouse: Warehouse, day: date | str = SAMPLE.train_end) -> tuple[Table, Table]:
     """Store the training and the out-of-time rows in separate tables, with all their columns."""
     early, late = split_out_of_time(snapshot, day)
-    train, out_of_time = (warehouse.table(f"sample_{half}", snapshot.schema) for half in ("train", "oot"))
+    train, out_of_time = warehouse.table("sample_train"), warehouse.table("sample_oot")
     together(warehouse.spark, lambda: train.replace(early), lambda: out_of_time.replace(late))
     return train, out_of_time
 

@@ -5,23 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.dates import in_window
 from duecast.functions.sql import quoted
 from duecast.models.scoring import Model
 from duecast.models.trees import TreeModel
-from duecast.operators.joins import lookup
 from duecast.operators.metrics import gini
-from duecast.operators.thresholds import choose_thresholds, flag_top_share
+from duecast.operators.thresholds import choose_thresholds, is_flagged
 from duecast.session import together
 from duecast.settings import COVERAGE_TARGET, FLAG, ID_COLUMNS, LABEL, SCORE
 from duecast.sources.lake import Lake
+from duecast.sources.metadata import small_frame
 from duecast.sources.publishing import lower_case_names, publish
 from duecast.sources.run_log import RunLog
-from duecast.sources.scratch import checkpointed, staging
+from duecast.sources.scratch import staging
 from duecast.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,56 +29,69 @@ log = logging.getLogger(__name__)
 RESULTS = "results"
 
 
+class Quality(NamedTuple):
+    """A run's threshold and how good its flags and scores are. AUC and Gini are None without both labels."""
+
+    n_rows: int
+    threshold: float
+    coverage: float
+    n_flagged: int
+    precision_pct: float
+    recall_pct: float
+    auc: float | None
+    gini: float | None
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The report as a table with one row."""
+        columns = [f"{name} {'bigint' if name.startswith('n_') else 'double'}" for name in self._fields]
+        return small_frame(spark, [self], ", ".join(columns))
+
+
 @dataclass(frozen=True)
 class ScoringRun:
-    """What a run left behind: its result table and, if the rows had a label, its `quality_report`."""
+    """What a run left behind: its result table and its report."""
 
     table: Table
-    report: Row | None
+    quality: Quality
 
     def rows(self) -> DataFrame:
         """The result table, under lower-case names."""
         return lower_case_names(self.table.read())
 
 
-def quality_report(scored: DataFrame, target: float = COVERAGE_TARGET) -> DataFrame:
-    """One row: the threshold that covers the target, the precision and recall of its flags, AUC and Gini."""
-    scored = checkpointed(scored.select(SCORE, LABEL))
-    decision = choose_thresholds(scored, SCORE, LABEL, [target]).select(
-        *("n_rows", "threshold", "coverage", "n_flagged"),
-        (100 * F.col("cure_precision")).alias("precision_pct"),
-        (100 * F.col("cure_recall")).alias("recall_pct"),
+def assess(scored: DataFrame, target: float = COVERAGE_TARGET) -> Quality:
+    """Choose the threshold that covers the target, and judge it on the labelled rows, if there are any."""
+    label = LABEL if LABEL in scored.columns else None
+    line, power = together(
+        scored.sparkSession,
+        lambda: choose_thresholds(scored, SCORE, label, [target]).first(),
+        lambda: gini(scored, SCORE, label).select("auc", "gini").first() if label else (None, None),
     )
-    return lookup(decision, gini(scored, SCORE, LABEL).drop("n_rows"), ())
+    rates = 100 * line.cure_precision, 100 * line.cure_recall
+    return Quality(line.n_rows, line.threshold, line.coverage, line.n_flagged, *rates, *power)
 
 
 def score_and_publish(
-    rows: DataFrame,
-    model: Model,
-    warehouse: Warehouse,
-    output: str,
-    target: float = COVERAGE_TARGET,
-    inclusive: bool = False,
+    rows: DataFrame, model: Model, warehouse: Warehouse, output: str, target: float = COVERAGE_TARGET
 ) -> ScoringRun:
     """Score and flag `rows`, and replace the result table named after `output`.
 
     The table has the model's inputs as they came, then ids, date, score, flag and label. The model runs
     once: its output is staged, and threshold, report and table are all made from that.
     """
-    ids = [name for name in ID_COLUMNS if name in rows.columns]
+    kept = [name for name in (*model.manifest.inputs, *ID_COLUMNS) if name in rows.columns]
     label = [LABEL] if LABEL in rows.columns else []
-    layout = [quoted(name) for name in dict.fromkeys([*model.manifest.inputs, *ids, SCORE, FLAG, *label])]
+    layout = [quoted(name) for name in dict.fromkeys([*kept, SCORE, FLAG, *label])]
 
     with staging(model.score(rows).selectExpr(*[name for name in layout if name != quoted(FLAG)])) as scored:
-        report = quality_report(scored, target).first() if label else None
-        flagged = flag_top_share(scored, SCORE, target, inclusive=inclusive)
+        quality = assess(scored, target)
+        flagged = scored.withColumn(FLAG, is_flagged(SCORE, quality.threshold))
         table = publish(flagged.selectExpr(*layout), warehouse, RESULTS, output)
-    if report:
-        log.info(
-            "%s: threshold %.3f, precision %.4f%%, recall %.4f%%, Gini %s",
-            *(table.name, report.threshold, report.precision_pct, report.recall_pct, report.gini),
-        )
-    return ScoringRun(table, report)
+    log.info(
+        "%s: threshold %.3f, precision %.4f%%, recall %.4f%%, Gini %s",
+        *(table.name, quality.threshold, quality.precision_pct, quality.recall_pct, quality.gini),
+    )
+    return ScoringRun(table, quality)
 
 
 def score_window(

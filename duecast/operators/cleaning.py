@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from duecast.functions.categories import category, is_unknown
 from duecast.functions.numbers import DECIMAL_PATTERN, NON_FINITE_PATTERN, is_number_type, matches_sql, number_sql
-from duecast.functions.sql import as_column, double_array, quoted
+from duecast.functions.sql import as_column, double_array, quoted, sum_sql
 from duecast.settings import MISSING_NUMBER
 from duecast.sources.manifests import CATEGORICAL, NUMERICAL, Manifest
 
@@ -100,5 +100,5 @@ def input_vector(rows: DataFrame, manifest: Manifest) -> Column:
 
 def count_imputed(rows: DataFrame, manifest: Manifest) -> Column:
     """How many elements of `input_vector` stand in for a missing value."""
-    numbers = double_array(numbers_sql(rows, manifest.having_role(NUMERICAL, manifest.inputs)))
-    return F.size(numbers) - F.size(F.array_compact(numbers))
+    numbers = numbers_sql(rows, manifest.having_role(NUMERICAL, manifest.inputs))
+    return F.expr(sum_sql([f"int({number} IS NULL)" for number in numbers]))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,26 +33,39 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner or left join on grouping columns, in which null is a group like any other."""
+def measured_side(rows: DataFrame) -> DataFrame:
+    """One side of a join, computed once and measured.
+
+    If it is small it is broadcast, and the other side isn't shuffled at all. If it is large it goes through
+    a plain shuffle, whose heavy partitions adaptive execution splits.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def join_on_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str] | Mapping[str, Column], how: str = "left"
+) -> DataFrame:
+    """An inner, left or anti join on grouping columns, in which null is a group like any other.
+
+    `keys` names columns of both sides, or maps columns of the right side to expressions over the left.
+    """
+    keys = keys if isinstance(keys, Mapping) else {key: as_column(key) for key in keys}
     twins = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    same_group = [as_column(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    same_group = [keys[key].eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to every row the columns of its group's row in `summary`, or nulls if it has none.
 
-    The summary is computed once and measured. A small one is broadcast, so `rows` isn't shuffled at all. A
-    large one is joined by a plain shuffle, whose heavy partitions adaptive execution splits. Without keys
-    the summary is a single row and its values become constants.
+    Without keys the summary is a single row, and its values become constants.
     """
     if not keys:
         found = collect_at_most(summary, 1, "A summary without keys")
         values = found[0] if found else [None] * len(summary.columns)
         return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(summary.schema, values)})
-    summary = checkpointed(summary)
-    return join_on_groups(rows, F.broadcast(summary) if fits_broadcast(summary) else summary, keys)
+    return join_on_groups(rows, measured_side(summary), keys)
 
 
 def join_as_of(days: DataFrame, history: DataFrame, key: str, day: str, same_day: bool = True) -> DataFrame:

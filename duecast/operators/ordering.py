@@ -42,11 +42,16 @@ def running_totals(
     in_piece = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0)
     whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.select(
+        "*",
+        *[F.sum(x).over(so_far).alias(f"running_{x}") for x in amounts],
+        *[F.sum(x).over(whole).alias(f"total_{x}") for x in amounts],
+    )
     # Only a slice's first and last group can cross its bounds, so at most two rows per slice are broadcast.
-    return join_on_groups(sliced, F.broadcast(carries), piece).select(
+    return join_on_groups(local, F.broadcast(carries), piece).select(
         *rows.columns,
-        *[(F.sum(x).over(so_far) + F.coalesce(f"_earlier_{x}", F.lit(0))).alias(f"running_{x}") for x in amounts],
-        *[F.coalesce(f"_total_{x}", F.sum(x).over(whole)).alias(f"total_{x}") for x in amounts],
+        *[F.expr(f"running_{x} + coalesce(_earlier_{x}, 0) AS running_{x}") for x in amounts],
+        *[F.expr(f"coalesce(_total_{x}, total_{x}) AS total_{x}") for x in amounts],
     )
 
 

@@ -15,9 +15,11 @@ from duecast.operators.cleaning import numbers_sql
 
 def melt(rows: DataFrame, values: Column, *keep: Column | str) -> DataFrame:
     """One row per element of the array `values`: the kept columns, `feature_no` and `value`."""
-    # The array gets a projection of its own. Inside the generator, a wide one would be interpreted, not compiled.
+    # In a projection of its own a wide array is compiled, where the generator would interpret it. The outer
+    # form keeps the optimiser from building the array a second time just to test that it isn't empty.
     packed = rows.select(*keep, values.alias("_values"))
-    return packed.select("*", F.posexplode("_values").alias("feature_no", "value")).drop("_values")
+    cells = packed.select("*", F.posexplode_outer("_values").alias("feature_no", "value"))
+    return cells.where("feature_no IS NOT NULL").drop("_values")
 
 
 def melt_numbers(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:

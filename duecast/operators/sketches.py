@@ -20,6 +20,10 @@ RANK_ACCURACY = 2_000
 # bounds the error of KS by 0.0046 and that of Gini by 0.0092, however the scores are spread.
 SUMMARY_POINTS = 280
 
+# A KLL sketch, which is the cheaper kind when there are hundreds per task, of this size has a rank error of
+# about 0.15% at 99% confidence.
+KLL_SIZE = 2_000
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -41,8 +45,8 @@ def decile_edges(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         melt_numbers(rows, features)
         .where("value IS NOT NULL")
         .groupBy("feature_no")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", shares, RANK_ACCURACY).alias("edges"))
-        .select("feature_no", "n_values", F.posexplode("edges").alias("place", "edge"))
+        .agg(F.count("*").alias("n_values"), F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"))
+        .select("*", F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares)).alias("place", "edge"))
     )
     return name_features(edges.selectExpr("feature_no", "place + 1 AS decile", "n_values", "edge"), features)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
 from duecast.functions.dates import day_of
-from duecast.operators.joins import lookup
+from duecast.operators.joins import join_on_groups, measured_side
 from duecast.operators.profiling import fill_counts
 from duecast.settings import LABEL
 from duecast.sources.manifests import OTHERS, Manifest
@@ -41,32 +41,39 @@ def input_problems(audit: DataFrame) -> DataFrame:
     return inputs.select("feature", "model_position", F.explode(F.array_compact(problems)).alias("problem"))
 
 
-def with_rejection_reason(snapshot: DataFrame, loans: DataFrame) -> DataFrame:
-    """Add `reason`: why a row must stay out of a master table, or null if it may go in.
+def _offenders(keys: DataFrame, loans: DataFrame) -> DataFrame:
+    """The distinct combinations of loan, user, day and label check that are rejected, with the first reason."""
+    repeats = (
+        keys.where("loan_id IS NOT NULL")
+        .groupBy("loan_id", "day")
+        .agg(F.expr("count(*) > 1 AS repeated"))
+        .where("repeated")
+    )
+    reason = """CASE WHEN loan_id IS NULL OR user_id IS NULL OR day IS NULL THEN 'null_key'
+                     WHEN owner IS NULL THEN 'unknown_loan'
+                     WHEN owner != user_id THEN 'wrong_user'
+                     WHEN bad_label THEN 'bad_label'
+                     WHEN repeated THEN 'repeated_key' END AS reason"""
+    return (
+        keys.distinct()
+        .join(loans.selectExpr("loan_id", "user_id AS owner"), "loan_id", "left")
+        .join(repeats, ["loan_id", "day"], "left")
+        .selectExpr(*keys.columns, reason)
+        .where("reason IS NOT NULL")
+    )
+
+
+def split_by_fitness(snapshot: DataFrame, loans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may go into a master table, and the others with the `reason` why they may not.
 
     The checks run on the key columns alone. Only the offending keys come back to the wide rows, which are
     therefore not shuffled unless there are very many offenders.
     """
-    keyed = snapshot.where("loan_id IS NOT NULL AND full_date IS NOT NULL")
-    owners = loans.selectExpr("loan_id", "user_id AS owner")
-    strangers = (
-        keyed.select("loan_id", "user_id")
-        .distinct()
-        .join(owners, "loan_id", "left")
-        .where("owner IS NULL OR owner != user_id")
-        .selectExpr("loan_id", "user_id", "IF(owner IS NULL, 'unknown_loan', 'wrong_user') AS _ownership")
-    )
-    repeats = (
-        keyed.groupBy("loan_id", day_of("full_date").alias("_day"))
-        .agg(F.expr("count(*) > 1 AS _repeated"))
-        .where("_repeated")
-    )
-    reason = (
-        F.when(F.expr("loan_id IS NULL OR user_id IS NULL OR full_date IS NULL"), "null_key")
-        .when(F.col("_ownership").isNotNull(), F.col("_ownership"))
-        .when(~is_labelled(LABEL), "bad_label")
-        .when(F.col("_repeated"), "repeated_key")
-    )
-    checked = lookup(snapshot.withColumn("_day", day_of("full_date")), strangers, ["loan_id", "user_id"])
-    checked = lookup(checked, repeats, ["loan_id", "_day"])
-    return checked.withColumn("reason", reason).drop("_day", "_ownership", "_repeated")
+    key = {
+        "loan_id": F.col("loan_id"),
+        "user_id": F.col("user_id"),
+        "day": day_of("full_date"),
+        "bad_label": ~is_labelled(LABEL),
+    }
+    offenders = measured_side(_offenders(snapshot.select(*[part.alias(name) for name, part in key.items()]), loans))
+    return join_on_groups(snapshot, offenders, key, "left_anti"), join_on_groups(snapshot, offenders, key, "inner")

@@ -18,6 +18,7 @@ from duecast.operators.modules import module_scores
 from duecast.settings import CHALLENGER, CURE_MODEL, FLAG, ID_COLUMNS, LABEL, LOAN_DAY, MISSING_NUMBER, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import Manifest
+from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
 
 WINDOW_START = date(2023, 6, 2)
@@ -37,7 +38,8 @@ def score_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report that day's threshold, precision, recall and Gini, without publishing anything."""
     lake = Lake(spark, data_dir)
     window = lake["feature_base"].where(in_window("full_date", WINDOW_START, WINDOW_END))
-    return scoring.quality_report(TreeModel.from_lake(lake, CURE_MODEL).score(window))
+    scored = checkpointed(TreeModel.from_lake(lake, CURE_MODEL).score(window).select(SCORE, LABEL))
+    return scoring.assess(scored).to_frame(spark)
 
 
 def score_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:

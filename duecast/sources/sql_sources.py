@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import DataType, DateType, NumericType
+from pyspark.sql.types import DataType, DateType
 
 from duecast.functions.dates import parse_day
 from duecast.functions.numbers import finite, is_floating_type
@@ -65,11 +65,13 @@ class Database:
         """
         rows = conform_types(upper_case_names(rows))
         rows = rows.withColumns({f.name: finite(f.name) for f in rows.schema if is_floating_type(f.dataType)})
-        exact = [f for f in rows.schema if isinstance(f.dataType, NumericType) and not is_floating_type(f.dataType)]
-        declared = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in exact)
-        options = {"url": self.url, "dbtable": table, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
-        if declared:
-            options["createTableColumnTypes"] = declared
+        options = {
+            "url": self.url,
+            "dbtable": table,
+            "createTableColumnTypes": ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes),
+            "batchsize": BATCH_ROWS,
+            "numPartitions": self.connections,
+        }
         rows.write.format("jdbc").options(**(options | dict(self.options))).save(mode="overwrite")
 
     def read_window(
