@@ -9,6 +9,7 @@ from duecast.models.components import Components, fit_components
 from duecast.operators.periods import training_rows
 from duecast.settings import CURE_MODEL, LABEL, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
+from duecast.sources.manifests import INPUTS_FILE, TYPES_FILE
 from duecast.sources.warehouse import Warehouse
 
 
@@ -28,7 +29,7 @@ def select_by_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every typed feature by information value, and write those that reach 0.01 as a typed manifest."""
     lake = Lake(spark, data_dir)
     rows = training_rows(lake["feature_base"], LABEL)
-    ratings, _ = selection.select_informative(rows, lake.manifest(), _model_folder(spark, "types.csv"))
+    ratings, _ = selection.select_informative(rows, lake.manifest(), _model_folder(spark, TYPES_FILE))
     return ratings
 
 
@@ -36,7 +37,7 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numerical features by their weight in a tree model, and write the best 100 as an input list."""
     lake = Lake(spark, data_dir)
     rows = training_rows(lake["feature_base"], LABEL)
-    return selection.select_important(rows, lake.manifest(), _model_folder(spark, "inputs.csv"))
+    return selection.select_important(rows, lake.manifest(), _model_folder(spark, INPUTS_FILE))
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:

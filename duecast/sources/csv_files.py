@@ -5,12 +5,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. Spark's defaults would trim spaces, treat backslashes as escapes and rewrite line breaks.
+# RFC 4180 quoting. Spark's defaults would trim spaces, treat backslashes and NULs as escapes, and rewrite
+# line breaks.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

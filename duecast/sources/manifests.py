@@ -19,6 +19,8 @@ CATEGORICAL = "Categorical"
 OTHERS = "Others"
 
 TYPES_LIST = "TYPES"
+INPUTS_FILE = "inputs.csv"
+TYPES_FILE = "types.csv"
 MAX_LINES = 100_000
 
 TypeLine = tuple[str, str | None]
@@ -99,10 +101,10 @@ def read_manifest_csv(spark: SparkSession, inputs_path: str, types_path: str) ->
 
 def save_manifest(spark: SparkSession, manifest: Manifest, folder: str) -> None:
     """Write both CSV files into a model's folder."""
-    write_input_list(spark, manifest.inputs, f"{folder}/inputs.csv")
-    write_type_lines(spark, manifest.type_lines, f"{folder}/types.csv")
+    write_input_list(spark, manifest.inputs, f"{folder}/{INPUTS_FILE}")
+    write_type_lines(spark, manifest.type_lines, f"{folder}/{TYPES_FILE}")
 
 
 def load_manifest(spark: SparkSession, folder: str) -> Manifest:
     """Read both CSV files from a model's folder."""
-    return read_manifest_csv(spark, f"{folder}/inputs.csv", f"{folder}/types.csv")
+    return read_manifest_csv(spark, f"{folder}/{INPUTS_FILE}", f"{folder}/{TYPES_FILE}")
