@@ -24,7 +24,7 @@ from duecast.operators.periods import in_baseline, training_rows
 from duecast.session import build_session
 from duecast.settings import COVERAGE_TARGET, CURE_MODEL, LABEL, SAMPLE, SEED, SamplePeriods
 from duecast.sources.lake import Lake
-from duecast.sources.manifests import INPUTS_FILE, TYPES_FILE, load_manifest
+from duecast.sources.manifests import load_manifest
 from duecast.sources.warehouse import Warehouse
 from duecast.streaming.borrowers import AdverseWindows, LoanState
 from duecast.streaming.repayments import DailyRepayments, RepaymentOutcomes
@@ -174,8 +174,8 @@ def export_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
 def select_features(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Write a model's manifests: the informative features' types, and the most important of them as inputs."""
     rows = training_rows(lake["feature_base"], LABEL, args.sample)
-    _, informative = selection.select_informative(rows, lake.manifest(), f"{args.model_folder}/{TYPES_FILE}")
-    selection.select_important(rows, informative, f"{args.model_folder}/{INPUTS_FILE}")
+    _, informative = selection.select_informative(rows, lake.manifest(), args.model_folder)
+    selection.select_important(rows, informative, args.model_folder)
 
 
 @command("--model-folder", "--sample", "--trees", "--depth", "--seed")
@@ -221,9 +221,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duecast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, options in COMMANDS.items():
-        one = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        name, purpose = function.__name__.replace("_", "-"), function.__doc__
+        one = commands.add_parser(name, help=purpose, description=purpose)
         one.set_defaults(run=function)
         one.add_argument("--lake", required=True, help="folder of the input tables")
+        one.add_argument("--snapshot", help="path of the feature snapshot, if it isn't the lake's")
         one.add_argument("--warehouse", required=True, help="folder for the results")
         one.add_argument("--master", help="Spark master, such as 'local[*]', unless spark-submit gives it")
         for option in options:
@@ -237,4 +239,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duecast").setLevel(logging.INFO)
     spark = build_session(args.master)
-    args.run(Lake(spark, args.lake), Warehouse(spark, args.warehouse), args)
+    lake = Lake(spark, args.lake, {"feature_base": args.snapshot} if args.snapshot else {})
+    args.run(lake, Warehouse(spark, args.warehouse), args)

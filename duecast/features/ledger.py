@@ -94,20 +94,28 @@ def _customer_events(ledger: DataFrame) -> DataFrame:
     )
 
 
-_SOURCES = (
-    (ACTIVITY + RECENCY + ADOPTION + AVERAGES, _entry_events),
-    (CUSTOMERS, _customer_events),
-    (recoveries.AGEING + recoveries.TRENDS + recoveries.RATES, recoveries.settlement_events),
-    (recoveries.RECENT_CREDITS, recoveries.recent_credit_events),
-)
+def _all_entry_events(ledger: DataFrame) -> DataFrame:
+    return _entry_events(ledger).unionByName(_customer_events(ledger), allowMissingColumns=True)
+
+
+_FROM_ENTRIES = ACTIVITY + RECENCY + ADOPTION + AVERAGES
+_FROM_SETTLEMENTS = recoveries.AGEING + recoveries.TRENDS + recoveries.RATES
 
-ALL_LEDGER = Family.of(family for family, _ in _SOURCES)
+ALL_LEDGER = _FROM_ENTRIES + CUSTOMERS + _FROM_SETTLEMENTS + recoveries.RECENT_CREDITS
 
 
 def ledger_features(days: DataFrame, ledger: DataFrame, family: Family = ALL_LEDGER) -> DataFrame:
-    """Any ledger or recovery features for each distinct merchant and day. Copies of an entry count once."""
-    needed = [(part, events) for part, events in _SOURCES if part.only(family.features).features]
-    events = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), (make(ledger) for _, make in needed)
+    """Any ledger or recovery features for each distinct merchant and day. Copies of an entry count once.
+
+    Each kind of event gets a timeline of its own, so no event pays for the features of another kind.
+    """
+    key, wanted = [BORROWER.owner, BORROWER.day], family.features
+    with_customers = bool(CUSTOMERS.only(wanted).features)
+    sources = (
+        (_FROM_ENTRIES + CUSTOMERS, _all_entry_events) if with_customers else (_FROM_ENTRIES, _entry_events),
+        (_FROM_SETTLEMENTS, recoveries.settlement_events),
+        (recoveries.RECENT_CREDITS, recoveries.recent_credit_events),
     )
-    return BORROWER.features(days, events, Family(Family.of(part for part, _ in needed).daily, family.features))
+    needed = [(part.only(wanted), events) for part, events in sources]
+    timelines = [BORROWER.features(days, events(ledger), part) for part, events in needed if part.features]
+    return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *wanted)

@@ -17,7 +17,8 @@ LOAN_ATTRIBUTES = (
 
 def with_calendar(loan_days: DataFrame) -> DataFrame:
     """Add the month and the collections week of each day."""
-    return loan_days.withColumns({"fd_month_year": year_month("full_date"), "collections_week": week_start("full_date")})
+    buckets = {"fd_month_year": year_month("full_date"), "collections_week": week_start("full_date")}
+    return loan_days.withColumns(buckets)
 
 
 def with_loan_attributes(loan_days: DataFrame, loans: DataFrame) -> DataFrame:

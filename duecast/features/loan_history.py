@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from duecast.features.timeline import HORIZON_DAYS, LOAN, Family, any_flag, cents
+from duecast.features.timeline import HORIZON_DAYS, LOAN, Family, any_flag, cents, select_features
 from duecast.functions.numbers import ratio_sql
-from duecast.functions.sql import named
 
 # The DPD levels whose entries are counted, by their name in columns.
 ENTRY_LEVELS = {"1": 1, "2": 2, "3": 3, "4": 4, "5": 5, "10": 10, "10plus": 11}
@@ -17,8 +16,8 @@ _TOMORROW = LOAN.previous("dpd", -1)
 
 def with_history(panel: DataFrame, family: Family, *keep: str) -> DataFrame:
     """A family's features for every panel row. They reuse the panel's partitioning, so nothing is shuffled."""
-    marked = panel.select("*", *named(family.daily))
-    return marked.select(LOAN.owner, LOAN.day, *keep, *named(family.features))
+    marked = select_features(panel, panel.columns, family.daily)
+    return select_features(marked, [LOAN.owner, LOAN.day, *keep], family.features)
 
 
 def _enters(level: int) -> str:

@@ -7,19 +7,25 @@ from duecast.operators.versions import latest
 from duecast.settings import LOAN_DAY
 
 
-def loaded_days(loan_days: DataFrame) -> DataFrame:
-    """The current version of every loaded loan-day: corrections win and copies count once."""
-    return latest(loan_days, LOAN_DAY, "loaded_at")
+def loaded_days(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The current version of every loaded loan-day: corrections win and copies count once.
+
+    With `only`, just the loans that occur there. They are picked after versions have been reduced, when no
+    loan can have more rows than days.
+    """
+    current = latest(loan_days, LOAN_DAY, "loaded_at")
+    return current if only is None else current.join(only.select("loan_id").distinct(), "loan_id", "left_semi")
 
 
-def daily_panel(loan_days: DataFrame) -> DataFrame:
-    """One row per loan and day, from its first loaded day to its last.
+def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per loan and day, from its first loaded day to its last; optionally for `only` some loans.
 
     A day that wasn't loaded is marked `is_filled`. It keeps the DPD and balance of the day before, with
     nothing due or paid. Each loaded day fills the gap after it, so there is no calendar to join.
     """
     next_loaded = F.lead("full_date").over(Window.partitionBy("loan_id").orderBy("full_date"))
-    spans = loaded_days(loan_days).withColumn("gap", F.coalesce(F.datediff(next_loaded, "full_date") - 1, F.lit(0)))
+    gap = F.coalesce(F.datediff(next_loaded, "full_date") - 1, F.lit(0))
+    spans = loaded_days(loan_days, only).withColumn("gap", gap)
     return spans.withColumn("age", F.explode(F.expr("sequence(0, gap)"))).selectExpr(
         "loan_id",
         "date_add(full_date, age) AS full_date",

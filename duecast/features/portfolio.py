@@ -47,7 +47,9 @@ def roll_rates(panel: DataFrame, calls: DataFrame) -> DataFrame:
             F.expr("n_calls > 0 AS was_called"),
         )
         .agg(
-            F.count("*").alias("n_cases"), F.sum("auto_cure_flag").alias("n_cured"), F.sum("roll_flag").alias("n_rolled")
+            F.count("*").alias("n_cases"),
+            F.sum("auto_cure_flag").alias("n_cured"),
+            F.sum("roll_flag").alias("n_rolled"),
         )
         .withColumns({"cure_rate": ratio("n_cured", "n_cases"), "roll_rate": ratio("n_rolled", "n_cases")})
     )

@@ -91,6 +91,7 @@ def _recovery_ratio(months: int) -> str:
 
 
 _IN_STATE = {f"{state}_trxns": BORROWER.total(f"day_{state}_trxns") for state in STATES}
+_MONEY_RECOVERED = {name: f"{BORROWER.total(f'day_{name}')} / 100" for name in _RECOVERED}
 _FIRST_CREDIT = BORROWER.first_day("day_extended IS NOT NULL")
 _OVERALL_RATIO = ratio_sql(BORROWER.total("day_credit_recovered"), BORROWER.total("day_extended"))
 
@@ -119,7 +120,7 @@ RATES = Family(
     features={
         **{
             f"{name}_overall_avg_{unit}": ratio_sql(total, span(_FIRST_CREDIT))
-            for name, total in (_IN_STATE | {name: f"{BORROWER.total(f'day_{name}')} / 100" for name in _RECOVERED}).items()
+            for name, total in (_IN_STATE | _MONEY_RECOVERED).items()
             for unit, span in (("daily", BORROWER.days_from), ("monthly", BORROWER.months_from))
         },
         "credit_recovery_ratio_3_mnth_avg_daily": _recovery_ratio(3),

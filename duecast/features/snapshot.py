@@ -75,11 +75,9 @@ def build_snapshot(
     so its borrower's features are null.
     """
     loan_days = lake["loan_days"]
-    if start:
-        still_open = loan_days.where(in_window("full_date", start)).select("loan_id").distinct()
-        loan_days = loan_days.join(still_open, "loan_id", "left_semi")
+    panel = daily_panel(loan_days, only=loan_days.where(in_window("full_date", start)) if start else None)
     history = loan_history.ALL_HISTORY.only(columns)
-    overdue = loan_history.with_history(daily_panel(loan_days), history, "dpd", "total_outstanding").where("dpd > 0")
+    overdue = loan_history.with_history(panel, history, "dpd", "total_outstanding").where("dpd > 0")
     cases = with_loan_attributes(with_calendar(overdue.where(in_window("full_date", start, end))), lake["loans"])
     # Every other family reads only the keys of these rows, which Parquet gives cheaply.
     cases = staged(cases)

@@ -6,6 +6,7 @@ many tasks at once, and the window that follows sees no more of them than the ca
 Trailing totals are differences of two running totals, so their cost doesn't grow with the horizon.
 """
 
+import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -18,6 +19,21 @@ from duecast.functions.sql import named
 
 HORIZON_DAYS = (7, 15, 30)
 
+_INNERMOST_WINDOW = re.compile(r"\{([^{}]*)\}")
+
+
+def select_features(rows: DataFrame, keep: Iterable[str], expressions: Mapping[str, str]) -> DataFrame:
+    """Select some columns and SQL expressions in which `Timeline` has put each window term in braces.
+
+    Many features share a running total, and Spark would compute it anew for each. Here it is computed once.
+    """
+    while terms := dict.fromkeys(term for sql in expressions.values() for term in _INNERMOST_WINDOW.findall(sql)):
+        names = {term: f"_window_{number}" for number, term in enumerate(terms, start=len(rows.columns))}
+        rows = rows.selectExpr("*", *[f"{term} AS {name}" for term, name in names.items()])
+        for term, name in names.items():
+            expressions = {feature: sql.replace(f"{{{term}}}", name) for feature, sql in expressions.items()}
+    return rows.select(*keep, *named(expressions))
+
 
 @dataclass(frozen=True)
 class Family:
@@ -44,14 +60,14 @@ class Family:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Writes window expressions over rows that are unique by an `owner` and a `day` column."""
+    """Writes SQL for `select_features`, over rows that are unique by an `owner` and a `day` column."""
 
     owner: str
     day: str
 
     def previous(self, value: str, days: int = 1, default: str = "NULL") -> str:
         """A value `days` rows earlier, or later if negative. Meant for timelines without gaps."""
-        return f"lag({value}, {days}, {default}) OVER (PARTITION BY {self.owner} ORDER BY {self.day})"
+        return self._window(f"lag({value}, {days}, {default})", self.day)
 
     def so_far(self, aggregate: str, skip_days: int = 0) -> str:
         """An aggregate over all days through today, leaving out the last `skip_days`."""
@@ -112,8 +128,10 @@ class Timeline:
 
     def _through(self, aggregate: str, order: str, gap: int) -> str:
         end = f"{gap} PRECEDING" if gap else "CURRENT ROW"
-        frame = f"PARTITION BY {self.owner} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"{aggregate} OVER ({frame})"
+        return self._window(aggregate, f"{order} RANGE BETWEEN UNBOUNDED PRECEDING AND {end}")
+
+    def _window(self, function: str, order: str) -> str:
+        return f"{{{function} OVER (PARTITION BY {self.owner} ORDER BY {order})}}"
 
     def features(self, days: DataFrame, events: DataFrame, family: Family) -> DataFrame:
         """A family's features for each distinct owner and day in `days`, from the events through that day.
@@ -128,7 +146,7 @@ class Timeline:
             .groupBy(*key)
             .agg(F.bool_or("_wanted").alias("_wanted"), *named(family.daily))
         )
-        return daily.select(*key, "_wanted", *named(family.features)).where("_wanted").drop("_wanted")
+        return select_features(daily, [*key, "_wanted"], family.features).where("_wanted").drop("_wanted")
 
 
 LOAN = Timeline("loan_id", "full_date")

@@ -90,8 +90,7 @@ def refresh_history(
         # A refresh is named after the load time from which it reads, which stays the same when it is retried.
         if covered:
             arrived = known.where(F.col("loaded_at") >= moment(datetime.fromisoformat(covered)))
-            touched = known.join(arrived.select("loan_id").distinct(), "loan_id", "left_semi")
-            changes = _changes(with_history(daily_panel(touched), family), table.read(), family)
+            changes = _changes(with_history(daily_panel(known, only=arrived), family), table.read(), family)
             with staging(changes.withColumn("refresh", F.lit(covered))) as batch:
                 table.upsert(batch, LOAN_DAY)
         else:

@@ -27,24 +27,24 @@ def store_weights(training: DataFrame, manifest: Manifest, warehouse: Warehouse,
 
 
 def select_informative(
-    training: DataFrame, manifest: Manifest, csv_folder: str, label: str = LABEL, threshold: float = IV_THRESHOLD
+    training: DataFrame, manifest: Manifest, model_folder: str, label: str = LABEL, threshold: float = IV_THRESHOLD
 ) -> tuple[DataFrame, Manifest]:
     """Rate every typed feature by information value, and write those that reach the threshold, best first."""
     ratings = checkpointed(information_values(_weights(training, manifest, label), threshold))
     chosen = sorted(ratings.where("is_selected").collect(), key=lambda row: (-row.iv, row.feature))
     selection = Manifest(tuple(row.feature for row in chosen), tuple((row.feature, row.feature_role) for row in chosen))
-    write_type_lines(training.sparkSession, selection.type_lines, csv_folder)
+    write_type_lines(training.sparkSession, selection.type_lines, model_folder)
     return ratings, selection
 
 
 def select_important(
-    training: DataFrame, manifest: Manifest, csv_folder: str, label: str = LABEL, count: int = TOP_FEATURES
+    training: DataFrame, manifest: Manifest, model_folder: str, label: str = LABEL, count: int = TOP_FEATURES
 ) -> DataFrame:
     """Rank the numerical features by their weight in a forest, and write the best as an ordered input list."""
     candidates = manifest.having_role(NUMERICAL, sorted(set(training.columns) - NEVER_INPUTS))
     importances = forest_importances(training, tuple(candidates), label)
     ranking = sorted(candidates, key=lambda name: (-importances[name], name))
-    write_input_list(training.sparkSession, ranking[:count], csv_folder)
+    write_input_list(training.sparkSession, ranking[:count], model_folder)
     return small_frame(
         training.sparkSession,
         [(name, importances[name], rank, rank <= count) for rank, name in enumerate(ranking, start=1)],

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from duecast.functions.numbers import logistic
 from duecast.functions.sql import double_array, quoted
-from duecast.sources.metadata import small_frame
+from duecast.sources.metadata import collect_at_most, small_frame
 from duecast.sources.scratch import checkpointed
 
 INTERCEPT = "intercept"
 COEFFICIENT_SCHEMA = "term string, coefficient double, n_examples bigint, converged boolean"
 
+# Each step sums a product for every pair of terms, which suits few inputs only.
+MAX_INPUTS = 30
 MAX_STEPS = 100
 STEP_TOLERANCE = 1e-7
 
@@ -36,6 +38,16 @@ class Combiner:
     n_examples: int
     converged: bool
 
+    @classmethod
+    def from_frame(cls, terms: DataFrame) -> "Combiner":
+        """The combiner whose `to_frame` was stored."""
+        rows = {row.term: row for row in collect_at_most(terms, MAX_INPUTS + 1, "The combiner")}
+        if INTERCEPT not in rows:
+            raise ValueError("No combiner has been fitted")
+        inputs = tuple(sorted(rows.keys() - {INTERCEPT}))
+        coefficients = tuple(rows[term].coefficient for term in (INTERCEPT, *inputs))
+        return cls(inputs, coefficients, rows[INTERCEPT].n_examples, rows[INTERCEPT].converged)
+
     def probability(self) -> Column:
         """The blended chance of label 1, from the input columns."""
         return logistic(F.expr(_margin_sql(["1D", *map(quoted, self.inputs)], self.coefficients)))
@@ -64,6 +76,8 @@ def fit_combiner(examples: DataFrame, inputs: Sequence[str], label: str, penalty
 
     Inputs must not be null. Returns None unless both labels occur.
     """
+    if len(inputs) > MAX_INPUTS:
+        raise ValueError(f"A combiner takes at most {MAX_INPUTS} inputs, got {len(inputs)}")
     examples, label = checkpointed(examples.select(*map(quoted, inputs), quoted(label))), quoted(label)
     n_examples, n_positive = examples.agg(F.count("*"), F.expr(f"count_if({label} = 1)")).first()
     if not 0 < n_positive < n_examples:

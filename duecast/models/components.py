@@ -21,7 +21,7 @@ from duecast.operators.cleaning import input_vector
 from duecast.operators.reshaping import melt_numbers
 from duecast.settings import SCORE, VARIANCE_TARGET
 from duecast.sources.manifests import Manifest
-from duecast.sources.metadata import collect_at_most, small_frame
+from duecast.sources.metadata import small_frame
 from duecast.sources.scratch import checkpointed
 
 # The correlation matrix of this many features takes 200 MB.
@@ -51,20 +51,22 @@ class Components:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Components":
         """Components that `save` wrote."""
-        [(features, *numbers)] = collect_at_most(spark.read.schema(_SCHEMA).parquet(folder), 1, folder)
+        features, *numbers = spark.read.schema(_SCHEMA).parquet(f"{folder}/components").first()
         means, scales, eigenvalues, components = map(np.array, numbers)
         return cls(tuple(features), means, scales, eigenvalues, components.reshape(len(eigenvalues), len(features)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write everything as one row of Parquet."""
+        """Write everything into a model's folder, as one row of Parquet."""
         numbers = [array.tolist() for array in (self.means, self.scales, self.eigenvalues, self.components)]
-        small_frame(spark, [(list(self.features), *numbers)], _SCHEMA).write.parquet(folder, mode="overwrite")
+        row = small_frame(spark, [(list(self.features), *numbers)], _SCHEMA)
+        row.write.parquet(f"{folder}/components", mode="overwrite")
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """One row per component: its variance, its share of all variance, and the shares so far."""
         shares = self.eigenvalues / max(len(self.features), 1)
         rows = zip(range(1, len(shares) + 1), self.eigenvalues, shares, np.cumsum(shares))
-        return small_frame(spark, rows, "component int, eigenvalue double, variance_share double, cumulative_share double")
+        schema = "component int, eigenvalue double, variance_share double, cumulative_share double"
+        return small_frame(spark, rows, schema)
 
     def coordinates(self, rows: DataFrame) -> Column:
         """A row's position on each component."""
@@ -152,11 +154,11 @@ class ReducedModel:
     def load(cls, spark: SparkSession, folder: str) -> "ReducedModel":
         """A model that `save` wrote."""
         intercept, weights = spark.read.schema(_CLASSIFIER_SCHEMA).parquet(f"{folder}/classifier").first()
-        return cls(Components.load(spark, f"{folder}/components"), intercept, np.array(weights))
+        return cls(Components.load(spark, folder), intercept, np.array(weights))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the reduction and the classifier into one folder."""
-        self.reduction.save(spark, f"{folder}/components")
+        self.reduction.save(spark, folder)
         classifier = small_frame(spark, [(self.intercept, self.weights.tolist())], _CLASSIFIER_SCHEMA)
         classifier.write.parquet(f"{folder}/classifier", mode="overwrite")
 

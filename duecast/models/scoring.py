@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.cleaning import input_vector
+from duecast.operators.cleaning import cleaned_inputs, input_vector
 from duecast.settings import SCORE
 from duecast.sources.manifests import Manifest
 
@@ -48,16 +48,20 @@ def with_prediction(rows: DataFrame, manifest: Manifest, predict: Predictor, col
 
 @dataclass(frozen=True)
 class SuppliedModel:
-    """A user's own classifier. It gets the cleaned inputs under their names, in the manifest's order."""
+    """A user's own classifier. It gets the `cleaned_inputs` under their names and in order, categories as text."""
 
     manifest: Manifest
     classifier: Classifier
+    coerce_all: bool = False
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add the classifier's probability of class 1."""
-        names, classifier = list(self.manifest.inputs), self.classifier
+        inputs = cleaned_inputs(rows, self.manifest, self.coerce_all)
+        names, classifier = list(inputs), self.classifier
 
-        def predict(matrix: np.ndarray) -> np.ndarray:
-            return np.asarray(classifier.predict_proba(pd.DataFrame(matrix, columns=names, copy=True)))[:, 1]
+        @F.arrow_udf("double")
+        def probability(*columns: pa.Array) -> pa.Array:
+            batch = pa.table(list(columns), names=names).to_pandas()
+            return pa.array(np.asarray(classifier.predict_proba(batch), dtype=np.float64)[:, 1])
 
-        return with_prediction(rows, self.manifest, predict, column)
+        return rows.withColumn(column, probability(*inputs.values()))

@@ -1,11 +1,11 @@
 """Training tree models with MLlib, and converting boosted trees into the node table that jobs score with."""
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
@@ -65,19 +65,18 @@ def _nodes_of(spark: SparkSession, fitted: GBTClassificationModel, inputs: tuple
     ids = {key: index for index, key in enumerate(sorted((tree, node.id) for tree, node in saved))}
     weights = fitted.treeWeights
 
-    nodes = []
-    for tree, node in saved:
-        own = ids[tree, node.id]
+    def converted(tree: int, node: Row) -> Node:
+        own, is_root = ids[tree, node.id], node.id == 0
         if node.leftChild < 0:
             # MLlib's margin is half the log-odds.
-            nodes.append(Node(own, tree, node.id == 0, True, "", 0.0, own, own, own, 2 * weights[tree] * node.prediction))
-            continue
+            return Node(own, tree, is_root, True, "", 0.0, own, own, own, 2 * weights[tree] * node.prediction)
         # MLlib goes left on "at most", the node table on "below". Missing values were trained as the sentinel.
-        split = float(np.nextafter(node.split.leftCategoriesOrThreshold[0], np.inf))
+        split = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
         yes, no = ids[tree, node.leftChild], ids[tree, node.rightChild]
         missing = yes if MISSING_NUMBER < split else no
-        nodes.append(Node(own, tree, node.id == 0, False, inputs[node.split.featureIndex], split, yes, no, missing, 0.0))
-    return sorted(nodes)
+        return Node(own, tree, is_root, False, inputs[node.split.featureIndex], split, yes, no, missing, 0.0)
+
+    return sorted(converted(tree, node) for tree, node in saved)
 
 
 def train_boosted_trees(

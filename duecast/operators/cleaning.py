@@ -76,26 +76,33 @@ def count_unknown(columns: Sequence[str]) -> Column:
     return sum((is_unknown(name).cast("int") for name in columns), F.lit(0))
 
 
-def clean_by_role(rows: DataFrame, manifest: Manifest, coerce_all: bool = False) -> DataFrame:
-    """Clean a manifest's inputs in place, each as its role asks.
+def _imputed_numbers_sql(rows: DataFrame, manifest: Manifest) -> list[str]:
+    require_columns(rows, manifest.inputs, "The model")
+    return [
+        f"coalesce({sql}, {_SENTINEL})" if manifest.role(name) == NUMERICAL else sql
+        for name, sql in zip(manifest.inputs, numbers_sql(rows, manifest.inputs))
+    ]
+
+
+def cleaned_inputs(rows: DataFrame, manifest: Manifest, coerce_all: bool = False) -> dict[str, Column]:
+    """A manifest's inputs by name, each cleaned as its role asks.
 
     Numerical and untyped inputs become numbers, and only the numerical ones are imputed. Categories keep
     their text unless `coerce_all` is set, in which case text that isn't a number ends up as 'missing'.
     """
-    inputs = manifest.distinct_inputs
-    require_columns(rows, inputs, "The model")
-    categories = manifest.having_role(CATEGORICAL, inputs)
-    numbers = coerce_numeric(rows, [name for name in inputs if coerce_all or name not in categories])
-    return impute_categories(impute_numeric(numbers, manifest.having_role(NUMERICAL, inputs)), categories)
+    columns = {name: F.expr(sql) for name, sql in zip(manifest.inputs, _imputed_numbers_sql(rows, manifest))}
+    categories = manifest.having_role(CATEGORICAL, columns)
+    return columns | {name: category(columns[name] if coerce_all else name) for name in categories}
+
+
+def clean_by_role(rows: DataFrame, manifest: Manifest, coerce_all: bool = False) -> DataFrame:
+    """Replace a manifest's inputs by their `cleaned_inputs`."""
+    return rows.withColumns(cleaned_inputs(rows, manifest, coerce_all))
 
 
 def input_vector(rows: DataFrame, manifest: Manifest) -> Column:
     """A row's model inputs as doubles in manifest order. Missing numerical ones are the sentinel, others null."""
-    require_columns(rows, manifest.inputs, "The model")
-    return double_array(
-        f"coalesce({sql}, {_SENTINEL})" if manifest.role(name) == NUMERICAL else sql
-        for name, sql in zip(manifest.inputs, numbers_sql(rows, manifest.inputs))
-    )
+    return double_array(_imputed_numbers_sql(rows, manifest))
 
 
 def count_imputed(rows: DataFrame, manifest: Manifest) -> Column:

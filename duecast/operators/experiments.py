@@ -94,7 +94,9 @@ def arm_results(ranked_cases: DataFrame, loan_days: DataFrame) -> DataFrame:
     )
 
 
-def flag_agreement(model_scores: DataFrame, rivals: Sequence[str] = RIVALS, target: float = COVERAGE_TARGET) -> DataFrame:
+def flag_agreement(
+    model_scores: DataFrame, rivals: Sequence[str] = RIVALS, target: float = COVERAGE_TARGET
+) -> DataFrame:
     """Per day, over the loans that both models scored: each model's threshold, and who flags how many."""
     first, second = columns = [name.lower() for name in rivals]
     pairs = checkpointed(side_by_side(model_scores, dict(zip(rivals, columns))).select("full_date", *columns).dropna())

@@ -14,41 +14,50 @@ from duecast.operators.joins import join_on_groups
 from duecast.sources.scratch import checkpointed
 
 
-def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
-) -> DataFrame:
-    """For each amount `x`, add `running_x` (up to and including the row) and `total_x` (the whole group).
+def _carries(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each part of a group that crosses slices: the group's totals in earlier slices and in all of them.
 
-    `order` must tell a group's rows apart, and amounts must not be null.
+    Only a slice's first and last group can cross its bounds, so there are at most two rows per slice.
     """
-    # Slice bounds come from a sample. The checkpoint fixes them for both readers below.
-    sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = [*by, "_slice"]
-
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        sliced.groupBy(*piece)
+    return (
+        sliced.groupBy(*by, "_slice")
         .agg(*[F.sum(x).alias(x) for x in amounts])
         .select(
-            *piece,
-            F.count("*").over(group).alias("_pieces"),
+            *by,
+            "_slice",
+            F.count("*").over(group).alias("_parts"),
             *[F.sum(x).over(earlier).alias(f"_earlier_{x}") for x in amounts],
             *[F.sum(x).over(group).alias(f"_total_{x}") for x in amounts],
         )
-        .where("_pieces > 1")
+        .where("_parts > 1")
     )
 
-    in_piece = Window.partitionBy(*piece).orderBy(*order)
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0)
-    whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
+
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """For each amount `x`, add `running_x` (up to and including the row) and `total_x` (the whole group).
+
+    `order` must tell a group's rows apart, and amounts must not be null.
+    """
+    # Slice bounds come from a sample. The checkpoint fixes them for every later reader and every retried task.
+    sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    n_slices = sliced.rdd.getNumPartitions()
+
+    part = Window.partitionBy(*by, "_slice").orderBy(*order)
+    so_far = part.rowsBetween(Window.unboundedPreceding, 0)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    within_slices = sliced.repartitionById(max(n_slices, 1), "_slice").select(
         "*",
         *[F.sum(x).over(so_far).alias(f"running_{x}") for x in amounts],
         *[F.sum(x).over(whole).alias(f"total_{x}") for x in amounts],
     )
-    # Only a slice's first and last group can cross its bounds, so at most two rows per slice are broadcast.
-    return join_on_groups(local, F.broadcast(carries), piece).select(
+    if n_slices <= 1:
+        return within_slices.drop("_slice")
+    return join_on_groups(within_slices, F.broadcast(_carries(sliced, by, amounts)), [*by, "_slice"]).select(
         *rows.columns,
         *[F.expr(f"running_{x} + coalesce(_earlier_{x}, 0) AS running_{x}") for x in amounts],
         *[F.expr(f"coalesce(_total_{x}, total_{x}) AS total_{x}") for x in amounts],

@@ -25,7 +25,9 @@ def column_kind(field: StructField, manifest: Manifest) -> str:
 def profile_columns(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """Per column: its kind, how many values are missing, numbers or neither, and the numbers' range and mean."""
     # One double tells all three apart: null is missing and NaN is present but not a number.
-    cells = double_array(f"coalesce({number_sql(f)}, IF({is_missing_sql(f)}, NULL, double('NaN')))" for f in rows.schema)
+    cells = double_array(
+        f"coalesce({number_sql(field)}, IF({is_missing_sql(field)}, NULL, double('NaN')))" for field in rows.schema
+    )
     statistics = (
         melt(rows, cells)
         .withColumn("number", F.expr("nanvl(value, NULL)"))

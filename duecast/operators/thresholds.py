@@ -102,6 +102,7 @@ def coverage_at(rows: DataFrame, score: str, label: str, threshold: float, by: S
     selected = nan_as_null(score) >= threshold
     n_selected, n_cured = F.count_if(selected), F.count_if(selected & (as_column(label) == 1))
     return rows.groupBy(*by).agg(
+        F.lit(float(threshold)).alias("threshold"),
         n_selected.alias("n_selected"),
         safe_rate(n_selected, F.count("*")).alias("coverage"),
         n_cured.alias("n_cured"),

@@ -14,7 +14,11 @@ _RECOVERIES = f"""(
 _HORIZONS = {f"last{n}_days": f"as_of - dated < {n}" for n in (7, 15, 30)} | {"until_now": "true"}
 _BOUNCES = ("cheque_bounce", "nach_bounce")
 _NEGATIVES = ("min_balance_breach", "loan_default", "credit_card_overdue", "loan_emi_overdue", "credit_card_default")
-_AGES = {"credit_recovered": "true", "amt_recovered_0to30": "age <= 30", "amt_recovered_31to60": "age BETWEEN 31 AND 60"}
+_AGES = {
+    "credit_recovered": "true",
+    "amt_recovered_0to30": "age <= 30",
+    "amt_recovered_31to60": "age BETWEEN 31 AND 60",
+}
 _CREDIT, _DEBIT, _TXN = "entry_kind = 'credit'", "entry_kind = 'debit'", "entry_kind IN ('credit', 'debit')"
 _CARD, _BANK = "readable AND account_kind = 'card'", "readable AND account_kind = 'bank'"
 

@@ -73,9 +73,10 @@ def start_date(job_name: str) -> str:
 
 def snapshot_cells(where: str = "true") -> str:
     """Two CTEs: `snapshot`, the rows numbered by `row_id`, and `cells`, each of their values as text and number."""
+    widened = "was_called::INT AS was_called, tenure_completed::DOUBLE AS tenure_completed"
     return f"""
 snapshot AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM feature_base WHERE {where}),
-cells AS {cells_of("(SELECT * REPLACE (was_called::INT AS was_called, tenure_completed::DOUBLE AS tenure_completed) FROM snapshot)")}"""
+cells AS {cells_of(f"(SELECT * REPLACE ({widened}) FROM snapshot)")}"""
 
 
 def cells_of(rows: str) -> str:

@@ -12,7 +12,8 @@ TOP_CASES = 65
 
 
 def _cases(lake: Lake) -> DataFrame:
-    return experiments.arm_cases(lake["model_scores"], experiments.assign_arms(lake["feature_base"], experiments.RIVALS))
+    arms = experiments.assign_arms(lake["feature_base"], experiments.RIVALS)
+    return experiments.arm_cases(lake["model_scores"], arms)
 
 
 def assign_experiment_arms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from duecast.jobs import selection, training
 from duecast.jobs.combiner import train_combiner
+from duecast.models.combiner import Combiner
 from duecast.models.components import Components, fit_components
+from duecast.operators.modules import module_scores
 from duecast.operators.periods import training_rows
+from duecast.operators.thresholds import flag_top_share
 from duecast.settings import CURE_MODEL, LABEL, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
-from duecast.sources.manifests import INPUTS_FILE, TYPES_FILE
+from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
 
 
@@ -29,7 +32,7 @@ def select_by_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every typed feature by information value, and write those that reach 0.01 as a typed manifest."""
     lake = Lake(spark, data_dir)
     rows = training_rows(lake["feature_base"], LABEL)
-    ratings, _ = selection.select_informative(rows, lake.manifest(), _model_folder(spark, TYPES_FILE))
+    ratings, _ = selection.select_informative(rows, lake.manifest(), _model_folder(spark, "informative"))
     return ratings
 
 
@@ -37,7 +40,7 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numerical features by their weight in a tree model, and write the best 100 as an input list."""
     lake = Lake(spark, data_dir)
     rows = training_rows(lake["feature_base"], LABEL)
-    return selection.select_important(rows, lake.manifest(), _model_folder(spark, INPUTS_FILE))
+    return selection.select_important(rows, lake.manifest(), _model_folder(spark, "important"))
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store principal components on the training period, and place every snapshot row on them."""
-    lake, folder = Lake(spark, data_dir), _model_folder(spark, "components")
+    lake, folder = Lake(spark, data_dir), _model_folder(spark, "reduction")
     snapshot = lake["feature_base"]
     fit_components(training_rows(snapshot, None), lake.manifest(CURE_MODEL).distinct_inputs).save(spark, folder)
     placed = snapshot.select(*LOAN_DAY, Components.load(spark, folder).coordinates(snapshot).alias("coordinates"))
@@ -61,7 +64,8 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_cure_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the boosted-tree cure model, and score the sample and all later rows with it."""
     lake = Lake(spark, data_dir)
-    return training.train_cure_model(lake["feature_base"], lake.manifest(CURE_MODEL), _model_folder(spark, "cure")).scored
+    run = training.train_cure_model(lake["feature_base"], lake.manifest(CURE_MODEL), _model_folder(spark, "cure"))
+    return run.scored
 
 
 def train_reduced_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +91,12 @@ def model_refresh_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_module_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the logistic blend of the transaction, message and bureau scores."""
     return train_combiner(Lake(spark, data_dir), Warehouse.scratch(spark)).read().drop("converged")
+
+
+def blend_module_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the stored blend to every loan-day with all three module scores, and flag each day's best 35%."""
+    lake = Lake(spark, data_dir)
+    combiner = Combiner.from_frame(train_combiner(lake, Warehouse.scratch(spark)).read())
+    complete = module_scores(lake["model_scores"]).dropna(subset=list(combiner.inputs))
+    blended = checkpointed(complete.select(*LOAN_DAY, combiner.probability().alias(SCORE)))
+    return flag_top_share(blended, SCORE, by=["full_date"])

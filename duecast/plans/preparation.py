@@ -1,14 +1,20 @@
 """Queries that check, profile, split and clean the feature snapshot."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.features.snapshot import SNAPSHOT_COLUMNS
+from duecast.functions.sql import quoted
 from duecast.jobs import preparation
 from duecast.operators import cleaning, periods, profiling
 from duecast.operators.encoding import with_codes
 from duecast.operators.run_windows import run_start_dates, window_volumes
+from duecast.plans.scoring import WINDOW_END, WINDOW_START
 from duecast.settings import CATEGORY_COLUMNS, CURE_MODEL, ID_COLUMNS, LABEL, LOAN_DAY
 from duecast.sources.lake import Lake
-from duecast.sources.manifests import NUMERICAL, save_manifest
+from duecast.sources.manifests import NUMERICAL, OTHERS, save_manifest
+from duecast.sources.sql_sources import query_window
 from duecast.sources.warehouse import Warehouse
 
 # The numbers that arrive as text, and one column of each other type: money, boolean, float, double, category.
@@ -19,6 +25,13 @@ COERCED_COLUMNS = (
 )
 
 
+def scan_sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the snapshot's 278 columns for the scoring day through a SQL text, with the dates as parameters."""
+    query = f"""SELECT {", ".join(SNAPSHOT_COLUMNS)} FROM parquet.{quoted(Lake(spark, data_dir).path("feature_base"))}
+                WHERE date(full_date) >= :start_date AND date(full_date) < :end_date"""
+    return query_window(spark, query, WINDOW_START, WINDOW_END)
+
+
 def incremental_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each logged run's start date, the rule behind it, and the snapshot rows and loans that it covers."""
     lake, bounds = Lake(spark, data_dir), ["start_date", "end_date"]
@@ -78,6 +91,14 @@ def clean_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.select(*LOAN_DAY, inputs.alias("inputs"), imputed.alias("n_imputed"))
 
 
+def clean_typed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every typed feature in place, numbers to the sentinel and categories to 'missing', for modelling."""
+    lake = Lake(spark, data_dir)
+    snapshot, types = lake["feature_base"], lake.manifest()
+    typed = tuple(name for name in snapshot.columns if types.role(name) != OTHERS and name not in LOAN_DAY)
+    return cleaning.clean_by_role(snapshot.selectExpr(*LOAN_DAY, *map(quoted, typed)), replace(types, inputs=typed))
+
+
 def impute_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace unknown categories by 'missing', and count the replacements in each row."""
     rows = Lake(spark, data_dir)["feature_base"].select(*LOAN_DAY, *CATEGORY_COLUMNS)

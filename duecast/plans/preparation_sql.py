@@ -6,6 +6,8 @@ _COLUMNS = "(SELECT column_name AS feature, column_type FROM (DESCRIBE feature_b
 _NUMBER_TEXTS = """days_since_last_payment max_available_balance min_available_balance total_expected_amount
     credit_score credit_recovery_ratio_3_by_6""".split()
 
+SNAPSHOT_WINDOW = "SELECT * FROM feature_base WHERE full_date::DATE = DATE '2023-06-02'"
+
 RUN_WINDOWS = """
 WITH runs AS (
     SELECT *, if(regexp_full_match(data_start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND data_start_date > '0001',

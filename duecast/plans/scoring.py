@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duecast.functions.dates import in_window
 from duecast.jobs import features, master, scoring
@@ -24,6 +25,13 @@ from duecast.sources.warehouse import Warehouse
 WINDOW_START = date(2023, 6, 2)
 WINDOW_END = WINDOW_START + timedelta(days=1)
 
+# The challenger's inputs in the types that they are built in, which publishing widens.
+_CHALLENGER_RESULTS = f"""
+    loan_id bigint, full_date date, asondate_dpd int, last_day_dpd int, max_ever_dpd int, instance_number bigint,
+    edi_paid_on_time_last7days bigint, collections_efficiency_last15days double, went_into_dpd1_last30_days bigint,
+    days_since_last_payment int, total_repayments_until_now bigint, num_nach_bounce_last30_days bigint,
+    d_30_txns bigint, tenure_days int, {SCORE} double, {FLAG} bigint"""
+
 
 def score_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score one day with the cure model, flag the best 35%, and return the published result table's main columns."""
@@ -67,10 +75,8 @@ def score_both_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the challenger's inputs from the raw tables, then score and flag the days since its last success."""
-    warehouse = Warehouse.scratch(spark)
-    results = features.refresh_and_score(Lake(spark, data_dir), warehouse, CHALLENGER).rows()
-    built = features.model_inputs_table(warehouse, CHALLENGER).read().drop("user_id")
-    return results.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in built.dtypes], SCORE, FLAG)
+    run = features.refresh_and_score(Lake(spark, data_dir), Warehouse.scratch(spark), CHALLENGER)
+    return run.rows().to(StructType.fromDDL(_CHALLENGER_RESULTS))
 
 
 def combined_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

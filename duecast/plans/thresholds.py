@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.functions.dates import week_start
 from duecast.operators.joins import with_segments
-from duecast.operators.thresholds import choose_thresholds, closest_candidates, flag_top_share, sweep
+from duecast.operators.periods import in_baseline
+from duecast.operators.thresholds import choose_thresholds, closest_candidates, coverage_at, flag_top_share, sweep
 from duecast.operators.versions import current_scores
 from duecast.settings import LABEL, LOAN_DAY
 from duecast.sources.lake import Lake
@@ -20,6 +22,13 @@ def threshold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_candidates(threshold_sweep(spark, data_dir)).drop("n_cured")
 
 
+def coverage_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze the threshold of the training period, and show week by week what it would have covered."""
+    scores = Lake(spark, data_dir)["score_history"].withColumn("week_start", week_start("full_date"))
+    frozen = choose_thresholds(scores.where(in_baseline()), "score").first().threshold
+    return coverage_at(scores, "score", LABEL, frozen, ["week_start"])
+
+
 def daily_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a threshold for every day, and give the precision and recall of its flags."""
     daily = choose_thresholds(Lake(spark, data_dir)["score_history"], "score", LABEL, by=["full_date"])

@@ -1,6 +1,18 @@
 """What the threshold queries return, in DuckDB SQL."""
 
-from duecast.plans.common_sql import CURRENT_SCORES, GRID, category, flagged, not_nan, precision, rate, recall
+from duecast.plans.common_sql import (
+    BASELINE,
+    CURRENT_SCORES,
+    GRID,
+    WEEK,
+    category,
+    flagged,
+    not_nan,
+    precision,
+    rate,
+    recall,
+    thresholds,
+)
 
 SWEEP = f"""
 SELECT k, threshold, count(loan_id) AS n_selected,
@@ -13,6 +25,15 @@ CANDIDATES = f"""
 SELECT (row_number() OVER (ORDER BY coverage, k))::INT AS candidate_no, * EXCLUDE n_cured
 FROM ({SWEEP}) WHERE coverage >= 0.35::DOUBLE QUALIFY candidate_no <= 50"""
 
+FROZEN_COVERAGE = f"""
+WITH training AS (SELECT * FROM score_history WHERE {BASELINE})
+SELECT {WEEK} AS week_start, threshold, count(*) FILTER ({not_nan("score")} >= threshold) AS n_selected,
+       n_selected / count(*) AS coverage,
+       count(*) FILTER ({not_nan("score")} >= threshold AND auto_cure_flag = 1) AS n_cured,
+       {rate("n_cured", "n_selected")} AS cure_precision
+FROM (SELECT *, coalesce((SELECT threshold FROM {thresholds("training", "score")}), 0) AS threshold FROM score_history)
+GROUP BY week_start, threshold"""
+
 DAILY_QUALITY = f"""
 SELECT full_date, count(*) AS n_rows, threshold, coverage, coverage >= 0.35::DOUBLE AS meets_target,
        sum(pred_pd_binary_tc_thresh)::BIGINT AS n_flagged, {precision()} AS cure_precision, {recall()} AS cure_recall

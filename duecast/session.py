@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Joins between two large tables leave hot keys to adaptive execution, even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide tables need hundreds of generated classes, which the default cache of 100 would compile over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is slow on tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

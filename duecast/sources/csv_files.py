@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duecast.sources import files
+
 # RFC 4180 quoting. Spark's defaults would trim spaces, treat backslashes and NULs as escapes, and rewrite
 # line breaks.
 DIALECT = {
@@ -19,9 +21,17 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_EXPORT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace `folder` with one CSV file per task. Null is an empty field and empty text is `""`."""
+    """Write one CSV file per task. Null is an empty field and empty text is `""`.
+
+    An earlier export in `folder` is replaced. A folder that holds anything else is refused.
+    """
+    others = [name for name in files.names_in(rows.sparkSession, folder) if not name.startswith(_EXPORT_PREFIXES)]
+    if others:
+        raise FileExistsError(f"{folder} holds more than an earlier export: {sorted(others)}")
     rows.write.options(**DIALECT).csv(folder, mode="overwrite")
 
 

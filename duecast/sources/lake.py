@@ -1,6 +1,7 @@
 """The lender's input tables: one Parquet file or folder each, named `<table>.parquet`."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,14 +42,15 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Lake:
-    """A folder of input tables. `lake["loans"]` reads one."""
+    """A folder of input tables. `lake["loans"]` reads one. `elsewhere` has the paths of tables kept outside it."""
 
     spark: SparkSession
     folder: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read

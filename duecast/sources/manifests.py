@@ -8,8 +8,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duecast.sources.csv_files import write_csv
 from duecast.sources.metadata import collect_at_most, small_frame
@@ -19,8 +20,8 @@ CATEGORICAL = "Categorical"
 OTHERS = "Others"
 
 TYPES_LIST = "TYPES"
-INPUTS_FILE = "inputs.csv"
-TYPES_FILE = "types.csv"
+INPUTS_FILE, INPUTS_SCHEMA = "inputs.csv", "variables string"
+TYPES_FILE, TYPES_SCHEMA = "types.csv", "variables string, Type string"
 MAX_LINES = 100_000
 
 TypeLine = tuple[str, str | None]
@@ -67,44 +68,43 @@ def manifest_from_table(lines: DataFrame, model_name: str | None = None) -> Mani
     )
 
 
-def _write_lines(spark: SparkSession, lines: Iterable[Sequence], header: Sequence[str], folder: str) -> None:
-    schema = ", ".join(["line_no int", *(f"{name} string" for name in header)])
-    numbered = small_frame(spark, [(line_no, *line) for line_no, line in enumerate(lines)], schema)
-    write_csv(numbered.coalesce(1).sortWithinPartitions("line_no").drop("line_no"), folder)
+def _write_lines(spark: SparkSession, lines: Iterable[Sequence], schema: str, path: str) -> None:
+    numbered = small_frame(spark, [(line_no, *line) for line_no, line in enumerate(lines)], f"line_no int, {schema}")
+    write_csv(numbered.coalesce(1).sortWithinPartitions("line_no").drop("line_no"), path)
 
 
-def _read_lines(spark: SparkSession, path: str, header: Sequence[str]) -> list[tuple]:
-    """The lines of one CSV file, in order. Columns are found by name, so the file may have more."""
+def _read_lines(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """The lines of one CSV file, in order. The schema's columns are found by name, so the file may have more."""
     lines = spark.read.csv(path, header=True, multiLine=True, escape='"')
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"A manifest must be a single file, since its line order matters: {path}")
-    return [tuple(row) for row in collect_at_most(lines.select(*header), MAX_LINES, path)]
+    return collect_at_most(lines.to(StructType.fromDDL(schema)), MAX_LINES, path)
 
 
-def write_input_list(spark: SparkSession, inputs: Iterable[str], folder: str) -> None:
-    """Write an ordered input list as a folder with one CSV file."""
-    _write_lines(spark, [(name,) for name in inputs], ["variables"], folder)
+def write_input_list(spark: SparkSession, inputs: Iterable[str], model_folder: str) -> None:
+    """Write an ordered input list into a model's folder."""
+    _write_lines(spark, [(name,) for name in inputs], INPUTS_SCHEMA, f"{model_folder}/{INPUTS_FILE}")
 
 
-def write_type_lines(spark: SparkSession, type_lines: Iterable[TypeLine], folder: str) -> None:
-    """Write feature types as a folder with one CSV file."""
-    _write_lines(spark, type_lines, ["variables", "Type"], folder)
+def write_type_lines(spark: SparkSession, type_lines: Iterable[TypeLine], model_folder: str) -> None:
+    """Write feature types into a model's folder."""
+    _write_lines(spark, type_lines, TYPES_SCHEMA, f"{model_folder}/{TYPES_FILE}")
 
 
 def read_manifest_csv(spark: SparkSession, inputs_path: str, types_path: str) -> Manifest:
     """A manifest from its two CSV files. Each path is a file, or a folder that holds one."""
     return Manifest(
-        inputs=tuple(name or "" for (name,) in _read_lines(spark, inputs_path, ["variables"])),
-        type_lines=tuple((name or "", role) for name, role in _read_lines(spark, types_path, ["variables", "Type"])),
+        inputs=tuple(name or "" for (name,) in _read_lines(spark, inputs_path, INPUTS_SCHEMA)),
+        type_lines=tuple((name or "", role) for name, role in _read_lines(spark, types_path, TYPES_SCHEMA)),
     )
 
 
-def save_manifest(spark: SparkSession, manifest: Manifest, folder: str) -> None:
+def save_manifest(spark: SparkSession, manifest: Manifest, model_folder: str) -> None:
     """Write both CSV files into a model's folder."""
-    write_input_list(spark, manifest.inputs, f"{folder}/{INPUTS_FILE}")
-    write_type_lines(spark, manifest.type_lines, f"{folder}/{TYPES_FILE}")
+    write_input_list(spark, manifest.inputs, model_folder)
+    write_type_lines(spark, manifest.type_lines, model_folder)
 
 
-def load_manifest(spark: SparkSession, folder: str) -> Manifest:
+def load_manifest(spark: SparkSession, model_folder: str) -> Manifest:
     """Read both CSV files from a model's folder."""
-    return read_manifest_csv(spark, f"{folder}/{INPUTS_FILE}", f"{folder}/{TYPES_FILE}")
+    return read_manifest_csv(spark, f"{model_folder}/{INPUTS_FILE}", f"{model_folder}/{TYPES_FILE}")

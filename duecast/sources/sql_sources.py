@@ -51,7 +51,7 @@ class Database:
         A single-machine session without the setting gets a new in-memory database inside its own process.
         """
         settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {k.removeprefix(SETTINGS_PREFIX): v for k, v in settings if k.startswith(SETTINGS_PREFIX)}
         if "url" in options:
             return cls(options.pop("url"), options)
         if not is_single_process(spark):

@@ -2,6 +2,6 @@
 
 Feeds redeliver rows and run weeks late, and no row may be dropped for that, so there is no watermark behind
 which state could be forgotten. What grows with the data is therefore kept in dated tables, of which a batch
-opens only the days or weeks that it touches, and not in Spark's state store. Every update can be applied
-twice without harm, so a batch that is replayed after a stop is counted once.
+opens only the days or weeks that it touches, and not in Spark's state store. A batch that is replayed after
+a stop looks like one more redelivery, and so is counted once.
 """

@@ -39,13 +39,11 @@ class LoanState(StreamJob):
         return loan_days.withColumn("month_start", month_start("full_date"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch only appends copies, which count once like any others.
         self.loads.append(batch)
-        touched = batch.select("loan_id").distinct()
-        known = self.states.read().join(touched, "loan_id", "left_semi")
+        known = self.states.read().join(batch.select("loan_id").distinct(), "loan_id", "left_semi")
         oldest = known.select("first_month").union(batch.select("month_start")).agg(F.min("first_month")).first()[0]
         months = [month for month in self.loads.days() if month >= (oldest or date.max)]
-        days = loaded_days(self.loads.read_days(months)).join(touched, "loan_id", "left_semi")
+        days = loaded_days(self.loads.read_days(months), only=batch)
         with staging(self._summarise(days)) as states:
             self.states.upsert(states, ["loan_id"])
 
@@ -94,10 +92,11 @@ class AdverseWindows(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.insert_missing(batch.distinct(), ["message_id"])
+        self.seen.append(batch)
         affected = weeks_around(distinct_days(batch, "sent_on"), 0, self.reach)
         windows = (
             self.seen.read_days(weeks_around(affected, -self.reach, 0))
+            .distinct()
             .withColumn("as_of", F.explode(F.sequence("sent_on", F.date_add("sent_on", self.reach))))
             .withColumn("week_start", week_start("as_of"))
             .where(F.col("week_start").isin(*affected))

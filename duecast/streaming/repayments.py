@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from duecast.features.repayments import REPAYMENT_CHANNELS
 from duecast.functions.categories import channel_name
-from duecast.functions.dates import day_of, week_start, weeks_around
+from duecast.functions.dates import day_of, monday_of, week_start, weeks_around
 from duecast.functions.numbers import money_total
 from duecast.operators.outcomes import HORIZON_DAYS, is_successful, scored_days_served, successful_repayments
 from duecast.session import together
 from duecast.settings import LOAN_DAY
 from duecast.sources.metadata import distinct_days
-from duecast.sources.scratch import staging
 from duecast.sources.warehouse import Warehouse
 from duecast.streaming.runner import StreamJob
 
@@ -19,7 +18,8 @@ from duecast.streaming.runner import StreamJob
 class DailyRepayments(StreamJob):
     """Keeps attempts, successes and money collected per day and channel.
 
-    A redelivered row has the same `paid_at` as its original, so it is looked for in that week alone.
+    A redelivered row has the same `paid_at` as its original, so the weeks that a batch touches can be
+    counted again from their own rows alone.
     """
 
     name = "daily_repayments"
@@ -35,7 +35,8 @@ class DailyRepayments(StreamJob):
         self.totals = warehouse.dated_table(
             "live_daily_repayments",
             "week_start",
-            "week_start date, paid_on date, channel string, n_attempts bigint, n_success bigint, collected decimal(22,2)",
+            """week_start date, paid_on date, channel string, n_attempts bigint, n_success bigint,
+            collected decimal(22,2)""",
         )
 
     def prepare(self, repayments: DataFrame) -> DataFrame:
@@ -50,9 +51,10 @@ class DailyRepayments(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.insert_missing(batch.distinct(), ["repayment_id"])
+        self.seen.append(batch)
         totals = (
             self.seen.read_days(distinct_days(batch, "week_start"))
+            .distinct()
             .groupBy("week_start", "paid_on", "channel")
             .agg(
                 F.count("*").alias("n_attempts"),
@@ -69,8 +71,8 @@ class DailyRepayments(StreamJob):
 class RepaymentOutcomes(StreamJob):
     """Matches every scored loan-day with the loan's successful repayments of the next few days.
 
-    Both sides are stored, since either may come first. Each batch is matched only against the weeks of the
-    other side that lie within the horizon.
+    Both sides are stored, since either may come first. A batch has only those weeks matched again in
+    which it has a score, or which one of its payments reaches back into.
     """
 
     name = "repayment_outcomes"
@@ -92,23 +94,17 @@ class RepaymentOutcomes(StreamJob):
         return both.withColumn("week_start", week_start(F.coalesce("full_date", day_of("paid_at"))))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        scores = batch.where("repayment_id IS NULL").select(*self.scores.schema.names).distinct()
-        payments = batch.where("repayment_id IS NOT NULL").select(*self.payments.schema.names).distinct()
         scored_on, paid_on, *_ = together(
             self.warehouse.spark,
             lambda: distinct_days(batch, "full_date"),
             lambda: distinct_days(batch, "paid_at"),
-            lambda: self.scores.insert_missing(scores, LOAN_DAY),
-            lambda: self.payments.insert_missing(payments, ["repayment_id"]),
+            lambda: self.scores.append(batch.where("repayment_id IS NULL")),
+            lambda: self.payments.append(batch.where("repayment_id IS NOT NULL")),
         )
-        earlier_scores = self.scores.read_days(weeks_around(paid_on, -self.horizon, -1))
-        later_payments = self.payments.read_days(weeks_around(scored_on, 1, self.horizon))
-        found = self._match(earlier_scores, payments).unionByName(self._match(scores, later_payments))
-        with staging(found.distinct()) as matches:
-            self.matches.insert_missing(matches, [*LOAN_DAY, "repayment_id"])
-
-    def _match(self, scores: DataFrame, payments: DataFrame) -> DataFrame:
-        return scores.join(scored_days_served(payments.drop("week_start"), self.horizon), list(LOAN_DAY))
+        weeks = {*map(monday_of, scored_on), *weeks_around(paid_on, -self.horizon, -1)}
+        payments = self.payments.read_days(weeks_around(weeks, 1, 6 + self.horizon)).drop("week_start").distinct()
+        scores = self.scores.read_days(weeks).distinct()
+        self.matches.replace_days(scores.join(scored_days_served(payments, self.horizon), list(LOAN_DAY)))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("week_start")

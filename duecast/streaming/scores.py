@@ -41,8 +41,9 @@ class ScoreAndFlag(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         # Snapshot rows have no key, so a replayed batch is recognised by its number.
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.undated.insert_missing(batch.where("score_date IS NULL").select("undated.*", "batch_id"), ["batch_id"])
-        dated = batch.where("score_date IS NOT NULL").drop("undated")
+        dated, undated = batch.where("score_date IS NOT NULL").drop("undated"), batch.where("score_date IS NULL")
+        if not undated.isEmpty():
+            self.undated.insert_missing(undated.select("undated.*", "batch_id"), ["batch_id"])
 
         def flag_again(stored: DataFrame) -> DataFrame:
             rows = stored.where(F.col("batch_id") != batch_id).select(*dated.columns).unionByName(dated)

@@ -25,7 +25,10 @@ MONTH_ENDS = [
     for year, month in ((2022, 4), (2022, 6), (2022, 10), (2022, 12), (2023, 1), (2023, 3), (2023, 5), (2024, 3))
     for shift in (-2, -1, 0, 1)
 ]
-ODD_SCORES = [None, math.nan, math.inf, -math.inf, -0.25, -0.0, 0.0, 1.0, 1.5, 0.009, 9 * 0.001, 0.5, 0.5, 0.999, 1e-300]
+ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.25, -0.0, 0.0]
+ODD_SCORES = [*ODD_DOUBLES, 1.0, 1.5, 0.009, 9 * 0.001, 0.5, 0.5, 0.999, 1e-300]
+SNAPSHOT_DAYS = [*DAYS, date(2024, 2, 29), date(2024, 3, 31)]
+REPAYMENT_CHANNELS = ["NACH", " nach ", "Upload", "MANUAL", "AUTO", "offline_settlement", "AUTO\t", None]
 NUMBER_TEXT = [
     *("--", "", " ", " 712 ", "7.12e+02", "+.5", "5.", ".", "1e", "NaN", "-nan", " +Inf ", "infinity", "1,250"),
     *("12d", "0x1p3", "1_000", "1e999", "1e-999", "७१२", "12\n", "\t12", "9" * 5000 + "x"),
@@ -100,7 +103,7 @@ class Maker(random.Random):
             "loan_id": self.choice([*LOANS, None, 999]),
             "paid_at": self.moment(self.near()),
             "amount": self.money(),
-            "channel": self.choice(["NACH", " nach ", "Upload", "MANUAL", "AUTO", "offline_settlement", "AUTO\t", None]),
+            "channel": self.choice(REPAYMENT_CHANNELS),
             "pay_status": self.choice(["success", "success", "Success", "failed", None]),
             "loaded_at": self.moment(self.near()),
         }
@@ -171,17 +174,19 @@ class Maker(random.Random):
             is_category = field.name.endswith("_type") or field.name in ("city", "disposition", "risk_bucket")
             return self.choice(CATEGORY_TEXT) if is_category else self.number_text()
         if pa.types.is_floating(field.type):
-            return self.choice([self.random(), self.uniform(-50, 5000), round(self.random()), self.choice(ODD_SCORES[:7])])
+            return self.choice([self.random(), self.uniform(-50, 5000), round(self.random()), self.choice(ODD_DOUBLES)])
         if pa.types.is_decimal(field.type):
             return self.money()
-        return self.choice([None, True, False] if pa.types.is_boolean(field.type) else [None, 0, 0, 1, 2, 3, 12, -99999])
+        if pa.types.is_boolean(field.type):
+            return self.choice([None, True, False])
+        return self.choice([None, 0, 0, 1, 2, 3, 12, -99999])
 
     def snapshot_row(self, schema: pa.Schema) -> dict:
         loan = self.choice(LOANS)
         return {field.name: self.cell(field) for field in schema} | {
             "loan_id": self.choice([loan] * 15 + [None]),
             "user_id": self.choice([self.owner(loan)] * 10 + [None, 555]),
-            "full_date": self.choice([self.moment(self.choice([*DAYS, date(2024, 2, 29), date(2024, 3, 31)]))] * 15 + [None]),
+            "full_date": self.choice([self.moment(self.choice(SNAPSHOT_DAYS))] * 15 + [None]),
             "auto_cure_flag": self.label(),
             "roll_flag": self.label(),
             "tenure_days": 0.1,

@@ -17,10 +17,8 @@ from tests.helpers import settings
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     options = {
-        "spark.driver.memory": "4g",
-        # Tiny tables never run long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        f"-Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
     session = build_session("local[*]", options)

@@ -10,13 +10,16 @@ from pyspark.errors import PySparkException
 from duecast.functions.dates import in_window, parse_day
 from duecast.operators import cleaning, periods
 from duecast.operators.encoding import fit_levels, fit_lifts, with_codes, with_lifts
+from duecast.plans.common_sql import ROLES, category, snapshot_cells
+from duecast.plans.preparation import clean_typed_features
 from duecast.settings import SamplePeriods
 from duecast.sources.manifests import Manifest
 from duecast.sources.metadata import small_frame
+from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import plan_of, rows_of
 
 NUMBERS = {"1.5": 1.5, " 2 ": 2.0, "1e3": 1000.0, "+.5": 0.5, "5.": 5.0, "-007": -7.0}
-NOT_NUMBERS = [None, "", " ", "--", "abc", "NaN", "inf", "1,000", "1d", "1_000", "0x1p3", "1e999", "७", "1\n", "\t1", "."]
+NOT_NUMBERS = [None, "", " ", "1\n", "\t1", *"-- abc NaN inf 1,000 1d 1_000 0x1p3 1e999 ७ .".split()]
 
 
 def texts(spark, values):
@@ -39,7 +42,8 @@ def test_every_type_can_be_coerced_whatever_the_column_is_called(spark):
         [(True, Decimal("1.25"), 0.5, math.inf, date(2023, 1, 1)), (False, None, math.nan, -1.0, None)],
         "`a b` boolean, `c.d` decimal(12,2), `e``f` float, g double, h date",
     )
-    assert rows_of(cleaning.coerce_numeric(rows, rows.columns)) == [(0, None, None, -1, None), (1, 1.25, 0.5, None, None)]
+    coerced = cleaning.coerce_numeric(rows, rows.columns)
+    assert rows_of(coerced) == [(0, None, None, -1, None), (1, 1.25, 0.5, None, None)]
 
 
 def test_strict_conversion_keeps_non_finite_numbers(spark):
@@ -73,6 +77,22 @@ def test_inputs_are_cleaned_by_role(spark):
     assert vectors == [([None, None, -99999], 1), ([None, 2, 1], 0)]
 
 
+def test_the_whole_snapshot_is_cleaned_like_each_of_its_cells(spark, awkward_dir):
+    cells = run_sql(
+        f"""WITH {snapshot_cells()}
+        SELECT feature, feature_role, list(coalesce(value, -99999) ORDER BY row_id) AS "Numerical",
+               list({category("text")} ORDER BY row_id) AS "Categorical"
+        FROM cells JOIN {ROLES} USING (feature) WHERE feature_role <> 'Others' GROUP BY ALL""",
+        awkward_dir,
+    )
+    expected = run_sql("SELECT loan_id, full_date FROM feature_base", awkward_dir)
+    for feature in cells.to_pylist():
+        expected = expected.append_column(feature["feature"], [feature[feature["feature_role"]]])
+    cleaned = clean_typed_features(spark, awkward_dir)
+    assert sorted(cleaned.columns) == sorted(expected.column_names)
+    assert_same_rows(cleaned, expected.select(cleaned.columns))
+
+
 def test_an_input_that_is_not_a_column_is_refused(spark):
     with pytest.raises(ValueError, match=r"\['X', 'y'\]"):
         cleaning.input_vector(texts(spark, []), Manifest(("x", "X", "y")))
@@ -91,7 +111,7 @@ def test_lifts_are_shrunk_and_zero_for_unseen_levels(spark):
 
 
 def test_windows_go_by_calendar_day_and_the_split_by_midnight(spark):
-    stamps = [datetime(2023, 5, 14, 23, 59), datetime(2023, 5, 15), datetime(2023, 5, 15, 10), datetime(2023, 5, 16), None]
+    stamps = [datetime(2023, 5, 14, 23), datetime(2023, 5, 15), datetime(2023, 5, 15, 10), datetime(2023, 5, 16), None]
     rows = small_frame(spark, enumerate(stamps), "n int, full_date timestamp_ntz")
     assert rows_of(rows.where(in_window("full_date", "2023-05-15", "2023-05-16")), "n") == [(1,), (2,)]
     train, out_of_time = periods.split_out_of_time(rows, "2023-05-15")

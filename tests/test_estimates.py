@@ -33,13 +33,14 @@ def assert_separation_is_close(found, scores):
         if not len(cured) or not len(not_cured):
             assert (row.gini, row.ks) == (None, None)
             continue
-        gaps = np.searchsorted(cured, period.score) / len(cured) - np.searchsorted(not_cured, period.score) / len(not_cured)
+        gaps = np.subtract(*(np.searchsorted(side, period.score) / len(side) for side in (cured, not_cured)))
         exact = 2 * rank_sum_auc(period.score, period.auto_cure_flag) - 1, np.abs(gaps).max()
         assert (row.gini, row.ks) == pytest.approx(exact, abs=0.01)
 
 
 def test_coverage_thresholds(spark, data_dir):
-    sql = f"SELECT model_name, {WEEK} AS week, list(score) AS scores FROM model_scores WHERE isfinite(score) GROUP BY ALL"
+    sql = f"""SELECT model_name, {WEEK} AS week, list(score) AS scores
+        FROM model_scores WHERE isfinite(score) GROUP BY ALL"""
     groups = {(row["model_name"], row["week"]): row["scores"] for row in run_sql(sql, data_dir).to_pylist()}
     found = estimates.approx_coverage_thresholds(spark, data_dir).collect()
     assert len(found) == len(groups)
@@ -50,7 +51,8 @@ def test_coverage_thresholds(spark, data_dir):
 
 def test_feature_deciles(spark, data_dir):
     sql = f"""WITH {snapshot_cells()}
-        SELECT feature, list(value) AS numbers FROM cells WHERE feature IN {NUMERICAL} AND value IS NOT NULL GROUP BY ALL"""
+        SELECT feature, list(value) AS numbers
+        FROM cells WHERE feature IN {NUMERICAL} AND value IS NOT NULL GROUP BY ALL"""
     features = {row["feature"]: row["numbers"] for row in run_sql(sql, data_dir).to_pylist()}
     found = sorted(estimates.approx_feature_deciles(spark, data_dir).collect())
     assert [row[:2] for row in found] == [(feature, decile) for feature in sorted(features) for decile in range(1, 10)]
@@ -82,10 +84,12 @@ def test_trailing_gini_and_ks_of_scores_bunched_in_a_tiny_range(spark):
 
 def test_distinct_customers(spark, data_dir):
     sql = """
-        WITH known AS (SELECT *, date_trunc('month', entry_at)::DATE AS first FROM ledger_entries WHERE customer_id >= 0)
+        WITH known AS (
+            SELECT *, date_trunc('month', entry_at)::DATE AS first FROM ledger_entries WHERE customer_id IS NOT NULL)
         SELECT m.user_id, m.first, max(entry_at), count(DISTINCT customer_id) FILTER (known.first = m.first),
                count(DISTINCT customer_id)
-        FROM (SELECT DISTINCT user_id, first FROM known) m JOIN known ON known.user_id = m.user_id AND known.first <= m.first
+        FROM (SELECT DISTINCT user_id, first FROM known) m
+        JOIN known ON known.user_id = m.user_id AND known.first <= m.first
         GROUP BY ALL ORDER BY ALL"""
     found = sorted(estimates.approx_distinct_customers(spark, data_dir).collect())
     for row, exact in zip(found, (tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()), strict=True):
@@ -94,7 +98,9 @@ def test_distinct_customers(spark, data_dir):
 
 def test_distinct_customers_of_a_very_large_merchant(spark):
     ledger = spark.range(400_000).selectExpr(
-        "1 AS user_id", "id % 300000 AS customer_id", "make_timestamp_ntz(2023, int(id / 200000) + 1, 1, 0, 0, 0) AS entry_at"
+        "1 AS user_id",
+        "id % 300000 AS customer_id",
+        "make_timestamp_ntz(2023, int(id / 200000) + 1, 1, 0, 0, 0) AS entry_at",
     )
     january, february = sorted(sketches.distinct_customers(ledger).collect())
     assert (*january[3:], *february[3:]) == pytest.approx((200_000, 200_000, 200_000, 300_000), rel=0.03)

@@ -84,7 +84,8 @@ def test_a_month_back_is_clamped_to_the_month_end(spark):
     credits = [("credit", dated, 10**n, None) for n, dated in enumerate(["2024-01-31", "2024-02-29", "2024-03-01"])]
     as_of = days(spark, "2024-02-29", "2024-03-01", "2024-03-28", "2024-03-29", "2024-03-31", "2024-04-01")
     features = ledger.ledger_features(as_of, entries(spark, *credits), ledger.AVERAGES)
-    assert [value for _, value in rows_of(features, "as_of", "credit_extended_last_month_value")] == [11, 110, 110, 100, 100, 0]
+    last_month = [value for _, value in rows_of(features, "as_of", "credit_extended_last_month_value")]
+    assert last_month == [11, 110, 110, 100, 100, 0]
 
 
 def test_a_credit_moves_between_states_as_it_is_paid_and_reversed(spark):
@@ -109,7 +110,8 @@ def test_a_credit_moves_between_states_as_it_is_paid_and_reversed(spark):
 
 def test_the_snapshot_layout_is_that_of_the_stored_one(lake):
     assert list(SNAPSHOT_COLUMNS) == lake["feature_base"].columns
-    assert snapshot_window(lake["feature_base"].withColumn("extra", F.lit(0)), day(2), day(3)).columns == [*SNAPSHOT_COLUMNS]
+    wider = lake["feature_base"].withColumn("extra", F.lit(0))
+    assert snapshot_window(wider, day(2), day(3)).columns == list(SNAPSHOT_COLUMNS)
     with pytest.raises(ValueError, match="city"):
         snapshot_window(lake["feature_base"].drop("city"), day(2), day(3))
 

@@ -94,7 +94,8 @@ def test_a_merged_result_replaces_the_masters_row_even_with_nulls(spark, warehou
     master.start_history(warehouse, results((1, 0.1, at(1)), (2, 0.2, at(1))))
     batch = results((1, 0.9, at(2)), (1, float("nan"), at(3)), (3, 0.3, at(2)), (3, 0.3, at(2)))
     merged = master.merge_history(warehouse, batch).read()
-    assert rows_of(merged, "loan_id", "score", "merge_action") == [(1, None, "updated"), (2, 0.2, "kept"), (3, 0.3, "inserted")]
+    expected = [(1, None, "updated"), (2, 0.2, "kept"), (3, 0.3, "inserted")]
+    assert rows_of(merged, "loan_id", "score", "merge_action") == expected
     assert rows_of(master.merge_history(warehouse, batch).read(), "loan_id", "score") == [(1, None), (2, 0.2), (3, 0.3)]
 
 
@@ -123,7 +124,8 @@ def test_a_later_monitoring_run_replaces_only_its_weeks(lake, warehouse, tmp_pat
     second = rows_of(monitoring.monitor(changed, warehouse, start="2023-06-02").read())
 
     monday = date(2023, 5, 29)
-    assert second == [row for row in first if row[0] < monday] + [pytest.approx(row) for row in whole if row[0] >= monday]
+    kept, replaced = [row for row in first if row[0] < monday], [row for row in whole if row[0] >= monday]
+    assert second == kept + [pytest.approx(row) for row in replaced]
     assert monitoring.outcomes_table(warehouse).read().count() == sum(n_rows for _, n_rows, *_ in first)
 
 
@@ -170,7 +172,8 @@ def test_quarantine_splits_the_snapshot_without_changing_a_row(lake, warehouse):
 def test_manifest_check_reports_absent_untyped_and_empty_inputs(spark, tmp_path):
     manifest = Manifest(("fine", "gone", "blank", "plain"), Manifest.numerical(["fine", "blank"]).type_lines)
     save_manifest(spark, manifest, str(tmp_path))
-    _, problems = preparation.check_manifests(spark.sql("SELECT 1 AS fine, int(NULL) AS blank, 2 AS plain"), str(tmp_path))
+    snapshot = spark.sql("SELECT 1 AS fine, int(NULL) AS blank, 2 AS plain")
+    _, problems = preparation.check_manifests(snapshot, str(tmp_path))
     assert problems == {"absent": ["gone"], "untyped": ["gone", "plain"], "never_filled": ["blank"]}
 
 

@@ -37,7 +37,9 @@ def test_auc_is_the_share_of_rightly_ordered_pairs_on_any_rising_scale(spark):
 
 def test_counts_in_the_trillions_do_not_overflow(spark):
     counts = small_frame(
-        spark, [(0.9, 3 * 10**12, 10**12), (0.1, 10**12, 3 * 10**12)], "score double, positives bigint, negatives bigint"
+        spark,
+        [(0.9, 3 * 10**12, 10**12), (0.1, 10**12, 3 * 10**12)],
+        "score double, positives bigint, negatives bigint",
     )
     found = metrics.separation(counts).first()
     assert (found.auc, found.ks, found.ks_score) == pytest.approx((0.75, 0.5, 0.9))
@@ -63,12 +65,14 @@ def test_every_group_has_its_own_roc_curve_from_the_origin(spark):
 def test_precision_and_recall_skip_unlabelled_rows_and_default_to_zero(spark):
     rows = [("a", 1, 1), ("a", 1, 0), ("a", 1, None), ("a", 0, 1), ("a", 0, 1), ("a", 0, 1), ("b", 0, 0)]
     flags = small_frame(spark, rows, "model string, flag int, label int")
-    assert rows_of(metrics.flag_quality(flags, "flag", "label", ["model"])) == [("a", 6, 3, 0.5, 0.25), ("b", 1, 0, 0, 0)]
+    quality = metrics.flag_quality(flags, "flag", "label", ["model"])
+    assert rows_of(quality) == [("a", 6, 3, 0.5, 0.25), ("b", 1, 0, 0, 0)]
 
 
 def test_drift_worked_by_hand(spark):
     cohorts = {"then": [1] * 5 + [2] * 3 + [3] * 2, "now": [1] * 3 + [2] * 3 + [3] * 4}
-    values = small_frame(spark, [(name, v) for name, group in cohorts.items() for v in group], "week string, value double")
+    rows = [(week, value) for week, group in cohorts.items() for value in group]
+    values = small_frame(spark, rows, "week string, value double")
     baseline = drift.fit_score_baseline(values.where("week = 'then'"))
     now, then = rows_of(drift.stability(drift.histograms(values, baseline, "week"), baseline, "week"))
     assert then == ("then", 10, 0, 0, 0)

@@ -15,10 +15,10 @@ from duecast.models.scoring import SuppliedModel
 from duecast.models.training import Boosting, train_boosted_trees
 from duecast.models.trees import Node, TreeModel
 from duecast.plans import modelling
-from duecast.plans.common_sql import CURRENT_SCORES, MODULE_SCORES, listed, snapshot_cells
+from duecast.plans.common_sql import CURRENT_SCORES, MODULE_SCORES, flagged, listed, snapshot_cells
 from duecast.sources.manifests import Manifest
 from duecast.sources.metadata import small_frame
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import plan_of, settings
 
 
@@ -26,7 +26,8 @@ def leaf(node_id, value, is_root=False):
     return Node(node_id, 0, is_root, True, "", 0.0, node_id, node_id, node_id, value)
 
 
-STUMP = (Node(0, 0, True, False, "x", 5.0, 1, 2, 3, 0.0), leaf(1, -1.0), leaf(2, 1.0), leaf(3, 0.25), leaf(4, 2.0, True))
+SPLIT = Node(0, 0, True, False, "x", 5.0, 1, 2, 3, 0.0)
+STUMP = (SPLIT, leaf(1, -1.0), leaf(2, 1.0), leaf(3, 0.25), leaf(4, 2.0, is_root=True))
 
 
 def margins(model, rows):
@@ -73,6 +74,14 @@ def test_a_supplied_model_gets_named_inputs_in_order_however_rows_are_batched(sp
         assert [row.pred_pd for row in model.score(rows).collect()] == list(range(0, 100, 2))
 
 
+def test_a_supplied_model_gets_categories_as_cleaned_text(spark):
+    chances = {"A": 0.9, "missing": 0.4}
+    classifier = SimpleNamespace(predict_proba=lambda inputs: [[0, chances[level]] for level in inputs.bucket])
+    model = SuppliedModel(Manifest(("bucket",), (("bucket", "Categorical"),)), classifier)
+    rows = spark.sql("SELECT explode(array('A', '--', NULL)) AS bucket")
+    assert model.score(rows).collect() == [("A", 0.9), ("--", 0.4), (None, 0.4)]
+
+
 def test_converted_trees_score_exactly_like_the_ones_mllib_fitted(spark, monkeypatch):
     fitted, fit = [], GBTClassifier.fit
     monkeypatch.setattr(GBTClassifier, "fit", lambda trainer, rows: fitted.append(fit(trainer, rows)) or fitted[0])
@@ -106,7 +115,8 @@ def data_dir(request):
 
 def input_matrix(data_dir) -> pd.DataFrame:
     sql = f"""WITH {snapshot_cells()}
-        SELECT row_id, full_date, feature, value FROM cells JOIN snapshot USING (row_id) WHERE feature IN {listed("DS")}"""
+        SELECT row_id, full_date, feature, value
+        FROM cells JOIN snapshot USING (row_id) WHERE feature IN {listed("DS")}"""
     cells = run_sql(sql, data_dir).to_pandas()
     return cells.pivot(index=["row_id", "full_date"], columns="feature", values="value").droplevel("row_id")
 
@@ -141,7 +151,8 @@ def test_projections_match_a_singular_value_decomposition_of_the_training_period
 
 
 def test_components_ignore_units_offsets_and_constant_features(spark, tmp_path):
-    rows = spark.range(200).selectExpr("id AS a", "1e12 + id * 1000 AS b", "id % 2 AS c", "0.1D AS flat", "NULL AS blank")
+    columns = ["id AS a", "1e12 + id * 1000 AS b", "id % 2 AS c", "0.1D AS flat", "NULL AS blank"]
+    rows = spark.range(200).selectExpr(*columns)
     fit_components(rows, rows.columns, variance=0.6).save(spark, str(tmp_path / "pca"))
     components = Components.load(spark, str(tmp_path / "pca"))
     assert components.features == ("a", "b", "c")
@@ -160,6 +171,16 @@ def test_the_combiner_is_at_the_minimum_of_its_loss(spark, data_dir):
     assert set(counts) == {len(labels)} and np.abs(slope).max() < 1e-9
 
 
+def test_the_stored_blend_scores_and_flags_complete_loan_days(spark, awkward_dir):
+    weights = {term: weight for term, weight, _ in modelling.fit_module_combiner(spark, awkward_dir).collect()}
+    margin = " + ".join(f"'{weight}'::DOUBLE * {term}" for term, weight in weights.items())
+    sql = f"""WITH blended AS (SELECT *, 1 AS intercept, 1 / (1 + exp(-({margin}))) AS pred_pd
+                               FROM {MODULE_SCORES} WHERE n_scores = 3)
+        SELECT loan_id, full_date, pred_pd, threshold, pred_pd_binary_tc_thresh
+        FROM {flagged("blended", part="full_date")}"""
+    assert_same_rows(modelling.blend_module_scores(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+
 def test_the_combiner_copes_with_separable_examples_and_needs_both_labels(spark):
     examples = spark.range(5000).selectExpr("id / 5000 AS x", "int(id >= 4900) AS label")
     combiner = fit_combiner(examples, ["x"], "label")

@@ -24,7 +24,8 @@ def skewed(spark):
 def test_running_totals_equal_one_window_per_group(skewed):
     order = [F.desc("x"), "id"]
     group = Window.partitionBy("g")
-    expected = skewed.withColumns({"running_x": F.sum("x").over(group.orderBy(*order)), "total_x": F.sum("x").over(group)})
+    running, total = F.sum("x").over(group.orderBy(*order)), F.sum("x").over(group)
+    expected = skewed.withColumns({"running_x": running, "total_x": total})
     assert_same_rows(running_totals(skewed, ["g"], order, ["x"]), expected)
 
 

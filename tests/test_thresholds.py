@@ -42,7 +42,7 @@ def test_unscored_rows_count_in_the_total_and_can_put_the_target_out_of_reach(sp
     rows = small_frame(spark, [(0.7, 1), (None, 1), (math.nan, 1), (math.nan, 0)], SCHEMA)
     chosen = thresholds.choose_thresholds(rows, "score", "label").first()
     assert (chosen.meets_target, chosen.k, chosen.coverage) == (False, 700, 0)
-    assert tuple(thresholds.coverage_at(rows, "score", "label", 0.7).first()) == (1, 0.25, 1, 1)
+    assert tuple(thresholds.coverage_at(rows, "score", "label", 0.7).first()) == (0.7, 1, 0.25, 1, 1)
 
 
 def test_no_rows_still_give_a_whole_sweep_and_a_threshold(spark):

@@ -65,12 +65,13 @@ def test_each_refresh_trains_on_its_past_and_scores_until_the_next(spark, medium
 def test_the_most_important_features_are_the_more_informative(spark, medium_dir):
     ranking = modelling.select_top_features(spark, medium_dir).toPandas().sort_values("importance_rank")
     sql = f"""WITH {snapshot_cells(f"{TRAINING} AND {LABEL} IN (0, 1)")}
-        SELECT feature, count(DISTINCT coalesce(value, -99999)) AS n FROM cells WHERE feature IN {NUMERICAL} GROUP BY ALL"""
+        SELECT feature, count(DISTINCT coalesce(value, -99999)) AS n
+        FROM cells WHERE feature IN {NUMERICAL} GROUP BY ALL"""
     values = run_sql(sql, medium_dir).to_pandas().set_index("feature").n
     iv = run_sql(modelling_sql.INFORMATION_VALUES, medium_dir).to_pandas().set_index("feature").iv[ranking.feature]
 
     assert sorted(ranking.feature) == sorted(values.index)
-    assert list(ranking.feature) == list(ranking.sort_values(["importance", "feature"], ascending=[False, True]).feature)
+    assert ranking.equals(ranking.sort_values(["importance", "feature"], ascending=[False, True]))
     assert list(ranking.is_selected) == [rank <= 100 for rank in range(1, len(ranking) + 1)]
     assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.min() >= 0
     assert set(ranking.set_index("feature").importance[values == 1]) == {0}
@@ -91,8 +92,8 @@ def test_rows_outside_the_training_period_do_not_shape_the_model(lake, tmp_path)
 def test_selected_features_make_a_model_that_the_scoring_run_loads(lake, warehouse, tmp_path):
     rows, folder = training_rows(lake["feature_base"], LABEL), str(tmp_path / "model")
     candidates = Manifest.numerical(lake.manifest("ANL").inputs)
-    _, informative = selection.select_informative(rows, candidates, f"{folder}/types.csv")
-    ranking = selection.select_important(rows, informative, f"{folder}/inputs.csv", count=5)
+    _, informative = selection.select_informative(rows, candidates, folder)
+    ranking = selection.select_important(rows, informative, folder, count=5)
     manifest = load_manifest(lake.spark, folder)
     assert manifest.type_lines == informative.type_lines
     assert list(manifest.inputs) == [feature for _, feature in rows_of(ranking, "importance_rank", "feature")[:5]]
