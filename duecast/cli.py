@@ -2,8 +2,11 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from duecast.functions.dates import parse_day
 from duecast.jobs import (
     backfill,
@@ -48,6 +51,13 @@ def _sample_periods(text: str) -> SamplePeriods:
     return SamplePeriods(start, train_end, oot_end, validation_end)
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"duecast.plans.{name}")
+    except AttributeError as error:
+        raise ValueError(f"There is no query {name}") from error
+
+
 OPTIONS = {
     "--start": {"type": parse_day, "help": "first day, as yyyy-MM-dd"},
     "--end": {"type": parse_day, "help": "first day left out, as yyyy-MM-dd"},
@@ -67,6 +77,8 @@ OPTIONS = {
     },
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees},
     "--depth": {"type": int, "default": DEFAULT_BOOSTING.depth},
+    "--dates": {"type": parse_day, "nargs": "+", "required": True, "help": "the refresh dates, as yyyy-MM-dd"},
+    "query": {"type": _query, "help": "a query of duecast.plans, such as quality.gini_by_segment"},
     "job": {"choices": STREAM_JOBS},
     "--landing": {"required": True, "help": "folder with one subfolder of arriving files per table"},
     "--files-per-batch": {"type": int, "default": 1000},
@@ -192,12 +204,31 @@ def train_roll_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     training.train_roll_model(lake["feature_base"], manifest, folder, periods=args.sample, boosting=_boosting(args))
 
 
+@command("--model-folder", "--sample")
+def train_reduced_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Train a cure model on the principal components of the informative features, into a model folder."""
+    training.train_reduced_model(lake["feature_base"], lake.manifest(), args.model_folder, args.sample)
+
+
+@command("--model-folder", "--dates", "--trees", "--depth", "--seed")
+def backtest(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Retrain on a model folder's manifests at each date, into a subfolder, and report each model's Gini."""
+    manifest = load_manifest(lake.spark, args.model_folder)
+    training.backtest_refreshes(lake["feature_base"], manifest, args.model_folder, args.dates, _boosting(args))
+
+
 @command()
 def train_combiner(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Fit and store the logistic blend of the module scores."""
     combiner.train_combiner(lake, warehouse)
 
 
+@command("query")
+def report(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Run a ready-made query on the lake's own tables, and store its result under the query's name."""
+    warehouse.table(args.query.__name__).replace(args.query(lake.spark, lake.folder))
+
+
 def _stream_job(lake: Lake, warehouse: Warehouse, args: Arguments) -> StreamJob:
     if args.job == ScoreAndFlag.name:
         return ScoreAndFlag(warehouse, TreeModel.from_lake(lake, args.model), args.target)

@@ -3,18 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecast.operators.joins import narrowed
 from duecast.operators.versions import latest
 from duecast.settings import LOAN_DAY
+from duecast.sources.scratch import checkpointed
+
+
+def loans_of(rows: DataFrame) -> DataFrame:
+    """The distinct loans among some rows, computed once."""
+    return checkpointed(rows.select("loan_id").distinct())
 
 
 def loaded_days(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The current version of every loaded loan-day: corrections win and copies count once.
 
-    With `only`, just the loans that occur there. They are picked after versions have been reduced, when no
-    loan can have more rows than days.
+    `only` restricts it to some `loans_of`. A few loans are picked before the shuffle. Many are picked after
+    it, when no loan has more rows than days.
     """
-    current = latest(loan_days, LOAN_DAY, "loaded_at")
-    return current if only is None else current.join(only.select("loan_id").distinct(), "loan_id", "left_semi")
+    if only is None:
+        return latest(loan_days, LOAN_DAY, "loaded_at")
+    return loaded_days(narrowed(loan_days, only)).join(only, "loan_id", "left_semi")
 
 
 def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """The feature snapshot: one wide row per overdue loan and day, built from the raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +12,20 @@ from duecast.features import loan_history
 from duecast.features.ledger import ALL_LEDGER, ledger_features
 from duecast.features.loan_context import with_calendar, with_contact, with_loan_attributes
 from duecast.features.messages import ALL_MESSAGES, message_features
-from duecast.features.panel import daily_panel
+from duecast.features.panel import daily_panel, loans_of
 from duecast.features.repayments import BY_CHANNEL, repayment_features
 from duecast.features.timeline import borrower_days
 from duecast.functions.dates import in_window
+from duecast.functions.numbers import MONEY_TOTAL
 from duecast.functions.sql import quoted
 from duecast.operators.cleaning import require_columns
-from duecast.settings import LOAN_DAY
+from duecast.operators.joins import narrowed
+from duecast.session import together
+from duecast.settings import ID_COLUMNS, LOAN_DAY
 from duecast.sources.lake import Lake
-from duecast.sources.scratch import staged
+from duecast.sources.scratch import checkpointed
+
+_USER_DAY = ("user_id", "full_date")
 
 # The snapshot's column names in their stored order, where no family's naming rule gives that order.
 _STATE = """
@@ -66,35 +73,86 @@ def snapshot_window(rows: DataFrame, start: date | str | None, end: date | str |
     return rows.where(in_window("full_date", start, end)).selectExpr(*SNAPSHOT_COLUMNS)
 
 
+@dataclass(frozen=True)
+class _Build:
+    """One build of the snapshot. Each source table makes one part of it, for the same `cases`."""
+
+    lake: Lake
+    columns: Sequence[str]
+    start: date | None
+    end: date | None
+    panel: DataFrame
+    cases: DataFrame
+
+    def loan(self) -> DataFrame:
+        family = loan_history.ALL_HISTORY.only(self.columns)
+        history = loan_history.with_history(self.panel, family, "dpd", "total_outstanding")
+        return with_loan_attributes(with_calendar(_overdue(history, self.start, self.end)), self.lake["loans"])
+
+    def repayments(self) -> DataFrame:
+        return repayment_features(self.cases, self._events("repayments", "paid_at", "loan_id"))
+
+    def calls(self) -> DataFrame:
+        contact = with_contact(self.cases, self._events("collection_calls", "called_at", "loan_id"))
+        return contact.withColumn("was_called", F.expr("was_called = 1"))
+
+    def messages(self) -> DataFrame:
+        events = self._events("bank_messages", "sent_at", "user_id")
+        features = message_features(borrower_days(self.cases), events, ALL_MESSAGES.only(self.columns))
+        return features.withColumnRenamed("as_of", "full_date")
+
+    def ledger(self) -> DataFrame:
+        events = self._events("ledger_entries", "entry_at", "user_id")
+        features = ledger_features(borrower_days(self.cases), events, ALL_LEDGER.only(self.columns))
+        return features.withColumnRenamed("as_of", "full_date")
+
+    def packed(self, make: Callable[[], DataFrame], key: Sequence[str]) -> DataFrame:
+        """Compute a part as one struct per key, named after it. Joins can then copy it in one piece."""
+        part = make()
+        fields = [
+            f"double({name}) AS {name}" if data_type == MONEY_TOTAL else name
+            for name, data_type in part.dtypes
+            if name in self.columns and name not in ID_COLUMNS
+        ]
+        return checkpointed(part.selectExpr(*key, f"struct({', '.join(fields)}) AS {make.__name__}"))
+
+    def _events(self, table: str, moment: str, owner: str) -> DataFrame:
+        """A table's events before the end. Few loans are overdue in a short window, so the others' are dropped."""
+        events = self.lake[table].where(in_window(moment, None, self.end))
+        return narrowed(events, checkpointed(self.cases.select(owner).distinct())) if self.start else events
+
+
+def _overdue(panel: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    return panel.where("dpd > 0").where(in_window("full_date", start, end))
+
+
 def build_snapshot(
     lake: Lake, columns: Sequence[str] = SNAPSHOT_COLUMNS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The named columns for every overdue loan-day in `[start, end)`, computed from all history.
 
-    A source table is read only if one of the columns needs it. A loan that `loans` lacks has no borrower,
-    so its borrower's features are null.
+    A source table is read only if one of the columns needs it. Borrower features are computed once per
+    borrower and day, and are null for a loan that `loans` lacks. Sums of money are given as doubles.
     """
     loan_days = lake["loan_days"]
-    panel = daily_panel(loan_days, only=loan_days.where(in_window("full_date", start)) if start else None)
-    history = loan_history.ALL_HISTORY.only(columns)
-    overdue = loan_history.with_history(panel, history, "dpd", "total_outstanding").where("dpd > 0")
-    cases = with_loan_attributes(with_calendar(overdue.where(in_window("full_date", start, end))), lake["loans"])
-    # Every other family reads only the keys of these rows, which Parquet gives cheaply.
-    cases = staged(cases)
-
-    snapshot, keys = cases, cases.select(*LOAN_DAY)
-    if (family := BY_CHANNEL.only(columns)).features:
-        snapshot = snapshot.join(repayment_features(keys, lake["repayments"], family), list(LOAN_DAY), "left")
-    if {"was_called", "disposition"} & set(columns):
-        contact = with_contact(keys, lake["collection_calls"]).withColumn("was_called", F.expr("was_called = 1"))
-        snapshot = snapshot.join(contact, list(LOAN_DAY), "left")
-    for table, moment, all_features, compute in (
-        ("bank_messages", "sent_at", ALL_MESSAGES, message_features),
-        ("ledger_entries", "entry_at", ALL_LEDGER, ledger_features),
-    ):
-        if (family := all_features.only(columns)).features:
-            features = compute(borrower_days(cases), lake[table].where(in_window(moment, None, end)), family)
-            snapshot = snapshot.join(features.withColumnRenamed("as_of", "full_date"), ["user_id", "full_date"], "left")
+    panel = daily_panel(loan_days, only=loans_of(loan_days.where(in_window("full_date", start))) if start else None)
+    cases = checkpointed(_overdue(panel, start, end).join(lake["loans"], "loan_id", "left").select(*ID_COLUMNS))
+    build = _Build(lake, columns, start, end, panel, cases)
+    parts = {
+        make: key
+        for make, key, offered in (
+            (build.messages, _USER_DAY, ALL_MESSAGES.features),
+            (build.ledger, _USER_DAY, ALL_LEDGER.features),
+            (build.repayments, LOAN_DAY, BY_CHANNEL.features),
+            (build.calls, LOAN_DAY, ("was_called", "disposition")),
+            (build.loan, LOAN_DAY, columns),
+        )
+        if set(offered) & set(columns)
+    }
 
+    snapshot = cases
+    for key, part in zip(parts.values(), together(lake.spark, *[partial(build.packed, *p) for p in parts.items()])):
+        snapshot = snapshot.join(part, list(key), "left")
+    snapshot = snapshot.select(*ID_COLUMNS, *[f"{make.__name__}.*" for make in parts])
     require_columns(snapshot, columns, "The snapshot")
     return snapshot.selectExpr(*map(quoted, columns))

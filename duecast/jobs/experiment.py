@@ -1,6 +1,7 @@
 """The champion-challenger experiment and the lists that the calling team works from."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from duecast.features.loan_context import with_previous_call
 from duecast.functions.numbers import nan_as_null
 from duecast.operators.experiments import LISTED_SHARE, RIVALS, arm_cases, assign_arms, rank_cases, union_tagged
 from duecast.operators.versions import current_model_scores
+from duecast.session import together
 from duecast.settings import SEED
 from duecast.sources.csv_files import read_csv, write_csv
 from duecast.sources.lake import Lake
@@ -32,6 +34,8 @@ def arm_members(warehouse: Warehouse, arms: Sequence[str]) -> DataFrame:
 
 def enrol_loans(rows: DataFrame, warehouse: Warehouse, arms: Sequence[str] = ("A", "B"), seed: int = SEED) -> DataFrame:
     """Deal the loans into two arms and append each to its arm's table. A loan already in an arm stays there."""
+    for arm in arms:
+        arm_table(warehouse, arm).create()
     newcomers = checkpointed(assign_arms(rows, arms, seed).join(arm_members(warehouse, arms), "loan_id", "left_anti"))
     for arm in arms:
         arm_table(warehouse, arm).append(newcomers.where(F.col("arm") == arm))
@@ -46,10 +50,12 @@ def publish_worklist(
     The arm tables, the combined table and its CSV export in `exports/worklist` are all replaced.
     """
     arms = checkpointed(assign_arms(lake["feature_base"], rivals, seed))
-    for arm in rivals:
-        arm_table(warehouse, arm).replace(arms.where(F.col("arm") == arm))
     worklist = warehouse.table("worklist", WORKLIST_SCHEMA)
-    worklist.replace(rank_cases(arm_cases(lake["model_scores"], arms, rivals), share).where("listed"))
+    together(
+        lake.spark,
+        lambda: worklist.replace(rank_cases(arm_cases(lake["model_scores"], arms, rivals), share).where("listed")),
+        *[partial(arm_table(warehouse, arm).replace, arms.where(F.col("arm") == arm)) for arm in rivals],
+    )
     write_csv(worklist.read(), warehouse.folder("exports", "worklist"))
     return worklist
 

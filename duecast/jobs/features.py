@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.loan_history import ALL_HISTORY, with_history
-from duecast.features.panel import daily_panel
+from duecast.features.panel import daily_panel, loans_of
 from duecast.features.snapshot import build_snapshot
 from duecast.features.timeline import Family
 from duecast.functions.dates import in_window, moment
 from duecast.jobs.scoring import ScoringRun, score_and_publish
 from duecast.models.trees import TreeModel
+from duecast.operators.cleaning import require_columns
+from duecast.operators.joins import narrowed
 from duecast.settings import COVERAGE_TARGET, ID_COLUMNS, LOAN_DAY
 from duecast.sources.lake import Lake
 from duecast.sources.run_log import RunLog
@@ -26,11 +28,6 @@ def store_snapshot(lake: Lake, warehouse: Warehouse, start: date | None = None,
     return table
 
 
-def model_inputs_table(warehouse: Warehouse, model_name: str) -> DatedTable:
-    """The inputs that `refresh_and_score` built for a model."""
-    return warehouse.dated_table(f"features_{model_name.lower()}", "full_date")
-
-
 def refresh_and_score(
     lake: Lake,
     warehouse: Warehouse,
@@ -46,7 +43,7 @@ def refresh_and_score(
     """
     run_key = run_key or date.today().isoformat()
     model = TreeModel.from_lake(lake, model_name)
-    features = model_inputs_table(warehouse, model_name)
+    features = warehouse.dated_table(f"features_{model_name.lower()}", "full_date")
     unscored = f"{features.name}_unscored"
     if warehouse.note(unscored) != run_key:
         warehouse.leave_note(unscored, "")
@@ -54,19 +51,25 @@ def refresh_and_score(
         warehouse.leave_note(unscored, run_key)
 
     recent = features.read().where(in_window("full_date", RunLog(lake, warehouse).start_date(model_name, start)))
+    require_columns(recent, model.manifest.inputs, f"Model {model_name}")
     run = score_and_publish(recent, model, warehouse, model_name, target)
     warehouse.leave_note(unscored, "")
     return run
 
 
-def _changes(rebuilt: DataFrame, stored: DataFrame, family: Family) -> DataFrame:
-    """The rebuilt rows that the stored table lacks or has with other values, with which it is in `row_change`."""
-    features = F.struct(*family.features)
-    compared = rebuilt.join(stored.select(*LOAN_DAY, features.alias("_old")), list(LOAN_DAY), "left")
-    changed = compared.where(~features.eqNullSafe(F.col("_old")))
+def _changes(loan_days: DataFrame, stored: DataFrame, family: Family, since: datetime) -> DataFrame:
+    """The rows that the loads from `since` on add to the stored table or alter in it, with their `row_change`."""
+    touched = loans_of(loan_days.where(F.col("loaded_at") >= moment(since)))
+    rebuilt, features = with_history(daily_panel(loan_days, only=touched), family), F.struct(*family.features)
+    old = narrowed(stored, touched).select(*LOAN_DAY, features.alias("_old"))
+    changed = rebuilt.join(old, list(LOAN_DAY), "left").where(~features.eqNullSafe(F.col("_old")))
     return changed.withColumn("row_change", F.expr("IF(_old IS NULL, 'inserted', 'updated')")).drop("_old")
 
 
+def _after_last_load(loan_days: DataFrame) -> datetime:
+    return (loan_days.agg(F.max("loaded_at")).first()[0] or datetime.min) + timedelta(microseconds=1)
+
+
 def refresh_history(
     loan_days: DataFrame,
     warehouse: Warehouse,
@@ -77,27 +80,27 @@ def refresh_history(
     """Bring a table of history features up to date with the rows loaded before a time, by default all.
 
     Only loans with a new, late or corrected row are recomputed, and only days with a changed row are
-    rewritten. The table is returned with `row_change`: what the latest refresh that had new rows did to each
-    row. The load times covered are noted last, so a stopped refresh is simply run again.
+    rewritten. The table is returned with `row_change`: what the latest refresh did to each row.
+
+    The span of load times that a refresh covers is noted last, so a stopped one is simply run again. Rows are
+    stamped with the span's start, which is the same for the retry and is empty for the first build.
     """
     table, note = warehouse.dated_table(name, "full_date"), f"{name}_loads"
-    previous, _, covered = warehouse.note(note).partition("/")
-    newest = loaded_before or loan_days.agg(F.max("loaded_at")).first()[0] or datetime.min
-    until = loaded_before or newest + timedelta(microseconds=1)
+    span_start, _, span_end = warehouse.note(note).partition("/")
+    until = loaded_before or _after_last_load(loan_days)
     known = loan_days.where(F.col("loaded_at") < moment(until))
 
-    if not covered or until > datetime.fromisoformat(covered):
-        # A refresh is named after the load time from which it reads, which stays the same when it is retried.
-        if covered:
-            arrived = known.where(F.col("loaded_at") >= moment(datetime.fromisoformat(covered)))
-            changes = _changes(with_history(daily_panel(known, only=arrived), family), table.read(), family)
-            with staging(changes.withColumn("refresh", F.lit(covered))) as batch:
-                table.upsert(batch, LOAN_DAY)
-        else:
-            built = with_history(daily_panel(known), family)
-            table.replace(built.withColumns({"row_change": F.lit("inserted"), "refresh": F.lit(covered)}))
-        previous = covered
-        warehouse.leave_note(note, f"{previous}/{until.isoformat()}")
-
-    latest_change = F.when(F.col("refresh") == previous, F.col("row_change")).otherwise("unchanged")
-    return table.read().withColumn("row_change", latest_change).drop("refresh")
+    if not span_end:
+        built = with_history(daily_panel(known), family)
+        table.replace(built.withColumns({"row_change": F.lit("inserted"), "span_start": F.lit(span_start)}))
+        warehouse.leave_note(note, f"{span_start}/{until.isoformat()}")
+    elif until > datetime.fromisoformat(span_end):
+        table.recover()
+        span_start = span_end
+        changes = _changes(known, table.read(), family, datetime.fromisoformat(span_start))
+        with staging(changes.withColumn("span_start", F.lit(span_start))) as batch:
+            table.upsert(batch, LOAN_DAY)
+        warehouse.leave_note(note, f"{span_start}/{until.isoformat()}")
+
+    latest_change = F.when(F.col("span_start") == span_start, F.col("row_change")).otherwise("unchanged")
+    return table.read().withColumn("row_change", latest_change).drop("span_start")

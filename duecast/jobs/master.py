@@ -5,13 +5,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.dates import day_of, in_window
+from duecast.functions.dates import day_of, in_window, parse_day
 from duecast.functions.numbers import nan_as_null
 from duecast.jobs.scoring import score_and_publish, score_since_last_run
 from duecast.models.trees import TreeModel
 from duecast.operators.cleaning import impute_numeric
 from duecast.operators.modules import MODULE_COLUMNS, module_scores
 from duecast.operators.versions import current_scores
+from duecast.session import together
 from duecast.settings import COVERAGE_TARGET, FLAG, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import Manifest
@@ -67,6 +68,12 @@ def model_master(warehouse: Warehouse, model_name: str) -> DatedTable:
     return warehouse.dated_table(f"master_{model_name.lower()}", "full_date", schema)
 
 
+def _inherit_history(lake: Lake, master: DatedTable) -> None:
+    if not master.exists() and "score_history" in lake:
+        inherited = _current(lake["score_history"])
+        master.replace(inherited.selectExpr(*LOAN_DAY, f"score AS {SCORE}", f"NULL AS {FLAG}", "false AS is_new"))
+
+
 def score_into_master(
     lake: Lake,
     warehouse: Warehouse,
@@ -80,13 +87,13 @@ def score_into_master(
     A master that doesn't exist yet starts from the lake's `score_history`. Where the snapshot repeats a loan
     and day, its highest score goes into the master.
     """
-    started_at = started_at or _now()
-    _, run = score_since_last_run(lake, warehouse, model_name, start, target)
-
+    started_at, start = started_at or _now(), parse_day(start) if start else None
     master = model_master(warehouse, model_name)
-    if not master.exists():
-        inherited = _current(lake["score_history"])
-        master.replace(inherited.selectExpr(*LOAN_DAY, f"score AS {SCORE}", f"NULL AS {FLAG}", "false AS is_new"))
+    (_, run), _ = together(
+        lake.spark,
+        lambda: score_since_last_run(lake, warehouse, model_name, start, target),
+        lambda: _inherit_history(lake, master),
+    )
     best = (
         run.rows()
         .where("loan_id IS NOT NULL")

@@ -43,6 +43,14 @@ def measured_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows whose key isn't among the stored, distinct `keys`, but only if that takes no shuffle.
+
+    This spares work on rows that a later step would drop anyway. It never decides a result.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def join_on_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str] | Mapping[str, Column], how: str = "left"
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.sources import files
 from duecast.sources.manifests import Manifest, manifest_from_table
 
 # Every input but the feature snapshot, whose column types are whatever its producer chose.
@@ -52,6 +53,9 @@ class Lake:
         """Where a table lies."""
         return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))

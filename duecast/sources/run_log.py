@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import day_of, parse_day
 from duecast.settings import DEFAULT_START
-from duecast.sources import files
 from duecast.sources.lake import Lake
 from duecast.sources.metadata import small_frame
 from duecast.sources.warehouse import Table, Warehouse
@@ -31,7 +30,7 @@ class RunLog:
     def runs(self) -> DataFrame:
         """All logged runs."""
         own = self._own.read()
-        if not files.exists(self.lake.spark, self.lake.path("job_runs")):
+        if "job_runs" not in self.lake:
             return own
         return own.unionByName(self.lake["job_runs"].select(*own.columns))
 

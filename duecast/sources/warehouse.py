@@ -50,9 +50,15 @@ class Table:
             return self.spark.read.parquet(self.path)
         return self.spark.read.schema(self.schema).parquet(self.path) if self.exists() else self._no_rows(self.schema)
 
+    def create(self) -> None:
+        """Write the table with its declared schema and no rows, unless it exists."""
+        self.recover()
+        if not self.exists():
+            self.replace(self._no_rows(self.schema))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and columns. If computing or writing them fails, the old table stays."""
-        self._finish_stopped_merge()
+        self.recover()
         self._overwrite(rows)
 
     def truncate(self) -> None:
@@ -62,12 +68,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._finish_stopped_merge()
+        self.recover()
         self._conformed(rows).write.parquet(self.path, mode="append")
 
     def insert_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table lacks, so that repeating the call adds nothing."""
-        self._finish_stopped_merge()
+        self.recover()
         self.append(batch.join(self._rows_near(batch).select(*keys), list(keys), "left_anti"))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -81,7 +87,7 @@ class Table:
         while the table's files are being exchanged, the next write finishes the exchange before it reads
         anything, so no stored row is lost. `batch` is read more than once and should be cheap to read.
         """
-        self._finish_stopped_merge()
+        self.recover()
         if not self.exists():
             self._overwrite(combine(self._rows_near(batch)))
             return
@@ -91,6 +97,13 @@ class Table:
             self._overwrite(merged)
             files.write_note(self.spark, self._merge_note, "")
 
+    def recover(self) -> None:
+        """Finish a merge that was stopped. Every write does so first; so must a job that reads in order to write."""
+        folder = files.read_note(self.spark, self._merge_note)
+        if folder:
+            self._overwrite(self.spark.read.parquet(folder))
+            files.write_note(self.spark, self._merge_note, "")
+
     def register(self, view: str) -> None:
         """Make the table's current files available to SQL as a catalog view."""
         self.spark.sql(
@@ -101,12 +114,6 @@ class Table:
     def _merge_note(self) -> str:
         return f"{self.root}/_merging_{self.name}"
 
-    def _finish_stopped_merge(self) -> None:
-        folder = files.read_note(self.spark, self._merge_note)
-        if folder:
-            self._overwrite(self.spark.read.parquet(folder))
-            files.write_note(self.spark, self._merge_note, "")
-
     def _rows_near(self, batch: DataFrame) -> DataFrame:
         return self.read() if self.exists() else self._no_rows(self.schema or batch.schema)
 
@@ -155,7 +162,7 @@ class DatedTable(Table):
 
     def replace(self, rows: DataFrame, start: date | None = None, end: date | None = None) -> None:
         """Make `rows` the table's whole content, or its whole content for the days in `[start, end)`."""
-        self._finish_stopped_merge()
+        self.recover()
         folders = [self._folder(day) for day in self.days() if (start or date.min) <= day and (not end or day < end)]
         old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
         self._overwrite(rows)
@@ -165,12 +172,12 @@ class DatedTable(Table):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days for which there are rows, and leave the others untouched."""
-        self._finish_stopped_merge()
+        self.recover()
         self._overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._finish_stopped_merge()
+        self.recover()
         self._note_schema(rows)
         self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=self.day)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.features.messages import BOUNCE_KINDS, adverse_messages
-from duecast.features.panel import loaded_days
+from duecast.features.panel import loaded_days, loans_of
 from duecast.functions.dates import day_of, month_start, week_start, weeks_around
 from duecast.functions.numbers import money_total
 from duecast.settings import LOAN_DAY
@@ -20,7 +20,8 @@ class LoanState(StreamJob):
     """Keeps one row per loan: its current and worst DPD, overdue episodes, last payment and total paid.
 
     A correction can undo any earlier day, so a touched loan is summarised again from its stored days. Only
-    the months since the oldest touched loan began are read, which leaves long-closed loans alone.
+    the months since the oldest touched loan began are read. A loan's row stays filed under the month in
+    which it first appeared, its cohort, so cohorts whose loans have all closed are never rewritten.
     """
 
     name = "loan_state"
@@ -30,21 +31,24 @@ class LoanState(StreamJob):
         super().__init__(warehouse)
         loads = """month_start date, loan_id bigint, full_date date, dpd int, paid_amount decimal(12,2),
             loaded_at timestamp_ntz"""
-        states = """loan_id bigint, first_month date, last_date date, current_dpd int, max_ever_dpd int,
+        states = """cohort date, first_month date, loan_id bigint, last_date date, current_dpd int, max_ever_dpd int,
             instance_number bigint, last_payment_date date, total_paid decimal(22,2)"""
         self.loads = warehouse.dated_table("live_loan_days", "month_start", loads)
-        self.states = warehouse.table("live_loan_state", states)
+        self.states = warehouse.dated_table("live_loan_state", "cohort", states)
 
     def prepare(self, loan_days: DataFrame) -> DataFrame:
         return loan_days.withColumn("month_start", month_start("full_date"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.loads.append(batch)
-        known = self.states.read().join(batch.select("loan_id").distinct(), "loan_id", "left_semi")
+        self.states.recover()
+        touched = loans_of(batch)
+        known = self.states.read().join(touched, "loan_id", "left_semi")
         oldest = known.select("first_month").union(batch.select("month_start")).agg(F.min("first_month")).first()[0]
         months = [month for month in self.loads.days() if month >= (oldest or date.max)]
-        days = loaded_days(self.loads.read_days(months), only=batch)
-        with staging(self._summarise(days)) as states:
+        summaries = self._summarise(loaded_days(self.loads.read_days(months), only=touched))
+        filed = summaries.join(known.select("loan_id", "cohort"), "loan_id", "left")
+        with staging(filed.withColumn("cohort", F.coalesce("cohort", "first_month"))) as states:
             self.states.upsert(states, ["loan_id"])
 
     @staticmethod
@@ -65,7 +69,7 @@ class LoanState(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.states.read().drop("first_month")
+        return self.states.read().drop("cohort", "first_month")
 
 
 class AdverseWindows(StreamJob):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_as_of, lookup
+from duecast.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_as_of, lookup, narrowed
 from duecast.operators.ordering import running_totals, with_rank
 from duecast.operators.versions import latest
 from duecast.sources.metadata import collect_at_most, small_frame
@@ -62,6 +62,13 @@ def test_a_large_summary_is_shuffled_and_its_hot_key_split(spark, skewed):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_rows_are_narrowed_only_if_that_takes_no_shuffle(spark, skewed):
+    keys = spark.sql("SELECT 50L AS g")
+    assert narrowed(skewed, keys).count() == 12_080
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert narrowed(skewed, keys) is skewed
+
+
 def test_the_size_check_sees_long_text_and_arrays(spark):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert fits_broadcast(spark.range(10).selectExpr("repeat('x', 10) AS v"))
