@@ -1,31 +1,71 @@
-"""Exact decile bins, for any number of features at once."""
+"""Exact decile bins, for any number of features at once.
+
+Sorting every value of every feature would shuffle the table several times over. Instead values are counted in
+narrow ranges. Nearly every range lies wholly within one decile, and only the values in the few that don't are
+read again and put in order.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecast.operators.joins import join_on_groups, measured_side
 from duecast.operators.ordering import running_totals
+from duecast.sources.scratch import checkpointed
 
 DECILES = 10
 MISSING_BIN = -1
 
+# Values that agree in this many leading bits share a range, which is then about a thousandth of them wide.
+RANGE_BITS = 11
 
-def decile_bins(value_counts: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
-    """Merge the counts `n` of each distinct `value` into bins.
 
-    A group's edges are its values at the ascending positions `ceil(i * n / 10)`; repeated edges count once.
-    A value's `bin` is the number of edges strictly below it, and null values have the bin -1. The result has
-    a row per occupied bin with `n`, `upper_edge` (null for an open bin) and any further aggregates.
+def _range_of(value: str) -> Column:
+    """A double rounded to `RANGE_BITS` bits by Veltkamp's splitting. The very largest become infinite."""
+    scaled = f"({value} * {2 ** (53 - RANGE_BITS) + 1}D)"
+    return F.expr(f"nanvl({scaled} - ({scaled} - {value}), {scaled})")
+
+
+def _tenth(rows_below: str) -> Column:
+    return F.expr(f"IF(value IS NULL, NULL, {DECILES} * ({rows_below}) DIV n_known)")
+
+
+def _positions(values: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Sets of values that share a bin: their highest `value`, their count `n`, and the `n_below` of `n_known`."""
+    ranged, its_range = values.withColumn("range", _range_of("value")), [*by, "range"]
+    sums = [F.count("*").alias("n"), *[F.sum(amount).alias(amount) for amount in amounts]]
 
-    The edges below a value follow from the number of rows below it, so the data isn't read a second time.
+    # The number of ranges is bounded by the format of a double, not by the data, so a window can take a group's.
+    known, group = F.expr("IF(value IS NULL, 0, n)"), Window.partitionBy(*by)
+    ranges = checkpointed(
+        ranged.groupBy(*its_range)
+        .agg(F.min("value").alias("low"), F.max("value").alias("value"), *sums)
+        .withColumn("n_below", F.sum(known).over(group.orderBy("range")) - known)
+        .withColumn("n_known", F.sum(known).over(group))
+    )
+    is_divided = F.coalesce(F.expr("low < value") & (_tenth("n_below") < _tenth("n_below + n - 1")), F.lit(False))
+    divided = ranges.where(is_divided).select(*its_range, "n_below", "n_known")
+    if divided.isEmpty():
+        return ranges
+
+    inside = join_on_groups(ranged, measured_side(divided), its_range, "inner")
+    ordered = running_totals(inside.groupBy(*divided.columns, "value").agg(*sums), its_range, ["value"], ["n"])
+    exact = ordered.withColumn("n_below", F.expr("n_below + running_n - n"))
+    return ranges.where(~is_divided).unionByName(exact, allowMissingColumns=True)
+
+
+def decile_bins(values: DataFrame, by: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:
+    """One row per group and occupied `bin` of the finite column `value`, with its rows `n` and summed amounts.
+
+    A group's edges are its values at the ascending positions `ceil(i * n / 10)`; repeated edges count once.
+    A value's bin is the number of edges strictly below it, and null values have the bin -1. `upper_edge` is
+    null for a bin that is open at the top.
     """
-    known = value_counts.withColumn("known", F.expr("IF(value IS NULL, 0, n)"))
-    tenth = F.expr(f"IF(value IS NULL, NULL, {DECILES} * (running_known - known) DIV total_known) AS tenth")
     tenths = (
-        running_totals(known, by, ["value"], ["known"])
-        .groupBy(*by, tenth)
-        .agg(F.sum("n").alias("n"), F.max("value").alias("upper_edge"), *measures)
+        _positions(values, by, amounts)
+        .groupBy(*by, _tenth("n_below").alias("tenth"))
+        .agg(F.max("value").alias("upper_edge"), *[F.sum(amount).alias(amount) for amount in ("n", *amounts)])
     )
     return tenths.withColumns(
         {
@@ -35,7 +75,7 @@ def decile_bins(value_counts: DataFrame, by: Sequence[str], *measures: Column) -
     ).drop("tenth")
 
 
-def bin_of(value: str, edges: str, most_edges: int = DECILES - 1) -> Column:
+def bin_of(value: str, edges: str) -> Column:
     """A value's bin, given an array of edges. The comparisons are spelt out so that Spark compiles them."""
-    below = " + ".join(f"IF(get({edges}, {index}) < {value}, 1, 0)" for index in range(most_edges))
+    below = " + ".join(f"IF(get({edges}, {index}) < {value}, 1, 0)" for index in range(DECILES - 1))
     return F.expr(f"IF({value} IS NULL, {MISSING_BIN}, {below})")

@@ -37,7 +37,7 @@ def _bin_counts(weight: str) -> Column:
 
 def fit_bins(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group: the baseline's decile `edges`, its rows in each bin, and its rows and values in all."""
-    bins = decile_bins(values.groupBy(*by, "value").agg(F.count("*").alias("n")), by)
+    bins = decile_bins(values, by)
     return bins.groupBy(*by).agg(
         F.sort_array(F.collect_list("upper_edge")).alias("edges"),
         _bin_counts("n").alias("baseline_counts"),

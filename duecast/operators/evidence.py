@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
@@ -15,8 +15,19 @@ from duecast.settings import IV_THRESHOLD, MISSING_CATEGORY
 from duecast.sources.manifests import CATEGORICAL, NUMERICAL
 
 
-def _label_counts(values: DataFrame) -> DataFrame:
-    return values.groupBy("feature_no", "value").agg(F.count("*").alias("n"), F.sum("_label").alias("n_cured"))
+def _decile_counts(rows: DataFrame, features: Sequence[str], outcome: Column) -> DataFrame:
+    bins = name_features(decile_bins(melt_numbers(rows, features, outcome), ["feature_no"], ["n_cured"]), features)
+    text = F.when(F.col("bin") == MISSING_BIN, MISSING_CATEGORY).otherwise(F.col("bin").cast("string"))
+    return bins.withColumns({"bin": text, "feature_role": F.lit(NUMERICAL)})
+
+
+def _level_counts(rows: DataFrame, features: Sequence[str], outcome: Column) -> DataFrame:
+    levels = (
+        melt_categories(rows, features, outcome)
+        .groupBy("feature_no", F.col("value").alias("bin"))
+        .agg(F.count("*").alias("n"), F.sum("n_cured").alias("n_cured"))
+    )
+    return name_features(levels, features).withColumn("feature_role", F.lit(CATEGORICAL))
 
 
 def weights_of_evidence(
@@ -27,19 +38,12 @@ def weights_of_evidence(
     Numerical features are cut at their deciles, and `upper_edge` tells where. Each level of a category is a
     bin. Missing values get the bin 'missing'. Weights are null unless both labels occur.
     """
-    rows = rows.where(is_labelled(label))
-    outcome = as_column(label).alias("_label")
-
-    values = _label_counts(melt_numbers(rows, numerical, outcome))
-    deciles = decile_bins(values, ["feature_no"], F.sum("n_cured").alias("n_cured"))
-    bin_text = F.when(F.col("bin") == MISSING_BIN, MISSING_CATEGORY).otherwise(F.col("bin").cast("string"))
-    bins = name_features(deciles, numerical).withColumns({"bin": bin_text, "feature_role": F.lit(NUMERICAL)})
+    rows, outcome = rows.where(is_labelled(label)), as_column(label).alias("n_cured")
+    bins = _decile_counts(rows, numerical, outcome)
     if categorical:
-        levels = _label_counts(melt_categories(rows, categorical, outcome)).withColumnRenamed("value", "bin")
-        levels = name_features(levels, categorical).withColumn("feature_role", F.lit(CATEGORICAL))
-        bins = bins.unionByName(levels, allowMissingColumns=True)
+        bins = bins.unionByName(_level_counts(rows, categorical, outcome), allowMissingColumns=True)
 
-    totals = rows.select(outcome).agg(F.sum("_label").alias("all_cured"), F.expr("sum(1 - _label) AS all_not_cured"))
+    totals = rows.select(outcome).selectExpr("sum(n_cured) AS all_cured", "sum(1 - n_cured) AS all_not_cured")
     bins = lookup(bins, totals, ()).withColumn("n_not_cured", F.expr("n - n_cured"))
     cured, not_cured = floored_share("n_cured", "all_cured"), floored_share("n_not_cured", "all_not_cured")
     weight = F.log(cured / not_cured)

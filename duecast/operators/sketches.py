@@ -20,10 +20,13 @@ RANK_ACCURACY = 2_000
 # bounds the error of KS by 0.0046 and that of Gini by 0.0092, however the scores are spread.
 SUMMARY_POINTS = 280
 
-# A KLL sketch, which is the cheaper kind when there are hundreds per task, of this size has a rank error of
-# about 0.15% at 99% confidence.
+# KLL sketches are the cheaper kind when a task holds many. At this size their rank error is below 0.15% with 99%
+# confidence.
 KLL_SIZE = 2_000
 
+# From 128 sketches on, a task stops updating them in place and sorts all its input instead.
+SKETCHES_PER_TASK = 120
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -39,7 +42,10 @@ def coverage_quantiles(
 
 
 def decile_edges(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Nine approximate decile edges for every feature that has a value."""
+    """Nine approximate decile edges for every feature that has a value. Each column is read once."""
+    if len(features) > SKETCHES_PER_TASK:
+        first, rest = features[:SKETCHES_PER_TASK], features[SKETCHES_PER_TASK:]
+        return decile_edges(rows, first).unionByName(decile_edges(rows, rest))
     shares = double_array(str(decile / DECILES) for decile in range(1, DECILES))
     edges = (
         melt_numbers(rows, features)

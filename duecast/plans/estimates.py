@@ -23,7 +23,7 @@ def approx_gini_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the decile edges of all numerical features in one scan."""
+    """Estimate the decile edges of all numerical features at once."""
     lake = Lake(spark, data_dir)
     snapshot = lake["feature_base"]
     return sketches.decile_edges(snapshot, lake.manifest().having_role(NUMERICAL, snapshot.columns))

@@ -120,6 +120,7 @@ class ScoreDrift(StreamJob):
     """Keeps each day's PSI and z-score against a stored baseline.
 
     All that it remembers is one small histogram per day, so this job does use Spark's own streaming state.
+    Spark keeps one store per shuffle partition, so start it in a session that has few.
     """
 
     name = "score_drift"

@@ -3,11 +3,14 @@
 import itertools
 import math
 import random
+from bisect import bisect_left
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.operators import drift, metrics
+from duecast.operators.binning import decile_bins
 from duecast.operators.evidence import information_values, weights_of_evidence
 from duecast.sources.metadata import small_frame
 from tests.helpers import rows_of
@@ -69,6 +72,28 @@ def test_precision_and_recall_skip_unlabelled_rows_and_default_to_zero(spark):
     assert rows_of(quality) == [("a", 6, 3, 0.5, 0.25), ("b", 1, 0, 0, 0)]
 
 
+def test_decile_bins_equal_those_of_the_sorted_values_at_any_scale(spark):
+    chance = random.Random(3)
+    shapes = [
+        lambda: chance.randrange(4),
+        lambda: chance.gauss(0, 1),
+        lambda: 1 + chance.randrange(-300, 300) * 2**-52,
+        lambda: 1 + 2**-11 + chance.randrange(-9, 9) * 2**-52,
+        lambda: chance.choice([-1, 1]) * 10 ** chance.uniform(290, 308),
+        lambda: chance.randrange(-9000, 9000) * 5e-324,
+    ]
+    groups = [sorted(float(shape()) for _ in range(size)) for shape in shapes for size in (1, 7, 10, 2003)]
+    rows = [(g, value) for g, group in enumerate(groups) for value in (*group, None)]
+    found = rows_of(decile_bins(small_frame(spark, rows, "g int, value double"), ["g"]), "g", "bin", "n", "upper_edge")
+
+    expected = []
+    for g, group in enumerate(groups):
+        edges = sorted({group[math.ceil(i * len(group) / 10) - 1] for i in range(1, 10)})
+        counts = Counter(bisect_left(edges, value) for value in group)
+        expected += [(g, -1, 1, None), *((g, number, n, [*edges, None][number]) for number, n in counts.items())]
+    assert found == expected
+
+
 def test_drift_worked_by_hand(spark):
     cohorts = {"then": [1] * 5 + [2] * 3 + [3] * 2, "now": [1] * 3 + [2] * 3 + [3] * 4}
     rows = [(week, value) for week, group in cohorts.items() for value in group]
