@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.models.scoring import Predictor, with_prediction
+from duecast.session import together
 from duecast.settings import SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import Manifest, load_manifest, save_manifest
@@ -74,8 +75,12 @@ class TreeModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the two CSV manifests and the node table into a folder."""
-        save_manifest(spark, self.manifest, folder)
-        small_frame(spark, self.nodes, NODE_SCHEMA).coalesce(1).write.parquet(f"{folder}/trees", mode="overwrite")
+        nodes = small_frame(spark, self.nodes, NODE_SCHEMA).coalesce(1)
+        together(
+            spark,
+            lambda: save_manifest(spark, self.manifest, folder),
+            lambda: nodes.write.parquet(f"{folder}/trees", mode="overwrite"),
+        )
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add each row's chance of label 1. Raises an error at once if an input is not a column."""

@@ -13,8 +13,10 @@ from duecast.functions.numbers import finite, is_floating_type
 from duecast.functions.sql import quoted
 from duecast.session import is_single_process
 from duecast.sources.publishing import conform_types, lower_case_names, upper_case_names
+from duecast.sources.scratch import checkpointed
 
 BATCH_ROWS = 10_000
+LOAD_ATTEMPTS = 3
 SETTINGS_PREFIX = "spark.duecast.jdbc."
 
 
@@ -61,18 +63,19 @@ class Database:
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Drop, create and bulk-load a table, with upper-case names and the published types.
 
-        SQL has no NaN or infinity, so they become null. Text goes into the database's unbounded text type.
+        SQL has no NaN or infinity, so they become null. The rows are computed before the old table is dropped.
+        A task that is lost just after it commits inserts its rows again, so the load is counted and, if need
+        be, repeated.
         """
         rows = conform_types(upper_case_names(rows))
-        rows = rows.withColumns({f.name: finite(f.name) for f in rows.schema if is_floating_type(f.dataType)})
-        options = {
-            "url": self.url,
-            "dbtable": table,
-            "createTableColumnTypes": ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes),
-            "batchsize": BATCH_ROWS,
-            "numPartitions": self.connections,
-        }
-        rows.write.format("jdbc").options(**(options | dict(self.options))).save(mode="overwrite")
+        doubles = [column.name for column in rows.schema if is_floating_type(column.dataType)]
+        rows = checkpointed(rows.withColumns({name: finite(name) for name in doubles}))
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._load(rows, table)
+            if self._reader(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) c").load().first()[0] == expected:
+                return
+        raise RuntimeError(f"{table} doesn't hold the {expected:,} rows that were loaded into it")
 
     def read_window(
         self,
@@ -96,6 +99,16 @@ class Database:
         rows = self._reader(spark, f"(SELECT * {window}) w").options(partitionColumn=key, **ranges).load()
         return lower_case_names(rows)
 
+    def _load(self, rows: DataFrame, table: str) -> None:
+        options = {
+            "url": self.url,
+            "dbtable": table,
+            "createTableColumnTypes": ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes),
+            "batchsize": BATCH_ROWS,
+            "numPartitions": self.connections,
+        }
+        rows.write.format("jdbc").options(**(options | dict(self.options))).save(mode="overwrite")
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         options = {"url": self.url, "dbtable": table, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
         return spark.read.format("jdbc").options(**(options | dict(self.options)))

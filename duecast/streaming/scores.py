@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.dates import day_of
+from duecast.functions.dates import day_of, week_start
 from duecast.functions.numbers import finite, nan_as_null
 from duecast.functions.sql import quoted
 from duecast.models.scoring import Model
@@ -11,6 +11,7 @@ from duecast.operators.drift import fit_score_baseline, histograms, stability
 from duecast.operators.modules import MODULE_COLUMNS, side_by_side
 from duecast.operators.thresholds import flag_top_share
 from duecast.settings import COVERAGE_TARGET, FLAG, LOAN_DAY, SCORE
+from duecast.sources.metadata import distinct_days
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
 from duecast.streaming.runner import StreamJob
@@ -82,7 +83,7 @@ class MasterUpsert(StreamJob):
 
 
 class ModuleReadiness(StreamJob):
-    """Holds each loan-day's module scores and releases it, by setting `ready_at`, once all three have come."""
+    """Holds each loan-day's module scores, and releases it once all three have come. Reruns update it."""
 
     name = "module_readiness"
     feeds = {"model_scores": (*LOAN_DAY, "model_name", "score", "scored_at")}
@@ -90,30 +91,31 @@ class ModuleReadiness(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        modules = ", ".join(f"{c} double, {c}_at timestamp_ntz, {c}_first_at timestamp_ntz" for c in self._SCORES)
-        schema = f"loan_id bigint, full_date date, {modules}, ready_at timestamp_ntz"
-        self.loan_days = warehouse.dated_table("live_module_scores", "full_date", schema)
+        scores = "week_start date, loan_id bigint, full_date date, " + ", ".join(f"{c} double" for c in self._SCORES)
+        times = ", ".join(f"{c}_at timestamp_ntz, {c}_first_at timestamp_ntz" for c in self._SCORES)
+        self.held = warehouse.dated_table("live_modules_held", "week_start", f"{scores}, {times}")
+        self.released = warehouse.dated_table("live_modules_ready", "week_start", f"{scores}, ready_at timestamp_ntz")
 
     def prepare(self, model_scores: DataFrame) -> DataFrame:
         return model_scores.where(F.col("model_name").isin(*MODULE_COLUMNS))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        measures = [
-            F.expr(measure.format(column))
-            for column in self._SCORES
-            for measure in ("max_by({0}, {0}_at) AS {0}", "max({0}_at) AS {0}_at", "min({0}_first_at) AS {0}_first_at")
-        ]
-        arrivals = [f"{column}_first_at" for column in self._SCORES]
-        ready_at = F.when(F.expr(" AND ".join(f"{arrival} IS NOT NULL" for arrival in arrivals)), F.greatest(*arrivals))
+        arrived = side_by_side(batch, MODULE_COLUMNS).withColumn("week_start", week_start("full_date"))
+        self.held.merge(arrived, lambda held: self._combined(held.unionByName(arrived)))
 
-        def combine(stored: DataFrame) -> DataFrame:
-            versions = stored.drop("ready_at").unionByName(side_by_side(batch, MODULE_COLUMNS))
-            return versions.groupBy(*LOAN_DAY).agg(*measures).withColumn("ready_at", ready_at)
+        first_arrivals = [f"{column}_first_at" for column in self._SCORES]
+        complete = self.held.read_days(distinct_days(batch, week_start("full_date"))).dropna(subset=first_arrivals)
+        self.released.replace_days(complete.withColumn("ready_at", F.greatest(*first_arrivals)))
 
-        self.loan_days.merge(batch, combine)
+    def _combined(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy("week_start", *LOAN_DAY).agg(
+            *[F.max_by(column, f"{column}_at").alias(column) for column in self._SCORES],
+            *[F.max(f"{column}_at").alias(f"{column}_at") for column in self._SCORES],
+            *[F.min(f"{column}_first_at").alias(f"{column}_first_at") for column in self._SCORES],
+        )
 
     def result(self) -> DataFrame:
-        return self.loan_days.read().where("ready_at IS NOT NULL").select(*LOAN_DAY, *self._SCORES, "ready_at")
+        return self.released.read().drop("week_start")
 
 
 class ScoreDrift(StreamJob):
