@@ -24,8 +24,9 @@ from duecast.models.training import DEFAULT_BOOSTING, Boosting
 from duecast.models.trees import TreeModel
 from duecast.operators.experiments import LISTED_SHARE, RIVALS
 from duecast.operators.periods import in_baseline, training_rows
+from duecast.operators.versions import current_scores
 from duecast.session import build_session
-from duecast.settings import COVERAGE_TARGET, CURE_MODEL, LABEL, SAMPLE, SEED, SamplePeriods
+from duecast.settings import COVERAGE_TARGET, CURE_MODEL, LABEL, SAMPLE, SCORE, SEED, SamplePeriods
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import load_manifest
 from duecast.sources.warehouse import Warehouse
@@ -65,6 +66,7 @@ OPTIONS = {
     "--model": {"default": CURE_MODEL, "help": "a model's name in the lake"},
     "--models": {"nargs": "+", "default": RIVALS, "help": "models' names in the lake"},
     "--model-folder": {"required": True, "help": "folder of a model's trees and CSV manifests"},
+    "--master-of": {"help": "use this model's master table instead of the lake's score history"},
     "--output": {"default": CURE_MODEL, "help": "what the result table is named after"},
     "--redo": {"action": "store_true", "help": "replace finished days too"},
     "--run-key": {"help": "attempts with the same key share their features; by default today's date"},
@@ -158,10 +160,14 @@ def validate(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     preparation.quarantine(lake["feature_base"], lake["loans"], warehouse)
 
 
-@command("--start", "--sample")
+@command("--start", "--sample", "--master-of")
 def monitor(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Attach repayments to the published scores, and report weekly Gini, KS, PSI, KL divergence and z-score."""
-    monitoring.monitor(lake, warehouse, args.start, periods=args.sample)
+    if args.master_of:
+        scores = master.model_master(warehouse, args.master_of).read().withColumnRenamed(SCORE, "score")
+    else:
+        scores = current_scores(lake["score_history"])
+    monitoring.monitor(scores, lake["repayments"], warehouse, args.start, periods=args.sample)
 
 
 @command("--seed", "--share", "--models")

@@ -12,10 +12,8 @@ from duecast.operators.metrics import score_counts, separation
 from duecast.operators.outcomes import with_repaid
 from duecast.operators.periods import in_baseline
 from duecast.operators.sketches import daily_score_summaries
-from duecast.operators.versions import current_scores
 from duecast.session import together
 from duecast.settings import LABEL, LOAN_DAY, SAMPLE, SamplePeriods
-from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 
@@ -33,7 +31,8 @@ def report_table(warehouse: Warehouse) -> Table:
 
 
 def monitor(
-    lake: Lake,
+    scores: DataFrame,
+    repayments: DataFrame,
     warehouse: Warehouse,
     start: date | str | None = None,
     known_until: date | None = None,
@@ -41,13 +40,13 @@ def monitor(
 ) -> Table:
     """Store the scores with their outcomes, then replace the report's rows for the weeks from `start` on.
 
-    The week that holds `start` is reported whole, and the baseline is the training period whatever the start.
-    `known_until` is the last day that the repayment feed covers; by default, that of its latest payment.
+    `scores` is a master table: one `score` per loan and day. The week that holds `start` is reported whole,
+    and the baseline is the training period whatever the start. `known_until` is the last day that the
+    repayment feed covers; by default, that of its latest payment.
     """
     monday = monday_of(parse_day(start)) if start else None
-    repayments = lake["repayments"]
     known_until = known_until or repayments.agg(F.max(day_of("paid_at"))).first()[0] or periods.start
-    scores = current_scores(lake["score_history"]).select(*LOAN_DAY, finite("score").alias("score"))
+    scores = scores.select(*LOAN_DAY, finite("score").alias("score"))
 
     outcomes = outcomes_table(warehouse)
     labelled = with_repaid(
@@ -55,7 +54,7 @@ def monitor(
     )
     baseline_scores = scores.where(in_baseline(periods=periods)).selectExpr("score AS value")
     baseline, _ = together(
-        lake.spark,
+        warehouse.spark,
         lambda: checkpointed(fit_score_baseline(checkpointed(baseline_scores))),
         lambda: outcomes.replace(labelled.withColumn("week_start", week_start("full_date")), start=monday),
     )
@@ -63,7 +62,7 @@ def monitor(
     stored = outcomes.read().where(in_window("week_start", monday))
     values = stored.withColumnRenamed("score", "value")
     drift, power = together(
-        lake.spark,
+        warehouse.spark,
         lambda: stability(histograms(values, baseline, "week_start"), baseline, "week_start"),
         lambda: separation(score_counts(stored, "score", "repaid", ["week_start"]), ["week_start"]),
     )

@@ -31,7 +31,9 @@ def _dated_snapshot(lake: Lake) -> DataFrame:
 
 def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach repayments to the published scores, and report weekly Gini, KS, PSI, KL divergence and z-score."""
-    return monitor(Lake(spark, data_dir), Warehouse.scratch(spark), known_until=KNOWN_UNTIL).read()
+    lake = Lake(spark, data_dir)
+    master = current_scores(lake["score_history"])
+    return monitor(master, lake["repayments"], Warehouse.scratch(spark), known_until=KNOWN_UNTIL).read()
 
 
 def attach_repayment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from duecast.sources.scratch import new_folder, staged, temporary_folder
 NAME_COLUMN = "table"
 
 
-def overwrite_partitions(rows: DataFrame, columns: Sequence[str], folder: str) -> None:
+def overwrite_partitions(rows: DataFrame, column: str, folder: str) -> None:
     """Replace those partitions of `folder` for which there are rows, and no others."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite", partitionBy=list(columns))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite", partitionBy=column)
 
 
 class Table:
@@ -71,11 +71,6 @@ class Table:
         self.recover()
         self._conformed(rows).write.parquet(self.path, mode="append")
 
-    def insert_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys the table lacks, so that repeating the call adds nothing."""
-        self.recover()
-        self.append(batch.join(self._rows_near(batch).select(*keys), list(keys), "left_anti"))
-
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Let the batch's rows, one per key, replace the stored rows with the same keys, and add the others."""
         self.merge(batch, lambda stored: stored.join(batch, list(keys), "left_anti").unionByName(batch))
@@ -115,6 +110,7 @@ class Table:
         return f"{self.root}/_merging_{self.name}"
 
     def _rows_near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that merging `batch` rewrites."""
         return self.read() if self.exists() else self._no_rows(self.schema or batch.schema)
 
     def _overwrite(self, rows: DataFrame) -> None:
@@ -122,9 +118,10 @@ class Table:
         if NAME_COLUMN in map(str.lower, rows.columns):
             raise ValueError(f"The column name {NAME_COLUMN!r} is reserved")
         old_file = files.any_file_in(self.spark, self.path)
-        overwrite_partitions(rows.withColumn(NAME_COLUMN, F.lit(self.name)), [NAME_COLUMN], self.root)
+        overwrite_partitions(rows.withColumn(NAME_COLUMN, F.lit(self.name)), NAME_COLUMN, self.root)
         # Without rows there is no partition to replace, so whatever was there is still there.
-        if files.exists(self.spark, old_file) if old_file else not self.exists():
+        is_untouched = files.exists(self.spark, old_file) if old_file else not self.exists()
+        if is_untouched:
             self._no_rows(rows.schema).write.parquet(self.path, mode="overwrite")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
@@ -166,6 +163,7 @@ class DatedTable(Table):
         folders = [self._folder(day) for day in self.days() if (start or date.min) <= day and (not end or day < end)]
         old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
         self._overwrite(rows)
+        # A day that still has its old files got no rows, and is emptied.
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._no_rows(self._conformed(rows).drop(self.day).schema).write.parquet(folder, mode="overwrite")
@@ -213,7 +211,7 @@ class DatedTable(Table):
         return self.read_days(distinct_days(batch, self.day))
 
     def _overwrite(self, rows: DataFrame) -> None:
-        overwrite_partitions(self._by_day(rows), [self.day], self.path)
+        overwrite_partitions(self._by_day(rows), self.day, self.path)
         self._note_schema(rows)
 
     def _by_day(self, rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from duecast.sources.lake import Lake
 from duecast.sources.scratch import temporary_folder
 from duecast.sources.warehouse import Warehouse
 
+MIN_FILE_ROWS = 20_000
+
 
 class StreamJob(ABC):
     """A job that folds batches of one or more feeds into warehouse tables."""
@@ -59,14 +61,22 @@ def file_feed(spark: SparkSession, folder: str, schema: StructType | str, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _replayed_feed(rows: DataFrame, folder: str, batches: int) -> DataFrame:
+    """Lay rows out as files, keeping their stored order, and stream those in at least `batches` batches."""
+    spark, batch_rows = rows.sparkSession, math.ceil(rows.count() / batches)
+    tasks_per_batch = min(batch_rows // MIN_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks_per_batch)).parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files_per_batch = math.ceil(n_files / batches) if n_files > batches**2 else max(n_files // batches, 1)
+    return file_feed(spark, folder, rows.schema, files_per_batch)
+
+
 def replay(job: StreamJob, lake: Lake, batches: int = 3) -> DataFrame:
     """Run stored tables through a new job in several batches, as if they had arrived over time."""
     with temporary_folder(lake.spark, "replay") as landing:
-        feeds = {}
-        for name, columns in job.feeds.items():
-            rows, folder = lake[name].selectExpr(*map(quoted, columns)), f"{landing}/{name}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-            n_files = len(lake.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-            feeds[name] = file_feed(lake.spark, folder, rows.schema, max(round(n_files / batches), 1))
+        feeds = {
+            name: _replayed_feed(lake[name].selectExpr(*map(quoted, columns)), f"{landing}/{name}", batches)
+            for name, columns in job.feeds.items()
+        }
         job.start(feeds).awaitTermination()
     return job.result()

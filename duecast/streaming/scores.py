@@ -13,7 +13,7 @@ from duecast.operators.thresholds import flag_top_share
 from duecast.settings import COVERAGE_TARGET, FLAG, LOAN_DAY, SCORE
 from duecast.sources.metadata import distinct_days
 from duecast.sources.scratch import checkpointed
-from duecast.sources.warehouse import Warehouse
+from duecast.sources.warehouse import Warehouse, overwrite_partitions
 from duecast.streaming.runner import StreamJob
 
 
@@ -44,7 +44,7 @@ class ScoreAndFlag(StreamJob):
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         dated, undated = batch.where("score_date IS NOT NULL").drop("undated"), batch.where("score_date IS NULL")
         if not undated.isEmpty():
-            self.undated.insert_missing(undated.select("undated.*", "batch_id"), ["batch_id"])
+            overwrite_partitions(undated.select("undated.*", "batch_id"), "batch_id", self.undated.path)
 
         def flag_again(stored: DataFrame) -> DataFrame:
             rows = stored.where(F.col("batch_id") != batch_id).select(*dated.columns).unionByName(dated)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from functools import cache
 
 import pandas as pd
 import pytest
@@ -156,6 +157,7 @@ def ledger_by_brute_force(book: list[dict], today: date) -> dict:
     for debit, age in aged:
         paid[debit["credit_entry_id"]] += debit["amount"] * (age >= 0)
 
+    @cache
     def since(months):
         return (pd.Timestamp(today) - pd.DateOffset(months=months)).date()
 

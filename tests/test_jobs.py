@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when they fail, are stopped or run again."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 
 import pytest
@@ -10,13 +11,16 @@ from duecast.features.loan_history import ALL_HISTORY
 from duecast.jobs import features, master, monitoring, preparation, scoring
 from duecast.jobs.backfill import backfill
 from duecast.models.trees import TreeModel
-from duecast.plans import scoring_sql
+from duecast.operators.versions import current_scores
+from duecast.plans import delivery_sql, experiments_sql, scoring_sql
+from duecast.plans.delivery import merge_master_table
+from duecast.plans.experiments import experiment_worklist_job
 from duecast.settings import FLAG, LABEL, SCORE
 from duecast.sources.manifests import Manifest, save_manifest
 from duecast.sources.run_log import RunLog
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import Stopped, at, data_files, day, lake_with, rows_of, stop, table
+from tests.helpers import Stopped, at, data_files, day, rows_of, stop, table
 
 
 @pytest.fixture
@@ -73,6 +77,25 @@ def test_an_incremental_run_is_logged_only_after_its_upsert_and_can_be_retried(l
     assert log.start_date("DS") == day(31)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(experiment_worklist_job, experiments_sql.WORKLIST), (merge_master_table, delivery_sql.MERGED_MASTER)],
+    ids=["worklist", "merge"],
+)
+def test_losing_all_shuffle_files_midway_changes_no_result(spark, small_dir, many_partitions, query, sql):
+    context = spark.sparkContext
+    environment = context._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(lambda: query(spark, small_dir).toArrow())
+        # Spark gives a stage up at the fourth loss in a row.
+        for _ in range(3):
+            wait([run], timeout=0.5)
+            while not run.done() and not context.statusTracker().getActiveStageIds():
+                wait([run], timeout=0.01)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(run.result(), run_sql(sql, small_dir))
+
+
 def test_a_malformed_start_date_stops_the_run_before_it_writes(lake, warehouse):
     with pytest.raises(ValueError, match="not a real date"):
         master.score_into_master(lake, warehouse, "DS", start="2023-02-30")
@@ -116,12 +139,12 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling_days(lake, wareh
     assert {file.split("/")[0] for file in before - data_files(results.path)} == {"score_date=2023-06-02"}
 
 
-def test_a_later_monitoring_run_replaces_only_its_weeks(lake, warehouse, tmp_path):
-    first = rows_of(monitoring.monitor(lake, warehouse).read())
-    mirrored = F.expr("IF(full_date > '2023-05-15', 1 - score, score)")
-    changed = lake_with(lake, tmp_path / "lake", score_history=lake["score_history"].withColumn("score", mirrored))
-    whole = rows_of(monitoring.monitor(changed, Warehouse.scratch(lake.spark)).read())
-    second = rows_of(monitoring.monitor(changed, warehouse, start="2023-06-02").read())
+def test_a_later_monitoring_run_replaces_only_its_weeks(lake, warehouse):
+    scores, repayments = current_scores(lake["score_history"]), lake["repayments"]
+    first = rows_of(monitoring.monitor(scores, repayments, warehouse).read())
+    mirrored = scores.withColumn("score", F.expr("IF(full_date > '2023-05-15', 1 - score, score)"))
+    whole = rows_of(monitoring.monitor(mirrored, repayments, Warehouse.scratch(lake.spark)).read())
+    second = rows_of(monitoring.monitor(mirrored, repayments, warehouse, start="2023-06-02").read())
 
     monday = date(2023, 5, 29)
     kept, replaced = [row for row in first if row[0] < monday], [row for row in whole if row[0] >= monday]
