@@ -41,8 +41,8 @@ Command = Callable[[Lake, Warehouse, Arguments], None]
 STREAM_JOBS = {
     job.name: job
     for job in (
-        *(ScoreAndFlag, MasterUpsert, ModuleReadiness, ScoreDrift),
-        *(DailyRepayments, RepaymentOutcomes, LoanState, AdverseWindows),
+        ScoreAndFlag, MasterUpsert, ModuleReadiness, ScoreDrift,
+        DailyRepayments, RepaymentOutcomes, LoanState, AdverseWindows,
     )
 }
 

@@ -10,8 +10,8 @@ from duecast.operators.cleaning import coerce_numeric
 from duecast.operators.joins import join_as_of
 
 LOAN_ATTRIBUTES = (
-    *("user_id", "amount", "total_expected_amount", "tenure_days", "city"),
-    *("loan_type", "user_type", "verification_type", "risk_bucket", "credit_score"),
+    "user_id", "amount", "total_expected_amount", "tenure_days", "city",
+    "loan_type", "user_type", "verification_type", "risk_bucket", "credit_score",
 )
 
 

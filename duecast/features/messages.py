@@ -138,7 +138,7 @@ def message_features(days: DataFrame, messages: DataFrame, family: Family = ALL_
         messages = adverse_messages(messages)
     # Text is reduced to flags and numbers first, which lets Spark drop copies by hashing instead of sorting.
     events = messages.where("sent_at IS NOT NULL").select(
-        *("message_id", "user_id", "readable", "amount", "available_balance", "card_due", "card_limit"),
+        "message_id", "user_id", "readable", "amount", "available_balance", "card_due", "card_limit",
         day_of("sent_at").alias("as_of"),
         *[F.expr(f"readable AND account_kind = '{kind}' AS is_{kind}") for kind in ("bank", "card")],
         *[F.expr(f"readable AND direction = '{direction}' AS is_{direction}") for direction in ("credit", "debit")],

@@ -78,7 +78,7 @@ def vintages(loan_days: DataFrame, loans: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("disbursal_ym").orderBy("age_week")
     ever = F.sum("n_new").over(so_far)
     return weeks.join(loans.groupBy(month).agg(F.count("*").alias("n_loans")), "disbursal_ym").select(
-        *("disbursal_ym", "age_week", "n_loans", "n_active"),
+        "disbursal_ym", "age_week", "n_loans", "n_active",
         ever.alias("n_ever_10plus"),
         ratio(ever, "n_loans").alias("ever_10plus_share"),
         ratio(F.sum("paid").over(so_far), F.sum("due").over(so_far)).alias("efficiency"),

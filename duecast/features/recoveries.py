@@ -36,7 +36,7 @@ def settlement_events(ledger: DataFrame) -> DataFrame:
     entries = (
         ledger.where("entry_kind = 'credit' OR (entry_kind = 'debit' AND credit_entry_id IS NOT NULL)")
         .select(
-            *("entry_id", "user_id", day_of("entry_at").alias("as_of")),
+            "entry_id", "user_id", day_of("entry_at").alias("as_of"),
             F.expr("entry_kind = 'credit' AS is_credit"),
             F.expr("IF(entry_kind = 'credit', entry_id, credit_entry_id) AS credit_id"),
             F.expr(f"coalesce({cents('amount')}, 0) AS cents"),
@@ -60,7 +60,7 @@ def settlement_events(ledger: DataFrame) -> DataFrame:
         "*", f"{state_after('paid')} AS now", f"IF(as_of = given_on, -1, {state_after('paid - recovered')}) AS before"
     )
     return moves.selectExpr(
-        *("user_id", "as_of", "given_on", "extended", "recovered", "datediff(as_of, given_on) AS age"),
+        "user_id", "as_of", "given_on", "extended", "recovered", "datediff(as_of, given_on) AS age",
         *[f"int(now = {number}) - int(before = {number}) AS {state}" for number, state in enumerate(STATES)],
     )
 

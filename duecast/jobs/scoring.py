@@ -89,7 +89,7 @@ def score_and_publish(
         table = publish(flagged.selectExpr(*layout), warehouse, RESULTS, output)
     log.info(
         "%s: threshold %.3f, precision %.4f%%, recall %.4f%%, Gini %s",
-        *(table.name, quality.threshold, quality.precision_pct, quality.recall_pct, quality.gini),
+        table.name, quality.threshold, quality.precision_pct, quality.recall_pct, quality.gini,
     )
     return ScoringRun(table, quality)
 

@@ -140,7 +140,7 @@ class ReducedModel:
         cls, rows: DataFrame, features: Sequence[str], label: str, variance: float = VARIANCE_TARGET, ridge: float = 0.1
     ) -> "ReducedModel":
         """Fit the components and then the classifier on the rows labelled 0 or 1."""
-        refuse_leaks(list(features))
+        refuse_leaks(features)
         rows = rows.where(is_labelled(label))
         reduction = fit_components(rows, features, variance)
         if not reduction.features:

@@ -30,7 +30,7 @@ class MixedModel:
         boosting: Boosting = DEFAULT_BOOSTING,
     ) -> "MixedModel":
         """Fit the levels and then the trees, on the manifest's inputs and the categories."""
-        refuse_leaks(list(categories))
+        refuse_leaks(categories)
         lifts = checkpointed(fit_lifts(rows, categories, label))
         widened = Manifest(
             inputs=(*manifest.inputs, *(f"{name}_lift" for name in categories)),

@@ -1,6 +1,7 @@
 """Training tree models with MLlib, and converting boosted trees into the node table that jobs score with."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
@@ -33,7 +34,7 @@ class Boosting:
 DEFAULT_BOOSTING = Boosting()
 
 
-def refuse_leaks(inputs: tuple[str, ...] | list[str]) -> None:
+def refuse_leaks(inputs: Iterable[str]) -> None:
     """Raise an error if a model would see an id, a label or tomorrow's DPD."""
     leaks = sorted(name for name in inputs if name.lower() in NEVER_INPUTS)
     if leaks:

@@ -4,7 +4,7 @@ Inputs are long: a `value` column with null for missing, `by` columns that say w
 feature) and a cohort column that says when (a day, a week).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,7 +115,7 @@ def z_scores(values: DataFrame, cohort: str, is_baseline: Column, by: Sequence[s
         F.max("value").alias("high"),
     )
 
-    def pooled(aggregate, term: str) -> Column:
+    def pooled(aggregate: Callable[[Column], Column], term: str) -> Column:
         return aggregate(F.when(is_baseline, F.expr(term))).over(Window.partitionBy(*by))
 
     count = pooled(F.sum, "n_values")

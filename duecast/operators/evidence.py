@@ -48,7 +48,7 @@ def weights_of_evidence(
     cured, not_cured = floored_share("n_cured", "all_cured"), floored_share("n_not_cured", "all_not_cured")
     weight = F.log(cured / not_cured)
     return bins.select(
-        *("feature", "feature_role", "bin", "upper_edge", "n_cured", "n_not_cured"),
+        "feature", "feature_role", "bin", "upper_edge", "n_cured", "n_not_cured",
         weight.alias("woe"),
         ((cured - not_cured) * weight).alias("iv_part"),
     )

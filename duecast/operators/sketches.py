@@ -114,7 +114,7 @@ def distinct_customers(ledger: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("user_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select(
-        *("user_id", "month_start", "last_entry_at"),
+        "user_id", "month_start", "last_entry_at",
         F.hll_sketch_estimate("sketch").alias("month_customers"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("total_customers"),
     )

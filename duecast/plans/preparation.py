@@ -19,9 +19,9 @@ from duecast.sources.warehouse import Warehouse
 
 # The numbers that arrive as text, and one column of each other type: money, boolean, float, double, category.
 COERCED_COLUMNS = (
-    *("days_since_last_payment", "max_available_balance", "min_available_balance", "total_expected_amount"),
-    *("credit_score", "credit_recovery_ratio_3_by_6"),
-    *("amount", "was_called", "tenure_completed", "unsettled_trxns_3_by_6", "risk_bucket"),
+    "days_since_last_payment", "max_available_balance", "min_available_balance", "total_expected_amount",
+    "credit_score", "credit_recovery_ratio_3_by_6",
+    "amount", "was_called", "tenure_completed", "unsettled_trxns_3_by_6", "risk_bucket",
 )
 
 

@@ -24,7 +24,7 @@ def gini_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation(cube_counts(counts, segments), ["left_out", *segments]).selectExpr(
         "array('both', 'loan_type', 'risk_bucket', 'none')[left_out] AS grouped_by",
         *segments,
-        *("n_rows", "n_positives AS n_cured", "auc", "gini"),
+        "n_rows", "n_positives AS n_cured", "auc", "gini",
     )
 
 

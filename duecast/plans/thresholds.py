@@ -50,5 +50,5 @@ def coverage_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = [percent / 100 for percent in range(5, 100, 5)]
     return choose_thresholds(Lake(spark, data_dir)["score_history"], "score", LABEL, targets).selectExpr(
         "int(rint(100 * target)) AS target_pct",
-        *("threshold", "n_flagged", "true_cures", "false_cures", "cure_precision", "cure_recall"),
+        "threshold", "n_flagged", "true_cures", "false_cures", "cure_precision", "cure_recall",
     )

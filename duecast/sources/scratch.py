@@ -41,7 +41,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Best for narrow rows that are read back whole."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its source's column identities, which can break a later join with that source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reading date windows from Spark SQL and from external databases, and loading tables into the latter."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, DateType
@@ -13,7 +13,7 @@ from duecast.functions.numbers import finite, is_floating_type
 from duecast.functions.sql import quoted
 from duecast.session import is_single_process
 from duecast.sources.publishing import conform_types, lower_case_names, upper_case_names
-from duecast.sources.scratch import checkpointed
+from duecast.sources.scratch import checkpointed, new_folder
 
 BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
@@ -50,15 +50,16 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database at `spark.duecast.jdbc.url`, with all other `spark.duecast.jdbc.*` settings as options.
 
-        A single-machine session without the setting gets a new in-memory database inside its own process.
+        A single-machine session without the setting gets a new embedded database in its checkpoint folder.
         """
         settings = spark.conf.getAll.items()
         options = {k.removeprefix(SETTINGS_PREFIX): v for k, v in settings if k.startswith(SETTINGS_PREFIX)}
         if "url" in options:
             return cls(options.pop("url"), options)
-        if not is_single_process(spark):
+        folder = urlparse(new_folder(spark, "database"))
+        if not is_single_process(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:memory:duecast_{uuid.uuid4().hex};create=true")
+        return cls(f"jdbc:derby:{folder.path};create=true")
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Drop, create and bulk-load a table, with upper-case names and the published types.

@@ -91,7 +91,7 @@ class AdverseWindows(StreamJob):
 
     def prepare(self, bank_messages: DataFrame) -> DataFrame:
         return adverse_messages(bank_messages).select(
-            *(week_start("sent_at").alias("week_start"), "user_id", "message_id", day_of("sent_at").alias("sent_on")),
+            week_start("sent_at").alias("week_start"), "user_id", "message_id", day_of("sent_at").alias("sent_on"),
             F.col("adverse_kind").isin(*BOUNCE_KINDS).alias("is_bounce"),
         )
 

@@ -16,9 +16,9 @@ import pyarrow.parquet as pq
 LOANS = [1] * 10 + list(range(2, 22))
 USERS = [100] * 4 + list(range(101, 109))
 DAYS = [
-    *(date(2023, 3, 31), date(2023, 4, 1), date(2023, 4, 2), date(2023, 4, 30), date(2023, 5, 14), date(2023, 5, 15)),
-    *(date(2023, 5, 16), date(2023, 5, 25), date(2023, 5, 30), date(2023, 5, 31), date(2023, 6, 1), date(2023, 6, 2)),
-    *(date(2023, 6, 2), date(2023, 6, 3), date(2023, 6, 27), date(2023, 6, 28), date(2023, 6, 30)),
+    date(2023, 3, 31), date(2023, 4, 1), date(2023, 4, 2), date(2023, 4, 30), date(2023, 5, 14), date(2023, 5, 15),
+    date(2023, 5, 16), date(2023, 5, 25), date(2023, 5, 30), date(2023, 5, 31), date(2023, 6, 1), date(2023, 6, 2),
+    date(2023, 6, 2), date(2023, 6, 3), date(2023, 6, 27), date(2023, 6, 28), date(2023, 6, 30),
 ]
 MONTH_ENDS = [
     date(year, month, 1) + timedelta(days=shift)
@@ -30,17 +30,17 @@ ODD_SCORES = [*ODD_DOUBLES, 1.0, 1.5, 0.009, 9 * 0.001, 0.5, 0.5, 0.999, 1e-300]
 SNAPSHOT_DAYS = [*DAYS, date(2024, 2, 29), date(2024, 3, 31)]
 REPAYMENT_CHANNELS = ["NACH", " nach ", "Upload", "MANUAL", "AUTO", "offline_settlement", "AUTO\t", None]
 NUMBER_TEXT = [
-    *("--", "", " ", " 712 ", "7.12e+02", "+.5", "5.", ".", "1e", "NaN", "-nan", " +Inf ", "infinity", "1,250"),
-    *("12d", "0x1p3", "1_000", "1e999", "1e-999", "७१२", "12\n", "\t12", "9" * 5000 + "x"),
+    "--", "", " ", " 712 ", "7.12e+02", "+.5", "5.", ".", "1e", "NaN", "-nan", " +Inf ", "infinity", "1,250",
+    "12d", "0x1p3", "1_000", "1e999", "1e-999", "७१२", "12\n", "\t12", "9" * 5000 + "x",
 ]
-CATEGORY_TEXT = ["A", "A", "A", "a", " A", "B", "", "--", "a--b", "missing", "*", "é", "é", "Ａ", "😀", None]
+CATEGORY_TEXT = ["A", "A", "A", "a", " A", "B", "", "--", "a--b", "missing", "*", "\u00e9", "e\u0301", "Ａ", "😀", None]
 REMARKS = [
-    *("", " ", "a,b", '"', '""', 'said "no"', "back\\slash\\", "\\N", "null", "one\ntwo", "one\r\ntwo", "cr\r"),
-    *("\n", " padded ", "#hash", "﻿mark", "tab\t", "🙂", "long " * 2000, None),
+    "", " ", "a,b", '"', '""', 'said "no"', "back\\slash\\", "\\N", "null", "one\ntwo", "one\r\ntwo", "cr\r",
+    "\n", " padded ", "#hash", "\ufeffmark", "tab\t", "🙂", "long " * 2000, None,
 ]
 ADVERSE_KINDS = [
-    *("cheque_bounce", "nach_bounce", "min_balance_breach", "loan_default", "credit_card_overdue"),
-    *("loan_emi_overdue", "credit_card_default", "NACH_BOUNCE", "account_frozen", None, None),
+    "cheque_bounce", "nach_bounce", "min_balance_breach", "loan_default", "credit_card_overdue",
+    "loan_emi_overdue", "credit_card_default", "NACH_BOUNCE", "account_frozen", None, None,
 ]
 KEYS = {
     "loan_days": ("loan_id", "full_date", "loaded_at"),

@@ -12,15 +12,16 @@ from duecast.jobs import features, master, monitoring, preparation, scoring
 from duecast.jobs.backfill import backfill
 from duecast.models.trees import TreeModel
 from duecast.operators.versions import current_scores
-from duecast.plans import delivery_sql, experiments_sql, scoring_sql
+from duecast.plans import delivery_sql, experiments_sql, monitoring_sql, scoring_sql
 from duecast.plans.delivery import merge_master_table
 from duecast.plans.experiments import experiment_worklist_job
+from duecast.plans.monitoring import monitoring_job
 from duecast.settings import FLAG, LABEL, SCORE
 from duecast.sources.manifests import Manifest, save_manifest
 from duecast.sources.run_log import RunLog
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import Stopped, at, data_files, day, rows_of, stop, table
+from tests.helpers import Stopped, at, data_files, day, rows_of, settings, stop, table
 
 
 @pytest.fixture
@@ -152,6 +153,11 @@ def test_a_later_monitoring_run_replaces_only_its_weeks(lake, warehouse):
     assert monitoring.outcomes_table(warehouse).read().count() == sum(n_rows for _, n_rows, *_ in first)
 
 
+def test_monitoring_also_runs_without_adaptive_execution(spark, small_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(monitoring_job(spark, small_dir), run_sql(monitoring_sql.WEEKLY_REPORT, small_dir))
+
+
 def test_a_retry_after_failed_scoring_reuses_the_stored_features(lake, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(features, "score_and_publish", stop)
