@@ -18,7 +18,7 @@ def with_bureau_score(loan_days: DataFrame, model_scores: DataFrame) -> DataFram
     scores = latest(usable, LOAN_DAY, "scored_at").selectExpr(
         *LOAN_DAY, "full_date AS bureau_date", "score AS bureau_score"
     )
-    return join_as_of(loan_days, scores, *LOAN_DAY)
+    return join_as_of(loan_days, [scores], *LOAN_DAY)
 
 
 def with_latest_activity(loan_days: DataFrame, messages: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -31,9 +31,10 @@ def with_latest_activity(loan_days: DataFrame, messages: DataFrame, ledger: Data
     entries = ledger.where("entry_kind IN ('credit', 'debit')")
     entries = latest(entries.withColumn("full_date", day_of("entry_at")), _USER_DAY, "entry_at", "entry_id")
 
-    known = loan_days.select(*_USER_DAY).dropna().distinct()
-    known = join_as_of(known, balances.selectExpr(*_USER_DAY, "sent_at AS balance_at", "available_balance"), *_USER_DAY)
-    last_entries = entries.selectExpr(*_USER_DAY, "entry_at AS last_txn_at", "amount AS last_txn_amount")
-    known = join_as_of(known, last_entries, *_USER_DAY)
+    histories = [
+        balances.selectExpr(*_USER_DAY, "sent_at AS balance_at", "available_balance"),
+        entries.selectExpr(*_USER_DAY, "entry_at AS last_txn_at", "amount AS last_txn_amount"),
+    ]
+    known = join_as_of(loan_days.select(*_USER_DAY).dropna().distinct(), histories, *_USER_DAY)
     added = [name for name in known.columns if name not in _USER_DAY]
     return loan_days.join(known, _USER_DAY, "left").select(*loan_days.columns, *added)

@@ -41,7 +41,7 @@ def daily_calls(calls: DataFrame, *details: str) -> DataFrame:
 
 def with_contact(loan_days: DataFrame, calls: DataFrame) -> DataFrame:
     """Add the day's calls, and the time and outcome of the latest call so far, however old."""
-    known = join_as_of(loan_days, daily_calls(calls, "called_at", "disposition"), "loan_id", "full_date")
+    known = join_as_of(loan_days, [daily_calls(calls, "called_at", "disposition")], "loan_id", "full_date")
     called_today = day_of("called_at").eqNullSafe(F.col("full_date"))
     return known.select(
         *loan_days.columns,
@@ -57,4 +57,4 @@ def with_previous_call(loan_days: DataFrame, calls: DataFrame) -> DataFrame:
     notes = daily_calls(calls, "disposition", "remark").selectExpr(
         "loan_id", "full_date", "disposition AS last_disposition", "remark AS last_remark"
     )
-    return join_as_of(loan_days, notes, "loan_id", "full_date", same_day=False)
+    return join_as_of(loan_days, [notes], "loan_id", "full_date", same_day=False)

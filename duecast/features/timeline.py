@@ -170,4 +170,5 @@ def any_flag(count: str) -> str:
 
 def borrower_days(rows: DataFrame) -> DataFrame:
     """The `user_id` and calendar day (`as_of`) of each row that has both. Repeats are kept."""
-    return rows.select("user_id", day_of("full_date").alias("as_of")).dropna()
+    known = rows.where("user_id IS NOT NULL AND full_date IS NOT NULL")
+    return known.select("user_id", day_of("full_date").alias("as_of"))

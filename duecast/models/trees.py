@@ -5,7 +5,7 @@ missing, and else to `no_id`. A row's score is the logistic function of the sum
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.models.scoring import Predictor, with_prediction
+from duecast.operators.cleaning import require_columns
 from duecast.session import together
 from duecast.settings import SCORE
 from duecast.sources.lake import Lake
@@ -52,10 +53,15 @@ class TreeModel:
     def __post_init__(self) -> None:
         if not any(node.is_root for node in self.nodes):
             raise ValueError("The model has no trees")
-        unlisted = {node.feature for node in self.nodes if not node.is_leaf} - set(self.manifest.inputs)
+        unlisted = self.split_features - set(self.manifest.inputs)
         if unlisted:
             raise ValueError(f"The model uses features that are not on its input list: {sorted(unlisted)}")
 
+    @property
+    def split_features(self) -> set[str]:
+        """The features on which some tree splits."""
+        return {node.feature for node in self.nodes if not node.is_leaf}
+
     @classmethod
     def from_table(cls, manifest: Manifest, nodes: DataFrame) -> "TreeModel":
         """The model whose nodes are the rows of `nodes`."""
@@ -83,8 +89,13 @@ class TreeModel:
         )
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
-        """Add each row's chance of label 1. Raises an error at once if an input is not a column."""
-        return with_prediction(rows, self.manifest, self._predictor(), column)
+        """Add each row's chance of label 1. Raises an error at once if an input is not a column.
+
+        Inputs on which no tree splits are never read.
+        """
+        require_columns(rows, self.manifest.inputs, "The model")
+        used = replace(self.manifest, inputs=tuple(sorted(self.split_features)))
+        return with_prediction(rows, used, self._predictor(used.inputs), column)
 
     def _depth(self, root: Node, by_id: dict[int, Node]) -> int:
         level = [root]
@@ -97,7 +108,7 @@ class TreeModel:
             level = [by_id[child] for child in children]
         raise ValueError(f"Tree {root.tree_no} has a path that doesn't end in a leaf")
 
-    def _predictor(self) -> Predictor:
+    def _predictor(self, inputs: Sequence[str]) -> Predictor:
         """A function of plain arrays, so executors need nothing but NumPy to run it.
 
         Written out as nested SQL conditions, a model of ordinary size would overflow the 64 KB that the JVM
@@ -106,7 +117,7 @@ class TreeModel:
         by_id = {node.node_id: node for node in self.nodes}
         place = {node.node_id: index for index, node in enumerate(self.nodes)}
         trees = [(place[node.node_id], self._depth(node, by_id)) for node in self.nodes if node.is_root]
-        column = {name: index for index, name in enumerate(self.manifest.inputs)}
+        column = {name: index for index, name in enumerate(inputs)}
 
         feature = np.array([0 if node.is_leaf else column[node.feature] for node in self.nodes])
         split = np.array([node.split_value for node in self.nodes])

@@ -13,6 +13,7 @@ from duecast.sources.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.duecast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+HOT_SHARE = 0.005
 _SLOT_BYTES = 16
 
 
@@ -76,22 +77,40 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on_groups(rows, measured_side(summary), keys)
 
 
-def join_as_of(days: DataFrame, history: DataFrame, key: str, day: str, same_day: bool = True) -> DataFrame:
-    """Add to each row of `days` the latest row of `history` with its key, dated on or before its day.
+def join_as_of(days: DataFrame, histories: Sequence[DataFrame], key: str, day: str, same_day: bool = True) -> DataFrame:
+    """Add to each row of `days` the latest row of each history with its key, dated on or before its day.
 
-    With `same_day=False` only earlier days count. Both sides hold at most one row per key and day, so the
-    calendar bounds what a task sees of one key. They are interleaved in time and no pairs are formed.
+    With `same_day=False` only earlier days count. Every side holds at most one row per key and day, so the
+    calendar bounds what a task sees of one key. All sides are interleaved in one shuffle, and no pairs are formed.
     """
-    payload = [name for name in history.columns if name not in (key, day)]
-    known = history.select(key, day, F.struct(*payload).alias("_known"), F.lit(False).alias("_asked"))
-    timeline = days.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    timeline, slots = days.withColumn("_asked", F.lit(True)), [f"_known_{n}" for n in range(len(histories))]
+    for slot, history in zip(slots, histories):
+        payload = F.struct(*[name for name in history.columns if name not in (key, day)])
+        known = history.select(key, day, payload.alias(slot), F.lit(False).alias("_asked"))
+        timeline = timeline.unionByName(known, allowMissingColumns=True)
     within_day = F.asc("_asked") if same_day else F.desc("_asked")
     so_far = Window.partitionBy(key).orderBy(day, within_day).rowsBetween(Window.unboundedPreceding, 0)
-    carried = timeline.withColumn("_known", F.last("_known", ignorenulls=True).over(so_far))
-    return carried.where("_asked").select(*days.columns, "_known.*")
+    carried = timeline.withColumns({slot: F.last(slot, ignorenulls=True).over(so_far) for slot in slots})
+    return carried.where("_asked").select(*days.columns, *[f"{slot}.*" for slot in slots])
 
 
-def with_segments(rows: DataFrame, loans: DataFrame, *segments: str) -> DataFrame:
-    """Add category columns of each row's loan. Unknown loans and unknown values read 'missing'."""
-    joined = rows.join(loans.select("loan_id", *segments), "loan_id", "left")
+def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A left join to a table with one row per key, for stored rows of which any number may share a key.
+
+    One pass finds the keys that may hold more than `HOT_SHARE` of the rows, at most `1 / HOT_SHARE` of them.
+    Their few dimension rows are broadcast, and only the other keys' rows are shuffled.
+    """
+    hot_keys = [value for value in rows.freqItems([key], HOT_SHARE).first()[0] if value is not None]
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    hot = rows.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, "left")
+    return hot.unionByName(rows.where(~is_hot).join(dimension, key, "left"))
+
+
+def with_segments(rows: DataFrame, loans: DataFrame, *segments: str, repeats: bool = False) -> DataFrame:
+    """Add category columns of each row's loan. Unknown loans and unknown values read 'missing'.
+
+    Set `repeats` unless there is at most one row per loan and day, since one loan may then hold most of them.
+    """
+    loans = loans.select("loan_id", *segments)
+    joined = join_splitting_hot_keys(rows, loans, "loan_id") if repeats else rows.join(loans, "loan_id", "left")
     return joined.withColumns({segment: category(segment) for segment in segments})

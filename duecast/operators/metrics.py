@@ -5,8 +5,9 @@ and the counts are accumulated in slices, so neither a common score nor a large
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
@@ -29,22 +30,30 @@ def flag_quality(rows: DataFrame, flag: str, label: str, by: Sequence[str] = ())
     )
 
 
+def _usable(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    usable = rows.where(finite(score).isNotNull() & is_labelled(label))
+    return usable.select(*by, as_column(score).alias("score"), as_column(label).alias("label"))
+
+
+def _label_counts() -> list[Column]:
+    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
+
+
 def score_counts(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct `score`: how many rows are `positives` and how many `negatives`."""
-    usable = rows.where(finite(score).isNotNull() & is_labelled(label))
-    return usable.groupBy(*by, as_column(score).alias("score")).agg(
-        F.count_if(as_column(label) == 1).alias("positives"), F.count_if(as_column(label) == 0).alias("negatives")
-    )
+    return _usable(rows, score, label, by).groupBy(*by, "score").agg(*_label_counts())
 
 
-def cube_counts(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Add up score counts for every subset of the segments.
+def cube_counts(rows: DataFrame, score: str, label: str, segments: Sequence[str]) -> DataFrame:
+    """`score_counts` for every subset of the segments, in one aggregation.
 
     A segment left out reads '*'. `left_out` has one bit per segment, the last segment's being the lowest.
     """
-    subsets = [[s for bit, s in enumerate(segments) if mask >> bit & 1] for mask in range(2 ** len(segments))]
-    cube = counts.groupingSets([["score", *subset] for subset in subsets], "score", *segments).agg(
-        F.grouping_id().alias("left_out"), F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
+    subsets = [subset for size in range(len(segments) + 1) for subset in combinations(segments, size)]
+    cube = (
+        _usable(rows, score, label, segments)
+        .groupingSets([["score", *subset] for subset in subsets], "score", *segments)
+        .agg(F.grouping_id().alias("left_out"), *_label_counts())
     )
     bits = {segment: 1 << bit for bit, segment in enumerate(reversed(segments))}
     return cube.withColumns(

@@ -49,17 +49,20 @@ def _offenders(keys: DataFrame, loans: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) > 1 AS repeated"))
         .where("repeated")
     )
-    reason = """CASE WHEN loan_id IS NULL OR user_id IS NULL OR day IS NULL THEN 'null_key'
-                     WHEN owner IS NULL THEN 'unknown_loan'
+    reason = """CASE WHEN owner IS NULL THEN 'unknown_loan'
                      WHEN owner != user_id THEN 'wrong_user'
                      WHEN bad_label THEN 'bad_label'
                      WHEN repeated THEN 'repeated_key' END AS reason"""
+    # Null keys stay out of the joins, where they would all land in one task.
+    has_null = F.expr("loan_id IS NULL OR user_id IS NULL OR day IS NULL")
     return (
-        keys.distinct()
+        keys.where(~has_null)
+        .distinct()
         .join(loans.selectExpr("loan_id", "user_id AS owner"), "loan_id", "left")
         .join(repeats, ["loan_id", "day"], "left")
         .selectExpr(*keys.columns, reason)
         .where("reason IS NOT NULL")
+        .unionByName(keys.where(has_null).distinct().withColumn("reason", F.lit("null_key")))
     )
 
 

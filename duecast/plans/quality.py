@@ -20,8 +20,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def gini_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact AUC and Gini overall, by loan type, by risk bucket, and by both."""
     lake, segments = Lake(spark, data_dir), ["loan_type", "risk_bucket"]
-    counts = with_segments(score_counts(lake["score_history"], "score", LABEL, ["loan_id"]), lake["loans"], *segments)
-    return separation(cube_counts(counts, segments), ["left_out", *segments]).selectExpr(
+    scores = with_segments(lake["score_history"], lake["loans"], *segments, repeats=True)
+    return separation(cube_counts(scores, "score", LABEL, segments), ["left_out", *segments]).selectExpr(
         "array('both', 'loan_type', 'risk_bucket', 'none')[left_out] AS grouped_by",
         *segments,
         "n_rows", "n_positives AS n_cured", "auc", "gini",

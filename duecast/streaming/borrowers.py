@@ -40,7 +40,7 @@ class LoanState(StreamJob):
         return loan_days.withColumn("month_start", month_start("full_date"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.loads.append(batch)
+        self.loads.append(batch.distinct())
         self.states.recover()
         touched = loans_of(batch)
         known = self.states.read().join(touched, "loan_id", "left_semi")
@@ -96,7 +96,7 @@ class AdverseWindows(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.append(batch)
+        self.seen.append(batch.distinct())
         affected = weeks_around(distinct_days(batch, "sent_on"), 0, self.reach)
         windows = (
             self.seen.read_days(weeks_around(affected, -self.reach, 0))

@@ -51,7 +51,7 @@ class DailyRepayments(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.append(batch)
+        self.seen.append(batch.distinct())
         totals = (
             self.seen.read_days(distinct_days(batch, "week_start"))
             .distinct()
@@ -98,8 +98,8 @@ class RepaymentOutcomes(StreamJob):
             self.warehouse.spark,
             lambda: distinct_days(batch, "full_date"),
             lambda: distinct_days(batch, "paid_at"),
-            lambda: self.scores.append(batch.where("repayment_id IS NULL")),
-            lambda: self.payments.append(batch.where("repayment_id IS NOT NULL")),
+            lambda: self.scores.append(batch.where("repayment_id IS NULL").distinct()),
+            lambda: self.payments.append(batch.where("repayment_id IS NOT NULL").distinct()),
         )
         weeks = {*map(monday_of, scored_on), *weeks_around(paid_on, -self.horizon, -1)}
         payments = self.payments.read_days(weeks_around(weeks, 1, 6 + self.horizon)).drop("week_start").distinct()

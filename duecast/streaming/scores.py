@@ -43,7 +43,7 @@ class ScoreAndFlag(StreamJob):
         # Snapshot rows have no key, so a replayed batch is recognised by its number.
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         dated, undated = batch.where("score_date IS NOT NULL").drop("undated"), batch.where("score_date IS NULL")
-        if not undated.isEmpty():
+        if undated.count():
             overwrite_partitions(undated.select("undated.*", "batch_id"), "batch_id", self.undated.path)
 
         def flag_again(stored: DataFrame) -> DataFrame:

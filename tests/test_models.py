@@ -40,6 +40,13 @@ def test_trees_go_by_strictly_below_and_only_untyped_inputs_stay_missing(spark):
     assert margins(TreeModel(Manifest.numerical(["x"]), STUMP), rows) == [1, 3, 1, 1]
 
 
+def test_a_model_reads_only_the_inputs_that_it_splits_on(lake):
+    manifest, snapshot = Manifest(("amount", "tenure_days")), lake["feature_base"]
+    on_amount = TreeModel(manifest, (SPLIT._replace(feature="amount"), *STUMP[1:]))
+    assert "ReadSchema: struct<amount:decimal(12,2)>" in plan_of(on_amount.score(snapshot).select("pred_pd"))
+    assert set(margins(TreeModel(manifest, STUMP[-1:]), snapshot.select(*manifest.inputs))) == {2}
+
+
 @pytest.mark.parametrize(
     ("inputs", "nodes", "complaint"),
     [

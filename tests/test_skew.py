@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_as_of, lookup, narrowed
+from duecast.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    join_as_of,
+    join_splitting_hot_keys,
+    lookup,
+    narrowed,
+)
 from duecast.operators.ordering import running_totals, with_rank
 from duecast.operators.versions import latest
 from duecast.sources.metadata import collect_at_most, small_frame
@@ -62,6 +69,16 @@ def test_a_large_summary_is_shuffled_and_its_hot_key_split(spark, skewed):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_hot_and_null_keys_are_joined_without_a_shuffle(spark, skewed):
+    dimension = spark.range(20, 200).selectExpr("id AS g", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = skewed.union(spark.range(100, 5000).selectExpr("-id", "id", "0"))
+        joined = join_splitting_hot_keys(rows, dimension, "g")
+        assert_same_rows(joined, rows.join(dimension, "g", "left"))
+        per_task = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.max() < per_task.sum() / 8
+
+
 def test_rows_are_narrowed_only_if_that_takes_no_shuffle(spark, skewed):
     keys = spark.sql("SELECT 50L AS g")
     assert narrowed(skewed, keys).count() == 12_080
@@ -86,4 +103,4 @@ def test_a_table_too_large_to_collect_is_refused_not_cut(spark):
 def test_as_of_join_takes_the_latest_row_whole_and_never_a_later_one(spark, same_day, expected):
     days = small_frame(spark, [(1, 1), (1, 2), (1, 5), (2, 5)], "k int, day int")
     history = small_frame(spark, [(1, 2, "a"), (1, 5, None), (1, 6, "c"), (3, 1, "d")], "k int, day int, v string")
-    assert [v for *_, v in rows_of(join_as_of(days, history, "k", "day", same_day))] == expected
+    assert [v for *_, v in rows_of(join_as_of(days, [history], "k", "day", same_day))] == expected
