@@ -106,6 +106,16 @@ def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str) ->
     return hot.unionByName(rows.where(~is_hot).join(dimension, key, "left"))
 
 
+def attach(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A left join to a stored table with one row per key, which stays balanced at any size of either side.
+
+    A table that is measured to be small is broadcast whole. Of a larger one, only the hot keys' rows are.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, "left")
+    return join_splitting_hot_keys(rows, dimension, key)
+
+
 def with_segments(rows: DataFrame, loans: DataFrame, *segments: str, repeats: bool = False) -> DataFrame:
     """Add category columns of each row's loan. Unknown loans and unknown values read 'missing'.
 

@@ -44,18 +44,18 @@ def running_totals(
     """
     # Slice bounds come from a sample. The checkpoint fixes them for every later reader and every retried task.
     sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    n_slices = sliced.rdd.getNumPartitions()
+    n_slices = (sliced.agg(F.max("_slice")).first()[0] or 0) + 1
 
     part = Window.partitionBy(*by, "_slice").orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, 0)
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Hashing the slice numbers would give some tasks several slices and others none.
-    within_slices = sliced.repartitionById(max(n_slices, 1), "_slice").select(
+    within_slices = sliced.repartitionById(n_slices, "_slice").select(
         "*",
         *[F.sum(x).over(so_far).alias(f"running_{x}") for x in amounts],
         *[F.sum(x).over(whole).alias(f"total_{x}") for x in amounts],
     )
-    if n_slices <= 1:
+    if n_slices == 1:
         return within_slices.drop("_slice")
     return join_on_groups(within_slices, F.broadcast(_carries(sliced, by, amounts)), [*by, "_slice"]).select(
         *rows.columns,
