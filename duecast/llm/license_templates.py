@@ -1,5 +1,7 @@
 """The wordings by which common licences are recognised, unless the caller supplies a fuller list."""
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # SPDX identifiers, each with its customary notices, its title or the key sentences of its standard text.
 TEMPLATES = {
     "AGPL-3.0": [
@@ -89,7 +91,7 @@ TEMPLATES = {
         "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
         "(at your option) any later version.",
     ],
-    "LicenseRef-All-Rights-Reserved": [
+    RESERVED: [
         "All rights reserved.",
     ],
     "MIT": [

@@ -7,7 +7,7 @@ terms. A file that states no licence takes that of the licence file in the neare
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duecast.llm.license_templates import TEMPLATES
+from duecast.llm.license_templates import RESERVED, TEMPLATES
 from duecast.operators.joins import attach
 from duecast.sources.metadata import small_frame
 from duecast.sources.scratch import checkpointed, staging
@@ -110,6 +110,13 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _finding(license: Column, similarity: Column, evidence: Column) -> Column:
+    """What a passage states, as a struct of which the greatest wins."""
+    grants = ~license.isin(RESERVED, UNRECOGNISED)
+    fields = {"grants": grants, "evidence": evidence, "similarity": similarity, "license": license}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def _stated(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """One row per `id` and `path`, with what the file itself states in `own`, or null."""
     scanned = files.select("id", "path", "governs", _passages(F.col("text"), F.col("governs")).alias("passages"))
@@ -117,14 +124,15 @@ def _stated(files: DataFrame, templates: DataFrame, min_similarity: float) -> Da
     with staging(passages.withColumn("digest", F.when(F.col("text").isNotNull(), F.xxhash64("text")))) as passages:
         distinct = passages.select("digest", "text").dropna().dropDuplicates(["digest"])
         matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
-        matches = checkpointed(matches.select("digest", F.struct("evidence", "similarity", "license").alias("own")))
+        own = _finding(F.col("license"), F.col("similarity"), F.col("evidence"))
+        matches = checkpointed(matches.select("digest", own.alias("own")))
         matched = attach(passages.drop("text"), matches, "digest")
         return checkpointed(matched.groupBy("id", "path", "governs").agg(F.max("own").alias("own")))
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
     """For each `folder` under a licence file, what the nearest such file states, in `above`."""
-    nothing = F.struct(F.lit(0.0).alias("evidence"), F.lit(0.0).alias("similarity"), F.lit(UNRECOGNISED).alias("license"))
+    nothing = _finding(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0))
     ruling = checkpointed(
         stated.where("governs")
         .groupBy(F.col("folder").alias("ancestor"))
@@ -149,9 +157,9 @@ def scan_licenses(
     """One row per file: `key`, `path`, `license`, `similarity`, `origin` and `stated_in`, the path that states it.
 
     `origin` is `header` or `license_file` if the file states its licence, `inherited` if a licence file above it does,
-    and otherwise `none`, with nulls. `templates` has `license` and `text`. Where several passages match, the one with
-    the most evidence wins, so a full licence outweighs its "All rights reserved"; ties go to the last name. A licence
-    file that matches nothing gives `NOASSERTION`, and hides those further up.
+    and otherwise `none`, with nulls. `templates` has `license` and `text`. Of several passages that match, any licence
+    outranks "All rights reserved", then the most evidence wins, and then the last name. A licence file that matches
+    nothing gives `NOASSERTION`, and hides those further up.
 
     A null or empty text states nothing, and a null path inherits nothing. Rows with the same key and path, null
     included, are one file. Other columns are ignored, and an empty table gives no rows.
