@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.checkpoint.dir": str(folder / "scratch"),
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -4,11 +4,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.types import StructType
 
 from duecast.sources.lake import SCHEMAS, Lake
@@ -68,6 +70,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all frames that any thread writes or checkpoints during a block."""
+    plans, write, checkpoint = [], ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def noted(frame: DataFrame) -> DataFrame:
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return frame
+
+    with (
+        patch.object(ClassicDataFrame, "write", property(lambda frame: write(noted(frame)))),
+        patch.object(ClassicDataFrame, "checkpoint", lambda frame: checkpoint(noted(frame))),
+    ):
+        yield plans
+
+
 def rank_sum_auc(scores, labels) -> float:
     """AUC by the Mann-Whitney formula."""
     ranks, positive = pd.Series(list(scores)).rank(), pd.Series(list(labels)) == 1
