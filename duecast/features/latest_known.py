@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import day_of
 from duecast.functions.numbers import finite
-from duecast.operators.joins import join_as_of
+from duecast.operators.joins import crowded_keys, join_as_of, join_salted
 from duecast.operators.versions import latest
 from duecast.settings import LOAN_DAY
 
@@ -24,7 +24,8 @@ def with_bureau_score(loan_days: DataFrame, model_scores: DataFrame) -> DataFram
 def with_latest_activity(loan_days: DataFrame, messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the time and amount of the borrower's latest bank balance and latest ledger transaction.
 
-    They are looked up once per borrower and day, however many loans the borrower has.
+    They are looked up once per borrower and day, however many loans the borrower has. `loan_days` is read three
+    times and should be stored.
     """
     balances = messages.where("sent_at IS NOT NULL AND available_balance IS NOT NULL")
     balances = latest(balances.withColumn("full_date", day_of("sent_at")), _USER_DAY, "sent_at", "message_id")
@@ -36,5 +37,4 @@ def with_latest_activity(loan_days: DataFrame, messages: DataFrame, ledger: Data
         entries.selectExpr(*_USER_DAY, "entry_at AS last_txn_at", "amount AS last_txn_amount"),
     ]
     known = join_as_of(loan_days.select(*_USER_DAY).dropna().distinct(), histories, *_USER_DAY)
-    added = [name for name in known.columns if name not in _USER_DAY]
-    return loan_days.join(known, _USER_DAY, "left").select(*loan_days.columns, *added)
+    return join_salted(loan_days, known, crowded_keys(loan_days.select(*_USER_DAY)), ["loan_id"])

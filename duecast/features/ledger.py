@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duecast.features import recoveries
 from duecast.features.timeline import BORROWER, Family, cents, money
-from duecast.functions.dates import day_of
 from duecast.functions.numbers import ratio_sql
+from duecast.sources.scratch import staged
 
 ENTRY_KINDS = ("credit", "debit", "customer_added", "signup")
 
@@ -80,42 +80,55 @@ AVERAGES = Family(
 )
 
 
-def _entry_events(ledger: DataFrame) -> DataFrame:
+def _typed_entries(ledger: DataFrame) -> DataFrame:
     kinds = [f"entry_kind = '{kind}' AS is_{kind}" for kind in ENTRY_KINDS]
-    entries = ledger.selectExpr("entry_id", "user_id", "date(entry_at) AS as_of", f"{cents('amount')} AS cents", *kinds)
-    return entries.dropDuplicates(["entry_id"])
+    links = "entry_id", "user_id", "customer_id", "credit_entry_id"
+    return ledger.selectExpr(*links, "date(entry_at) AS as_of", f"{cents('amount')} AS cents", *kinds)
 
 
-def _customer_events(ledger: DataFrame) -> DataFrame:
+def _first_appearances(entries: DataFrame) -> DataFrame:
     """The day on which each customer first appears. Counting those gives exact running distinct counts."""
-    known = ledger.where("customer_id IS NOT NULL")
-    return known.groupBy("user_id", F.expr("customer_id AS new_customer_id")).agg(
-        F.min(day_of("entry_at")).alias("as_of")
-    )
-
-
-def _all_entry_events(ledger: DataFrame) -> DataFrame:
-    return _entry_events(ledger).unionByName(_customer_events(ledger), allowMissingColumns=True)
+    known = entries.where("customer_id IS NOT NULL")
+    return known.groupBy("user_id", F.expr("customer_id AS new_customer_id")).agg(F.min("as_of").alias("as_of"))
 
 
-_FROM_ENTRIES = ACTIVITY + RECENCY + ADOPTION + AVERAGES
-_FROM_SETTLEMENTS = recoveries.AGEING + recoveries.TRENDS + recoveries.RATES
+_FROM_ENTRIES = (ACTIVITY, RECENCY, ADOPTION, AVERAGES, CUSTOMERS)
+_FROM_SETTLEMENTS = (recoveries.AGEING, recoveries.TRENDS, recoveries.RATES, recoveries.RECENT_CREDITS)
 
-ALL_LEDGER = _FROM_ENTRIES + CUSTOMERS + _FROM_SETTLEMENTS + recoveries.RECENT_CREDITS
+ALL_LEDGER = Family.of(_FROM_ENTRIES + _FROM_SETTLEMENTS)
 
 
 def ledger_features(days: DataFrame, ledger: DataFrame, family: Family = ALL_LEDGER) -> DataFrame:
     """Any ledger or recovery features for each distinct merchant and day. Copies of an entry count once.
 
-    Each kind of event gets a timeline of its own, so no event pays for the features of another kind.
+    Entries and settlements each get a timeline, so no event pays for the features of the other kind. If both are
+    needed, the ledger is read and rid of its copies just once.
     """
-    key, wanted = [BORROWER.owner, BORROWER.day], family.features
-    with_customers = bool(CUSTOMERS.only(wanted).features)
-    sources = (
-        (_FROM_ENTRIES + CUSTOMERS, _all_entry_events) if with_customers else (_FROM_ENTRIES, _entry_events),
-        (_FROM_SETTLEMENTS, recoveries.settlement_events),
-        (recoveries.RECENT_CREDITS, recoveries.recent_credit_events),
+
+    def wants(part: Family) -> bool:
+        return bool(part.only(family.features).features)
+
+    of_entries, of_settlements = (
+        Family.of(filter(wants, parts)).only(family.features) for parts in (_FROM_ENTRIES, _FROM_SETTLEMENTS)
     )
-    needed = [(part.only(wanted), events) for part, events in sources]
-    timelines = [BORROWER.features(days, events(ledger), part) for part, events in needed if part.features]
-    return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *wanted)
+    entries = _typed_entries(ledger) if of_entries.features else _typed_entries(ledger).where("is_credit OR is_debit")
+    distinct = entries.dropDuplicates(["entry_id"])
+    if of_entries.features and of_settlements.features:
+        entries = distinct = staged(distinct)
+
+    # First days are the same with copies as without, so they needn't wait for the copies to be dropped.
+    timelines = []
+    if of_entries.features:
+        events = distinct
+        if wants(CUSTOMERS):
+            events = events.unionByName(_first_appearances(entries), allowMissingColumns=True)
+        timelines.append(BORROWER.features(days, events, of_entries))
+    if of_settlements.features:
+        events = recoveries.settlement_events(distinct)
+        if wants(recoveries.RECENT_CREDITS):
+            events = recoveries.with_ageing_out(events)
+        if wants(recoveries.RATES):
+            events = events.unionByName(recoveries.first_transactions(entries), allowMissingColumns=True)
+        timelines.append(BORROWER.features(days, events, of_settlements))
+    key = [BORROWER.owner, BORROWER.day]
+    return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *family.features)

@@ -17,12 +17,9 @@ def loans_of(rows: DataFrame) -> DataFrame:
 def loaded_days(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The current version of every loaded loan-day: corrections win and copies count once.
 
-    `only` restricts it to some `loans_of`. A few loans are picked before the shuffle. Many are picked after
-    it, when no loan has more rows than days.
+    `only` restricts it to some `loans_of`.
     """
-    if only is None:
-        return latest(loan_days, LOAN_DAY, "loaded_at")
-    return loaded_days(narrowed(loan_days, only)).join(only, "loan_id", "left_semi")
+    return latest(loan_days if only is None else narrowed(loan_days, only), LOAN_DAY, "loaded_at")
 
 
 def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:

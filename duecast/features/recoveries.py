@@ -7,8 +7,7 @@ fully settled once its recoveries reach its amount, partly settled once they exc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.features.timeline import BORROWER, Family, cents, money
-from duecast.functions.dates import day_of
+from duecast.features.timeline import BORROWER, Family, money
 from duecast.functions.numbers import ratio_sql
 
 STATES = ("full_settled", "partial_settled", "unsettled")
@@ -26,24 +25,17 @@ _DAILY = (
 )
 
 
-def settlement_events(ledger: DataFrame) -> DataFrame:
+def settlement_events(entries: DataFrame) -> DataFrame:
     """One row per credit and day on which it was given or paid: the cents, its age, and its change of state.
 
     A state's column is 1 when the credit enters it and -1 when it leaves, so running sums count the credits
     in each state on any day without looking at a credit more than once. Debits are summed by day before
     they meet their credit, which keeps a credit with very many debits small.
     """
-    entries = (
-        ledger.where("entry_kind = 'credit' OR (entry_kind = 'debit' AND credit_entry_id IS NOT NULL)")
-        .select(
-            "entry_id", "user_id", day_of("entry_at").alias("as_of"),
-            F.expr("entry_kind = 'credit' AS is_credit"),
-            F.expr("IF(entry_kind = 'credit', entry_id, credit_entry_id) AS credit_id"),
-            F.expr(f"coalesce({cents('amount')}, 0) AS cents"),
-        )
-        .dropDuplicates(["entry_id"])
+    linked = entries.where("is_credit OR (is_debit AND credit_entry_id IS NOT NULL)").withColumns(
+        {"credit_id": F.expr("IF(is_credit, entry_id, credit_entry_id)"), "cents": F.expr("coalesce(cents, 0)")}
     )
-    steps = entries.groupBy("user_id", "credit_id", "as_of").agg(
+    steps = linked.groupBy("user_id", "credit_id", "as_of").agg(
         F.expr("max(IF(is_credit, cents, NULL)) AS extended"), F.expr("sum(IF(is_credit, 0, cents)) AS recovered")
     )
     so_far = Window.partitionBy("user_id", "credit_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
@@ -65,21 +57,43 @@ def settlement_events(ledger: DataFrame) -> DataFrame:
     )
 
 
-def recent_credit_events(ledger: DataFrame) -> DataFrame:
-    """Changes of state of the credits given in the last `months` months, each undone when its credit ages out."""
-    same_date = "add_months(given_on, months)"
-    changes = (
-        settlement_events(ledger)
-        .withColumn("months", F.explode(F.lit(list(TREND_MONTHS))))
-        .withColumn("aged_out", F.expr(f"date_add({same_date}, int(day({same_date}) < day(given_on)))"))
-        .where("as_of < aged_out")
-    )
-    both = "inline(array(named_struct('day', as_of, 'sign', 1), named_struct('day', aged_out, 'sign', -1)))"
-    return changes.selectExpr("*", both).selectExpr(
-        "user_id", "day AS as_of", "months", *[f"sign * {state} AS recent_{state}" for state in STATES]
+def with_ageing_out(events: DataFrame) -> DataFrame:
+    """Give each settlement event a twin for each span of months, which undoes it when its credit grows too old.
+
+    A row adds `in_<months>` times `moved_<state>` to the credits of that span. A twin adds nothing to any other sum.
+    """
+
+    def aged_out(months: int) -> str:
+        same_date = f"add_months(given_on, {months})"
+        return f"date_add({same_date}, int(day({same_date}) < day(given_on))) AS old_{months}"
+
+    def step(day: str, signs: list[str]) -> str:
+        return f"struct({day} AS day, {', '.join(f'{sign} AS in_{m}' for sign, m in zip(signs, TREND_MONTHS))})"
+
+    itself = step("as_of", [f"int(as_of < old_{m})" for m in TREND_MONTHS])
+    twins = [
+        step(f"IF(as_of < old_{own}, old_{own}, NULL)", ["-1" if m == own else "0" for m in TREND_MONTHS])
+        for own in TREND_MONTHS
+    ]
+    return (
+        events.selectExpr("*", *map(aged_out, TREND_MONTHS))
+        .selectExpr("*", f"inline(array({', '.join([itself, *twins])}))")
+        .where("day IS NOT NULL")
+        .selectExpr(
+            "user_id", "day AS as_of", "age",
+            *[f"IF(day = as_of, {name}, NULL) AS {name}" for name in ("extended", "recovered", *STATES)],
+            *[f"{state} AS moved_{state}" for state in STATES],
+            *[f"in_{m}" for m in TREND_MONTHS],
+        )
     )
 
 
+def first_transactions(entries: DataFrame) -> DataFrame:
+    """One event per merchant, on the day of their first credit or debit."""
+    first = entries.where("is_credit OR is_debit").groupBy("user_id").agg(F.min("as_of").alias("as_of"))
+    return first.withColumn("is_first", F.lit(True))
+
+
 def _trend(name: str, averages: dict[int, str]) -> dict[str, str]:
     return {f"{name}_{months}mnth_avg_daily": average for months, average in averages.items()} | {
         f"{name}_3_by_{months}": ratio_sql(averages[3], averages[months]) for months in (6, 12)
@@ -92,7 +106,7 @@ def _recovery_ratio(months: int) -> str:
 
 _IN_STATE = {f"{state}_trxns": BORROWER.total(f"day_{state}_trxns") for state in STATES}
 _MONEY_RECOVERED = {name: f"{BORROWER.total(f'day_{name}')} / 100" for name in _RECOVERED}
-_FIRST_CREDIT = BORROWER.first_day("day_extended IS NOT NULL")
+_FIRST_TXN = BORROWER.first_day("firsts > 0")
 _OVERALL_RATIO = ratio_sql(BORROWER.total("day_credit_recovered"), BORROWER.total("day_extended"))
 
 AGEING = Family(
@@ -114,12 +128,12 @@ TRENDS = Family(
     },
 )
 
-# Overall averages run from the merchant's first credit. A recovery ratio divides two averages over one period.
+# Overall averages run from the merchant's first transaction. A recovery ratio divides two averages over one period.
 RATES = Family(
-    daily=_DAILY,
+    daily=_DAILY | {"firsts": "count_if(is_first)"},
     features={
         **{
-            f"{name}_overall_avg_{unit}": ratio_sql(total, span(_FIRST_CREDIT))
+            f"{name}_overall_avg_{unit}": ratio_sql(total, span(_FIRST_TXN))
             for name, total in (_IN_STATE | _MONEY_RECOVERED).items()
             for unit, span in (("daily", BORROWER.days_from), ("monthly", BORROWER.months_from))
         },
@@ -131,7 +145,7 @@ RATES = Family(
 
 # The credits given in the last months, by the state that they are in today, per day of those months.
 RECENT_CREDITS = Family(
-    daily={f"{state}_{m}": f"sum(IF(months = {m}, recent_{state}, 0))" for state in STATES for m in TREND_MONTHS},
+    daily={f"{state}_{m}": f"sum(in_{m} * moved_{state})" for state in STATES for m in TREND_MONTHS},
     features={
         column: sql
         for state in STATES

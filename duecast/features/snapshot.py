@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ from duecast.functions.dates import in_window
 from duecast.functions.numbers import MONEY_TOTAL
 from duecast.functions.sql import quoted
 from duecast.operators.cleaning import require_columns
-from duecast.operators.joins import narrowed
+from duecast.operators.joins import crowded_keys, join_salted, narrowed
 from duecast.session import together
 from duecast.settings import ID_COLUMNS, LOAN_DAY
 from duecast.sources.lake import Lake
-from duecast.sources.scratch import checkpointed
+from duecast.sources.scratch import checkpointed, staged
 
 _USER_DAY = ("user_id", "full_date")
 
@@ -67,28 +67,35 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def snapshot_window(rows: DataFrame, start: date | str | None, end: date | str | None) -> DataFrame:
-    """The snapshot's 278 columns for the calendar days in `[start, end)`. Any other column is left out."""
-    require_columns(rows, SNAPSHOT_COLUMNS, "The snapshot")
-    return rows.where(in_window("full_date", start, end)).selectExpr(*SNAPSHOT_COLUMNS)
+def _packed(part: DataFrame, name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Store a part's wanted columns as one struct per key. Joins can then copy it in one piece."""
+    fields = [
+        f"double({column}) AS {column}" if data_type == MONEY_TOTAL else column
+        for column, data_type in part.dtypes
+        if column in columns and column not in ID_COLUMNS
+    ]
+    return staged(part.selectExpr(*key, *[f"struct({', '.join(fields)}) AS {name}"] * bool(fields)))
+
+
+def _loan_part(lake: Lake, columns: Sequence[str], start: date | None, end: date | None) -> DataFrame:
+    """The overdue loan-days with their history and terms. Loans that ended before the start are never computed."""
+    loan_days = lake["loan_days"]
+    panel = daily_panel(loan_days, only=loans_of(loan_days.where(in_window("full_date", start))) if start else None)
+    history = loan_history.with_history(panel, loan_history.ALL_HISTORY.only(columns), "dpd", "total_outstanding")
+    overdue = history.where("dpd > 0").where(in_window("full_date", start, end))
+    return _packed(with_loan_attributes(with_calendar(overdue), lake["loans"]), "loan", ID_COLUMNS, columns)
 
 
 @dataclass(frozen=True)
 class _Build:
-    """One build of the snapshot. Each source table makes one part of it, for the same `cases`."""
+    """One build of the snapshot. Each table of events makes one part of it, for the same `cases`."""
 
     lake: Lake
     columns: Sequence[str]
     start: date | None
     end: date | None
-    panel: DataFrame
     cases: DataFrame
 
-    def loan(self) -> DataFrame:
-        family = loan_history.ALL_HISTORY.only(self.columns)
-        history = loan_history.with_history(self.panel, family, "dpd", "total_outstanding")
-        return with_loan_attributes(with_calendar(_overdue(history, self.start, self.end)), self.lake["loans"])
-
     def repayments(self) -> DataFrame:
         return repayment_features(self.cases, self._events("repayments", "paid_at", "loan_id"))
 
@@ -107,14 +114,8 @@ class _Build:
         return features.withColumnRenamed("as_of", "full_date")
 
     def packed(self, make: Callable[[], DataFrame], key: Sequence[str]) -> DataFrame:
-        """Compute a part as one struct per key, named after it. Joins can then copy it in one piece."""
-        part = make()
-        fields = [
-            f"double({name}) AS {name}" if data_type == MONEY_TOTAL else name
-            for name, data_type in part.dtypes
-            if name in self.columns and name not in ID_COLUMNS
-        ]
-        return checkpointed(part.selectExpr(*key, f"struct({', '.join(fields)}) AS {make.__name__}"))
+        """Compute and store one of the parts above."""
+        return _packed(make(), make.__name__, key, self.columns)
 
     def _events(self, table: str, moment: str, owner: str) -> DataFrame:
         """A table's events before the end. Few loans are overdue in a short window, so the others' are dropped."""
@@ -122,10 +123,6 @@ class _Build:
         return narrowed(events, checkpointed(self.cases.select(owner).distinct())) if self.start else events
 
 
-def _overdue(panel: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    return panel.where("dpd > 0").where(in_window("full_date", start, end))
-
-
 def build_snapshot(
     lake: Lake, columns: Sequence[str] = SNAPSHOT_COLUMNS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -134,25 +131,23 @@ def build_snapshot(
     A source table is read only if one of the columns needs it. Borrower features are computed once per
     borrower and day, and are null for a loan that `loans` lacks. Sums of money are given as doubles.
     """
-    loan_days = lake["loan_days"]
-    panel = daily_panel(loan_days, only=loans_of(loan_days.where(in_window("full_date", start))) if start else None)
-    cases = checkpointed(_overdue(panel, start, end).join(lake["loans"], "loan_id", "left").select(*ID_COLUMNS))
-    build = _Build(lake, columns, start, end, panel, cases)
-    parts = {
-        make: key
-        for make, key, offered in (
-            (build.messages, _USER_DAY, ALL_MESSAGES.features),
-            (build.ledger, _USER_DAY, ALL_LEDGER.features),
-            (build.repayments, LOAN_DAY, BY_CHANNEL.features),
-            (build.calls, LOAN_DAY, ("was_called", "disposition")),
-            (build.loan, LOAN_DAY, columns),
-        )
-        if set(offered) & set(columns)
-    }
-
-    snapshot = cases
-    for key, part in zip(parts.values(), together(lake.spark, *[partial(build.packed, *p) for p in parts.items()])):
-        snapshot = snapshot.join(part, list(key), "left")
-    snapshot = snapshot.select(*ID_COLUMNS, *[f"{make.__name__}.*" for make in parts])
+    loans = _loan_part(lake, columns, start, end)
+    build = _Build(lake, columns, start, end, loans.select(*ID_COLUMNS))
+    offers = (
+        (build.ledger, _USER_DAY, ALL_LEDGER.features),
+        (build.messages, _USER_DAY, ALL_MESSAGES.features),
+        (build.repayments, LOAN_DAY, BY_CHANNEL.features),
+        (build.calls, LOAN_DAY, ("was_called", "disposition")),
+    )
+    needed = [partial(build.packed, make, key) for make, key, offered in offers if set(offered) & set(columns)]
+    crowded, *parts = together(lake.spark, lambda: crowded_keys(loans.select(*_USER_DAY)), *needed)
+
+    of_loans = [part for part in parts if "loan_id" in part.columns]
+    snapshot = reduce(lambda left, right: left.join(right, list(LOAN_DAY), "left"), of_loans, loans)
+    if of_borrowers := [part for part in parts if "loan_id" not in part.columns]:
+        # These are unique by their key, so only the one join that meets the loans can be skewed.
+        borrowers = reduce(lambda left, right: left.join(right, list(_USER_DAY)), of_borrowers)
+        snapshot = join_salted(snapshot, borrowers, crowded, ["loan_id"])
+    snapshot = snapshot.select(*[name if name in ID_COLUMNS else f"{name}.*" for name in snapshot.columns])
     require_columns(snapshot, columns, "The snapshot")
     return snapshot.selectExpr(*map(quoted, columns))

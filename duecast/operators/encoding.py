@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import category, is_labelled
-from duecast.operators.joins import fits_broadcast, lookup
+from duecast.operators.joins import crowded_keys, join_salted, lookup, oversized_parts
 from duecast.operators.ordering import with_rank
 from duecast.operators.reshaping import melt_categories, name_features
+from duecast.settings import LOAN_DAY
 
 LEVELS_SCHEMA = "feature string, level string, code int"
 LIFTS_SCHEMA = "feature string, level string, lift double"
@@ -40,24 +41,35 @@ def fit_lifts(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame
     return name_features(levels, features).selectExpr("feature", "value AS level", lift)
 
 
-def _with_level_values(rows: DataFrame, levels: DataFrame, value: str, if_unseen: Mapping[str, float]) -> DataFrame:
-    small = fits_broadcast(levels)
+def with_level_values(
+    rows: DataFrame, levels: DataFrame, value: str, if_unseen: Mapping[str, float | None]
+) -> DataFrame:
+    """Add `<feature>_<value>` from stored rows of `feature`, `level` and `value`, for each feature in `if_unseen`.
+
+    Each feature's levels are measured alone and broadcast. Only a feature with too many of them costs a shuffle,
+    in which its common levels are salted.
+    """
+    large, encoded = oversized_parts(levels.where(F.col("feature").isin(*if_unseen)), "feature"), rows
+    spread_by = [name for name in rows.columns if name.lower() in LOAN_DAY] or rows.columns
     for feature, default in if_unseen.items():
         known = levels.where(F.col("feature") == feature).selectExpr("level AS _level", f"{value} AS _value")
-        rows = (
-            rows.join(F.broadcast(known) if small else known, category(feature) == F.col("_level"), "left")
-            .withColumn(f"{feature}_{value}", F.coalesce("_value", F.lit(default)))
-            .drop("_level", "_value")
-        )
-    return rows
+        encoded = encoded.withColumn("_level", category(feature))
+        if feature in large:
+            crowded = crowded_keys(rows.select(category(feature).alias("_level")))
+            encoded = join_salted(encoded, known, crowded, spread_by)
+        else:
+            encoded = encoded.join(F.broadcast(known), "_level", "left")
+        found = F.coalesce("_value", F.lit(default))
+        encoded = encoded.withColumn(f"{feature}_{value}", found).drop("_level", "_value")
+    return encoded
 
 
 def with_codes(rows: DataFrame, levels: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add `<feature>_code` from stored levels. An unseen value gets the first unused code."""
     sizes = dict(levels.where(F.col("feature").isin(*features)).groupBy("feature").count().collect())
-    return _with_level_values(rows, levels, "code", {feature: sizes.get(feature, 0) for feature in features})
+    return with_level_values(rows, levels, "code", {feature: sizes.get(feature, 0) for feature in features})
 
 
 def with_lifts(rows: DataFrame, lifts: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add `<feature>_lift` from stored lifts. An unseen value is taken to be average."""
-    return _with_level_values(rows, lifts, "lift", dict.fromkeys(features, 0.0))
+    return with_level_values(rows, lifts, "lift", dict.fromkeys(features, 0.0))

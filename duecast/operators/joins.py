@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from duecast.functions.categories import category
-from duecast.functions.sql import as_column
+from duecast.functions.sql import as_column, quoted
 from duecast.sources.metadata import collect_at_most
 from duecast.sources.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.duecast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 HOT_SHARE = 0.005
+ROWS_PER_SALT = 100
+MAX_SALTS = 10_000
+MAX_CROWDED_KEYS = 50_000
 _SLOT_BYTES = 16
 
 
@@ -27,11 +30,20 @@ def _bytes_of(field: StructField) -> Column:
     return F.lit(_SLOT_BYTES)
 
 
+def _fits(rows: DataFrame) -> Column:
+    """An aggregate: whether rows are small enough to copy to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.coalesce(F.sum(sum(map(_bytes_of, rows.schema))), F.lit(0)) <= limit
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table is small enough to copy to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = rows.agg(F.sum(sum(map(_bytes_of, rows.schema)))).first()[0]
-    return (size or 0) <= limit
+    return rows.agg(_fits(rows)).first()[0]
+
+
+def oversized_parts(rows: DataFrame, part: str) -> set:
+    """Those of a column's few values whose rows are too many to copy to every executor."""
+    return {value for value, fits in rows.groupBy(part).agg(_fits(rows)).collect() if not fits}
 
 
 def measured_side(rows: DataFrame) -> DataFrame:
@@ -45,11 +57,9 @@ def measured_side(rows: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows whose key isn't among the stored, distinct `keys`, but only if that takes no shuffle.
-
-    This spares work on rows that a later step would drop anyway. It never decides a result.
-    """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    """The rows whose key is in the one stored, distinct column of `keys`. A hot key's rows are never shuffled."""
+    (key,) = keys.columns
+    return attach(rows, keys, key, "left_semi")
 
 
 def join_on_groups(
@@ -94,26 +104,51 @@ def join_as_of(days: DataFrame, histories: Sequence[DataFrame], key: str, day: s
     return carried.where("_asked").select(*days.columns, *[f"{slot}.*" for slot in slots])
 
 
-def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """A left join to a table with one row per key, for stored rows of which any number may share a key.
+def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or semi join to a table with one row per key, for stored rows of which any number may share a key.
 
     One pass finds the keys that may hold more than `HOT_SHARE` of the rows, at most `1 / HOT_SHARE` of them.
     Their few dimension rows are broadcast, and only the other keys' rows are shuffled.
     """
     hot_keys = [value for value in rows.freqItems([key], HOT_SHARE).first()[0] if value is not None]
     is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    hot = rows.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, "left")
-    return hot.unionByName(rows.where(~is_hot).join(dimension, key, "left"))
+    hot = rows.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
+    return hot.union(rows.where(~is_hot).join(dimension, key, how))
 
 
-def attach(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """A left join to a stored table with one row per key, which stays balanced at any size of either side.
+def attach(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or semi join to a stored table with one row per key, which stays balanced at any size of either side.
 
     A table that is measured to be small is broadcast whole. Of a larger one, only the hot keys' rows are.
     """
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, "left")
-    return join_splitting_hot_keys(rows, dimension, key)
+        return rows.join(F.broadcast(dimension), key, how)
+    return join_splitting_hot_keys(rows, dimension, key, how)
+
+
+def crowded_keys(keys: DataFrame) -> DataFrame:
+    """The rows of `keys` that occur most often, with the number of `_salts` to spread each over.
+
+    A key that isn't among them has few rows, or less than `1 / MAX_CROWDED_KEYS` of all.
+    """
+    counted = keys.groupBy(*keys.columns).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    heaviest = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_CROWDED_KEYS)
+    return checkpointed(heaviest.withColumn("_salts", F.least("_salts", F.lit(MAX_SALTS))))
+
+
+def join_salted(rows: DataFrame, dimension: DataFrame, crowded: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """A left join to a large table with one row per key, which is balanced whatever the session's settings.
+
+    The rows of each of the `crowded_keys`, null included, are dealt over its salts by a hash of `spread_by`, and its
+    dimension row is copied to each salt.
+    """
+    keys = [name for name in crowded.columns if name != "_salts"]
+    n_salts = F.coalesce("_salts", F.lit(1))
+    left, right = (join_on_groups(side, F.broadcast(crowded), keys) for side in (rows, dimension))
+    left = left.withColumn("_salts", F.pmod(F.xxhash64(*map(as_column, spread_by)), n_salts))
+    right = right.withColumn("_salts", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    added = [name for name in dimension.columns if name not in keys]
+    return left.join(right, [*keys, "_salts"], "left").selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
 def with_segments(rows: DataFrame, loans: DataFrame, *segments: str, repeats: bool = False) -> DataFrame:

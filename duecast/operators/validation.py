@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
 from duecast.functions.dates import day_of
-from duecast.operators.joins import join_on_groups, measured_side
+from duecast.operators.joins import fits_broadcast, join_on_groups
 from duecast.operators.profiling import fill_counts
 from duecast.settings import LABEL
 from duecast.sources.manifests import OTHERS, Manifest
 from duecast.sources.metadata import small_frame
+from duecast.sources.scratch import checkpointed, staged
 
 
 def audit_manifest(snapshot: DataFrame, manifest: Manifest) -> DataFrame:
@@ -70,7 +71,7 @@ def split_by_fitness(snapshot: DataFrame, loans: DataFrame) -> tuple[DataFrame,
     """The rows that may go into a master table, and the others with the `reason` why they may not.
 
     The checks run on the key columns alone. Only the offending keys come back to the wide rows, which are
-    therefore not shuffled unless there are very many offenders.
+    therefore not shuffled unless there are very many offenders, and then once for both halves.
     """
     key = {
         "loan_id": F.col("loan_id"),
@@ -78,5 +79,9 @@ def split_by_fitness(snapshot: DataFrame, loans: DataFrame) -> tuple[DataFrame,
         "day": day_of("full_date"),
         "bad_label": ~is_labelled(LABEL),
     }
-    offenders = measured_side(_offenders(snapshot.select(*[part.alias(name) for name, part in key.items()]), loans))
-    return join_on_groups(snapshot, offenders, key, "left_anti"), join_on_groups(snapshot, offenders, key, "inner")
+    offenders = checkpointed(_offenders(snapshot.select(*[part.alias(name) for name, part in key.items()]), loans))
+    if fits_broadcast(offenders):
+        marked = join_on_groups(snapshot, F.broadcast(offenders), key)
+    else:
+        marked = staged(join_on_groups(snapshot, offenders, key))
+    return marked.where("reason IS NULL").drop("reason"), marked.where("reason IS NOT NULL")

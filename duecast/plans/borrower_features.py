@@ -12,6 +12,14 @@ from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
 
+SETTLEMENT_TRENDS = """
+    full_settled_trxns_overall_avg_daily partial_settled_trxns_overall_avg_daily unsettled_trxns_overall_avg_daily
+    unsettled_trxns_overall_avg_monthly credit_recovered_overall_avg_daily amt_recovered_31to60_overall_avg_daily
+    amt_recovered_31to60_overall_avg_monthly full_settled_trxns_3mnth_avg_daily partial_settled_trxns_3mnth_avg_daily
+    unsettled_trxns_3_by_6 unsettled_trxns_3_by_12 credit_recovery_ratio_3_mnth_avg_daily credit_recovery_ratio_3_by_6
+    credit_recovery_ratio_overall_mnth_avg_monthly
+""".split()
+
 
 def _from_messages(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     lake = Lake(spark, data_dir)
@@ -58,6 +66,12 @@ def feat_trend_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_ledger(spark, data_dir, recoveries.TRENDS)
 
 
+def feat_settlement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each merchant's settled credits and recovery ratio, and compare recent months with the longer run."""
+    trends = _from_ledger(spark, data_dir, ledger.ALL_LEDGER.only(SETTLEMENT_TRENDS))
+    return trends.select("user_id", "as_of", *SETTLEMENT_TRENDS)
+
+
 def feat_ledger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each merchant's ledger so far: totals, active days, customers, age and recency."""
     return _from_ledger(spark, data_dir, ledger.ACTIVITY + ledger.CUSTOMERS + ledger.RECENCY)
@@ -67,8 +81,8 @@ def assemble_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each overdue loan-day the latest bureau score, bank balance and ledger transaction known then."""
     lake = Lake(spark, data_dir)
     overdue = loaded_days(lake["loan_days"]).where("dpd > 0").select(*LOAN_DAY)
-    cases = checkpointed(overdue.join(lake["loans"].select("loan_id", "user_id"), "loan_id", "left"))
-    scored = with_bureau_score(cases, lake["model_scores"])
+    cases = overdue.join(lake["loans"].select("loan_id", "user_id"), "loan_id", "left")
+    scored = checkpointed(with_bureau_score(cases, lake["model_scores"]))
     return with_latest_activity(scored, lake["bank_messages"], lake["ledger_entries"])
 
 

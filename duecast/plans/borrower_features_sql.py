@@ -115,17 +115,22 @@ COMPOSITE_FLAGS = _as_of(
     ],
 )
 
-RECOVERY_AGEING = f"""
-WITH credits AS (
+_CREDITS = f"""credits AS (
     SELECT days.user_id, as_of, c.entry_id, c.dated, c.amount,
            {", ".join(f"{_total(ages, 'r.amount')} AS its_{name}" for name, ages in _AGES.items())}
     FROM {_DAYS} days
     LEFT JOIN (SELECT * FROM {_ENTRIES} WHERE {_CREDIT}) c ON c.user_id = days.user_id AND c.dated <= as_of
     LEFT JOIN {_RECOVERIES} r ON r.credit_entry_id = c.entry_id AND r.dated <= as_of
-    GROUP BY days.user_id, as_of, c.entry_id, c.dated, c.amount)
-SELECT user_id, as_of, {_count("its_credit_recovered >= amount")} AS full_settled_trxns,
-       {_count("its_credit_recovered < amount AND its_credit_recovered > 0")} AS partial_settled_trxns,
-       {_count("its_credit_recovered < amount AND its_credit_recovered <= 0")} AS unsettled_trxns,
+    GROUP BY days.user_id, as_of, c.entry_id, c.dated, c.amount)"""
+_STATES = {
+    "full_settled_trxns": "its_credit_recovered >= amount",
+    "partial_settled_trxns": "its_credit_recovered < amount AND its_credit_recovered > 0",
+    "unsettled_trxns": "its_credit_recovered < amount AND its_credit_recovered <= 0",
+}
+
+RECOVERY_AGEING = f"""
+WITH {_CREDITS}
+SELECT user_id, as_of, {", ".join(f"{_count(state)} AS {name}" for name, state in _STATES.items())},
        {_total("true")} AS credit_extended, {", ".join(f"{_total('true', f'its_{name}')} AS {name}" for name in _AGES)},
        credit_recovered::DOUBLE / nullif(credit_extended, 0) AS credit_recovery_ratio
 FROM credits GROUP BY user_id, as_of"""
@@ -165,6 +170,34 @@ TREND_RATIOS = _as_of(
     ],
 )
 
+_LIFE = [
+    *(f"date_diff('{unit}', {_FIRST_TXN}, as_of) + 1 AS n_{unit}s" for unit in ("day", "month")),
+    *(f"nullif({_total(f'{_CREDIT} AND {_recent(m)}')}, 0) AS given_{m}" for m in (3, 6)),
+]
+_RECENT_STATES = [
+    f"{_per_day(_count(f'{state} AND {_recent(m)}'), m)} AS {name}_{m}"
+    for name, state in _STATES.items()
+    for m in (3, 6, 12)
+]
+SETTLEMENT_TRENDS = f"""
+WITH {_CREDITS}
+SELECT user_id, as_of, {", ".join(f"{name} / n_days AS {name}_overall_avg_daily" for name in _STATES)},
+       unsettled_trxns / n_months AS unsettled_trxns_overall_avg_monthly,
+       credit_recovered::DOUBLE / n_days AS credit_recovered_overall_avg_daily,
+       amt_recovered_31to60::DOUBLE / n_days AS amt_recovered_31to60_overall_avg_daily,
+       amt_recovered_31to60::DOUBLE / n_months AS amt_recovered_31to60_overall_avg_monthly,
+       full_settled_trxns_3 AS full_settled_trxns_3mnth_avg_daily,
+       partial_settled_trxns_3 AS partial_settled_trxns_3mnth_avg_daily,
+       unsettled_trxns_3 / nullif(unsettled_trxns_6, 0) AS unsettled_trxns_3_by_6,
+       unsettled_trxns_3 / nullif(unsettled_trxns_12, 0) AS unsettled_trxns_3_by_12,
+       back_3 / given_3 AS credit_recovery_ratio_3_mnth_avg_daily,
+       back_3 / given_3 / nullif(back_6 / given_6, 0) AS credit_recovery_ratio_3_by_6,
+       credit_recovery_ratio AS credit_recovery_ratio_overall_mnth_avg_monthly
+FROM ({RECOVERY_AGEING})
+JOIN (SELECT user_id, as_of, {", ".join(_RECENT_STATES)} FROM credits GROUP BY user_id, as_of) USING (user_id, as_of)
+JOIN ({_as_of(_ENTRIES, _LIFE)}) USING (user_id, as_of)
+JOIN ({_as_of(_RECOVERIES, [f"{_total(_recent(m))}::DOUBLE AS back_{m}" for m in (3, 6)])}) USING (user_id, as_of)"""
+
 LEDGER_ACTIVITY = _as_of(
     _ENTRIES,
     [

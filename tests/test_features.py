@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duecast.features import ledger, loan_history, recoveries
 from duecast.features.panel import daily_panel
-from duecast.features.snapshot import SNAPSHOT_COLUMNS, build_snapshot, snapshot_window
+from duecast.features.snapshot import SNAPSHOT_COLUMNS, build_snapshot
 from duecast.features.timeline import Family
 from duecast.functions.dates import in_window
 from duecast.plans import borrower_features, borrower_features_sql, loan_features_sql
@@ -111,10 +111,6 @@ def test_a_credit_moves_between_states_as_it_is_paid_and_reversed(spark):
 
 def test_the_snapshot_layout_is_that_of_the_stored_one(lake):
     assert list(SNAPSHOT_COLUMNS) == lake["feature_base"].columns
-    wider = lake["feature_base"].withColumn("extra", F.lit(0))
-    assert snapshot_window(wider, day(2), day(3)).columns == list(SNAPSHOT_COLUMNS)
-    with pytest.raises(ValueError, match="city"):
-        snapshot_window(lake["feature_base"].drop("city"), day(2), day(3))
 
 
 @pytest.fixture(scope="module")
@@ -132,7 +128,7 @@ def test_the_built_snapshot_agrees_with_every_familys_sql(spark, built, awkward_
     per_loan = """DAILY_PANEL DPD_OUTCOMES EPISODE_HISTORY ON_TIME_COUNTS COLLECTION_EFFICIENCY DPD_ENTRIES RECENCY
         CONSECUTIVE_MOVES REPAYMENTS_BY_CHANNEL LOAN_ATTRIBUTES CONTACT_OUTCOMES"""
     per_borrower = """TRANSACTION_SUMMARY CHANNEL_TOTALS ADVERSE_EVENTS COMPOSITE_FLAGS RECOVERY_AGEING
-        PERIOD_AVERAGES TREND_RATIOS LEDGER_ACTIVITY"""
+        PERIOD_AVERAGES TREND_RATIOS SETTLEMENT_TRENDS LEDGER_ACTIVITY"""
     overdue = f"""(SELECT loan_id, full_date, user_id, full_date AS as_of
                    FROM ({loan_features_sql.DAILY_PANEL}) LEFT JOIN loans USING (loan_id) WHERE dpd > 0)"""
     for module, names, key in (
@@ -148,7 +144,7 @@ def test_the_built_snapshot_agrees_with_every_familys_sql(spark, built, awkward_
 
 
 def ledger_by_brute_force(book: list[dict], today: date) -> dict:
-    """The snapshot's ledger columns that no family query returns, from one merchant's entries."""
+    """The snapshot's settlement and adoption columns, from one merchant's entries."""
     book = [entry for entry in book if entry["dated"] <= today]
     credits = {entry["entry_id"]: entry for entry in book if entry["entry_kind"] == "credit"}
     linked = [entry for entry in book if entry["entry_kind"] == "debit" and entry["credit_entry_id"] in credits]
@@ -177,7 +173,7 @@ def ledger_by_brute_force(book: list[dict], today: date) -> dict:
     def recovery_ratio(months):
         return divide(recovered(months), sum(c["amount"] for c in credits.values() if c["dated"] > since(months)))
 
-    first = min((credit["dated"] for credit in credits.values()), default=None)
+    first = min((entry["dated"] for entry in book if entry["entry_kind"] in ("credit", "debit")), default=None)
     n_days = first and (today - first).days + 1
     n_months = first and (today.year - first.year) * 12 + today.month - first.month + 1
     used = [entry["dated"] for entry in book if entry["entry_kind"] in ("credit", "debit", "customer_added")]

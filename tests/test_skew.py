@@ -1,9 +1,11 @@
-"""The building blocks that keep hot keys from landing in one task: sliced ordering and measured joins."""
+"""Hot keys don't land in one task: sliced ordering, measured and salted joins, and whole jobs built on them."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from duecast.features.snapshot import build_snapshot
+from duecast.operators.encoding import fit_levels, with_codes
 from duecast.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     fits_broadcast,
@@ -14,12 +16,26 @@ from duecast.operators.joins import (
 )
 from duecast.operators.ordering import running_totals, with_rank
 from duecast.operators.versions import latest
+from duecast.settings import CATEGORY_COLUMNS, ID_COLUMNS
 from duecast.sources.metadata import collect_at_most, small_frame
+from duecast.sources.scratch import checkpointed, staged
 from tests.comparison import assert_same_rows
-from tests.helpers import plan_of, rows_of, settings
+from tests.helpers import at, day, lake_with, plan_of, recorded_plans, rows_of, settings, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+# Spark neither broadcasts nor splits anything on its own.
+UNAIDED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
+
+def largest_task_share(rows) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    return rows.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts(normalize=True).max()
+
 
 @pytest.fixture
 def skewed(spark):
@@ -79,11 +95,49 @@ def test_hot_and_null_keys_are_joined_without_a_shuffle(spark, skewed):
     assert per_task.max() < per_task.sum() / 8
 
 
-def test_rows_are_narrowed_only_if_that_takes_no_shuffle(spark, skewed):
-    keys = spark.sql("SELECT 50L AS g")
-    assert narrowed(skewed, keys).count() == 12_080
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
-        assert narrowed(skewed, keys) is skewed
+def test_the_same_rows_are_narrowed_at_any_broadcast_limit_and_a_hot_key_stays_spread(spark, skewed):
+    keys, expected = spark.range(40, 60).toDF("g"), skewed.where("g BETWEEN 40 AND 59").select("g", "id", "x")
+    assert_same_rows(narrowed(skewed, keys), expected)
+    with settings(spark, UNAIDED | {BROADCAST_LIMIT_SETTING: "0"}):
+        assert_same_rows(narrowed(skewed, keys), expected)
+        assert largest_task_share(narrowed(skewed, keys)) < 0.2
+
+
+def test_a_snapshot_is_built_evenly_when_one_borrower_has_a_third_of_the_loans_and_a_third_has_none(lake, tmp_path):
+    spark, owners = lake.spark, {loan: loan if loan % 3 else 0 for loan in range(15_000) if loan % 3 < 2}
+    overdue = {"full_date": day(2), "dpd": 1, "loaded_at": at(3)}
+    tables = {
+        "loans": [{"loan_id": loan, "user_id": user} for loan, user in owners.items()],
+        "loan_days": [{"loan_id": loan} | overdue for loan in range(15_000)],
+        "bank_messages": [{"message_id": n, "user_id": 0, "sent_at": at(1)} for n in range(7)],
+        "ledger_entries": [{"entry_id": n, "user_id": 0, "entry_kind": "debit", "entry_at": at(1)} for n in range(4)],
+    }
+    uneven = lake_with(lake, tmp_path / "lake", **{name: table(spark, name, *rows) for name, rows in tables.items()})
+    with settings(spark, UNAIDED), recorded_plans() as plans:
+        snapshot = build_snapshot(uneven, [*ID_COLUMNS, "no_of_total_sms", "d_30_txns", "unsettled_trxns"])
+        assert largest_task_share(snapshot) < 0.2
+    counts = rows_of(snapshot.groupBy("no_of_total_sms", "d_30_txns").count())
+    assert counts == [(None, None, 5000), (0, 0, 5000), (7, 4, 5000)]
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("dpd#" in scan for scan in scans) == sum("entry_kind#" in scan for scan in scans) == 1
+
+
+def test_only_a_category_with_too_many_levels_is_shuffled_and_its_hot_level_is_spread(spark):
+    others = [f"string(id % 4) AS {name}" for name in CATEGORY_COLUMNS if name != "city"]
+    city = "IF(id % 3 = 0, 'big', string(id % 2000)) AS city"
+    rows = spark.range(24_000, numPartitions=8).selectExpr("id AS loan_id", city, *others)
+    levels = checkpointed(fit_levels(rows.where("loan_id < 1500"), CATEGORY_COLUMNS))
+    expected = with_codes(rows, levels, CATEGORY_COLUMNS)
+    with settings(spark, UNAIDED | {BROADCAST_LIMIT_SETTING: "2000"}):
+        coded = with_codes(rows, levels, CATEGORY_COLUMNS)
+        assert plan_of(coded).count("SortMergeJoin") == 1 and largest_task_share(coded) < 0.2
+        assert_same_rows(coded, expected)
+
+
+def test_the_plan_recorder_sees_what_is_written_and_checkpointed(spark):
+    with recorded_plans() as plans:
+        checkpointed(staged(spark.range(2).crossJoin(spark.range(2).toDF("other"))))
+    assert len(plans) == 2 and "BroadcastNestedLoopJoin" in plans[0]
 
 
 def test_the_size_check_sees_long_text_and_arrays(spark):
