@@ -1,5 +1,6 @@
 """CSV files that any spreadsheet opens and from which every value comes back unchanged."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,19 @@ _EXPORT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one CSV file per task. Null is an empty field and empty text is `""`.
 
-    An earlier export in `folder` is replaced. A folder that holds anything else is refused.
+    An earlier export in `folder` stays until the new one is complete, and then moves to `_replaced` beside it.
+    A folder that holds anything else is refused.
     """
-    others = [name for name in files.names_in(rows.sparkSession, folder) if not name.startswith(_EXPORT_PREFIXES)]
+    spark, writer = rows.sparkSession, rows.write.options(**DIALECT)
+    others = [name for name in files.names_in(spark, folder) if not name.startswith(_EXPORT_PREFIXES)]
     if others:
         raise FileExistsError(f"{folder} holds more than an earlier export: {sorted(others)}")
-    rows.write.options(**DIALECT).csv(folder, mode="overwrite")
+    (parent, name), stamp = posixpath.split(folder.rstrip("/")), files.unique_stamp()
+    draft = posixpath.join(parent, f"_writing-{name}-{stamp}")
+    writer.csv(draft)
+    if files.exists(spark, folder):
+        files.move(spark, folder, posixpath.join(parent, "_replaced", f"{name}-{stamp}"))
+    files.move(spark, draft, folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file operations that DataFrame readers and writers don't offer, on any Hadoop file system."""
 
+import uuid
+from datetime import UTC, datetime
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -46,10 +49,30 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a small file."""
+    """Set the text of a small file. It is written aside and then renamed, so a stop never leaves half a note."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    # Some file systems rename onto an existing file only when asked through a file context.
+    if not file_system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that isn't in use."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def unique_stamp() -> str:
+    """A name that nothing else has, and that sorts by the time at which it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

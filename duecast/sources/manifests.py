@@ -52,6 +52,11 @@ class Manifest:
         """Those of `features` that have a role, in the order given."""
         return [feature for feature in features if self.role(feature) == role]
 
+    def ignoring_case(self) -> "Manifest":
+        """The same manifest, with each type line spelt like the input that it names in any case."""
+        spellings = {name.lower(): name for name in self.inputs}
+        return Manifest(self.inputs, tuple((spellings.get(name.lower(), name), role) for name, role in self.type_lines))
+
     @property
     def distinct_inputs(self) -> list[str]:
         """The inputs, each at its first place."""

@@ -1,7 +1,7 @@
 """Publishing results in the form that SQL warehouses and their users expect."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, StructField, StructType
@@ -46,6 +46,12 @@ def lower_case_names(rows: DataFrame) -> DataFrame:
     return _renamed(rows, str.lower)
 
 
+def spelt_like(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Give each column that is among `names` but for its case the spelling that it has there."""
+    spellings = {name.lower(): name for name in names}
+    return _renamed(rows, lambda name: spellings.get(name.lower(), name))
+
+
 def publish(rows: DataFrame, warehouse: Warehouse, identifier: str, dataset: str) -> Table:
     """Replace a published table with `rows`, under upper-case names and in the published types."""
     rows = conform_types(upper_case_names(rows))
@@ -54,6 +60,13 @@ def publish(rows: DataFrame, warehouse: Warehouse, identifier: str, dataset: str
     return table
 
 
+def append_published(rows: DataFrame, warehouse: Warehouse, identifier: str, dataset: str) -> None:
+    """Add rows to a published table, whose columns they must have, or start one with them."""
+    rows, name = conform_types(upper_case_names(rows)), published_name(identifier, dataset)
+    stored = warehouse.table(name)
+    warehouse.table(name, (stored.read() if stored.exists() else rows).schema).append(rows)
+
+
 def empty_published(warehouse: Warehouse, identifier: str, dataset: str) -> None:
-    """Empty a published table, if there is one."""
+    """Drop a published table's rows and keep its columns. A table that doesn't exist is not created."""
     warehouse.table(published_name(identifier, dataset)).truncate()

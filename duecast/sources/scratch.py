@@ -24,15 +24,24 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def default_scratch_root(spark: SparkSession, folder: str) -> None:
+    """Keep intermediate results in `folder`, unless the session already has a place for them."""
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{scratch_root(spark)}/duecast-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that is removed when the block succeeds. After a failure it stays, for a retry to use."""
-    folder = new_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> Iterator[str]:
+    """A new folder that is removed when the block succeeds. After a failure it stays, for a retry to use.
+
+    It lies in the shared folder, or `inside` another if it has to outlast that one's expiry.
+    """
+    folder = f"{inside}/_{purpose}-{uuid.uuid4().hex}" if inside else new_folder(spark, purpose)
     yield folder
     file_system, location = files.locate(spark, folder)
     file_system.delete(location, True)

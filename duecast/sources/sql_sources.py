@@ -1,10 +1,14 @@
 """Reading date windows from Spark SQL and from external databases, and loading tables into the latter."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, DateType
 
@@ -19,6 +23,16 @@ BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
 SETTINGS_PREFIX = "spark.duecast.jdbc."
 
+# How each kind of database renames a table. `new` is the new name alone, and `schema` is empty or ends in a dot.
+STANDARD_RENAME = "ALTER TABLE {schema}{old} RENAME TO {new}"
+RENAMES = {
+    "db2": "RENAME TABLE {schema}{old} TO {new}",
+    "derby": "RENAME TABLE {schema}{old} TO {new}",
+    "mariadb": "RENAME TABLE {schema}{old} TO {schema}{new}",
+    "mysql": "RENAME TABLE {schema}{old} TO {schema}{new}",
+    "sqlserver": "EXEC sp_rename '{schema}{old}', '{new}'",
+}
+
 
 def query_window(spark: SparkSession, query: str, start: date | str, end: date | str) -> DataFrame:
     """Run Spark SQL with the dates bound to `:start_date` and `:end_date`. They never become part of its text."""
@@ -62,21 +76,27 @@ class Database:
         return cls(f"jdbc:derby:{folder.path};create=true")
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop, create and bulk-load a table, with upper-case names and the published types.
+        """Replace a table by a bulk load, with upper-case names and the published types.
 
-        SQL has no NaN or infinity, so they become null. The rows are computed before the old table is dropped.
-        A task that is lost just after it commits inserts its rows again, so the load is counted and, if need
-        be, repeated.
+        SQL has no NaN or infinity, so they become null. The rows are loaded into a new table, which takes the old
+        one's name only once they are all there. A task that is lost just after it commits inserts its rows again,
+        so the load is counted and, if need be, repeated.
         """
         rows = conform_types(upper_case_names(rows))
         doubles = [column.name for column in rows.schema if is_floating_type(column.dataType)]
         rows = checkpointed(rows.withColumns({name: finite(name) for name in doubles}))
-        expected = rows.count()
-        for _ in range(LOAD_ATTEMPTS):
-            self._load(rows, table)
-            if self._reader(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) c").load().first()[0] == expected:
-                return
-        raise RuntimeError(f"{table} doesn't hold the {expected:,} rows that were loaded into it")
+        spark, expected, draft = rows.sparkSession, rows.count(), f"{table}_{uuid.uuid4().hex[:8].upper()}"
+        try:
+            for _ in range(LOAD_ATTEMPTS):
+                self._load(rows, draft)
+                if self._reader(spark, f"(SELECT COUNT(*) AS n FROM {draft}) c").load().first()[0] == expected:
+                    self._swap(spark, draft, table)
+                    return
+            raise RuntimeError(f"The load of {table} doesn't hold its {expected:,} rows")
+        except Exception:
+            with suppress(Py4JJavaError), self._transaction(spark) as statement:
+                statement.execute(f"DROP TABLE {draft}")
+            raise
 
     def read_window(
         self,
@@ -100,6 +120,38 @@ class Database:
         rows = self._reader(spark, f"(SELECT * {window}) w").options(partitionColumn=key, **ranges).load()
         return lower_case_names(rows)
 
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block succeeds, and else rolled back."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _has(self, spark: SparkSession, table: str) -> bool:
+        with suppress(Py4JJavaError), self._transaction(spark) as statement:
+            return statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        return False
+
+    def _swap(self, spark: SparkSession, draft: str, table: str) -> None:
+        """The old table is dropped last, so it survives a stop even where transactions don't cover renaming."""
+        schema, dot, name = table.rpartition(".")
+        rename = RENAMES.get(self.url.split(":")[1], STANDARD_RENAME).replace("{schema}", schema + dot)
+        new = draft.removeprefix(schema + dot)
+        steps = [rename.format(old=new, new=name)]
+        if self._has(spark, table):
+            steps = [rename.format(old=name, new=f"{new}_OLD"), *steps, f"DROP TABLE {draft}_OLD"]
+        with self._transaction(spark) as statement:
+            for step in steps:
+                statement.execute(step)
+
     def _load(self, rows: DataFrame, table: str) -> None:
         options = {
             "url": self.url,

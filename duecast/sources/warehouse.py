@@ -58,8 +58,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and columns. If computing or writing them fails, the old table stays."""
-        self.recover()
         self._overwrite(rows)
+        self._forget_merge()
 
     def truncate(self) -> None:
         """Drop the rows and keep the columns. Does nothing if the table doesn't exist."""
@@ -78,7 +78,7 @@ class Table:
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the part of the table that `batch` can affect by `combine(that part)`.
 
-        The outcome is first written to the shared folder and noted beside the table. If the job is stopped
+        The outcome is first written to a folder beside the table, and noted there. If the job is stopped
         while the table's files are being exchanged, the next write finishes the exchange before it reads
         anything, so no stored row is lost. `batch` is read more than once and should be cheap to read.
         """
@@ -86,18 +86,20 @@ class Table:
         if not self.exists():
             self._overwrite(combine(self._rows_near(batch)))
             return
-        with temporary_folder(self.spark, "merge") as folder:
-            merged = staged(combine(self._rows_near(batch)), folder)
-            files.write_note(self.spark, self._merge_note, folder)
+        with temporary_folder(self.spark, "merge", inside=self.root) as folder:
+            merged = staged(combine(self._rows_near(batch)), f"{folder}/rows")
+            files.write_note(self.spark, self._merge_note, folder.rpartition("/")[2])
             self._overwrite(merged)
-            files.write_note(self.spark, self._merge_note, "")
+            self._forget_merge()
 
     def recover(self) -> None:
-        """Finish a merge that was stopped. Every write does so first; so must a job that reads in order to write."""
-        folder = files.read_note(self.spark, self._merge_note)
-        if folder:
-            self._overwrite(self.spark.read.parquet(folder))
-            files.write_note(self.spark, self._merge_note, "")
+        """Finish a merge that was stopped. A job that reads in order to write must do so first.
+
+        Every write does, except one that replaces the whole table and so makes the merge pointless.
+        """
+        if folder := files.read_note(self.spark, self._merge_note):
+            self._overwrite(self.spark.read.parquet(f"{self.root}/{folder}/rows"))
+            self._forget_merge()
 
     def register(self, view: str) -> None:
         """Make the table's current files available to SQL as a catalog view."""
@@ -109,6 +111,10 @@ class Table:
     def _merge_note(self) -> str:
         return f"{self.root}/_merging_{self.name}"
 
+    def _forget_merge(self) -> None:
+        if files.read_note(self.spark, self._merge_note):
+            files.write_note(self.spark, self._merge_note, "")
+
     def _rows_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows that merging `batch` rewrites."""
         return self.read() if self.exists() else self._no_rows(self.schema or batch.schema)
@@ -159,7 +165,8 @@ class DatedTable(Table):
 
     def replace(self, rows: DataFrame, start: date | None = None, end: date | None = None) -> None:
         """Make `rows` the table's whole content, or its whole content for the days in `[start, end)`."""
-        self.recover()
+        if start or end:
+            self.recover()
         folders = [self._folder(day) for day in self.days() if (start or date.min) <= day and (not end or day < end)]
         old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
         self._overwrite(rows)
@@ -167,6 +174,7 @@ class DatedTable(Table):
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._no_rows(self._conformed(rows).drop(self.day).schema).write.parquet(folder, mode="overwrite")
+        self._forget_merge()
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days for which there are rows, and leave the others untouched."""
@@ -179,6 +187,16 @@ class DatedTable(Table):
         self._note_schema(rows)
         self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=self.day)
 
+    def compact(self) -> None:
+        """Rewrite, without repeated rows, each day that more than one write has added files to."""
+        scattered = [day for day in self.days() if len(self._writes_into(day)) > 1]
+        if scattered:
+            self.merge(self.read_days(scattered), DataFrame.distinct)
+
+    def _writes_into(self, day: date) -> set[str]:
+        """The writes that a day's files come from. Spark names a file `part-<task>-<write>`."""
+        return set(re.findall(r"part-\d+-([0-9a-f-]{36})", " ".join(files.names_in(self.spark, self._folder(day)))))
+
     @property
     def _schema_note(self) -> str:
         return f"{self.path}/_schema.json"
