@@ -49,7 +49,9 @@ class Combiner:
         return cls(inputs, coefficients, rows[INTERCEPT].n_examples, rows[INTERCEPT].converged)
 
     def probability(self) -> Column:
-        """The blended chance of label 1, from the input columns."""
+        """The blended chance of label 1, from the input columns. A fit that didn't converge is refused."""
+        if not self.converged:
+            raise ValueError(f"The combiner didn't converge in {MAX_STEPS} steps, so its weights can't be trusted")
         return logistic(F.expr(_margin_sql(["1D", *map(quoted, self.inputs)], self.coefficients)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

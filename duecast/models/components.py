@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from duecast.functions.categories import is_labelled
 from duecast.models.scoring import Predictor, with_prediction
 from duecast.models.training import refuse_leaks
+from duecast.models.versions import StoredModel
 from duecast.operators.cleaning import input_vector
 from duecast.operators.reshaping import melt_numbers
-from duecast.settings import SCORE, VARIANCE_TARGET
+from duecast.settings import LABEL, SCORE, VARIANCE_TARGET
 from duecast.sources.manifests import Manifest
 from duecast.sources.metadata import small_frame
 from duecast.sources.scratch import checkpointed
@@ -128,12 +129,15 @@ def fit_components(rows: DataFrame, features: Sequence[str], variance: float = V
 
 
 @dataclass(frozen=True, eq=False)
-class ReducedModel:
+class ReducedModel(StoredModel):
     """A logistic model on principal components."""
 
+    kind = "reduced"
+
     reduction: Components
     intercept: float
     weights: np.ndarray
+    label: str = LABEL
 
     @classmethod
     def train(
@@ -148,19 +152,24 @@ class ReducedModel:
         examples = checkpointed(rows.select(array_to_vector(reduction.coordinates(rows)).alias("features"), label))
         # Left unstandardised, the minor components are shrunk the most, which is the point of reducing.
         fitted = LogisticRegression(labelCol=label, regParam=ridge, standardization=False).fit(examples)
-        return cls(reduction, fitted.intercept, fitted.coefficients.toArray())
+        return cls(reduction, fitted.intercept, fitted.coefficients.toArray(), label)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ReducedModel":
-        """A model that `save` wrote."""
-        intercept, weights = spark.read.schema(_CLASSIFIER_SCHEMA).parquet(f"{folder}/classifier").first()
-        return cls(Components.load(spark, folder), intercept, np.array(weights))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the reduction and the classifier into one folder."""
-        self.reduction.save(spark, folder)
+    def read(cls, spark: SparkSession, place: str, label: str) -> "ReducedModel":
+        """The model whose reduction and classifier lie in a folder."""
+        intercept, weights = spark.read.schema(_CLASSIFIER_SCHEMA).parquet(f"{place}/classifier").first()
+        return cls(Components.load(spark, place), intercept, np.array(weights), label)
+
+    def write(self, spark: SparkSession, place: str) -> None:
+        """Write the reduction and the classifier."""
+        self.reduction.save(spark, place)
         classifier = small_frame(spark, [(self.intercept, self.weights.tolist())], _CLASSIFIER_SCHEMA)
-        classifier.write.parquet(f"{folder}/classifier", mode="overwrite")
+        classifier.write.parquet(f"{place}/classifier")
+
+    @property
+    def manifest(self) -> Manifest:
+        """The features that the components are made of. They are untyped, since the model fills gaps itself."""
+        return Manifest(self.reduction.features)
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add each row's chance of label 1. Both steps are linear, so they are applied as one weight per feature."""
@@ -171,4 +180,4 @@ class ReducedModel:
             with np.errstate(over="ignore"):
                 return 1 / (1 + np.exp(-intercept - (standardise(matrix) * weights).sum(axis=1)))
 
-        return with_prediction(rows, Manifest(self.reduction.features), predict, column)
+        return with_prediction(rows, self.manifest, predict, column)

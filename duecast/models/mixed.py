@@ -1,12 +1,13 @@
 """A boosted-tree model that takes categories as well as numbers."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.models.training import DEFAULT_BOOSTING, Boosting, refuse_leaks, train_boosted_trees
 from duecast.models.trees import TreeModel
+from duecast.models.versions import StoredModel
 from duecast.operators.encoding import LIFTS_SCHEMA, fit_lifts, with_lifts
 from duecast.settings import SCORE
 from duecast.sources.manifests import CATEGORICAL, Manifest
@@ -14,9 +15,11 @@ from duecast.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
-class MixedModel:
+class MixedModel(StoredModel):
     """Trees over numbers, and the table that turns each level of a category into one."""
 
+    kind = "mixed"
+
     trees: TreeModel
     lifts: DataFrame
 
@@ -39,14 +42,25 @@ class MixedModel:
         return cls(train_boosted_trees(with_lifts(rows, lifts, categories), widened, label, boosting), lifts)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "MixedModel":
-        """A model that `save` wrote."""
-        return cls(TreeModel.load(spark, folder), spark.read.schema(LIFTS_SCHEMA).parquet(f"{folder}/levels"))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, their manifests and the category levels into one folder."""
-        self.trees.save(spark, folder)
-        self.lifts.write.parquet(f"{folder}/levels", mode="overwrite")
+    def read(cls, spark: SparkSession, place: str, label: str) -> "MixedModel":
+        """The model whose trees and levels lie in a folder."""
+        return cls(TreeModel.read(spark, place, label), spark.read.schema(LIFTS_SCHEMA).parquet(f"{place}/levels"))
+
+    def write(self, spark: SparkSession, place: str) -> None:
+        """Write the trees, their manifests and the category levels."""
+        self.trees.write(spark, place)
+        self.lifts.write.parquet(f"{place}/levels")
+
+    @property
+    def label(self) -> str:
+        """The column whose value 1 the model predicts."""
+        return self.trees.label
+
+    @property
+    def manifest(self) -> Manifest:
+        """The inputs as the snapshot has them, with each category in place of its lift."""
+        raw = {f"{name}_lift": name for name in self.categories}
+        return replace(self.trees.manifest, inputs=tuple(raw.get(name, name) for name in self.trees.manifest.inputs))
 
     @property
     def categories(self) -> list[str]:

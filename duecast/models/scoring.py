@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.operators.cleaning import cleaned_inputs, input_vector
-from duecast.settings import SCORE
+from duecast.settings import LABEL, SCORE
 from duecast.sources.manifests import Manifest
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 class Model(Protocol):
-    """What the scoring jobs need of a model."""
+    """What the scoring jobs need of a model: the columns that it reads, and the `label` that it predicts."""
 
     manifest: Manifest
+    label: str
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add each row's chance of label 1."""
@@ -48,15 +49,19 @@ def with_prediction(rows: DataFrame, manifest: Manifest, predict: Predictor, col
 
 @dataclass(frozen=True)
 class SuppliedModel:
-    """A user's own classifier. It gets the `cleaned_inputs` under their names and in order, categories as text."""
+    """A user's own classifier. It gets the `cleaned_inputs` under their names and in order, categories as text.
+
+    Its two manifests may spell a name in different case.
+    """
 
     manifest: Manifest
     classifier: Classifier
     coerce_all: bool = False
+    label: str = LABEL
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add the classifier's probability of class 1."""
-        inputs = cleaned_inputs(rows, self.manifest, self.coerce_all)
+        inputs = cleaned_inputs(rows, self.manifest.ignoring_case(), self.coerce_all)
         names, classifier = list(inputs), self.classifier
 
         @F.arrow_udf("double")

@@ -44,15 +44,16 @@ def refuse_leaks(inputs: Iterable[str]) -> None:
 def _examples(rows: DataFrame, inputs: tuple[str, ...], label: str) -> DataFrame:
     """The labelled rows as MLlib wants them, with every missing input as the sentinel.
 
-    Identical rows become one weighted example. That shuffle also spreads the examples evenly, in a way that
-    doesn't depend on how the snapshot is stored or on which other rows it holds.
+    Dealing and ordering them by a hash spreads them evenly, in a way that doesn't depend on how the snapshot is
+    stored or on which other rows it holds. The hash covers the ids, so loans with equal inputs are spread too.
     """
     refuse_leaks(inputs)
-    vector = input_vector(rows, Manifest.numerical(inputs))
-    cleaned = rows.where(is_labelled(label)).select(vector.alias("inputs"), F.col(label).cast("double").alias("label"))
-    weighted = cleaned.groupBy("inputs", "label").agg(F.count("*").cast("double").alias("weight"))
-    ordered = weighted.sortWithinPartitions(F.xxhash64("inputs", "label"))
-    examples = checkpointed(ordered.select(array_to_vector("inputs").alias("features"), "label", "weight"))
+    vector, ids = input_vector(rows, Manifest.numerical(inputs)), [name for name in ID_COLUMNS if name in rows.columns]
+    outcome = F.col(label).cast("double").alias("label")
+    cleaned = rows.where(is_labelled(label)).select(*ids, vector.alias("inputs"), outcome)
+    hashed = cleaned.select("inputs", "label", F.xxhash64(*cleaned.columns).alias("digest"))
+    ordered = hashed.repartition("digest").sortWithinPartitions("digest")
+    examples = checkpointed(ordered.select(array_to_vector("inputs").alias("features"), "label"))
     if examples.isEmpty():
         raise ValueError(f"There are no training rows with {label} 0 or 1")
     return examples
@@ -85,7 +86,6 @@ def train_boosted_trees(
 ) -> TreeModel:
     """Fit gradient-boosted trees to the rows labelled 0 or 1."""
     trainer = GBTClassifier(
-        weightCol="weight",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
         stepSize=boosting.learning_rate,
@@ -93,7 +93,7 @@ def train_boosted_trees(
         seed=boosting.seed,
     )
     fitted = trainer.fit(_examples(rows, manifest.inputs, label))
-    return TreeModel(manifest, _nodes_of(rows.sparkSession, fitted, manifest.inputs))
+    return TreeModel(manifest, _nodes_of(rows.sparkSession, fitted, manifest.inputs), label)
 
 
 def forest_importances(rows: DataFrame, features: tuple[str, ...], label: str, seed: int = SEED) -> dict[str, float]:
@@ -101,6 +101,6 @@ def forest_importances(rows: DataFrame, features: tuple[str, ...], label: str, s
 
     A forest tries random subsets of the features, so one of two similar features doesn't hide the other.
     """
-    forest = RandomForestClassifier(weightCol="weight", numTrees=60, maxDepth=6, minInstancesPerNode=10, seed=seed)
+    forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=10, seed=seed)
     shares = forest.fit(_examples(rows, features, label)).featureImportances.toArray()
     return dict(zip(features, shares.tolist(), strict=True))

@@ -4,7 +4,7 @@ An inner node leads to `yes_id` if its feature is below `split_value`, to `missi
 missing, and else to `no_id`. A row's score is the logistic function of the sum of the leaves that it reaches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.models.scoring import Predictor, with_prediction
+from duecast.models.versions import StoredModel
 from duecast.operators.cleaning import require_columns
 from duecast.session import together
-from duecast.settings import SCORE
+from duecast.settings import LABEL, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import Manifest, load_manifest, save_manifest
 from duecast.sources.metadata import collect_at_most, small_frame
@@ -44,11 +45,14 @@ class Node(NamedTuple):
 
 
 @dataclass(frozen=True)
-class TreeModel:
+class TreeModel(StoredModel):
     """A tree ensemble together with the manifest that says how to prepare its inputs."""
 
+    kind = "trees"
+
     manifest: Manifest
     nodes: Sequence[Node]
+    label: str = LABEL
 
     def __post_init__(self) -> None:
         if not any(node.is_root for node in self.nodes):
@@ -63,10 +67,10 @@ class TreeModel:
         return {node.feature for node in self.nodes if not node.is_leaf}
 
     @classmethod
-    def from_table(cls, manifest: Manifest, nodes: DataFrame) -> "TreeModel":
+    def from_table(cls, manifest: Manifest, nodes: DataFrame, label: str = LABEL) -> "TreeModel":
         """The model whose nodes are the rows of `nodes`."""
         rows = collect_at_most(nodes.select(*Node._fields), MAX_NODES, "The model")
-        return cls(manifest, tuple(sorted(Node(*row) for row in rows)))
+        return cls(manifest, tuple(sorted(Node(*row) for row in rows)), label)
 
     @classmethod
     def from_lake(cls, lake: Lake, name: str, manifest: Manifest | None = None) -> "TreeModel":
@@ -75,18 +79,15 @@ class TreeModel:
         return cls.from_table(manifest, lake["model_trees"].where(F.col("model_name") == name))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
-        """A model that `save` wrote."""
-        return cls.from_table(load_manifest(spark, folder), spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/trees"))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the two CSV manifests and the node table into a folder."""
-        nodes = small_frame(spark, self.nodes, NODE_SCHEMA).coalesce(1)
-        together(
-            spark,
-            lambda: save_manifest(spark, self.manifest, folder),
-            lambda: nodes.write.parquet(f"{folder}/trees", mode="overwrite"),
-        )
+    def read(cls, spark: SparkSession, place: str, label: str) -> "TreeModel":
+        """The model in a folder's two CSV manifests and node table."""
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{place}/trees")
+        return cls.from_table(load_manifest(spark, place), nodes, label)
+
+    def write(self, spark: SparkSession, place: str) -> None:
+        """Write the two CSV manifests and the node table."""
+        writer = small_frame(spark, self.nodes, NODE_SCHEMA).coalesce(1).write
+        together(spark, lambda: save_manifest(spark, self.manifest, place), lambda: writer.parquet(f"{place}/trees"))
 
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add each row's chance of label 1. Raises an error at once if an input is not a column.
@@ -108,11 +109,11 @@ class TreeModel:
             level = [by_id[child] for child in children]
         raise ValueError(f"Tree {root.tree_no} has a path that doesn't end in a leaf")
 
-    def _predictor(self, inputs: Sequence[str]) -> Predictor:
-        """A function of plain arrays, so executors need nothing but NumPy to run it.
+    def walker(self, inputs: Sequence[str]) -> Callable[[np.ndarray], Iterator[np.ndarray]]:
+        """A function that yields, tree by tree, the place in `nodes` of each row of a matrix after 0, 1, ... steps.
 
-        Written out as nested SQL conditions, a model of ordinary size would overflow the 64 KB that the JVM
-        allows a generated method.
+        It holds plain arrays, so executors need nothing but NumPy to run it. Written out as nested SQL conditions,
+        a model of ordinary size would overflow the 64 KB that the JVM allows a generated method.
         """
         by_id = {node.node_id: node for node in self.nodes}
         place = {node.node_id: index for index, node in enumerate(self.nodes)}
@@ -121,19 +122,25 @@ class TreeModel:
 
         feature = np.array([0 if node.is_leaf else column[node.feature] for node in self.nodes])
         split = np.array([node.split_value for node in self.nodes])
-        leaf = np.array([node.leaf_value for node in self.nodes])
         ways = ([n.node_id] * 3 if n.is_leaf else [n.no_id, n.yes_id, n.missing_id] for n in self.nodes)
         successor = np.array([place[node_id] for three in ways for node_id in three])
 
-        def predict(matrix: np.ndarray) -> np.ndarray:
+        def walk(matrix: np.ndarray) -> Iterator[np.ndarray]:
             cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-            margin = np.zeros(len(matrix))
             for root, depth in trees:
-                at = np.full(len(matrix), root)
-                for _ in range(depth):
+                path = np.full((depth + 1, len(matrix)), root)
+                for step, at in enumerate(path[:-1], start=1):
                     value = cells[row_starts + feature[at]]
-                    at = successor[3 * at + (value < split[at]) + 2 * np.isnan(value)]
-                margin += leaf[at]
+                    path[step] = successor[3 * at + (value < split[at]) + 2 * np.isnan(value)]
+                yield path
+
+        return walk
+
+    def _predictor(self, inputs: Sequence[str]) -> Predictor:
+        walk, leaf = self.walker(inputs), np.array([node.leaf_value for node in self.nodes])
+
+        def predict(matrix: np.ndarray) -> np.ndarray:
+            margin = sum(leaf[path[-1]] for path in walk(matrix))
             with np.errstate(over="ignore"):
                 return 1 / (1 + np.exp(-margin))
 

@@ -1,6 +1,7 @@
 """Scoring with stored and supplied models, and the mathematics of the fitted ones."""
 
 import math
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,8 +10,10 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 
+from duecast.models import trees
 from duecast.models.combiner import fit_combiner
 from duecast.models.components import Components, fit_components
+from duecast.models.explanation import explain, node_values
 from duecast.models.scoring import SuppliedModel
 from duecast.models.training import Boosting, train_boosted_trees
 from duecast.models.trees import Node, TreeModel
@@ -19,7 +22,7 @@ from duecast.plans.common_sql import CURRENT_SCORES, MODULE_SCORES, flagged, lis
 from duecast.sources.manifests import Manifest
 from duecast.sources.metadata import small_frame
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import plan_of, settings
+from tests.helpers import Stopped, plan_of, rows_of, settings, stop
 
 
 def leaf(node_id, value, is_root=False):
@@ -70,6 +73,25 @@ def test_a_saved_model_loads_unchanged_and_scores_without_a_shuffle(lake, tmp_pa
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_stopped_save_leaves_the_old_model_whole(spark, tmp_path, monkeypatch):
+    old, folder = TreeModel(Manifest(("x",)), STUMP), str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="no stored model"):
+        TreeModel.load(spark, folder)
+    old.save(spark, folder)
+    monkeypatch.setattr(trees, "save_manifest", stop)
+    with pytest.raises(Stopped):
+        TreeModel(Manifest(("y",)), STUMP[-1:]).save(spark, folder)
+    assert TreeModel.load(spark, folder) == old
+
+
+def test_contributions_are_the_steps_between_node_means(spark):
+    model = TreeModel(Manifest(("unused", "x")), STUMP)
+    rows = small_frame(spark, [(0, 1.0), (0, 9.0), (0, 9.0), (0, 9.0)], "unused int, x double")
+    explained = explain(model, rows, node_values(model, rows)).distinct()
+    expected = [(1, 2.5, [0, -1.5], "x"), (9, 2.5, [0, 0.5], None)]
+    assert rows_of(explained, "x", "base_margin", "contributions", "main_reason") == expected
+
+
 def test_a_supplied_model_gets_named_inputs_in_order_however_rows_are_batched(spark):
     def predict_proba(inputs):
         assert list(inputs.columns) == ["b", "a"]
@@ -84,7 +106,7 @@ def test_a_supplied_model_gets_named_inputs_in_order_however_rows_are_batched(sp
 def test_a_supplied_model_gets_categories_as_cleaned_text(spark):
     chances = {"A": 0.9, "missing": 0.4}
     classifier = SimpleNamespace(predict_proba=lambda inputs: [[0, chances[level]] for level in inputs.bucket])
-    model = SuppliedModel(Manifest(("bucket",), (("bucket", "Categorical"),)), classifier)
+    model = SuppliedModel(Manifest(("bucket",), (("BUCKET", "Categorical"),)), classifier)
     rows = spark.sql("SELECT explode(array('A', '--', NULL)) AS bucket")
     assert model.score(rows).collect() == [("A", 0.9), ("--", 0.4), (None, 0.4)]
 
@@ -194,3 +216,5 @@ def test_the_combiner_copes_with_separable_examples_and_needs_both_labels(spark)
     assert combiner.converged
     assert examples.select(combiner.probability()).toPandas().sum().item() == pytest.approx(100)
     assert fit_combiner(examples.where("label = 1"), ["x"], "label") is None
+    with pytest.raises(ValueError, match="didn't converge"):
+        replace(combiner, converged=False).probability()
