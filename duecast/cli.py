@@ -16,10 +16,12 @@ from duecast.jobs import (
     master,
     monitoring,
     preparation,
+    promotion,
     scoring,
     selection,
     training,
 )
+from duecast.models.scoring import SuppliedModel
 from duecast.models.training import DEFAULT_BOOSTING, Boosting
 from duecast.models.trees import TreeModel
 from duecast.operators.experiments import LISTED_SHARE, RIVALS
@@ -28,7 +30,9 @@ from duecast.operators.versions import current_scores
 from duecast.session import build_session
 from duecast.settings import COVERAGE_TARGET, CURE_MODEL, LABEL, SAMPLE, SCORE, SEED, SamplePeriods
 from duecast.sources.lake import Lake
-from duecast.sources.manifests import load_manifest
+from duecast.sources.manifests import load_manifest, save_manifest
+from duecast.sources.publishing import empty_published
+from duecast.sources.scratch import default_scratch_root
 from duecast.sources.warehouse import Warehouse
 from duecast.streaming.borrowers import AdverseWindows, LoanState
 from duecast.streaming.repayments import DailyRepayments, RepaymentOutcomes
@@ -65,11 +69,14 @@ OPTIONS = {
     "--target": {"type": float, "default": COVERAGE_TARGET, "help": "share of loans to flag"},
     "--model": {"default": CURE_MODEL, "help": "a model's name in the lake"},
     "--models": {"nargs": "+", "default": RIVALS, "help": "models' names in the lake"},
-    "--model-folder": {"required": True, "help": "folder of a model's trees and CSV manifests"},
+    "--model-folder": {"required": True, "help": "folder of a model's versions and of the CSV manifests to train on"},
+    "--classifier": {"type": pkgutil.resolve_name, "help": "module:object with predict_proba, to use instead"},
+    "--known-until": {"type": parse_day, "required": True, "help": "last day that the repayment feed covers in full"},
+    "--identifier": {"default": scoring.RESULTS, "help": "the first part of the table's name"},
     "--master-of": {"help": "use this model's master table instead of the lake's score history"},
     "--output": {"default": CURE_MODEL, "help": "what the result table is named after"},
     "--redo": {"action": "store_true", "help": "replace finished days too"},
-    "--run-key": {"help": "attempts with the same key share their features; by default today's date"},
+    "--run-key": {"help": "build anew unless the unscored features were built under this key"},
     "--seed": {"type": int, "default": SEED},
     "--share": {"type": float, "default": LISTED_SHARE, "help": "share of each arm to list"},
     "--sample": {
@@ -104,10 +111,19 @@ def _boosting(args: Arguments) -> Boosting:
     return Boosting(trees=args.trees, depth=args.depth, seed=args.seed)
 
 
-@command("--model-folder", "--start", "--end", "--output", "--target")
+@command("--model-folder", "--classifier", "--start", "--end", "--output", "--target")
 def score_window(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
-    """Score a date window with a model folder, and replace the result table."""
-    scoring.score_window(lake, warehouse, args.model_folder, args.start, args.end, args.output, args.target)
+    """Score a date window with a folder's live model, or with your classifier and its manifests, and publish."""
+    model = args.model_folder
+    if args.classifier is not None:
+        model = SuppliedModel(load_manifest(lake.spark, args.model_folder), args.classifier)
+    scoring.score_window(lake, warehouse, model, args.start, args.end, args.output, args.target)
+
+
+@command("--identifier", "--output")
+def empty_results(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Drop the rows of a published table and keep its columns, if it exists."""
+    empty_published(warehouse, args.identifier, args.output)
 
 
 @command("--models", "--start", "--target")
@@ -160,14 +176,14 @@ def validate(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     preparation.quarantine(lake["feature_base"], lake["loans"], warehouse)
 
 
-@command("--start", "--sample", "--master-of")
+@command("--known-until", "--start", "--sample", "--master-of")
 def monitor(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Attach repayments to the published scores, and report weekly Gini, KS, PSI, KL divergence and z-score."""
     if args.master_of:
         scores = master.model_master(warehouse, args.master_of).read().withColumnRenamed(SCORE, "score")
     else:
         scores = current_scores(lake["score_history"])
-    monitoring.monitor(scores, lake["repayments"], warehouse, args.start, periods=args.sample)
+    monitoring.monitor(scores, lake["repayments"], warehouse, args.known_until, args.start, args.sample)
 
 
 @command("--seed", "--share", "--models")
@@ -184,8 +200,10 @@ def export_calls(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
 
 @command("--model", "--model-folder")
 def export_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
-    """Copy one of the lake's models into a model folder."""
-    TreeModel.from_lake(lake, args.model).save(lake.spark, args.model_folder)
+    """Copy one of the lake's models into a model folder, with its manifests for the next training."""
+    model = TreeModel.from_lake(lake, args.model)
+    model.save(lake.spark, args.model_folder)
+    save_manifest(lake.spark, model.manifest, args.model_folder)
 
 
 @command("--model-folder", "--sample")
@@ -210,6 +228,12 @@ def train_roll_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     training.train_roll_model(lake["feature_base"], manifest, folder, periods=args.sample, boosting=_boosting(args))
 
 
+@command("--model-folder", "--sample", "--trees", "--depth", "--seed")
+def promote_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Train a challenger to a folder's live model, and make it live if it wins on the validation period."""
+    promotion.promote(lake["feature_base"], warehouse, args.model_folder, args.sample, _boosting(args))
+
+
 @command("--model-folder", "--sample")
 def train_reduced_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Train a cure model on the principal components of the informative features, into a model folder."""
@@ -277,4 +301,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("duecast").setLevel(logging.INFO)
     spark = build_session(args.master)
     lake = Lake(spark, args.lake, {"feature_base": args.snapshot} if args.snapshot else {})
-    args.run(lake, Warehouse(spark, args.warehouse), args)
+    warehouse = Warehouse(spark, args.warehouse)
+    default_scratch_root(spark, warehouse.folder("scratch"))
+    args.run(lake, warehouse, args)

@@ -9,7 +9,7 @@ from duecast.features.loan_history import ALL_HISTORY, with_history
 from duecast.features.panel import daily_panel, loans_of
 from duecast.features.snapshot import build_snapshot
 from duecast.features.timeline import Family
-from duecast.functions.dates import in_window, moment
+from duecast.functions.dates import moment, parse_day
 from duecast.jobs.scoring import ScoringRun, score_and_publish
 from duecast.models.trees import TreeModel
 from duecast.operators.cleaning import require_columns
@@ -36,21 +36,24 @@ def refresh_and_score(
     target: float = COVERAGE_TARGET,
     run_key: str | None = None,
 ) -> ScoringRun:
-    """Build and store a model's inputs from the raw tables, choose the start date, then score and publish.
+    """Build and store a model's inputs from the raw tables, then score and publish them from the start date on.
 
-    Attempts with the same `run_key`, by default today's date, are one run: if scoring fails, the next attempt
-    uses the stored features instead of building them again.
+    Inputs see all history, but only the days from the start date are built, and earlier stored days are untouched.
+    If scoring fails, the next attempt uses the stored features, whenever it comes, unless it has another `run_key`
+    or needs earlier days.
     """
-    run_key = run_key or date.today().isoformat()
     model = TreeModel.from_lake(lake, model_name)
+    start = RunLog(lake, warehouse).start_date(model_name, start)
     features = warehouse.dated_table(f"features_{model_name.lower()}", "full_date")
     unscored = f"{features.name}_unscored"
-    if warehouse.note(unscored) != run_key:
+    built_from, _, built_key = warehouse.note(unscored).partition("/")
+    if not built_from or parse_day(built_from) > start or run_key not in (None, built_key):
         warehouse.leave_note(unscored, "")
-        features.replace(build_snapshot(lake, list(dict.fromkeys([*ID_COLUMNS, *model.manifest.inputs]))))
-        warehouse.leave_note(unscored, run_key)
+        columns = list(dict.fromkeys([*ID_COLUMNS, *model.manifest.inputs]))
+        features.replace(build_snapshot(lake, columns, start), start)
+        warehouse.leave_note(unscored, f"{start}/{run_key or ''}")
 
-    recent = features.read().where(in_window("full_date", RunLog(lake, warehouse).start_date(model_name, start)))
+    recent = features.read_days(day for day in features.days() if day >= start)
     require_columns(recent, model.manifest.inputs, f"Model {model_name}")
     run = score_and_publish(recent, model, warehouse, model_name, target)
     warehouse.leave_note(unscored, "")

@@ -117,7 +117,8 @@ def score_combined(
     recent = lake["model_scores"].where(in_window("full_date", run_log.start_date(COMBINED, start)))
     inputs = list(MODULE_COLUMNS.values())
     model = TreeModel.from_lake(lake, COMBINED, Manifest.numerical(inputs))
-    run = score_and_publish(impute_numeric(module_scores(recent), inputs), model, warehouse, COMBINED, target)
+    rows = impute_numeric(module_scores(recent), inputs)
+    run = score_and_publish(rows, model, warehouse, COMBINED, target, keys=LOAN_DAY)
 
     results = run.rows().select(*LOAN_DAY, *inputs, SCORE, FLAG)
     master = warehouse.dated_table(f"master_{COMBINED.lower()}", "full_date", results.schema)

@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from duecast.functions.dates import day_of, in_window, monday_of, parse_day, week_start
+from duecast.functions.dates import in_window, monday_of, parse_day, week_start
 from duecast.functions.numbers import finite
 from duecast.operators.drift import fit_score_baseline, histograms, stability
 from duecast.operators.metrics import score_counts, separation
@@ -34,18 +33,17 @@ def monitor(
     scores: DataFrame,
     repayments: DataFrame,
     warehouse: Warehouse,
+    known_until: date,
     start: date | str | None = None,
-    known_until: date | None = None,
     periods: SamplePeriods = SAMPLE,
 ) -> Table:
     """Store the scores with their outcomes, then replace the report's rows for the weeks from `start` on.
 
     `scores` is a master table: one `score` per loan and day. The week that holds `start` is reported whole,
     and the baseline is the training period whatever the start. `known_until` is the last day that the
-    repayment feed covers; by default, that of its latest payment.
+    repayment feed covers in full. The feed can't tell that itself, since a single misdated row would move it.
     """
     monday = monday_of(parse_day(start)) if start else None
-    known_until = known_until or repayments.agg(F.max(day_of("paid_at"))).first()[0] or periods.start
     scores = scores.select(*LOAN_DAY, finite("score").alias("score"))
 
     outcomes = outcomes_table(warehouse)
@@ -66,9 +64,9 @@ def monitor(
         lambda: stability(histograms(values, baseline, "week_start"), baseline, "week_start"),
         lambda: separation(score_counts(stored, "score", "repaid", ["week_start"]), ["week_start"]),
     )
-    weekly = drift.join(power.select("week_start", "gini", "ks"), "week_start", "left")
-    report = report_table(warehouse)
-    report.upsert(checkpointed(weekly), ["week_start"])
+    report, is_earlier = report_table(warehouse), ~in_window("week_start", monday)
+    weekly = drift.join(power.select("week_start", "gini", "ks"), "week_start", "left").select(*report.schema.names)
+    report.merge(weekly, lambda stored: stored.where(is_earlier).unionByName(weekly))
     return report
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.dates import in_window
 from duecast.functions.sql import quoted
+from duecast.models.loading import load_model
 from duecast.models.scoring import Model
 from duecast.models.trees import TreeModel
+from duecast.operators.cleaning import require_columns
 from duecast.operators.metrics import gini
 from duecast.operators.thresholds import choose_thresholds, is_flagged
 from duecast.session import together
 from duecast.settings import COVERAGE_TARGET, FLAG, ID_COLUMNS, LABEL, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.metadata import small_frame
-from duecast.sources.publishing import lower_case_names, publish
+from duecast.sources.publishing import lower_case_names, publish, spelt_like
 from duecast.sources.run_log import RunLog
 from duecast.sources.scratch import staging
 from duecast.sources.warehouse import Table, Warehouse
@@ -59,9 +61,9 @@ class ScoringRun:
         return lower_case_names(self.table.read())
 
 
-def assess(scored: DataFrame, target: float = COVERAGE_TARGET) -> Quality:
+def assess(scored: DataFrame, target: float = COVERAGE_TARGET, label: str = LABEL) -> Quality:
     """Choose the threshold that covers the target, and judge it on the labelled rows, if there are any."""
-    label = LABEL if LABEL in scored.columns else None
+    label = label if label in scored.columns else None
     line, power = together(
         scored.sparkSession,
         lambda: choose_thresholds(scored, SCORE, label, [target]).first(),
@@ -72,19 +74,28 @@ def assess(scored: DataFrame, target: float = COVERAGE_TARGET) -> Quality:
 
 
 def score_and_publish(
-    rows: DataFrame, model: Model, warehouse: Warehouse, output: str, target: float = COVERAGE_TARGET
+    rows: DataFrame,
+    model: Model,
+    warehouse: Warehouse,
+    output: str,
+    target: float = COVERAGE_TARGET,
+    keys: Sequence[str] = ID_COLUMNS,
 ) -> ScoringRun:
-    """Score and flag `rows`, and replace the result table named after `output`.
+    """Score and flag `rows`, judge the flags on the model's own label, and replace the result table `output`.
 
-    The table has the model's inputs as they came, then ids, date, score, flag and label. The model runs
-    once: its output is staged, and threshold, report and table are all made from that.
+    The table has the model's inputs as they came, then the keys, score, flag and label. The case of a column's name
+    doesn't matter, and a missing input or key raises an error before any work is done. The model runs once: its
+    output is staged, and threshold, report and table are all made from that.
     """
-    kept = [name for name in (*model.manifest.inputs, *ID_COLUMNS) if name in rows.columns]
-    label = [LABEL] if LABEL in rows.columns else []
+    inputs = model.manifest.inputs
+    kept = [*inputs, *(key for key in keys if key not in map(str.lower, inputs))]
+    rows = spelt_like(rows, [model.label, *kept])
+    require_columns(rows, kept, "The scoring run")
+    label = [model.label] if model.label in rows.columns else []
     layout = [quoted(name) for name in dict.fromkeys([*kept, SCORE, FLAG, *label])]
 
     with staging(model.score(rows).selectExpr(*[name for name in layout if name != quoted(FLAG)])) as scored:
-        quality = assess(scored, target)
+        quality = assess(scored, target, model.label)
         flagged = scored.withColumn(FLAG, is_flagged(SCORE, quality.threshold))
         table = publish(flagged.selectExpr(*layout), warehouse, RESULTS, output)
     log.info(
@@ -97,15 +108,16 @@ def score_and_publish(
 def score_window(
     lake: Lake,
     warehouse: Warehouse,
-    model_folder: str,
+    model: Model | str,
     start: date | str,
     end: date | str,
     output: str,
     target: float = COVERAGE_TARGET,
 ) -> ScoringRun:
-    """Score the snapshot's days in `[start, end)` with the model and CSV manifests stored in a folder."""
+    """Score the snapshot's days in `[start, end)` with a model, or with the live one of a model folder."""
     window = lake["feature_base"].where(in_window("full_date", start, end))
-    return score_and_publish(window, TreeModel.load(lake.spark, model_folder), warehouse, output, target)
+    model = load_model(lake.spark, model) if isinstance(model, str) else model
+    return score_and_publish(window, model, warehouse, output, target)
 
 
 def score_since_last_run(

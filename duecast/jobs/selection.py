@@ -26,6 +26,17 @@ def store_weights(training: DataFrame, manifest: Manifest, warehouse: Warehouse,
     return table
 
 
+def store_selected_weights(
+    training: DataFrame, manifest: Manifest, warehouse: Warehouse, label: str = LABEL, threshold: float = IV_THRESHOLD
+) -> Table:
+    """Store the bins, edges and weights of just the features whose information value reaches the threshold."""
+    weights = checkpointed(_weights(training, manifest, label))
+    selected = [row.feature for row in information_values(weights, threshold).where("is_selected").collect()]
+    table = warehouse.table("selected_weights_of_evidence", weights.schema)
+    table.replace(weights.where(weights["feature"].isin(selected)))
+    return table
+
+
 def select_informative(
     training: DataFrame, manifest: Manifest, model_folder: str, label: str = LABEL, threshold: float = IV_THRESHOLD
 ) -> tuple[DataFrame, Manifest]:

@@ -15,9 +15,10 @@ from duecast.operators.versions import current_scores
 from duecast.plans import delivery_sql, experiments_sql, monitoring_sql, scoring_sql
 from duecast.plans.delivery import merge_master_table
 from duecast.plans.experiments import experiment_worklist_job
-from duecast.plans.monitoring import monitoring_job
+from duecast.plans.monitoring import KNOWN_UNTIL, monitoring_job
 from duecast.settings import FLAG, LABEL, SCORE
 from duecast.sources.manifests import Manifest, save_manifest
+from duecast.sources.publishing import upper_case_names
 from duecast.sources.run_log import RunLog
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 from tests.comparison import assert_same_rows, run_sql
@@ -59,6 +60,27 @@ def test_a_missing_input_keeps_the_old_results_and_an_empty_window_clears_them(l
     assert results.read().count() == 0
 
 
+@pytest.mark.parametrize(("upper_snapshot", "upper_model"), [(True, True), (True, False), (False, True)])
+def test_the_case_of_names_changes_neither_table_nor_report(lake, warehouse, model, upper_snapshot, upper_model):
+    snapshot = lake["feature_base"]
+    plain = scoring.score_and_publish(snapshot, model, warehouse, "plain")
+    if upper_model:
+        inputs, types = model.manifest.inputs, model.manifest.type_lines
+        manifest = Manifest(tuple(map(str.upper, inputs)), tuple((name.upper(), role) for name, role in types))
+        model = TreeModel(manifest, [node._replace(feature=node.feature.upper()) for node in model.nodes])
+    other = scoring.score_and_publish(upper_case_names(snapshot) if upper_snapshot else snapshot, model, warehouse, "x")
+    assert_same_rows(other.table.read(), plain.table.read())
+    assert other.quality == pytest.approx(plain.quality)
+
+
+@pytest.mark.parametrize("key", ["loan_id", "user_id", "full_date"])
+def test_a_missing_key_stops_the_run_before_it_scores_or_writes(lake, warehouse, model, monkeypatch, key):
+    monkeypatch.setattr(TreeModel, "score", stop)
+    with pytest.raises(ValueError, match=key):
+        scoring.score_and_publish(lake["feature_base"].drop(key), model, warehouse, "daily")
+    assert data_files(warehouse.root) == set()
+
+
 def test_one_models_failure_does_not_stop_the_other(lake, warehouse):
     with pytest.raises(ValueError, match="no trees"):
         scoring.score_models(lake, warehouse, ["UNKNOWN", "ANL"])
@@ -142,10 +164,10 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling_days(lake, wareh
 
 def test_a_later_monitoring_run_replaces_only_its_weeks(lake, warehouse):
     scores, repayments = current_scores(lake["score_history"]), lake["repayments"]
-    first = rows_of(monitoring.monitor(scores, repayments, warehouse).read())
+    first = rows_of(monitoring.monitor(scores, repayments, warehouse, KNOWN_UNTIL).read())
     mirrored = scores.withColumn("score", F.expr("IF(full_date > '2023-05-15', 1 - score, score)"))
-    whole = rows_of(monitoring.monitor(mirrored, repayments, Warehouse.scratch(lake.spark)).read())
-    second = rows_of(monitoring.monitor(mirrored, repayments, warehouse, start="2023-06-02").read())
+    whole = rows_of(monitoring.monitor(mirrored, repayments, Warehouse.scratch(lake.spark), KNOWN_UNTIL).read())
+    second = rows_of(monitoring.monitor(mirrored, repayments, warehouse, KNOWN_UNTIL, "2023-06-02").read())
 
     monday = date(2023, 5, 29)
     kept, replaced = [row for row in first if row[0] < monday], [row for row in whole if row[0] >= monday]
@@ -153,19 +175,46 @@ def test_a_later_monitoring_run_replaces_only_its_weeks(lake, warehouse):
     assert monitoring.outcomes_table(warehouse).read().count() == sum(n_rows for _, n_rows, *_ in first)
 
 
+def test_a_week_that_has_lost_its_scores_leaves_the_report_and_a_stray_repayment_closes_no_label(lake, warehouse):
+    scores, repayments = current_scores(lake["score_history"]), lake["repayments"]
+    first = rows_of(monitoring.monitor(scores, repayments, warehouse, KNOWN_UNTIL).read())
+    stray = table(lake.spark, "repayments", {"repayment_id": -1, "paid_at": at(400), "pay_status": "failed"})
+    again = monitoring.monitor(scores, repayments.union(stray), warehouse, KNOWN_UNTIL, day(19))
+    assert rows_of(again.read()) == [pytest.approx(row) for row in first]
+    assert monitoring.outcomes_table(warehouse).read().where("repaid IS NULL").count() > 0
+
+    fewer = monitoring.monitor(scores.where(F.col("full_date") < day(26)), repayments, warehouse, KNOWN_UNTIL, day(19))
+    assert first[-1][0] == day(26) and rows_of(fewer.read()) == [pytest.approx(row) for row in first[:-1]]
+
+
 def test_monitoring_also_runs_without_adaptive_execution(spark, small_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(monitoring_job(spark, small_dir), run_sql(monitoring_sql.WEEKLY_REPORT, small_dir))
 
 
-def test_a_retry_after_failed_scoring_reuses_the_stored_features(lake, warehouse, monkeypatch):
+@pytest.mark.parametrize(("first_key", "retry_key"), [("monday", "monday"), ("monday", None), (None, None)])
+def test_a_retry_after_failed_scoring_reuses_the_stored_features(lake, warehouse, monkeypatch, first_key, retry_key):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(features, "score_and_publish", stop)
-        features.refresh_and_score(lake, warehouse, "ANL", run_key="monday")
+        features.refresh_and_score(lake, warehouse, "ANL", day(20), run_key=first_key)
     monkeypatch.setattr(features, "build_snapshot", stop)
-    assert features.refresh_and_score(lake, warehouse, "ANL", run_key="monday").rows().count() > 0
+    for start, key in ((day(20), "tuesday"), (day(19), retry_key)):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Warehouse, "leave_note", lambda *_: None)
+            features.refresh_and_score(lake, warehouse, "ANL", start, run_key=key)
+    assert features.refresh_and_score(lake, warehouse, "ANL", day(20), run_key=retry_key).rows().count() > 0
     with pytest.raises(Stopped):
-        features.refresh_and_score(lake, warehouse, "ANL", run_key="monday")
+        features.refresh_and_score(lake, warehouse, "ANL", day(20), run_key=retry_key)
+
+
+def test_a_later_run_builds_only_its_own_days_and_leaves_older_files_alone(lake, warehouse):
+    features.refresh_and_score(lake, warehouse, "ANL", day(15))
+    stored = warehouse.dated_table("features_anl", "full_date")
+    rows, before = stored.read().toArrow(), data_files(stored.path)
+    features.refresh_and_score(lake, warehouse, "ANL", day(25))
+    assert before & data_files(stored.path) == {file for file in before if file < "full_date=2023-06-25"}
+    assert min(stored.days()) == day(15)
+    assert_same_rows(stored.read(), rows)
 
 
 def test_a_refresh_rewrites_only_what_new_loads_change_and_can_be_repeated(spark, warehouse, monkeypatch):
