@@ -1,17 +1,16 @@
 """Stream jobs that watch loans and borrowers: each loan's standing, and recent adverse bank messages."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.features.messages import BOUNCE_KINDS, adverse_messages
-from duecast.features.panel import loaded_days, loans_of
+from duecast.features.panel import loaded_days
 from duecast.functions.dates import day_of, month_start, week_start, weeks_around
 from duecast.functions.numbers import money_total
+from duecast.operators.joins import measured_side
 from duecast.settings import LOAN_DAY
 from duecast.sources.metadata import distinct_days
-from duecast.sources.scratch import staging
+from duecast.sources.scratch import checkpointed, staging
 from duecast.sources.warehouse import Warehouse
 from duecast.streaming.runner import StreamJob
 
@@ -19,9 +18,10 @@ from duecast.streaming.runner import StreamJob
 class LoanState(StreamJob):
     """Keeps one row per loan: its current and worst DPD, overdue episodes, last payment and total paid.
 
-    A correction can undo any earlier day, so a touched loan is summarised again from its stored days. Only
-    the months since the oldest touched loan began are read. A loan's row stays filed under the month in
-    which it first appeared, its cohort, so cohorts whose loans have all closed are never rewritten.
+    Days that follow a loan's last known day are folded into its stored row. A correction or a late day can undo
+    anything, so just those loans are summarised again from their stored days; a replayed batch looks late too, and
+    so counts once. A loan's row stays filed under the month in which it first appeared, its cohort, so cohorts
+    whose loans have all closed are never rewritten.
     """
 
     name = "loan_state"
@@ -35,6 +35,7 @@ class LoanState(StreamJob):
             instance_number bigint, last_payment_date date, total_paid decimal(22,2)"""
         self.loads = warehouse.dated_table("live_loan_days", "month_start", loads)
         self.states = warehouse.dated_table("live_loan_state", "cohort", states)
+        self.logs = [self.loads]
 
     def prepare(self, loan_days: DataFrame) -> DataFrame:
         return loan_days.withColumn("month_start", month_start("full_date"))
@@ -42,29 +43,43 @@ class LoanState(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.loads.append(batch.distinct())
         self.states.recover()
-        touched = loans_of(batch)
-        known = self.states.read().join(touched, "loan_id", "left_semi")
-        oldest = known.select("first_month").union(batch.select("month_start")).agg(F.min("first_month")).first()[0]
-        months = [month for month in self.loads.days() if month >= (oldest or date.max)]
-        summaries = self._summarise(loaded_days(self.loads.read_days(months), only=touched))
-        filed = summaries.join(known.select("loan_id", "cohort"), "loan_id", "left")
+        arrived = batch.groupBy("loan_id").agg(F.min("full_date").alias("arrived_from"))
+        known = checkpointed(self.states.read().join(measured_side(arrived), "loan_id"))
+        steps = self._as_steps(loaded_days(batch))
+
+        disturbed = known.where("arrived_from <= last_date")
+        if oldest := disturbed.agg(F.min(F.least("first_month", month_start("arrived_from")))).first()[0]:
+            loans = disturbed.select("loan_id")
+            history = loaded_days(self.loads.read_days(m for m in self.loads.days() if m >= oldest), only=loans)
+            steps = steps.join(loans, "loan_id", "left_anti").unionByName(self._as_steps(history))
+
+        carried = known.where("arrived_from > last_date").select(*steps.columns)
+        filed = self._fold(carried.union(steps)).join(known.select("loan_id", "cohort"), "loan_id", "left")
         with staging(filed.withColumn("cohort", F.coalesce("cohort", "first_month"))) as states:
             self.states.upsert(states, ["loan_id"])
 
     @staticmethod
-    def _summarise(days: DataFrame) -> DataFrame:
-        before = F.lag("dpd", default=0).over(Window.partitionBy("loan_id").orderBy("full_date"))
+    def _as_steps(days: DataFrame) -> DataFrame:
+        """Each day in the shape of a stored row. Whether it starts an episode depends on the step before."""
+        return days.selectExpr(
+            "loan_id", "month_start AS first_month", "full_date AS last_date", "dpd AS current_dpd",
+            "dpd AS max_ever_dpd", "bigint(NULL) AS instance_number",
+            "IF(paid_amount > 0, full_date, NULL) AS last_payment_date", "paid_amount AS total_paid",
+        )
+
+    @staticmethod
+    def _fold(steps: DataFrame) -> DataFrame:
+        before = F.lag("current_dpd", default=0).over(Window.partitionBy("loan_id").orderBy("last_date"))
+        falls_overdue = (F.col("current_dpd") > 0) & (before <= 0)
         return (
-            days.withColumn("falls_overdue", (F.col("dpd") > 0) & (before <= 0))
+            steps.withColumn("instance_number", F.coalesce("instance_number", falls_overdue.cast("bigint")))
             .groupBy("loan_id")
             .agg(
-                F.min("month_start").alias("first_month"),
-                F.max("full_date").alias("last_date"),
-                F.max_by("dpd", "full_date").alias("current_dpd"),
-                F.max("dpd").alias("max_ever_dpd"),
-                F.count_if("falls_overdue").alias("instance_number"),
-                F.expr("max(IF(paid_amount > 0, full_date, NULL)) AS last_payment_date"),
-                money_total("paid_amount").alias("total_paid"),
+                F.min("first_month").alias("first_month"),
+                *[F.max(name).alias(name) for name in ("last_date", "max_ever_dpd", "last_payment_date")],
+                F.max_by("current_dpd", "last_date").alias("current_dpd"),
+                F.sum("instance_number").alias("instance_number"),
+                money_total("total_paid").alias("total_paid"),
             )
         )
 
@@ -88,6 +103,7 @@ class AdverseWindows(StreamJob):
         self.counts = warehouse.dated_table(
             "live_adverse_windows", "week_start", f"{week}, as_of date, n_bounces bigint, n_negative bigint"
         )
+        self.logs = [self.seen]
 
     def prepare(self, bank_messages: DataFrame) -> DataFrame:
         return adverse_messages(bank_messages).select(

@@ -38,6 +38,7 @@ class DailyRepayments(StreamJob):
             """week_start date, paid_on date, channel string, n_attempts bigint, n_success bigint,
             collected decimal(22,2)""",
         )
+        self.logs = [self.seen]
 
     def prepare(self, repayments: DataFrame) -> DataFrame:
         channel = channel_name("channel")
@@ -87,6 +88,7 @@ class RepaymentOutcomes(StreamJob):
         self.matches = warehouse.dated_table(
             "live_outcomes", "week_start", f"{week}, full_date date, repayment_id bigint, days_after int, {payment}"
         )
+        self.logs = [self.scores, self.payments]
 
     def prepare(self, score_history: DataFrame, repayments: DataFrame) -> DataFrame:
         payments = successful_repayments(repayments).select("loan_id", "repayment_id", "paid_at", "amount")

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from duecast.functions.sql import quoted
 from duecast.sources.lake import Lake
 from duecast.sources.scratch import temporary_folder
-from duecast.sources.warehouse import Warehouse
+from duecast.sources.warehouse import DatedTable, Warehouse
 
 MIN_FILE_ROWS = 20_000
+BATCHES_PER_COMPACTION = 50
 
 
 class StreamJob(ABC):
@@ -26,6 +27,9 @@ class StreamJob(ABC):
     # The columns that the job reads of each feed.
     feeds: Mapping[str, tuple[str, ...]]
 
+    # The tables that every batch appends to. They are compacted now and then.
+    logs: Sequence[DatedTable] = ()
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -50,6 +54,9 @@ class StreamJob(ABC):
                 self.update(batch, batch_id)
             finally:
                 batch.unpersist()
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in self.logs:
+                    table.compact()
 
         writer = self.prepare(**feeds).writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -10,12 +10,13 @@ from duecast.models.trees import TreeModel
 from duecast.operators.periods import in_baseline
 from duecast.plans import streams_sql
 from duecast.sources.lake import Lake
+from duecast.streaming import runner
 from duecast.streaming.borrowers import AdverseWindows, LoanState
 from duecast.streaming.repayments import DailyRepayments, RepaymentOutcomes
 from duecast.streaming.runner import file_feed, replay
 from duecast.streaming.scores import MasterUpsert, ModuleReadiness, ScoreAndFlag, ScoreDrift
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import Stopped
+from tests.helpers import Stopped, at, data_files, day, rows_of, stop, table
 
 STATEMENTS = {
     ScoreAndFlag: streams_sql.LIVE_FLAGS,
@@ -74,3 +75,25 @@ def test_a_replay_comes_in_the_number_of_batches_asked_for(lake, warehouse, monk
     monkeypatch.setattr(MasterUpsert, "update", lambda job, batch, batch_id: sizes.append(batch.count()))
     replay(MasterUpsert(warehouse), lake, batches=4)
     assert len(sizes) == 4 and sum(sizes) == lake["score_history"].count()
+
+
+def test_new_days_in_order_are_folded_in_without_reading_earlier_loads(spark, warehouse, monkeypatch):
+    job = LoanState(warehouse)
+
+    def arrive(*loads):
+        records = [{"loan_id": loan, "full_date": day(n), "dpd": dpd, "loaded_at": at(t)} for loan, n, dpd, t in loads]
+        job.update(job.prepare(table(spark, "loan_days", *records).select(*job.feeds["loan_days"])), 0)
+        return rows_of(job.result(), "loan_id", "current_dpd", "max_ever_dpd", "instance_number")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(job.loads, "_read_folders", stop)
+        assert arrive((1, -40, 7, -40), (1, -39, 0, -39), (2, -1, 1, -1)) == [(1, 0, 7, 1), (2, 1, 1, 1)]
+        assert arrive((1, 5, 1, 5), (2, 5, 2, 5), (3, 5, 0, 5)) == [(1, 1, 7, 2), (2, 2, 2, 1), (3, 0, 0, 0)]
+    assert arrive((1, -40, 0, 6), (2, 6, 0, 6)) == [(1, 1, 1, 1), (2, 0, 2, 1), (3, 0, 0, 0)]
+
+
+def test_appended_rows_are_compacted_without_changing_the_result(lake, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    job = DailyRepayments(warehouse)
+    assert_same_rows(replay(job, lake), run_sql(streams_sql.DAILY_REPAYMENTS, lake.folder))
+    assert len(data_files(job.seen.path)) == len(job.seen.days())
