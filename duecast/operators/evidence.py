@@ -1,18 +1,22 @@
 """Weight of evidence and information value: how much each feature, on its own, says about a label."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
-from duecast.functions.sql import as_column
-from duecast.operators.binning import MISSING_BIN, decile_bins
+from duecast.functions.sql import as_column, double_array, quoted
+from duecast.operators.binning import DECILES, MISSING_BIN, decile_bins
+from duecast.operators.cleaning import numbers_sql, require_columns
 from duecast.operators.drift import floored_share
+from duecast.operators.encoding import with_level_values
 from duecast.operators.joins import lookup
 from duecast.operators.reshaping import melt_categories, melt_numbers, name_features
 from duecast.settings import IV_THRESHOLD, MISSING_CATEGORY
-from duecast.sources.manifests import CATEGORICAL, NUMERICAL
+from duecast.sources.manifests import CATEGORICAL, MAX_LINES, NUMERICAL
+from duecast.sources.metadata import collect_at_most
 
 
 def _decile_counts(rows: DataFrame, features: Sequence[str], outcome: Column) -> DataFrame:
@@ -61,3 +65,39 @@ def information_values(weights: DataFrame, threshold: float = IV_THRESHOLD) -> D
         F.sum("iv_part").alias("iv"),
         F.coalesce(F.sum("iv_part") >= threshold, F.lit(False)).alias("is_selected"),
     )
+
+
+def _weight_sql(value: str, bins: Sequence[Row]) -> str:
+    """SQL for the weight of the bin that a number falls in, or null if no training row fell there."""
+    weights = {row.bin: "NULL" if row.woe is None else f"{row.woe!r}D" for row in bins}
+    cases = [f"WHEN {value} IS NULL THEN {weights.get(MISSING_CATEGORY, 'NULL')}"]
+    for row in sorted((row for row in bins if row.bin != MISSING_CATEGORY), key=lambda row: int(row.bin)):
+        test = "ELSE" if row.upper_edge is None else f"WHEN {value} <= {row.upper_edge!r}D THEN"
+        cases.append(f"{test} {weights[row.bin]}")
+    return f"CASE {' '.join(cases)} END"
+
+
+def with_weights(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add `woe_inputs`: for each feature of the stored `weights`, in the order of their names, its bin's weight.
+
+    A bin without training rows weighs 0, and `n_unseen` counts those. No label is needed and nothing is fitted.
+    The few bins of numerical features become expressions, while the levels of categories are joined.
+    """
+    roles = dict(collect_at_most(weights.select("feature", "feature_role").distinct(), MAX_LINES, "The feature list"))
+    require_columns(rows, roles, "Encoding by weight of evidence")
+    bins, numerical = defaultdict(list), weights.where(F.col("feature_role") == NUMERICAL)
+    for row in collect_at_most(numerical, (DECILES + 1) * len(roles), "The table of numerical bins"):
+        bins[row.feature].append(row)
+
+    levels = weights.selectExpr("feature", "bin AS level", "woe")
+    encoded = with_level_values(rows, levels, "woe", {name: None for name in roles if name not in bins})
+    by_feature = {name: _weight_sql(f"_numbers[{place}]", bins[name]) for place, name in enumerate(bins)}
+    return (
+        encoded.withColumn("_numbers", double_array(numbers_sql(rows, list(bins))))
+        .withColumn("_found", double_array(by_feature.get(name, quoted(f"{name}_woe")) for name in sorted(roles)))
+        .selectExpr(
+            *map(quoted, rows.columns),
+            "transform(_found, weight -> coalesce(weight, 0D)) AS woe_inputs",
+            "size(filter(_found, weight -> weight IS NULL)) AS n_unseen",
+        )
+    )

@@ -22,6 +22,9 @@ RIVALS = (CURE_MODEL, CHALLENGER)
 # Callers work the loans that aren't expected to cure unaided: all but the best 35%.
 LISTED_SHARE = 0.65
 
+# The z-score beyond which a gap counts as more than chance, at 5% on both sides together.
+SIGNIFICANT_Z = 1.96
+
 
 def assign_arms(rows: DataFrame, arms: Sequence[str] = ("A", "B"), seed: int = SEED, key: str = "loan_id") -> DataFrame:
     """Deal the distinct keys into two arms: `floor(n / 2)` to the first and the rest to the second.
@@ -94,6 +97,57 @@ def arm_results(ranked_cases: DataFrame, loan_days: DataFrame) -> DataFrame:
     )
 
 
+def _running_moments(cases: DataFrame, loan_days: DataFrame, rivals: Sequence[str]) -> DataFrame:
+    """Per week and arm, sums over loans of powers of their `n` cases and `c` cures so far, as `<power>_<arm's place>`.
+
+    Each loan and week contributes only its change to those sums, so no loan is repeated for every later week.
+    """
+    powers = {"loans": "int({n} > 0)", "n": "{n}", "c": "{c}", "nn": "{n} * {n}", "nc": "{n} * {c}", "cc": "{c} * {c}"}
+    so_far = Window.partitionBy("model_type", "loan_id").orderBy("week_start")
+    loan_weeks = (
+        next_day_outcomes(cases, loan_days)
+        .where("dpd IS NOT NULL")
+        .groupBy("model_type", "loan_id", week_start("full_date").alias("week_start"))
+        .agg(F.count("*").alias("new_n"), F.expr("count_if(dpd = 0) AS new_c"))
+        .withColumns({"n": F.sum("new_n").over(so_far), "c": F.sum("new_c").over(so_far)})
+    )
+    changes = {
+        f"{name}_{place}": F.when(
+            F.col("model_type") == arm,
+            F.expr(f"{power.format(n='n', c='c')} - {power.format(n='(n - new_n)', c='(c - new_c)')}"),
+        ).otherwise(0)
+        for place, arm in enumerate(rivals)
+        for name, power in powers.items()
+    }
+    weeks = loan_weeks.groupBy("week_start").agg(*[F.sum(change).alias(name) for name, change in changes.items()])
+    return weeks.withColumns({name: F.sum(name).over(Window.orderBy("week_start")) for name in changes})
+
+
+def arm_significance(cases: DataFrame, loan_days: DataFrame, rivals: Sequence[str] = RIVALS) -> DataFrame:
+    """Week by week, the gap between the two arms' next-day cure rates so far, and whether it exceeds chance.
+
+    Loans were randomised, not their days, so the standard error treats each loan's cases as one cluster.
+    """
+
+    def variance(place: int) -> str:
+        n, c, nn, nc, cc = (f"CAST({name}_{place} AS DECIMAL(38, 0))" for name in ("n", "c", "nn", "nc", "cc"))
+        # The squared residuals are summed in whole numbers, so loans that all agree give exactly 0.
+        residuals = f"double({cc} * {n} * {n} - 2 * {nc} * {c} * {n} + {nn} * {c} * {c})"
+        return f"try_divide(loans_{place} * {residuals}, (loans_{place} - 1) * pow(n_{place}, 4))"
+
+    arms = list(enumerate(name.lower() for name in rivals))
+    gaps = _running_moments(cases, loan_days, rivals).selectExpr(
+        "week_start",
+        *[f"loans_{place} AS {arm}_loans" for place, arm in arms],
+        *[f"try_divide(c_{place}, n_{place}) AS {arm}_cure_rate" for place, arm in arms],
+        "try_divide(c_0, n_0) - try_divide(c_1, n_1) AS rate_gap",
+        f"sqrt({variance(0)} + {variance(1)}) AS std_error",
+    )
+    z_score = F.try_divide("rate_gap", "std_error")
+    is_significant = F.coalesce(F.abs(z_score) > SIGNIFICANT_Z, F.lit(False))
+    return gaps.withColumns({"z_score": z_score, "is_significant": is_significant})
+
+
 def flag_agreement(
     model_scores: DataFrame, rivals: Sequence[str] = RIVALS, target: float = COVERAGE_TARGET
 ) -> DataFrame:

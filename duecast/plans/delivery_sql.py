@@ -10,6 +10,19 @@ SELECT loan_id, full_date, user_id, {not_nan("score")} AS score, auto_cure_flag,
 FROM score_history
 QUALIFY row_number() OVER (PARTITION BY loan_id, full_date ORDER BY scored_at DESC) = 1"""
 
+TABLES_BY_STAGE = f"""
+WITH stages AS (SELECT unnest(['published', 'emptied', 'reloaded']) AS stage),
+held AS (
+    SELECT stage, model_name, loan_id FROM stages, model_scores
+    WHERE model_name = 'DS' OR (model_name = 'ANL' AND stage = 'published')
+    UNION ALL
+    SELECT 'reloaded', model_name, loan_id FROM {CURRENT_MODEL_SCORES} WHERE model_name = 'ANL')
+SELECT stage, model_name, model_name <> 'COMBINED' AS table_exists,
+       if(table_exists, 'LOAN_ID,FULL_DATE,MODEL_NAME,SCORE,SCORED_AT', NULL) AS column_names,
+       if(table_exists, count(loan_id), NULL) AS n_rows, if(table_exists, count(DISTINCT loan_id), NULL) AS n_loans
+FROM (SELECT stage, unnest(['DS', 'ANL', 'COMBINED']) AS model_name FROM stages)
+LEFT JOIN held USING (stage, model_name) GROUP BY stage, model_name"""
+
 DATABASE_WINDOW = f"""
 SELECT loan_id, user_id, full_date, was_called, amount, city, credit_score,
        {finite("tenure_completed::DOUBLE")} AS tenure_completed,

@@ -39,6 +39,12 @@ def compare_arm_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.arm_results(experiments.rank_cases(_cases(lake)), lake["loan_days"])
 
 
+def experiment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give week by week the gap between the arms' cure rates so far, and whether it exceeds chance."""
+    lake = Lake(spark, data_dir)
+    return experiments.arm_significance(_cases(lake), lake["loan_days"])
+
+
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily the loans that both rivals, only one, or neither would flag."""
     return experiments.flag_agreement(Lake(spark, data_dir)["model_scores"])

@@ -30,6 +30,25 @@ SELECT model_type, date_trunc('week', c.full_date)::DATE AS week_start, call_ran
 FROM {_CASES} c LEFT JOIN {LOADED_DAYS} d ON d.loan_id = c.loan_id AND d.full_date = c.full_date + 1
 GROUP BY model_type, week_start, listed"""
 
+RUNNING_SIGNIFICANCE = f"""
+WITH known AS (
+    SELECT model_type, c.loan_id, date_trunc('week', c.full_date)::DATE AS its_week, (dpd = 0)::INT AS cured
+    FROM {_CASES} c JOIN {LOADED_DAYS} d ON d.loan_id = c.loan_id AND d.full_date = c.full_date + 1),
+so_far AS (
+    SELECT week_start, model_type, count(*) AS n, sum(cured) AS c,
+           sum(sum(cured)) OVER arm / sum(count(*)) OVER arm AS r
+    FROM (SELECT DISTINCT its_week AS week_start FROM known) JOIN known ON its_week <= week_start
+    GROUP BY week_start, model_type, loan_id WINDOW arm AS (PARTITION BY week_start, model_type)),
+arms AS (
+    SELECT week_start, model_type, r, count(*) AS n_loans,
+           n_loans / nullif(n_loans - 1, 0) * sum((c - r * n) ** 2) / sum(n) ** 2 AS spread
+    FROM so_far GROUP BY week_start, model_type, r)
+SELECT week_start, coalesce(ds.n_loans, 0) AS ds_loans, coalesce(anl.n_loans, 0) AS anl_loans,
+       ds.r AS ds_cure_rate, anl.r AS anl_cure_rate, ds.r - anl.r AS rate_gap,
+       sqrt(ds.spread + anl.spread) AS std_error, rate_gap / nullif(std_error, 0) AS z_score,
+       coalesce(abs(z_score) > 1.96, false) AS is_significant
+FROM (FROM arms WHERE model_type = 'DS') ds FULL JOIN (FROM arms WHERE model_type = 'ANL') anl USING (week_start)"""
+
 FLAG_AGREEMENT = f"""
 WITH usable AS (SELECT * FROM {CURRENT_MODEL_SCORES} WHERE isfinite(score)),
 pairs AS (

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from duecast.jobs import selection, training
 from duecast.jobs.combiner import train_combiner
+from duecast.jobs.promotion import promote
 from duecast.models.combiner import Combiner
 from duecast.models.components import Components, fit_components
+from duecast.models.loading import load_model
+from duecast.models.trees import TreeModel
+from duecast.operators.evidence import with_weights
 from duecast.operators.modules import module_scores
-from duecast.operators.periods import training_rows
+from duecast.operators.periods import VALIDATION, sample_period, training_rows, up_to
 from duecast.operators.thresholds import flag_top_share
-from duecast.settings import CURE_MODEL, LABEL, LOAN_DAY, SCORE
+from duecast.settings import CURE_MODEL, LABEL, LOAN_DAY, SAMPLE, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
@@ -28,6 +32,14 @@ def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.read().select("feature", "bin", "n_cured", "n_not_cured", "woe")
 
 
+def apply_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the informative features' training bins, and replace them in every snapshot row by their weights."""
+    lake = Lake(spark, data_dir)
+    snapshot = lake["feature_base"]
+    stored = selection.store_selected_weights(training_rows(snapshot, LABEL), lake.manifest(), Warehouse.scratch(spark))
+    return with_weights(snapshot, stored.read()).select(*LOAN_DAY, "woe_inputs", "n_unseen")
+
+
 def select_by_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every typed feature by information value, and write those that reach 0.01 as a typed manifest."""
     lake = Lake(spark, data_dir)
@@ -68,6 +80,26 @@ def train_cure_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored
 
 
+def promote_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test a new cure model against the stored one on the validation period, and score on with the winner."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.scratch(spark)
+    folder = warehouse.folder("models", CURE_MODEL)
+    TreeModel.from_lake(lake, CURE_MODEL).save(spark, folder)
+    contest = promote(lake["feature_base"], warehouse, folder)
+
+    rows = lake["feature_base"].where(~up_to(SAMPLE.oot_end)).withColumn("sample_period", sample_period())
+    versions = {"champion_pd": contest.champion_version, "challenger_pd": contest.challenger_version, "live_pd": None}
+    for column, version in versions.items():
+        rows = load_model(spark, folder, version).score(rows, column)
+    return rows.select(
+        *LOAN_DAY, LABEL, "sample_period", "champion_pd", "challenger_pd",
+        F.lit(contest.champion_gini).cast("double").alias("champion_gini"),
+        F.lit(contest.challenger_gini).cast("double").alias("challenger_gini"),
+        F.lit(contest.live_model).alias("live_model"),
+        F.expr(f"IF(sample_period = '{VALIDATION}', champion_pd, live_pd) AS {SCORE}"),
+    )
+
+
 def train_reduced_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select by information value, compress to principal components, train, and score out of time."""
     lake = Lake(spark, data_dir)

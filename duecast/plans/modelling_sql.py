@@ -25,3 +25,21 @@ INFORMATION_VALUES = f"""
 {_WEIGHTS}
 SELECT feature, feature_role, count(*) AS n_bins, sum((p - q) * woe) AS iv, coalesce(iv >= 0.01, false) AS is_selected
 FROM weights GROUP BY feature, feature_role"""
+
+ENCODED_BY_WEIGHTS = f"""
+{_WEIGHTS},
+selected AS (SELECT feature, feature_role FROM weights GROUP BY ALL HAVING sum((p - q) * woe) >= 0.01),
+cuts AS (
+    SELECT subject AS feature, list(value ORDER BY value) AS ordered FROM observed WHERE value IS NOT NULL GROUP BY 1),
+edges AS (
+    SELECT feature, list_distinct([ordered[(i * len(ordered) + 9) // 10] FOR i IN range(1, 10)]) AS edges FROM cuts),
+placed AS (
+    SELECT row_id, loan_id, full_date, feature, feature_role IS NOT NULL AS is_selected,
+           CASE WHEN feature_role = 'Categorical' THEN {category("text")} WHEN value IS NULL THEN 'missing'
+                ELSE coalesce(len([edge FOR edge IN edges IF edge < value]), 0)::VARCHAR END AS bin
+    FROM (WITH {snapshot_cells()} SELECT cells.*, loan_id, full_date FROM cells JOIN snapshot USING (row_id))
+    LEFT JOIN selected USING (feature) LEFT JOIN edges USING (feature))
+SELECT loan_id, full_date,
+       coalesce(list(coalesce(woe, 0) ORDER BY feature) FILTER (is_selected), []) AS woe_inputs,
+       (count(*) FILTER (is_selected AND woe IS NULL))::INT AS n_unseen
+FROM placed LEFT JOIN weights USING (feature, bin) GROUP BY row_id, loan_id, full_date"""

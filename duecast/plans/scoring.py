@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from duecast.functions.dates import in_window
 from duecast.jobs import features, master, scoring
 from duecast.jobs.backfill import backfill
+from duecast.models.explanation import explain, node_values
 from duecast.models.scoring import SuppliedModel
 from duecast.models.trees import TreeModel
 from duecast.operators.experiments import RIVALS, union_tagged
 from duecast.operators.modules import module_scores
 from duecast.settings import CHALLENGER, CURE_MODEL, FLAG, ID_COLUMNS, LABEL, LOAN_DAY, MISSING_NUMBER, SCORE
 from duecast.sources.lake import Lake
-from duecast.sources.manifests import Manifest
+from duecast.sources.manifests import CATEGORICAL, NUMERICAL, Manifest
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
 
@@ -42,6 +43,28 @@ def score_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.rows().select("credit_score", *ID_COLUMNS, SCORE, FLAG, LABEL)
 
 
+def score_supplied_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run with a model of the user's own: here a scorecard with two categories and upper-case manifests."""
+
+    def predict_proba(inputs: pd.DataFrame) -> np.ndarray:
+        credit_score, dpd = inputs["CREDIT_SCORE"], inputs["ASONDATE_DPD"]
+        margin = (
+            np.where(credit_score == MISSING_NUMBER, 0, (credit_score - 700) / 128)
+            - np.where(dpd == MISSING_NUMBER, 0, dpd / 4)
+            + inputs["RISK_BUCKET"].map({"A": 1, "B": 0.5, "missing": -0.5}).fillna(0).to_numpy()
+            + inputs["DISPOSITION"].map({"PROMISE_TO_PAY": 0.75, "missing": 0.25}).fillna(0).to_numpy()
+        )
+        with np.errstate(over="ignore"):
+            cure = 1 / (1 + np.exp(-margin))
+        return np.column_stack([1 - cure, cure])
+
+    roles = dict.fromkeys(["CREDIT_SCORE", "ASONDATE_DPD"], NUMERICAL)
+    roles |= dict.fromkeys(["RISK_BUCKET", "DISPOSITION"], CATEGORICAL)
+    model = SuppliedModel(Manifest(tuple(roles), tuple(roles.items())), SimpleNamespace(predict_proba=predict_proba))
+    run = scoring.score_window(Lake(spark, data_dir), Warehouse.scratch(spark), model, WINDOW_START, WINDOW_END, "own")
+    return run.rows()
+
+
 def score_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report that day's threshold, precision, recall and Gini, without publishing anything."""
     lake = Lake(spark, data_dir)
@@ -95,6 +118,14 @@ def score_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return TreeModel.from_lake(lake, CURE_MODEL).score(lake["feature_base"]).select(*LOAN_DAY, SCORE)
 
 
+def explain_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every score into its inputs' contributions, and name the input that speaks most against a cure."""
+    lake = Lake(spark, data_dir)
+    model, snapshot = TreeModel.from_lake(lake, CURE_MODEL), lake["feature_base"]
+    explained = explain(model, snapshot, node_values(model, snapshot))
+    return explained.select(*LOAN_DAY, SCORE, "base_margin", "contributions", "main_reason")
+
+
 def score_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the snapshot with a model of the user's own: here, a rule of thumb on loan size and bank balance."""
 

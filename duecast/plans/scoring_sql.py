@@ -4,6 +4,7 @@ from duecast.plans import loan_features_sql as loan
 from duecast.plans.common_sql import (
     CURRENT_SCORES,
     MODULE_SCORES,
+    category,
     cells_of,
     flagged,
     not_nan,
@@ -24,6 +25,19 @@ SELECT credit_score, loan_id, user_id, full_date, pred_pd, pred_pd_binary_tc_thr
        auto_cure_flag::BIGINT AS auto_cure_flag
 FROM {flagged("scored")}"""
 
+SCORECARD_FLAGS = f"""
+WITH scored AS (
+    SELECT *, 1 / (1 + exp(-(
+        coalesce((nullif({number("credit_score")}, -99999) - 700) / 128, 0)
+        - coalesce(nullif(asondate_dpd, -99999) / 4, 0)
+        + CASE {category("risk_bucket")} WHEN 'A' THEN 1 WHEN 'B' THEN 0.5 WHEN 'missing' THEN -0.5 ELSE 0 END
+        + CASE {category("disposition")} WHEN 'PROMISE_TO_PAY' THEN 0.75 WHEN 'missing' THEN 0.25 ELSE 0 END
+    ))) AS pred_pd
+    FROM feature_base WHERE {_WINDOW})
+SELECT credit_score, asondate_dpd, risk_bucket, disposition, loan_id, user_id, full_date, pred_pd,
+       pred_pd_binary_tc_thresh, auto_cure_flag::BIGINT AS auto_cure_flag
+FROM {flagged("scored")}"""
+
 WINDOW_QUALITY = f"""
 {scored_snapshot(where=_WINDOW)}
 SELECT count(*) AS n_rows, coalesce(max(threshold), 0) AS threshold, coalesce(max(coverage), 0) AS coverage,
@@ -93,6 +107,28 @@ LINED_UP_MODULES = f"SELECT * FROM {MODULE_SCORES}"
 
 TREE_SCORES = f"{scored_snapshot()} SELECT loan_id, full_date, pred_pd FROM scored"
 
+SCORE_CONTRIBUTIONS = f"""
+{scored_snapshot()},
+visits AS MATERIALIZED (
+    SELECT row_id, nodes.*, sum(leaf_value) FILTER (is_leaf) OVER (PARTITION BY row_id, tree_no) AS reached
+    FROM walk JOIN nodes USING (node_id)),
+node_values AS (SELECT node_id, is_root, avg(reached) AS node_value FROM visits GROUP BY ALL),
+steps AS (
+    SELECT row_id, feature, node_id,
+           CASE WHEN value IS NULL THEN missing_id WHEN value < split_value THEN yes_id ELSE no_id END AS next_id
+    FROM visits JOIN inputs USING (row_id, feature) WHERE NOT is_leaf),
+credits AS (
+    SELECT row_id, feature, sum(there.node_value - here.node_value) AS credit
+    FROM steps JOIN node_values here USING (node_id) JOIN node_values there ON there.node_id = next_id GROUP BY ALL),
+explained AS (
+    SELECT row_id, list(coalesce(credit, 0) ORDER BY line_no) AS contributions,
+           first(feature ORDER BY credit, line_no) FILTER (credit < 0) AS main_reason
+    FROM (SELECT row_id, line_no, variables AS feature FROM snapshot, feature_manifest WHERE list_name = 'DS')
+    LEFT JOIN credits USING (row_id, feature) GROUP BY row_id)
+SELECT loan_id, full_date, pred_pd, (SELECT sum(node_value) FROM node_values WHERE is_root) AS base_margin,
+       contributions, main_reason
+FROM scored JOIN explained USING (row_id)"""
+
 RULE_OF_THUMB_SCORES = f"""
 SELECT loan_id, full_date, 1 / (1 + exp(-(1 - lent / 250000 + if(balance = -99999, -0.5, balance / 10000)))) AS pred_pd
 FROM (SELECT loan_id, full_date, coalesce(amount::DOUBLE, -99999) AS lent,

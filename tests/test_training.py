@@ -5,20 +5,24 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from duecast.jobs import scoring, selection, training
+from duecast.jobs import promotion, scoring, selection, training
+from duecast.models.loading import load_model
 from duecast.models.mixed import MixedModel
 from duecast.models.training import Boosting
-from duecast.models.trees import TreeModel
+from duecast.models.trees import Node, TreeModel
 from duecast.operators.periods import between, training_rows
-from duecast.plans import modelling, modelling_sql
+from duecast.plans import modelling, modelling_sql, scoring_sql
 from duecast.plans.common_sql import NUMERICAL, TRAINING, snapshot_cells
 from duecast.settings import LABEL, SAMPLE
 from duecast.sources.manifests import Manifest, load_manifest
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import rank_sum_auc, rows_of
+from tests.helpers import Stopped, rank_sum_auc, rows_of, stop
+from tests.test_models import components_by_svd
 
 QUICK = Boosting(trees=3, min_leaf_rows=5)
 LATER_ROWS = "SELECT loan_id, full_date, {} FROM feature_base WHERE full_date > '2023-05-15'"
+PERIOD = """CASE WHEN full_date <= '2023-05-15' THEN 'train' WHEN full_date <= '2023-05-25' THEN 'oot'
+    WHEN full_date <= '2023-05-31' THEN 'validation' ELSE 'after' END AS sample_period"""
 
 
 def held_out_auc(scored, score="pred_pd", label=LABEL):
@@ -31,8 +35,8 @@ def held_out_auc(scored, score="pred_pd", label=LABEL):
 
 def test_the_cure_model_works_out_of_time(spark, medium_dir):
     scored = modelling.train_cure_model_job(spark, medium_dir)
-    expected = f"SELECT loan_id, full_date, {LABEL} FROM feature_base WHERE full_date >= '2023-04-01'"
-    assert_same_rows(scored.drop("sample_period", "pred_pd"), run_sql(expected, medium_dir))
+    expected = f"SELECT loan_id, full_date, {PERIOD}, {LABEL} FROM feature_base WHERE full_date >= '2023-04-01'"
+    assert_same_rows(scored.drop("pred_pd"), run_sql(expected, medium_dir))
     assert held_out_auc(scored) >= 0.65
 
 
@@ -46,7 +50,10 @@ def test_the_reduced_model_works_out_of_time(spark, medium_dir):
     scored = modelling.train_reduced_model(spark, medium_dir)
     selected = f"SELECT * FROM ({modelling_sql.INFORMATION_VALUES}) WHERE is_selected AND feature_role = 'Numerical'"
     [(n_features, n_components)] = rows_of(scored.select("n_features", "n_components").distinct())
-    assert 0 < n_components < n_features == run_sql(selected, medium_dir).num_rows
+    cells = f"""WITH {snapshot_cells(f"{TRAINING} AND {LABEL} IN (0, 1)")}
+        SELECT row_id, feature, value FROM cells SEMI JOIN ({selected}) USING (feature)"""
+    matrix = run_sql(cells, medium_dir).to_pandas().pivot(index="row_id", columns="feature", values="value")
+    assert (n_features, n_components) == (matrix.shape[1], len(components_by_svd(matrix, matrix)[0]))
     assert_same_rows(scored.select("loan_id", "full_date", LABEL), run_sql(LATER_ROWS.format(LABEL), medium_dir))
     assert held_out_auc(scored) >= 0.63
 
@@ -118,3 +125,36 @@ def test_a_mixed_model_learns_from_categories_and_scores_unseen_ones(spark, tmp_
     scores = dict(rows_of(scored, "kind", "pred_pd"))
     assert scored.columns == ["noise", "kind", "pred_pd"]
     assert scores["a"] < 0.2 and scores["b"] > 0.8 and 0 < scores["unseen"] == scores[None] < 1
+
+
+def test_the_model_with_the_higher_validation_gini_scores_the_later_rows(spark, medium_dir):
+    result = modelling.promote_model_job(spark, medium_dir).toArrow()
+    stored = f"""SELECT loan_id, full_date, {PERIOD}, pred_pd AS champion_pd
+        FROM ({scoring_sql.TREE_SCORES}) WHERE full_date > '2023-05-25'"""
+    expected = run_sql(stored, medium_dir)
+    assert_same_rows(result.select(expected.column_names), expected)
+
+    rows = result.to_pandas()
+    unseen = rows[(rows.sample_period == "validation") & rows[LABEL].isin([0, 1])]
+    ginis = {role: 2 * rank_sum_auc(unseen[f"{role}_pd"], unseen[LABEL]) - 1 for role in ("champion", "challenger")}
+    assert all(rows[f"{role}_gini"].to_numpy() == pytest.approx(gini) for role, gini in ginis.items())
+    [winner] = set(rows.live_model)
+    assert winner == max(ginis, key=ginis.get) and ginis["challenger"] > 0.2
+    assert (rows.pred_pd == rows[f"{winner}_pd"].where(rows.sample_period == "after", rows.champion_pd)).all()
+
+
+def test_a_weak_champion_is_replaced_only_by_a_finished_and_judged_run(lake, warehouse, tmp_path, monkeypatch):
+    spark, folder = lake.spark, str(tmp_path / "model")
+    snapshot = lake["feature_base"].withColumn(LABEL, F.expr("int(asondate_dpd < 3)"))
+    champion = TreeModel(lake.manifest("ANL"), (Node(0, 0, True, True, "", 0.0, 0, 0, 0, 0.0),))
+    champion.save(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(promotion, "contests_table", stop)
+        promotion.promote(snapshot, warehouse, folder, boosting=QUICK)
+    unjudged = promotion.promote(snapshot.where("full_date <= '2023-05-25'"), warehouse, folder, boosting=QUICK)
+    assert unjudged[-3:] == (None, None, "champion") and load_model(spark, folder) == champion
+
+    contest = promotion.promote(snapshot, warehouse, folder, boosting=QUICK)
+    assert load_model(spark, folder) == load_model(spark, folder, contest.challenger_version) != champion
+    assert load_model(spark, folder, contest.champion_version) == champion
+    assert rows_of(promotion.contests_table(warehouse).read(), "live_model") == [("challenger",), ("champion",)]
