@@ -24,7 +24,9 @@ def labelled_sample(
     known = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label")).where("label >= 0")
     chosen = (
         texts.where(F.col("size").between(1, max_bytes))
-        .join(known, "key")
+        .select("key", "digest", "size")
+        .distinct()
+        .join(known.groupBy("key").agg(F.max("label").alias("label")), "key")
         .groupBy("digest")
         .agg(F.max("label").alias("label"), F.max("size").alias("size"))
         .orderBy("digest")
@@ -33,7 +35,8 @@ def labelled_sample(
         .where(F.col("spent") <= max_bytes)
         .select("digest", "label")
     )
-    return checkpointed(texts.join(F.broadcast(checkpointed(chosen)), "digest").select("digest", "text", "label").distinct())
+    sample = texts.join(F.broadcast(checkpointed(chosen)), "digest")
+    return checkpointed(sample.select("digest", "text", "label").distinct())
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
