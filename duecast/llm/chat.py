@@ -48,7 +48,8 @@ def _message(turn: Column, template: ChatTemplate) -> Column:
     name = F.regexp_replace(F.coalesce(speaker, F.lit(template.unnamed_speaker)), r"\s", "_")
     naming = F.when(role == "user", F.concat(F.lit(template.naming), name)).otherwise("")
     head = F.concat(F.lit(template.opening), role, naming, F.lit("\n"))
-    return F.struct(role.alias("role"), head.alias("head"), F.concat(turn["text"], F.lit(template.closing)).alias("body"))
+    body = F.concat(turn["text"], F.lit(template.closing))
+    return F.struct(role.alias("role"), head.alias("head"), body.alias("body"))
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:

@@ -208,8 +208,8 @@ def find_leaks(
     spacing don't count as edits. At most about `windows_per_pass` windows are indexed and broadcast at once, and a
     larger benchmark takes several scans.
 
-    Null and empty texts match nothing, and long ones are scanned whole, in slices. Rows that share a key, null included,
-    count as one document or item. Other columns are ignored, and an empty side gives no rows.
+    Null and empty texts match nothing, and long ones are scanned whole, in slices. Rows that share a key, null
+    included, count as one document or item. Other columns are ignored, and an empty side gives no rows.
     """
     windows = _item_windows(benchmark, rule)
     scans = [

@@ -122,7 +122,8 @@ def fit_profiles(
     known = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     sizes = known.where("lang IS NOT NULL").groupBy("lang").count()
     sizes = sorted(collect_at_most(sizes, MAX_LANGUAGES, "The list of languages"))
-    names, counts = (F.lit([row[n] for row in sizes]).cast(f"array<{kind}>") for n, kind in enumerate(["string", "long"]))
+    names = F.lit([name for name, _ in sizes]).cast("array<string>")
+    counts = F.lit([count for _, count in sizes]).cast("array<bigint>")
     sample = (
         known.select(F.array_position(names, F.col("lang")).cast("int").alias("number"), "text")
         .where(F.pmod(F.xxhash64("text"), F.get(counts, F.col("number") - 1)) < texts_per_language)

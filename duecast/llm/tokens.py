@@ -111,7 +111,7 @@ class Merges:
 
 
 class PrefixCounter:
-    """Counts tokens as a `tokenizers` file defines them. That library only normalises text and splits it into pieces."""
+    """Counts tokens as a `tokenizers` file defines them. That library only normalises and splits the text."""
 
     def __init__(self, path: str):
         definition = json.loads(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8"))
@@ -224,8 +224,9 @@ def count_tokens(
     the strings of special tokens count as one token each. With `keep_table`, `prefix_tokens` holds the count of every
     prefix, for `tokens_in_prefix` and `longest_prefix`. Nothing is shuffled.
 
-    A null text counts as empty, and time and memory are linear in a text's length. Every row stays, repeated ones too,
-    and the new columns replace columns of the same names.
+    A null text counts as empty. Time and memory are linear in a text's length, even within one long word; only a pile
+    of accents on a single letter costs its square. Every row stays, repeated ones too, and the new columns replace
+    columns of the same names.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")

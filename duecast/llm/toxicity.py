@@ -112,9 +112,7 @@ def _training_matrix(sample: DataFrame, vocabulary: np.ndarray) -> tuple[Feature
     return Features(*[part.to_numpy() for part in parts]), table["label"].to_numpy()
 
 
-def fit_cumulative_link(
-    features: Features, ranks: np.ndarray, spreads: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(features: Features, ranks: np.ndarray, spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest weights and thresholds for ranks 0, 1, ..., given each weight's prior standard deviation."""
     n_weights, n_thresholds = len(spreads), ranks.max()
 

@@ -27,8 +27,8 @@ def trained(row):
 
 
 def test_each_of_three_speakers_is_the_assistant_in_turn(spark):
-    talk = turns(spark, (1, 3, "Cy Z", "né 🙂"), (1, 0, "system", "S"), (1, 1, "ann", "A"), (1, 2, "bo", "B>"), (1, 9, "ann", "D"))
-    cy, ann, bo = rendered(talk)
+    talk = [(3, "Cy Z", "né 🙂"), (0, "system", "S"), (1, "ann", "A"), (2, "bo", "B>"), (9, "ann", "D")]
+    cy, ann, bo = rendered(turns(spark, *[(1, *turn) for turn in talk]))
     assert ann["text"] == "<system\nS>\n<assistant\nA>\n<user:bo\nB>>\n<user:Cy_Z\nné 🙂>\n<assistant\nD>\n"
     assert bo["text"] == "<system\nS>\n<user:ann\nA>\n<assistant\nB>>\n<user:Cy_Z\nné 🙂>\n<user:ann\nD>\n"
     assert [trained(row) for row in (ann, bo, cy)] == [["A>", "D>"], ["B>>"], ["né 🙂>"]]

@@ -45,7 +45,8 @@ def test_filter_and_band_find_just_what_the_full_table_finds(rule, sliced, monke
     windows = [window for length in (28, 41, 60, 130, 200) for window in rule.windows(noise(length))]
     leaks = [corrupted(chance.choice(windows), chance.randint(0, 12), chance) for _ in range(120)]
     texts = [noise(chance.choice([0, 3, 300])) + leak + noise(chance.choice([0, 50])) for leak in leaks]
-    distances = [(t, w, fewest_edits(window, normal_form(text)[0])) for t, text in enumerate(texts) for w, window in enumerate(windows)]
+    normal = [normal_form(text)[0] for text in texts]
+    distances = [(t, w, fewest_edits(windows[w], normal[t])) for t in range(len(texts)) for w in range(len(windows))]
     expected = [(t, w, edits) for t, w, edits in distances if edits <= rule.edit_budget(np.array(len(windows[w])))]
     assert list(zip(*WindowIndex(windows, rule).scan(texts)[:3])) == expected and len(expected) > 5
 
@@ -77,7 +78,8 @@ def test_null_short_long_and_repeated_rows_and_clashing_columns(spark, windows_p
     docs = small_frame(spark, records, "doc_id bigint, text string").selectExpr("*", "1 AS matches", "2 AS item_id")
     leaks = find_leaks(docs, items, windows_per_pass=windows_per_pass)
     assert rows_of(leaks, "doc_id", "item_id") == [(None, 5), (3, None), (3, 1), (6, None), (6, 1)]
-    assert rows_of(drop_leaks(docs, items, windows_per_pass=windows_per_pass)) == [(*records[n], 1, 2) for n in (0, 1, 4)]
+    clean = drop_leaks(docs, items, windows_per_pass=windows_per_pass)
+    assert rows_of(clean) == [(*records[n], 1, 2) for n in (0, 1, 4)]
 
 
 def test_an_empty_side_has_no_leaks(spark):

@@ -60,7 +60,8 @@ def test_letterless_long_and_repeated_texts_and_clashing_columns(spark, profiles
 
 
 def test_bytes_that_are_not_text_are_no_letters(spark, profiles):
-    [row] = in_order(identify_language(spark.sql("SELECT 0 AS doc_id, string(X'FFFE80') AS text"), profiles).drop("text"))
+    broken = spark.sql("SELECT 0 AS doc_id, string(X'FFFE80') AS text")
+    [row] = in_order(identify_language(broken, profiles).drop("text"))
     assert row["lang_pred"] == "und"
 
 

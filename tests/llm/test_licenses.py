@@ -20,7 +20,8 @@ APACHE_HEADER = """# Copyright 2021 Example Makers
 
 import os
 """
-BSD_FILE = "Copyright (c) Example Makers\nAll rights reserved.\n\n" + TEMPLATES["BSD-3-Clause"][1].replace(". ", ".\n\n")
+BSD_CLAUSES = TEMPLATES["BSD-3-Clause"][1].replace(". ", ".\n\n")
+BSD_FILE = f"Copyright (c) Example Makers\nAll rights reserved.\n\n{BSD_CLAUSES}"
 MIT_FILE = f"MIT License\n\nCopyright (c) Example Makers\n\n{TEMPLATES['MIT'][2]}\n"
 
 

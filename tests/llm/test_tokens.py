@@ -19,10 +19,11 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Contractions, special tokens, combining marks, letters that grow in lower case, and unusual white space.
 FRAGMENTS = [
-    "a", " the", "ing", " straße", "R", "E", "'", "'s", "'re", "'ll", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\N{EN QUAD}",
+    "a", " the", "ing", " straße", "R", "E", "'", "'s", "'re", "'ll", " ", "  ", "\n", "\t", "\xa0", "\x1c",
     "1", "23", "!", "...", "=", "<|endoftext|>", "<|startoftext|>", "<|", "</w>", "\0", "é", "İ", "Σ", "中", "😀",
     "\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT BELOW}", "\N{COMBINING LONG SOLIDUS OVERLAY}", "\N{ANGSTROM SIGN}",
     "\N{HANGUL CHOSEONG KIYEOK}", "\N{HANGUL JUNGSEONG A}", "\N{HANGUL JONGSEONG KIYEOK}", "\N{DEVANAGARI LETTER QA}",
+    "\N{EN QUAD}",
 ]
 
 counter = cache(PrefixCounter)
