@@ -67,10 +67,11 @@ def explain(model: TreeModel, rows: DataFrame, values: np.ndarray) -> DataFrame:
 
     credits = F.col("_split.credits")
     lowest = F.array_min(credits)
+    its_input = F.get(text_array(inputs), (F.array_position(credits, lowest) - 1).cast("int"))
     added = {
         SCORE: logistic(F.col("_split.margin")),
         "base_margin": F.lit(float(values[[node.is_root for node in model.nodes]].sum())),
         "contributions": credits,
-        "main_reason": F.when(lowest < 0, F.get(text_array(inputs), (F.array_position(credits, lowest) - 1).cast("int"))),
+        "main_reason": F.when(lowest < 0, its_input),
     }
     return rows.withColumn("_split", split_up(input_vector(rows, model.manifest))).withColumns(added).drop("_split")
