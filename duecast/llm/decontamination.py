@@ -129,7 +129,7 @@ class WindowIndex:
 
     def _full_bands(self, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Count hits in strips of `step` diagonals. A band is a strip and the next, so bands overlap by half."""
-        strips, counts = np.unique_counts(windows << 32 | diagonals // self.step)
+        strips, counts = np.unique(windows << 32 | diagonals // self.step, return_counts=True)
         counts[:-1] += counts[1:] * (np.diff(strips) == 1)
         full = strips[counts >= self.needed[strips >> 32]]
         return np.column_stack([full >> 32, (full & 0xFFFFFFFF) * self.step])

@@ -14,7 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.texts import MARK, UPPER, kinds_of, lower_case_points, map_texts, text_chunks, with_fields
+from duecast.llm.texts import (
+    CHUNK_BYTES,
+    MARK,
+    UPPER,
+    kinds_of,
+    lower_case_points,
+    map_texts,
+    tally,
+    text_chunks,
+    with_fields,
+)
 from duecast.sources.metadata import collect_at_most
 
 UNDETERMINED = "und"
@@ -53,7 +63,7 @@ class Encoder:
     def _bundle(self, texts: Sequence[str]) -> np.ndarray:
         """The weighted sums of a few texts' n-gram vectors. Whole weights keep them exact in any order."""
         counted = [_count_grams(text) for text in texts]
-        known = np.unique_counts(np.concatenate([grams for grams, _ in counted])).values
+        known = tally([np.concatenate([grams for grams, _ in counted])])[0]
         weights = np.zeros((len(texts), len(known)), np.float32)
         for row, (grams, counts) in zip(weights, counted):
             row[np.searchsorted(known, grams)] = np.rint(4 * np.sqrt(counts))
@@ -76,9 +86,14 @@ def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     codes = lower_case_points(f" {text} ")
     kinds = kinds_of(codes)
     in_word = (kinds <= MARK) & (kinds.min() <= UPPER)
-    letters = np.where(in_word, codes, ord(" "))[in_word | np.append(True, in_word[:-1])].astype(np.int64)
-    n_grams = max(len(letters) - GRAM_LENGTH + 1, 0)
-    return np.unique_counts(sum(letters[place:][:n_grams] << (place * _CODE_BITS) for place in range(GRAM_LENGTH)))
+    letters = np.where(in_word, codes, ord(" "))[in_word | np.append(True, in_word[:-1])]
+
+    def grams_from(start: int) -> np.ndarray:
+        part = letters[start : start + CHUNK_BYTES + GRAM_LENGTH - 1].astype(np.int64)
+        n_grams = max(len(part) - GRAM_LENGTH + 1, 0)
+        return sum(part[place:][:n_grams] << (place * _CODE_BITS) for place in range(GRAM_LENGTH))
+
+    return tally(map(grams_from, range(0, len(letters), CHUNK_BYTES)))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from duecast.llm.texts import (
     lists_of,
     map_texts,
     runs_of,
+    slices,
     with_fields,
 )
 
@@ -37,9 +38,8 @@ class Lines(NamedTuple):
     per_text: np.ndarray
 
 
-def describe_lines(texts: list[str]) -> Lines:
-    """Measure every line: its mix of characters, its repetition, its length and how it begins and ends."""
-    codes = code_points("\n".join(texts) + "\n")
+def _measure(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shapes and lengths of lines that each end in a line break."""
     kinds, breaks = kinds_of(codes), np.flatnonzero(codes == ord("\n"))
     n_lines, lengths = len(breaks), np.diff(breaks, prepend=-1) - 1
     line_at = np.repeat(np.arange(n_lines), lengths + 1)
@@ -63,7 +63,13 @@ def describe_lines(texts: list[str]) -> Lines:
         np.bincount(line[last], kinds[ends[last] - 1] == STOP, n_lines),
     ]
     shapes = np.column_stack([shares, np.sqrt(shares), *outline]).astype(np.float32)
-    return Lines(shapes, lengths * (n_words > 0), np.array([text.count("\n") + 1 for text in texts]))
+    return shapes, lengths * (n_words > 0)
+
+
+def describe_lines(texts: list[str]) -> Lines:
+    """Measure every line: its mix of characters, its repetition, its length and how it begins and ends."""
+    parts = [_measure(code_points(part)) for _, part in slices("\n".join(texts) + "\n", "\n")]
+    return Lines(*map(np.concatenate, zip(*parts)), np.array([text.count("\n") + 1 for text in texts]))
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 import pickle
 import unicodedata
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +103,25 @@ def text_chunks(encoded: pa.Array) -> Iterator[list[str]]:
         yield chunk
 
 
+def slices(text: str, separator: str) -> Iterator[tuple[int, str]]:
+    """Offsets and parts of a text, cut just after a separator. A usual chunk is one part, a long text several."""
+    start = 0
+    while start < len(text):
+        end = text.find(separator, start + 2 * CHUNK_BYTES) + 1 or len(text)
+        yield start, text[start:end]
+        start = end
+
+
+def tally(batches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in one or more batches, sorted, and their counts. Only one batch is held at a time."""
+    counted = [np.unique(batch, return_counts=True) for batch in batches]
+    if len(counted) == 1:
+        return counted[0]
+    values, counts = map(np.concatenate, zip(*counted))
+    distinct, which = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(which, counts)
+
+
 def map_texts(text: str, compute: Callable[[list[str]], Sequence], fields: str) -> Column:
     """A struct with the given `fields`, for which `compute` returns one sequence each from a list of texts.
 

@@ -5,6 +5,7 @@ One weight vector places a text on a scale, and ordered thresholds cut that scal
 """
 
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.fitting import labelled_sample, minimize, sigmoid
-from duecast.llm.texts import DIGIT, SpanHashes, kinds_of, lists_of, lower_case_points, map_texts, runs_of, with_fields
+from duecast.llm.texts import (
+    DIGIT,
+    SpanHashes,
+    kinds_of,
+    lists_of,
+    lower_case_points,
+    map_texts,
+    runs_of,
+    slices,
+    tally,
+    with_fields,
+)
 
 # The beginnings of a word are features too, so that what is learnt of one inflection carries over to the others.
 STEM_LENGTHS = (4, 5, 7)
@@ -42,15 +54,21 @@ class Features(NamedTuple):
 
 def word_features(texts: list[str]) -> Features:
     """Words and stems, hashed to 40 bits. A value is the square root of the feature's share of the text's words."""
-    codes = lower_case_points(" ".join(texts))
-    starts, ends = runs_of(kinds_of(codes) <= DIGIT)
-    n_words = np.diff(np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])), prepend=0)
-    owners, hashes = np.repeat(np.arange(len(texts), dtype=np.uint64) << 40, n_words), SpanHashes(codes)
-    cells = [owners | hashes(starts, ends) >> 24]
-    for length in STEM_LENGTHS:
-        long = np.flatnonzero(ends - starts >= length)
-        cells.append(owners[long] | ~hashes(starts[long], starts[long] + length) >> 24)
-    cells, counts = np.unique(np.concatenate(cells).view(np.int64), return_counts=True)
+    text_ends, n_words = np.cumsum([len(text) + 1 for text in texts]), np.zeros(len(texts))
+
+    def occurrences(offset: int, part: str) -> np.ndarray:
+        codes = lower_case_points(part)
+        starts, ends = runs_of(kinds_of(codes) <= DIGIT)
+        per_text = np.diff(np.searchsorted(starts, text_ends - offset), prepend=0)
+        n_words[:] += per_text
+        owners, hashes = np.repeat(np.arange(len(texts), dtype=np.uint64) << 40, per_text), SpanHashes(codes)
+        found = [owners | hashes(starts, ends) >> 24]
+        for length in STEM_LENGTHS:
+            long = np.flatnonzero(ends - starts >= length)
+            found.append(owners[long] | ~hashes(starts[long], starts[long] + length) >> 24)
+        return np.concatenate(found).view(np.int64)
+
+    cells, counts = tally(starmap(occurrences, slices(" ".join(texts) + " ", " ")))
     rows = cells >> 40
     return Features(rows, cells & ((1 << 40) - 1), np.sqrt(counts / np.maximum(n_words, MIN_WORDS)[rows]))
 
