@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from duecast.llm.texts import broadcast_with_code, lists_of, map_texts, with_fields
 
@@ -35,6 +36,8 @@ _INDENT = re.compile(f"[{_WHITE}]*")
 # Splitting into pieces looks at no more than this many characters, as in "'ll".
 _CONTEXT = 4
 _STEM = 6
+# A text on which a tokenizer shows whether any of its tokens reach across what are taken for words here.
+_PROBE = "It's 12345 O'CLOCK, we'll go.\n\n  (Really)!\r\n\tnaïve foo-bar foo.com; a/b 中文。\n"
 
 
 class _Memo(dict):
@@ -110,25 +113,38 @@ class Merges:
         return Table(symbols, last, going_on, ended)
 
 
+def _is_plain_bpe(definition: dict) -> bool:
+    """Whether a tokenizer always merges bytes in order of rank, and its special tokens stand out from words."""
+    model = definition["model"]
+    return (
+        model["type"] == "BPE"
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and "ByteLevel" in json.dumps(definition["pre_tokenizer"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in definition["added_tokens"])
+    )
+
+
 class PrefixCounter:
     """Counts tokens as a `tokenizers` file defines them. That library only normalises and splits the text."""
 
     def __init__(self, path: str):
         definition = json.loads(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8"))
-        model, splitting = definition["model"], json.dumps(definition["pre_tokenizer"])
-        specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-        unusual = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        unusual |= not all(re.fullmatch(r"[<\[]\S+", special) for special in specials)
-        if model["type"] != "BPE" or unusual or "ByteLevel" not in splitting or '"add_prefix_space": true' in splitting:
+        if not _is_plain_bpe(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        tokenizer = Tokenizer.from_str(json.dumps(definition))
-        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        tokenizer = Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
+        model, self.normalizer, self.splitter = definition["model"], tokenizer.normalizer, tokenizer.pre_tokenizer
+        specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
         self.merges = Merges(list(model["vocab"]), pairs, model.get("end_of_word_suffix") or "")
         self._words, self._stems = _Memo(self._word_steps, 680_000), _Memo(partial(self.merges.extend, Table()))
         self._pieces, self._letters, self._spellings = map(_Memo, (self._piece_counts, self._normal, self._spelling))
 
+        expected = [len(tokenizer.encode(_PROBE[:n], add_special_tokens=False)) for n in range(len(_PROBE) + 1)]
+        if self.prefix_counts(_PROBE).tolist() != expected:
+            raise ValueError(f"{path} has tokens that reach from one word into the next")
+
     def prefix_counts(self, text: str) -> np.ndarray:
         """The number of tokens in the first 0, 1, ..., all characters of a text."""
         steps = b"\0" + b"".join(map(self._words.__getitem__, _WORD.findall(text)))

@@ -86,6 +86,14 @@ def test_another_kind_of_tokenizer_is_refused(tmp_path):
         PrefixCounter(str(tmp_path / "pieces.json"))
 
 
+def test_a_tokenizer_whose_words_depend_on_each_other_is_refused(tmp_path):
+    definition = json.loads(library(BYTES).to_str())
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "spaced.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="from one word into the next"):
+        PrefixCounter(str(tmp_path / "spaced.json"))
+
+
 def test_the_query_counts_like_the_library(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(medium_dir, "documents")}
     rows = in_order(queries.token_counts(spark, medium_dir))
