@@ -19,8 +19,9 @@ MAX_SOURCES = 250_000
 
 
 def word_count(text: Column | str) -> Column:
-    """The number of stretches between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    """The number of stretches between ASCII white space; 0 for null. No list of the words is ever built."""
+    one_mark_per_word = F.regexp_replace(F.concat(F.lit("first "), text), r"\S+\s*", "x")
+    return F.coalesce(F.octet_length(one_mark_per_word) - 1, F.lit(0)).cast("bigint")
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:

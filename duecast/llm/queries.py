@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duecast.llm.chat import rotate_perspectives
 from duecast.llm.decontamination import find_leaks
 from duecast.llm.language import fit_profiles, identify_language
-from duecast.llm.mixing import plan_mix
+from duecast.llm.mixing import plan_mix, word_count
 from duecast.llm.quality import fit_quality, score_quality
 from duecast.llm.search import quantized, top_k
 from duecast.llm.simhash import near_duplicate_groups
@@ -14,6 +14,7 @@ from duecast.llm.tokens import count_tokens
 from duecast.llm.toxicity import fit_severity, grade_toxicity
 from duecast.operators.joins import lookup
 from duecast.sources.lake import Lake
+from duecast.sources.scratch import checkpointed
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
@@ -54,7 +55,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, whose sources weigh 5, 2 and 1 in turn."""
-    planned = plan_mix(Lake(spark, data_dir)["documents"], SOURCE_WEIGHTS)
+    sized = Lake(spark, data_dir)["documents"].select("doc_id", "source", word_count("text").alias("size"))
+    planned = plan_mix(checkpointed(sized), SOURCE_WEIGHTS, size=F.col("size"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "inclusion")
 
 
