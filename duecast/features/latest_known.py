@@ -37,4 +37,4 @@ def with_latest_activity(loan_days: DataFrame, messages: DataFrame, ledger: Data
         entries.selectExpr(*_USER_DAY, "entry_at AS last_txn_at", "amount AS last_txn_amount"),
     ]
     known = join_as_of(loan_days.select(*_USER_DAY).dropna().distinct(), histories, *_USER_DAY)
-    return join_salted(loan_days, known, crowded_keys(loan_days.select(*_USER_DAY)), ["loan_id"])
+    return join_salted(loan_days, known, _USER_DAY, crowded_keys(loan_days, _USER_DAY), ["loan_id"])

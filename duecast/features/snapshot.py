@@ -140,14 +140,14 @@ def build_snapshot(
         (build.calls, LOAN_DAY, ("was_called", "disposition")),
     )
     needed = [partial(build.packed, make, key) for make, key, offered in offers if set(offered) & set(columns)]
-    crowded, *parts = together(lake.spark, lambda: crowded_keys(loans.select(*_USER_DAY)), *needed)
+    crowded, *parts = together(lake.spark, lambda: crowded_keys(loans, _USER_DAY), *needed)
 
     of_loans = [part for part in parts if "loan_id" in part.columns]
     snapshot = reduce(lambda left, right: left.join(right, list(LOAN_DAY), "left"), of_loans, loans)
     if of_borrowers := [part for part in parts if "loan_id" not in part.columns]:
         # These are unique by their key, so only the one join that meets the loans can be skewed.
         borrowers = reduce(lambda left, right: left.join(right, list(_USER_DAY)), of_borrowers)
-        snapshot = join_salted(snapshot, borrowers, crowded, ["loan_id"])
+        snapshot = join_salted(snapshot, borrowers, _USER_DAY, crowded, ["loan_id"])
     snapshot = snapshot.select(*[name if name in ID_COLUMNS else f"{name}.*" for name in snapshot.columns])
     require_columns(snapshot, columns, "The snapshot")
     return snapshot.selectExpr(*map(quoted, columns))

@@ -55,8 +55,7 @@ def with_level_values(
         known = levels.where(F.col("feature") == feature).selectExpr("level AS _level", f"{value} AS _value")
         encoded = encoded.withColumn("_level", category(feature))
         if feature in large:
-            crowded = crowded_keys(rows.select(category(feature).alias("_level")))
-            encoded = join_salted(encoded, known, crowded, spread_by)
+            encoded = join_salted(encoded, known, ["_level"], crowded_keys(rows, [category(feature)]), spread_by)
         else:
             encoded = encoded.join(F.broadcast(known), "_level", "left")
         found = F.coalesce("_value", F.lit(default))

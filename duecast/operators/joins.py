@@ -126,25 +126,27 @@ def attach(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     return join_splitting_hot_keys(rows, dimension, key, how)
 
 
-def crowded_keys(keys: DataFrame) -> DataFrame:
-    """The rows of `keys` that occur most often, with the number of `_salts` to spread each over.
+def crowded_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The hashes of the most frequent keys, with the number of salts to spread each over.
 
     A key that isn't among them has few rows, or less than `1 / MAX_CROWDED_KEYS` of all.
     """
-    counted = keys.groupBy(*keys.columns).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     heaviest = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_CROWDED_KEYS)
     return checkpointed(heaviest.withColumn("_salts", F.least("_salts", F.lit(MAX_SALTS))))
 
 
-def join_salted(rows: DataFrame, dimension: DataFrame, crowded: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def join_salted(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
     """A left join to a large table with one row per key, which is balanced whatever the session's settings.
 
     The rows of each of the `crowded_keys`, null included, are dealt over its salts by a hash of `spread_by`, and its
     dimension row is copied to each salt.
     """
-    keys = [name for name in crowded.columns if name != "_salts"]
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    left, right = (side.join(F.broadcast(crowded), hashed == F.col("_key"), "left") for side in (rows, dimension))
     n_salts = F.coalesce("_salts", F.lit(1))
-    left, right = (join_on_groups(side, F.broadcast(crowded), keys) for side in (rows, dimension))
     left = left.withColumn("_salts", F.pmod(F.xxhash64(*map(as_column, spread_by)), n_salts))
     right = right.withColumn("_salts", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     added = [name for name in dimension.columns if name not in keys]
