@@ -109,16 +109,19 @@ class Database:
     ) -> DataFrame:
         """The rows dated in `[start, end)`, under lower-case names.
 
-        The database does the filtering, and the window is fetched in parallel by ranges of the integer
-        column `split_by`.
+        The database does the filtering, and the window is fetched in parallel by the remainders of the integer
+        column `split_by`. Unlike ranges, those stay even when ids come in clusters or one lies far out.
         """
         day_type = lower_case_names(self._reader(spark, table).load()).schema[day.lower()].dataType
         dated, key = _identifier(day), _identifier(split_by)
-        window = f"FROM {table} WHERE {dated} >= {_midnight(start, day_type)} AND {dated} < {_midnight(end, day_type)}"
-        low, high = self._reader(spark, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi {window}) w").load().first()
-        ranges = {"lowerBound": low or 0, "upperBound": high or 0, "numPartitions": self.connections}
-        rows = self._reader(spark, f"(SELECT * {window}) w").options(partitionColumn=key, **ranges).load()
-        return lower_case_names(rows)
+        window = f"{dated} >= {_midnight(start, day_type)} AND {dated} < {_midnight(end, day_type)}"
+        remainder = f"ABS({{fn MOD(COALESCE({key}, 0), {self.connections})}})"
+        shares = [f"{window} AND {remainder} = {number}" for number in range(self.connections)]
+        return lower_case_names(spark.read.jdbc(self.url, table, predicates=shares, properties=self._read_options))
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": str(BATCH_ROWS), "preferTimestampNTZ": "true"} | dict(self.options)
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
@@ -163,5 +166,4 @@ class Database:
         rows.write.format("jdbc").options(**(options | dict(self.options))).save(mode="overwrite")
 
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        options = {"url": self.url, "dbtable": table, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
-        return spark.read.format("jdbc").options(**(options | dict(self.options)))
+        return spark.read.format("jdbc").options(url=self.url, dbtable=table, **self._read_options)
