@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, location = locate(spark, folder)
