@@ -4,9 +4,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import attach
+from duecast.operators.joins import fits_broadcast, join_splitting_hot_keys
 from duecast.sources.scratch import checkpointed
 
+PASSES_PER_ORDER = 3
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each item's smallest connected item, the same after linking each `left` item to its `right` one."""
@@ -18,24 +20,33 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _follow(rows: DataFrame, column: str, labels: DataFrame, small: bool) -> DataFrame:
+    """Replace each node in a column by its label, if it has one."""
+    labels = labels.toDF(column, "_next")
+    joined = rows.join(F.broadcast(labels), column, "left") if small else join_splitting_hot_keys(rows, labels, column)
+    return joined.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each end of the links (`a`, `b`): `node`, and a `label` that just the nodes of its component share.
 
-    In every pass each node joins the neighbour, or itself, that comes first in a new pseudo-random order, and the
-    links between the resulting groups form the next graph. That shrinks by a steady factor, so even a long chain
-    takes a logarithmic number of passes. No node's neighbours are ever gathered in one place.
+    In every pass each node joins the first of its neighbours and itself, and the links between the resulting groups
+    form the next graph. A few passes by one order finish stars and other compact groups. The order is then shuffled, so
+    that even a long chain shrinks by a steady factor. No node's neighbours are ever gathered in one place.
     """
-    links, passes = checkpointed(links.where("a != b").select("a", "b")), []
-    while not links.isEmpty():
+    links, passes, small = checkpointed(links.where("a != b").select("a", "b")), [], False
+    while links.count():
+        n_shuffles = len(passes) // PASSES_PER_ORDER
+        order = F.xxhash64(F.lit(n_shuffles), "near") if n_shuffles else "near"
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-        first = F.min_by("near", F.xxhash64(F.lit(len(passes)), "near"))
-        groups = checkpointed(ends.groupBy("node").agg(first.alias("label")))
-        passes.append(groups)
-        relabelled = attach(attach(links, groups.toDF("a", "x"), "a"), groups.toDF("b", "y"), "b")
-        links = checkpointed(relabelled.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
-
-    labels = passes.pop() if passes else links.toDF("node", "label")
-    for groups in reversed(passes):
-        followed = attach(groups, labels.toDF("label", "later"), "label")
-        labels = checkpointed(followed.selectExpr("node", "coalesce(later, label) AS label"))
+        groups = checkpointed(ends.groupBy("node").agg(F.min_by("near", order).alias("label")))
+        # The graph only shrinks, so once it is small it needn't be measured again.
+        small = small or fits_broadcast(groups)
+        passes.append((groups, small))
+        merged = _follow(_follow(links, "a", groups, small), "b", groups, small).where("a != b")
+        links = checkpointed(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+    labels, small = passes.pop() if passes else (links.toDF("node", "label"), True)
+    for groups, was_small in reversed(passes):
+        labels, small = checkpointed(_follow(groups, "label", labels, small)), was_small
     return labels
