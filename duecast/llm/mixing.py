@@ -20,10 +20,21 @@ MAX_SOURCES = 250_000
 
 def word_count(text: Column | str) -> Column:
     """The number of stretches between ASCII white space; 0 for null. No list of the words is ever built."""
+    # The extra first word takes up any leading white space.
     one_mark_per_word = F.regexp_replace(F.concat(F.lit("first "), text), r"\S+\s*", "x")
     return F.coalesce(F.octet_length(one_mark_per_word) - 1, F.lit(0)).cast("bigint")
 
 
+def _facts(size: Column, preference: Column | None, hashed: Column) -> Column:
+    """All that the mix knows of a document: its `size`, its `preference`, and a `draw` strictly between 0 and 1."""
+    liking = size / (size + 100) if preference is None else F.nanvl(preference.cast("double"), F.lit(0.0))
+    return F.struct(
+        size.alias("size"),
+        F.least(F.greatest(liking, F.lit(0.0)), F.lit(1.0)).alias("preference"),
+        ((F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52).alias("draw"),
+    )
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     """The weight of a row in the table of sources."""
     if isinstance(weights, Mapping):
@@ -41,16 +52,18 @@ def _targets(facts: DataFrame, weight: Column, share: float, max_copies: int) ->
     them, each suggests the level that would hold if just those before it were full. The highest suggestion is right.
     """
     liked = F.sum((F.col("preference") * F.col("size")).cast("decimal(28, 6)")).cast("double")
-    sources = checkpointed(facts.groupBy("source").agg(
+    totals = facts.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.count("*").alias("n_docs"),
         F.coalesce(F.try_divide(liked, F.sum("size")), F.lit(0.0)).alias("mean_preference"),
-    ))
+    )
+    sources = checkpointed(totals)
     if sources.count() > MAX_SOURCES:
         raise ValueError(f"A mix has at most {MAX_SOURCES} sources; group them more coarsely")
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    full = F.coalesce(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    open_weight = F.sum("weight").over(Window.orderBy(F.try_divide("cap", "weight").desc_nulls_first(), F.desc("source")))
+    full_at = F.try_divide("cap", "weight")
+    earlier = Window.orderBy(full_at.asc_nulls_last(), "source").rowsBetween(Window.unboundedPreceding, -1)
+    full = F.coalesce(F.sum("cap").over(earlier), F.lit(0))
+    open_weight = F.sum("weight").over(Window.orderBy(full_at.desc_nulls_first(), F.desc("source")))
     everything = Window.partitionBy()
     return (
         sources.withColumns({"weight": weight, "cap": F.col("source_size") * max_copies})
@@ -143,12 +156,8 @@ def plan_mix(
         raise ValueError("Give at least one weight, no negative weight or share, and max_copies of at least 1")
     doc, name, found = unused_name(), unused_name(), unused_name()
     measure = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    liking = F.col(doc) / (F.col(doc) + 100) if preference is None else F.nanvl(preference.cast("double"), F.lit(0.0))
-    described = docs.withColumns({doc: measure, name: F.col(source).cast("string")}).withColumn(doc, F.struct(
-        F.col(doc).alias("size"),
-        F.least(F.greatest(liking, F.lit(0.0)), F.lit(1.0)).alias("preference"),
-        ((F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + 0.5) / 2.0**52).alias("draw"),
-    ))
+    measured = docs.withColumns({doc: measure, name: F.col(source).cast("string")})
+    described = measured.withColumn(doc, _facts(F.col(doc), preference, F.xxhash64(key, F.lit(seed))))
 
     facts = checkpointed(described.select(F.col(name).alias("source"), f"{doc}.*"))
     targets = checkpointed(_targets(facts, _weight(weights), share, max_copies))
@@ -169,6 +178,6 @@ def plan_mix(
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of `plan_mix` once per copy, numbered from 1 in `copy`, and not at all if it has none."""
+    """The mix itself: each row of `plan_mix` once per copy, numbered from 1 in `copy`, or else not at all."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
     return planned.withColumn("copy", F.explode(numbers))

@@ -206,7 +206,7 @@ def fit_quality(
     return fit_chains(shapes, good, _first_lines(per_chain), penalty)
 
 
-def _verdict(model: LineModel, cut_off: float, text: str) -> Column:
+def _scores(model: LineModel, cut_off: float, text: str) -> Column:
     def judge(texts: list[str]) -> list:
         scores, marginals, per_text = model.judge(texts)
         return [scores, (scores >= cut_off).astype(np.int32), lists_of(marginals, per_text)]
@@ -220,9 +220,9 @@ def score_quality(docs: DataFrame, model: LineModel, *, cut_off: float = 0.3, te
     `line_scores` holds every line's chance of being good, however long the text is. Null, empty and blank texts
     score 0. Every row stays, repeated ones too, and the new columns replace columns of the same names.
     """
-    return with_fields(docs, _verdict(model, cut_off, text))
+    return with_fields(docs, _scores(model, cut_off, text))
 
 
 def keep_good(docs: DataFrame, model: LineModel, *, cut_off: float = 0.3, text: str = "text") -> DataFrame:
     """The rows that `score_quality` predicts to be good, with all their columns unchanged."""
-    return docs.where(_verdict(model, cut_off, text)["predicted"] == 1)
+    return docs.where(_scores(model, cut_off, text)["predicted"] == 1)

@@ -197,19 +197,19 @@ def drop_near_duplicates(
     The smallest key stays, and null keys come last. Of rows that share a key, the one whose text has the least hash
     stays; of rows that share the text as well, any one.
     """
-    name, verdict = unused_name(), unused_name()
+    name, stays = unused_name(), unused_name()
     named = docs.withColumn(name, F.concat_ws(":", F.xxhash64(text), F.col(key)))
     member = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col(name).alias("name"))
     prints = checkpointed(named.select(member.alias("member"), _fingerprint_of(text, shingle_words).alias("bits")))
     exceptions = checkpointed(
         _with_leaders(prints, radius, max_bucket)
-        .groupBy(F.col("member.name").alias(name), F.expr("member.name = leader.name").alias(verdict))
+        .groupBy(F.col("member.name").alias(name), F.expr("member.name = leader.name").alias(stays))
         .count()
-        .where(~F.col(verdict) | (F.col("count") > 1))
+        .where(~F.col(stays) | (F.col("count") > 1))
         .drop("count")
     )
     marked = attach(named, exceptions, name)
-    kept = marked.where(F.col(verdict).isNull())
-    if not exceptions.where(F.col(verdict)).isEmpty():
-        kept = kept.union(marked.where(F.col(verdict)).dropDuplicates([name]))
-    return kept.drop(name, verdict)
+    kept = marked.where(F.col(stays).isNull())
+    if not exceptions.where(F.col(stays)).isEmpty():
+        kept = kept.union(marked.where(F.col(stays)).dropDuplicates([name]))
+    return kept.drop(name, stays)
