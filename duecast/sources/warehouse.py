@@ -80,14 +80,16 @@ class Table:
 
         The outcome is first written to a folder beside the table, and noted there. If the job is stopped
         while the table's files are being exchanged, the next write finishes the exchange before it reads
-        anything, so no stored row is lost. `batch` is read more than once and should be cheap to read.
+        anything, so no stored row is lost. Where no stored row is at stake, as with a batch of new days, the outcome
+        is written just once. `batch` is read more than once and should be cheap to read.
         """
         self.recover()
-        if not self.exists():
-            self._overwrite(combine(self._rows_near(batch)))
+        stored = self._rows_near(batch) if self.exists() else None
+        if stored is None:
+            self._overwrite(combine(self._no_rows(self.schema or batch.schema)))
             return
         with temporary_folder(self.spark, "merge", inside=self.root) as folder:
-            merged = staged(combine(self._rows_near(batch)), f"{folder}/rows")
+            merged = staged(combine(stored), f"{folder}/rows")
             files.write_note(self.spark, self._merge_note, folder.rpartition("/")[2])
             self._overwrite(merged)
             self._forget_merge()
@@ -115,9 +117,9 @@ class Table:
         if files.read_note(self.spark, self._merge_note):
             files.write_note(self.spark, self._merge_note, "")
 
-    def _rows_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that merging `batch` rewrites."""
-        return self.read() if self.exists() else self._no_rows(self.schema or batch.schema)
+    def _rows_near(self, batch: DataFrame) -> DataFrame | None:
+        """The stored rows that merging `batch` rewrites, unless it rewrites none."""
+        return self.read()
 
     def _overwrite(self, rows: DataFrame) -> None:
         rows = self._conformed(rows)
@@ -223,10 +225,9 @@ class DatedTable(Table):
             raise FileNotFoundError(f"Table {self.name} has not been written to {self.path}")
         return StructType.fromJson(json.loads(note))
 
-    def _rows_near(self, batch: DataFrame) -> DataFrame:
-        if not self.exists():
-            return self._no_rows(self.schema or batch.schema)
-        return self.read_days(distinct_days(batch, self.day))
+    def _rows_near(self, batch: DataFrame) -> DataFrame | None:
+        touched = set(distinct_days(batch, self.day)) & set(self.days())
+        return self._read_folders([self._folder(day) for day in sorted(touched)]) if touched else None
 
     def _overwrite(self, rows: DataFrame) -> None:
         overwrite_partitions(self._by_day(rows), self.day, self.path)
