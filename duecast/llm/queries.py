@@ -10,6 +10,7 @@ from duecast.llm.mixing import plan_mix, word_count
 from duecast.llm.quality import fit_quality, score_quality
 from duecast.llm.search import quantized, top_k
 from duecast.llm.simhash import near_duplicate_groups
+from duecast.llm.texts import over_all_cores
 from duecast.llm.tokens import count_tokens
 from duecast.llm.toxicity import fit_severity, grade_toxicity
 from duecast.operators.joins import lookup
@@ -25,18 +26,20 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def _texts(lake: Lake) -> DataFrame:
+    return over_all_cores(lake["documents"].select("doc_id", "text"))
+
+
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 (clean) to 3, learnt from the yes-or-no toxicity labels."""
     lake = Lake(spark, data_dir)
-    docs = lake["documents"].select("doc_id", "text")
-    return grade_toxicity(docs, fit_severity(docs, lake["labels"], flag_grades=3)).drop("text")
+    return grade_toxicity(_texts(lake), fit_severity(lake["documents"], lake["labels"], flag_grades=3)).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality and number of bad lines. The labels of a fifth are held out, to test the scores on."""
     lake, held_out = Lake(spark, data_dir), in_fold(0, 5)
-    docs = lake["documents"].select("doc_id", "text")
-    return score_quality(docs, fit_quality(docs, lake["labels"].where(~held_out))).select(
+    return score_quality(_texts(lake), fit_quality(lake["documents"], lake["labels"].where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -62,13 +65,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group under links of two bits or fewer."""
-    return near_duplicate_groups(Lake(spark, data_dir)["documents"], shingle_words=3, radius=2)
+    return near_duplicate_groups(_texts(Lake(spark, data_dir)), shingle_words=3, radius=2)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the documents is held out, to test the predictions on."""
-    docs, held_out = Lake(spark, data_dir)["documents"], in_fold(2, 4)
-    identified = identify_language(docs, fit_profiles(docs.where(~held_out)))
+    lake, held_out = Lake(spark, data_dir), in_fold(2, 4)
+    identified = identify_language(_texts(lake), fit_profiles(lake["documents"].where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -80,15 +83,15 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and how much of it fits into 2,048 tokens."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    counted = count_tokens(Lake(spark, data_dir)["documents"], TOKENIZER, limit=2048)
+    counted = count_tokens(_texts(Lake(spark, data_dir)), TOKENIZER, limit=2048)
     return counted.select("doc_id", n_bytes, "n_tokens", "over_limit", "fit_chars", "fit_tokens")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds passages of the benchmark, and of which items and where."""
     lake = Lake(spark, data_dir)
-    docs, leak = lake["documents"], F.struct("start", "end", "item_id", "n_windows", "edits")
-    leaks = find_leaks(docs, lake["benchmark"]).groupBy("doc_id").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    return lookup(docs.select("doc_id"), leaks, ["doc_id"]).selectExpr(
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "n_windows", "edits")))
+    leaks = find_leaks(_texts(lake), lake["benchmark"]).groupBy("doc_id").agg(in_order.alias("leaks"))
+    return lookup(lake["documents"].select("doc_id"), leaks, ["doc_id"]).selectExpr(
         "doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks"
     )

@@ -4,6 +4,7 @@ import pickle
 import unicodedata
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from duecast.sources import files
+
 CHUNK_BYTES = 256 * 1024
+ROW_GROUP_BYTES = 128 << 20
 
 # Kinds of characters. Letters come first, then the other kinds that words are made of.
 LOWER, UPPER, MARK, DIGIT, SPACE, STOP, PAUSE, SYMBOL = range(8)
@@ -140,6 +144,14 @@ def map_texts(text: str, compute: Callable[[list[str]], Sequence], fields: str)
     return F.arrow_udf(apply, schema).asNondeterministic()(F.col(text).cast("string").cast("binary"))
 
 
+def over_all_cores(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal out a table that is one small file, and so would be left to one task. Any other stays as it is."""
+    spark, paths = docs.sparkSession, docs.inputFiles()
+    if len(paths) == 1 and files.size_of(spark, unquote(paths[0])) <= ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, key)
+    return docs
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, which executors then needn't have installed."""
 

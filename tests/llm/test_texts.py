@@ -1,4 +1,4 @@
-"""Long texts are worked through in slices, which changes no result."""
+"""Long texts are worked through in slices and small tables on all cores, which changes no result."""
 
 import numpy as np
 import pytest
@@ -6,7 +6,7 @@ import pytest
 from duecast.llm import language, texts
 from duecast.llm.quality import describe_lines
 from duecast.llm.toxicity import word_features
-from tests.llm.samples import junk, prose
+from tests.llm.samples import documents, junk, prose, write_lake
 
 SAMPLES = [prose(1, 300), "", "x" * 500, junk(2, 200), "\n\n", "İstanbul ΟΔΟΣ", prose(3, 5, "cc")]
 
@@ -28,3 +28,11 @@ def test_a_stretch_has_the_same_hash_wherever_it_stands():
 def test_lower_case_keeps_one_code_point_per_character():
     everything = "".join(chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000)
     assert len(texts.lower_case_points(everything)) == len(everything)
+
+
+def test_only_a_table_of_one_small_file_is_dealt_out(spark, tmp_path):
+    docs = documents(spark, SAMPLES)
+    folder = write_lake(tmp_path / "a folder", one=docs, other=docs)
+    one, both = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("one", "*"))
+    assert texts.over_all_cores(one) is not one and texts.over_all_cores(both) is both
+    assert sorted(texts.over_all_cores(one).collect()) == sorted(one.collect())
