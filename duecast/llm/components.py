@@ -1,11 +1,14 @@
 """Connected components: of a table of links across the cluster, and of a few links inside one task."""
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.operators.joins import fits_broadcast, join_splitting_hot_keys
-from duecast.sources.scratch import checkpointed
+from duecast.sources.scratch import checkpointed, staged, temporary_folder
 
 PASSES_PER_ORDER = 3
 
@@ -27,25 +30,34 @@ def _follow(rows: DataFrame, column: str, labels: DataFrame, small: bool) -> Dat
     return joined.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each end of the links (`a`, `b`): `node`, and a `label` that just the nodes of its component share.
-
-    In every pass each node joins the first of its neighbours and itself, and the links between the resulting groups
-    form the next graph. A few passes by one order finish stars and other compact groups. The order is then shuffled, so
-    that even a long chain shrinks by a steady factor. No node's neighbours are ever gathered in one place.
-    """
-    links, passes, small = checkpointed(links.where("a != b").select("a", "b")), [], False
-    while links.count():
-        n_shuffles = len(passes) // PASSES_PER_ORDER
+def _contractions(links: DataFrame, folder: str) -> Iterator[tuple[DataFrame, bool]]:
+    """Pass by pass, the group that each node joins, and whether that table is small enough to broadcast."""
+    small = False
+    for number in count():
+        if not links.count():
+            return
+        n_shuffles = number // PASSES_PER_ORDER
         order = F.xxhash64(F.lit(n_shuffles), "near") if n_shuffles else "near"
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         groups = checkpointed(ends.groupBy("node").agg(F.min_by("near", order).alias("label")))
         # The graph only shrinks, so once it is small it needn't be measured again.
         small = small or fits_broadcast(groups)
-        passes.append((groups, small))
+        yield groups, small
         merged = _follow(_follow(links, "a", groups, small), "b", groups, small).where("a != b")
-        links = checkpointed(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        # A checkpoint would keep Spark's estimate of the joins' size, whose digits then triple with every pass.
+        links = staged(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), f"{folder}/{number}")
 
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each end of the links (`a`, `b`): `node`, and a `label` that just the nodes of its component share.
+
+    In every pass each node joins the first of its neighbours and itself, and the links between the resulting groups
+    form the next graph. A few passes by one order finish stars and other compact groups. The order is then shuffled, so
+    that even a long chain shrinks by a steady factor. No node's neighbours are ever gathered in one place.
+    """
+    links = checkpointed(links.where("a != b").select("a", "b"))
+    with temporary_folder(links.sparkSession, "components") as folder:
+        passes = list(_contractions(links, folder))
     labels, small = passes.pop() if passes else (links.toDF("node", "label"), True)
     for groups, was_small in reversed(passes):
         labels, small = checkpointed(_follow(groups, "label", labels, small)), was_small
