@@ -56,6 +56,17 @@ def measured_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    """The non-null values that may hold more than `HOT_SHARE` of the rows: at most `1 / HOT_SHARE`, from one pass."""
+    frequent = rows.select(value.alias("value")).freqItems(["value"], HOT_SHARE).first()[0]
+    return [item for item in frequent if item is not None]
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of keys in the types that they have in `rows`, so that both sides of a join agree on it."""
+    return F.xxhash64(*[as_column(key).cast(rows.select(as_column(key)).schema[0].dataType) for key in keys])
+
+
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in the one stored, distinct column of `keys`. A hot key's rows are never shuffled."""
     (key,) = keys.columns
@@ -78,13 +89,20 @@ def join_on_groups(
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to every row the columns of its group's row in `summary`, or nulls if it has none.
 
-    Without keys the summary is a single row, and its values become constants.
+    A summary that is measured to be small is broadcast. Of a larger one only the hot groups are, so their rows are
+    never shuffled. Without keys the summary is a single row, and its values become constants.
     """
     if not keys:
         found = collect_at_most(summary, 1, "A summary without keys")
         values = found[0] if found else [None] * len(summary.columns)
         return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(summary.schema, values)})
-    return join_on_groups(rows, measured_side(summary), keys)
+    summary = checkpointed(summary)
+    if fits_broadcast(summary):
+        return join_on_groups(rows, F.broadcast(summary), keys)
+    group = _key_hash(rows, keys)
+    is_hot = group.isin(_hot_values(rows, group))
+    hot = join_on_groups(rows.where(is_hot), F.broadcast(summary.where(is_hot)), keys)
+    return hot.union(join_on_groups(rows.where(~is_hot), summary, keys))
 
 
 def join_as_of(days: DataFrame, histories: Sequence[DataFrame], key: str, day: str, same_day: bool = True) -> DataFrame:
@@ -110,8 +128,7 @@ def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str, how
     One pass finds the keys that may hold more than `HOT_SHARE` of the rows, at most `1 / HOT_SHARE` of them.
     Their few dimension rows are broadcast, and only the other keys' rows are shuffled.
     """
-    hot_keys = [value for value in rows.freqItems([key], HOT_SHARE).first()[0] if value is not None]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_values(rows, F.col(key)))
     hot = rows.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
     return hot.union(rows.where(~is_hot).join(dimension, key, how))
 
@@ -144,7 +161,7 @@ def join_salted(
     The rows of each of the `crowded_keys`, null included, are dealt over its salts by a hash of `spread_by`, and its
     dimension row is copied to each salt.
     """
-    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hashed = _key_hash(rows, keys)
     left, right = (side.join(F.broadcast(crowded), hashed == F.col("_key"), "left") for side in (rows, dimension))
     n_salts = F.coalesce("_salts", F.lit(1))
     left = left.withColumn("_salts", F.pmod(F.xxhash64(*map(as_column, spread_by)), n_salts))

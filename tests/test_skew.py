@@ -10,8 +10,10 @@ from duecast.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     fits_broadcast,
     join_as_of,
+    join_on_groups,
     join_splitting_hot_keys,
     lookup,
+    measured_side,
     narrowed,
 )
 from duecast.operators.ordering import running_totals, with_rank
@@ -72,7 +74,7 @@ def test_a_small_summary_is_broadcast(skewed):
     assert rows_of(joined.where("id IN (0, 3)"), "g", "count") == [(None, 4000), (50, 12_080)]
 
 
-def test_a_large_summary_is_shuffled_and_its_hot_key_split(spark, skewed):
+def test_a_large_measured_side_is_shuffled_and_its_hot_key_split(spark, skewed):
     as_if_large = {
         BROADCAST_LIMIT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,11 +82,24 @@ def test_a_large_summary_is_shuffled_and_its_hot_key_split(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, as_if_large):
-        joined = lookup(skewed, skewed.groupBy("g").count(), ["g"])
+        joined = join_on_groups(skewed, measured_side(skewed.groupBy("g").count()), ["g"])
         assert len(joined.collect()) == 24_000
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("keys", [["g"], ["g", "h"]])
+def test_a_lookup_in_a_large_summary_keeps_hot_and_null_groups_spread(spark, keys):
+    group = "CASE id % 3 WHEN 0 THEN 50 WHEN 1 THEN id % 5000 END AS g"
+    rows = spark.range(24_000, numPartitions=8).selectExpr("id", group, "IF(id % 2 = 0, 'even', NULL) AS h")
+    summary = rows.where("g IS NULL OR g < 4000").withColumn("g", F.col("g").cast("int")).groupBy(*keys).count()
+    expected = join_on_groups(rows, summary, keys)
+    with settings(spark, UNAIDED | {BROADCAST_LIMIT_SETTING: "0"}):
+        joined = lookup(rows, summary, keys)
+        assert largest_task_share(joined) < 0.12 < largest_task_share(expected)
+        assert_same_rows(joined, expected)
+        assert lookup(rows.limit(0), summary, keys).count() == 0
+
+
 def test_hot_and_null_keys_are_joined_without_a_shuffle(spark, skewed):
     dimension = spark.range(20, 200).selectExpr("id AS g", "-id AS value")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
