@@ -130,12 +130,13 @@ def fit_profiles(
 ) -> LanguageProfiles:
     """Bundle a prototype for every non-null language, of which there may be `MAX_LANGUAGES`.
 
-    A language with more rows than `texts_per_language` is sampled down to about that many, by a hash of the text.
-    Copies count once. Tasks add their vectors up as whole numbers, so the result is the same for any partitioning.
+    A language with more distinct texts than `texts_per_language` is sampled down to about that many, by a hash of the
+    text. Copies count once, so they never crowd other texts out of the sample. Tasks add their vectors up as whole
+    numbers, so the result is the same for any partitioning.
     """
     encoder = Encoder(dimensions, seed)
     known = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    sizes = known.where("lang IS NOT NULL").groupBy("lang").count()
+    sizes = known.dropna().groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = sorted(collect_at_most(sizes, MAX_LANGUAGES, "The list of languages"))
     names = F.lit([name for name, _ in sizes]).cast("array<string>")
     counts = F.lit([count for _, count in sizes]).cast("array<bigint>")

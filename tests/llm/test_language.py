@@ -77,6 +77,17 @@ def test_profiles_ignore_partitioning_and_copies(spark, training, profiles):
     np.testing.assert_array_equal(fit_profiles(training.union(copies).repartition(5)).prototypes, profiles.prototypes)
 
 
+def test_a_flood_of_copies_crowds_no_text_out_of_the_sample(spark, training, profiles):
+    copies = spark.range(200_000).select(F.lit(prose(0, 60, "cc")), F.lit("cc"))
+    flooded = fit_profiles(training.union(copies), texts_per_language=100)
+    assert flooded.languages == profiles.languages
+    np.testing.assert_array_equal(flooded.prototypes, profiles.prototypes)
+
+
+def test_a_language_with_only_null_texts_is_not_learnt(spark):
+    assert fit_profiles(labelled(spark, [(None, "blank"), (prose(1), "aa")])).languages == ("aa",)
+
+
 def test_sampling_a_common_language_keeps_a_rare_one(spark, training):
     profiles = fit_profiles(training.union(labelled(spark, [("ζωη φως νερο", "rare")])), texts_per_language=10)
     assert profiles.languages == (*SYLLABLES, "rare")
