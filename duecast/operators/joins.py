@@ -156,10 +156,10 @@ def crowded_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 def join_salted(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], crowded: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
-    """A left join to a large table with one row per key, which is balanced whatever the session's settings.
+    """A left join to a large table with few rows per key, which is balanced whatever the session's settings.
 
     The rows of each of the `crowded_keys`, null included, are dealt over its salts by a hash of `spread_by`, and its
-    dimension row is copied to each salt.
+    dimension rows are copied to each salt.
     """
     hashed = _key_hash(rows, keys)
     left, right = (side.join(F.broadcast(crowded), hashed == F.col("_key"), "left") for side in (rows, dimension))
