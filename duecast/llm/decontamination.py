@@ -26,7 +26,7 @@ from duecast.llm.texts import (
     map_texts,
     ranges,
 )
-from duecast.operators.joins import measured_side
+from duecast.operators.joins import crowded_keys, fits_broadcast, join_salted
 from duecast.sources.scratch import checkpointed, staged
 
 _CHARS_AT_ONCE = 1 << 19
@@ -192,6 +192,14 @@ def _matchers(windows: DataFrame, rule: MatchRule, windows_per_pass: int, text:
         yield _matcher(windows.where(F.pmod("digest", F.lit(n_shards)) == shard), rule, text)
 
 
+def _with_items(matches: DataFrame, items: DataFrame) -> DataFrame:
+    """Pair each match with the stored items that have its window. A window that many documents hold is salted."""
+    if fits_broadcast(items):
+        return matches.join(F.broadcast(items), "digest")
+    matches = checkpointed(matches)
+    return join_salted(matches, items, ["digest"], crowded_keys(matches, ["digest"]), ["document"])
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -216,10 +224,9 @@ def find_leaks(
         docs.select(F.col(key).alias("document"), matches.alias("matches"))
         for matches in _matchers(windows, rule, windows_per_pass, text)
     ]
+    found = reduce(DataFrame.union, scans).select("document", F.inline("matches"))
     return (
-        reduce(DataFrame.union, scans)
-        .select("document", F.inline("matches"))
-        .join(measured_side(windows.select("digest", "item_id")), "digest")
+        _with_items(found, windows.select("digest", "item_id"))
         .groupBy(F.col("document").alias(key), "item_id")
         .agg(
             F.count_distinct("digest").alias("n_windows"),

@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from duecast.llm import decontamination, queries
 from duecast.llm.decontamination import MatchRule, WindowIndex, drop_leaks, find_leaks, normal_form
+from duecast.operators.joins import join_salted
 from duecast.sources.metadata import small_frame
-from tests.helpers import plan_of, rows_of
-from tests.llm.samples import documents, in_order, prose, stored
+from tests.helpers import plan_of, rows_of, settings
+from tests.llm.samples import AS_IF_LARGE, documents, in_order, prose, stored
 
 
 def benchmark(spark, *items):
@@ -82,6 +84,24 @@ def test_null_short_long_and_repeated_rows_and_clashing_columns(spark, windows_p
     assert rows_of(clean) == [(*records[n], 1, 2) for n in (0, 1, 4)]
 
 
+def test_a_passage_in_most_documents_is_spread_over_tasks_when_the_benchmark_is_large(spark, monkeypatch):
+    common, rare, joins = "What colour is the made-up moon?", prose(1, 30), []
+    docs = documents(spark, [common] * 3000 + [rare, prose(2)])
+    items = benchmark(spark, (1, common), (2, common), (3, rare))
+    expected = rows_of(find_leaks(docs, items))
+
+    def watched(*arguments):
+        joins.append(join_salted(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "join_salted", watched)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert rows_of(find_leaks(docs, items)) == expected and len(expected) == 6001
+        (joined,) = joins
+        per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 def test_an_empty_side_has_no_leaks(spark):
     docs, items = documents(spark, [prose(1)]), benchmark(spark, (1, prose(1)))
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
