@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents, even with edits, by q-gram filtering and banded alignment.
 
-Benchmark items are cut into overlapping windows. By the q-gram lemma, a stretch of text within k edits of a window
-of m characters shares at least `m + 1 - (k + 1) * q` of its q-grams, and they lie on k + 1 neighbouring diagonals.
-So shared q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned.
-The filter loses no match, and documents are scanned where they lie.
+A window starts at every character of a benchmark item. By the q-gram lemma, a stretch of text within k edits of a
+window of m characters shares at least `m + 1 - (k + 1) * q` of its q-grams, and they lie on k + 1 neighbouring
+diagonals. Consecutive windows are indexed together, as one passage. Shared q-grams are counted in overlapping bands of
+diagonals, first for the passage and then in a window that slides along it, and only windows that reach the bound are
+aligned. The filter loses no match, and documents are scanned where they lie.
 """
 
 import math
@@ -13,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +33,17 @@ from duecast.sources.scratch import checkpointed, staged
 
 _CHARS_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 1 << 20
+# As many as there are bits in the number that says which of them match.
+_PASSAGE_WINDOWS = 64
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """A leak is a stretch of text within `error_rate` edits per character of `window` characters of an item.
 
-    Windows overlap by half, so any passage of one and a half windows contains one. An item that is shorter than a
-    window must occur whole, and one under `min_chars` is ignored, since clean text would match it by chance.
+    Those characters may start anywhere in the item. An item that is shorter than a window must occur whole, and one
+    under `min_chars` is ignored, since clean text would match it by chance.
     """
 
     window: int = 75
@@ -55,12 +59,16 @@ class MatchRule:
         """The edits allowed in windows of these lengths. Short ones get fewer, so that one q-gram always survives."""
         return np.minimum((lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
 
-    def windows(self, item: str) -> list[str]:
-        """The distinct windows of an item, in normal form."""
+    def passages(self, item: str, n_windows: int = _PASSAGE_WINDOWS) -> list[str]:
+        """Distinct parts of an item, in normal form, that hold all its windows: `n_windows` each at most."""
         letters = normal_form(item)[0].tobytes().decode("utf-32-le").rstrip(" ")
         last = max(len(letters) - self.window, 0)
-        starts = [*range(0, last, math.ceil(self.window / 2)), last] if len(letters) >= self.min_chars else []
-        return sorted({letters[start : start + self.window] for start in starts})
+        starts = range(0, last + 1, n_windows) if len(letters) >= self.min_chars else []
+        return sorted({letters[start : start + self.window + n_windows - 1] for start in starts})
+
+    def windows(self, item: str) -> list[str]:
+        """The distinct windows of an item, in normal form."""
+        return self.passages(item, 1)
 
 
 def normal_form(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -89,24 +97,36 @@ def banded_distances(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndar
     return final.min(axis=0), final.argmin(axis=0) + lengths
 
 
-class WindowIndex:
-    """Where each q-gram occurs in some windows. Grams that share a slot only add to counts, so nothing is missed."""
+def _starts_of_runs(flags: np.ndarray, length: int) -> np.ndarray:
+    """Whether `length` true values in a row start at each place along the first axis."""
+    covered = 1
+    while covered < length:
+        shift = min(covered, length - covered)
+        flags, covered = flags[:-shift] & flags[shift:], covered + shift
+    return flags
 
-    def __init__(self, windows: list[str], rule: MatchRule):
-        self.rule = rule
-        self.patterns = np.array(windows, f"U{rule.window}").view(np.uint32).reshape(len(windows), rule.window)
-        self.lengths = np.count_nonzero(self.patterns, axis=1)
+
+class WindowIndex:
+    """Where each q-gram occurs in some passages. Grams that share a slot only add to counts, so nothing is missed."""
+
+    def __init__(self, passages: list[str], rule: MatchRule):
+        self.rule, self.span = rule, rule.window + _PASSAGE_WINDOWS - 1
+        self.patterns = np.array(passages, f"U{self.span}").view(np.uint32).reshape(len(passages), self.span)
+        n_chars = np.count_nonzero(self.patterns, axis=1)
+        self.lengths = np.minimum(n_chars, rule.window)
+        self.n_windows = n_chars - self.lengths + 1
         self.budgets = rule.edit_budget(self.lengths)
         self.needed = self.lengths + 1 - (self.budgets + 1) * rule.q
         self.step = int(self.budgets.max(initial=0)) + 1
-        self.reach = rule.window + 3 * self.step
+        self.reach = self.span + 3 * self.step
+        self.bands_at_once = max(1, _CELLS_AT_ONCE // (self.span * (3 * self.step + 1)))
 
         hashes = gram_hashes(self.patterns, rule.q)
-        window, offset = np.nonzero(np.arange(hashes.shape[1]) <= self.lengths[:, None] - rule.q)
-        self.slot_bits = min(len(window).bit_length() + 4, 23)
-        slots = self._slots(hashes[window, offset])
+        passage, offset = np.nonzero(np.arange(hashes.shape[1]) <= n_chars[:, None] - rule.q)
+        self.slot_bits = min(len(passage).bit_length() + 4, 23)
+        slots = self._slots(hashes[passage, offset])
         order = np.argsort(slots)
-        self.window_at, self.offset_at = window[order].astype(np.int32), offset[order].astype(np.int16)
+        self.passage_at, self.offset_at = passage[order].astype(np.int32), offset[order].astype(np.int16)
         sizes = np.bincount(slots, minlength=1 << self.slot_bits)
         self.occupied, self.starts = sizes > 0, np.append(0, sizes.cumsum()).astype(np.int32)
 
@@ -114,7 +134,7 @@ class WindowIndex:
         return (hashes >> (64 - self.slot_bits)).view(np.int64)
 
     def _bands(self, codes: np.ndarray, low: int, high: int) -> np.ndarray:
-        """Rows of window and first diagonal, for the bands in which `codes[low:high]` reaches the lemma's bound."""
+        """Rows of passage and first diagonal, for the bands in which `codes[low:high]` reaches the lemma's bound."""
         splittable, middle = high - low > 4 * self.reach, (low + high) // 2
         if high - low <= _CHARS_AT_ONCE or not splittable:
             slots = self._slots(gram_hashes(codes[low:high], self.rule.q))
@@ -124,76 +144,128 @@ class WindowIndex:
             if n_hits.sum() <= _HITS_AT_ONCE or not splittable:
                 hits = ranges(first, n_hits)
                 diagonals = np.repeat(positions + low, n_hits) - self.offset_at[hits]
-                return self._full_bands(self.window_at[hits].astype(np.int64), diagonals)
+                return self._full_bands(self.passage_at[hits].astype(np.int64), diagonals)
         return np.vstack([self._bands(codes, low, middle + self.reach), self._bands(codes, middle, high)])
 
-    def _full_bands(self, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Count hits in strips of `step` diagonals. A band is a strip and the next, so bands overlap by half."""
-        strips, counts = np.unique(windows << 32 | diagonals // self.step, return_counts=True)
+        strips, counts = np.unique(passages << 32 | diagonals // self.step, return_counts=True)
         counts[:-1] += counts[1:] * (np.diff(strips) == 1)
         full = strips[counts >= self.needed[strips >> 32]]
         return np.column_stack([full >> 32, (full & 0xFFFFFFFF) * self.step])
 
-    def matches(self, codes: np.ndarray) -> np.ndarray:
-        """Rows of window, edits and end position. `codes` must begin and end with `reach` zeros."""
-        bands, found = self._bands(codes, self.reach, len(codes) - self.reach), [np.empty((0, 3), np.int64)]
-        for start in range(0, len(bands), _BANDS_AT_ONCE):
-            window, diagonal = bands[start : start + _BANDS_AT_ONCE].T
-            # An alignment may stray below the first diagonal on which it has a hit.
-            lowest = diagonal - self.step
-            regions = codes[lowest[:, None] + np.arange(self.reach)]
-            edits, ends = banded_distances(self.patterns[window], self.lengths[window], regions)
-            found.append(np.column_stack([window, edits, lowest + ends])[edits <= self.budgets[window]])
-        return np.vstack(found)
+    def _align(self, codes: np.ndarray, passage: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Band, window, edits and end position of each match in some bands, which begin at the diagonals `lowest`."""
+        size, lengths, budgets = self.rule.window, self.lengths[passage], self.budgets[passage]
+        patterns = np.ascontiguousarray(self.patterns[passage].T)
+        regions = codes[np.arange(self.reach)[:, None] + lowest]
+        # The axes are the passage's characters, the diagonals and the bands.
+        padding = patterns[:, None] == 0
+        equal = sliding_window_view(regions, self.span, axis=0).transpose(2, 0, 1) == patterns[:, None]
+        verbatim = _starts_of_runs(equal | padding, size)
+
+        # The lemma holds for any q, and with shorter grams one phrase shared by chance doesn't reach its bound.
+        q = (self.rule.q + 1) // 2
+        shared = np.pad(_starts_of_runs(equal & ~padding, q).any(axis=1).cumsum(axis=0), ((1, 0), (0, 0)))
+        full = shared[size - q + 1 :] - shared[:_PASSAGE_WINDOWS] >= lengths + 1 - (budgets + 1) * q
+        window, band = np.nonzero(full & (np.arange(_PASSAGE_WINDOWS)[:, None] < self.n_windows[passage]))
+
+        on_diagonal = verbatim[window, :, band]
+        edits, ends = np.zeros(len(band), np.int64), on_diagonal.argmax(axis=1) + lengths[band]
+        edited = ~on_diagonal.any(axis=1)
+        if edited.any():
+            edits[edited], ends[edited] = banded_distances(
+                sliding_window_view(patterns, size, axis=0)[window[edited], band[edited]],
+                lengths[band[edited]],
+                sliding_window_view(regions, size + 3 * self.step, axis=0)[window[edited], band[edited]],
+            )
+        return tuple(x[edits <= budgets[band]] for x in (band, window, edits, lowest[band] + window + ends))
+
+    def _measure(self, codes: np.ndarray, pairs: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """Rows of pair, edits, start, end and matching windows, from all bands of some pairs of text and passage."""
+        distinct, which = np.unique(pairs, return_inverse=True)
+        unmatched = np.iinfo(np.int64).max
+        best = np.full((len(distinct), _PASSAGE_WINDOWS), unmatched)
+        for start in range(0, len(pairs), self.bands_at_once):
+            part = slice(start, start + self.bands_at_once)
+            band, window, edits, ends = self._align(codes, pairs[part] & 0xFFFFFFFF, lowest[part])
+            np.minimum.at(best, (which[part][band], window), edits << 32 | ends)
+        found, ends = best != unmatched, best & 0xFFFFFFFF
+        starts = ends.min(axis=1) - self.lengths[distinct & 0xFFFFFFFF]
+        bits = np.packbits(found, axis=1, bitorder="little").view("<i8")
+        rows = np.column_stack([distinct, best.min(axis=1) >> 32, starts, (ends * found).max(axis=1), bits])
+        return rows[found.any(axis=1)]
 
     def scan(self, texts: list[str]) -> tuple[np.ndarray, ...]:
-        """The best, then earliest, match of each window in each text: text, window, edits, start and end."""
+        """For each text and passage that match: text, passage, fewest edits, start, end and a bit per matching window.
+
+        Of a window's matches in a text, the best counts, and then the earliest.
+        """
         normal, gap = [normal_form(text) for text in texts], np.zeros(self.reach, np.uint32)
         sizes = np.array([len(codes) for codes, _ in normal])
         origins = np.cumsum(sizes + self.reach) - sizes
-        window, edits, ends = self.matches(np.concatenate([gap, *[x for codes, _ in normal for x in (codes, gap)]])).T
-        owner = np.searchsorted(origins, ends) - 1
-        order = np.lexsort((ends, edits, window, owner))
-        best = order[np.diff((owner << 32 | window)[order], prepend=-1) > 0]
-        owner, window, edits, ends = owner[best], window[best], edits[best], ends[best] - origins[owner[best]]
-        spans = np.stack([ends - self.lengths[window], ends - 1])
+        codes = np.concatenate([gap, *[x for codes, _ in normal for x in (codes, gap)]])
+        passage, diagonal = self._bands(codes, self.reach, len(codes) - self.reach).T
+        # An alignment may stray below the first diagonal on which it has a hit.
+        lowest = diagonal - self.step
+        pairs = (np.searchsorted(origins, lowest + self.reach) - 1) << 32 | passage
+        order = np.argsort(pairs)
+        cuts = np.flatnonzero(np.diff(pairs[order], prepend=-1))[self.bands_at_once :: self.bands_at_once]
+        found = [self._measure(codes, pairs[part], lowest[part]) for part in np.split(order, cuts)]
+        pairs, edits, starts, ends, windows = np.vstack(found).T
+        owner = pairs >> 32
+        spans = np.stack([starts, ends - 1]) - origins[owner]
         for number in set(owner.tolist()):
             spans[:, owner == number] = np.flatnonzero(normal[number][1]).take(spans[:, owner == number], mode="clip")
-        return owner, window, edits, spans[0], spans[1] + 1
+        return owner, pairs & 0xFFFFFFFF, edits, spans[0], spans[1] + 1, windows
 
 
-def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """Every distinct `item_id` and `window`, with the window's `digest`."""
-    cut = map_texts("text", lambda texts: [list(map(rule.windows, texts))], "windows array<string>")
-    windows = benchmark.select("item_id", cut.alias("cut")).select("item_id", F.explode("cut.windows").alias("window"))
-    return checkpointed(windows.distinct().withColumn("digest", F.xxhash64("window")))
+def _item_passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Every distinct `item_id` and `passage`, with the passage's `digest`."""
+    cut = map_texts("text", lambda texts: [list(map(rule.passages, texts))], "passages array<string>")
+    rows = benchmark.select("item_id", cut.alias("cut")).select("item_id", F.explode("cut.passages").alias("passage"))
+    return checkpointed(rows.distinct().withColumn("digest", F.xxhash64("passage")))
+
+
+def _distinct_windows(passages: DataFrame, rule: MatchRule) -> DataFrame:
+    """For each `item_id` and `digest`, a bit per window in `counted`. A window that an item repeats has just one."""
+    offsets = F.sequence(F.lit(0), F.greatest(F.length("passage") - rule.window, F.lit(0)))
+    return checkpointed(
+        passages.withColumn("offset", F.explode(offsets))
+        .groupBy("item_id", F.xxhash64(F.substr("passage", F.col("offset") + 1, F.lit(rule.window))))
+        .agg(F.min(F.struct("digest", "offset")).alias("first"))
+        .groupBy("item_id", "first.digest")
+        .agg(F.expr("bit_or(shiftleft(1L, first.offset)) AS counted"))
+    )
 
 
-def _matcher(windows: DataFrame, rule: MatchRule, text: str) -> Column:
-    """The list of a text's matches with a bounded table of windows, whose index is broadcast."""
-    table = windows.select("digest", "window").distinct().toArrow()
-    lookup = WindowIndex(table["window"].to_pylist(), rule), table["digest"].to_numpy()
-    shared = broadcast_with_code(windows.sparkSession, lookup)
+def _matcher(passages: DataFrame, rule: MatchRule, text: str) -> Column:
+    """The list of a text's matches with a bounded table of passages, whose index is broadcast."""
+    table = passages.select("digest", "passage").distinct().toArrow()
+    lookup = WindowIndex(table["passage"].to_pylist(), rule), table["digest"].to_numpy()
+    shared = broadcast_with_code(passages.sparkSession, lookup)
 
     def match(texts: list[str]) -> list:
         index, digests = shared.value
-        owner, window, *measures = index.scan(texts)
-        found = pa.StructArray.from_arrays([digests[window], *measures], ["digest", "edits", "start", "end"])
+        owner, passage, *measures = index.scan(texts)
+        names = ["digest", "edits", "start", "end", "windows"]
+        found = pa.StructArray.from_arrays([digests[passage], *measures], names)
         return [lists_of(found, np.bincount(owner, minlength=len(texts)))]
 
-    fields = "matches array<struct<digest: bigint, edits: bigint, start: bigint, end: bigint>>"
+    fields = "matches array<struct<digest: bigint, edits: bigint, start: bigint, end: bigint, windows: bigint>>"
     return map_texts(text, match, fields)["matches"]
 
 
-def _matchers(windows: DataFrame, rule: MatchRule, windows_per_pass: int, text: str) -> Iterator[Column]:
+def _matchers(passages: DataFrame, rule: MatchRule, windows_per_pass: int, text: str) -> Iterator[Column]:
     """One matcher for each shard of the benchmark. Most benchmarks are a single shard."""
-    n_shards = max(1, math.ceil(windows.count() / windows_per_pass))
+    n_chars = passages.agg(F.sum(F.length("passage"))).first()[0] or 0
+    n_shards = max(1, math.ceil(n_chars / (windows_per_pass * rule.window)))
     for shard in range(n_shards):
-        yield _matcher(windows.where(F.pmod("digest", F.lit(n_shards)) == shard), rule, text)
+        yield _matcher(passages.where(F.pmod("digest", F.lit(n_shards)) == shard), rule, text)
 
 
 def _with_items(matches: DataFrame, items: DataFrame) -> DataFrame:
-    """Pair each match with the stored items that have its window. A window that many documents hold is salted."""
+    """Pair each match with the stored items that have its passage. A passage that many documents hold is salted."""
     if fits_broadcast(items):
         return matches.join(F.broadcast(items), "digest")
     matches = checkpointed(matches)
@@ -213,27 +285,25 @@ def find_leaks(
 
     The columns are `key`, `item_id`, `n_windows` (how many of the item's windows match), `edits` (the fewest in any of
     them), and the characters `[start, end)` that the matches span, to within their edits. Case, punctuation and
-    spacing don't count as edits. At most about `windows_per_pass` windows are indexed and broadcast at once, and a
-    larger benchmark takes several scans.
+    spacing don't count as edits. At most about as many characters as fill `windows_per_pass` windows are indexed and
+    broadcast at once, and a larger benchmark takes several scans.
 
     Null and empty texts match nothing, and long ones are scanned whole, in slices. Rows that share a key, null
     included, count as one document or item. Other columns are ignored, and an empty side gives no rows.
     """
-    windows = _item_windows(benchmark, rule)
+    passages = _item_passages(benchmark, rule)
     scans = [
         docs.select(F.col(key).alias("document"), matches.alias("matches"))
-        for matches in _matchers(windows, rule, windows_per_pass, text)
+        for matches in _matchers(passages, rule, windows_per_pass, text)
     ]
     found = reduce(DataFrame.union, scans).select("document", F.inline("matches"))
+    extremes = F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end")
     return (
-        _with_items(found, windows.select("digest", "item_id"))
+        _with_items(found, _distinct_windows(passages, rule))
+        .groupBy("document", "item_id", "digest")
+        .agg(F.expr("bit_or(windows & counted) AS windows"), *extremes)
         .groupBy(F.col("document").alias(key), "item_id")
-        .agg(
-            F.count_distinct("digest").alias("n_windows"),
-            F.min("edits").alias("edits"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
+        .agg(F.sum(F.bit_count("windows")).alias("n_windows"), *extremes)
     )
 
 
@@ -246,7 +316,7 @@ def drop_leaks(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged and without a shuffle."""
-    for shard, matches in enumerate(_matchers(_item_windows(benchmark, rule), rule, windows_per_pass, text)):
+    for shard, matches in enumerate(_matchers(_item_passages(benchmark, rule), rule, windows_per_pass, text)):
         # Storing the rows between passes keeps a single index in a worker's memory.
         docs = (staged(docs) if shard else docs).where(F.size(matches) == 0)
     return docs

@@ -1,6 +1,7 @@
 """The q-gram filter loses no match, and clean text is left alone. Leaks here are made up and deliberately corrupted."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from duecast.llm.decontamination import MatchRule, WindowIndex, drop_leaks, find
 from duecast.operators.joins import join_salted
 from duecast.sources.metadata import small_frame
 from tests.helpers import plan_of, rows_of, settings
-from tests.llm.samples import AS_IF_LARGE, documents, in_order, prose, stored
+from tests.llm.samples import AS_IF_LARGE, documents, in_order, prose, stored, words
 
 
 def benchmark(spark, *items):
@@ -53,6 +54,39 @@ def test_filter_and_band_find_just_what_the_full_table_finds(rule, sliced, monke
     assert list(zip(*WindowIndex(windows, rule).scan(texts)[:3])) == expected and len(expected) > 5
 
 
+def test_a_quotation_of_one_window_is_found_wherever_in_the_item_it_starts(spark):
+    item = " ".join(words(1, 50))
+    quotations = [item[start : start + 75] for start in range(len(item) - 74)]
+    docs = documents(spark, [f"{prose(2, 20, 'cc')} {quotation} {prose(3, 20, 'cc')}" for quotation in quotations])
+    items = benchmark(spark, (1, item))
+    assert rows_of(find_leaks(docs, items), "doc_id", "edits") == [(n, 0) for n in range(len(quotations))]
+    assert drop_leaks(docs, items).count() == 0
+
+
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 0.2, 3, 10), MatchRule(40, 0, 8, 8)], ids=str)
+def test_every_window_of_a_passage_matches_just_when_the_full_table_says_so(rule, monkeypatch):
+    monkeypatch.setattr(decontamination, "_CELLS_AT_ONCE", 10_000)
+    chance = random.Random(rule.window)
+    item = "".join(chance.choices("abcd", k=rule.window + 80))
+    passages, expected = rule.passages(item), []
+    quotations = [item[start : start + rule.window + chance.randint(-5, 20)] for start in range(0, 80, 4)]
+    texts = [corrupted(quotation, chance.choice([0, 3, 7, 9]), chance) for quotation in quotations]
+    for (t, text), (p, passage) in product(enumerate(texts), enumerate(passages)):
+        windows = [passage[start : start + rule.window] for start in range(len(passage) - rule.window + 1)]
+        distances = [fewest_edits(window, normal_form(text)[0]) for window in windows]
+        if bits := sum(1 << n for n, edits in enumerate(distances) if edits <= rule.edit_budget(np.array(rule.window))):
+            expected.append((t, p, min(distances), bits))
+    owner, passage, edits, _, _, windows = WindowIndex(passages, rule).scan(texts)
+    assert list(zip(owner, passage, edits, windows.astype(np.uint64).tolist())) == expected and len(expected) > 3
+
+
+def test_a_window_counts_once_however_often_the_item_or_the_document_repeats_it(spark):
+    item = " ".join(words(1, 20) * 3)
+    docs = small_frame(spark, [(1, item[:140]), (1, item[40:])], "doc_id bigint, text string")
+    leaks = find_leaks(docs, benchmark(spark, (1, item), (1, item[10:])))
+    assert rows_of(leaks, "n_windows") == [(len({item[n : n + 75] for n in range(len(item) - 74)}),)]
+
+
 def test_whole_edited_reformatted_and_partial_leaks_are_found_and_located(spark):
     item, before = prose(1, 60), prose(2) + "\n"
     texts = [
