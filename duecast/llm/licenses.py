@@ -4,6 +4,8 @@ Headers and licence files are matched to templates by the cosine of sparse TF-ID
 terms. A file that states no licence takes that of the licence file in the nearest folder above it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from duecast.sources.scratch import checkpointed, staging
 
 UNRECOGNISED = "NOASSERTION"
 
-# Words of which a licence notice has at least one, and the names that licence files go by.
+# Words that show a passage to be about licensing, and the names that licence files go by.
 CUES = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|creative commons"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)(-[\w.-]+)?(\.(txt|md|rst|lesser))?$"
 
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"\n|(?<=[.!?])\s(?=\D)"
 _TERM = r"\p{L}+|\d+(\.\d+)?"
+_MAX_LISTED_TERMS = 100_000
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -29,26 +32,60 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     return small_frame(spark, rows, "license string, text string")
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Whatever may state a licence, anywhere in a text.
+def _terms(text: Column) -> Column:
+    """The words and version numbers of a text."""
+    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(one_spelling, F.lit(_TERM), 0)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _within_reach(templates: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test that every passage passes whose cosine to a template could be `min_similarity`.
 
-    That is each sentence and each paragraph with a cue, and those paragraphs together or all of a licence file.
+    The cosine is at most the share of the passage's norm that lies on the templates' terms. That share is greatest if
+    those terms are all as rare as can be and equally frequent, and each of the others occurs once. With too many terms
+    to list, every passage passes.
     """
+    templates = templates.select("license", "text").dropna()
+    listed = templates.select(F.explode(_terms(F.col("text")))).distinct().take(_MAX_LISTED_TERMS + 1)
+    if len(listed) > _MAX_LISTED_TERMS:
+        return lambda _: F.lit(True)
+    vocabulary, n_licenses = [term for (term,) in listed], templates.select("license").distinct().count()
 
-    def with_cues(separator: str) -> Column:
-        return F.filter(F.split(text, separator), lambda part: part.rlike(CUES))
+    def share(terms: Column, known: Column) -> Column:
+        n_known = F.size(F.array_distinct(known))
+        weight = (1 + F.log(F.try_divide(F.size(known), n_known))) * _rarity(F.lit(1), n_licenses)
+        others = (F.size(F.array_distinct(terms)) - n_known) * _rarity(F.lit(0), n_licenses) ** 2
+        return (1 + F.try_divide(others, n_known * weight**2)) ** -0.5
 
-    paragraphs = with_cues(_PARAGRAPH_END)
-    whole = F.when(is_license_file, text).otherwise(F.array_join(paragraphs, "\n"))
-    passages = F.array_distinct(F.concat(with_cues(_SENTENCE_END), paragraphs, F.array(whole)))
-    return F.when(is_license_file | text.rlike(CUES), passages)
+    def ceiling(terms: Column) -> Column:
+        return _given(F.filter(terms, lambda term: term.isin(vocabulary)), lambda known: share(terms, known))
+
+    # Similarities are rounded to six places.
+    return lambda passage: _given(_terms(passage), ceiling) >= min_similarity - 1e-6
+
+
+def _passages(text: Column, is_license_file: Column, within_reach: Callable[[Column], Column]) -> Column:
+    """Whatever may state a licence, anywhere in a text.
+
+    That is each sentence and each paragraph within reach of a template. As a notice may run over several paragraphs,
+    those are also taken together, and so are the paragraphs with a cue or all of a licence file.
+    """
+    paragraphs = F.split(text, _PARAGRAPH_END)
+    cued = F.array_join(F.filter(paragraphs, lambda part: part.rlike(CUES)), "\n")
+    whole = F.when(is_license_file, text).otherwise(cued)
+    likely = _given(F.filter(paragraphs, within_reach), lambda parts: F.array_append(parts, F.array_join(parts, "\n")))
+    passages = F.concat(F.filter(F.split(text, _SENTENCE_END), within_reach), likely, F.array(whole))
+    return F.array_remove(F.array_distinct(passages), "")
 
 
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
-    """For each term of `text`, 1 plus the logarithm of its count. Terms are words and version numbers."""
-    one_spelling = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    terms = F.explode(F.regexp_extract_all(one_spelling, F.lit(_TERM), 0))
-    counted = rows.select(*keys, terms.alias("term")).groupBy(*keys, "term").count()
+    """For each term of `text`, 1 plus the logarithm of its count."""
+    counted = rows.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term").count()
     return counted.select(*keys, "term", (1 + F.log("count")).alias("frequency"))
 
 
@@ -71,21 +108,22 @@ def _inverted_index(templates: DataFrame, n_licenses: int) -> DataFrame:
         .withColumn("rarity", _rarity(n_using, n_licenses))
         .withColumn("weight", F.expr("frequency * rarity"))
     )
-    posting = F.expr("struct(struct(license, wording, norm) AS template, weight / norm AS weight)")
+    posting = F.expr("struct(struct(license, wording, norm, n_terms) AS template, weight / norm AS weight)")
     return checkpointed(
         weights.groupBy("license", "wording")
         .agg(norm.alias("norm"), F.collect_list(F.struct("term", "rarity", "weight")).alias("terms"))
-        .select("license", "wording", "norm", F.inline("terms"))
+        .select("license", "wording", "norm", F.size("terms").alias("n_terms"), F.inline("terms"))
         .groupBy("term", "rarity")
         .agg(F.collect_list(posting).alias("postings"))
     )
 
 
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The nearest template of each distinct `digest` and `text`: `license`, `similarity` and `evidence`.
+    """The nearest template of each distinct `digest` and `text`: `license`, `similarity`, `evidence` and `slight`.
 
     `similarity` is the cosine, and `evidence` is that times the length of the template's vector. A term weighs more the
     fewer licences use it, and most if none does, so unrelated words pull a passage away from every template.
+    A match is `slight` if it rests on a single term of a template that has more.
     """
     templates = templates.select("license", "text").dropna().distinct()
     n_licenses = templates.select("license").distinct().count()
@@ -95,10 +133,10 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     products = (
         terms.select("digest", weight.alias("own"), F.explode_outer(F.array_append("postings", None)).alias("posting"))
         .groupBy("digest", "posting.template")
-        .agg(_steady_sum(F.expr("own * coalesce(posting.weight, own)")).alias("product"))
+        .agg(_steady_sum(F.expr("own * coalesce(posting.weight, own)")).alias("product"), F.expr("count(*) AS n_shared"))
     )
     nearest = products.groupBy("digest").agg(
-        F.expr("max(struct(product, template)) FILTER (WHERE template IS NOT NULL) AS best"),
+        F.expr("max(struct(product, template, n_shared)) FILTER (WHERE template IS NOT NULL) AS best"),
         F.expr("sqrt(max(product) FILTER (WHERE template IS NULL)) AS norm"),
     )
     similarity = F.round(F.expr("least(best.product / norm, 1)"), 6)
@@ -107,6 +145,7 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         "best.template.license",
         similarity.alias("similarity"),
         (similarity * F.col("best.template.norm")).alias("evidence"),
+        F.expr("best.n_shared = 1 AND best.template.n_terms > 1 AS slight"),
     )
 
 
@@ -119,15 +158,18 @@ def _finding(license: Column, similarity: Column, evidence: Column) -> Column:
 
 def _stated(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """One row per `id` and `path`, with what the file itself states in `own`, or null."""
-    scanned = files.select("id", "path", "governs", _passages(F.col("text"), F.col("governs")).alias("passages"))
+    candidates = _passages(F.col("text"), F.col("governs"), _within_reach(templates, min_similarity))
+    scanned = files.select("id", "path", "governs", candidates.alias("passages"))
     passages = scanned.select("id", "path", "governs", F.explode_outer("passages").alias("text"))
     with staging(passages.withColumn("digest", F.when(F.col("text").isNotNull(), F.xxhash64("text")))) as passages:
         distinct = passages.select("digest", "text").dropna().dropDuplicates(["digest"])
         matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
         own = _finding(F.col("license"), F.col("similarity"), F.col("evidence"))
-        matches = checkpointed(matches.select("digest", own.alias("own")))
-        matched = attach(passages.drop("text"), matches, "digest")
-        return checkpointed(matched.groupBy("id", "path", "governs").agg(F.max("own").alias("own")))
+        matches = checkpointed(matches.select("digest", "slight", own.alias("own")))
+        on_topic = F.col("governs") | F.col("text").rlike(CUES)
+        matched = attach(passages.withColumn("on_topic", on_topic).drop("text"), matches, "digest")
+        best = F.expr("max(own) FILTER (WHERE on_topic OR NOT slight) AS own")
+        return checkpointed(matched.groupBy("id", "path", "governs").agg(best))
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
@@ -159,7 +201,8 @@ def scan_licenses(
     `origin` is `header` or `license_file` if the file states its licence, `inherited` if a licence file above it does,
     and otherwise `none`, with nulls. `templates` has `license` and `text`. Of several passages that match, any licence
     outranks "All rights reserved", then the most evidence wins, and then the last name. A licence file that matches
-    nothing gives `NOASSERTION`, and hides those further up.
+    nothing gives `NOASSERTION`, and hides those further up. One word of a longer template, such as the German "mit",
+    states a licence only in a licence file or in a passage that speaks of licensing.
 
     A null or empty text states nothing, and a null path inherits nothing. Rows with the same key and path, null
     included, are one file. Other columns are ignored, and an empty table gives no rows.

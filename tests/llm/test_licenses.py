@@ -1,6 +1,7 @@
 """Licences are recognised by cosine and inherited down folders. The files and their owners are made up."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -91,3 +92,31 @@ def test_null_long_and_repeated_rows_and_clashing_columns(spark):
 def test_of_two_equal_templates_the_last_name_wins(spark):
     twins = small_frame(spark, [("A", "own licence"), ("B", "own licence"), ("C", None)], "license string, text string")
     assert rows_of(scan_licenses(files(spark, (1, "f", "Own licence")), twins), "license") == [("B",)]
+
+
+def test_a_notice_needs_no_keyword_but_a_stray_word_is_no_notice(spark):
+    notices = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "Released under MIT.": "MIT",
+        "\n## License\n\nMIT\n": "MIT",
+        "Unlicense": "Unlicense",
+        "Mit": "ISC",
+    }
+    rows = [(n, f"r/{n}.txt", f"{prose(n)}\n{notice}\n{prose(n + 1)}") for n, notice in enumerate(notices)]
+    scanned = scan_licenses(files(spark, (-1, "r/LICENSE", "ISC"), *rows))
+    assert rows_of(scanned, "doc_id", "license") == [(-1, "ISC"), *enumerate(notices.values())]
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7])
+def test_no_passage_near_a_supplied_template_is_skipped(spark, threshold):
+    wordings = {"one": "red red green blue", "two": "green yellow", "three": "black"}
+    templates, chance = small_frame(spark, wordings.items(), "license string, text string"), random.Random(1)
+    pool = "red green blue yellow black ka lo mi ne tu".split()
+    docs = files(spark, *[(n, "f", " ".join(chance.choices(pool, k=chance.randint(1, 9)))) for n in range(500)])
+    nearest = match_templates(docs.withColumnRenamed("doc_id", "digest"), templates)
+    expected = rows_of(nearest.where(f"similarity >= {threshold} AND NOT slight"), "digest", "license")
+    scanned = scan_licenses(docs, templates, min_similarity=threshold).where("license IS NOT NULL")
+    assert rows_of(scanned, "doc_id", "license") == expected and len(expected) > 10
