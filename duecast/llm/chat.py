@@ -26,15 +26,22 @@ class ChatTemplate:
     unnamed_speaker: str = "unknown"
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Number the parts of at most `max_turns` turns. Only dialogues longer than that are sorted, across many tasks."""
+def _in_parts(turns: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
+    """Number the parts of at most `max_turns` turns, and add a dialogue's opening system turn to its later parts.
+
+    Only dialogues longer than that are sorted, across many tasks.
+    """
     long = checkpointed(turns.groupBy("dialogue").count().where(F.col("count") > max_turns))
     if long.isEmpty():
         return turns.withColumn("part", F.lit(0).cast("bigint"))
     marked = lookup(turns, long, ["dialogue"])
     ranked = with_rank(marked.where("count IS NOT NULL").distinct(), ["dialogue"], ["turn"])
     whole = marked.where("count IS NULL").selectExpr("dialogue", "turn", "0L AS part")
-    return whole.union(ranked.selectExpr("dialogue", "turn", f"(rank - 1) div {max_turns} AS part"))
+    cut = ranked.withColumn("part", F.expr(f"(rank - 1) div {max_turns}"))
+    firsts = checkpointed(cut.where(f"(rank - 1) % {max_turns} = 0").select(whole.columns))
+    openings = firsts.where((F.col("part") == 0) & (F.col("turn.speaker") == system_speaker)).drop("part")
+    repeats = lookup(firsts.where("part > 0").drop("turn"), openings, ["dialogue"]).where("turn IS NOT NULL")
+    return whole.union(cut.select(whole.columns)).unionByName(repeats)
 
 
 def _message(turn: Column, template: ChatTemplate) -> Column:
@@ -80,7 +87,8 @@ def rotate_perspectives(
 
     `roles` and `turn_mask` have one entry per turn. `loss_spans` holds `[start, end)` in characters from 0, found by
     position, so that texts may quote the template's marks. A dialogue of more than `max_turns` turns is cut into
-    consecutive parts, numbered from 0, and each is rendered for those who speak in it; no turn is lost.
+    consecutive parts, numbered from 0, and each is rendered for those who speak in it; no turn is lost. If the
+    dialogue opens with a system turn, each later part repeats it before its own turns, outside the loss mask.
 
     System turns stay system turns. A null speaker is an unnamed user who never becomes the assistant, and a part
     without any participant is rendered once, with a null `perspective` and nothing to train on. A null text is empty,
@@ -95,7 +103,8 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
-    parts = _in_parts(turns.select(F.col(key).alias("dialogue"), turn.alias("turn")), max_turns)
+    turns = turns.select(F.col(key).alias("dialogue"), turn.alias("turn"))
+    parts = _in_parts(turns, max_turns, template.system_speaker)
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != template.system_speaker)
     rendered = F.transform("messages", lambda x: F.concat(x["head"], x["body"], F.lit(template.separator)))
     return (

@@ -15,18 +15,24 @@ QUALIFY rank <= 5
 """
 
 CHAT_PERSPECTIVES = r"""
-WITH turns AS (
+WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS FIRST, text) - 1 AS place
     FROM (SELECT DISTINCT conv_id, turn, role, coalesce(text, '') AS text FROM conversations)
+), turns AS (
+    SELECT *, place // 512 AS part FROM numbered
+    UNION ALL
+    SELECT opening.*, later.place // 512 FROM numbered opening JOIN numbered later
+        ON later.conv_id IS NOT DISTINCT FROM opening.conv_id
+    WHERE opening.place = 0 AND opening.role = 'system' AND later.place > 0 AND later.place % 512 = 0
 ), speakers AS (
-    SELECT DISTINCT conv_id, place // 512 AS part, role AS perspective FROM turns WHERE role <> 'system'
+    SELECT DISTINCT conv_id, part, role AS perspective FROM turns WHERE role <> 'system'
 ), messages AS (
-    SELECT t.conv_id, place // 512 AS part, perspective, place,
+    SELECT t.conv_id, t.part, perspective, place,
         CASE role WHEN 'system' THEN 'system' WHEN perspective THEN 'assistant' ELSE 'user' END AS seen_as,
         if(seen_as = 'user', ' name=' || regexp_replace(coalesce(role, 'unknown'), '\s', '_', 'g'), '') AS naming,
         text || '<|im_end|>' AS body,
         '<|im_start|>' || seen_as || naming || chr(10) || body || chr(10) AS rendered
-    FROM turns t LEFT JOIN speakers s ON s.conv_id IS NOT DISTINCT FROM t.conv_id AND s.part = place // 512
+    FROM turns t LEFT JOIN speakers s ON s.conv_id IS NOT DISTINCT FROM t.conv_id AND s.part = t.part
 ), placed AS (
     SELECT *, sum(length(rendered)) OVER (PARTITION BY conv_id, part, perspective ORDER BY place) - 1 AS body_end
     FROM messages

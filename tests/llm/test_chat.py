@@ -77,3 +77,16 @@ def test_the_query_matches_sql_on_a_long_and_untidy_conversation(spark, tmp_path
     folder = write_lake(tmp_path, conversations=turns(spark, *untidy))
     expected = run_sql(f"SELECT * EXCLUDE loss_spans FROM ({queries_sql.CHAT_PERSPECTIVES})", folder)
     assert_same_rows(queries.chat_perspectives(spark, folder).drop("loss_spans"), expected)
+
+
+def test_later_parts_repeat_the_opening_system_turn_without_training_on_it(spark, tmp_path):
+    systems = {1: (0, 512), 2: (1,), None: (0,)}
+    talk = [(key, n, "system" if n in at else "a", f"{key}/{n}") for key, at in systems.items() for n in range(1025)]
+    folder = write_lake(tmp_path, conversations=turns(spark, *talk, *talk))
+    rows = in_order(queries.chat_perspectives(spark, folder), "conv_id", "part")
+    opened = [row["text"].startswith(f"<|im_start|>system\n{row['conv_id']}/0<") for row in rows]
+    assert opened == [True] * 3 + [False] * 3 + [True] * 3
+    said = [f"{text}<|im_end|>" for *_, role, text in talk if role == "a"]
+    assert [text for row in rows for text in trained(row)] == said
+    order = [("conv_id", "ascending"), ("part", "ascending")]
+    assert rows == run_sql(queries_sql.CHAT_PERSPECTIVES, folder).sort_by(order).to_pylist()
