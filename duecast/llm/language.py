@@ -11,7 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duecast.llm.texts import (
@@ -36,6 +36,8 @@ _LOW_BITS = 9
 _TEXTS_AT_ONCE = 48
 _GRAMS_AT_ONCE = 256
 _FIXED_POINT = 1 << 20
+_N_SIZES = 32
+_MIN_EXAMPLES = 20
 
 
 class Encoder:
@@ -119,6 +121,22 @@ class LanguageProfiles:
         return names, cosines.max(axis=1).clip(0, 1)
 
 
+def _sample(docs: DataFrame, texts_per_language: int, language: str, text: str) -> tuple[list[Row], DataFrame]:
+    """The languages in order, and distinct texts of each, with the language's `number` from 1."""
+    known = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+    sizes = known.dropna().groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = sorted(collect_at_most(sizes, MAX_LANGUAGES, "The list of languages"))
+    names = F.lit([name for name, _ in sizes]).cast("array<string>")
+    counts = F.lit([count for _, count in sizes]).cast("array<bigint>")
+    sample = (
+        known.select(F.array_position(names, F.col("lang")).cast("int").alias("number"), "text")
+        .where(F.pmod(F.xxhash64("text"), F.get(counts, F.col("number") - 1)) < texts_per_language)
+        .distinct()
+        .select("number", F.col("text").cast("binary"))
+    )
+    return sizes, sample
+
+
 def fit_profiles(
     docs: DataFrame,
     *,
@@ -135,17 +153,7 @@ def fit_profiles(
     numbers, so the result is the same for any partitioning.
     """
     encoder = Encoder(dimensions, seed)
-    known = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    sizes = known.dropna().groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = sorted(collect_at_most(sizes, MAX_LANGUAGES, "The list of languages"))
-    names = F.lit([name for name, _ in sizes]).cast("array<string>")
-    counts = F.lit([count for _, count in sizes]).cast("array<bigint>")
-    sample = (
-        known.select(F.array_position(names, F.col("lang")).cast("int").alias("number"), "text")
-        .where(F.pmod(F.xxhash64("text"), F.get(counts, F.col("number") - 1)) < texts_per_language)
-        .distinct()
-        .select("number", F.col("text").cast("binary"))
-    )
+    sizes, sample = _sample(docs, texts_per_language, language, text)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -169,6 +177,54 @@ def fit_profiles(
     return LanguageProfiles(encoder, tuple(sizes[n].lang for n in learnt), _unit(bundles[learnt]))
 
 
+def _size_class(text: str) -> int:
+    """A text's length, as the number of bits in its count of distinct n-grams. Repetition doesn't add to it."""
+    return len(_count_grams(text)[0]).bit_length()
+
+
+def fit_cutoffs(
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    *,
+    share: float = 0.6,
+    texts_per_language: int = 500,
+    language: str = "lang",
+    text: str = "text",
+) -> dict[str, np.ndarray]:
+    """For each language, the score that a text of each size class needs, from what labelled texts of that size reach.
+
+    A cut-off is `share` of their mean score, which leaves room for foreign passages in a text, or three standard
+    deviations under the mean if that is less. Beginnings of texts stand in for short ones. A class with too few
+    examples takes the cut-off of the next smaller one, so a language with very few texts has none.
+    """
+    sizes, sample = _sample(docs, texts_per_language, language, text)
+    prototypes = dict(zip(profiles.languages, profiles.prototypes))
+    names = {number: name for number, (name, _) in enumerate(sizes, 1) if name in prototypes}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, rows = (whole for chunk in text_chunks(batch["text"]) for whole in chunk), []
+            for number, whole in zip(batch["number"].to_pylist(), texts):
+                beginnings = (whole[: 1 << bits] for bits in range(len(whole).bit_length() + 1))
+                examples = {_size_class(part): part for part in beginnings}
+                scores = profiles.encoder.encode(list(examples.values())) @ prototypes[names[number]]
+                rows += [(number, size, round(score * _FIXED_POINT)) for size, score in zip(examples, scores.tolist())]
+            yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, 3).T), names=["number", "size", "score"])
+
+    classes = (
+        sample.where(F.col("number").isin(list(names)))
+        .mapInArrow(measure, "number bigint, size bigint, score bigint")
+        .groupBy("number", "size")
+        .agg(F.count("*").alias("n"), F.sum("score"), F.expr("sum(score * score)"))
+        .where(F.col("n") >= _MIN_EXAMPLES)
+    )
+    cutoffs = {name: np.zeros(_N_SIZES) for name in profiles.languages}
+    for number, size, n, total, squares in sorted(classes.collect()):
+        mean, spread = total / n, (n * squares - total**2) ** 0.5 / n
+        cutoffs[names[number]][size:] = min(share * mean, mean - 3 * spread) / _FIXED_POINT
+    return cutoffs
+
+
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text") -> DataFrame:
     """Add `lang_pred` and `score`, the whole text's cosine to that language from 0 to 1, without a shuffle.
 
@@ -184,18 +240,26 @@ def keep_languages(
     languages: Sequence[str] | None = None,
     *,
     min_score: float = 0.07,
+    cutoffs: dict[str, np.ndarray] | None = None,
     text: str = "text",
 ) -> DataFrame:
     """The rows in one of `languages`, by default in any that was learnt, with all their columns unchanged.
 
     Texts without letters go, and so do those below `min_score`, which is three times the chance spread of a cosine
-    in 2,048 dimensions. Profiles without any language can't tell, and keep every text that has a letter.
+    in 2,048 dimensions. An unlearnt language in a learnt script scores more than that, and goes only with the
+    `cutoffs` of `fit_cutoffs`. Profiles without any language can't tell, and keep every text that has a letter.
     """
     if not profiles.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
 
+    def fits(whole: str, name: str, score: float) -> bool:
+        if name not in wanted or score < min_score:
+            return False
+        # Most texts clear the cut-offs of all sizes, and needn't be measured.
+        return cutoffs is None or bool(score >= cutoffs[name].max() or score >= cutoffs[name][_size_class(whole)])
+
     def accept(texts: list[str]) -> list:
-        return [[name in wanted and bool(score >= min_score) for name, score in zip(*profiles.identify(texts))]]
+        return [list(map(fits, texts, *profiles.identify(texts)))]
 
     return docs.where(map_texts(text, accept, "accepted boolean")["accepted"])
