@@ -26,13 +26,14 @@ def corrupted(text: str, n_edits: int, chance: random.Random) -> str:
     return text
 
 
-def fewest_edits(pattern: str, codes: np.ndarray) -> int:
-    """The edit distance to the nearest stretch of a text, from the full table."""
-    costs, slope = np.zeros(len(codes) + 1, int), np.arange(len(codes) + 1)
-    for letter in pattern:
-        best = np.append(costs[0] + 1, np.minimum(costs[:-1] + (codes != ord(letter)), costs[1:] + 1))
-        costs = np.minimum.accumulate(best - slope) + slope
-    return costs.min()
+def fewest_edits(patterns: list[str], codes: np.ndarray) -> np.ndarray:
+    """Each pattern's edit distance to the nearest stretch of a text, from the full table."""
+    letters, lengths = np.array(patterns).view(np.uint32).reshape(len(patterns), -1), np.char.str_len(patterns)
+    costs, slope = np.zeros((len(patterns), len(codes) + 1), np.int16), np.arange(len(codes) + 1, dtype=np.int16)
+    for row, letter in enumerate(letters.T):
+        best = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, :-1] + (codes != letter[:, None]), costs[:, 1:] + 1)])
+        costs[lengths > row] = (np.minimum.accumulate(best - slope, axis=1) + slope)[lengths > row]
+    return costs.min(axis=1)
 
 
 @pytest.mark.parametrize("sliced", [False, True])
@@ -49,7 +50,7 @@ def test_filter_and_band_find_just_what_the_full_table_finds(rule, sliced, monke
     leaks = [corrupted(chance.choice(windows), chance.randint(0, 12), chance) for _ in range(120)]
     texts = [noise(chance.choice([0, 3, 300])) + leak + noise(chance.choice([0, 50])) for leak in leaks]
     normal = [normal_form(text)[0] for text in texts]
-    distances = [(t, w, fewest_edits(windows[w], normal[t])) for t in range(len(texts)) for w in range(len(windows))]
+    distances = [(t, w, n) for t, codes in enumerate(normal) for w, n in enumerate(fewest_edits(windows, codes))]
     expected = [(t, w, edits) for t, w, edits in distances if edits <= rule.edit_budget(np.array(len(windows[w])))]
     assert list(zip(*WindowIndex(windows, rule).scan(texts)[:3])) == expected and len(expected) > 5
 
@@ -73,7 +74,7 @@ def test_every_window_of_a_passage_matches_just_when_the_full_table_says_so(rule
     texts = [corrupted(quotation, chance.choice([0, 3, 7, 9]), chance) for quotation in quotations]
     for (t, text), (p, passage) in product(enumerate(texts), enumerate(passages)):
         windows = [passage[start : start + rule.window] for start in range(len(passage) - rule.window + 1)]
-        distances = [fewest_edits(window, normal_form(text)[0]) for window in windows]
+        distances = fewest_edits(windows, normal_form(text)[0])
         if bits := sum(1 << n for n, edits in enumerate(distances) if edits <= rule.edit_budget(np.array(rule.window))):
             expected.append((t, p, min(distances), bits))
     owner, passage, edits, _, _, windows = WindowIndex(passages, rule).scan(texts)
