@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from duecast.llm.chat import rotate_perspectives
 from duecast.llm.decontamination import find_leaks
+from duecast.llm.filter_audit import audit_filters, mark_copies, measure_texts
 from duecast.llm.language import fit_profiles, identify_language
 from duecast.llm.mixing import plan_mix, word_count
 from duecast.llm.quality import fit_quality, score_quality
+from duecast.llm.resampling import draw, fit_importance
 from duecast.llm.search import quantized, top_k
 from duecast.llm.simhash import near_duplicate_groups
 from duecast.llm.texts import over_all_cores
 from duecast.llm.tokens import count_tokens
 from duecast.llm.toxicity import fit_severity, grade_toxicity
+from duecast.llm.urls import ALLOW, BLOCK, Rule, host_reputations, judge_urls
 from duecast.operators.joins import lookup
 from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
@@ -20,6 +23,23 @@ from duecast.sources.scratch import checkpointed
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 
+# When a document fails each audited filter: short, repetitive, shouting, with symbols, or a copy.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_chars",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document belongs to one of `n_folds` parts, drawn by a checksum of its id."""
@@ -95,3 +115,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(lake["documents"].select("doc_id"), leaks, ["doc_id"]).selectExpr(
         "doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks"
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes in each of their 120 orders, good and toxic texts among it."""
+    lake = Lake(spark, data_dir)
+    docs = over_all_cores(lake["documents"].select("doc_id", "lang", "text"))
+    labels = lake["labels"].where("doc_id IS NOT NULL AND (quality = 1 OR toxic = 1)").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    measured = lookup(mark_copies(checkpointed(measure_texts(docs, "doc_id", "lang"))), labels, ["doc_id"])
+    failures = {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()}
+    return audit_filters(measured, failures, "lang", {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a sample of a quarter of those of 20 words or more."""
+    lake = Lake(spark, data_dir)
+    return draw(_texts(lake), fit_importance(_texts(lake), lake["benchmark"]), percent=25, min_words=20, seed=7)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest rule that fits, or else by its host's reputation."""
+    pages = Lake(spark, data_dir)["pages"]
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, host_reputations(pages, URL_RULES)).drop("url")

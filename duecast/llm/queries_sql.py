@@ -49,3 +49,43 @@ SELECT conv_id, part, perspective,
 FROM placed
 GROUP BY ALL
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+        if(len(words) < 200, 'A', '')
+            || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', '')
+            || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(step)
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS fails_here,
+        coalesce(list_min([n FOR n IN range(1, 6) IF contains(fails, filter_order[n])]), 6) AS removed_at
+    FROM (SELECT *, count(*) AS n_docs FROM judged GROUP BY ALL), steps
+), counted AS (
+    SELECT part, filter_order, step, letter,
+        sum(if(removed_at > step, n_docs, 0))::BIGINT AS kept,
+        sum(if(removed_at = step, n_docs, 0))::BIGINT AS removed,
+        sum(if(removed_at < step AND fails_here, n_docs, 0))::BIGINT AS redundant,
+        sum(if(fails = letter, n_docs, 0))::BIGINT AS unique_fails,
+        sum(if(removed_at = step AND good, n_docs, 0))::BIGINT AS good_lost,
+        sum(if(removed_at = step AND toxic, n_docs, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS filter
+FROM counted
+"""

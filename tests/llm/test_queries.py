@@ -19,6 +19,9 @@ FIRST_COLUMNS = {
     queries.chat_perspectives: "conv_id:bigint,part:bigint,perspective:string,text:string",
     queries.token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
     queries.benchmark_leaks: "doc_id:bigint,contaminated:boolean",
+    queries.filter_interactions: "part:string,filter_order:string,step:int,kept:bigint,removed:bigint,redundant:bigint",
+    queries.importance_sample: "doc_id:bigint,n_features:bigint,weight:bigint,score:bigint,rank:bigint",
+    queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     corpus_pipeline.run: "doc_id:bigint,text:string,lang:string,source:string",
 }
 SCHEMAS = {
@@ -27,8 +30,10 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "pages": "page_id bigint, url string, html string",
 }
 CLASHING = "held_out score size count label key digest grade rank target fingerprint leaks matches n_bytes".split()
+CLASHING += "part step word marks good weight n_words place host path rule verdict trust".split()
 TEXTS = [None, "", " \n", "\0", "42", "🙂", "中文", *[prose(1)] * 2, junk(2), prose(3, 30_000), *map(prose, range(4, 20))]
 
 
@@ -41,6 +46,7 @@ def lake_and_size(request, spark, tmp_path_factory):
         "benchmark": [(None, None), (1, ""), (2, prose(4)), (2, prose(4))],
         "embeddings": [(0, [1.0]), (50, None), (None, [2.0]), (1, [math.nan]), (2, [])],
         "conversations": [(None,) * 4, *[(1, 0, "user", "")] * 2],
+        "pages": [(doc_id, source and f"http://{source}.org/", text) for doc_id, text, _, source in docs + docs[-1:]],
     }
     extra, is_empty = [f"'x' AS {name}" for name in CLASHING], request.param == "empty"
     frames = {
@@ -58,5 +64,8 @@ def test_a_query_has_its_columns_and_loses_no_document(spark, lake_and_size, que
     n_rows = result.toArrow().num_rows
     if query in (queries.nearest_vectors, queries.chat_perspectives, corpus_pipeline.run):
         assert bool(n_rows) == bool(n_documents)
+    elif query is queries.filter_interactions:
+        first_steps = result.where("filter_order = 'ABCDE' AND step = 1").collect()
+        assert sum(row.kept + row.removed for row in first_steps) == n_documents
     else:
         assert n_rows == n_documents
