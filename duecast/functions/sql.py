@@ -33,10 +33,14 @@ def double_array(expressions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")
 
 
+def text_literal(text: str) -> str:
+    """`text` as a SQL string, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """The texts as one `array<string>` literal, which may be empty."""
-    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
-    return F.expr(f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)")
+    return F.expr(f"CAST(array({', '.join(map(text_literal, texts))}) AS ARRAY<STRING>)")
 
 
 def as_column(column: Column | str) -> Column:

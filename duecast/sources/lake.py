@@ -1,12 +1,13 @@
 """The lender's input tables: one Parquet file or folder each, named `<table>.parquet`."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.sources import files
 from duecast.sources.manifests import Manifest, manifest_from_table
+from duecast.sources.publishing import lower_case_names
 
 # Every input but the feature snapshot, whose column types are whatever its producer chose.
 SCHEMAS = {
@@ -43,20 +44,35 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Lake:
-    """A folder of input tables. `lake["loans"]` reads one. `elsewhere` has the paths of tables kept outside it."""
+    """A folder of input tables. `lake["loans"]` reads one.
+
+    Tables that are kept outside it have their paths in `elsewhere`, or their names in the session's catalog in `named`.
+    """
 
     spark: SparkSession
     folder: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    named: Mapping[str, str] = field(default_factory=dict)
+    ignored: frozenset[str] = frozenset()
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
+    def without(self, *names: str) -> "Lake":
+        """The same lake for jobs that are to do without some optional tables, such as the scheduler's run log."""
+        return replace(self, ignored=self.ignored.union(names))
+
     def __contains__(self, name: str) -> bool:
+        if name in self.ignored:
+            return False
+        if name in self.named:
+            return self.spark.catalog.tableExists(self.named[name])
         return files.exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.named:
+            return lower_case_names(self.spark.table(self.named[name]))
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 

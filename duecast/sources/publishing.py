@@ -6,10 +6,16 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, StructField, StructType
 
+from duecast.functions.sql import quoted
+from duecast.sources.catalog import Catalog, NamedTable
 from duecast.sources.warehouse import Table, Warehouse
 
 TABLE_SUFFIX = "duecast_v1"
 
+# Results are published in a folder or under a name.
+Store = Warehouse | Catalog
+Published = Table | NamedTable
+
 
 def published_name(identifier: str, dataset: str) -> str:
     """The name of a published table: what it holds, whose it is, and the layout's version."""
@@ -52,21 +58,28 @@ def spelt_like(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return _renamed(rows, lambda name: spellings.get(name.lower(), name))
 
 
-def publish(rows: DataFrame, warehouse: Warehouse, identifier: str, dataset: str) -> Table:
+def published_table(store: Store, identifier: str, dataset: str, day: str | None = None) -> Published:
+    """A published table, which needn't exist yet. With `day`, it is stored by the values of that date column."""
+    name = published_name(identifier, dataset)
+    return store.dated_table(name, day.upper()) if day else store.table(name)
+
+
+def publish(rows: DataFrame, store: Store, identifier: str, dataset: str, day: str | None = None) -> Published:
     """Replace a published table with `rows`, under upper-case names and in the published types."""
-    rows = conform_types(upper_case_names(rows))
-    table = warehouse.table(published_name(identifier, dataset), rows.schema)
-    table.replace(rows)
+    table = published_table(store, identifier, dataset, day)
+    table.replace(conform_types(upper_case_names(rows)))
     return table
 
 
-def append_published(rows: DataFrame, warehouse: Warehouse, identifier: str, dataset: str) -> None:
+def append_published(rows: DataFrame, store: Store, identifier: str, dataset: str, day: str | None = None) -> None:
     """Add rows to a published table, whose columns they must have, or start one with them."""
-    rows, name = conform_types(upper_case_names(rows)), published_name(identifier, dataset)
-    stored = warehouse.table(name)
-    warehouse.table(name, (stored.read() if stored.exists() else rows).schema).append(rows)
+    rows, table = conform_types(upper_case_names(rows)), published_table(store, identifier, dataset, day)
+    if table.exists():
+        schema = table.read().schema
+        rows = rows.selectExpr(*map(quoted, schema.names)).to(schema)
+    table.append(rows)
 
 
-def empty_published(warehouse: Warehouse, identifier: str, dataset: str) -> None:
+def empty_published(store: Store, identifier: str, dataset: str, day: str | None = None) -> None:
     """Drop a published table's rows and keep its columns. A table that doesn't exist is not created."""
-    warehouse.table(published_name(identifier, dataset)).truncate()
+    published_table(store, identifier, dataset, day).truncate()
