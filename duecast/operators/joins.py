@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -17,6 +17,7 @@ HOT_SHARE = 0.005
 ROWS_PER_SALT = 100
 MAX_SALTS = 10_000
 MAX_CROWDED_KEYS = 50_000
+MAX_LISTED_KEYS = 1000
 _SLOT_BYTES = 16
 
 
@@ -30,10 +31,14 @@ def _bytes_of(field: StructField) -> Column:
     return F.lit(_SLOT_BYTES)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that are copied to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _fits(rows: DataFrame) -> Column:
     """An aggregate: whether rows are small enough to copy to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.coalesce(F.sum(sum(map(_bytes_of, rows.schema))), F.lit(0)) <= limit
+    return F.coalesce(F.sum(sum(map(_bytes_of, rows.schema))), F.lit(0)) <= broadcast_limit(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -73,6 +78,19 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return attach(rows, keys, key, "left_semi")
 
 
+def may_be_among(keys: DataFrame) -> Column:
+    """A filter that all values of the one stored, whole-number column of `keys` pass, and that reaches a scan.
+
+    Put before a join, it lets Parquet skip the other parts of files that are sorted by the key. It lists a few keys, and
+    gives just the range of many.
+    """
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return F.expr(f"{quoted(key)} IN ({', '.join(map(str, listed))})") if listed else F.lit(False)
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+
 def join_on_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str] | Mapping[str, Column], how: str = "left"
 ) -> DataFrame:
@@ -123,7 +141,7 @@ def join_as_of(days: DataFrame, histories: Sequence[DataFrame], key: str, day: s
 
 
 def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A left or semi join to a table with one row per key, for stored rows of which any number may share a key.
+    """An inner, left or semi join to a table with one row per key, for stored rows of which many may share a key.
 
     One pass finds the keys that may hold more than `HOT_SHARE` of the rows, at most `1 / HOT_SHARE` of them.
     Their few dimension rows are broadcast, and only the other keys' rows are shuffled.
@@ -134,7 +152,7 @@ def join_splitting_hot_keys(rows: DataFrame, dimension: DataFrame, key: str, how
 
 
 def attach(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A left or semi join to a stored table with one row per key, which stays balanced at any size of either side.
+    """An inner, left or semi join to a stored table with one row per key, balanced at any size of either side.
 
     A table that is measured to be small is broadcast whole. Of a larger one, only the hot keys' rows are.
     """

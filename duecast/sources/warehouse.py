@@ -142,11 +142,23 @@ class Table:
 
 
 class DatedTable(Table):
-    """A table with one folder per value of a date column. Reads and writes touch only the days they concern."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, day: str, schema: StructType | str | None = None):
+    """A table with one folder per value of a date column. Reads and writes touch only the days they concern.
+
+    Files are sorted by the `order` columns, if any, so that a filter on them can skip most of each file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        day: str,
+        schema: StructType | str | None = None,
+        order: Sequence[str] = (),
+    ):
         super().__init__(spark, root, name, schema)
         self.day = day
+        self.order = order
 
     def exists(self) -> bool:
         """Whether the table has been written. A first overwrite that was stopped midway doesn't count."""
@@ -236,7 +248,8 @@ class DatedTable(Table):
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a light day one file and splits a heavy day over many tasks."""
         day = F.coalesce(self.day, F.raise_error(f"Every row of {self.name} needs a {self.day}"))
-        return self._conformed(rows).withColumn(self.day, day).hint("rebalance", self.day)
+        dealt = self._conformed(rows).withColumn(self.day, day).hint("rebalance", self.day)
+        return dealt.sortWithinPartitions(self.day, *self.order) if self.order else dealt
 
 
 @dataclass(frozen=True)
@@ -255,9 +268,11 @@ class Warehouse:
         """An unpartitioned table."""
         return Table(self.spark, self.root, name, schema)
 
-    def dated_table(self, name: str, day: str, schema: StructType | str | None = None) -> DatedTable:
+    def dated_table(
+        self, name: str, day: str, schema: StructType | str | None = None, order: Sequence[str] = ()
+    ) -> DatedTable:
         """A table partitioned by the date column `day`."""
-        return DatedTable(self.spark, self.root, name, day, schema)
+        return DatedTable(self.spark, self.root, name, day, schema, order)
 
     def folder(self, *parts: str) -> str:
         """A place for anything that isn't a table."""

@@ -7,7 +7,7 @@ from duecast.features.messages import BOUNCE_KINDS, adverse_messages
 from duecast.features.panel import loaded_days
 from duecast.functions.dates import day_of, month_start, week_start, weeks_around
 from duecast.functions.numbers import money_total
-from duecast.operators.joins import measured_side
+from duecast.operators.joins import may_be_among, measured_side
 from duecast.settings import LOAN_DAY
 from duecast.sources.metadata import distinct_days
 from duecast.sources.scratch import checkpointed, staging
@@ -21,7 +21,8 @@ class LoanState(StreamJob):
     Days that follow a loan's last known day are folded into its stored row. A correction or a late day can undo
     anything, so just those loans are summarised again from their stored days; a replayed batch looks late too, and
     so counts once. A loan's row stays filed under the month in which it first appeared, its cohort, so cohorts
-    whose loans have all closed are never rewritten.
+    whose loans have all closed are never rewritten. States and days are stored in the order of the loans, so a small
+    batch, or a correction, reads only the pages of its own loans.
     """
 
     name = "loan_state"
@@ -33,8 +34,8 @@ class LoanState(StreamJob):
             loaded_at timestamp_ntz"""
         states = """cohort date, first_month date, loan_id bigint, last_date date, current_dpd int, max_ever_dpd int,
             instance_number bigint, last_payment_date date, total_paid decimal(22,2)"""
-        self.loads = warehouse.dated_table("live_loan_days", "month_start", loads)
-        self.states = warehouse.dated_table("live_loan_state", "cohort", states)
+        self.loads = warehouse.dated_table("live_loan_days", "month_start", loads, order=["loan_id"])
+        self.states = warehouse.dated_table("live_loan_state", "cohort", states, order=["loan_id"])
         self.logs = [self.loads]
 
     def prepare(self, loan_days: DataFrame) -> DataFrame:
@@ -43,14 +44,15 @@ class LoanState(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.loads.append(batch.distinct())
         self.states.recover()
-        arrived = batch.groupBy("loan_id").agg(F.min("full_date").alias("arrived_from"))
-        known = checkpointed(self.states.read().join(measured_side(arrived), "loan_id"))
+        arrived = measured_side(batch.groupBy("loan_id").agg(F.min("full_date").alias("arrived_from")))
+        known = checkpointed(self.states.read().where(may_be_among(arrived.select("loan_id"))).join(arrived, "loan_id"))
         steps = self._as_steps(loaded_days(batch))
 
         disturbed = known.where("arrived_from <= last_date")
         if oldest := disturbed.agg(F.min(F.least("first_month", month_start("arrived_from")))).first()[0]:
             loans = disturbed.select("loan_id")
-            history = loaded_days(self.loads.read_days(m for m in self.loads.days() if m >= oldest), only=loans)
+            months = self.loads.read_days(month for month in self.loads.days() if month >= oldest)
+            history = loaded_days(months.where(may_be_among(loans)), only=loans)
             steps = steps.join(loans, "loan_id", "left_anti").unionByName(self._as_steps(history))
 
         carried = known.where("arrived_from > last_date").select(*steps.columns)

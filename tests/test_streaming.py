@@ -5,8 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from duecast.models.trees import TreeModel
+from duecast.operators.joins import may_be_among
 from duecast.operators.periods import in_baseline
 from duecast.plans import streams_sql
 from duecast.sources.lake import Lake
@@ -97,3 +99,19 @@ def test_appended_rows_are_compacted_without_changing_the_result(lake, warehouse
     job = DailyRepayments(warehouse)
     assert_same_rows(replay(job, lake), run_sql(streams_sql.DAILY_REPAYMENTS, lake.folder))
     assert len(data_files(job.seen.path)) == len(job.seen.days())
+
+
+def test_a_small_batch_reads_only_a_few_pages_of_the_loan_states_and_their_days(spark, warehouse):
+    def rows_scanned(stored, loans):
+        found = stored.read().where(may_be_among(loans))
+        assert {row.loan_id for row in found.collect()} == {7, 190_000}
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    job = LoanState(warehouse)
+    columns = "DATE '2023-06-01' AS full_date", "1 AS dpd", "decimal(5) AS paid_amount", "localtimestamp() AS loaded_at"
+    loads = spark.range(200_000).selectExpr("id * 7919 % 200000 AS loan_id", *columns)
+    job.update(job.prepare(loads), 0)
+    corrections = loads.where("loan_id IN (7, 190000)").withColumn("dpd", F.lit(0))
+    job.update(job.prepare(corrections), 1)
+    assert rows_of(job.result().where("max_ever_dpd = 0"), "loan_id") == [(7,), (190_000,)]
+    assert max(rows_scanned(stored, corrections.select("loan_id")) for stored in (job.states, job.loads)) < 50_000
