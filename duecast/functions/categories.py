@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duecast.functions.sql import as_column, text_array
+from duecast.functions.sql import as_column, quoted, text_array
 from duecast.settings import MISSING_CATEGORY, PLACEHOLDER
 
 
@@ -20,6 +20,11 @@ def category(column: Column | str) -> Column:
     return F.when(is_unknown(column), MISSING_CATEGORY).otherwise(as_column(column).cast("string"))
 
 
+def category_sql(name: str) -> str:
+    """`category` as SQL text."""
+    return f"coalesce(nullif(string({quoted(name)}), '{PLACEHOLDER}'), '{MISSING_CATEGORY}')"
+
+
 def channel_name(column: Column | str) -> Column:
     """A payment channel in upper case and without outer spaces, since feeds spell channels freely."""
     return F.upper(F.trim(column))

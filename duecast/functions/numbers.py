@@ -44,6 +44,13 @@ def number_sql(field: StructField) -> str:
     return f"double({column})" if is_number_type(field.dataType) else "double(NULL)"
 
 
+def any_number_sql(name: str) -> str:
+    """`number_sql` for a statement that is stored, and may later meet the column as text or as any type of number."""
+    column = quoted(name)
+    is_readable = f"typeof({column}) != 'string' OR {matches_sql(f'string({column})', DECIMAL_PATTERN)}"
+    return finite_sql(f"double(IF({is_readable}, {column}, NULL))")
+
+
 def is_missing_sql(field: StructField) -> str:
     """SQL that is true where a column is null or a floating-point NaN."""
     column = quoted(field.name)

@@ -10,7 +10,8 @@ from duecast.models.trees import TreeModel
 from duecast.models.versions import StoredModel
 from duecast.operators.encoding import LIFTS_SCHEMA, fit_lifts, with_lifts
 from duecast.settings import SCORE
-from duecast.sources.manifests import CATEGORICAL, Manifest
+from duecast.sources.manifests import CATEGORICAL, MAX_LINES, Manifest
+from duecast.sources.metadata import collect_at_most
 from duecast.sources.scratch import checkpointed
 
 
@@ -44,7 +45,10 @@ class MixedModel(StoredModel):
     @classmethod
     def read(cls, spark: SparkSession, place: str, label: str) -> "MixedModel":
         """The model whose trees and levels lie in a folder."""
-        return cls(TreeModel.read(spark, place, label), spark.read.schema(LIFTS_SCHEMA).parquet(f"{place}/levels"))
+        trees, lifts = TreeModel.read(spark, place, label), spark.read.schema(LIFTS_SCHEMA).parquet(f"{place}/levels")
+        categories = collect_at_most(lifts.select("feature").distinct(), MAX_LINES, "The list of categories")
+        spellings = [name + ending for (name,) in categories for ending in ("", "_lift")]
+        return cls(replace(trees, manifest=trees.manifest.spelt_like(spellings)), lifts)
 
     def write(self, spark: SparkSession, place: str) -> None:
         """Write the trees, their manifests and the category levels."""

@@ -7,12 +7,17 @@ from typing import Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecast.models.external import CLASSIFIER_FILE, saved_probability
 from duecast.operators.cleaning import cleaned_inputs, input_vector
+from duecast.operators.joins import broadcast_limit
 from duecast.settings import LABEL, SCORE
+from duecast.sources import files
 from duecast.sources.manifests import Manifest
+from duecast.sources.scratch import new_folder
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
@@ -51,7 +56,8 @@ def with_prediction(rows: DataFrame, manifest: Manifest, predict: Predictor, col
 class SuppliedModel:
     """A user's own classifier. It gets the `cleaned_inputs` under their names and in order, categories as text.
 
-    Its two manifests may spell a name in different case.
+    Its two manifests may spell a name in different case. A classifier that is measured to be small travels with the
+    tasks, and a larger one through the shared folder.
     """
 
     manifest: Manifest
@@ -62,7 +68,11 @@ class SuppliedModel:
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add the classifier's probability of class 1."""
         inputs = cleaned_inputs(rows, self.manifest.ignoring_case(), self.coerce_all)
-        names, classifier = list(inputs), self.classifier
+        spark, names, classifier = rows.sparkSession, list(inputs), self.classifier
+        if len(pickled := cloudpickle.dumps(classifier)) > broadcast_limit(spark):
+            path = f"{new_folder(spark, 'classifier')}/{CLASSIFIER_FILE}"
+            files.write_bytes(spark, path, pickled)
+            return rows.withColumn(column, saved_probability(spark, path, inputs))
 
         @F.arrow_udf("double")
         def probability(*columns: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
@@ -30,6 +30,16 @@ class Boosting:
     min_leaf_rows: int = 30
     seed: int = SEED
 
+    def trainer(self) -> GBTClassifier:
+        """MLlib's estimator with these settings."""
+        return GBTClassifier(
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=self.seed,
+        )
+
 
 DEFAULT_BOOSTING = Boosting()
 
@@ -41,24 +51,33 @@ def refuse_leaks(inputs: Iterable[str]) -> None:
         raise ValueError(f"Ids, labels and future data cannot be model inputs: {leaks}")
 
 
-def _examples(rows: DataFrame, inputs: tuple[str, ...], label: str) -> DataFrame:
-    """The labelled rows as MLlib wants them, with every missing input as the sentinel.
+def dealt_examples(rows: DataFrame, inputs: Column, label: str) -> DataFrame:
+    """The `inputs` and `label` of the rows labelled 0 or 1.
 
     Dealing and ordering them by a hash spreads them evenly, in a way that doesn't depend on how the snapshot is
     stored or on which other rows it holds. The hash covers the ids, so loans with equal inputs are spread too.
     """
-    refuse_leaks(inputs)
-    vector, ids = input_vector(rows, Manifest.numerical(inputs)), [name for name in ID_COLUMNS if name in rows.columns]
-    outcome = F.col(label).cast("double").alias("label")
-    cleaned = rows.where(is_labelled(label)).select(*ids, vector.alias("inputs"), outcome)
+    ids, outcome = [name for name in ID_COLUMNS if name in rows.columns], F.col(label).cast("double").alias("label")
+    cleaned = rows.where(is_labelled(label)).select(*ids, inputs.alias("inputs"), outcome)
     hashed = cleaned.select("inputs", "label", F.xxhash64(*cleaned.columns).alias("digest"))
-    ordered = hashed.repartition("digest").sortWithinPartitions("digest")
-    examples = checkpointed(ordered.select(array_to_vector("inputs").alias("features"), "label"))
+    return hashed.repartition("digest").sortWithinPartitions("digest").drop("digest")
+
+
+def stored_examples(examples: DataFrame, label: str) -> DataFrame:
+    """The `features` and `label` that MLlib reads many times, computed once. There must be some."""
+    examples = checkpointed(examples.select("features", "label"))
     if examples.isEmpty():
         raise ValueError(f"There are no training rows with {label} 0 or 1")
     return examples
 
 
+def _examples(rows: DataFrame, inputs: tuple[str, ...], label: str) -> DataFrame:
+    """The labelled rows as MLlib wants them, with every missing input as the sentinel."""
+    refuse_leaks(inputs)
+    examples = dealt_examples(rows, input_vector(rows, Manifest.numerical(inputs)), label)
+    return stored_examples(examples.withColumn("features", array_to_vector("inputs")), label)
+
+
 def _nodes_of(spark: SparkSession, fitted: GBTClassificationModel, inputs: tuple[str, ...]) -> list[Node]:
     """MLlib shows its nodes only in the files that it saves, so they are read from there."""
     with temporary_folder(spark, "boosted") as folder:
@@ -85,14 +104,7 @@ def train_boosted_trees(
     rows: DataFrame, manifest: Manifest, label: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> TreeModel:
     """Fit gradient-boosted trees to the rows labelled 0 or 1."""
-    trainer = GBTClassifier(
-        maxIter=boosting.trees,
-        maxDepth=boosting.depth,
-        stepSize=boosting.learning_rate,
-        minInstancesPerNode=boosting.min_leaf_rows,
-        seed=boosting.seed,
-    )
-    fitted = trainer.fit(_examples(rows, manifest.inputs, label))
+    fitted = boosting.trainer().fit(_examples(rows, manifest.inputs, label))
     return TreeModel(manifest, _nodes_of(rows.sparkSession, fitted, manifest.inputs), label)
 
 

@@ -46,7 +46,10 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeModel(StoredModel):
-    """A tree ensemble together with the manifest that says how to prepare its inputs."""
+    """A tree ensemble together with the manifest that says how to prepare its inputs.
+
+    Input list, type lines and nodes may spell a name in different case. The input list's spelling is kept.
+    """
 
     kind = "trees"
 
@@ -55,6 +58,10 @@ class TreeModel(StoredModel):
     label: str = LABEL
 
     def __post_init__(self) -> None:
+        spellings = {name.lower(): name for name in self.manifest.inputs}
+        nodes = tuple(node._replace(feature=spellings.get(node.feature.lower(), node.feature)) for node in self.nodes)
+        object.__setattr__(self, "nodes", nodes)
+        object.__setattr__(self, "manifest", self.manifest.ignoring_case())
         if not any(node.is_root for node in self.nodes):
             raise ValueError("The model has no trees")
         unlisted = self.split_features - set(self.manifest.inputs)
@@ -74,8 +81,8 @@ class TreeModel(StoredModel):
 
     @classmethod
     def from_lake(cls, lake: Lake, name: str, manifest: Manifest | None = None) -> "TreeModel":
-        """A model of the `model_trees` table. Its manifest comes from `feature_manifest` unless given."""
-        manifest = manifest or lake.manifest(name)
+        """A model of `model_trees`. Unless given, its manifest comes from `feature_manifest`, where case counts."""
+        manifest = manifest or lake.manifest(name).minding_case()
         return cls.from_table(manifest, lake["model_trees"].where(F.col("model_name") == name))
 
     @classmethod

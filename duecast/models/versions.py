@@ -23,13 +23,18 @@ def make_live(spark: SparkSession, folder: str, version: str) -> None:
     files.write_note(spark, f"{folder}/live_version", version)
 
 
+def card_of(spark: SparkSession, place: str) -> dict[str, str]:
+    """The `kind` and `label` of the version in a subfolder; empty unless it was stored completely."""
+    return json.loads(files.read_note(spark, f"{place}/model.json") or "{}")
+
+
 def describe(spark: SparkSession, folder: str, version: str | None = None) -> tuple[str, dict[str, str]]:
     """Where a version lies, by default the live one, and its `kind` and `label`."""
     place = f"{folder}/versions/{version or live_version(spark, folder)}"
-    card = files.read_note(spark, f"{place}/model.json")
+    card = card_of(spark, place)
     if not card:
         raise FileNotFoundError(f"{folder} holds no stored model {version or ''}".strip())
-    return place, json.loads(card)
+    return place, card
 
 
 class StoredModel(ABC):

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that the session's defaults give it, so that any machine finds it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file."""
     file_system, location = locate(spark, path)
@@ -42,25 +48,33 @@ def any_file_in(spark: SparkSession, folder: str) -> str | None:
     return listing[0].getPath().toString() if len(listing) else None
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small file; empty if it doesn't exist."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return ""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if it doesn't exist."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a small file. It is written aside and then renamed, so a stop never leaves half a note."""
+    """Set the text of a small file, in one step."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a file. It is written aside and then renamed, so a stop never leaves half of it."""
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     # Some file systems rename onto an existing file only when asked through a file context.

@@ -52,10 +52,22 @@ class Manifest:
         """Those of `features` that have a role, in the order given."""
         return [feature for feature in features if self.role(feature) == role]
 
+    def spelt_like(self, names: Iterable[str]) -> "Manifest":
+        """The same manifest, in which whatever is among `names` but for its case is spelt as it is there."""
+        spellings = {name.lower(): name for name in names}
+        return Manifest(
+            tuple(spellings.get(name.lower(), name) for name in self.inputs),
+            tuple((spellings.get(name.lower(), name), role) for name, role in self.type_lines),
+        )
+
     def ignoring_case(self) -> "Manifest":
         """The same manifest, with each type line spelt like the input that it names in any case."""
-        spellings = {name.lower(): name for name in self.inputs}
-        return Manifest(self.inputs, tuple((spellings.get(name.lower(), name), role) for name, role in self.type_lines))
+        return self.spelt_like(self.inputs)
+
+    def minding_case(self) -> "Manifest":
+        """The same manifest without the type lines that name an input only if case is ignored."""
+        pairs = zip(self.type_lines, self.ignoring_case().type_lines)
+        return Manifest(self.inputs, tuple(line for line, respelt in pairs if line == respelt))
 
     @property
     def distinct_inputs(self) -> list[str]:
