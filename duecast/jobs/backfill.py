@@ -12,6 +12,7 @@ from duecast.models.scoring import Model
 from duecast.operators.thresholds import flag_top_share
 from duecast.settings import COVERAGE_TARGET, FLAG, LABEL, SCORE
 from duecast.sources.metadata import distinct_days, small_frame
+from duecast.sources.publishing import spelt_like
 from duecast.sources.scratch import staging
 from duecast.sources.warehouse import DatedTable, Warehouse
 
@@ -38,6 +39,7 @@ def backfill(
     Many days share one Spark job. They are recorded as finished only after their results are stored, and
     storing a day replaces it, so a stop costs at most one step. `redo` replaces finished days as well.
     """
+    snapshot = spelt_like(snapshot, model.manifest.inputs)
     results = warehouse.dated_table(f"backfill_{output.lower()}", "score_date", _SCHEMA)
     finished = warehouse.table(f"{results.name}_days", "score_date date")
     done = set(distinct_days(finished.read(), "score_date"))

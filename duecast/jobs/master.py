@@ -1,14 +1,15 @@
 """Master tables: one current row per loan and day, into which every run's results are merged."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.dates import day_of, in_window, parse_day
 from duecast.functions.numbers import nan_as_null
-from duecast.jobs.scoring import score_and_publish, score_since_last_run
-from duecast.models.trees import TreeModel
+from duecast.jobs.scoring import score_and_publish
+from duecast.models.releases import live_model
+from duecast.models.scoring import Model
 from duecast.operators.cleaning import impute_numeric
 from duecast.operators.modules import MODULE_COLUMNS, module_scores
 from duecast.operators.versions import current_scores
@@ -63,15 +64,19 @@ def merge_history(warehouse: Warehouse, results: DataFrame) -> DatedTable:
 
 
 def model_master(warehouse: Warehouse, model_name: str) -> DatedTable:
-    """A model's master. `is_new` is false for the scores that were taken over from before the model's time."""
-    schema = f"loan_id bigint, full_date date, {SCORE} double, {FLAG} bigint, is_new boolean"
+    """A job's master, in which every score has the number, model and threshold of the run that wrote it last.
+
+    Those are null, and `is_new` is false, for the scores that were taken over from before the job's time.
+    """
+    schema = f"""loan_id bigint, full_date date, {SCORE} double, {FLAG} bigint, is_new boolean,
+        run_no int, model_name string, model_version string, threshold double"""
     return warehouse.dated_table(f"master_{model_name.lower()}", "full_date", schema)
 
 
 def _inherit_history(lake: Lake, master: DatedTable) -> None:
     if not master.exists() and "score_history" in lake:
-        inherited = _current(lake["score_history"])
-        master.replace(inherited.selectExpr(*LOAN_DAY, f"score AS {SCORE}", f"NULL AS {FLAG}", "false AS is_new"))
+        inherited = _current(lake["score_history"]).selectExpr(*LOAN_DAY, f"score AS {SCORE}", "false AS is_new")
+        master.replace(inherited.to(master.schema))
 
 
 def score_into_master(
@@ -81,30 +86,54 @@ def score_into_master(
     start: date | str | None = None,
     target: float = COVERAGE_TARGET,
     started_at: datetime | None = None,
+    run_date: date | str | None = None,
 ) -> DatedTable:
-    """The scheduled run: score from the last success on, publish, upsert into the master, and log the success.
+    """The scheduled run: score with the live model from the last success on, publish, upsert, and log the success.
 
-    A master that doesn't exist yet starts from the lake's `score_history`. Where the snapshot repeats a loan
-    and day, its highest score goes into the master.
+    The run that a scheduler makes for a `run_date` scores no later day and counts as started on it. A failed run is
+    logged as such, and the next one catches up on its days. A master that doesn't exist yet starts from the lake's
+    `score_history`. Where the snapshot repeats a loan and day, its highest score goes into the master.
     """
-    started_at, start = started_at or _now(), parse_day(start) if start else None
-    master = model_master(warehouse, model_name)
-    (_, run), _ = together(
-        lake.spark,
-        lambda: score_since_last_run(lake, warehouse, model_name, start, target),
-        lambda: _inherit_history(lake, master),
-    )
-    best = (
-        run.rows()
-        .where("loan_id IS NOT NULL")
-        .groupBy("loan_id", day_of("full_date").alias("full_date"))
-        .agg(F.max(SCORE).alias(SCORE), F.max(FLAG).alias(FLAG), F.lit(True).alias("is_new"))
-    )
-    master.upsert(checkpointed(best), LOAN_DAY)
-    RunLog(lake, warehouse).log_success(model_name, started_at)
+    run_log, master = RunLog(lake, warehouse), model_master(warehouse, model_name)
+    rows = lake["feature_base"].where(in_window("full_date", run_log.start_date(model_name, start)))
+    if run_date:
+        rows = rows.where(day_of("full_date") <= parse_day(run_date))
+        started_at = datetime.combine(parse_day(run_date), time.min)
+
+    with run_log.run(model_name, started_at or _now()) as run_no:
+        live = live_model(lake, warehouse, model_name)
+        run, _ = together(
+            lake.spark,
+            lambda: score_and_publish(rows, live.model, warehouse, model_name, target),
+            lambda: _inherit_history(lake, master),
+        )
+        origin = {
+            "is_new": True,
+            "run_no": run_no,
+            "model_name": live.name,
+            "model_version": live.version,
+            "threshold": run.quality.threshold,
+        }
+        best = (
+            run.rows()
+            .where("loan_id IS NOT NULL")
+            .groupBy("loan_id", day_of("full_date").alias("full_date"))
+            .agg(F.max(SCORE).alias(SCORE), F.max(FLAG).alias(FLAG))
+        )
+        master.upsert(checkpointed(best).withColumns({name: F.lit(value) for name, value in origin.items()}), LOAN_DAY)
     return master
 
 
+def combined_inputs(model_scores: DataFrame) -> DataFrame:
+    """The second-stage model's inputs, for every loan-day that any module has seen."""
+    return impute_numeric(module_scores(model_scores), list(MODULE_COLUMNS.values()))
+
+
+def combined_model(lake: Lake, warehouse: Warehouse) -> Model:
+    """The live second-stage model."""
+    return live_model(lake, warehouse, COMBINED, Manifest.numerical(MODULE_COLUMNS.values())).model
+
+
 def score_combined(
     lake: Lake,
     warehouse: Warehouse,
@@ -115,12 +144,10 @@ def score_combined(
     """Score every loan-day that any module has seen with the second-stage model, publish, and upsert."""
     started_at, run_log = started_at or _now(), RunLog(lake, warehouse)
     recent = lake["model_scores"].where(in_window("full_date", run_log.start_date(COMBINED, start)))
-    inputs = list(MODULE_COLUMNS.values())
-    model = TreeModel.from_lake(lake, COMBINED, Manifest.numerical(inputs))
-    rows = impute_numeric(module_scores(recent), inputs)
-    run = score_and_publish(rows, model, warehouse, COMBINED, target, keys=LOAN_DAY)
+    model = combined_model(lake, warehouse)
+    run = score_and_publish(combined_inputs(recent), model, warehouse, COMBINED, target, keys=LOAN_DAY)
 
-    results = run.rows().select(*LOAN_DAY, *inputs, SCORE, FLAG)
+    results = run.rows().select(*LOAN_DAY, *map(str.lower, model.manifest.inputs), SCORE, FLAG)
     master = warehouse.dated_table(f"master_{COMBINED.lower()}", "full_date", results.schema)
     master.upsert(results, LOAN_DAY)
     run_log.log_success(COMBINED, started_at)

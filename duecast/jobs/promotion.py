@@ -12,6 +12,7 @@ from duecast.operators.metrics import gini
 from duecast.operators.periods import training_rows, up_to
 from duecast.settings import SAMPLE, SamplePeriods
 from duecast.sources.metadata import small_frame
+from duecast.sources.publishing import spelt_like
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Table, Warehouse
 
@@ -45,10 +46,12 @@ def promote(
     """Train boosted trees on the live model's inputs, and make them live if their validation Gini is higher.
 
     Both versions stay in the folder. The contest is recorded first and the live model changed last, so a stopped run
-    leaves the champion live. Without both labels in the validation period the champion stays too.
+    leaves the champion live. Without both labels in the validation period the champion stays too. Every scheduled job
+    whose live release is this folder scores with the winner from its next run on.
     """
     spark = snapshot.sparkSession
     champion = load_model(spark, folder)
+    snapshot = spelt_like(snapshot, champion.manifest.inputs)
     label, versions = champion.label, {"champion": live_version(spark, folder)}
     challenger = train_boosted_trees(training_rows(snapshot, label, periods), champion.manifest, label, boosting)
     versions["challenger"] = challenger.store(spark, folder)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.functions.dates import in_window
 from duecast.functions.sql import quoted
 from duecast.models.loading import load_model
+from duecast.models.releases import live_model
 from duecast.models.scoring import Model
-from duecast.models.trees import TreeModel
 from duecast.operators.cleaning import require_columns
 from duecast.operators.metrics import gini
 from duecast.operators.thresholds import choose_thresholds, is_flagged
@@ -21,10 +21,10 @@ from duecast.session import together
 from duecast.settings import COVERAGE_TARGET, FLAG, ID_COLUMNS, LABEL, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.metadata import small_frame
-from duecast.sources.publishing import lower_case_names, publish, spelt_like
+from duecast.sources.publishing import Published, Store, lower_case_names, publish, spelt_like
 from duecast.sources.run_log import RunLog
 from duecast.sources.scratch import staging
-from duecast.sources.warehouse import Table, Warehouse
+from duecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Quality(NamedTuple):
 class ScoringRun:
     """What a run left behind: its result table and its report."""
 
-    table: Table
+    table: Published
     quality: Quality
 
     def rows(self) -> DataFrame:
@@ -76,7 +76,7 @@ def assess(scored: DataFrame, target: float = COVERAGE_TARGET, label: str = LABE
 def score_and_publish(
     rows: DataFrame,
     model: Model,
-    warehouse: Warehouse,
+    store: Store,
     output: str,
     target: float = COVERAGE_TARGET,
     keys: Sequence[str] = ID_COLUMNS,
@@ -97,7 +97,7 @@ def score_and_publish(
     with staging(model.score(rows).selectExpr(*[name for name in layout if name != quoted(FLAG)])) as scored:
         quality = assess(scored, target, model.label)
         flagged = scored.withColumn(FLAG, is_flagged(SCORE, quality.threshold))
-        table = publish(flagged.selectExpr(*layout), warehouse, RESULTS, output)
+        table = publish(flagged.selectExpr(*layout), store, RESULTS, output)
     log.info(
         "%s: threshold %.3f, precision %.4f%%, recall %.4f%%, Gini %s",
         table.name, quality.threshold, quality.precision_pct, quality.recall_pct, quality.gini,
@@ -107,26 +107,26 @@ def score_and_publish(
 
 def score_window(
     lake: Lake,
-    warehouse: Warehouse,
+    store: Store,
     model: Model | str,
-    start: date | str,
-    end: date | str,
+    start: date | str | None,
+    end: date | str | None,
     output: str,
     target: float = COVERAGE_TARGET,
 ) -> ScoringRun:
-    """Score the snapshot's days in `[start, end)` with a model, or with the live one of a model folder."""
+    """Score the snapshot's days in `[start, end)` with a model, or with the one at a location."""
     window = lake["feature_base"].where(in_window("full_date", start, end))
     model = load_model(lake.spark, model) if isinstance(model, str) else model
-    return score_and_publish(window, model, warehouse, output, target)
+    return score_and_publish(window, model, store, output, target)
 
 
 def score_since_last_run(
     lake: Lake, warehouse: Warehouse, model_name: str, start: date | str | None = None, target: float = COVERAGE_TARGET
 ) -> tuple[date, ScoringRun]:
-    """Score with one of the lake's models from its own start date, into its own table. Returns that date too."""
+    """Score with a job's live model from the job's start date, into its own table. Returns that date too."""
     start = RunLog(lake, warehouse).start_date(model_name, start)
     rows = lake["feature_base"].where(in_window("full_date", start))
-    return start, score_and_publish(rows, TreeModel.from_lake(lake, model_name), warehouse, model_name, target)
+    return start, score_and_publish(rows, live_model(lake, warehouse, model_name).model, warehouse, model_name, target)
 
 
 def score_models(

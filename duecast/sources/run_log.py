@@ -1,5 +1,7 @@
 """The run log, which decides from which date an incremental job reads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,7 +14,9 @@ from duecast.sources.lake import Lake
 from duecast.sources.metadata import small_frame
 from duecast.sources.warehouse import Table, Warehouse
 
+RUNNING = "running"
 SUCCESS = "success"
+FAILED = "failed"
 SCHEMA = "job_name string, started_at timestamp_ntz, run_state string"
 
 
@@ -46,4 +50,19 @@ class RunLog:
 
     def log_success(self, job_name: str, started_at: datetime) -> None:
         """Record a finished run. Call it last, so that a run stopped earlier is repeated from the same date."""
-        self._own.append(small_frame(self.lake.spark, [(job_name, started_at, SUCCESS)], SCHEMA))
+        self._log(job_name, started_at, SUCCESS)
+
+    @contextmanager
+    def run(self, job_name: str, started_at: datetime) -> Iterator[int]:
+        """Log a block's start, and then its success or failure. Gives the run's number, in which failed runs count."""
+        run_no = self._own.read().where((F.col("job_name") == job_name) & (F.col("run_state") == RUNNING)).count() + 1
+        self._log(job_name, started_at, RUNNING)
+        try:
+            yield run_no
+        except Exception:
+            self._log(job_name, started_at, FAILED)
+            raise
+        self.log_success(job_name, started_at)
+
+    def _log(self, job_name: str, started_at: datetime, state: str) -> None:
+        self._own.append(small_frame(self.lake.spark, [(job_name, started_at, state)], SCHEMA))

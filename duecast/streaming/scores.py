@@ -12,6 +12,7 @@ from duecast.operators.modules import MODULE_COLUMNS, side_by_side
 from duecast.operators.thresholds import flag_top_share
 from duecast.settings import COVERAGE_TARGET, FLAG, LOAN_DAY, SCORE
 from duecast.sources.metadata import distinct_days
+from duecast.sources.publishing import spelt_like
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse, overwrite_partitions
 from duecast.streaming.runner import StreamJob
@@ -36,7 +37,7 @@ class ScoreAndFlag(StreamJob):
 
     def prepare(self, feature_base: DataFrame) -> DataFrame:
         whole_row = f"IF(full_date IS NULL, struct({', '.join(map(quoted, feature_base.columns))}), NULL) AS undated"
-        scored = self.model.score(feature_base)
+        scored = self.model.score(spelt_like(feature_base, self.model.manifest.inputs))
         return scored.select(day_of("full_date").alias("score_date"), "loan_id", SCORE, F.expr(whole_row))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
