@@ -4,10 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.categories import is_labelled
 from duecast.models.combiner import COEFFICIENT_SCHEMA, fit_combiner
 from duecast.operators.modules import MODULE_COLUMNS, module_scores
-from duecast.operators.versions import current_scores
+from duecast.operators.versions import current_labels
 from duecast.settings import LABEL, LOAN_DAY
 from duecast.sources.lake import Lake
 from duecast.sources.warehouse import Table, Warehouse
@@ -18,8 +17,7 @@ log = logging.getLogger(__name__)
 def module_examples(model_scores: DataFrame, score_history: DataFrame) -> DataFrame:
     """The loan-days that have a known outcome and a probability from each of the three modules."""
     complete = " AND ".join(f"{column} BETWEEN 0 AND 1" for column in MODULE_COLUMNS.values())
-    outcomes = current_scores(score_history).where(is_labelled(LABEL)).select(*LOAN_DAY, LABEL)
-    return module_scores(model_scores).where(complete).join(outcomes, list(LOAN_DAY))
+    return module_scores(model_scores).where(complete).join(current_labels(score_history), list(LOAN_DAY))
 
 
 def train_combiner(lake: Lake, warehouse: Warehouse) -> Table:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duecast.models.training import NEVER_INPUTS, forest_importances
-from duecast.operators.evidence import information_values, weights_of_evidence
+from duecast.operators.evidence import information_values, monotone_weights, weights_of_evidence
 from duecast.settings import IV_THRESHOLD, LABEL
 from duecast.sources.manifests import CATEGORICAL, NUMERICAL, Manifest, write_input_list, write_type_lines
 from duecast.sources.metadata import small_frame
@@ -26,6 +26,14 @@ def store_weights(training: DataFrame, manifest: Manifest, warehouse: Warehouse,
     return table
 
 
+def store_monotone_weights(training: DataFrame, manifest: Manifest, warehouse: Warehouse, label: str = LABEL) -> Table:
+    """Store every numerical feature's bins, merged until its cure rate is monotone, with their edges and weights."""
+    weights = monotone_weights(weights_of_evidence(training, label, manifest.having_role(NUMERICAL, training.columns)))
+    table = warehouse.table("monotone_weights_of_evidence", weights.schema)
+    table.replace(weights)
+    return table
+
+
 def store_selected_weights(
     training: DataFrame, manifest: Manifest, warehouse: Warehouse, label: str = LABEL, threshold: float = IV_THRESHOLD
 ) -> Table:

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
@@ -12,11 +12,16 @@ from duecast.operators.binning import DECILES, MISSING_BIN, decile_bins
 from duecast.operators.cleaning import numbers_sql, require_columns
 from duecast.operators.drift import floored_share
 from duecast.operators.encoding import with_level_values
+from duecast.operators.isotonic import rising_blocks
 from duecast.operators.joins import lookup
 from duecast.operators.reshaping import melt_categories, melt_numbers, name_features
 from duecast.settings import IV_THRESHOLD, MISSING_CATEGORY
 from duecast.sources.manifests import CATEGORICAL, MAX_LINES, NUMERICAL
 from duecast.sources.metadata import collect_at_most
+from duecast.sources.scratch import checkpointed
+
+RISING = "rising"
+FALLING = "falling"
 
 
 def _decile_counts(rows: DataFrame, features: Sequence[str], outcome: Column) -> DataFrame:
@@ -48,16 +53,56 @@ def weights_of_evidence(
         bins = bins.unionByName(_level_counts(rows, categorical, outcome), allowMissingColumns=True)
 
     totals = rows.select(outcome).selectExpr("sum(n_cured) AS all_cured", "sum(1 - n_cured) AS all_not_cured")
-    bins = lookup(bins, totals, ()).withColumn("n_not_cured", F.expr("n - n_cured"))
+    return _weighed(lookup(bins, totals, ()).withColumn("n_not_cured", F.expr("n - n_cured")))
+
+
+def _weighed(bins: DataFrame, *keep: str) -> DataFrame:
     cured, not_cured = floored_share("n_cured", "all_cured"), floored_share("n_not_cured", "all_not_cured")
     weight = F.log(cured / not_cured)
     return bins.select(
-        "feature", "feature_role", "bin", "upper_edge", "n_cured", "n_not_cured",
+        "feature", "feature_role", "bin", *keep, "upper_edge", "n_cured", "n_not_cured",
         weight.alias("woe"),
         ((cured - not_cured) * weight).alias("iv_part"),
     )
 
 
+def _with_direction(bins: DataFrame) -> DataFrame:
+    """A feature is falling if its cured rows lie in lower bins on average. The means are compared exactly."""
+
+    def total(amount: str) -> Column:
+        known = F.expr(f"sum(IF(place IS NULL, 0, {amount}))")
+        return known.over(Window.partitionBy("feature")).cast("decimal(18)")
+
+    falls = total("place * n_cured") * total("n_not_cured") < total("place * n_not_cured") * total("n_cured")
+    numbered = bins.withColumn("place", F.col("bin").try_cast("int"))
+    return numbered.withColumn("direction", F.when(falls, FALLING).otherwise(RISING))
+
+
+def monotone_weights(weights: DataFrame) -> DataFrame:
+    """The numerical features of `weights_of_evidence` with bins merged until their cure rate only rises or only falls.
+
+    The merged rates are the closest such fit in the feature's `direction`. The bin 'missing' is never merged. The
+    result has the columns of its input, so `information_values` rates it and `with_weights` applies it.
+    """
+    bins = checkpointed(_with_direction(weights.where(F.col("feature_role") == NUMERICAL)))
+    by, rises = ["feature", "feature_role", "direction"], f"direction = '{RISING}'"
+    # A falling feature is a rising one seen in a mirror.
+    score = f"IF({rises}, 1, -1) * coalesce(upper_edge, double('inf')) AS score"
+    counts = bins.where("place IS NOT NULL").selectExpr(*by, score, "n_cured AS positives", "n_not_cured AS negatives")
+    feature = Window.partitionBy("feature")
+    upwards = feature.orderBy("edge")
+    merged = (
+        rising_blocks(counts, by)
+        .selectExpr(*by, f"IF({rises}, high, -low) AS edge", "positives AS n_cured", "negatives AS n_not_cured")
+        .withColumn("bin", (F.row_number().over(upwards) - 1).cast("string"))
+        .withColumn("upper_edge", F.when(F.lead("edge").over(upwards).isNotNull(), F.col("edge")))
+        .drop("edge")
+    )
+    every_bin = merged.union(bins.where("place IS NULL").select(*merged.columns))
+    totals = {f"all_{label}": F.sum(f"n_{label}").over(feature) for label in ("cured", "not_cured")}
+    return _weighed(every_bin.withColumns(totals), "direction")
+
+
 def information_values(weights: DataFrame, threshold: float = IV_THRESHOLD) -> DataFrame:
     """Per feature: its bins, its information value, and whether that reaches the threshold."""
     return weights.groupBy("feature", "feature_role").agg(

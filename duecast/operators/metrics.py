@@ -30,6 +30,11 @@ def flag_quality(rows: DataFrame, flag: str, label: str, by: Sequence[str] = ())
     )
 
 
+def brier_score(chance: str, label: str) -> Column:
+    """An aggregate: the mean squared difference between a chance and a 0/1 label. Lower is better."""
+    return F.avg(F.when(is_labelled(label), (finite(chance) - as_column(label)) ** 2))
+
+
 def _usable(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
     usable = rows.where(finite(score).isNotNull() & is_labelled(label))
     return usable.select(*by, as_column(score).alias("score"), as_column(label).alias("label"))

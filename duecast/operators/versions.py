@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.settings import LOAN_DAY
+from duecast.functions.categories import is_labelled
+from duecast.settings import LABEL, LOAN_DAY
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -23,6 +24,11 @@ def current_scores(score_history: DataFrame) -> DataFrame:
     return latest(score_history, LOAN_DAY, "scored_at")
 
 
+def current_labels(score_history: DataFrame) -> DataFrame:
+    """The loan-days whose last published row says whether they cured, with that label."""
+    return current_scores(score_history).where(is_labelled(LABEL)).select(*LOAN_DAY, LABEL)
+
+
 def current_model_scores(model_scores: DataFrame, *model_names: str) -> DataFrame:
     """Every model's last score of every loan and day, or only the named models'."""
     if model_names:
