@@ -6,11 +6,13 @@ import random
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.operators import drift, metrics
 from duecast.operators.binning import decile_bins
+from duecast.operators.comparison import compare_ginis
 from duecast.operators.evidence import information_values, weights_of_evidence
 from duecast.sources.metadata import small_frame
 from tests.helpers import rows_of
@@ -119,3 +121,29 @@ def test_information_value_is_the_same_for_swapped_labels(spark):
     )
     assert one[0] == other[0] == ("flat", 1, 0)
     assert one[1] == ("rising", 10, pytest.approx(other[1][2]))
+
+
+def test_the_error_of_a_paired_gini_gap_equals_that_from_all_pairs_with_ties(spark):
+    chance = np.random.default_rng(4)
+    labels = chance.integers(0, 2, 400)
+    fine = chance.normal(labels, 1.5)
+    coarse = np.round(fine + chance.normal(0, 1, 400))
+    rows = [*zip(fine.tolist(), coarse.tolist(), labels.tolist()), (np.nan, 1.0, 1), (1.0, None, 0), (1.0, 1.0, -1)]
+    report = compare_ginis(small_frame(spark, rows, "a double, b double, label int"), "a", "b", "label").first()
+
+    def gini_and_error(wins):
+        by_cured, by_uncured = wins.mean(axis=1), wins.mean(axis=0)
+        return wins.mean(), np.sqrt(by_cured.var(ddof=1) / len(by_cured) + by_uncured.var(ddof=1) / len(by_uncured))
+
+    a, b = (np.sign(scores[labels == 1][:, None] - scores[labels == 0]) for scores in (fine, coarse))
+    assert (report.n_cured, report.n_not_cured) == a.shape
+    assert (report.a_gini, report.a_std_error) == pytest.approx(gini_and_error(a))
+    assert (report.b_gini, report.b_std_error) == pytest.approx(gini_and_error(b))
+    assert (report.gini_gap, report.gap_std_error) == pytest.approx(gini_and_error(a - b))
+
+
+def test_a_gini_needs_one_case_of_each_label_and_its_error_two(spark):
+    labels = {"none": [1, 1], "one": [0, 1, 1], None: [0, 0, 1, 1]}
+    rows = [(part, float(n), float(n), label) for part, own in labels.items() for n, label in enumerate(own)]
+    report = compare_ginis(small_frame(spark, rows, "part string, a double, b double, y int"), "a", "b", "y", ["part"])
+    assert rows_of(report, "part", "a_gini", "gap_low") == [(None, 1, 0), ("none", None, None), ("one", 1, None)]
