@@ -12,13 +12,16 @@ from duecast.settings import LOAN_DAY
 _USER_DAY = ["user_id", "full_date"]
 
 
+def bureau_scores(model_scores: DataFrame) -> DataFrame:
+    """The last finite credit-bureau score of each loan and day, with that day as `bureau_date`."""
+    usable = model_scores.where((F.col("model_name") == "BUREAU") & finite("score").isNotNull())
+    current = latest(usable, LOAN_DAY, "scored_at")
+    return current.selectExpr(*LOAN_DAY, "full_date AS bureau_date", "score AS bureau_score")
+
+
 def with_bureau_score(loan_days: DataFrame, model_scores: DataFrame) -> DataFrame:
     """Add the date and value of the loan's latest finite credit-bureau score."""
-    usable = model_scores.where((F.col("model_name") == "BUREAU") & finite("score").isNotNull())
-    scores = latest(usable, LOAN_DAY, "scored_at").selectExpr(
-        *LOAN_DAY, "full_date AS bureau_date", "score AS bureau_score"
-    )
-    return join_as_of(loan_days, [scores], *LOAN_DAY)
+    return join_as_of(loan_days, [bureau_scores(model_scores)], *LOAN_DAY)
 
 
 def with_latest_activity(loan_days: DataFrame, messages: DataFrame, ledger: DataFrame) -> DataFrame:

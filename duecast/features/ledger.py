@@ -80,13 +80,14 @@ AVERAGES = Family(
 )
 
 
-def _typed_entries(ledger: DataFrame) -> DataFrame:
+def typed_entries(ledger: DataFrame) -> DataFrame:
+    """The entries in the form that the daily measures read, still with their copies."""
     kinds = [f"entry_kind = '{kind}' AS is_{kind}" for kind in ENTRY_KINDS]
     links = "entry_id", "user_id", "customer_id", "credit_entry_id"
     return ledger.selectExpr(*links, "date(entry_at) AS as_of", f"{cents('amount')} AS cents", *kinds)
 
 
-def _first_appearances(entries: DataFrame) -> DataFrame:
+def first_appearances(entries: DataFrame) -> DataFrame:
     """The day on which each customer first appears. Counting those gives exact running distinct counts."""
     known = entries.where("customer_id IS NOT NULL")
     return known.groupBy("user_id", F.expr("customer_id AS new_customer_id")).agg(F.min("as_of").alias("as_of"))
@@ -95,14 +96,18 @@ def _first_appearances(entries: DataFrame) -> DataFrame:
 _FROM_ENTRIES = (ACTIVITY, RECENCY, ADOPTION, AVERAGES, CUSTOMERS)
 _FROM_SETTLEMENTS = (recoveries.AGEING, recoveries.TRENDS, recoveries.RATES, recoveries.RECENT_CREDITS)
 
-ALL_LEDGER = Family.of(_FROM_ENTRIES + _FROM_SETTLEMENTS)
+ALL_ENTRIES = Family.of(_FROM_ENTRIES)
+ALL_SETTLEMENTS = Family.of(_FROM_SETTLEMENTS)
+ALL_LEDGER = ALL_ENTRIES + ALL_SETTLEMENTS
 
 
-def ledger_features(days: DataFrame, ledger: DataFrame, family: Family = ALL_LEDGER) -> DataFrame:
+def ledger_features(
+    days: DataFrame, ledger: DataFrame, family: Family = ALL_LEDGER, folder: str | None = None
+) -> DataFrame:
     """Any ledger or recovery features for each distinct merchant and day. Copies of an entry count once.
 
     Entries and settlements each get a timeline, so no event pays for the features of the other kind. If both are
-    needed, the ledger is read and rid of its copies just once.
+    needed, the ledger is read and rid of its copies just once, into a new `folder` if one is given.
     """
 
     def wants(part: Family) -> bool:
@@ -111,20 +116,20 @@ def ledger_features(days: DataFrame, ledger: DataFrame, family: Family = ALL_LED
     of_entries, of_settlements = (
         Family.of(filter(wants, parts)).only(family.features) for parts in (_FROM_ENTRIES, _FROM_SETTLEMENTS)
     )
-    entries = _typed_entries(ledger) if of_entries.features else _typed_entries(ledger).where("is_credit OR is_debit")
+    entries = typed_entries(ledger) if of_entries.features else typed_entries(ledger).where("is_credit OR is_debit")
     distinct = entries.dropDuplicates(["entry_id"])
     if of_entries.features and of_settlements.features:
-        entries = distinct = staged(distinct)
+        entries = distinct = staged(distinct, folder)
 
     # First days are the same with copies as without, so they needn't wait for the copies to be dropped.
     timelines = []
     if of_entries.features:
         events = distinct
         if wants(CUSTOMERS):
-            events = events.unionByName(_first_appearances(entries), allowMissingColumns=True)
+            events = events.unionByName(first_appearances(entries), allowMissingColumns=True)
         timelines.append(BORROWER.features(days, events, of_entries))
     if of_settlements.features:
-        events = recoveries.settlement_events(distinct)
+        events = recoveries.settlement_events(recoveries.credit_steps(distinct))
         if wants(recoveries.RECENT_CREDITS):
             events = recoveries.with_ageing_out(events)
         if wants(recoveries.RATES):

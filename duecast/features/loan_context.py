@@ -42,9 +42,14 @@ def daily_calls(calls: DataFrame, *details: str) -> DataFrame:
 def with_contact(loan_days: DataFrame, calls: DataFrame) -> DataFrame:
     """Add the day's calls, and the time and outcome of the latest call so far, however old."""
     known = join_as_of(loan_days, [daily_calls(calls, "called_at", "disposition")], "loan_id", "full_date")
+    return contact_of_latest_call(known)
+
+
+def contact_of_latest_call(known: DataFrame) -> DataFrame:
+    """Turn the latest of the `daily_calls`, as joined to each loan-day, into the columns of `with_contact`."""
     called_today = day_of("called_at").eqNullSafe(F.col("full_date"))
     return known.select(
-        *loan_days.columns,
+        *[name for name in known.columns if name not in ("n_calls", "called_at", "disposition")],
         F.when(called_today, F.col("n_calls")).otherwise(0).alias("n_calls"),
         called_today.cast("int").alias("was_called"),
         F.col("called_at").alias("last_called_at"),

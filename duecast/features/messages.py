@@ -132,10 +132,8 @@ def adverse_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sent_at").isNotNull() & F.col("adverse_kind").isin(*ADVERSE_KINDS))
 
 
-def message_features(days: DataFrame, messages: DataFrame, family: Family = ALL_MESSAGES) -> DataFrame:
-    """Any of this module's features for each distinct borrower and day. Copies of a message count once."""
-    if family.features.keys() <= ALL_ADVERSE.features.keys():
-        messages = adverse_messages(messages)
+def message_events(messages: DataFrame) -> DataFrame:
+    """The dated messages in the form that the daily measures read. Copies count once."""
     # Text is reduced to flags and numbers first, which lets Spark drop copies by hashing instead of sorting.
     events = messages.where("sent_at IS NOT NULL").select(
         "message_id", "user_id", "readable", "amount", "available_balance", "card_due", "card_limit",
@@ -145,4 +143,11 @@ def message_features(days: DataFrame, messages: DataFrame, family: Family = ALL_
         position_in(channel_name("channel"), CHANNELS).alias("channel_no"),
         position_in("adverse_kind", ADVERSE_KINDS).alias("kind_no"),
     )
-    return BORROWER.features(days, events.dropDuplicates(["message_id"]), family)
+    return events.dropDuplicates(["message_id"])
+
+
+def message_features(days: DataFrame, messages: DataFrame, family: Family = ALL_MESSAGES) -> DataFrame:
+    """Any of this module's features for each distinct borrower and day. Copies of a message count once."""
+    if family.features.keys() <= ALL_ADVERSE.features.keys():
+        messages = adverse_messages(messages)
+    return BORROWER.features(days, message_events(messages), family)

@@ -25,19 +25,25 @@ _DAILY = (
 )
 
 
-def settlement_events(entries: DataFrame) -> DataFrame:
-    """One row per credit and day on which it was given or paid: the cents, its age, and its change of state.
+def summed_steps(steps: DataFrame) -> DataFrame:
+    """One row per credit and day, from any number of them: the cents `extended`, if that was the day, and `recovered`."""
+    by_day = steps.groupBy("user_id", "credit_id", "as_of")
+    return by_day.agg(F.max("extended").alias("extended"), F.sum("recovered").alias("recovered"))
+
+
+def credit_steps(entries: DataFrame) -> DataFrame:
+    """The `summed_steps` of distinct entries. Summing by day keeps a credit with very many debits small."""
+    linked = entries.where("is_credit OR (is_debit AND credit_entry_id IS NOT NULL)").fillna({"cents": 0})
+    amounts = "IF(is_credit, cents, NULL) AS extended", "IF(is_credit, 0, cents) AS recovered"
+    return summed_steps(linked.selectExpr("*", "IF(is_credit, entry_id, credit_entry_id) AS credit_id", *amounts))
+
+
+def settlement_events(steps: DataFrame) -> DataFrame:
+    """For the `credit_steps` from the day on which a credit was given: the cents, its age, and its change of state.
 
     A state's column is 1 when the credit enters it and -1 when it leaves, so running sums count the credits
-    in each state on any day without looking at a credit more than once. Debits are summed by day before
-    they meet their credit, which keeps a credit with very many debits small.
+    in each state on any day without looking at a credit more than once.
     """
-    linked = entries.where("is_credit OR (is_debit AND credit_entry_id IS NOT NULL)").withColumns(
-        {"credit_id": F.expr("IF(is_credit, entry_id, credit_entry_id)"), "cents": F.expr("coalesce(cents, 0)")}
-    )
-    steps = linked.groupBy("user_id", "credit_id", "as_of").agg(
-        F.expr("max(IF(is_credit, cents, NULL)) AS extended"), F.expr("sum(IF(is_credit, 0, cents)) AS recovered")
-    )
     so_far = Window.partitionBy("user_id", "credit_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     lives = (
         steps.withColumn("owed", F.max("extended").over(so_far))

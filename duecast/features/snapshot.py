@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from duecast.features import loan_history
 from duecast.features.ledger import ALL_LEDGER, ledger_features
 from duecast.features.loan_context import with_calendar, with_contact, with_loan_attributes
+from duecast.features.loan_parts import LoanParts
 from duecast.features.messages import ALL_MESSAGES, message_features
 from duecast.features.panel import daily_panel, loans_of
 from duecast.features.repayments import BY_CHANNEL, repayment_features
+from duecast.features.summaries import ALL_BORROWER_FEATURES, BorrowerSummaries
 from duecast.features.timeline import borrower_days
 from duecast.functions.dates import in_window
 from duecast.functions.numbers import MONEY_TOTAL
@@ -23,9 +25,10 @@ from duecast.operators.joins import crowded_keys, join_salted, narrowed
 from duecast.session import together
 from duecast.settings import ID_COLUMNS, LOAN_DAY
 from duecast.sources.lake import Lake
-from duecast.sources.scratch import checkpointed, staged
+from duecast.sources.scratch import checkpointed, new_folder, staged
 
 _USER_DAY = ("user_id", "full_date")
+_CONTACT = ("was_called", "disposition")
 
 # The snapshot's column names in their stored order, where no family's naming rule gives that order.
 _STATE = """
@@ -67,14 +70,15 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def _packed(part: DataFrame, name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _packed(part: DataFrame, name: str, key: Sequence[str], columns: Sequence[str], folder: str) -> DataFrame:
     """Store a part's wanted columns as one struct per key. Joins can then copy it in one piece."""
     fields = [
         f"double({column}) AS {column}" if data_type == MONEY_TOTAL else column
         for column, data_type in part.dtypes
         if column in columns and column not in ID_COLUMNS
     ]
-    return staged(part.selectExpr(*key, *[f"struct({', '.join(fields)}) AS {name}"] * bool(fields)))
+    packed = part.selectExpr(*key, *[f"struct({', '.join(fields)}) AS {name}"] * bool(fields))
+    return staged(packed, f"{folder}/{name}")
 
 
 def _loan_part(lake: Lake, columns: Sequence[str], start: date | None, end: date | None) -> DataFrame:
@@ -83,7 +87,7 @@ def _loan_part(lake: Lake, columns: Sequence[str], start: date | None, end: date
     panel = daily_panel(loan_days, only=loans_of(loan_days.where(in_window("full_date", start))) if start else None)
     history = loan_history.with_history(panel, loan_history.ALL_HISTORY.only(columns), "dpd", "total_outstanding")
     overdue = history.where("dpd > 0").where(in_window("full_date", start, end))
-    return _packed(with_loan_attributes(with_calendar(overdue), lake["loans"]), "loan", ID_COLUMNS, columns)
+    return with_loan_attributes(with_calendar(overdue), lake["loans"])
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,8 @@ class _Build:
     start: date | None
     end: date | None
     cases: DataFrame
+    folder: str
+    summaries: BorrowerSummaries | None
 
     def repayments(self) -> DataFrame:
         return repayment_features(self.cases, self._events("repayments", "paid_at", "loan_id"))
@@ -110,12 +116,17 @@ class _Build:
 
     def ledger(self) -> DataFrame:
         events = self._events("ledger_entries", "entry_at", "user_id")
-        features = ledger_features(borrower_days(self.cases), events, ALL_LEDGER.only(self.columns))
+        family = ALL_LEDGER.only(self.columns)
+        features = ledger_features(borrower_days(self.cases), events, family, f"{self.folder}/entries")
         return features.withColumnRenamed("as_of", "full_date")
 
+    def summarised(self) -> DataFrame:
+        names = [name for name in ALL_BORROWER_FEATURES if name in self.columns]
+        return self.summaries.features(borrower_days(self.cases), names).withColumnRenamed("as_of", "full_date")
+
     def packed(self, make: Callable[[], DataFrame], key: Sequence[str]) -> DataFrame:
         """Compute and store one of the parts above."""
-        return _packed(make(), make.__name__, key, self.columns)
+        return _packed(make(), make.__name__, key, self.columns, self.folder)
 
     def _events(self, table: str, moment: str, owner: str) -> DataFrame:
         """A table's events before the end. Few loans are overdue in a short window, so the others' are dropped."""
@@ -124,21 +135,33 @@ class _Build:
 
 
 def build_snapshot(
-    lake: Lake, columns: Sequence[str] = SNAPSHOT_COLUMNS, start: date | None = None, end: date | None = None
+    lake: Lake,
+    columns: Sequence[str] = SNAPSHOT_COLUMNS,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    folder: str | None = None,
+    loan_parts: LoanParts | None = None,
+    summaries: BorrowerSummaries | None = None,
 ) -> DataFrame:
     """The named columns for every overdue loan-day in `[start, end)`, computed from all history.
 
     A source table is read only if one of the columns needs it. Borrower features are computed once per
     borrower and day, and are null for a loan that `loans` lacks. Sums of money are given as doubles.
+
+    With stored `loan_parts` or `summaries`, the loans' or the borrowers' raw tables aren't read at all. The result reads
+    working copies in a new `folder`, which its caller may remove once it is written.
     """
-    loans = _loan_part(lake, columns, start, end)
-    build = _Build(lake, columns, start, end, loans.select(*ID_COLUMNS))
-    offers = (
-        (build.ledger, _USER_DAY, ALL_LEDGER.features),
-        (build.messages, _USER_DAY, ALL_MESSAGES.features),
-        (build.repayments, LOAN_DAY, BY_CHANNEL.features),
-        (build.calls, LOAN_DAY, ("was_called", "disposition")),
-    )
+    folder = folder or new_folder(lake.spark, "snapshot")
+    loans = loan_parts.assemble(start, end) if loan_parts else _loan_part(lake, columns, start, end)
+    loans = _packed(loans, "loan", ID_COLUMNS, columns, folder)
+    build, offers = _Build(lake, columns, start, end, loans.select(*ID_COLUMNS), folder, summaries), []
+    if summaries:
+        offers += [(build.summarised, _USER_DAY, ALL_BORROWER_FEATURES)]
+    else:
+        offers += [(build.ledger, _USER_DAY, ALL_LEDGER.features), (build.messages, _USER_DAY, ALL_MESSAGES.features)]
+    if not loan_parts:
+        offers += [(build.repayments, LOAN_DAY, BY_CHANNEL.features), (build.calls, LOAN_DAY, _CONTACT)]
     needed = [partial(build.packed, make, key) for make, key, offered in offers if set(offered) & set(columns)]
     crowded, *parts = together(lake.spark, lambda: crowded_keys(loans, _USER_DAY), *needed)
 
