@@ -1,33 +1,95 @@
 """Building and refreshing stored feature tables, and the run that goes from raw events to published flags."""
 
+import json
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.loan_history import ALL_HISTORY, with_history
+from duecast.features.loan_parts import LoanParts
 from duecast.features.panel import daily_panel, loans_of
-from duecast.features.snapshot import build_snapshot
+from duecast.features.replay import replay_features
+from duecast.features.snapshot import SNAPSHOT_COLUMNS, build_snapshot
+from duecast.features.summaries import BorrowerSummaries
 from duecast.features.timeline import Family
-from duecast.functions.dates import moment, parse_day
+from duecast.functions.dates import in_window, moment
 from duecast.jobs.scoring import ScoringRun, score_and_publish
-from duecast.models.trees import TreeModel
-from duecast.operators.cleaning import require_columns
+from duecast.models.releases import live_model
 from duecast.operators.joins import narrowed
-from duecast.settings import COVERAGE_TARGET, ID_COLUMNS, LOAN_DAY
+from duecast.operators.reconciliation import reconcile
+from duecast.settings import COVERAGE_TARGET, ID_COLUMNS, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
+from duecast.sources.publishing import lower_case_names, spelt_like
 from duecast.sources.run_log import RunLog
-from duecast.sources.scratch import staging
-from duecast.sources.warehouse import DatedTable, Warehouse
+from duecast.sources.scratch import staging, temporary_folder
+from duecast.sources.warehouse import DatedTable, Table, Warehouse
 
+# The tables that features are built from, each with an aggregate that changes when it gains or corrects a row.
+_CHANGE_MARKS = {
+    "loans": "bit_xor(xxhash64(*))",
+    "collection_calls": "max(called_at)",
+    **dict.fromkeys(["loan_days", "repayments", "bank_messages", "ledger_entries"], "max(loaded_at)"),
+}
 
-def store_snapshot(lake: Lake, warehouse: Warehouse, start: date | None = None, end: date | None = None) -> DatedTable:
-    """Build the full snapshot for the days in `[start, end)` and replace those days of `feature_base`."""
-    table = warehouse.dated_table("feature_base", "full_date")
-    table.replace(build_snapshot(lake, start=start, end=end), start, end)
+
+def store_snapshot(
+    lake: Lake,
+    warehouse: Warehouse,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    name: str = "feature_base",
+    columns: Sequence[str] = SNAPSHOT_COLUMNS,
+    loan_parts: LoanParts | None = None,
+    summaries: BorrowerSummaries | None = None,
+) -> DatedTable:
+    """Build the snapshot for the days in `[start, end)` and replace those days of a table. No working copy stays."""
+    table = warehouse.dated_table(name, "full_date")
+    with temporary_folder(lake.spark, "snapshot") as folder:
+        rows = build_snapshot(lake, columns, start, end, folder=folder, loan_parts=loan_parts, summaries=summaries)
+        table.replace(rows, start, end)
     return table
 
 
+def reconcile_snapshot(lake: Lake, warehouse: Warehouse, start: date | None = None, end: date | None = None) -> Table:
+    """Build the snapshot, wholly or for the days in `[start, end)`, and store how it compares with the lake's."""
+    sides = lake["feature_base"], store_snapshot(lake, warehouse, start, end).read()
+    report = reconcile(*(rows.where(in_window("full_date", start, end)) if start or end else rows for rows in sides))
+    table = warehouse.table("snapshot_reconciliation", report.schema)
+    table.replace(report)
+    return table
+
+
+class _Order(NamedTuple):
+    """What features are built for, and the state of the raw tables just before."""
+
+    start: str
+    columns: list[str]
+    run_key: str | None
+    sources: dict[str, str]
+
+    def serves(self, other: "_Order") -> bool:
+        """Whether the features built for this order will do for another."""
+        if self.start > other.start or not set(other.columns) <= set(self.columns):
+            return False
+        if other.run_key is not None:
+            return (other.run_key, other.start) == (self.run_key, self.start)
+        return other.sources == self.sources
+
+
+def _state_of_sources(lake: Lake) -> dict[str, str]:
+    marks = [
+        lake[name].selectExpr(f"'{name}'", f"concat_ws(' ', count(*), string({mark}))")
+        for name, mark in _CHANGE_MARKS.items()
+        if name in lake
+    ]
+    return dict(reduce(DataFrame.union, marks).collect())
+
+
 def refresh_and_score(
     lake: Lake,
     warehouse: Warehouse,
@@ -36,30 +98,44 @@ def refresh_and_score(
     target: float = COVERAGE_TARGET,
     run_key: str | None = None,
 ) -> ScoringRun:
-    """Build and store a model's inputs from the raw tables, then score and publish them from the start date on.
+    """Build and store the live model's inputs from the raw tables, then score and publish them from the start date on.
 
     Inputs see all history, but only the days from the start date are built, and earlier stored days are untouched.
-    If scoring fails, the next attempt uses the stored features, whenever it comes, unless it has another `run_key`
-    or needs earlier days.
+    If scoring fails, the next attempt uses the stored features, provided that they cover its days and inputs and that
+    no raw table has changed since. A retry with the same `run_key` and start date uses them whatever has been loaded.
     """
-    model = TreeModel.from_lake(lake, model_name)
+    model = live_model(lake, warehouse, model_name).model
     start = RunLog(lake, warehouse).start_date(model_name, start)
     features = warehouse.dated_table(f"features_{model_name.lower()}", "full_date")
-    unscored = f"{features.name}_unscored"
-    built_from, _, built_key = warehouse.note(unscored).partition("/")
-    if not built_from or parse_day(built_from) > start or run_key not in (None, built_key):
-        warehouse.leave_note(unscored, "")
-        columns = list(dict.fromkeys([*ID_COLUMNS, *model.manifest.inputs]))
-        features.replace(build_snapshot(lake, columns, start), start)
-        warehouse.leave_note(unscored, f"{start}/{run_key or ''}")
+    columns = list(dict.fromkeys([*ID_COLUMNS, *map(str.lower, model.manifest.inputs)]))
+    order, note = _Order(str(start), columns, run_key, _state_of_sources(lake)), f"{features.name}_unscored_order"
+    if not (unscored := warehouse.note(note)) or not _Order(*json.loads(unscored)).serves(order):
+        warehouse.leave_note(note, "")
+        store_snapshot(lake, warehouse, start, name=features.name, columns=columns)
+        warehouse.leave_note(note, json.dumps(order))
 
     recent = features.read_days(day for day in features.days() if day >= start)
-    require_columns(recent, model.manifest.inputs, f"Model {model_name}")
     run = score_and_publish(recent, model, warehouse, model_name, target)
-    warehouse.leave_note(unscored, "")
+    warehouse.leave_note(note, "")
     return run
 
 
+def replay_scores(lake: Lake, warehouse: Warehouse, model_name: str) -> Table:
+    """Store what the live model would have said of every overdue loan-day on arrival, beside its `hindsight_pd`.
+
+    A model that is tested on rebuilt history sees late rows and corrections that it never has in production. The gap
+    between the two scores shows how much that flatters it.
+    """
+    model = live_model(lake, warehouse, model_name).model
+    inputs = replay_features(lake, [name.lower() for name in model.manifest.distinct_inputs])
+    with staging(lower_case_names(model.score(spelt_like(inputs, model.manifest.inputs)))) as scored:
+        hindsight = scored.where("in_hindsight").selectExpr(*LOAN_DAY, f"{SCORE} AS hindsight_pd")
+        rows = scored.where("NOT in_hindsight").drop("in_hindsight").join(hindsight, list(LOAN_DAY))
+        table = warehouse.table(f"replay_{model_name.lower()}", rows.schema)
+        table.replace(rows)
+    return table
+
+
 def _changes(loan_days: DataFrame, stored: DataFrame, family: Family, since: datetime) -> DataFrame:
     """The rows that the loads from `since` on add to the stored table or alter in it, with their `row_change`."""
     touched = loans_of(loan_days.where(F.col("loaded_at") >= moment(since)))

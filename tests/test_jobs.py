@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.features.loan_history import ALL_HISTORY
+from duecast.features.panel import daily_panel
 from duecast.jobs import features, master, monitoring, preparation, scoring
 from duecast.jobs.backfill import backfill
 from duecast.models.trees import TreeModel
@@ -16,13 +17,15 @@ from duecast.plans import delivery_sql, experiments_sql, monitoring_sql, scoring
 from duecast.plans.delivery import merge_master_table
 from duecast.plans.experiments import experiment_worklist_job
 from duecast.plans.monitoring import KNOWN_UNTIL, monitoring_job
-from duecast.settings import FLAG, LABEL, SCORE
+from duecast.settings import FLAG, ID_COLUMNS, LABEL, LOAN_DAY, SCORE
+from duecast.sources import files
 from duecast.sources.manifests import Manifest, save_manifest
 from duecast.sources.publishing import upper_case_names
 from duecast.sources.run_log import RunLog
+from duecast.sources.scratch import scratch_root
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import Stopped, at, data_files, day, rows_of, settings, stop, table
+from tests.helpers import Stopped, at, data_files, day, lake_with, rows_of, settings, stop, table
 
 
 @pytest.fixture
@@ -96,7 +99,9 @@ def test_an_incremental_run_is_logged_only_after_its_upsert_and_can_be_retried(l
             master.score_into_master(lake, warehouse, "DS")
         assert log.start_date("DS") == first_start
     stored = master.score_into_master(lake, warehouse, "DS", started_at=at(31, 6))
-    assert_same_rows(stored.read(), run_sql(scoring_sql.MASTER_AFTER_RUN, lake.folder))
+    expected = run_sql(scoring_sql.MASTER_AFTER_RUN, lake.folder)
+    assert_same_rows(stored.read().select(*expected.column_names), expected)
+    assert set(rows_of(stored.read(), "is_new", "run_no", "model_name")) == {(False, None, None), (True, 3, "DS")}
     assert log.start_date("DS") == day(31)
 
 
@@ -207,6 +212,26 @@ def test_a_retry_after_failed_scoring_reuses_the_stored_features(lake, warehouse
         features.refresh_and_score(lake, warehouse, "ANL", day(20), run_key=retry_key)
 
 
+def test_a_run_after_a_failure_builds_anew_once_more_has_been_loaded(lake, warehouse, tmp_path, monkeypatch):
+    behind = lake_with(lake, tmp_path / "behind", loan_days=lake["loan_days"].where("loaded_at < '2023-06-21'"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(features, "score_and_publish", stop)
+        features.refresh_and_score(behind, warehouse, "ANL", day(15))
+    published = features.refresh_and_score(lake, warehouse, "ANL", day(25)).rows()
+    overdue = daily_panel(lake["loan_days"]).where("dpd > 0 AND full_date >= '2023-06-25'")
+    assert rows_of(published, *LOAN_DAY) == rows_of(overdue, *LOAN_DAY) != []
+
+
+def test_a_stored_snapshot_leaves_no_working_copy(lake, warehouse):
+    def working_copies():
+        return {name for name in files.names_in(lake.spark, scratch_root(lake.spark)) if name.startswith("duecast-")}
+
+    before = working_copies()
+    columns = [*ID_COLUMNS, "was_called", "d_30_txns", "unsettled_trxns"]
+    assert features.store_snapshot(lake, warehouse, day(25), columns=columns).read().count() > 0
+    assert working_copies() == before
+
+
 def test_a_later_run_builds_only_its_own_days_and_leaves_older_files_alone(lake, warehouse):
     features.refresh_and_score(lake, warehouse, "ANL", day(15))
     stored = warehouse.dated_table("features_anl", "full_date")
