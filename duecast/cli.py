@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.features.loan_parts import PARTS, LoanParts
+from duecast.features.summaries import BorrowerSummaries
 from duecast.functions.dates import parse_day
 from duecast.jobs import (
     backfill,
+    calibration,
     combiner,
     experiment,
     features,
@@ -21,17 +24,20 @@ from duecast.jobs import (
     selection,
     training,
 )
+from duecast.models.releases import Releases, live_model
 from duecast.models.scoring import SuppliedModel
 from duecast.models.training import DEFAULT_BOOSTING, Boosting
 from duecast.models.trees import TreeModel
+from duecast.models.versions import make_live
 from duecast.operators.experiments import LISTED_SHARE, RIVALS
 from duecast.operators.periods import in_baseline, training_rows
 from duecast.operators.versions import current_scores
 from duecast.session import build_session
 from duecast.settings import COVERAGE_TARGET, CURE_MODEL, LABEL, SAMPLE, SCORE, SEED, SamplePeriods
+from duecast.sources.catalog import Catalog
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import load_manifest, save_manifest
-from duecast.sources.publishing import empty_published
+from duecast.sources.publishing import Store, empty_published
 from duecast.sources.scratch import default_scratch_root
 from duecast.sources.warehouse import Warehouse
 from duecast.streaming.borrowers import AdverseWindows, LoanState
@@ -63,12 +69,28 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise ValueError(f"There is no query {name}") from error
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
     "--start": {"type": parse_day, "help": "first day, as yyyy-MM-dd"},
     "--end": {"type": parse_day, "help": "first day left out, as yyyy-MM-dd"},
     "--target": {"type": float, "default": COVERAGE_TARGET, "help": "share of loans to flag"},
-    "--model": {"default": CURE_MODEL, "help": "a model's name in the lake"},
-    "--models": {"nargs": "+", "default": RIVALS, "help": "models' names in the lake"},
+    "--model": {"default": CURE_MODEL, "help": "a job's name, which is also that of its model in the lake"},
+    "--models": {"nargs": "+", "default": RIVALS, "help": "several such names"},
+    "--location": {"required": True, "help": "a model folder, one of its versions, or a model saved elsewhere"},
+    "--locations": {"type": _assignment, "nargs": 2, "required": True, "metavar": "NAME=LOCATION"},
+    "--name": {"help": "what the model's scores are recorded under; by default its folder's name"},
+    "--version": {"help": "the version to make the model folder's live one first"},
+    "--to": {"help": "the name of the release to return to, if not the one before"},
+    "--run-date": {"type": parse_day, "help": "the day that the run is for; later days wait for later runs"},
+    "--database": {"help": "keep the tables by name in this database of the session's catalog"},
+    "--parts": {"nargs": "+", "choices": PARTS, "default": tuple(PARTS)},
+    "--buckets": {"type": int, "help": "the same number for all parts; by default the shuffle partitions"},
+    "--from-loan-parts": {"metavar": "DATABASE", "help": "take the loans' features from the parts stored there"},
+    "--from-summaries": {"action": "store_true", "help": "take the borrowers' features from their stored summaries"},
     "--model-folder": {"required": True, "help": "folder of a model's versions and of the CSV manifests to train on"},
     "--classifier": {"type": pkgutil.resolve_name, "help": "module:object with predict_proba, to use instead"},
     "--known-until": {"type": parse_day, "required": True, "help": "last day that the repayment feed covers in full"},
@@ -111,19 +133,23 @@ def _boosting(args: Arguments) -> Boosting:
     return Boosting(trees=args.trees, depth=args.depth, seed=args.seed)
 
 
-@command("--model-folder", "--classifier", "--start", "--end", "--output", "--target")
+def _store(warehouse: Warehouse, args: Arguments) -> Store:
+    return Catalog(warehouse.spark, args.database) if args.database else warehouse
+
+
+@command("--model-folder", "--classifier", "--start", "--end", "--output", "--target", "--database")
 def score_window(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
-    """Score a date window with a folder's live model, or with your classifier and its manifests, and publish."""
+    """Score a date window with the model in a folder, or with your classifier and its manifests, and publish."""
     model = args.model_folder
     if args.classifier is not None:
         model = SuppliedModel(load_manifest(lake.spark, args.model_folder), args.classifier)
-    scoring.score_window(lake, warehouse, model, args.start, args.end, args.output, args.target)
+    scoring.score_window(lake, _store(warehouse, args), model, args.start, args.end, args.output, args.target)
 
 
-@command("--identifier", "--output")
+@command("--identifier", "--output", "--database")
 def empty_results(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Drop the rows of a published table and keep its columns, if it exists."""
-    empty_published(warehouse, args.identifier, args.output)
+    empty_published(_store(warehouse, args), args.identifier, args.output)
 
 
 @command("--models", "--start", "--target")
@@ -132,10 +158,24 @@ def score_models(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     scoring.score_models(lake, warehouse, args.models, args.start, args.target)
 
 
-@command("--model", "--start", "--target")
+@command("--model", "--location", "--name", "--version")
+def go_live(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Let a job's scheduled runs score with the model at a location. Earlier models stay for a rollback."""
+    if args.version:
+        make_live(lake.spark, args.location, args.version)
+    Releases(warehouse, args.model).go_live(args.location, args.name)
+
+
+@command("--model", "--to")
+def roll_back(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Let a job's scheduled runs score with an earlier release again."""
+    Releases(warehouse, args.model).roll_back(args.to)
+
+
+@command("--model", "--start", "--target", "--run-date")
 def score_into_master(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Score from the last success on, upsert into the model's master table, and log the run."""
-    master.score_into_master(lake, warehouse, args.model, args.start, args.target)
+    master.score_into_master(lake, warehouse, args.model, args.start, args.target, run_date=args.run_date)
 
 
 @command("--start", "--target")
@@ -144,17 +184,52 @@ def score_combined(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     master.score_combined(lake, warehouse, args.start, args.target)
 
 
+@command("--sample")
+def calibrate(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Fit and store the second-stage model's calibration, apply it, and report Brier scores out of time."""
+    calibration.calibrate_combined(lake, warehouse, args.sample)
+
+
+@command("--model")
+def replay(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Score every overdue loan-day from only what had been loaded when it arrived, and again in hindsight."""
+    features.replay_scores(lake, warehouse, args.model)
+
+
 @command("--model", "--start", "--end", "--target", "--redo")
 def score_history(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Backfill the daily run, skipping finished days."""
-    model, snapshot = TreeModel.from_lake(lake, args.model), lake["feature_base"]
+    model, snapshot = live_model(lake, warehouse, args.model).model, lake["feature_base"]
     backfill.backfill(snapshot, model, warehouse, args.model, args.start, args.end, args.target, redo=args.redo)
 
 
-@command("--start", "--end")
+@command("--start", "--end", "--from-loan-parts", "--from-summaries")
 def build_snapshot(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
-    """Build the full feature snapshot from the raw tables."""
-    features.store_snapshot(lake, warehouse, args.start, args.end)
+    """Build the full feature snapshot from the raw tables, or from stored loan parts and borrower summaries."""
+    loan_parts = LoanParts(Catalog(lake.spark, args.from_loan_parts)) if args.from_loan_parts else None
+    summaries = BorrowerSummaries(warehouse) if args.from_summaries else None
+    features.store_snapshot(lake, warehouse, args.start, args.end, loan_parts=loan_parts, summaries=summaries)
+
+
+@command("--start", "--end")
+def reconcile(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Build the snapshot from the raw tables, and compare it column by column with the lake's."""
+    features.reconcile_snapshot(lake, warehouse, args.start, args.end)
+
+
+@command("--database", "--parts", "--buckets")
+def store_loan_parts(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Store the loans' history, repayments, calls or bureau scores in buckets, to be joined without a shuffle."""
+    LoanParts(Catalog(lake.spark, args.database or "default"), args.buckets).store(lake, args.parts)
+
+
+@command("--start")
+def refresh_borrowers(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Take new messages and ledger entries into the borrowers' summaries, and fold what lies long before the start."""
+    summaries = BorrowerSummaries(warehouse)
+    summaries.refresh(lake)
+    if args.start:
+        summaries.fold(args.start)
 
 
 @command()
@@ -200,10 +275,12 @@ def export_calls(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
 
 @command("--model", "--model-folder")
 def export_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
-    """Copy one of the lake's models into a model folder, with its manifests for the next training."""
-    model = TreeModel.from_lake(lake, args.model)
+    """Copy a lake's model and its manifests into a model folder, which a job still on that model then follows."""
+    model, releases = TreeModel.from_lake(lake, args.model), Releases(warehouse, args.model)
     model.save(lake.spark, args.model_folder)
     save_manifest(lake.spark, model.manifest, args.model_folder)
+    if releases.history()[-1].location is None:
+        releases.go_live(args.model_folder)
 
 
 @command("--model-folder", "--sample")
@@ -214,6 +291,13 @@ def select_features(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     selection.select_important(rows, informative, args.model_folder)
 
 
+@command("--sample")
+def monotone_bins(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Store each numerical feature's monotone bins and their weights of evidence."""
+    rows = training_rows(lake["feature_base"], LABEL, args.sample)
+    selection.store_monotone_weights(rows, lake.manifest(), warehouse)
+
+
 @command("--model-folder", "--sample", "--trees", "--depth", "--seed")
 def train_cure_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Train the cure model on the manifests in a model folder, and store it there."""
@@ -221,6 +305,22 @@ def train_cure_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     training.train_cure_model(lake["feature_base"], manifest, args.model_folder, args.sample, _boosting(args))
 
 
+@command("--model-folder", "--sample", "--trees", "--depth", "--seed", "--output", "--target", "--database")
+def train_categorical_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Train a cure model on a folder's manifests and the categories, store it there, and publish its later scores."""
+    manifest, store = load_manifest(lake.spark, args.model_folder), _store(warehouse, args)
+    training.train_categorical_model(
+        lake["feature_base"], manifest, args.model_folder, store, args.output, args.sample, _boosting(args), args.target
+    )
+
+
+@command("--locations", "--sample")
+def compare_models(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Test on the rows after the training period whether one of two models ranks better than chance would explain."""
+    report = training.compare_models(lake["feature_base"], dict(args.locations), args.sample)
+    warehouse.table("model_comparison").replace(report)
+
+
 @command("--model-folder", "--sample", "--trees", "--depth", "--seed")
 def train_roll_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Train the roll model on the manifests in a model folder, and store it in its subfolder `roll`."""
@@ -261,7 +361,7 @@ def report(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
 
 def _stream_job(lake: Lake, warehouse: Warehouse, args: Arguments) -> StreamJob:
     if args.job == ScoreAndFlag.name:
-        return ScoreAndFlag(warehouse, TreeModel.from_lake(lake, args.model), args.target)
+        return ScoreAndFlag(warehouse, live_model(lake, warehouse, args.model).model, args.target)
     if args.job == ScoreDrift.name:
         return ScoreDrift(warehouse, lake["score_history"].where(in_baseline(periods=args.sample)))
     return STREAM_JOBS[args.job](warehouse)
@@ -287,6 +387,10 @@ def _parser() -> argparse.ArgumentParser:
         one.set_defaults(run=function)
         one.add_argument("--lake", required=True, help="folder of the input tables")
         one.add_argument("--snapshot", help="path of the feature snapshot, if it isn't the lake's")
+        one.add_argument(
+            "--table", type=_assignment, action="append", default=[], metavar="INPUT=NAME",
+            help="read an input table by its name in the catalog, as in feature_base=risk.snapshot",
+        )
         one.add_argument("--warehouse", required=True, help="folder for the results")
         one.add_argument("--master", help="Spark master, such as 'local[*]', unless spark-submit gives it")
         for option in options:
@@ -300,7 +404,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duecast").setLevel(logging.INFO)
     spark = build_session(args.master)
-    lake = Lake(spark, args.lake, {"feature_base": args.snapshot} if args.snapshot else {})
+    lake = Lake(spark, args.lake, {"feature_base": args.snapshot} if args.snapshot else {}, dict(args.table))
     warehouse = Warehouse(spark, args.warehouse)
     default_scratch_root(spark, warehouse.folder("scratch"))
     args.run(lake, warehouse, args)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from duecast.functions.numbers import is_missing_sql, is_number_type, number_sql
+from duecast.functions.numbers import finite, is_missing_sql, is_number_type, number_sql
 from duecast.functions.sql import as_column, double_array, quoted, text_array
 from duecast.operators.cleaning import is_unconvertible
 from duecast.operators.reshaping import melt, name_features
@@ -75,3 +75,19 @@ def unconvertible_values(rows: DataFrame, columns: Sequence[str], seen_at: str =
         .agg(F.count("*").alias("n_rows"), F.min(seen_at).alias("first_seen"), F.max(seen_at).alias("last_seen"))
     )
     return name_features(found, texts)
+
+
+def daily_contents(scores: DataFrame, days: DataFrame) -> DataFrame:
+    """What a table of published scores holds for each of its own days and of `days`: rows, loans, scores, last run."""
+    rows = scores.selectExpr("full_date", "true AS is_held", "loan_id", "score", "scored_at")
+    return (
+        days.select("full_date")
+        .unionByName(rows, allowMissingColumns=True)
+        .groupBy("full_date")
+        .agg(
+            F.count("is_held").alias("n_rows"),
+            F.count_distinct("loan_id").alias("n_loans"),
+            F.count(finite("score")).alias("n_scored"),
+            F.max("scored_at").alias("last_scored_at"),
+        )
+    )

@@ -1,17 +1,24 @@
 """Queries that derive features from a borrower's bank messages and ledger, and put the snapshot together."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.features import ledger, messages, recoveries
 from duecast.features.latest_known import with_bureau_score, with_latest_activity
 from duecast.features.panel import loaded_days
+from duecast.features.summaries import BorrowerSummaries
 from duecast.features.timeline import Family, borrower_days
-from duecast.jobs.features import store_snapshot
+from duecast.jobs.features import reconcile_snapshot, store_snapshot
 from duecast.settings import LOAN_DAY
 from duecast.sources.lake import Lake
+from duecast.sources.metadata import distinct_days
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
 
+# The incremental refresh first takes in the loads before this time, and then the rest.
+FIRST_REFRESH_UNTIL = datetime(2023, 6, 3)
+
 SETTLEMENT_TRENDS = """
     full_settled_trxns_overall_avg_daily partial_settled_trxns_overall_avg_daily unsettled_trxns_overall_avg_daily
     unsettled_trxns_overall_avg_monthly credit_recovered_overall_avg_daily amt_recovered_31to60_overall_avg_daily
@@ -77,6 +84,16 @@ def feat_ledger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_ledger(spark, data_dir, ledger.ACTIVITY + ledger.CUSTOMERS + ledger.RECENCY)
 
 
+def refresh_borrower_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all message and ledger features from stored aggregates, which take in early and later loads in two runs."""
+    lake, summaries = Lake(spark, data_dir), BorrowerSummaries(Warehouse.scratch(spark))
+    days = borrower_days(lake["feature_base"])
+    summaries.refresh(lake, loaded_before=FIRST_REFRESH_UNTIL)
+    summaries.fold(min([FIRST_REFRESH_UNTIL.date(), *distinct_days(days, "as_of")]))
+    summaries.refresh(lake)
+    return summaries.features(days)
+
+
 def assemble_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each overdue loan-day the latest bureau score, bank balance and ledger transaction known then."""
     lake = Lake(spark, data_dir)
@@ -89,3 +106,8 @@ def assemble_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all 278 snapshot columns for every overdue loan-day, from the raw tables."""
     return store_snapshot(Lake(spark, data_dir), Warehouse.scratch(spark)).read()
+
+
+def reconcile_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the snapshot built from the raw tables with the upstream one, row by row and column by column."""
+    return reconcile_snapshot(Lake(spark, data_dir), Warehouse.scratch(spark)).read()

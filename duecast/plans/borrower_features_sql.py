@@ -1,6 +1,6 @@
 """What the borrower feature queries return, in DuckDB SQL: each day is joined to all events up to it."""
 
-from duecast.plans.common_sql import LOADED_DAYS
+from duecast.plans.common_sql import LOADED_DAYS, category, cells_of, snapshot_cells
 
 _DAYS = """(SELECT DISTINCT user_id, full_date::DATE AS as_of FROM feature_base
     WHERE user_id IS NOT NULL AND full_date IS NOT NULL)"""
@@ -231,3 +231,28 @@ FROM (
            (SELECT last(struct_pack(entry_at, amount := e.amount) ORDER BY entry_at, entry_id) FROM ledger_entries e
             WHERE e.user_id = loans.user_id AND {_TXN} AND entry_at::DATE <= d.full_date) AS txn
     FROM {LOADED_DAYS} d LEFT JOIN loans USING (loan_id) WHERE dpd > 0)"""
+
+# This one also needs the built snapshot, as the table `built`.
+RECONCILIATION_WITH_BUILT = f"""
+WITH {snapshot_cells()},
+ours AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * REPLACE (was_called::INT AS was_called) FROM built),
+pairs AS (
+    SELECT s.row_id AS upstream_id, o.row_id AS built_id
+    FROM snapshot s JOIN ours o ON s.loan_id = o.loan_id AND s.full_date::DATE = o.full_date),
+compared AS (
+    SELECT column_name, column_name = 'user_id' OR column_type IN ('VARCHAR', 'DATE') AS is_text,
+           if(is_text, {category("a.text")} <> 'missing', a.value IS NOT NULL) AS in_upstream,
+           if(is_text, {category("b.text")} <> 'missing', b.value IS NOT NULL) AS in_built,
+           if(is_text, NULL, abs(a.value - b.value)) AS gap,
+           if(is_text, a.text = b.text, gap <= 1e-6 * greatest(abs(a.value), abs(b.value))) AS agrees
+    FROM pairs JOIN cells a ON a.row_id = upstream_id JOIN {cells_of("ours")} b ON b.row_id = built_id
+    JOIN (DESCRIBE built) ON column_name = a.feature AND column_name = b.feature
+    WHERE column_name NOT IN ('loan_id', 'full_date'))
+SELECT column_name, count(*) AS n_pairs, (SELECT count(*) FROM snapshot) - count(*) AS n_upstream_only,
+       (SELECT count(*) FROM ours WHERE row_id NOT IN (SELECT built_id FROM pairs)) AS n_built_only,
+       count(*) FILTER (in_upstream AND in_built AND agrees) AS n_agree,
+       count(*) FILTER (in_upstream AND in_built AND NOT agrees) AS n_differ,
+       count(*) FILTER (in_built > in_upstream) AS n_missing_upstream,
+       count(*) FILTER (in_upstream > in_built) AS n_missing_built,
+       count(*) FILTER (NOT in_upstream AND NOT in_built) AS n_missing_both, avg(gap) FILTER (NOT agrees) AS mean_abs_gap
+FROM compared GROUP BY column_name"""

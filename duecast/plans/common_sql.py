@@ -159,6 +159,20 @@ def separation(rows: str, score: str, label: str, part: str = "0") -> str:
     GROUP BY part, p, n)"""
 
 
+def isotonic(counts: str) -> str:
+    """A subquery with the non-decreasing `rate` that best fits `positives` of `n` at each `place` of a `part`.
+
+    That is the highest, over all starts up to the place, of the lowest pooled rate from there to the place or beyond.
+    """
+    return f"""(
+    SELECT part, place, max(lowest) AS rate FROM (
+        SELECT part, place, min(pooled) OVER (PARTITION BY part, start ORDER BY place DESC) AS lowest FROM (
+            SELECT a.part, a.place AS start, b.place, sum(b.positives) OVER run / sum(b.n) OVER run AS pooled
+            FROM {counts} a JOIN {counts} b ON a.part = b.part AND a.place <= b.place
+            WINDOW run AS (PARTITION BY a.part, a.place ORDER BY b.place)))
+    GROUP BY part, place)"""
+
+
 def binned(values: str) -> str:
     """A subquery that adds to rows of `subject`, `value` and `is_baseline` their decile `bin`."""
     return f"""(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.features import loan_history, portfolio
 from duecast.features.loan_context import with_calendar, with_contact, with_loan_attributes
+from duecast.features.loan_parts import LoanParts
 from duecast.features.panel import daily_panel, panel_days
 from duecast.features.repayments import repayment_features
 from duecast.features.timeline import Family
 from duecast.jobs.features import refresh_history
 from duecast.settings import LOAN_DAY
+from duecast.sources.catalog import Catalog
 from duecast.sources.lake import Lake
 from duecast.sources.warehouse import Warehouse
 
@@ -89,6 +91,13 @@ def refresh_features_incremental(spark: SparkSession, data_dir: str) -> DataFram
     return refresh_history(loan_days, warehouse, family)
 
 
+def assemble_loan_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history, repayments, calls and bureau scores in like buckets, and join them as of every overdue day."""
+    parts = LoanParts(Catalog.scratch(spark))
+    parts.store(Lake(spark, data_dir))
+    return parts.assemble()
+
+
 def overdue_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every overdue episode with its length, depth and calls, and whether it cured without one."""
     return portfolio.episodes(feat_daily_panel(spark, data_dir), Lake(spark, data_dir)["collection_calls"])

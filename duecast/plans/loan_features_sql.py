@@ -94,12 +94,13 @@ FROM {PANEL} p LEFT JOIN (SELECT DISTINCT * FROM repayments WHERE pay_status = '
   ON r.loan_id = p.loan_id AND paid_at::DATE <= full_date
 GROUP BY p.loan_id, full_date"""
 
-LOAN_ATTRIBUTES = f"""
+_ATTRIBUTES = f"""
 SELECT loan_id, full_date, strftime(full_date, '%Y-%m') AS fd_month_year, {WEEK} AS collections_week, user_id, amount,
        total_expected_amount, tenure_days, city, loan_type, user_type, verification_type, risk_bucket,
        {number("credit_score")} AS credit_score, strftime(disbursed_on, '%Y-%m') AS disbursal_ym,
-       (full_date - disbursed_on) / nullif(tenure_days, 0) AS tenure_completed
-FROM {LOADED_DAYS} LEFT JOIN loans USING (loan_id)"""
+       (full_date - disbursed_on) / nullif(tenure_days, 0) AS tenure_completed"""
+
+LOAN_ATTRIBUTES = f"{_ATTRIBUTES} FROM {LOADED_DAYS} LEFT JOIN loans USING (loan_id)"
 
 CONTACT_OUTCOMES = f"""
 SELECT p.loan_id, full_date, count(*) FILTER (called_at::DATE = full_date) AS n_calls, (n_calls > 0)::INT AS was_called,
@@ -108,6 +109,21 @@ SELECT p.loan_id, full_date, count(*) FILTER (called_at::DATE = full_date) AS n_
 FROM {PANEL} p LEFT JOIN collection_calls c ON c.loan_id = p.loan_id AND called_at::DATE <= full_date
 WHERE dpd > 0 GROUP BY p.loan_id, full_date"""
 
+_FAMILIES = (
+    DPD_OUTCOMES, EPISODE_HISTORY, ON_TIME_COUNTS, COLLECTION_EFFICIENCY, DPD_ENTRIES, RECENCY, CONSECUTIVE_MOVES,
+    f"{_ATTRIBUTES} FROM {PANEL} LEFT JOIN loans USING (loan_id)",
+    REPAYMENTS_BY_CHANNEL,
+    f"""SELECT p.loan_id, p.full_date, max(s.full_date) AS bureau_date,
+               last(score ORDER BY s.full_date, scored_at) AS bureau_score
+        FROM {PANEL} p LEFT JOIN (SELECT * FROM model_scores WHERE model_name = 'BUREAU' AND isfinite(score)) s
+          ON s.loan_id = p.loan_id AND s.full_date <= p.full_date
+        GROUP BY ALL""",
+    f"SELECT * REPLACE (was_called = 1 AS was_called) FROM ({CONTACT_OUTCOMES})",
+)
+ASSEMBLED_PARTS = f"SELECT * FROM (SELECT loan_id, full_date, total_outstanding FROM {PANEL})" + "".join(
+    f" JOIN ({part}) USING (loan_id, full_date)" for part in _FAMILIES
+)
+
 _REFRESHED = [
     f"dpd AS asondate_dpd, max(dpd) {_SO_FAR} AS max_ever_dpd, {_ON_TIME} {_rows(29)} AS edi_paid_on_time_last30days"
 ]

@@ -1,5 +1,7 @@
 """Queries that select features, reduce them, and train models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from duecast.jobs.promotion import promote
 from duecast.models.combiner import Combiner
 from duecast.models.components import Components, fit_components
 from duecast.models.loading import load_model
+from duecast.models.mixed import MixedModel
+from duecast.models.pipelines import SparkPipeline
 from duecast.models.trees import TreeModel
-from duecast.operators.evidence import with_weights
+from duecast.operators.evidence import information_values, with_weights
 from duecast.operators.modules import module_scores
 from duecast.operators.periods import VALIDATION, sample_period, training_rows, up_to
 from duecast.operators.thresholds import flag_top_share
-from duecast.settings import CURE_MODEL, LABEL, LOAN_DAY, SAMPLE, SCORE
+from duecast.session import together
+from duecast.settings import CATEGORY_COLUMNS, CURE_MODEL, FLAG, LABEL, LOAN_DAY, SAMPLE, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import Warehouse
@@ -32,6 +37,16 @@ def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.read().select("feature", "bin", "n_cured", "n_not_cured", "woe")
 
 
+def monotone_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each numerical feature's bins until its cure rate only rises or only falls, store them, and rate it."""
+    lake = Lake(spark, data_dir)
+    rows = training_rows(lake["feature_base"], LABEL)
+    bins = selection.store_monotone_weights(rows, lake.manifest(), Warehouse.scratch(spark)).read()
+    return bins.join(information_values(bins), "feature").select(
+        "feature", "bin", "direction", "upper_edge", "n_cured", "n_not_cured", "woe", "iv", "is_selected"
+    )
+
+
 def apply_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the informative features' training bins, and replace them in every snapshot row by their weights."""
     lake = Lake(spark, data_dir)
@@ -80,6 +95,27 @@ def train_cure_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored
 
 
+def categorical_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a cure model that splits categories by sets of levels, and publish its run out of time."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.scratch(spark)
+    folder = warehouse.folder("models", "categorical")
+    run = training.train_categorical_model(lake["feature_base"], lake.manifest(CURE_MODEL), folder, warehouse, "sets")
+    return run.rows().selectExpr(*LOAN_DAY, "int(n_unseen) AS n_unseen", SCORE, FLAG, LABEL)
+
+
+def compare_category_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test out of time whether splits on sets of levels rank better than levels replaced by their lifts."""
+    lake, kinds = Lake(spark, data_dir), {"sets": SparkPipeline, "lifts": MixedModel}
+    recipe = training_rows(lake["feature_base"], LABEL), lake.manifest(CURE_MODEL), CATEGORY_COLUMNS, LABEL
+    folders = {name: _model_folder(spark, name) for name in kinds}
+
+    def train(name: str) -> None:
+        kinds[name].train(*recipe).save(spark, folders[name])
+
+    together(spark, *[partial(train, name) for name in kinds])
+    return training.compare_models(lake["feature_base"], folders)
+
+
 def promote_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test a new cure model against the stored one on the validation period, and score on with the winner."""
     lake, warehouse = Lake(spark, data_dir), Warehouse.scratch(spark)

@@ -1,6 +1,6 @@
 """What the feature selection queries return, in DuckDB SQL."""
 
-from duecast.plans.common_sql import ROLES, TRAINING, binned, category, snapshot_cells
+from duecast.plans.common_sql import ROLES, TRAINING, binned, category, isotonic, snapshot_cells
 
 _WEIGHTS = f"""
 WITH {snapshot_cells(f"{TRAINING} AND auto_cure_flag IN (0, 1)")},
@@ -43,3 +43,28 @@ SELECT loan_id, full_date,
        coalesce(list(coalesce(woe, 0) ORDER BY feature) FILTER (is_selected), []) AS woe_inputs,
        (count(*) FILTER (is_selected AND woe IS NULL))::INT AS n_unseen
 FROM placed LEFT JOIN weights USING (feature, bin) GROUP BY row_id, loan_id, full_date"""
+
+MONOTONE_BINS = f"""
+{_WEIGHTS},
+placed AS MATERIALIZED (SELECT * FROM {binned("observed")} WHERE feature_role = 'Numerical'),
+directions AS (
+    SELECT subject, if(avg(bin) FILTER (bin >= 0 AND auto_cure_flag = 1)
+                       < avg(bin) FILTER (bin >= 0 AND auto_cure_flag = 0), -1, 1) AS sign
+    FROM placed GROUP BY subject),
+starting AS MATERIALIZED (
+    SELECT subject AS part, sign, if(bin < 0, NULL, sign * bin) AS place, max(value) AS edge,
+           sum(auto_cure_flag) AS positives, count(*) AS n
+    FROM placed JOIN directions USING (subject) GROUP BY ALL),
+merged AS (
+    SELECT part AS feature, sign, max(edge) AS edge, sum(positives)::BIGINT AS n_cured,
+           sum(n - positives)::BIGINT AS n_not_cured
+    FROM starting LEFT JOIN {isotonic("starting")} USING (part, place) GROUP BY part, sign, rate),
+shares AS (
+    SELECT *, greatest(n_cured / sum(n_cured) OVER its_bins, 1e-6) AS p,
+           greatest(n_not_cured / sum(n_not_cured) OVER its_bins, 1e-6) AS q,
+           if(sum(n_cured) OVER its_bins * sum(n_not_cured) OVER its_bins > 0, ln(p / q), NULL) AS woe
+    FROM merged WINDOW its_bins AS (PARTITION BY feature))
+SELECT feature, if(edge IS NULL, 'missing', (rank() OVER (its_bins ORDER BY edge) - 1)::VARCHAR) AS bin,
+       if(sign < 0, 'falling', 'rising') AS direction, nullif(edge, max(edge) OVER its_bins) AS upper_edge,
+       n_cured, n_not_cured, woe, sum((p - q) * woe) OVER its_bins AS iv, coalesce(iv >= 0.01, false) AS is_selected
+FROM shares WINDOW its_bins AS (PARTITION BY feature)"""

@@ -1,14 +1,18 @@
 """Queries on how well scores tell the loans that cure from those that don't."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duecast.functions.dates import month_start
+from duecast.functions.dates import month_start, week_start
 from duecast.jobs.training import evaluate_holdout
 from duecast.models.trees import TreeModel
+from duecast.operators.comparison import compare_ginis
+from duecast.operators.experiments import RIVALS
 from duecast.operators.joins import with_segments
 from duecast.operators.metrics import cube_counts, gains, roc_points, score_counts, separation
-from duecast.operators.versions import current_scores
-from duecast.settings import CURE_MODEL, LABEL
+from duecast.operators.modules import side_by_side
+from duecast.operators.versions import current_labels, current_scores
+from duecast.settings import CURE_MODEL, LABEL, LOAN_DAY
 from duecast.sources.lake import Lake
 
 
@@ -28,6 +32,14 @@ def gini_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paired_gini_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both rivals' Ginis on the same loan-days, and a 95% interval for their gap, by week and overall."""
+    lake, columns = Lake(spark, data_dir), {name: name.lower() for name in RIVALS}
+    cases = side_by_side(lake["model_scores"], columns).join(current_labels(lake["score_history"]), list(LOAN_DAY))
+    cohorts = F.explode(F.array(week_start("full_date").cast("string"), F.lit("all")))
+    return compare_ginis(cases.withColumn("cohort", cohorts), *columns.values(), LABEL, ["cohort"])
+
+
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted and actual cure rates by month and score decile, with the share of cures captured."""
     scores = current_scores(Lake(spark, data_dir)["score_history"]).withColumn("month_start", month_start("full_date"))

@@ -1,8 +1,10 @@
 """What the model quality queries return, in DuckDB SQL."""
 
 from duecast.plans.common_sql import (
+    CURRENT_MODEL_SCORES,
     CURRENT_SCORES,
     MONTH,
+    WEEK,
     category,
     precision,
     recall,
@@ -11,6 +13,8 @@ from duecast.plans.common_sql import (
     thresholds,
 )
 
+_STD_ERROR = "2 * sqrt(var_samp({0}) FILTER (cured) / n_cured + var_samp({0}) FILTER (NOT cured) / n_not_cured)"
+
 ROC_POINTS = """
 WITH used AS (SELECT score, auto_cure_flag AS label FROM score_history WHERE isfinite(score) AND label IN (0, 1)),
 points AS (
@@ -32,6 +36,26 @@ WITH grouped AS (
 SELECT part[1] AS grouped_by, part[2] AS loan_type, part[3] AS risk_bucket, n_rows, n_positives AS n_cured, auc, gini
 FROM {separation("grouped", "score", "auto_cure_flag", "segment")}"""
 
+# Every cured case meets every uncured one of its cohort.
+PAIRED_GINIS = f"""
+WITH usable AS (SELECT * FROM {CURRENT_MODEL_SCORES} WHERE isfinite(score)),
+cases AS MATERIALIZED (
+    SELECT unnest([{WEEK}::VARCHAR, 'all']) AS cohort, loan_id, full_date, a.score AS ds, b.score AS anl,
+           auto_cure_flag = 1 AS cured
+    FROM usable a JOIN usable b USING (loan_id, full_date) JOIN {CURRENT_SCORES} USING (loan_id, full_date)
+    WHERE a.model_name = 'DS' AND b.model_name = 'ANL' AND auto_cure_flag IN (0, 1)),
+placed AS (
+    SELECT a.cohort, a.cured, avg(if(a.ds = b.ds, 0.5, ((a.ds > b.ds) = a.cured)::INT)) AS ds,
+           avg(if(a.anl = b.anl, 0.5, ((a.anl > b.anl) = a.cured)::INT)) AS anl
+    FROM cases a LEFT JOIN cases b ON a.cohort = b.cohort AND a.cured = (NOT b.cured)
+    GROUP BY a.cohort, a.cured, a.loan_id, a.full_date)
+SELECT cohort, count(*) FILTER (cured) AS n_cured, count(*) FILTER (NOT cured) AS n_not_cured,
+       2 * avg(ds) FILTER (cured) - 1 AS ds_gini, 2 * avg(anl) FILTER (cured) - 1 AS anl_gini,
+       {_STD_ERROR.format("ds")} AS ds_std_error, {_STD_ERROR.format("anl")} AS anl_std_error,
+       ds_gini - anl_gini AS gini_gap, {_STD_ERROR.format("ds - anl")} AS gap_std_error,
+       gini_gap - 1.96 * gap_std_error AS gap_low, gini_gap + 1.96 * gap_std_error AS gap_high
+FROM placed GROUP BY cohort"""
+
 DECILE_GAINS = f"""
 WITH ranked AS (
     SELECT {MONTH} AS month_start, score, auto_cure_flag,

@@ -1,10 +1,15 @@
 """Queries that score overdue loans and flag the likeliest to cure unaided."""
 
+from contextlib import suppress
 from datetime import date, timedelta
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,15 +17,24 @@ from pyspark.sql.types import StructType
 from duecast.functions.dates import in_window
 from duecast.jobs import features, master, scoring
 from duecast.jobs.backfill import backfill
+from duecast.jobs.calibration import calibrate_combined
 from duecast.models.explanation import explain, node_values
+from duecast.models.external import save_classifier
+from duecast.models.pipelines import PIPELINE_FOLDER
+from duecast.models.releases import Releases
 from duecast.models.scoring import SuppliedModel
 from duecast.models.trees import TreeModel
+from duecast.operators.cleaning import clean_by_role
 from duecast.operators.experiments import RIVALS, union_tagged
 from duecast.operators.modules import module_scores
-from duecast.settings import CHALLENGER, CURE_MODEL, FLAG, ID_COLUMNS, LABEL, LOAN_DAY, MISSING_NUMBER, SCORE
+from duecast.operators.periods import training_rows
+from duecast.settings import CHALLENGER, CURE_MODEL, FLAG, ID_COLUMNS, LABEL, LOAN_DAY, MISSING_NUMBER, SAMPLE, SCORE
+from duecast.sources.catalog import Catalog
 from duecast.sources.lake import Lake
-from duecast.sources.manifests import CATEGORICAL, NUMERICAL, Manifest
-from duecast.sources.scratch import checkpointed
+from duecast.sources.manifests import CATEGORICAL, NUMERICAL, Manifest, save_manifest
+from duecast.sources.metadata import distinct_days
+from duecast.sources.publishing import publish
+from duecast.sources.scratch import checkpointed, temporary_folder
 from duecast.sources.warehouse import Warehouse
 
 WINDOW_START = date(2023, 6, 2)
@@ -43,8 +57,17 @@ def score_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.rows().select("credit_score", *ID_COLUMNS, SCORE, FLAG, LABEL)
 
 
-def score_supplied_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same run with a model of the user's own: here a scorecard with two categories and upper-case manifests."""
+def score_named_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run between two catalog tables: the snapshot is read by its name, and the results are left under one."""
+    lake, catalog = Lake(spark, data_dir), Catalog.scratch(spark)
+    snapshot = publish(lake["feature_base"], catalog, "snapshot", "Full")
+    by_name = Lake(spark, data_dir, named={"feature_base": snapshot.sql_name})
+    run = scoring.score_window(by_name, catalog, TreeModel.from_lake(lake, CURE_MODEL), WINDOW_START, WINDOW_END, "Day")
+    return run.rows().select("credit_score", *ID_COLUMNS, SCORE, FLAG, LABEL)
+
+
+def example_scorecard() -> SuppliedModel:
+    """A model such as a user might bring: a scorecard with two categories and upper-case manifests."""
 
     def predict_proba(inputs: pd.DataFrame) -> np.ndarray:
         credit_score, dpd = inputs["CREDIT_SCORE"], inputs["ASONDATE_DPD"]
@@ -60,9 +83,56 @@ def score_supplied_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     roles = dict.fromkeys(["CREDIT_SCORE", "ASONDATE_DPD"], NUMERICAL)
     roles |= dict.fromkeys(["RISK_BUCKET", "DISPOSITION"], CATEGORICAL)
-    model = SuppliedModel(Manifest(tuple(roles), tuple(roles.items())), SimpleNamespace(predict_proba=predict_proba))
-    run = scoring.score_window(Lake(spark, data_dir), Warehouse.scratch(spark), model, WINDOW_START, WINDOW_END, "own")
-    return run.rows()
+    return SuppliedModel(Manifest(tuple(roles), tuple(roles.items())), SimpleNamespace(predict_proba=predict_proba))
+
+
+def score_supplied_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's run with a model of the user's own, here the `example_scorecard`."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.scratch(spark)
+    return scoring.score_window(lake, warehouse, example_scorecard(), WINDOW_START, WINDOW_END, "own").rows()
+
+
+def score_pipeline_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the days after the training period with a forest that plain Spark ML saved, known by its location."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.scratch(spark)
+    numbers, location = lake.manifest(CHALLENGER).distinct_inputs, warehouse.folder("forest")
+    roles = dict.fromkeys(numbers, NUMERICAL) | {"risk_bucket": CATEGORICAL}
+    manifest = Manifest(tuple(roles), tuple(roles.items()))
+    stages = [
+        FeatureHasher(inputCols=["risk_bucket"], outputCol="bucket", numFeatures=64),
+        VectorAssembler(inputCols=[*numbers, "bucket"], outputCol="features"),
+        RandomForestClassifier(labelCol=LABEL, minInstancesPerNode=10, seed=1),
+    ]
+    examples = clean_by_role(training_rows(lake["feature_base"], LABEL).select(*manifest.inputs, LABEL), manifest)
+    Pipeline(stages=stages).fit(checkpointed(examples)).save(f"{location}/{PIPELINE_FOLDER}")
+    save_manifest(spark, manifest, location)
+    return scoring.score_window(lake, warehouse, location, SAMPLE.train_end + timedelta(days=1), None, "forest").rows()
+
+
+def score_live_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make four scheduled runs while the live model changes, and return the master with each score's run and model.
+
+    The first uses the lake's model. The second fails, because the `example_scorecard` went live from a folder that has
+    since expired. The third catches up with it from a lasting one, and the last follows a rollback.
+    """
+    lake, warehouse = Lake(spark, data_dir).without("job_runs", "score_history"), Warehouse.scratch(spark)
+    releases, scorecard = Releases(warehouse, CURE_MODEL), example_scorecard()
+    scheduled_run = partial(master.score_into_master, lake, warehouse, CURE_MODEL)
+
+    def release_from(location: str) -> None:
+        save_classifier(spark, scorecard.classifier, scorecard.manifest, location)
+        releases.go_live(location, "supplied")
+
+    scheduled_run(run_date=SAMPLE.train_end)
+    with temporary_folder(spark, "handover") as folder:
+        release_from(folder)
+    with suppress(FileNotFoundError):
+        scheduled_run(run_date=SAMPLE.oot_end)
+    release_from(warehouse.folder("scorecard"))
+    scheduled_run(run_date=SAMPLE.validation_end)
+    releases.roll_back(to=CURE_MODEL)
+    table = scheduled_run(run_date=max([SAMPLE.validation_end, *distinct_days(lake["feature_base"], "full_date")]))
+    return table.read().select(*LOAN_DAY, "run_no", "model_name", SCORE, "threshold", FLAG)
 
 
 def score_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +145,8 @@ def score_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score everything since the cure model's last successful run, and return the master after the upsert."""
-    return master.score_into_master(Lake(spark, data_dir), Warehouse.scratch(spark), CURE_MODEL).read()
+    table = master.score_into_master(Lake(spark, data_dir), Warehouse.scratch(spark), CURE_MODEL)
+    return table.read().select(*LOAN_DAY, SCORE, FLAG, "is_new")
 
 
 def score_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +178,18 @@ def combined_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.score_combined(Lake(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the second-stage model's scores into true chances of cure, with both Brier scores after training."""
+    run = calibrate_combined(Lake(spark, data_dir), Warehouse.scratch(spark))
+    briers = {"raw_brier": run.raw_brier, "calibrated_brier": run.calibrated_brier}
+    return run.table.read().withColumns({name: F.lit(value).cast("double") for name, value in briers.items()})
+
+
+def replay_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each overdue loan-day with the challenger from only what had been loaded then, and again in hindsight."""
+    return features.replay_scores(Lake(spark, data_dir), Warehouse.scratch(spark), CHALLENGER).read()
+
+
 def join_module_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the transaction, message and bureau scores of each loan and day, showing what each module missed."""
     return module_scores(Lake(spark, data_dir)["model_scores"])

@@ -2,11 +2,13 @@
 
 from duecast.plans import loan_features_sql as loan
 from duecast.plans.common_sql import (
+    BASELINE,
     CURRENT_SCORES,
     MODULE_SCORES,
     category,
     cells_of,
     flagged,
+    isotonic,
     not_nan,
     number,
     precision,
@@ -25,15 +27,14 @@ SELECT credit_score, loan_id, user_id, full_date, pred_pd, pred_pd_binary_tc_thr
        auto_cure_flag::BIGINT AS auto_cure_flag
 FROM {flagged("scored")}"""
 
+_SCORECARD = f"""1 / (1 + exp(-(
+    coalesce((nullif({number("credit_score")}, -99999) - 700) / 128, 0)
+    - coalesce(nullif(asondate_dpd, -99999) / 4, 0)
+    + CASE {category("risk_bucket")} WHEN 'A' THEN 1 WHEN 'B' THEN 0.5 WHEN 'missing' THEN -0.5 ELSE 0 END
+    + CASE {category("disposition")} WHEN 'PROMISE_TO_PAY' THEN 0.75 WHEN 'missing' THEN 0.25 ELSE 0 END)))"""
+
 SCORECARD_FLAGS = f"""
-WITH scored AS (
-    SELECT *, 1 / (1 + exp(-(
-        coalesce((nullif({number("credit_score")}, -99999) - 700) / 128, 0)
-        - coalesce(nullif(asondate_dpd, -99999) / 4, 0)
-        + CASE {category("risk_bucket")} WHEN 'A' THEN 1 WHEN 'B' THEN 0.5 WHEN 'missing' THEN -0.5 ELSE 0 END
-        + CASE {category("disposition")} WHEN 'PROMISE_TO_PAY' THEN 0.75 WHEN 'missing' THEN 0.25 ELSE 0 END
-    ))) AS pred_pd
-    FROM feature_base WHERE {_WINDOW})
+WITH scored AS (SELECT *, {_SCORECARD} AS pred_pd FROM feature_base WHERE {_WINDOW})
 SELECT credit_score, asondate_dpd, risk_bucket, disposition, loan_id, user_id, full_date, pred_pd,
        pred_pd_binary_tc_thresh, auto_cure_flag::BIGINT AS auto_cure_flag
 FROM {flagged("scored")}"""
@@ -56,6 +57,19 @@ SELECT * FROM (
     SELECT loan_id, full_date, {not_nan("score")}, NULL, false FROM {CURRENT_SCORES})
 QUALIFY row_number() OVER (PARTITION BY loan_id, full_date ORDER BY is_new DESC, pred_pd DESC) = 1"""
 
+MASTER_ACROSS_MODELS = f"""
+{scored_snapshot()},
+by_run AS (
+    SELECT loan_id, full_date::DATE AS full_date, run_no, model_name,
+           if(model_name = 'DS', pred_pd, {_SCORECARD}) AS pred_pd
+    FROM scored JOIN (
+        VALUES (1, 'DS', '2023-04-01', '2023-05-15'), (3, 'supplied', '2023-05-15', '2023-05-31'),
+               (4, 'DS', '2023-05-31', '9999-12-31')) runs(run_no, model_name, first_day, last_day)
+    ON full_date::DATE BETWEEN first_day::DATE AND last_day::DATE)
+SELECT loan_id, full_date, run_no, model_name, pred_pd, threshold, pred_pd_binary_tc_thresh
+FROM {flagged("by_run", part="run_no")} WHERE loan_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY loan_id, full_date ORDER BY run_no DESC, pred_pd DESC) = 1"""
+
 DAILY_FLAGS = f"""
 {scored_snapshot(where="full_date IS NOT NULL")}
 SELECT part AS score_date, loan_id, user_id, pred_pd, threshold, pred_pd_binary_tc_thresh, auto_cure_flag
@@ -95,14 +109,85 @@ WITH RECURSIVE snapshot AS MATERIALIZED (
 cells AS {cells_of("snapshot")}, {tree_scores("ANL")}
 SELECT * EXCLUDE (row_id, part, k, threshold, coverage) FROM {flagged("scored")}"""
 
-COMBINED_MASTER = f"""
+# Every case gets a panel of its own, twice: from the rows loaded by then, and from all.
+SCORES_AS_KNOWN = f"""
+WITH RECURSIVE views AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, *, if(in_hindsight, 'infinity'::TIMESTAMP, known_at) AS horizon
+    FROM (SELECT loan_id, full_date AS today, min(loaded_at) AS known_at, unnest([false, true]) AS in_hindsight
+          FROM loan_days GROUP BY loan_id, full_date HAVING arg_min(dpd, loaded_at) > 0)),
+seen AS MATERIALIZED (
+    SELECT * FROM views JOIN loan_days USING (loan_id) WHERE loaded_at <= horizon AND full_date <= today
+    QUALIFY row_number() OVER (PARTITION BY row_id, full_date ORDER BY loaded_at DESC) = 1),
+panels AS (
+    SELECT days.row_id, today - dated AS age, dpd,
+           lag(dpd, 1, 0) OVER (PARTITION BY days.row_id ORDER BY dated) AS prior,
+           coalesce(if(full_date = dated, due_amount, 0), 0) AS due,
+           coalesce(if(full_date = dated, paid_amount, 0), 0) AS paid
+    FROM (SELECT row_id, unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS dated
+          FROM seen GROUP BY row_id) days
+    ASOF JOIN seen ON days.row_id = seen.row_id AND dated >= full_date),
+histories AS (
+    SELECT row_id, max(dpd) FILTER (age = 0) AS asondate_dpd, max(dpd) FILTER (age = 1) AS last_day_dpd,
+           max(dpd) AS max_ever_dpd, count(*) FILTER (dpd > 0 AND prior <= 0) AS instance_number,
+           count(*) FILTER (age < 7 AND due > 0 AND paid >= due) AS edi_paid_on_time_last7days,
+           (sum(paid) FILTER (age < 15))::DOUBLE / nullif(sum(due) FILTER (age < 15), 0)
+               AS collections_efficiency_last15days,
+           count(*) FILTER (age < 30 AND dpd > 0 AND prior <= 0) AS went_into_dpd1_last30_days,
+           (min(age) FILTER (age > 0 AND paid > 0))::INT AS days_since_last_payment
+    FROM panels GROUP BY row_id),
+snapshot AS MATERIALIZED (
+    SELECT histories.*,
+           (SELECT count(DISTINCT repayment_id) FROM repayments r
+            WHERE r.loan_id = views.loan_id AND pay_status = 'success' AND paid_at::DATE <= today
+              AND loaded_at <= horizon) AS total_repayments_until_now,
+           if(loans.user_id IS NULL, NULL, (
+               SELECT count(DISTINCT message_id) FROM bank_messages m
+               WHERE m.user_id = loans.user_id AND adverse_kind = 'nach_bounce' AND loaded_at <= horizon
+                 AND today - sent_at::DATE BETWEEN 0 AND 29)) AS num_nach_bounce_last30_days,
+           if(loans.user_id IS NULL, NULL, (
+               SELECT count(DISTINCT entry_id) FROM ledger_entries e
+               WHERE e.user_id = loans.user_id AND entry_kind IN ('credit', 'debit') AND loaded_at <= horizon
+                 AND today - entry_at::DATE BETWEEN 0 AND 29)) AS d_30_txns,
+           tenure_days
+    FROM histories JOIN views USING (row_id) LEFT JOIN loans USING (loan_id)),
+cells AS {cells_of("snapshot")}, {tree_scores("ANL")}
+SELECT loan_id, today AS full_date, known_at, scored.* EXCLUDE (row_id),
+       max(pred_pd) FILTER (in_hindsight) OVER (PARTITION BY loan_id, today) AS hindsight_pd
+FROM views JOIN scored USING (row_id) QUALIFY NOT in_hindsight"""
+
+
+def _combined_scores(where: str = "true") -> str:
+    return f"""
 WITH RECURSIVE snapshot AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, loan_id, full_date, coalesce(txn_score, -99999) AS txn_score,
            coalesce(sms_score, -99999) AS sms_score, coalesce(bureau_score, -99999) AS bureau_score
-    FROM {MODULE_SCORES} WHERE full_date >= {start_date("COMBINED")}),
-cells AS {cells_of("snapshot")}, {tree_scores("COMBINED")}
+    FROM {MODULE_SCORES} WHERE {where}),
+cells AS {cells_of("snapshot")}, {tree_scores("COMBINED")}"""
+
+
+COMBINED_MASTER = f"""
+{_combined_scores(f"full_date >= {start_date('COMBINED')}")}
 SELECT * EXCLUDE (row_id, part, k, threshold, coverage) FROM {flagged("scored")}"""
 
+CALIBRATED_SCORES = f"""
+{_combined_scores()},
+labelled AS MATERIALIZED (
+    SELECT loan_id, full_date, if(auto_cure_flag IN (0, 1), auto_cure_flag, NULL) AS auto_cure_flag, pred_pd
+    FROM scored LEFT JOIN {CURRENT_SCORES} USING (loan_id, full_date)),
+counts AS (
+    SELECT 0 AS part, pred_pd AS place, sum(auto_cure_flag) AS positives, count(*) AS n
+    FROM labelled WHERE {BASELINE} AND auto_cure_flag IS NOT NULL GROUP BY ALL),
+fitted AS MATERIALIZED {isotonic("counts")},
+calibrated AS (
+    SELECT labelled.*, coalesce(
+        below.rate + (above.rate - below.rate) * (pred_pd - below.place) / (above.place - below.place),
+        below.rate, above.rate) AS calibrated_pd
+    FROM labelled
+    ASOF LEFT JOIN fitted below ON pred_pd >= below.place ASOF LEFT JOIN fitted above ON pred_pd < above.place)
+SELECT *, avg((pred_pd - auto_cure_flag) ** 2) FILTER (full_date > '2023-05-15') OVER () AS raw_brier,
+       avg((calibrated_pd - auto_cure_flag) ** 2) FILTER (full_date > '2023-05-15') OVER () AS calibrated_brier
+FROM calibrated"""
+
 LINED_UP_MODULES = f"SELECT * FROM {MODULE_SCORES}"
 
 TREE_SCORES = f"{scored_snapshot()} SELECT loan_id, full_date, pred_pd FROM scored"

@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the tables that they run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from duecast.cli import main
 from duecast.session import build_session
 from duecast.sources.lake import Lake
 from duecast.sources.warehouse import Warehouse
@@ -52,6 +53,17 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run(lake: Lake, warehouse: Warehouse, tmp_path) -> Callable[[str], None]:
+    """Runs a command line on the lake and the warehouse, with folders in place of `{model}` and `{landing}`."""
+
+    def run_command(line: str) -> None:
+        arguments = line.format(model=tmp_path / "model", landing=tmp_path / "landing").split()
+        main([*arguments, "--lake", lake.folder, "--warehouse", warehouse.root])
+
+    return run_command
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep even tiny data spread over all shuffle partitions, as large data would be."""

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from duecast.cli import main
 from duecast.features import ledger, loan_history, recoveries
 from duecast.features.panel import daily_panel
 from duecast.features.snapshot import SNAPSHOT_COLUMNS, build_snapshot
@@ -16,6 +17,7 @@ from duecast.features.timeline import Family
 from duecast.functions.dates import in_window
 from duecast.plans import borrower_features, borrower_features_sql, loan_features_sql
 from duecast.settings import OUTCOME_COLUMNS
+from duecast.sources.catalog import Catalog
 from duecast.sources.lake import Lake
 from duecast.sources.metadata import small_frame
 from tests.comparison import assert_same_rows, run_sql
@@ -219,3 +221,23 @@ def test_later_events_never_change_a_days_features(spark, built, awkward_dir, tm
     known = [name for name in SNAPSHOT_COLUMNS if name not in OUTCOME_COLUMNS]
     rebuilt = build_snapshot(lake_with(lake, tmp_path / "lake", **past), known, start, end)
     assert_same_rows(rebuilt, built.where(in_window("full_date", start, end)).selectExpr(*known))
+
+
+def test_the_snapshot_from_stored_parts_and_summaries_is_the_same_and_reads_no_raw_table(built, awkward_dir, warehouse):
+    database = Catalog.scratch(built.sparkSession).database
+    for line, lake in (
+        (f"store-loan-parts --database {database}", awkward_dir),
+        ("refresh-borrowers --start 2023-06-01", awkward_dir),
+        (f"build-snapshot --start 2023-06-01 --from-summaries --from-loan-parts {database}", f"{awkward_dir}/nothing"),
+    ):
+        main([*line.split(), "--lake", lake, "--warehouse", warehouse.root])
+    stored = warehouse.dated_table("feature_base", "full_date").read()
+    assert_same_rows(stored, built.where("full_date >= '2023-06-01'"))
+
+
+def test_the_reconciliation_of_all_columns_agrees_with_sql(spark, built, awkward_dir, tmp_path):
+    folder = lake_with(Lake(spark, awkward_dir), tmp_path / "lake").folder
+    built.write.parquet(f"{folder}/built.parquet")
+    expected = run_sql(borrower_features_sql.RECONCILIATION_WITH_BUILT, folder)
+    assert_same_rows(borrower_features.reconcile_snapshot_job(spark, awkward_dir), expected)
+    assert expected.num_rows == 276
