@@ -56,11 +56,12 @@ def positional_popcount(words: np.ndarray) -> np.ndarray:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(["part", "marks"], use_threads=False)
-        groups = groups.aggregate([("word", "list")])
-        counts = [positional_popcount(words.values.to_numpy().astype(np.uint32)) for words in groups["word_list"]]
-        counted = groups.select(["part", "marks"]).append_column("counts", pa.array(counts, pa.list_(pa.int64())))
-        yield from counted.to_batches()
+        parts, marks = batch["part"].dictionary_encode().indices.to_numpy(), batch["marks"].to_numpy()
+        order = np.lexsort([marks, parts])
+        starts = np.flatnonzero(np.diff(parts[order], prepend=-1) | np.diff(marks[order], prepend=-1))
+        groups = np.split(batch["word"].to_numpy().astype(np.uint32)[order], starts)[1:]
+        counts = pa.array(list(map(positional_popcount, groups)), pa.list_(pa.int64()))
+        yield batch.select(["part", "marks"]).take(order[starts]).append_column("counts", counts)
 
 
 def subset_survivors(

@@ -16,7 +16,7 @@ from duecast.llm.texts import over_all_cores
 from duecast.llm.tokens import count_tokens
 from duecast.llm.toxicity import fit_severity, grade_toxicity
 from duecast.llm.urls import ALLOW, BLOCK, Rule, host_reputations, judge_urls
-from duecast.operators.joins import lookup
+from duecast.operators.joins import attach, lookup
 from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
 
@@ -121,11 +121,12 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, what each of five filters removes in each of their 120 orders, good and toxic texts among it."""
     lake = Lake(spark, data_dir)
     docs = over_all_cores(lake["documents"].select("doc_id", "lang", "text"))
-    labels = lake["labels"].where("doc_id IS NOT NULL AND (quality = 1 OR toxic = 1)").groupBy("doc_id")
+    labels = lake["labels"].where("quality = 1 OR toxic = 1").groupBy("doc_id")
     labels = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
-    measured = lookup(mark_copies(checkpointed(measure_texts(docs, "doc_id", "lang"))), labels, ["doc_id"])
+    measured = mark_copies(checkpointed(measure_texts(docs, "doc_id", "lang")))
+    labelled = attach(measured, checkpointed(labels), "doc_id")
     failures = {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()}
-    return audit_filters(measured, failures, "lang", {"good": F.col("good"), "toxic": F.col("toxic")})
+    return audit_filters(labelled, failures, "lang", {"good": F.col("good"), "toxic": F.col("toxic")})
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
