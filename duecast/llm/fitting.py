@@ -9,34 +9,65 @@ from pyspark.sql import functions as F
 
 from duecast.sources.scratch import checkpointed
 
+# A text may spend this part of a sample's bytes or lines at most, but is never cut to less than a page.
+TEXT_SHARE = 0.01
+PAGE_CHARS, PAGE_LINES = 4000, 50
+# So many texts of every label are drawn before all others.
+TEXTS_PER_LABEL = 10
+
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, key: str, text: str
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_rows: int,
+    max_bytes: int,
+    key: str,
+    text: str,
+    max_lines: int | None = None,
 ) -> DataFrame:
-    """At most `max_rows` distinct labelled texts of at most `max_bytes` in all: `digest`, `text` and `label`.
+    """At most `max_rows` distinct labelled texts, of `max_bytes` and `max_lines` in all: `digest`, `text` and `label`.
+
+    The labels first take turns, so that a rare one isn't missed. The rest is drawn in the order of the texts' hash, so
+    the sample doesn't depend on how the tables are partitioned. A text that would spend more than `TEXT_SHARE` of a
+    budget is represented by as much of its beginning. Budgets that leave just one of several labels raise an error.
 
-    Texts are drawn in the order of their hash, so the sample doesn't depend on how the tables are partitioned.
     Copies count once, with their highest label. Empty texts and null or negative labels take no part.
     Only hashes are shuffled until the sample is chosen.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    texts = texts.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")})
+    whole, max_lines = F.col(text).cast("string"), max_lines or max_bytes + max_rows
+    n_chars, n_lines = max(int(max_bytes * TEXT_SHARE), PAGE_CHARS), max(int(max_lines * TEXT_SHARE), PAGE_LINES)
+    excerpt = F.substring_index(F.substring(whole, 1, n_chars), "\n", n_lines)
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(whole).alias("digest"), excerpt.alias("text"))
     known = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label")).where("label >= 0")
-    chosen = (
-        texts.where(F.col("size").between(1, max_bytes))
-        .select("key", "digest", "size")
+    candidates = checkpointed(
+        texts.selectExpr("key", "digest", "octet_length(text) AS size", r"regexp_count(text, '\n') + 1 AS lines")
+        .where("size > 0")
         .distinct()
         .join(known.groupBy("key").agg(F.max("label").alias("label")), "key")
         .groupBy("digest")
-        .agg(F.max("label").alias("label"), F.max("size").alias("size"))
-        .orderBy("digest")
+        .agg(*[F.max(name).alias(name) for name in ("label", "size", "lines")])
+    )
+    in_turns = candidates.withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("digest")))
+    by_hash = candidates.orderBy("digest").limit(max_rows).withColumn("turn", F.lit(TEXTS_PER_LABEL + 1))
+    so_far = Window.orderBy("turn", "digest")
+    chosen = checkpointed(
+        by_hash.union(in_turns.where(F.col("turn") <= TEXTS_PER_LABEL))
+        .groupBy(*candidates.columns)
+        .agg(F.min("turn").alias("turn"))
+        .orderBy("turn", "digest")
         .limit(max_rows)
-        .withColumn("spent", F.sum("size").over(Window.orderBy("digest")))
-        .where(F.col("spent") <= max_bytes)
+        .withColumn("fits", (F.sum("size").over(so_far) <= max_bytes) & (F.sum("lines").over(so_far) <= max_lines))
+        .where("fits")
         .select("digest", "label")
     )
-    sample = texts.join(F.broadcast(checkpointed(chosen)), "digest")
-    return checkpointed(sample.select("digest", "text", "label").distinct())
+    if _n_labels(chosen) < 2 <= _n_labels(candidates):
+        raise ValueError(f"The sample's budgets are too small to hold two values of {label}")
+    return checkpointed(texts.join(F.broadcast(chosen), "digest").select("digest", "text", "label").distinct())
+
+
+def _n_labels(rows: DataFrame) -> int:
+    return rows.select("label").distinct().count()
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -182,21 +182,16 @@ def fit_quality(
     Labels never change within such a document, so a few documents at a time are joined into one chain. Their seams
     teach the field how a good passage gives way to a bad one.
 
-    The fit sees at most `max_rows` distinct texts, of `max_bytes` and `max_lines` in all. Without any label,
-    every line gets a chance of one half.
+    The fit sees at most `max_rows` distinct texts, of `max_bytes` and `max_lines` in all, of which no text gets more
+    than a small share. Without any label, every line gets a chance of one half.
     """
 
     def flat_shapes(texts: list[str]) -> list:
         lines = describe_lines(texts)
         return [lists_of(lines.shapes.ravel(), lines.per_text * N_SHAPES)]
 
-    sample = (
-        labelled_sample(docs, labels, label, max_rows, max_bytes, key, text)
-        .selectExpr("*", r"regexp_count(text, '\n') + 1 AS n_lines")
-        .where(f"n_lines <= {max_lines}")
-        .selectExpr("*", "sum(n_lines) OVER (ORDER BY digest) AS spent")
-        .where(f"spent <= {max_lines}")
-    )
+    sample = labelled_sample(docs, labels, label, max_rows, max_bytes, key, text, max_lines)
+    sample = sample.selectExpr("*", r"regexp_count(text, '\n') + 1 AS n_lines")
     table = with_fields(sample, map_texts("text", flat_shapes, "shapes array<float>")).drop("text").toArrow()
     table = table.sort_by("digest")
     shapes = table["shapes"].combine_chunks().flatten().to_numpy().reshape(-1, N_SHAPES).astype(np.float64)

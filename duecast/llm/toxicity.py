@@ -4,8 +4,10 @@ One weight vector places a text on a scale, and ordered thresholds cut that scal
 `P(grade > g) = sigmoid(weights . features - thresholds[g])`. Grade 0 means clean.
 """
 
+import logging
+import re
 from dataclasses import dataclass
-from itertools import starmap
+from itertools import batched, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,8 @@ from duecast.llm.texts import (
     with_fields,
 )
 
+log = logging.getLogger(__name__)
+
 # The beginnings of a word are features too, so that what is learnt of one inflection carries over to the others.
 STEM_LENGTHS = (4, 5, 7)
 # Shorter texts count as this many words, since a share of very few words says little.
@@ -33,6 +37,10 @@ MIN_WORDS = 50
 # How many standard errors a feature's texts must lie above the average, for it to be given a weight.
 MIN_EVIDENCE = 3.0
 
+# A passage is two of these stretches in a row, about a hundred words. Neighbouring passages share one.
+_HALF_PASSAGE = re.compile(r".{1,300}\w*", re.DOTALL)
+_PASSAGES_AT_ONCE = 512
+
 
 class Features(NamedTuple):
     """The entries of a sparse matrix with one row per text, ordered by row."""
@@ -87,6 +95,22 @@ class SeverityModel:
         positions = word_features(texts).among(self.vocabulary).times(self.weights, len(texts))
         return np.diff(sigmoid(self.thresholds - positions[:, None]), prepend=0, append=1)
 
+    def worst_passages(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the highest expected severity of a passage, and where the first such passage starts and ends."""
+        worst, spans = np.full(len(texts), -1.0), np.zeros((len(texts), 2), np.int64)
+        passages = ((row, *span) for row, text in enumerate(texts) for span in _passage_spans(text))
+        for batch in batched(passages, _PASSAGES_AT_ONCE):
+            chances = self.grade_probabilities([texts[row][start:end] for row, start, end in batch])
+            for (row, *span), severity in zip(batch, (chances * self.grades).sum(axis=1)):
+                if severity > worst[row]:
+                    worst[row], spans[row] = severity, span
+        return worst, *spans.T
+
+
+def _passage_spans(text: str) -> list[tuple[int, int]]:
+    cuts = [0, *(half.end() for half in _HALF_PASSAGE.finditer(text))]
+    return list(zip(cuts, cuts[2:])) or [(0, len(text))]
+
 
 def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most over-represented in toxic texts, sorted, and how purely toxic each is, from 0 to 1."""
@@ -112,6 +136,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         .toArrow()
         .sort_by("feature")
     )
+    if best.num_rows == max_features:
+        log.warning("The model keeps only the %d most telling features; raise max_features to keep all", max_features)
     return best["feature"].to_numpy(), best["purity"].to_numpy()
 
 
@@ -198,17 +224,21 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, *, cut_off: float = 0.
 
     The new columns are `expected_severity`, `grade` (the median), `grade_probabilities` (in the order of
     `model.grades`), `toxic_probability` (of a grade above 0) and `toxic` (whether that reaches `cut_off`).
-    They replace columns of the same names. Every row stays, repeated ones too, and equal texts get equal results.
-    A null or empty text has no features, and so is graded like a text without any telling word.
+    All of those measure how dense abuse is, so much clean text around it dilutes them. It doesn't dilute
+    `worst_severity`, the highest expected severity of any passage, which spans `[worst_start, worst_end)`.
+
+    The new columns replace columns of the same names. Every row stays, repeated ones too, and equal texts get equal
+    results. A null or empty text has no features, and so is graded like a text without any telling word.
     """
 
     def grade(texts: list[str]) -> list:
         chances = model.grade_probabilities(texts)
         median = model.grades[(chances.cumsum(axis=1) >= 0.5).argmax(axis=1)]
         toxic = chances[:, model.grades > 0].sum(axis=1).clip(0, 1)
-        return [(chances * model.grades).sum(axis=1), median, chances.tolist(), toxic, toxic >= cut_off]
+        expected = (chances * model.grades).sum(axis=1)
+        return [expected, median, chances.tolist(), toxic, toxic >= cut_off, *model.worst_passages(texts)]
 
     fields = """
         expected_severity double, grade int, grade_probabilities array<double>, toxic_probability double,
-        toxic boolean"""
+        toxic boolean, worst_severity double, worst_start bigint, worst_end bigint"""
     return with_fields(docs, map_texts(text, grade, fields))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.operators.joins import BROADCAST_LIMIT_SETTING
@@ -44,6 +45,18 @@ def junk(seed: int, count: int = 60) -> str:
     return "\n".join(ways[seed % 3] for ways in ruined)
 
 
+def hashing_first(text: str) -> str:
+    """The text with an ending that puts it among the first of all texts in the order of Spark's hash."""
+    start = xxhash.xxh64(text.encode(), seed=42)
+
+    def signed_hash(ending: str) -> int:
+        whole = start.copy()
+        whole.update(ending.encode())
+        return int.from_bytes(whole.digest(), signed=True)
+
+    return text + min(map(str, range(20_000)), key=signed_hash)
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with the ids 0, 1, ..."""
     return small_frame(spark, enumerate(texts), "doc_id bigint, text string")

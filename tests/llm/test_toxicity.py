@@ -1,16 +1,19 @@
 """Ordinal regression finds severity. The insults here are made-up words."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.llm import queries
-from duecast.llm.fitting import labelled_sample
+from duecast.llm.fitting import labelled_sample, sigmoid
 from duecast.llm.toxicity import Features, fit_cumulative_link, fit_severity, grade_toxicity
 from duecast.sources.metadata import small_frame
-from tests.llm.samples import documents, in_order, prose, stored, words
+from tests.llm.samples import documents, hashing_first, in_order, prose, stored, words, write_lake
 
 INSULTS = {0: [], 1: ["grumpf", "blorx"], 2: ["zwackel", "xyphor"], 5: ["qujjorg", "fhtagn"]}
 
@@ -78,6 +81,59 @@ def test_the_sample_is_bounded_has_no_copies_and_ignores_partitioning(spark):
     assert sample(docs, 20, 95) == everything[:10]
 
 
+def test_the_sample_holds_every_label_and_no_text_spends_its_budget(spark):
+    huge = hashing_first("#" * 399_000)
+    docs, known = documents(spark, [huge, *map(prose, range(300))]), labels(spark, [0] * 300 + [1])
+    sample = in_order(labelled_sample(docs, known, "toxic", 30, 400_000, "doc_id", "text"), "digest")
+    assert sample[0]["text"] == huge[:4000] and Counter(row["label"] for row in sample) == {0: 29, 1: 1}
+    with pytest.raises(ValueError, match="too small"):
+        labelled_sample(docs, known, "toxic", 1, 400_000, "doc_id", "text")
+
+
+def test_one_text_as_large_as_the_whole_budget_changes_no_flag(spark):
+    grades = [0] * 200 + [1] * 40
+    texts = [rude(n, grade) for n, grade in enumerate(grades)]
+    docs = documents(spark, [*texts, hashing_first("#\n" * 499_990)])
+    model = fit_severity(docs, labels(spark, [*grades, 0]), max_bytes=1_000_000)
+    assert [row["toxic"] for row in in_order(grade_toxicity(docs, model))] == [*map(bool, grades), False]
+
+
+def test_abuse_amid_much_clean_text_shows_in_the_worst_passage(spark, model):
+    before, abuse = prose(1, 30_000) + " ", rude(2, 5)
+    docs = documents(spark, [f"{before}{abuse} {prose(3, 9000)}", before, abuse[:200], None])
+    hidden, clean, *short = in_order(grade_toxicity(docs, model))
+    assert not hidden["toxic"] and hidden["worst_severity"] > 2 and clean["worst_severity"] < 0.5
+    assert len(before) - 600 < hidden["worst_start"] < hidden["worst_end"] < len(before + abuse) + 600
+    assert all(row["worst_severity"] == row["expected_severity"] for row in short)
+
+
+def plain_features(text: str | None) -> dict[str, float]:
+    found = re.findall(r"[^\W_]+", (text or "").lower())
+    counts = Counter(found) + Counter(f"{word[:n]}-" for word in found for n in (4, 5, 7) if len(word) >= n)
+    return {feature: math.sqrt(count / max(len(found), 50)) for feature, count in counts.items()}
+
+
+def test_the_query_equals_a_fit_on_a_dense_matrix_of_spelt_out_words(spark, tmp_path):
+    grades = np.array([0] * 150 + [1, 2] * 25)
+    texts = [rude(n, grade, 40 + n) for n, grade in enumerate(grades)] + [None, "", "Grumpf!", rude(999, 2).upper()]
+    features, toxic = list(map(plain_features, texts)), grades > 0
+    usual, purity = (toxic.sum() + 1) / (len(toxic) + 2), {}
+    for feature in {feature for own in features[: len(grades)] for feature in own}:
+        present = np.array([feature in own for own in features[: len(grades)]])
+        excess, n = (present & toxic).sum() - usual * present.sum(), present.sum() + 2
+        if excess / math.sqrt(n * usual * (1 - usual)) >= 3:
+            purity[feature] = excess / n / (1 - usual)
+    matrix = np.array([[own.get(feature, 0) for feature in purity] for own in features])
+    known = matrix[: len(grades)]
+    spreads = 30 * np.array(list(purity.values())) ** 2
+    weights, thresholds = fit_cumulative_link(Features(*known.nonzero(), known[known > 0]), grades, spreads)
+    expected = sigmoid((matrix @ weights)[:, None] - thresholds).sum(axis=1)
+
+    folder = write_lake(tmp_path, documents=documents(spark, texts), labels=labels(spark, grades.tolist()))
+    rows = in_order(queries.toxicity_grades(spark, folder))
+    np.testing.assert_allclose([row["expected_severity"] for row in rows], expected, atol=0.01)
+
+
 def test_the_query_flags_labelled_toxic_documents_in_several_grades(spark, medium_dir):
     rows = {row["doc_id"]: row for row in in_order(queries.toxicity_grades(spark, medium_dir))}
     assert len(rows) == len(stored(medium_dir, "documents"))
