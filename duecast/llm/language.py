@@ -37,7 +37,8 @@ _TEXTS_AT_ONCE = 48
 _GRAMS_AT_ONCE = 256
 _FIXED_POINT = 1 << 20
 _N_SIZES = 32
-_MIN_EXAMPLES = 20
+# What a cut-off is drawn towards counts as this many examples.
+_PRIOR_EXAMPLES = 5
 
 
 class Encoder:
@@ -194,8 +195,9 @@ def fit_cutoffs(
     """For each language, the score that a text of each size class needs, from what labelled texts of that size reach.
 
     A cut-off is `share` of their mean score, which leaves room for foreign passages in a text, or three standard
-    deviations under the mean if that is less. Beginnings of texts stand in for short ones. A class with too few
-    examples takes the cut-off of the next smaller one, so a language with very few texts has none.
+    deviations under the mean if that is less. Beginnings of texts stand in for short ones. The fewer examples a class
+    has, the nearer its cut-off lies to that of the next smaller class, and the fewer its language has, to that of all
+    languages together. So a rare language has cut-offs too, and takes in no more foreign text than a common one.
     """
     sizes, sample = _sample(docs, texts_per_language, language, text)
     prototypes = dict(zip(profiles.languages, profiles.prototypes))
@@ -216,12 +218,27 @@ def fit_cutoffs(
         .mapInArrow(measure, "number bigint, size bigint, score bigint")
         .groupBy("number", "size")
         .agg(F.count("*").alias("n"), F.sum("score"), F.expr("sum(score * score)"))
-        .where(F.col("n") >= _MIN_EXAMPLES)
     )
-    cutoffs = {name: np.zeros(_N_SIZES) for name in profiles.languages}
-    for number, size, n, total, squares in sorted(classes.collect()):
+    counts, measured = np.zeros((2, len(profiles.languages), _N_SIZES))
+    for number, size, n, total, squares in classes.collect():
         mean, spread = total / n, (n * squares - total**2) ** 0.5 / n
-        cutoffs[names[number]][size:] = min(share * mean, mean - 3 * spread) / _FIXED_POINT
+        cell = profiles.languages.index(names[number]), size
+        counts[cell], measured[cell] = n, min(share * mean, mean - 3 * spread) / _FIXED_POINT
+    return dict(zip(profiles.languages, _shrunk(measured, counts)))
+
+
+def _shrunk(measured: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Cut-offs by language and size class, each blended with its neighbours' by how few examples it rests on."""
+
+    def blend(total: np.ndarray, n: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        return (total + _PRIOR_EXAMPLES * prior) / (n + _PRIOR_EXAMPLES)
+
+    cutoffs, totals, n_texts, pooled = np.zeros_like(measured), measured * counts, counts.max(axis=1), 0.0
+    for size in range(1, _N_SIZES):
+        pooled = blend(totals[:, size].sum(), counts[:, size].sum(), pooled)
+        smaller = cutoffs[:, size - 1]
+        prior = blend(n_texts * smaller, n_texts, pooled) if counts[:, size].any() else smaller
+        cutoffs[:, size] = blend(totals[:, size], counts[:, size], prior)
     return cutoffs
 
 

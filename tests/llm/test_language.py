@@ -1,14 +1,16 @@
 """Hyperdimensional profiles tell languages apart."""
 
 import math
+import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.llm import queries
-from duecast.llm.language import Encoder, fit_profiles, identify_language, keep_languages
+from duecast.llm.language import Encoder, fit_cutoffs, fit_profiles, identify_language, keep_languages
 from duecast.sources.metadata import small_frame
 from tests.llm.samples import SYLLABLES, documents, in_order, prose, stored, write_lake
 
@@ -28,19 +30,47 @@ def profiles(training):
     return fit_profiles(training)
 
 
-def test_a_text_is_the_bundle_of_its_bound_and_rotated_letter_vectors():
-    encoder, spaced = Encoder(512, seed=3), " abab ça 中文 abab "
+@cache
+def gram_vector(encoder: Encoder, gram: str) -> np.ndarray:
+    bits = np.unpackbits(encoder.letter_bits(np.array(list(map(ord, gram)))).view(np.uint8), axis=1)
+    return math.prod(np.roll(2.0 * letter - 1, 64 * place) for place, letter in enumerate(bits))
 
-    def signs(letter, place):
-        bits = np.unpackbits(encoder.letter_bits(np.array([ord(letter)])).view(np.uint8))
-        return np.roll(2.0 * bits - 1, 64 * place)
 
+def plain_vector(encoder: Encoder, text: str | None) -> np.ndarray:
+    spaced = " " + " ".join("".join(x if x.isalpha() else " " for x in (text or "").lower()).split()) + " "
     grams = Counter(spaced[n : n + 3] for n in range(len(spaced) - 2))
-    bundle = sum(
-        round(4 * math.sqrt(count)) * math.prod(signs(letter, place) for place, letter in enumerate(gram))
-        for gram, count in grams.items()
-    )
-    np.testing.assert_allclose(encoder.encode(["x", "ABab, 12 Ça\n中文 abab"])[1], bundle / np.linalg.norm(bundle))
+    weighted = (round(4 * math.sqrt(count)) * gram_vector(encoder, gram) for gram, count in grams.items())
+    bundle = sum(weighted, np.zeros(encoder.dimensions))
+    return bundle / (np.linalg.norm(bundle) or 1)
+
+
+def test_a_text_is_the_bundle_of_its_bound_and_rotated_letter_vectors():
+    encoder = Encoder(512, seed=3)
+    expected = plain_vector(encoder, "abab ça 中文 abab")
+    np.testing.assert_allclose(encoder.encode(["x", "ABab, 12 Ça\n中文 abab"])[1], expected)
+
+
+def test_the_query_equals_the_plain_version(spark, tmp_path):
+    rows = [(prose(n, 1 + n, lang), lang) for lang in SYLLABLES for n in range(20)] * 2
+    rows += [(None, "aa"), ("42", "bb"), (prose(99), None), (prose(1, 9, "cc") + prose(2, 9), "cc")]
+    docs = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id bigint, text string, lang string")
+    encoder, learnt = Encoder(2048, 0), {row for n, row in enumerate(rows) if zlib.crc32(str(n).encode()) % 4 != 2}
+    bundles = {lang: sum(plain_vector(encoder, text) for text, own in learnt if own == lang) for lang in SYLLABLES}
+    for (text, _), row in zip(rows, in_order(queries.document_languages(spark, write_lake(tmp_path, documents=docs)))):
+        cosines = {lang: plain_vector(encoder, text) @ sum_ / np.linalg.norm(sum_) for lang, sum_ in bundles.items()}
+        nearest = max(cosines, key=cosines.get) if any(cosines.values()) else "und"
+        assert (row["lang_pred"], row["score"]) == (nearest, pytest.approx(max(cosines.values()), abs=1e-5))
+
+
+@pytest.mark.parametrize("n_examples", [1, 5, 19, 40])
+def test_a_rare_language_takes_in_no_unlearnt_one(spark, medium_dir, n_examples):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    known = docs.where("lang IN ('en', 'de')").union(docs.where("lang = 'fr'").orderBy("doc_id").limit(n_examples))
+    profiles = fit_profiles(known)
+    kept = keep_languages(docs, profiles, cutoffs=fit_cutoffs(known, profiles))
+    before, after = (Counter(lang for (lang,) in rows.select("lang").collect()) for rows in (docs, kept))
+    assert after["es"] <= 0.05 * before["es"] and after["en"] + after["de"] >= 0.99 * (before["en"] + before["de"])
+    assert n_examples < 5 or after["fr"] >= 0.9 * before["fr"]
 
 
 def test_short_unseen_texts_get_their_language(spark, profiles):
