@@ -7,6 +7,7 @@ diagonals, first for the passage and then in a window that slides along it, and
 aligned. The filter loses no match, and documents are scanned where they lie.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,9 +28,12 @@ from duecast.llm.texts import (
     lower_case_points,
     map_texts,
     ranges,
+    unused_name,
 )
-from duecast.operators.joins import crowded_keys, fits_broadcast, join_salted
-from duecast.sources.scratch import checkpointed, staged
+from duecast.operators.joins import crowded_keys, fits_broadcast, join_salted, lookup
+from duecast.sources.scratch import checkpointed
+
+log = logging.getLogger(__name__)
 
 _CHARS_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 21
@@ -43,27 +47,32 @@ class MatchRule:
     """A leak is a stretch of text within `error_rate` edits per character of `window` characters of an item.
 
     Those characters may start anywhere in the item. An item that is shorter than a window must occur whole, and one
-    under `min_chars` is ignored, since clean text would match it by chance.
+    under `exact_below` characters also without any edit.
     """
 
     window: int = 75
     error_rate: float = 0.1
     q: int = 8
-    min_chars: int = 25
+    exact_below: int = 25
 
     def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.window <= 1000 and 0 <= self.error_rate < 1 / self.q):
-            raise ValueError("A rule needs 1 <= q <= min_chars <= window <= 1000 and 0 <= error_rate < 1 / q")
+        if not (1 <= self.q <= self.exact_below <= self.window <= 1000 and 0 <= self.error_rate < 1 / self.q):
+            raise ValueError("A rule needs 1 <= q <= exact_below <= window <= 1000 and 0 <= error_rate < 1 / q")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in windows of these lengths. Short ones get fewer, so that one q-gram always survives."""
-        return np.minimum((lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        budget = np.minimum((lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        return budget * (lengths >= self.exact_below)
+
+    def fitted_to(self, length: int) -> "MatchRule":
+        """The rule for passages of a length. One that is shorter than a q-gram is its own only gram."""
+        return self if length >= self.q else MatchRule(length, 0, length, length)
 
     def passages(self, item: str, n_windows: int = _PASSAGE_WINDOWS) -> list[str]:
         """Distinct parts of an item, in normal form, that hold all its windows: `n_windows` each at most."""
         letters = normal_form(item)[0].tobytes().decode("utf-32-le").rstrip(" ")
         last = max(len(letters) - self.window, 0)
-        starts = range(0, last + 1, n_windows) if len(letters) >= self.min_chars else []
+        starts = range(0, last + 1, n_windows) if letters else []
         return sorted({letters[start : start + self.window + n_windows - 1] for start in starts})
 
     def windows(self, item: str) -> list[str]:
@@ -221,36 +230,40 @@ class WindowIndex:
 
 
 def _item_passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """Every distinct `item_id` and `passage`, with the passage's `digest`."""
-    cut = map_texts("text", lambda texts: [list(map(rule.passages, texts))], "passages array<string>")
-    rows = benchmark.select("item_id", cut.alias("cut")).select("item_id", F.explode("cut.passages").alias("passage"))
+    """Every distinct `item_id` and `passage`, with the item's length `item_chars` and the passage's `digest`."""
+    fields = "item_chars bigint, passages array<string>"
+    cut = map_texts("text", lambda texts: [list(map(len, texts)), list(map(rule.passages, texts))], fields)
+    rows = benchmark.select("item_id", cut.alias("cut"))
+    rows = rows.select("item_id", "cut.item_chars", F.explode("cut.passages").alias("passage"))
     return checkpointed(rows.distinct().withColumn("digest", F.xxhash64("passage")))
 
 
 def _distinct_windows(passages: DataFrame, rule: MatchRule) -> DataFrame:
     """For each `item_id` and `digest`, a bit per window in `counted`. A window that an item repeats has just one."""
     offsets = F.sequence(F.lit(0), F.greatest(F.length("passage") - rule.window, F.lit(0)))
+    length = F.max("item_chars").alias("item_chars")
     return checkpointed(
         passages.withColumn("offset", F.explode(offsets))
         .groupBy("item_id", F.xxhash64(F.substr("passage", F.col("offset") + 1, F.lit(rule.window))))
-        .agg(F.min(F.struct("digest", "offset")).alias("first"))
+        .agg(F.min(F.struct("digest", "offset")).alias("first"), length)
         .groupBy("item_id", "first.digest")
-        .agg(F.expr("bit_or(shiftleft(1L, first.offset)) AS counted"))
+        .agg(F.expr("bit_or(shiftleft(1L, first.offset)) AS counted"), length)
     )
 
 
 def _matcher(passages: DataFrame, rule: MatchRule, text: str) -> Column:
     """The list of a text's matches with a bounded table of passages, whose index is broadcast."""
-    table = passages.select("digest", "passage").distinct().toArrow()
-    lookup = WindowIndex(table["passage"].to_pylist(), rule), table["digest"].to_numpy()
-    shared = broadcast_with_code(passages.sparkSession, lookup)
+    by_rule: dict[MatchRule, dict[int, str]] = {rule: {}}
+    for row in passages.select("digest", "passage").distinct().toArrow().to_pylist():
+        by_rule.setdefault(rule.fitted_to(len(row["passage"])), {})[row["digest"]] = row["passage"]
+    indexes = [(WindowIndex([*own.values()], fitted), np.array([*own], np.int64)) for fitted, own in by_rule.items()]
+    shared = broadcast_with_code(passages.sparkSession, indexes)
 
     def match(texts: list[str]) -> list:
-        index, digests = shared.value
-        owner, passage, *measures = index.scan(texts)
-        names = ["digest", "edits", "start", "end", "windows"]
-        found = pa.StructArray.from_arrays([digests[passage], *measures], names)
-        return [lists_of(found, np.bincount(owner, minlength=len(texts)))]
+        scans = [(index.scan(texts), digests) for index, digests in shared.value]
+        owners, *found = np.hstack([[owner, digests[passage], *rest] for (owner, passage, *rest), digests in scans])
+        matches = pa.StructArray.from_arrays(found, ["digest", "edits", "start", "end", "windows"])
+        return [lists_of(matches.take(owners.argsort()), np.bincount(owners, minlength=len(texts)))]
 
     fields = "matches array<struct<digest: bigint, edits: bigint, start: bigint, end: bigint, windows: bigint>>"
     return map_texts(text, match, fields)["matches"]
@@ -284,9 +297,10 @@ def find_leaks(
     """One row for each document and leaked item of `benchmark` (`item_id`, `text`).
 
     The columns are `key`, `item_id`, `n_windows` (how many of the item's windows match), `edits` (the fewest in any of
-    them), and the characters `[start, end)` that the matches span, to within their edits. Case, punctuation and
-    spacing don't count as edits. At most about as many characters as fill `windows_per_pass` windows are indexed and
-    broadcast at once, and a larger benchmark takes several scans.
+    them), the characters `[start, end)` that the matches span, to within their edits, and the item's length
+    `item_chars`. Every item with a letter or digit is sought, so use that length to tell leaks from chance matches of
+    very short ones. Case, punctuation and spacing don't count as edits. At most about as many characters as fill
+    `windows_per_pass` windows are indexed and broadcast at once, and a larger benchmark takes several scans.
 
     Null and empty texts match nothing, and long ones are scanned whole, in slices. Rows that share a key, null
     included, count as one document or item. Other columns are ignored, and an empty side gives no rows.
@@ -297,7 +311,7 @@ def find_leaks(
         for matches in _matchers(passages, rule, windows_per_pass, text)
     ]
     found = reduce(DataFrame.union, scans).select("document", F.inline("matches"))
-    extremes = F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end")
+    extremes = [F.min(x).alias(x) for x in ("edits", "start")] + [F.max(x).alias(x) for x in ("end", "item_chars")]
     return (
         _with_items(found, _distinct_windows(passages, rule))
         .groupBy("document", "item_id", "digest")
@@ -312,11 +326,25 @@ def drop_leaks(
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
     *,
+    min_item_bytes: int = 0,
     windows_per_pass: int = 50_000,
     text: str = "text",
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns unchanged and without a shuffle."""
-    for shard, matches in enumerate(_matchers(_item_passages(benchmark, rule), rule, windows_per_pass, text)):
-        # Storing the rows between passes keeps a single index in a worker's memory.
-        docs = (staged(docs) if shard else docs).where(F.size(matches) == 0)
-    return docs
+    """The rows in which `find_leaks` finds nothing, with all their columns unchanged.
+
+    An item such as "yes" occurs in clean text too. Those whose normal form has fewer than `min_item_bytes` bytes drop no
+    row; they are counted in a warning, and `find_leaks` still shows where they occur.
+
+    A benchmark that is indexed at once costs one scan and no shuffle. Of a larger one's further scans, only the hashes
+    of the leaking texts are kept, so the corpus is never copied.
+    """
+    passages, is_spared = _item_passages(benchmark, rule), F.octet_length("passage") < min(min_item_bytes, rule.window)
+    if min_item_bytes and (n_spared := passages.where(is_spared).count()):
+        log.warning("%d benchmark items have fewer than %d bytes, and drop no document", n_spared, min_item_bytes)
+    matchers = _matchers(passages.where(~is_spared), rule, windows_per_pass, text)
+    first, slot, mark = next(matchers), unused_name(), unused_name()
+    hashed = docs.withColumn(slot, F.unhex(F.sha2(F.col(text).cast("string"), 256)))
+    if leaking := [checkpointed(hashed.where(F.size(matches) > 0).select(slot).distinct()) for matches in matchers]:
+        known = reduce(DataFrame.union, leaking).distinct().withColumn(mark, F.lit(True))
+        docs = lookup(hashed, known, [slot]).where(F.col(mark).isNull()).drop(slot, mark)
+    return docs.where(F.size(first) == 0)

@@ -110,7 +110,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds passages of the benchmark, and of which items and where."""
     lake = Lake(spark, data_dir)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "n_windows", "edits")))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "n_windows", "edits", "item_chars")))
     leaks = find_leaks(_texts(lake), lake["benchmark"]).groupBy("doc_id").agg(in_order.alias("leaks"))
     return lookup(lake["documents"].select("doc_id"), leaks, ["doc_id"]).selectExpr(
         "doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks"

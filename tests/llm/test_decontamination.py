@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from duecast.llm import decontamination, queries
 from duecast.llm.decontamination import MatchRule, WindowIndex, drop_leaks, find_leaks, normal_form
 from duecast.operators.joins import join_salted
+from duecast.sources import files
 from duecast.sources.metadata import small_frame
+from duecast.sources.scratch import scratch_root
 from tests.helpers import plan_of, rows_of, settings
 from tests.llm.samples import AS_IF_LARGE, documents, in_order, prose, stored, words
 
@@ -110,13 +112,34 @@ def test_whole_edited_reformatted_and_partial_leaks_are_found_and_located(spark)
 @pytest.mark.parametrize("windows_per_pass", [50_000, 8])
 def test_null_short_long_and_repeated_rows_and_clashing_columns(spark, windows_per_pass):
     item, brief = prose(1, 40), "What colour is the made-up moon?"
-    items = benchmark(spark, (1, item), (1, item), (None, item), (3, None), (4, "ka lo"), (5, brief))
-    records = [(1, None), (2, ""), (3, prose(2, 150_000) + item), (None, brief), (5, "ka lo"), *[(6, item)] * 2]
+    items = benchmark(spark, (1, item), (1, item), (None, item), (3, None), (4, "qu zo"), (5, brief))
+    records = [(1, None), (2, ""), (3, prose(2, 150_000) + item), (None, brief), (5, "Qu, zo!"), *[(6, item)] * 2]
     docs = small_frame(spark, records, "doc_id bigint, text string").selectExpr("*", "1 AS matches", "2 AS item_id")
     leaks = find_leaks(docs, items, windows_per_pass=windows_per_pass)
-    assert rows_of(leaks, "doc_id", "item_id") == [(None, 5), (3, None), (3, 1), (6, None), (6, 1)]
+    assert rows_of(leaks, "doc_id", "item_id") == [(None, 5), (3, None), (3, 1), (5, 4), (6, None), (6, 1)]
+    folders = files.names_in(spark, scratch_root(spark))
     clean = drop_leaks(docs, items, windows_per_pass=windows_per_pass)
-    assert rows_of(clean) == [(*records[n], 1, 2) for n in (0, 1, 4)]
+    assert rows_of(clean) == [(*records[n], 1, 2) for n in (0, 1)]
+    assert files.names_in(spark, scratch_root(spark)) == folders
+
+
+def test_short_items_are_found_just_where_they_occur_exactly(spark):
+    chance = random.Random(1)
+    items = ["".join(chance.choices("abc", k=length)) for length in range(1, 25)]
+    texts = [corrupted(item, edits, chance) + "".join(chance.choices("abc", k=9)) for item in items for edits in (0, 1)]
+    expected = [
+        (t, i, text.find(item), len(item)) for t, text in enumerate(texts) for i, item in enumerate(items) if item in text
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *enumerate(items), (99, "?!")))
+    assert rows_of(leaks, "doc_id", "item_id", "start", "item_chars") == expected
+
+
+def test_a_floor_spares_only_the_items_under_it_and_says_so(spark, caplog):
+    question = "这个虚构的月亮在冬天的夜晚究竟是什么颜色呢？"
+    docs, items = documents(spark, [f"他问：{question}", "Yes, it is.", "No."]), benchmark(spark, (1, question), (2, "yes"))
+    assert rows_of(drop_leaks(docs, items), "doc_id") == [(2,)]
+    assert rows_of(drop_leaks(docs, items, min_item_bytes=16), "doc_id") == [(1,), (2,)]
+    assert "1 benchmark items have fewer than 16 bytes" in caplog.text
 
 
 def test_a_passage_in_most_documents_is_spread_over_tasks_when_the_benchmark_is_large(spark, monkeypatch):
