@@ -5,58 +5,110 @@ speaker says, so every turn of a dialogue is trained on exactly once.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.operators.joins import lookup
-from duecast.operators.ordering import with_rank
+from duecast.operators.ordering import running_totals
 from duecast.sources.scratch import checkpointed
 
+# A longer turn counts as several, so that a part is bounded in bytes too.
+TURN_BYTES = 32 << 10
+
+_WHITE_SPACE = " \t\n\v\f\r"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as `opening`, its role, a user's `naming` and name, a line break, its text and `closing`."""
+    """A turn is rendered as `opening`, its role, a user's `naming` and name, a line break, its text and `closing`.
+
+    With `escape_marks`, an `opening` or `closing` inside a text or name is percent-encoded, so that it forges no turn.
+    Speakers named in `fixed_roles` are no participants. They keep that role, and are never trained on.
+    """
 
     opening: str = "<|im_start|>"
     naming: str = " name="
     closing: str = "<|im_end|>"
     separator: str = "\n"
-    system_speaker: str = "system"
+    fixed_roles: tuple[str, ...] = ("system", "tool")
     unnamed_speaker: str = "unknown"
+    escape_marks: bool = True
+
+    @property
+    def marks(self) -> list[str]:
+        """What bounds a turn."""
+        return [mark for mark in (self.opening, self.closing) if mark]
+
+    def text(self, text: Column) -> Column:
+        """A text as it is rendered."""
+        return _encoded(text, self.marks * self.escape_marks)
+
+    def name(self, speaker: Column) -> Column:
+        """A user's name as it is rendered: without white space, and unlike that of any other or unnamed speaker."""
+        name, unnamed = self.text(_encoded(speaker, ["%", *_WHITE_SPACE])), self.unnamed_speaker
+        return F.when(speaker.isNull(), unnamed).when(speaker == unnamed, _percent(unnamed)).otherwise(name)
+
+
+def _percent(text: str) -> str:
+    return "".join(f"%{byte:02X}" for byte in text.encode())
 
 
-def _in_parts(turns: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
-    """Number the parts of at most `max_turns` turns, and add a dialogue's opening system turn to its later parts.
+def _encoded(text: Column, parts: list[str]) -> Column:
+    return reduce(lambda so_far, part: F.replace(so_far, F.lit(part), F.lit(_percent(part))), parts, text)
 
-    Only dialogues longer than that are sorted, across many tasks.
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    return turns.groupBy("dialogue", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+
+
+def _context(cut: DataFrame, n_turns: int, template: ChatTemplate) -> DataFrame:
+    """For each later part, its dialogue's first turn if that has a fixed role, and the end of the part before."""
+    ends = checkpointed(cut.groupBy("dialogue", "part").agg(F.max("running_row").alias("end")))
+    recent = lookup(cut, ends, ["dialogue", "part"]).where(f"end < total_row AND end - running_row < {n_turns}")
+    openings = cut.where((F.col("running_row") == 1) & F.col("turn.speaker").isin(*template.fixed_roles))
+    opened = lookup(ends.where("part > 0").drop("end"), openings.select("dialogue", "turn"), ["dialogue"])
+    repeats = opened.where("turn IS NOT NULL").union(recent.selectExpr("dialogue", "part + 1", "turn"))
+    return repeats.withColumn("turn", F.col("turn").withField("is_context", F.lit(True)))
+
+
+def _parts(turns: DataFrame, max_turns: int, context_turns: int | None, template: ChatTemplate) -> DataFrame:
+    """Each `dialogue` and `part` with its `turns`, and with the `speakers` of the whole dialogue.
+
+    Only dialogues of more than one part are sorted, across many tasks.
     """
-    long = checkpointed(turns.groupBy("dialogue").count().where(F.col("count") > max_turns))
+    slots = F.greatest(F.ceil(F.octet_length("turn.text") / TURN_BYTES), F.lit(1))
+    turns = turns.withColumns({"slots": F.least(slots, F.lit(max_turns)), "part": F.lit(0).cast("bigint")})
+    long = checkpointed(turns.groupBy("dialogue").agg(F.sum("slots").alias("size")).where(F.col("size") > max_turns))
+    own_speakers = {"speakers": F.array_distinct("turns.speaker")}
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("bigint"))
+        return _gathered(turns).withColumns(own_speakers)
+
     marked = lookup(turns, long, ["dialogue"])
-    ranked = with_rank(marked.where("count IS NOT NULL").distinct(), ["dialogue"], ["turn"])
-    whole = marked.where("count IS NULL").selectExpr("dialogue", "turn", "0L AS part")
-    cut = ranked.withColumn("part", F.expr(f"(rank - 1) div {max_turns}"))
-    firsts = checkpointed(cut.where(f"(rank - 1) % {max_turns} = 0").select(whole.columns))
-    openings = firsts.where((F.col("part") == 0) & (F.col("turn.speaker") == system_speaker)).drop("part")
-    repeats = lookup(firsts.where("part > 0").drop("turn"), openings, ["dialogue"]).where("turn IS NOT NULL")
-    return whole.union(cut.select(whole.columns)).unionByName(repeats)
+    distinct = marked.where("size IS NOT NULL").distinct().withColumn("row", F.lit(1))
+    cut = running_totals(distinct, ["dialogue"], ["turn"], ["slots", "row"])
+    cut = cut.withColumn("part", F.expr(f"(running_slots - slots) div {max_turns}"))
+    members = cut.select("dialogue", "part", "turn")
+    if context_turns is not None:
+        members = members.union(_context(cut, context_turns, template))
+    speakers = cut.groupBy("dialogue").agg(F.collect_set("turn.speaker").alias("speakers"))
+    whole = _gathered(marked.where("size IS NULL")).withColumns(own_speakers)
+    return whole.union(lookup(_gathered(members), speakers, ["dialogue"]))
 
 
 def _message(turn: Column, template: ChatTemplate) -> Column:
     """A turn as the row's `perspective` sees it."""
     speaker = turn["speaker"]
-    role = (
-        F.when(speaker == template.system_speaker, "system")
-        .when(speaker == F.col("perspective"), "assistant")
-        .otherwise("user")
+    is_fixed, is_own = speaker.isin(*template.fixed_roles), F.coalesce(speaker == F.col("perspective"), F.lit(False))
+    role = F.when(is_fixed, speaker).when(is_own, "assistant").otherwise("user")
+    naming = F.when(is_fixed | is_own, "").otherwise(F.concat(F.lit(template.naming), template.name(speaker)))
+    return F.struct(
+        role.alias("role"),
+        (is_own & ~turn["is_context"]).alias("trained"),
+        F.concat(F.lit(template.opening), role, naming, F.lit("\n")).alias("head"),
+        F.concat(template.text(turn["text"]), F.lit(template.closing)).alias("body"),
     )
-    name = F.regexp_replace(F.coalesce(speaker, F.lit(template.unnamed_speaker)), r"\s", "_")
-    naming = F.when(role == "user", F.concat(F.lit(template.naming), name)).otherwise("")
-    head = F.concat(F.lit(template.opening), role, naming, F.lit("\n"))
-    body = F.concat(turn["text"], F.lit(template.closing))
-    return F.struct(role.alias("role"), head.alias("head"), body.alias("body"))
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
@@ -66,7 +118,7 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         start = so_far["at"] + F.length(message["head"])
         end = start + F.length(message["body"])
         longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["role"] == "assistant", longer).otherwise(so_far["spans"])
+        spans = F.when(message["trained"], longer).otherwise(so_far["spans"])
         return F.struct((end + len(template.separator)).alias("at"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
@@ -78,6 +130,7 @@ def rotate_perspectives(
     template: ChatTemplate = ChatTemplate(),
     *,
     max_turns: int = 512,
+    context_turns: int | None = None,
     key: str = "conv_id",
     order: str = "turn",
     speaker: str = "role",
@@ -85,15 +138,19 @@ def rotate_perspectives(
 ) -> DataFrame:
     """One row per dialogue and participant: `key`, `part`, `perspective`, `text`, `roles`, `turn_mask`, `loss_spans`.
 
-    `roles` and `turn_mask` have one entry per turn. `loss_spans` holds `[start, end)` in characters from 0, found by
-    position, so that texts may quote the template's marks. A dialogue of more than `max_turns` turns is cut into
-    consecutive parts, numbered from 0, and each is rendered for those who speak in it; no turn is lost. If the
-    dialogue opens with a system turn, each later part repeats it before its own turns, outside the loss mask.
+    `roles` and `turn_mask` have one entry per turn, and `loss_spans` holds `[start, end)` in characters from 0.
+    `has_marks` follows, which says whether a text or a name held one of the template's marks.
+
+    A dialogue of more than `max_turns` turns comes in consecutive parts, numbered from 0, in which every `TURN_BYTES`
+    of a long turn count as one. Each part is rendered for every participant of the whole dialogue, so a participant's
+    parts, joined in order, are the uncut rendering and mask. To train on parts one by one, set `context_turns`: each
+    later part then starts with the dialogue's opening system turn and so many turns of the part before, outside the
+    loss mask.
 
-    System turns stay system turns. A null speaker is an unnamed user who never becomes the assistant, and a part
-    without any participant is rendered once, with a null `perspective` and nothing to train on. A null text is empty,
-    a null `order` comes last, and ties are ordered by speaker and text. Repeated rows count once, null keys form one
-    dialogue, other columns are ignored, and an empty table gives no rows.
+    A null speaker is an unnamed user who never becomes the assistant, and a dialogue without any participant is
+    rendered once, with a null `perspective` and nothing to train on. A null text is empty, a null `order` comes last,
+    and ties are ordered by speaker and text. Repeated rows count once, null keys form one dialogue, other columns are
+    ignored, and an empty table gives no rows.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be at least 1")
@@ -102,14 +159,15 @@ def rotate_perspectives(
         F.col(order).alias("order"),
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+        F.lit(False).alias("is_context"),
     )
     turns = turns.select(F.col(key).alias("dialogue"), turn.alias("turn"))
-    parts = _in_parts(turns, max_turns, template.system_speaker)
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != template.system_speaker)
+    participants = F.filter("speakers", lambda name: name.isNotNull() & ~name.isin(*template.fixed_roles))
+    said = F.concat_ws("\n", "turns.speaker", "turns.text")
     rendered = F.transform("messages", lambda x: F.concat(x["head"], x["body"], F.lit(template.separator)))
     return (
-        parts.groupBy("dialogue", "part")
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        _parts(turns, max_turns, context_turns, template)
+        .withColumn("has_marks", reduce(lambda found, mark: found | said.contains(mark), template.marks, F.lit(False)))
         .withColumn("perspective", F.explode_outer(participants))
         .withColumn("messages", F.transform("turns", lambda x: _message(x, template)))
         .select(
@@ -118,7 +176,8 @@ def rotate_perspectives(
             "perspective",
             F.array_join(rendered, "").alias("text"),
             F.col("messages.role").alias("roles"),
-            F.transform("messages.role", lambda role: role == "assistant").alias("turn_mask"),
+            F.col("messages.trained").alias("turn_mask"),
             _loss_spans(F.col("messages"), template).alias("loss_spans"),
+            "has_marks",
         )
     )

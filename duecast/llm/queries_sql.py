@@ -15,24 +15,26 @@ QUALIFY rank <= 5
 """
 
 CHAT_PERSPECTIVES = r"""
-WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS FIRST, text) - 1 AS place
-    FROM (SELECT DISTINCT conv_id, turn, role, coalesce(text, '') AS text FROM conversations)
-), turns AS (
-    SELECT *, place // 512 AS part FROM numbered
-    UNION ALL
-    SELECT opening.*, later.place // 512 FROM numbered opening JOIN numbered later
-        ON later.conv_id IS NOT DISTINCT FROM opening.conv_id
-    WHERE opening.place = 0 AND opening.role = 'system' AND later.place > 0 AND later.place % 512 = 0
+WITH turns AS (
+    SELECT *, row_number() OVER so_far AS place, ((sum(slots) OVER so_far - slots) // 512)::BIGINT AS part
+    FROM (SELECT DISTINCT conv_id, turn, role, coalesce(text, '') AS text,
+                 least(greatest(ceil(strlen(text) / 32768), 1), 512)::INT AS slots FROM conversations)
+    WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS FIRST, text)
 ), speakers AS (
-    SELECT DISTINCT conv_id, part, role AS perspective FROM turns WHERE role <> 'system'
+    SELECT DISTINCT conv_id, role AS perspective FROM turns WHERE role NOT IN ('system', 'tool')
 ), messages AS (
-    SELECT t.conv_id, t.part, perspective, place,
-        CASE role WHEN 'system' THEN 'system' WHEN perspective THEN 'assistant' ELSE 'user' END AS seen_as,
-        if(seen_as = 'user', ' name=' || regexp_replace(coalesce(role, 'unknown'), '\s', '_', 'g'), '') AS naming,
-        text || '<|im_end|>' AS body,
-        '<|im_start|>' || seen_as || naming || chr(10) || body || chr(10) AS rendered
-    FROM turns t LEFT JOIN speakers s ON s.conv_id IS NOT DISTINCT FROM t.conv_id AND s.part = t.part
+    SELECT t.conv_id, part, perspective, place,
+        CASE WHEN role IN ('system', 'tool') THEN role WHEN role = perspective THEN 'assistant' ELSE 'user' END
+            AS seen_as,
+        CASE WHEN role IS NULL THEN 'unknown' WHEN role = 'unknown' THEN '%75%6E%6B%6E%6F%77%6E' ELSE array_to_string(
+            [if(regexp_matches(c, '[%\s\v]'), '%' || hex(c), c) FOR c IN string_split(role, '')], '') END AS name,
+        [replace(replace(x, '<|im_start|>', '%3C%7C%69%6D%5F%73%74%61%72%74%7C%3E'),
+                 '<|im_end|>', '%3C%7C%69%6D%5F%65%6E%64%7C%3E') FOR x IN [name, text]] AS safe,
+        safe <> [name, text] AS has_marks,
+        safe[2] || '<|im_end|>' AS body,
+        '<|im_start|>' || seen_as || if(seen_as = 'user', ' name=' || safe[1], '') || chr(10) || body || chr(10)
+            AS rendered
+    FROM turns t LEFT JOIN speakers s ON s.conv_id IS NOT DISTINCT FROM t.conv_id
 ), placed AS (
     SELECT *, sum(length(rendered)) OVER (PARTITION BY conv_id, part, perspective ORDER BY place) - 1 AS body_end
     FROM messages
@@ -45,7 +47,8 @@ SELECT conv_id, part, perspective,
         list({'start': (body_end - length(body))::INT, 'end': body_end::INT} ORDER BY place)
             FILTER (seen_as = 'assistant'),
         []
-    ) AS loss_spans
+    ) AS loss_spans,
+    bool_or(has_marks) AS has_marks
 FROM placed
 GROUP BY ALL
 """
