@@ -11,6 +11,8 @@ import os
 import re
 import unicodedata
 from array import array
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
@@ -36,6 +38,11 @@ _INDENT = re.compile(f"[{_WHITE}]*")
 # Splitting into pieces looks at no more than this many characters, as in "'ll".
 _CONTEXT = 4
 _STEM = 6
+# From so many combining marks in a row on, they are counted as a pile. Fewer than `_FUSIBLE` of a class join the letter.
+_PILE = 16
+_FUSIBLE = 4
+# The marks of the lowest and of the highest combining class.
+_LOWEST, _HIGHEST = "\u0334", "\u0345"
 # A text on which a tokenizer shows whether any of its tokens reach across what are taken for words here.
 _PROBE = "It's 12345 O'CLOCK, we'll go.\n\n  (Really)!\r\n\tnaïve foo-bar foo.com; a/b 中文。\n"
 
@@ -78,6 +85,7 @@ class Merges:
             if left in self.origins and self._may_follow(f"{left} {right}"):
                 self.origins[left + right], self.ranks[left, right] = (rank, left, right), rank
         self.longest, self.may_follow = max(map(len, self.origins)), _Memo(self._may_follow, 600_000)
+        self._in_order = sorted(self.origins)
 
     def _may_follow(self, pair: str) -> bool:
         """Whether in "left right" the right part is a token, and the merges leave it apart from the left one, if any.
@@ -112,6 +120,74 @@ class Merges:
             ended.append(going_on[final_start] + 1)
         return Table(symbols, last, going_on, ended)
 
+    def state_after(self, table: Table, more: str) -> tuple[Table, int]:
+        """Just the entries that a later token can build on, counted from the first of them, and that one's count."""
+        table = self.extend(table, more)
+        end = len(table.symbols)
+        start = next(n for n in range(max(end - self.longest, 0), end + 1) if self._begins_token(table.symbols[n:]))
+        symbols, last, *counts = table.between(start, end)
+        base = table.going_on[start]
+        return Table(symbols, tuple(last), *[tuple(count - base for count in entries) for entries in counts]), base
+
+    def _begins_token(self, symbols: str) -> bool:
+        place = bisect_left(self._in_order, symbols)
+        return place < len(self._in_order) and self._in_order[place].startswith(symbols)
+
+
+class _Stretch:
+    """The symbols of one mark, or two stretches of equal `size`. It remembers where it has led from each state."""
+
+    def __init__(self, content: "str | tuple[_Stretch, _Stretch]", size: int = 1):
+        self.content, self.size, self._known = content, size, {}
+
+    def cross(self, merges: Merges, state: Table) -> tuple[Table, int]:
+        """What `Merges.state_after` gives for these symbols."""
+        if state not in self._known:
+            if self.size == 1:
+                self._known[state] = merges.state_after(state, self.content)
+            else:
+                middle, before = self.content[0].cross(merges, state)
+                end, after = self.content[1].cross(merges, middle)
+                self._known[state] = end, before + after
+        return self._known[state]
+
+
+class _Pile:
+    """Many combining marks on one letter. Normalising sorts them by class, so each new one lands amid the others.
+
+    The `head` has the letter and the first marks of each class, and is normalised as usual. A class's further marks are
+    held in stretches of 1, 2, 4, ... marks, so a count crosses few stretches, and mostly ones it has crossed before.
+    """
+
+    def __init__(self, merges: Merges, marks: dict[str, list[tuple[str, int, str]]]):
+        self.merges, self.marks, self.head = merges, marks, ""
+        self._seen, self._rests, self._single = Counter(), defaultdict(list), _Memo(_Stretch)
+
+    def add(self, character: str) -> None:
+        """Take in the next character of the text."""
+        self.head += "" if self.marks[character] else character
+        for mark, mark_class, symbols in self.marks[character]:
+            self._seen[mark_class] += 1
+            if self._seen[mark_class] <= _FUSIBLE:
+                self.head += mark
+                continue
+            rest = self._rests[mark_class]
+            rest.append(self._single[symbols])
+            while len(rest) > 1 and rest[-2].size == rest[-1].size:
+                rest[-2:] = [_Stretch(tuple(rest[-2:]), 2 * rest[-1].size)]
+
+    def count(self, table: Table, piece: str, normal_head: str) -> int:
+        """The count of a table carried on over a piece that ends in the head's marks, with all others put among those."""
+        heads = defaultdict(str)
+        for _, mark_class, symbols in (mark for character in normal_head for mark in self.marks[character]):
+            heads[mark_class] += symbols
+        state, total = self.merges.state_after(table, piece.removesuffix("".join(heads.values())))
+        for mark_class, symbols in heads.items():
+            for stretch in self._single[symbols], *self._rests[mark_class]:
+                state, gained = stretch.cross(self.merges, state)
+                total += gained
+        return total + state.ended[-1]
+
 
 def _is_plain_bpe(definition: dict) -> bool:
     """Whether a tokenizer always merges bytes in order of rank, and its special tokens stand out from words."""
@@ -140,6 +216,7 @@ class PrefixCounter:
         self.merges = Merges(list(model["vocab"]), pairs, model.get("end_of_word_suffix") or "")
         self._words, self._stems = _Memo(self._word_steps, 680_000), _Memo(partial(self.merges.extend, Table()))
         self._pieces, self._letters, self._spellings = map(_Memo, (self._piece_counts, self._normal, self._spelling))
+        self._marks = _Memo(self._marks_of)
 
         expected = [len(tokenizer.encode(_PROBE[:n], add_special_tokens=False)) for n in range(len(_PROBE) + 1)]
         if self.prefix_counts(_PROBE).tolist() != expected:
@@ -165,6 +242,13 @@ class PrefixCounter:
         pieces = self.splitter.pre_tokenize_str(self._normal(character + "a"))
         return pieces[0][0].removesuffix("a") if len(pieces) == 1 else None
 
+    def _marks_of(self, character: str) -> list[tuple[str, int, str]]:
+        """The marks that a character stands for, with class and symbols, if the normaliser sorts it among others."""
+        if not self._normal(_HIGHEST + character + _LOWEST).endswith(_HIGHEST):
+            return []
+        spell = self.splitter.pre_tokenize_str
+        return [(mark, unicodedata.combining(mark), spell(mark)[0][0]) for mark in self._normal(character)]
+
     def _word_steps(self, word: str) -> bytes:
         """How each character of a word changes the count. Most words are one piece, spelt letter by letter."""
         plain = word.removeprefix(" ").isalpha() and unicodedata.is_normalized("NFKC", word)
@@ -206,11 +290,17 @@ class PrefixCounter:
         The few characters before each cut are split again, and the table of their piece is carried on from there.
         """
         results, settled, reached, upcoming = counts[:1], 0, 0, pieces[::-1]
-        table, start, offsets = Table(), 0, [0]
+        table, start, offsets, pile = Table(), 0, [0], None
         apostrophes = {end for symbols, (_, end) in pieces if symbols == "'"}
         for cut in range(1, len(plain) + 1):
-            tail = self._normal(plain[settled:cut])
-            if normal.startswith(tail, reached):
+            if settled + _PILE < cut < len(plain) and self._marks[plain[cut - 1]] and self._marks[plain[cut]]:
+                added, pile = (plain[cut - 1], pile) if pile else (plain[settled:cut], _Pile(self.merges, self._marks))
+                for character in added:
+                    pile.add(character)
+            else:
+                pile = None
+            tail = self._normal(pile.head if pile else plain[settled:cut])
+            if not pile and normal.startswith(tail, reached):
                 settled, reached, tail = cut, reached + len(tail), ""
             elif tail.isspace():
                 settled, tail = cut, ""
@@ -221,8 +311,10 @@ class PrefixCounter:
             known = table.between(max(0, offsets[back - start] - self.merges.longest), offsets[back - start])
             back -= back in apostrophes
             again = [symbols for symbols, _ in self.splitter.pre_tokenize_str(normal[back:reached] + tail)] or [""]
-            first = counts[min(start, back)] + self.merges.extend(known, again[0]).ended[-1]
-            results.append(first + sum(self._pieces[symbols][-1] for symbols in again[1:]))
+            sizes = [self.merges.extend(known, again[0]).ended[-1], *(self._pieces[piece][-1] for piece in again[1:])]
+            if pile:
+                sizes[-1] = pile.count(Table() if again[1:] else known, again[-1], tail)
+            results.append(counts[min(start, back)] + sum(sizes))
         return results
 
 
@@ -240,8 +332,8 @@ def count_tokens(
     the strings of special tokens count as one token each. With `keep_table`, `prefix_tokens` holds the count of every
     prefix, for `tokens_in_prefix` and `longest_prefix`. Nothing is shuffled.
 
-    A null text counts as empty. Time and memory are linear in a text's length, even within one long word; only a pile
-    of accents on a single letter costs its square. Every row stays, repeated ones too, and the new columns replace
+    A null text counts as empty. Time and memory are linear in a text's length, even within one long word; a pile of
+    accents on one letter adds a logarithmic factor. Every row stays, repeated ones too, and the new columns replace
     columns of the same names.
     """
     if limit < 0:

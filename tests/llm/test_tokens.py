@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from functools import cache
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from duecast.llm import queries
-from duecast.llm.tokens import PrefixCounter, count_tokens, longest_prefix, tokens_in_prefix
+from duecast.llm.tokens import Merges, PrefixCounter, count_tokens, longest_prefix, tokens_in_prefix
 from tests.helpers import plan_of
 from tests.llm.samples import documents, in_order, prose, stored
 
@@ -26,6 +27,9 @@ FRAGMENTS = [
     "\N{EN QUAD}",
 ]
 
+# Combining marks of many classes. Some fuse with letters, and two stand for two marks each.
+MARKS = "\u0301\u0302\u0308\u0313\u031b\u0323\u0327\u0338\u0344\u0345\u064e\u0650\u0651\u094d\u0e38\u0e48\u0f73"
+
 counter = cache(PrefixCounter)
 
 
@@ -48,11 +52,28 @@ def test_every_prefix_counts_as_if_it_were_encoded_alone(name, text):
     assert counter(name).prefix_counts(text).tolist() == [encoded(text[:n], name) for n in range(len(text) + 1)]
 
 
-@pytest.mark.parametrize("unit", ["a", "中文。", "e\N{COMBINING ACUTE ACCENT}", " ", "it's,", "<|endoftext|>"])
-def test_a_very_long_word_takes_linear_time(unit):
-    text = unit * (30_000 // len(unit))
-    counts = counter(WORDS).prefix_counts(text)
+@pytest.mark.parametrize("unit", ["a", "中文。", "e\u0301", " ", "it's,", "<|endoftext|>", "\u0301\u0323", MARKS])
+def test_the_work_on_a_very_long_word_grows_in_proportion_to_it(unit, monkeypatch):
+    work, normal, extend = [], PrefixCounter._normal, Merges.extend
+    monkeypatch.setattr(PrefixCounter, "_normal", lambda self, text: work.append(len(text)) or normal(self, text))
+    monkeypatch.setattr(Merges, "extend", lambda *call: work.append(len(call[1].symbols + call[2])) or extend(*call))
+    totals, own = [], counter(WORDS)
+    for size in 7_500, 30_000:
+        work.clear()
+        text = "e" + unit * (size // len(unit))
+        counts = own.prefix_counts(text)
+        totals.append(sum(work))
     assert [counts[n] for n in (12_345, len(text))] == [encoded(text[:12_345]), encoded(text)]
+    assert totals[1] <= 5 * totals[0]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_every_prefix_of_a_pile_of_marks_counts_as_if_it_were_encoded_alone(seed):
+    chance = random.Random(seed)
+    piles = ["".join(chance.choices(chance.sample(MARKS, kinds), k=chance.randint(10, 90))) for kinds in (2, 3, 6)]
+    text = "".join(chance.choice([*FRAGMENTS, "", "α", "o", "ب", "ก"]) + pile for pile in piles)
+    for name in WORDS, BYTES:
+        assert counter(name).prefix_counts(text).tolist() == [encoded(text[:n], name) for n in range(len(text) + 1)]
 
 
 def test_null_empty_long_and_repeated_texts_and_clashing_columns(spark):
