@@ -2,6 +2,17 @@
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The six Creative Commons licences, and what each version of them is called.
+_COMMONS_NAMES = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_SCOPES = {"3.0": "Unported", "4.0": "International"}
+
 # SPDX identifiers, each with its customary notices, its title or the key sentences of its standard text.
 TEMPLATES = {
     "AGPL-3.0": [
@@ -35,36 +46,48 @@ TEMPLATES = {
         "holder nor the names of its contributors may be used to endorse or promote products derived from this "
         "software without specific prior written permission.",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "Licensed under CC BY-NC-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
-        "License.",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "Licensed under CC BY-NC-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
-        "License.",
-    ],
-    "CC-BY-ND-4.0": [
-        "Licensed under CC BY-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ],
+    "BUSL-1.1": [
+        "Licensed under the Business Source License 1.1.",
+    ],
+    **{
+        f"CC-{code}-{version}": [
+            f"Licensed under CC {code} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+        ]
+        for code, name in _COMMONS_NAMES.items()
+        for version, scope in _COMMONS_SCOPES.items()
+    },
     "CC0-1.0": [
         "Dedicated to the public domain under CC0 1.0.",
         "Creative Commons CC0 1.0 Universal",
     ],
+    **{
+        f"EPL-{version}": [
+            f"Eclipse Public License - v {version}",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            f"License {version} which is available at",
+        ]
+        for version in ("1.0", "2.0")
+    },
+    **{
+        f"GFDL-{version}": [
+            f"GNU Free Documentation License Version {version}, {dated}",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            f"Documentation License, Version {version} or any later version published by the Free Software Foundation; "
+            "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.",
+        ]
+        for version, dated in (("1.2", "November 2002"), ("1.3", "3 November 2008"))
+    },
+    "GPL-1.0": [
+        "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 1, or (at your option) any later "
+        "version.",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
@@ -84,6 +107,19 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    **{
+        name: [
+            f"Licensed under the GNU {kind} General Public License, version {version}.",
+            f"GNU {kind.upper()} GENERAL PUBLIC LICENSE Version {version}, {dated}",
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            f"{kind} General Public License as published by the Free Software Foundation; either version {version} of "
+            "the License, or (at your option) any later version.",
+        ]
+        for name, kind, version, dated in (
+            ("LGPL-2.0", "Library", "2", "June 1991"),
+            ("LGPL-2.1", "Lesser", "2.1", "February 1999"),
+        )
+    },
     "LGPL-3.0": [
         "Licensed under the GNU Lesser General Public License, version 3.",
         "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
@@ -103,6 +139,11 @@ TEMPLATES = {
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions:",
     ],
+    "MPL-1.1": [
+        "MOZILLA PUBLIC LICENSE Version 1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License at",
+    ],
     "MPL-2.0": [
         "Licensed under the Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "

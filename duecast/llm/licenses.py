@@ -19,11 +19,22 @@ UNRECOGNISED = "NOASSERTION"
 # Words that show a passage to be about licensing, and the names that licence files go by.
 CUES = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|creative commons"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)(-[\w.-]+)?(\.(txt|md|rst|lesser))?$"
-
+# Wordings by which a file sets terms of its own, whether or not a template knows them.
+NOTICE = (
+    r"(?i)spdx-license-identifier:|all rights reserved|proprietary and confidential"
+    r"| under\b(?:(?<=licen[cs]ed under)|(?<=(?:released|distributed) under)[^\n]{0,80}licen[cs]e)"
+)
+
+_TAG = r"(?i)spdx-license-identifier:([^\n]*)"
+_VERSION = r"(?i)(?:version\s+|v\.?\s?|[a-z]-|\s(?=\d\.\d))(\d(?:\.\d)?)(?!\.?\d)"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"\n|(?<=[.!?])\s(?=\D)"
 _TERM = r"\p{L}+|\d+(\.\d+)?"
 _MAX_LISTED_TERMS = 100_000
+# Similarities are rounded to six places.
+_ROUNDING = 1e-6
+
+Test = Callable[[Column], Column]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -43,18 +54,32 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _within_reach(templates: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
-    """A test that every passage passes whose cosine to a template could be `min_similarity`.
+def _key_terms(index: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage must hold one to reach a template: without them, too little of its norm is left.
+
+    Any such choice is exact. Long terms are taken first, since they are the rarest in other text.
+    """
+    longest_first = Window.partitionBy("template").orderBy(F.length("term").desc(), "term")
+    rest = F.sum(F.col("weight") ** 2).over(longest_first.rowsBetween(0, Window.unboundedFollowing))
+    postings = index.select("term", F.inline("postings")).withColumn("rest", rest)
+    needed = postings.where(F.sqrt("rest") >= min_similarity - _ROUNDING).select("term").distinct()
+    return sorted(term for (term,) in needed.collect())
+
+
+def _within_reach(index: DataFrame, n_licenses: int, min_similarity: float) -> tuple[Test, Test]:
+    """Two tests that never miss a cosine of `min_similarity`: a quick one for a whole text, and one for its passages.
 
-    The cosine is at most the share of the passage's norm that lies on the templates' terms. That share is greatest if
-    those terms are all as rare as can be and equally frequent, and each of the others occurs once. With too many terms
-    to list, every passage passes.
+    The first seeks the `_key_terms`. For the second, the cosine is also at most the share of the passage's norm that lies
+    on the templates' terms. That share is greatest if those terms are all as rare as can be and equally frequent, and
+    each of the others occurs once. With too many terms to list, everything passes.
     """
-    templates = templates.select("license", "text").dropna()
-    listed = templates.select(F.explode(_terms(F.col("text")))).distinct().take(_MAX_LISTED_TERMS + 1)
+    listed = index.select("term").take(_MAX_LISTED_TERMS + 1)
     if len(listed) > _MAX_LISTED_TERMS:
-        return lambda _: F.lit(True)
-    vocabulary, n_licenses = [term for (term,) in listed], templates.select("license").distinct().count()
+        return lambda _: F.lit(True), lambda _: F.lit(True)
+    vocabulary, key_terms = [term for (term,) in listed], _key_terms(index, min_similarity)
+
+    def has_key_term(terms: Column) -> Column:
+        return F.exists(terms, lambda term: term.isin(key_terms))
 
     def share(terms: Column, known: Column) -> Column:
         n_known = F.size(F.array_distinct(known))
@@ -65,11 +90,13 @@ def _within_reach(templates: DataFrame, min_similarity: float) -> Callable[[Colu
     def ceiling(terms: Column) -> Column:
         return _given(F.filter(terms, lambda term: term.isin(vocabulary)), lambda known: share(terms, known))
 
-    # Similarities are rounded to six places.
-    return lambda passage: _given(_terms(passage), ceiling) >= min_similarity - 1e-6
+    def reaches(terms: Column) -> Column:
+        return has_key_term(terms) & (ceiling(terms) >= min_similarity - _ROUNDING)
+
+    return lambda text: has_key_term(_terms(text)), lambda passage: _given(_terms(passage), reaches)
 
 
-def _passages(text: Column, is_license_file: Column, within_reach: Callable[[Column], Column]) -> Column:
+def _passages(text: Column, is_license_file: Column, within_reach: Test) -> Column:
     """Whatever may state a licence, anywhere in a text.
 
     That is each sentence and each paragraph within reach of a template. As a notice may run over several paragraphs,
@@ -118,16 +145,41 @@ def _inverted_index(templates: DataFrame, n_licenses: int) -> DataFrame:
     )
 
 
+def _indexed(templates: DataFrame) -> tuple[DataFrame, int]:
+    """The `_inverted_index` of some templates, and their number of licences."""
+    templates = templates.select("license", "text").dropna().distinct()
+    n_licenses = templates.select("license").distinct().count()
+    return _inverted_index(templates, n_licenses), n_licenses
+
+
+def _claims(text: Column) -> Column:
+    """What a passage says outright: the licence `versions` that it names, and the identifiers in its SPDX `tag`."""
+    versions = F.regexp_extract_all(text, F.lit(_VERSION), 1).cast("array<double>")
+    tag = F.regexp_replace(F.lower(F.regexp_extract(text, _TAG, 1)), "-only|-or-later", "")
+    identifiers = F.regexp_extract_all(tag, F.lit(r"[\w-]+(?:\.\w[\w-]*)*+"), 0)
+    return F.struct(F.array_distinct(versions).alias("versions"), identifiers.alias("tag"))
+
+
+def _agrees(claims: Column, license: Column) -> Column:
+    """Whether a passage's claims allow a licence. The cosine hardly notices the one term in which versions differ."""
+    version = F.regexp_extract(license, r"-(\d\.\d)$", 1).try_cast("double")
+    in_version = version.isNull() | (F.size(claims["versions"]) == 0) | F.array_contains(claims["versions"], version)
+    return in_version & ((F.size(claims["tag"]) == 0) | F.array_contains(claims["tag"], F.lower(license)))
+
+
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """The nearest template of each distinct `digest` and `text`: `license`, `similarity`, `evidence` and `slight`.
 
     `similarity` is the cosine, and `evidence` is that times the length of the template's vector. A term weighs more the
     fewer licences use it, and most if none does, so unrelated words pull a passage away from every template.
-    A match is `slight` if it rests on a single term of a template that has more.
+    A match is `slight` if it rests on a single term of a template that has more. A passage that names versions, or
+    has an SPDX tag, matches no licence of another version or identifier.
     """
-    templates = templates.select("license", "text").dropna().distinct()
-    n_licenses = templates.select("license").distinct().count()
-    terms = attach(_term_frequencies(passages, "digest"), _inverted_index(templates, n_licenses), "term")
+    return _nearest(passages, *_indexed(templates))
+
+
+def _nearest(passages: DataFrame, index: DataFrame, n_licenses: int) -> DataFrame:
+    terms = attach(_term_frequencies(passages, "digest"), index, "term")
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), n_licenses))
     # A null posting pairs a term with itself, so that one aggregation gives the products and the passage's norm.
     products = (
@@ -135,8 +187,10 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("digest", "posting.template")
         .agg(_steady_sum(F.expr("own * coalesce(posting.weight, own)")).alias("product"), F.expr("count(*) AS n_shared"))
     )
-    nearest = products.groupBy("digest").agg(
-        F.expr("max(struct(product, template, n_shared)) FILTER (WHERE template IS NOT NULL) AS best"),
+    claimed = products.join(passages.select("digest", _claims(F.col("text")).alias("claims")), "digest")
+    allowed = _agrees(F.col("claims"), F.col("template.license")) & F.col("template").isNotNull()
+    nearest = claimed.groupBy("digest").agg(
+        F.max(F.when(allowed, F.struct("product", "template", "n_shared"))).alias("best"),
         F.expr("sqrt(max(product) FILTER (WHERE template IS NULL)) AS norm"),
     )
     similarity = F.round(F.expr("least(best.product / norm, 1)"), 6)
@@ -156,29 +210,35 @@ def _finding(license: Column, similarity: Column, evidence: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
+def _unrecognised() -> Column:
+    return _finding(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0))
+
+
 def _stated(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """One row per `id` and `path`, with what the file itself states in `own`, or null."""
-    candidates = _passages(F.col("text"), F.col("governs"), _within_reach(templates, min_similarity))
-    scanned = files.select("id", "path", "governs", candidates.alias("passages"))
-    passages = scanned.select("id", "path", "governs", F.explode_outer("passages").alias("text"))
+    index, n_licenses = _indexed(templates)
+    (may_match, within_reach), text = _within_reach(index, n_licenses, min_similarity), F.col("text")
+    candidates = F.when(may_match(text), _passages(text, F.col("governs"), within_reach))
+    scanned = files.select("id", "path", "governs", text.rlike(NOTICE).alias("notice"), candidates.alias("passages"))
+    passages = scanned.select("id", "path", "governs", "notice", F.explode_outer("passages").alias("text"))
     with staging(passages.withColumn("digest", F.when(F.col("text").isNotNull(), F.xxhash64("text")))) as passages:
         distinct = passages.select("digest", "text").dropna().dropDuplicates(["digest"])
-        matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
+        matches = _nearest(distinct, index, n_licenses).where(F.col("similarity") >= min_similarity)
         own = _finding(F.col("license"), F.col("similarity"), F.col("evidence"))
         matches = checkpointed(matches.select("digest", "slight", own.alias("own")))
         on_topic = F.col("governs") | F.col("text").rlike(CUES)
         matched = attach(passages.withColumn("on_topic", on_topic).drop("text"), matches, "digest")
-        best = F.expr("max(own) FILTER (WHERE on_topic OR NOT slight) AS own")
-        return checkpointed(matched.groupBy("id", "path", "governs").agg(best))
+        best = F.expr("max(own) FILTER (WHERE on_topic OR NOT slight)")
+        own = F.coalesce(best, F.when(F.bool_or("notice"), _unrecognised()))
+        return checkpointed(matched.groupBy("id", "path", "governs").agg(own.alias("own")))
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
     """For each `folder` under a licence file, what the nearest such file states, in `above`."""
-    nothing = _finding(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0))
     ruling = checkpointed(
         stated.where("governs")
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.max(F.struct(F.coalesce("own", nothing).alias("own"), "path")).alias("above"))
+        .agg(F.max(F.struct(F.coalesce("own", _unrecognised()).alias("own"), "path")).alias("above"))
     )
     steps = F.split("folder", "/")
     ancestors = F.transform(steps, lambda _, depth: F.array_join(F.array_append(F.slice(steps, 1, depth), ""), "/"))
@@ -201,8 +261,9 @@ def scan_licenses(
     `origin` is `header` or `license_file` if the file states its licence, `inherited` if a licence file above it does,
     and otherwise `none`, with nulls. `templates` has `license` and `text`. Of several passages that match, any licence
     outranks "All rights reserved", then the most evidence wins, and then the last name. A licence file that matches
-    nothing gives `NOASSERTION`, and hides those further up. One word of a longer template, such as the German "mit",
-    states a licence only in a licence file or in a passage that speaks of licensing.
+    nothing gives `NOASSERTION`, and hides those further up. So does any file with a `NOTICE` that matches nothing, for
+    itself. One word of a longer template, such as the German "mit", states a licence only in a licence file or in a
+    passage that speaks of licensing.
 
     A null or empty text states nothing, and a null path inherits nothing. Rows with the same key and path, null
     included, are one file. Other columns are ignored, and an empty table gives no rows.

@@ -7,6 +7,7 @@ from duecast.llm.chat import rotate_perspectives
 from duecast.llm.decontamination import find_leaks
 from duecast.llm.filter_audit import audit_filters, mark_copies, measure_texts
 from duecast.llm.language import fit_profiles, identify_language
+from duecast.llm.licenses import scan_licenses
 from duecast.llm.mixing import plan_mix, word_count
 from duecast.llm.quality import fit_quality, score_quality
 from duecast.llm.resampling import draw, fit_importance
@@ -15,7 +16,7 @@ from duecast.llm.simhash import near_duplicate_groups
 from duecast.llm.texts import over_all_cores
 from duecast.llm.tokens import count_tokens
 from duecast.llm.toxicity import fit_severity, grade_toxicity
-from duecast.llm.urls import ALLOW, BLOCK, Rule, host_reputations, judge_urls
+from duecast.llm.urls import ALLOW, BLOCK, Rule, host_of, host_reputations, judge_urls, path_of
 from duecast.operators.joins import attach, lookup
 from duecast.sources.lake import Lake
 from duecast.sources.scratch import checkpointed
@@ -100,6 +101,13 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(Lake(spark, data_dir)["conversations"])
 
 
+def page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's licence: the one that its text states, or else that of the nearest licence page of its site."""
+    path, text = F.concat(host_of("url"), path_of("url")), F.regexp_replace("html", "<[^<>]*+>", "\n")
+    pages = over_all_cores(Lake(spark, data_dir)["pages"].select("page_id", "url", "html"), "page_id")
+    return scan_licenses(pages.withColumns({"path": path, "text": text}), key="page_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and how much of it fits into 2,048 tokens."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")

@@ -4,14 +4,16 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from duecast.llm.license_templates import TEMPLATES
+from duecast.llm import queries
+from duecast.llm.license_templates import RESERVED, TEMPLATES
 from duecast.llm.licenses import match_templates, scan_licenses, standard_templates
 from duecast.sources.metadata import small_frame
 from tests.helpers import plan_of, recorded_plans, rows_of, settings
-from tests.llm.samples import AS_IF_LARGE, prose
+from tests.llm.samples import AS_IF_LARGE, prose, stored, write_lake
 
 APACHE_HEADER = """# Copyright 2021 Example Makers
 #
@@ -120,3 +122,72 @@ def test_no_passage_near_a_supplied_template_is_skipped(spark, threshold):
     expected = rows_of(nearest.where(f"similarity >= {threshold} AND NOT slight"), "digest", "license")
     scanned = scan_licenses(docs, templates, min_similarity=threshold).where("license IS NOT NULL")
     assert rows_of(scanned, "doc_id", "license") == expected and len(expected) > 10
+
+
+def test_another_version_or_an_unknown_notice_is_neither_misread_nor_left_to_the_folder(spark):
+    notices = {
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        "Licensed under CC BY-NC 2.5.": "NOASSERTION",
+        "Licensed under the Apache License, Version 1.1.": "NOASSERTION",
+        "// SPDX-License-Identifier: BUSL-1.1": "BUSL-1.1",
+        "// SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "/* SPDX-License-Identifier: GPL-2.0+ */": "GPL-2.0",
+        "# SPDX-License-Identifier: BSD-4-Clause": "NOASSERTION",
+        "# SPDX-License-Identifier: SSPL-1.0": "NOASSERTION",
+        "Copyright (c) 2020 Acme Widgets Corporation, all rights reserved": "NOASSERTION",
+        TEMPLATES["LGPL-2.1"][2].replace("2.1", "3"): "LGPL-3.0",
+        "Released under the ISC License, 1.4": "ISC",
+        "Acme Widgets, released under the Acme Friends License.": "NOASSERTION",
+        "This is version 2.5 of the widget.": "MIT",
+    }
+    rows = [(n, f"r/{n}.c", f"{notice}\n{prose(n)}") for n, notice in enumerate(notices)]
+    scanned = scan_licenses(files(spark, (-1, "r/LICENSE", MIT_FILE), *rows))
+    assert rows_of(scanned, "doc_id", "license") == [(-1, "MIT"), *enumerate(notices.values())]
+
+
+def test_the_full_texts_that_the_system_ships_are_recognised(spark):
+    names = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split()
+    licenses = {name: name + ".0" * ("." not in name) for name in names}
+    licenses |= {"BSD": "BSD-3-Clause", "Artistic": "NOASSERTION"}
+    paths = [path for name in licenses if (path := Path("/usr/share/common-licenses", name)).exists()]
+    if not paths:
+        pytest.skip("This system ships no licence texts")
+    scanned = scan_licenses(files(spark, *[(n, f"{n}/LICENSE", path.read_text()) for n, path in enumerate(paths)]))
+    assert rows_of(scanned, "doc_id", "license") == [(n, licenses[path.name]) for n, path in enumerate(paths)]
+
+
+def test_the_query_equals_a_dense_cosine_of_every_sentence_and_a_walk_up_the_folders(spark, medium_dir, tmp_path):
+    def terms(text):
+        return Counter(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", text.lower()))
+
+    templates = standard_templates(spark).collect()
+    n_using = Counter(term for term, _ in {(term, name) for name, text in templates for term in terms(text)})
+
+    def vector(text):
+        rarest = 1 + math.log(1 + len(TEMPLATES))
+        return {term: (1 + math.log(n)) * (rarest - math.log(1 + n_using[term])) for term, n in terms(text).items()}
+
+    known = [(name, vector(text), math.hypot(*vector(text).values())) for name, text in templates]
+
+    def stated(html):
+        matches = []
+        for own in filter(None, map(vector, re.split(r"<[^<>]*>|\n|(?<=[.!?])\s(?=\D)", html))):
+            shared, length = own.keys() & n_using.keys(), math.hypot(*own.values())
+            for name, template, norm in known:
+                products = [own[term] * template[term] / length for term in shared if term in template]
+                matches += [(name != RESERVED, sum(products), name)] * (len(products) > 1 and sum(products) >= 0.7 * norm)
+        return max(matches, default=[None])[-1]
+
+    pages = [(page["page_id"], page["url"], page["html"]) for page in stored(medium_dir, "pages")]
+    [(site, _)] = Counter(url.split("/")[2] for _, url, _ in pages).most_common(1)
+    pages += [(-1, f"http://{site}/license", MIT_FILE), (-2, f"http://{site}/en/license?x", "<p>CC BY-SA 3.0</p>")]
+    paths = {page_id: re.split("://|[?#]", url)[1] for page_id, url, _ in pages}
+    own = {page_id: stated(html) for page_id, _, html in pages}
+    folders = {paths[page_id].removesuffix("license"): own[page_id] for page_id in (-2, -1)}
+    expected = {
+        page_id: own[page_id] or next((name for folder, name in folders.items() if path.startswith(folder)), None)
+        for page_id, path in paths.items()
+    }
+    lake = write_lake(tmp_path, pages=small_frame(spark, pages, "page_id bigint, url string, html string"))
+    assert dict(rows_of(queries.page_licenses(spark, lake), "page_id", "license")) == expected
+    assert len(set(expected.values())) > 4

@@ -17,6 +17,7 @@ FIRST_COLUMNS = {
     queries.near_duplicates: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.chat_perspectives: "conv_id:bigint,part:bigint,perspective:string,text:string",
+    queries.page_licenses: "page_id:bigint,path:string,license:string,similarity:double,origin:string",
     queries.token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
     queries.benchmark_leaks: "doc_id:bigint,contaminated:boolean",
     queries.filter_interactions: "part:string,filter_order:string,step:int,kept:bigint,removed:bigint,redundant:bigint",
@@ -67,5 +68,7 @@ def test_a_query_has_its_columns_and_loses_no_document(spark, lake_and_size, que
     elif query is queries.filter_interactions:
         first_steps = result.where("filter_order = 'ABCDE' AND step = 1").collect()
         assert sum(row.kept + row.removed for row in first_steps) == n_documents
+    elif query is queries.page_licenses:
+        assert n_rows == spark.read.parquet(f"{folder}/pages.parquet").distinct().count()
     else:
         assert n_rows == n_documents
