@@ -1,7 +1,7 @@
 """The mix meets its targets, and its samples are the heads of Pareto rankings."""
 
 import re
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import numpy as np
 import pytest
@@ -90,3 +90,18 @@ def test_the_query_counts_words_meets_its_targets_and_shuffles_no_text(spark, me
     assert_meets_targets(rows)
     assert "hashpartitioning(text" not in plan_of(mix) and "SortMergeJoin" not in plan_of(mix)
     assert not re.search("Python|Arrow|Pandas", " ".join([*plans, plan_of(mix)]))
+
+
+def test_the_query_takes_just_the_documents_that_one_plain_ranking_per_source_takes(spark, medium_dir):
+    rows = in_order(queries.source_mix(spark, medium_dir).withColumn("hash", F.xxhash64("doc_id", F.lit(0))))
+    names = sorted({row["source"] for row in rows})
+    sizes = {name: sum(row["size"] for row in rows if row["source"] == name) for name in names}
+    for name, target in targets_by_resharing(sizes, dict(zip(names, cycle([5, 2, 1])))).items():
+        own = [row for row in rows if row["source"] == name]
+        size, hashed, copies = (np.array([row[column] for row in own]) for column in ("size", "hash", "copies"))
+        whole, fraction = divmod(target / sizes[name], 1)
+        preference, draw = size / (size + 100), ((hashed.view(np.uint64) >> 12) + 0.5) / 2**52
+        inclusion = fraction * (1 + (1 - fraction) * (preference - np.average(preference, weights=size)))
+        ranking = np.argsort(-inclusion / (1 - inclusion) * (1 - draw) / draw)
+        misses = [abs(taken - fraction * sizes[name]) for taken in accumulate(size[ranking], initial=0)]
+        assert copies.tolist() == (whole + np.isin(range(len(own)), ranking[: np.argmin(misses)])).tolist()
