@@ -131,10 +131,13 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = over_all_cores(lake["documents"].select("doc_id", "lang", "text"))
     labels = lake["labels"].where("quality = 1 OR toxic = 1").groupBy("doc_id")
     labels = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
-    measured = mark_copies(checkpointed(measure_texts(docs, "doc_id", "lang")))
-    labelled = attach(measured, checkpointed(labels), "doc_id")
     failures = {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()}
-    return audit_filters(labelled, failures, "lang", {"good": F.col("good"), "toxic": F.col("toxic")})
+    measured = measure_texts(docs, "doc_id", "lang").persist()
+    try:
+        labelled = attach(mark_copies(measured), checkpointed(labels), "doc_id")
+        return checkpointed(audit_filters(labelled, failures, "lang", {"good": F.col("good"), "toxic": F.col("toxic")}))
+    finally:
+        measured.unpersist()
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
