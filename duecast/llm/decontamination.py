@@ -332,8 +332,8 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged.
 
-    An item such as "yes" occurs in clean text too. Those whose normal form has fewer than `min_item_bytes` bytes drop no
-    row; they are counted in a warning, and `find_leaks` still shows where they occur.
+    An item such as "yes" occurs in clean text too. Those whose normal form has fewer than `min_item_bytes` bytes drop
+    no row; they are counted in a warning, and `find_leaks` still shows where they occur.
 
     A benchmark that is indexed at once costs one scan and no shuffle. Of a larger one's further scans, only the hashes
     of the leaking texts are kept, so the corpus is never copied.

@@ -69,9 +69,9 @@ def _key_terms(index: DataFrame, min_similarity: float) -> list[str]:
 def _within_reach(index: DataFrame, n_licenses: int, min_similarity: float) -> tuple[Test, Test]:
     """Two tests that never miss a cosine of `min_similarity`: a quick one for a whole text, and one for its passages.
 
-    The first seeks the `_key_terms`. For the second, the cosine is also at most the share of the passage's norm that lies
-    on the templates' terms. That share is greatest if those terms are all as rare as can be and equally frequent, and
-    each of the others occurs once. With too many terms to list, everything passes.
+    The first seeks the `_key_terms`. For the second, the cosine is also at most the share of the passage's norm that
+    lies on the templates' terms. That share is greatest if those terms are all as rare as can be and equally frequent,
+    and each of the others occurs once. With too many terms to list, everything passes.
     """
     listed = index.select("term").take(_MAX_LISTED_TERMS + 1)
     if len(listed) > _MAX_LISTED_TERMS:
@@ -182,10 +182,11 @@ def _nearest(passages: DataFrame, index: DataFrame, n_licenses: int) -> DataFram
     terms = attach(_term_frequencies(passages, "digest"), index, "term")
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), n_licenses))
     # A null posting pairs a term with itself, so that one aggregation gives the products and the passage's norm.
+    product = _steady_sum(F.expr("own * coalesce(posting.weight, own)"))
     products = (
         terms.select("digest", weight.alias("own"), F.explode_outer(F.array_append("postings", None)).alias("posting"))
         .groupBy("digest", "posting.template")
-        .agg(_steady_sum(F.expr("own * coalesce(posting.weight, own)")).alias("product"), F.expr("count(*) AS n_shared"))
+        .agg(product.alias("product"), F.count("*").alias("n_shared"))
     )
     claimed = products.join(passages.select("digest", _claims(F.col("text")).alias("claims")), "digest")
     allowed = _agrees(F.col("claims"), F.col("template.license")) & F.col("template").isNotNull()

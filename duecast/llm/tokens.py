@@ -38,7 +38,7 @@ _INDENT = re.compile(f"[{_WHITE}]*")
 # Splitting into pieces looks at no more than this many characters, as in "'ll".
 _CONTEXT = 4
 _STEM = 6
-# From so many combining marks in a row on, they are counted as a pile. Fewer than `_FUSIBLE` of a class join the letter.
+# More combining marks in a row than this are counted as a pile. Fewer than `_FUSIBLE` of a class fuse with the letter.
 _PILE = 16
 _FUSIBLE = 4
 # The marks of the lowest and of the highest combining class.
@@ -177,7 +177,7 @@ class _Pile:
                 rest[-2:] = [_Stretch(tuple(rest[-2:]), 2 * rest[-1].size)]
 
     def count(self, table: Table, piece: str, normal_head: str) -> int:
-        """The count of a table carried on over a piece that ends in the head's marks, with all others put among those."""
+        """The count of a table carried on over a piece that ends in the head's marks, with the others put in."""
         heads = defaultdict(str)
         for _, mark_class, symbols in (mark for character in normal_head for mark in self.marks[character]):
             heads[mark_class] += symbols

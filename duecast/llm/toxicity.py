@@ -96,7 +96,7 @@ class SeverityModel:
         return np.diff(sigmoid(self.thresholds - positions[:, None]), prepend=0, append=1)
 
     def worst_passages(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text, the highest expected severity of a passage, and where the first such passage starts and ends."""
+        """For each text, the highest expected severity of a passage, and the start and end of the first such one."""
         worst, spans = np.full(len(texts), -1.0), np.zeros((len(texts), 2), np.int64)
         passages = ((row, *span) for row, text in enumerate(texts) for span in _passage_spans(text))
         for batch in batched(passages, _PASSAGES_AT_ONCE):

@@ -127,16 +127,16 @@ def test_short_items_are_found_just_where_they_occur_exactly(spark):
     chance = random.Random(1)
     items = ["".join(chance.choices("abc", k=length)) for length in range(1, 25)]
     texts = [corrupted(item, edits, chance) + "".join(chance.choices("abc", k=9)) for item in items for edits in (0, 1)]
-    expected = [
-        (t, i, text.find(item), len(item)) for t, text in enumerate(texts) for i, item in enumerate(items) if item in text
-    ]
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(t, i, text.find(item), len(item)) for (t, text), (i, item) in pairs if item in text]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, *enumerate(items), (99, "?!")))
     assert rows_of(leaks, "doc_id", "item_id", "start", "item_chars") == expected
 
 
 def test_a_floor_spares_only_the_items_under_it_and_says_so(spark, caplog):
     question = "这个虚构的月亮在冬天的夜晚究竟是什么颜色呢？"
-    docs, items = documents(spark, [f"他问：{question}", "Yes, it is.", "No."]), benchmark(spark, (1, question), (2, "yes"))
+    docs = documents(spark, [f"他问：{question}", "Yes, it is.", "No."])
+    items = benchmark(spark, (1, question), (2, "yes"))
     assert rows_of(drop_leaks(docs, items), "doc_id") == [(2,)]
     assert rows_of(drop_leaks(docs, items, min_item_bytes=16), "doc_id") == [(1,), (2,)]
     assert "1 benchmark items have fewer than 16 bytes" in caplog.text

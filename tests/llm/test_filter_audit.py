@@ -95,8 +95,8 @@ def test_the_query_matches_sql_on_the_sample(spark, medium_dir):
 
 
 def test_the_query_matches_sql_on_the_edges_of_every_filter(spark, tmp_path):
-    distinct = [f"w{n}" for n in range(200)]
-    edges = [distinct, distinct[1:], distinct[:100] * 2, distinct[:100] * 2 + ["w0"], distinct + ["$"], words(1, 50_000)]
+    distinct, doubled = ([f"w{n % kinds}" for n in range(200)] for kinds in (200, 100))
+    edges = [distinct, distinct[1:], doubled, doubled + ["w0"], distinct + ["$"], words(1, 50_000)]
     texts = [None, "", "AAA" + "🙂" * 97, "AAA" + "🙂" * 96, *map(" ".join, edges), *[prose(2, 300)] * 30]
     docs = [(n, text, [None, "", "aa", "bb"][n % 4]) for n, text in enumerate(texts * 2)]
     labels = [(n, [None, 0, 1][n % 3], n % 2) for n in range(0, 200, 5)] * 2 + [(5, 0, 0), (None, 1, 1)]

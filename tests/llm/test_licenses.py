@@ -175,7 +175,8 @@ def test_the_query_equals_a_dense_cosine_of_every_sentence_and_a_walk_up_the_fol
             shared, length = own.keys() & n_using.keys(), math.hypot(*own.values())
             for name, template, norm in known:
                 products = [own[term] * template[term] / length for term in shared if term in template]
-                matches += [(name != RESERVED, sum(products), name)] * (len(products) > 1 and sum(products) >= 0.7 * norm)
+                if len(products) > 1 and sum(products) >= 0.7 * norm:
+                    matches.append((name != RESERVED, sum(products), name))
         return max(matches, default=[None])[-1]
 
     pages = [(page["page_id"], page["url"], page["html"]) for page in stored(medium_dir, "pages")]

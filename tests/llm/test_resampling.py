@@ -23,6 +23,7 @@ from tests.helpers import plan_of, rows_of, settings
 from tests.llm.samples import AS_IF_LARGE, documents, in_order, prose, stored, write_lake
 
 CRC = Crc32()
+TEXTS = st.lists(st.text("aZ09 _-\0\n`{@É中🙂", max_size=90), max_size=6)
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -66,7 +67,7 @@ def scanned(texts: list[str], longest: int) -> list[list[int]]:
 
 
 @examples(deadline=None, max_examples=150)
-@given(st.lists(st.text("aZ09 _-\0\n`{@É中🙂", max_size=90), max_size=6), st.integers(1, 4), st.sampled_from([3, 64, 200]))
+@given(TEXTS, st.integers(1, 4), st.sampled_from([3, 64, 200]))
 def test_two_prefixes_give_the_checksum_of_every_run_of_words_across_slices(texts, longest, slice_bytes):
     with patch.object(checksums, "CHUNK_BYTES", slice_bytes):
         assert scanned(texts, longest) == [sorted(plain_checksums(text, longest)) for text in texts]
@@ -124,5 +125,5 @@ def test_weighing_takes_other_features_replaces_clashing_columns_and_does_not_sh
     buckets = [crc % 5 for crc in plain_checksums("a b c", 3)]
     assert bucket_counts(docs, features).tolist() == np.bincount(buckets, minlength=5).tolist()
     weighed = weigh(docs, Importance(features, -np.arange(5)))
-    assert rows_of(weighed, "doc_id", "n_words", "n_features", "weight") == [(0, 3, 6, -sum(buckets) // 6), (1, 0, 0, 0)]
+    assert rows_of(weighed, "n_words", "n_features", "weight") == [(0, 0, 0), (3, 6, -sum(buckets) // 6)]
     assert "Exchange" not in plan_of(weighed)

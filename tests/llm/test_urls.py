@@ -20,7 +20,7 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def pagerank(hosts: list, links: set, seeds: set, damping: float, rounds: int | None = None) -> dict:
-    """Personalised PageRank times the number of seeds, from the dense matrix: exact, or over walks of bounded length."""
+    """Personalised PageRank times the number of seeds, from the dense matrix: exact, or over bounded walks."""
     moves = np.array([[(source, target) in links and source != target for source in hosts] for target in hosts], float)
     start = np.array([host in seeds for host in hosts]) / max(len(seeds), 1)
     dead_ends, moves = ~moves.any(axis=0), moves / np.maximum(moves.sum(axis=0), 1)
@@ -102,7 +102,8 @@ def test_hosts_that_feed_a_blocked_one_go_unless_they_are_trusted_more(spark):
         seeds = {"trusted": host_table(spark, "Library.test"), "blocked": host_table(spark, "scam.test", "")}
         reputations = host_reputations(pages, **seeds)
         judged = judge_urls(pages, [], reputations)
-    assert rows_of(judged.where(F.col("verdict") == BLOCK), "host") == [("farm.test",), ("feeder.test",), ("scam.test",)]
+    blocked = judged.where(F.col("verdict") == BLOCK)
+    assert rows_of(blocked, "host") == [("farm.test",), ("feeder.test",), ("scam.test",)]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join([*plans, plan_of(judged)]))
 
     kept = keep_allowed(pages, [Rule(ALLOW, "farm.test")], reputations, Thresholds(trust=0.001))
@@ -113,7 +114,8 @@ def test_hosts_that_feed_a_blocked_one_go_unless_they_are_trusted_more(spark):
 def test_a_block_wins_between_rules_of_one_length_and_bad_rules_are_refused(spark):
     pages = small_frame(spark, [(1, "http://a.b.test/xy", None), (2, "http://b.test/xy", None)], PAGES)
     unknown = small_frame(spark, [], "host string, trust double, distrust double")
-    judged = in_order(judge_urls(pages, [Rule(ALLOW, "B.test", "/xy"), Rule(BLOCK, "a.b.test", "/")], unknown), "page_id")
+    rules = [Rule(ALLOW, "B.test", "/xy"), Rule(BLOCK, "a.b.test", "/")]
+    judged = in_order(judge_urls(pages, rules, unknown), "page_id")
     assert [(row["rule"], row["verdict"]) for row in judged] == [("a.b.test/", BLOCK), ("b.test/xy", ALLOW)]
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, [Rule("deny", "test")], unknown)
@@ -127,8 +129,9 @@ def test_the_query_matches_the_plain_version_on_the_sample(spark, medium_dir):
 def test_the_query_matches_the_plain_version_on_odd_urls_and_a_linked_web(spark, tmp_path):
     urls = [
         None, "", "example.org/es/", "://", "http://org", "http://org/", "http://xorg/", "HTTP://ÄB.Example.ORG/es/1",
-        "http://example.org/ES/", "http://notexample.org/es/", "http://example.org/en/10?x#y", "http://example.org/en/2",
-        "http://a.com?/de/", "http://a.com#/de/", "http://u@a.com:80/de/", "x://a.net/://b.com/de/", "a://b\n.com/fr/\n",
+        "http://example.org/ES/", "http://notexample.org/es/", "http://example.org/en/10?x#y",
+        "http://example.org/en/2", "a://b\n.com/fr/\n",
+        "http://a.com?/de/", "http://a.com#/de/", "http://u@a.com:80/de/", "x://a.net/://b.com/de/",
     ]
     chance, hosts = random.Random(2), [f"s{n}.{['com', 'net', 'org', 'net'][n % 4]}" for n in range(60)]
     urls += [f"http://{host}/{chance.choice(['de', 'de', 'fr', 'en'])}/" for host in hosts * 2 + hosts[1:2] * 70]
