@@ -1,8 +1,8 @@
 """A loan's features as separately stored parts that lie side by side, and are put together without a shuffle.
 
-Each part comes from one feed and can be rebuilt alone when that feed changes. All are catalog tables in the same buckets
-of `loan_id`, sorted by loan and day. Only the history has a row for every overdue day. The other parts have one where
-something happened, and an as-of join carries it forward.
+Each part comes from one feed and can be rebuilt alone when that feed changes. All are catalog tables in the same
+buckets of `loan_id`, sorted by loan and day. Only the history has a row for every overdue day. The other parts have one
+where something happened, and an as-of join carries it forward.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +22,6 @@ from duecast.functions.dates import day_of, in_window
 from duecast.operators.joins import join_as_of
 from duecast.operators.outcomes import successful_repayments
 from duecast.session import together
-from duecast.settings import LOAN_DAY
 from duecast.sources.catalog import Buckets, Catalog, NamedTable
 from duecast.sources.lake import Lake
 

@@ -26,7 +26,7 @@ _DAILY = (
 
 
 def summed_steps(steps: DataFrame) -> DataFrame:
-    """One row per credit and day, from any number of them: the cents `extended`, if that was the day, and `recovered`."""
+    """One row per credit and day, from any number: the cents `extended`, if that was the day, and `recovered`."""
     by_day = steps.groupBy("user_id", "credit_id", "as_of")
     return by_day.agg(F.max("extended").alias("extended"), F.sum("recovered").alias("recovered"))
 

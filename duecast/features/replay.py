@@ -1,9 +1,9 @@
 """Features as they would have been on the day: from only the rows that had been loaded when a loan-day first arrived.
 
-A *case* is a loan-day that was overdue when it was first loaded, at `known_at`. Rebuilding the loan for every case would
-be quadratic in its life. But a row that arrives in order changes nothing for earlier cases, so cases share one *edition*
-of the loan's history until a late or corrected row revises a day that one of them has used. Each edition goes through
-the usual panel and feature definitions, as if it were a loan of its own.
+A *case* is a loan-day that was overdue when it was first loaded, at `known_at`. Rebuilding the loan for every case
+would be quadratic in its life. But a row that arrives in order changes nothing for earlier cases, so cases share one
+*edition* of the loan's history until a late or corrected row revises a day that one of them has used. Each edition goes
+through the usual panel and feature definitions, as if it were a loan of its own.
 """
 
 from collections.abc import Sequence
@@ -80,7 +80,7 @@ def _versions(loan_days: DataFrame) -> DataFrame:
 def editions(loan_days: DataFrame) -> DataFrame:
     """The versions of loan-days, each with the `editions` that hold it and that a case needs, or hindsight does.
 
-    A row that `is_case` has the case's `known_at`, its own `edition`, and the loan's `last_edition`, which has all rows.
+    A row that `is_case` has the case's `known_at`, its own `edition`, and the loan's `last_edition`, with all rows.
     """
     loan, versions = Window.partitionBy("loan_id"), Window.partitionBy(*LOAN_DAY).orderBy("tick")
     earlier, so_far = (loan.orderBy("tick").rangeBetween(Window.unboundedPreceding, end) for end in (-1, 0))

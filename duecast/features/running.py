@@ -1,7 +1,7 @@
 """Continuing a feature family from stored aggregates instead of from its first event.
 
-Every history feature is made of running sums, minima and maxima. Their values on some day, kept in one *opening* row per
-owner, can therefore stand in for all days up to it, for any day whose trailing windows don't reach back that far.
+Every history feature is made of running sums, minima and maxima. Their values on some day, kept in one *opening* row
+per owner, can therefore stand in for all days up to it, for any day whose trailing windows don't reach back that far.
 """
 
 import re

@@ -149,8 +149,8 @@ def build_snapshot(
     A source table is read only if one of the columns needs it. Borrower features are computed once per
     borrower and day, and are null for a loan that `loans` lacks. Sums of money are given as doubles.
 
-    With stored `loan_parts` or `summaries`, the loans' or the borrowers' raw tables aren't read at all. The result reads
-    working copies in a new `folder`, which its caller may remove once it is written.
+    With stored `loan_parts` or `summaries`, the loans' or the borrowers' raw tables aren't read at all. The result
+    reads working copies in a new `folder`, which its caller may remove once it is written.
     """
     folder = folder or new_folder(lake.spark, "snapshot")
     loans = loan_parts.assemble(start, end) if loan_parts else _loan_part(lake, columns, start, end)

@@ -61,7 +61,8 @@ class BorrowerSummaries:
     def refresh(self, lake: Lake, loaded_before: datetime | None = None) -> None:
         """Take in the rows loaded since the last refresh, and before a time if one is given.
 
-        A load counts only once it is noted, which happens last, so a stopped refresh is simply run again.
+        A load counts only once it is noted, which happens last, so a stopped refresh is simply run again. While a feed
+        is still writing rows of one `loaded_at`, pass that time, since rows that share it are taken in only once.
         """
         n_loads, taken = self._progress()
         new = {feed: self._new_rows(lake[feed], taken.get(feed), loaded_before) for feed in FEEDS}
@@ -84,7 +85,7 @@ class BorrowerSummaries:
         together(self.warehouse.spark, *[partial(self._fold, timeline, first_day) for timeline in TIMELINES])
 
     def features(self, days: DataFrame, names: Sequence[str] = ALL_BORROWER_FEATURES) -> DataFrame:
-        """Any message or ledger features for each distinct borrower and day, as a build from all raw rows gives them."""
+        """Any message or ledger features for each distinct borrower and day, as if built from all raw rows."""
         first_day, parts = days.agg(F.min(BORROWER.day)).first()[0] or date.max, []
         for timeline, family in TIMELINES.items():
             if (wanted := family.only(names)).features:
@@ -107,7 +108,8 @@ class BorrowerSummaries:
     def _take_in_entries(self, entries: DataFrame) -> None:
         customer = ["user_id", "new_customer_id"]
         known, arrived = self._record("customers", ledger.first_appearances(entries), customer)
-        old, new = (rows.groupBy(*customer).agg(F.min("as_of").alias("as_of")) for rows in (known, known.union(arrived)))
+        first_day = F.min("as_of").alias("as_of")
+        old, new = (rows.groupBy(*customer).agg(first_day) for rows in (known, known.union(arrived)))
         self._write("entries", _daily(entries.unionByName(new, allowMissingColumns=True), TIMELINES["entries"], old))
 
     def _take_in_settlements(self, entries: DataFrame) -> None:
@@ -134,7 +136,8 @@ class BorrowerSummaries:
         openings = self._openings(timeline).read()
         disturbed = checkpointed(old.where(F.col("load_no") > folded_loads).select("user_id").distinct())
         if not disturbed.isEmpty():
-            rows, openings = rows.unionByName(narrowed(old, disturbed)), openings.join(disturbed, "user_id", "left_anti")
+            rows = rows.unionByName(narrowed(old, disturbed))
+            openings = openings.join(disturbed, "user_id", "left_anti")
         return rows.unionByName(openings, allowMissingColumns=True), running.resumed(family)
 
     def _fold(self, timeline: str, first_day: date) -> None:
@@ -175,5 +178,5 @@ class BorrowerSummaries:
         spark, folder, (n_loads, _) = self.warehouse.spark, self.warehouse.folder(self.name, log), self._progress()
         if not n_loads:
             raise FileNotFoundError(f"{self.name} has never been refreshed in {self.warehouse.root}")
-        schema = StructType.fromJson(json.loads(files.read_note(spark, f"{folder}/_schema.json"))).add("load_no", "integer")
-        return spark.read.schema(schema).parquet(folder).where(F.col("load_no") <= n_loads)
+        schema = StructType.fromJson(json.loads(files.read_note(spark, f"{folder}/_schema.json")))
+        return spark.read.schema(schema.add("load_no", "integer")).parquet(folder).where(F.col("load_no") <= n_loads)

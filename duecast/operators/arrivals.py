@@ -1,8 +1,8 @@
 """Counting the events of a span of days that had been loaded by a given time, for many questions at once.
 
 Two orders matter here, when events happened and when they arrived, so no single running total gives the answer, and
-pairing questions with events would be quadratic for a busy owner. Instead, days are grouped into aligned blocks of 1, 2,
-4, ... days. Any span is made of at most two blocks of each size, and within a block only arrival matters, which one
+pairing questions with events would be quadratic for a busy owner. Instead, days are grouped into aligned blocks of 1,
+2, 4, ... days. Any span is made of at most two blocks of each size, and within a block only arrival matters, which one
 running total handles.
 """
 

@@ -81,8 +81,8 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def may_be_among(keys: DataFrame) -> Column:
     """A filter that all values of the one stored, whole-number column of `keys` pass, and that reaches a scan.
 
-    Put before a join, it lets Parquet skip the other parts of files that are sorted by the key. It lists a few keys, and
-    gives just the range of many.
+    Put before a join, it lets Parquet skip the other parts of files that are sorted by the key. It lists a few keys,
+    and gives just the range of many.
     """
     (key,) = keys.columns
     listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]

@@ -254,5 +254,6 @@ SELECT column_name, count(*) AS n_pairs, (SELECT count(*) FROM snapshot) - count
        count(*) FILTER (in_upstream AND in_built AND NOT agrees) AS n_differ,
        count(*) FILTER (in_built > in_upstream) AS n_missing_upstream,
        count(*) FILTER (in_upstream > in_built) AS n_missing_built,
-       count(*) FILTER (NOT in_upstream AND NOT in_built) AS n_missing_both, avg(gap) FILTER (NOT agrees) AS mean_abs_gap
+       count(*) FILTER (NOT in_upstream AND NOT in_built) AS n_missing_both,
+       avg(gap) FILTER (NOT agrees) AS mean_abs_gap
 FROM compared GROUP BY column_name"""

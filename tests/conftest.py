@@ -13,13 +13,16 @@ from duecast.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.helpers import settings
 
+# The tests compile thousands of generated classes, which would fill the usual room for compiled code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     options = {
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.checkpoint.dir": str(folder / "scratch"),
     }

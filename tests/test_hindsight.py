@@ -67,7 +67,8 @@ def test_future_data_and_features_that_cannot_be_replayed_are_refused(lake, feat
 
 
 def test_two_snapshots_are_compared_as_numbers_or_as_text(spark):
-    built = [(1, day(1), 7, 100.0, "A", day(1)), (2, day(1), None, math.inf, "--", None), (3, day(1), 7, 1.0, "A", None)]
+    built = [(1, day(1), 7, 100.0, "A", day(1)), (2, day(1), None, math.inf, "--", None)]
+    built += [(3, day(1), 7, 1.0, "A", None)]
     upstream = [
         *[(1, at(1, 10), 7, " 100.00005 ", "A", "2023-06-01")] * 300,
         (1, at(1), 8, "103", "a", "2023-6-1"),

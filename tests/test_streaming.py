@@ -105,7 +105,8 @@ def test_a_small_batch_reads_only_a_few_pages_of_the_loan_states_and_their_days(
     def rows_scanned(stored, loans):
         found = stored.read().where(may_be_among(loans))
         assert {row.loan_id for row in found.collect()} == {7, 190_000}
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     job = LoanState(warehouse)
     columns = "DATE '2023-06-01' AS full_date", "1 AS dpd", "decimal(5) AS paid_amount", "localtimestamp() AS loaded_at"

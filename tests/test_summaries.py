@@ -62,8 +62,9 @@ def test_a_late_credit_repairs_its_merchant_and_folded_months_are_otherwise_not_
         return known | {"entry_at": at(dated), "loaded_at": at(loaded), **more}
 
     # The debit arrives first. Its credit comes later, dated before it and before the openings.
-    entries = [entry(1, 1, "debit", -450, 1, credit_entry_id=3), entry(2, 2, "credit", -500, 1), entry(3, 1, "credit", -480, 3)]
-    books = lake_with(lake, tmp_path / "books", ledger_entries=table(spark, "ledger_entries", *entries, entries[2]))
+    entries = [entry(1, 1, "debit", -450, 1, credit_entry_id=3), entry(2, 2, "credit", -500, 1)]
+    entries += [entry(3, 1, "credit", -480, 3)] * 2
+    books = lake_with(lake, tmp_path / "books", ledger_entries=table(spark, "ledger_entries", *entries))
     summaries, names = BorrowerSummaries(warehouse), ["total_customers", "active_days", "full_settled_trxns"]
     days = small_frame(spark, [(1, day(5)), (2, day(5))], "user_id bigint, as_of date")
 
