@@ -41,13 +41,13 @@ def count_arrived(questions: DataFrame, events: DataFrame, owner: str, keys: Seq
     n_levels = (1 + ((final - origin).days if longest is None else longest)).bit_length()
 
     # No question tells the days up to the origin apart, so they are all day 0. Only an open span asks for it.
-    number = F.greatest(F.datediff("day", F.lit(origin)), F.lit(0))
-    blocks = [F.struct(F.lit(n).alias("level"), F.shiftright(number, n).alias("block")) for n in range(n_levels)]
+    number = F.greatest(F.datediff("day", F.lit(origin)), F.lit(0)).alias("number")
+    blocks = [F.struct(F.lit(n).alias("level"), F.shiftright("number", n).alias("block")) for n in range(n_levels)]
     arrivals = (
         events.where((F.col("day") <= final) & (F.lit(longest is None) | (F.col("day") > origin)))
-        .select(owner, F.col("loaded_at").alias("moment"), F.inline(F.array(*blocks)))
-        .groupBy(owner, "level", "block", "moment")
+        .groupBy(owner, number, F.col("loaded_at").alias("moment"))
         .agg(F.count("*").alias("n"))
+        .select(owner, "moment", "n", F.inline(F.array(*blocks)))
     )
     days = {"since": F.datediff("first_day", F.lit(origin)), "until": F.datediff("last_day", F.lit(origin)) + 1}
     asked = questions.withColumns(days).fillna({"since": 0})
