@@ -37,12 +37,14 @@ def labelled_sample(
     """
     whole, max_lines = F.col(text).cast("string"), max_lines or max_bytes + max_rows
     n_chars, n_lines = max(int(max_bytes * TEXT_SHARE), PAGE_CHARS), max(int(max_lines * TEXT_SHARE), PAGE_LINES)
-    excerpt = F.substring_index(F.substring(whole, 1, n_chars), "\n", n_lines)
-    texts = docs.select(F.col(key).alias("key"), F.xxhash64(whole).alias("digest"), excerpt.alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(whole).alias("digest"), whole.alias("text"))
+    # Upper bounds on what a text's beginning spends. Only the chosen texts are really cut.
+    size = F.least(F.octet_length("text"), F.lit(4 * n_chars))
+    lines = F.least(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1, F.lit(n_lines))
     known = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label")).where("label >= 0")
     candidates = checkpointed(
-        texts.selectExpr("key", "digest", "octet_length(text) AS size", r"regexp_count(text, '\n') + 1 AS lines")
-        .where("size > 0")
+        texts.where("text != ''")
+        .select("key", "digest", size.alias("size"), lines.alias("lines"))
         .distinct()
         .join(known.groupBy("key").agg(F.max("label").alias("label")), "key")
         .groupBy("digest")
@@ -63,7 +65,8 @@ def labelled_sample(
     )
     if _n_labels(chosen) < 2 <= _n_labels(candidates):
         raise ValueError(f"The sample's budgets are too small to hold two values of {label}")
-    return checkpointed(texts.join(F.broadcast(chosen), "digest").select("digest", "text", "label").distinct())
+    beginning = F.substring_index(F.substring("text", 1, n_chars), "\n", n_lines).alias("text")
+    return checkpointed(texts.join(F.broadcast(chosen), "digest").select("digest", beginning, "label").distinct())
 
 
 def _n_labels(rows: DataFrame) -> int:
