@@ -20,6 +20,7 @@ from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
+from duecast.models.classes import chance_of_one
 from duecast.operators.cleaning import cleaned_inputs
 from duecast.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
 from duecast.settings import LABEL, SCORE
@@ -59,7 +60,7 @@ def saved_probability(spark: SparkSession, path: str, inputs: Mapping[str, Colum
             classifier = pickle.load(file)
 
         def predict(*columns: np.ndarray) -> np.ndarray:
-            return np.asarray(classifier.predict_proba(pd.DataFrame(dict(zip(names, columns)))), np.float64)[:, 1]
+            return chance_of_one(classifier, pd.DataFrame(dict(zip(names, columns))))
 
         # Spark hands over one array for each parameter that it sees.
         parameters = [inspect.Parameter(f"input_{n}", inspect.Parameter.POSITIONAL_ONLY) for n in range(len(names))]

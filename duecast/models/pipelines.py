@@ -1,18 +1,21 @@
 """Spark ML pipelines as models: saved whole, scored in the JVM, and able to split a category by sets of its levels."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import RFormulaModel, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import category_sql, is_labelled
 from duecast.functions.numbers import any_number_sql
 from duecast.functions.sql import named, quoted, sum_sql
+from duecast.models.classes import place_of_one
 from duecast.models.training import DEFAULT_BOOSTING, Boosting, dealt_examples, refuse_leaks, stored_examples
 from duecast.models.versions import StoredModel
 from duecast.operators.cleaning import cleaned_inputs, require_columns
@@ -32,20 +35,26 @@ SEEN_SCHEMA = "feature string, level string"
 MAX_LEVELS = 1000
 
 
-def _stages(pipeline: PipelineModel) -> list[Transformer]:
-    """A pipeline's stages, with those of pipelines inside it in their place."""
-    nested = (_stages(stage) if isinstance(stage, PipelineModel) else [stage] for stage in pipeline.stages)
-    return [stage for stages in nested for stage in stages]
+def _stages(model: Transformer) -> list[Transformer]:
+    """A pipeline's stages, with those of pipelines inside it in their place. A parameter search is its winner."""
+    if isinstance(model, (CrossValidatorModel, TrainValidationSplitModel)):
+        return _stages(model.bestModel)
+    if isinstance(model, PipelineModel):
+        return [inner for stage in model.stages for inner in _stages(stage)]
+    return [model]
 
 
-def _indexed_levels(pipeline: PipelineModel) -> list[tuple[str, str]]:
-    """Each column that one of a pipeline's indexers reads, with each level that it knows there."""
-    levels = set()
-    for stage in _stages(pipeline):
-        if isinstance(stage, StringIndexerModel):
-            columns = stage.getInputCols() if stage.isSet("inputCols") else [stage.getInputCol()]
-            levels |= {(column, level) for column, known in zip(columns, stage.labelsArray) for level in known}
-    return sorted(levels)
+def _indexed(model: Transformer) -> Iterator[tuple[str, str, Sequence[str]]]:
+    """Each column that one of a pipeline's indexers reads, the column of its codes, and its levels in their order."""
+    for stage in _stages(model):
+        if isinstance(stage, StringIndexerModel) and stage.isSet("inputCols"):
+            yield from zip(stage.getInputCols(), stage.getOutputCols(), stage.labelsArray)
+        elif isinstance(stage, StringIndexerModel):
+            yield stage.getInputCol(), stage.getOutputCol(), stage.labelsArray[0]
+
+
+def _drops_rows(stage: Transformer) -> bool:
+    return stage.hasParam("handleInvalid") and stage.getOrDefault("handleInvalid") == "skip"
 
 
 def _preparation(inputs: Sequence[str], levels: dict[str, list[str]]) -> list[Transformer]:
@@ -68,12 +77,15 @@ class SparkPipeline(StoredModel):
 
     Inputs that the manifest gives a type are cleaned as for every model, and the others reach the pipeline raw.
     `seen_levels` has every level of the training rows. Without it, those that the pipeline's indexers know count.
+
+    The pipeline may be, or hold, the outcome of a parameter search, and may index its label in any order. One with a
+    stage that skips invalid rows is refused, since those loans would be missing from the results.
     """
 
     kind = "pipeline"
 
     manifest: Manifest
-    pipeline: PipelineModel
+    pipeline: PipelineModel | CrossValidatorModel | TrainValidationSplitModel
     label: str = LABEL
     seen_levels: DataFrame | None = None
 
@@ -81,6 +93,8 @@ class SparkPipeline(StoredModel):
         object.__setattr__(self, "manifest", self.manifest.ignoring_case())
         if not any(stage.hasParam("probabilityCol") for stage in _stages(self.pipeline)):
             raise ValueError("The pipeline has no stage that gives class probabilities")
+        if skipping := [stage.uid for stage in self._scoring.stages if _drops_rows(stage)]:
+            raise ValueError(f"{skipping} would leave rows unscored. Set handleInvalid to 'keep' or 'error'")
 
     @classmethod
     def train(
@@ -125,7 +139,8 @@ class SparkPipeline(StoredModel):
         """The model in a folder's two CSV manifests and the pipeline that Spark ML saved beside them."""
         has_levels = files.exists(spark, f"{place}/levels")
         seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{place}/levels") if has_levels else None
-        return cls(load_manifest(spark, place), PipelineModel.load(f"{place}/{PIPELINE_FOLDER}"), label, seen)
+        pipeline = DefaultParamsReader.loadParamsInstance(f"{place}/{PIPELINE_FOLDER}", spark)
+        return cls(load_manifest(spark, place), pipeline, label, seen)
 
     def write(self, spark: SparkSession, place: str) -> None:
         """Write the manifests, the pipeline in Spark ML's own format, and the levels."""
@@ -139,6 +154,27 @@ class SparkPipeline(StoredModel):
         """The last stage that gives class probabilities."""
         return [stage for stage in _stages(self.pipeline) if stage.hasParam("probabilityCol")][-1]
 
+    @property
+    def _learnt_from(self) -> str:
+        """The column in which the classifier was given the label."""
+        return self.classifier.getOrDefault("labelCol") if self.classifier.hasParam("labelCol") else self.label
+
+    @property
+    def _scoring(self) -> PipelineModel:
+        """The pipeline without a stage that only indexes the label, which rows to be scored don't have."""
+        stages, label = _stages(self.pipeline), self._learnt_from
+        return PipelineModel([stage for stage in stages if [codes for _, codes, _ in _indexed(stage)] != [label]])
+
+    def _classes(self, inputs: DataFrame) -> Sequence:
+        """The labels that the probabilities stand for, in order. Indexers put the most frequent first by default."""
+        for stage in _stages(self.pipeline):
+            if isinstance(stage, RFormulaModel) and stage.getLabelCol() == self._learnt_from:
+                # A formula's own indexer shows only in the metadata of the label that it makes.
+                labelled = inputs.withColumn(stage.getFormula().partition("~")[0].strip(), F.lit(1))
+                metadata = self.pipeline.transform(labelled).schema[self._learnt_from].metadata
+                return metadata.get("ml_attr", {}).get("vals", (0, 1))
+        return {codes: levels for _, codes, levels in _indexed(self.pipeline)}.get(self._learnt_from, (0, 1))
+
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add each row's chance of label 1, with neither Python nor a shuffle.
 
@@ -150,17 +186,19 @@ class SparkPipeline(StoredModel):
             for name, cleaned in cleaned_inputs(rows, self.manifest).items()
         ]
         passengers = named({new: quoted(old) for new, old in hidden.items()})
-        scored = self.pipeline.transform(rows.select(*inputs, *passengers))
+        scored = self._scoring.transform(rows.select(*inputs, *passengers))
         if not hidden.keys() <= set(scored.columns):
             raise ValueError("The pipeline must pass on the columns that it doesn't use")
-        chance = vector_to_array(F.col(self.classifier.getOrDefault("probabilityCol")))[1]
+        chances = vector_to_array(F.col(self.classifier.getOrDefault("probabilityCol")))
+        chance = chances[place_of_one(self._classes(rows.select(*inputs)))]
         return scored.select(*named({old: new for new, old in hidden.items() if old != column}), chance.alias(column))
 
     def with_unseen(self, rows: DataFrame, column: str = "n_unseen") -> DataFrame:
         """Add the number of a row's cleaned categories that no training row had."""
         categories, seen = self.manifest.having_role(CATEGORICAL, self.manifest.inputs), self.seen_levels
         if seen is None:
-            seen = small_frame(rows.sparkSession, _indexed_levels(self.pipeline), SEEN_SCHEMA)
+            known = {(name, level) for name, _, levels in _indexed(self.pipeline) for level in levels}
+            seen = small_frame(rows.sparkSession, sorted(known), SEEN_SCHEMA)
         names = [name.lower() for name in categories]
         seen = seen.selectExpr("lower(feature) AS feature", "level", "0 AS unseen")
         marked = with_level_values(rows, seen, "unseen", dict.fromkeys(names, 1))

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecast.models.classes import chance_of_one
 from duecast.models.external import CLASSIFIER_FILE, saved_probability
 from duecast.operators.cleaning import cleaned_inputs, input_vector
 from duecast.operators.joins import broadcast_limit
@@ -33,7 +34,7 @@ class Model(Protocol):
 
 
 class Classifier(Protocol):
-    """Any picklable model in the scikit-learn style."""
+    """Any picklable model in the scikit-learn style. Unless it lists its `classes_`, they are taken to be 0 and 1."""
 
     def predict_proba(self, inputs: pd.DataFrame) -> np.ndarray:
         """One row of class probabilities per input row."""
@@ -77,6 +78,6 @@ class SuppliedModel:
         @F.arrow_udf("double")
         def probability(*columns: pa.Array) -> pa.Array:
             batch = pa.table(list(columns), names=names).to_pandas()
-            return pa.array(np.asarray(classifier.predict_proba(batch), dtype=np.float64)[:, 1])
+            return pa.array(chance_of_one(classifier, batch))
 
         return rows.withColumn(column, probability(*inputs.values()))

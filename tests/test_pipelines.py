@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Imputer, RFormula, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import functions as F
 
 from duecast.jobs import scoring, training
@@ -89,6 +91,50 @@ def test_a_pipeline_trained_elsewhere_is_flagged_reported_and_published(lake, wa
     assert set(rows_of(model.with_unseen(rows.where("city >= 'M'")), "n_unseen")) == {(1,)}
 
 
+@pytest.fixture
+def mostly_cured(spark):
+    """The loans under 7 days past due cure. They are the most, so an indexer gives label 1 the code 0."""
+    return spark.range(200, numPartitions=1).selectExpr("double(id % 10) AS dpd", "string(int(id % 10 < 7)) AS cured")
+
+
+def reloaded(spark, fitted, location):
+    fitted.save(f"{location}/pipeline")
+    save_manifest(spark, Manifest(("dpd",)), str(location))
+    return load_model(spark, str(location))
+
+
+@pytest.mark.parametrize("indexer", ["stage", "formula", "none"])
+def test_the_score_is_the_chance_of_label_one_however_the_label_was_indexed(spark, mostly_cured, tmp_path, indexer):
+    stages = [RFormula(formula="cured ~ dpd")]
+    if indexer == "stage":
+        indexing = StringIndexer(inputCol="cured", outputCol="label", handleInvalid="skip")
+        stages = [indexing, VectorAssembler(inputCols=["dpd"], outputCol="features")]
+    rows = mostly_cured.withColumn("cured", F.col("cured").cast("int")) if indexer == "none" else mostly_cured
+    model = reloaded(spark, Pipeline(stages=[*stages, LogisticRegression(maxIter=10)]).fit(rows), tmp_path)
+    scores = rows_of(model.score(rows.select("dpd").distinct()))
+    assert [score > 0.5 for _, score in scores] == [True] * 7 + [False] * 3
+
+
+def test_a_saved_parameter_search_scores_with_its_winner(spark, mostly_cured, tmp_path):
+    rows, regression = mostly_cured.selectExpr("dpd", "int(cured) AS label"), LogisticRegression(elasticNetParam=1)
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=[VectorAssembler(inputCols=["dpd"], outputCol="features"), regression]),
+        estimatorParamMaps=[{regression.regParam: penalty, regression.maxIter: 3} for penalty in (100.0, 0.01)],
+        evaluator=BinaryClassificationEvaluator(),
+        seed=1,
+    ).fit(rows)
+    scored = reloaded(spark, search, tmp_path).score(rows.select("dpd"))
+    assert_same_rows(scored, search.transform(rows).select("dpd", vector_to_array("probability")[1].alias(SCORE)))
+    assert len(set(rows_of(scored, SCORE))) == 10
+
+
+def test_a_pipeline_that_would_skip_rows_is_refused_when_it_is_loaded(spark, mostly_cured, tmp_path):
+    assembler = VectorAssembler(inputCols=["dpd"], outputCol="features", handleInvalid="skip")
+    rows = mostly_cured.selectExpr("dpd", "int(cured) AS label")
+    with pytest.raises(ValueError, match="would leave rows unscored"):
+        reloaded(spark, Pipeline(stages=[assembler, LogisticRegression(maxIter=1)]).fit(rows), tmp_path)
+
+
 def test_leaks_and_pipelines_without_probabilities_are_refused(towns):
     with pytest.raises(ValueError, match="cannot be model inputs"):
         SparkPipeline.train(towns, Manifest(), ["roll_flag"], "label")

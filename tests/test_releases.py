@@ -12,12 +12,14 @@ from pyspark import TaskContext
 
 from duecast.jobs import master, scoring
 from duecast.models import external
+from duecast.models.classes import place_of_one
 from duecast.models.components import ReducedModel
 from duecast.models.external import CLASSIFIER_FILE, save_classifier
 from duecast.models.loading import load_model
 from duecast.models.mixed import MixedModel
 from duecast.models.pipelines import SparkPipeline
 from duecast.models.releases import Releases, live_model
+from duecast.models.scoring import SuppliedModel
 from duecast.models.training import Boosting
 from duecast.models.trees import TreeModel
 from duecast.models.versions import describe, live_version
@@ -49,6 +51,23 @@ def test_a_saved_classifier_scores_like_the_supplied_one_without_being_read_here
     assert "Exchange" not in plan_of(scores_of(model, snapshot))
 
 
+@pytest.mark.parametrize("classes", [[-1, 0, 1], [1.0, 0.0], [False, True], ["1", "0"]], ids=str)
+def test_the_score_is_the_chance_of_label_one_wherever_a_classifier_lists_it(spark, tmp_path, classes):
+    def predict_proba(inputs):
+        return np.column_stack([inputs["x"] / 10 * (int(label) == 1) for label in classes])
+
+    classifier = SimpleNamespace(classes_=np.array(classes), predict_proba=predict_proba)
+    supplied = SuppliedModel(Manifest.numerical(["x"]), classifier)
+    save_classifier(spark, classifier, supplied.manifest, str(tmp_path))
+    for model in supplied, load_model(spark, str(tmp_path)):
+        assert rows_of(model.score(spark.range(3, numPartitions=1).toDF("x"))) == [(0, 0.0), (1, 0.1), (2, 0.2)]
+
+
+def test_classes_without_label_one_are_an_error():
+    with pytest.raises(ValueError, match="don't include the label 1"):
+        place_of_one(["cured", "overdue"])
+
+
 def test_each_worker_loads_a_saved_classifier_once(spark, tmp_path):
     marks = str(tmp_path)
 
