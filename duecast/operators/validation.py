@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
 from duecast.functions.dates import day_of
-from duecast.operators.joins import fits_broadcast, join_on_groups
+from duecast.operators.joins import fits_broadcast, join_on_groups, lookup
 from duecast.operators.profiling import fill_counts
 from duecast.settings import LABEL
 from duecast.sources.manifests import OTHERS, Manifest
@@ -71,7 +71,8 @@ def split_by_fitness(snapshot: DataFrame, loans: DataFrame) -> tuple[DataFrame,
     """The rows that may go into a master table, and the others with the `reason` why they may not.
 
     The checks run on the key columns alone. Only the offending keys come back to the wide rows, which are
-    therefore not shuffled unless there are very many offenders, and then once for both halves.
+    therefore not shuffled unless there are very many offenders, and then once for both halves. Even then the rows of a
+    key that is repeated very often, or null, stay where they are.
     """
     key = {
         "loan_id": F.col("loan_id"),
@@ -83,5 +84,7 @@ def split_by_fitness(snapshot: DataFrame, loans: DataFrame) -> tuple[DataFrame,
     if fits_broadcast(offenders):
         marked = join_on_groups(snapshot, F.broadcast(offenders), key)
     else:
-        marked = staged(join_on_groups(snapshot, offenders, key))
+        parts = {f"_checked_{name}": part for name, part in key.items()}
+        reasons = offenders.withColumnsRenamed(dict(zip(key, parts)))
+        marked = staged(lookup(snapshot.withColumns(parts), reasons, list(parts)).drop(*parts))
     return marked.where("reason IS NULL").drop("reason"), marked.where("reason IS NOT NULL")

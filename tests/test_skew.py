@@ -17,6 +17,7 @@ from duecast.operators.joins import (
     narrowed,
 )
 from duecast.operators.ordering import running_totals, with_rank
+from duecast.operators.validation import split_by_fitness
 from duecast.operators.versions import latest
 from duecast.settings import CATEGORY_COLUMNS, ID_COLUMNS
 from duecast.sources.metadata import collect_at_most, small_frame
@@ -173,3 +174,16 @@ def test_as_of_join_takes_the_latest_row_whole_and_never_a_later_one(spark, same
     days = small_frame(spark, [(1, 1), (1, 2), (1, 5), (2, 5)], "k int, day int")
     history = small_frame(spark, [(1, 2, "a"), (1, 5, None), (1, 6, "c"), (3, 1, "d")], "k int, day int, v string")
     assert [v for *_, v in rows_of(join_as_of(days, [history], "k", "day", same_day))] == expected
+
+
+def test_repeated_and_null_keys_are_quarantined_by_many_tasks(spark, skewed):
+    keys = "g AS loan_id", "1L AS user_id", "date'2023-06-02' AS full_date"
+    snapshot = skewed.union(spark.sql("SELECT -1, 200, 0")).selectExpr("id", *keys, "0 AS auto_cure_flag")
+    loans = spark.range(201).selectExpr("id AS loan_id", "1L AS user_id")
+    expected = [half.toArrow() for half in split_by_fitness(snapshot, loans)]
+    with settings(spark, UNAIDED | {BROADCAST_LIMIT_SETTING: "0"}):
+        accepted, rejected = split_by_fitness(snapshot, loans)
+    assert_same_rows(rejected, expected[1])
+    assert rows_of(accepted, "id") == [(-1,)] and accepted.columns == expected[0].column_names
+    per_file = rejected.select(F.input_file_name().alias("file")).toPandas()["file"].value_counts(normalize=True)
+    assert per_file.max() < 0.2
