@@ -8,6 +8,9 @@ takes back what earlier ones said and states it anew, from narrow records of fir
 `fold` sums up the days that no trailing window reaches any more into one opening row per borrower. Features are then
 made of the openings and the recent months alone. Borrowers who have since got a row dated before their opening are
 repaired from their daily summaries, and never from raw events.
+
+`compact` sums up the latest loads into one, so that the number of loads to list and read grows only with the logarithm
+of the history, and not with the number of refreshes.
 """
 
 import json
@@ -15,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +40,16 @@ TIMELINES = {"messages": messages.ALL_MESSAGES, "entries": ledger.ALL_ENTRIES, "
 ALL_BORROWER_FEATURES = tuple(name for family in TIMELINES.values() for name in family.features)
 
 _KEY = [BORROWER.owner, BORROWER.day]
+_CUSTOMER = ["user_id", "new_customer_id"]
+_LOGS = (*TIMELINES, "customers", "credits")
+
+
+class _Progress(NamedTuple):
+    """The number of finished loads, each feed's latest `loaded_at` in them, and those that later ones have replaced."""
+
+    n_loads: int
+    taken: dict[str, str]
+    superseded: Sequence[int] = ()
 
 
 def _daily(events: DataFrame, family: Family, taken_back: DataFrame | None = None) -> DataFrame:
@@ -47,6 +61,22 @@ def _daily(events: DataFrame, family: Family, taken_back: DataFrame | None = Non
     return daily
 
 
+def _first_days(customers: DataFrame) -> DataFrame:
+    return customers.groupBy(*_CUSTOMER).agg(F.min("as_of").alias("as_of"))
+
+
+def _summed_up(log: str, rows: DataFrame) -> DataFrame:
+    """The fewest rows, in the same types, that say what the rows of several loads say."""
+    if log == "customers":
+        return _first_days(rows)
+    if log == "credits":
+        summed = recoveries.summed_steps(rows)
+    else:
+        measures = named(running.from_summaries(TIMELINES[log]).daily)
+        summed = rows.groupBy(*_KEY).agg(*measures, F.max("changed_in").alias("changed_in"))
+    return summed.to(rows.select(*summed.columns).schema)
+
+
 def _settlements(steps: DataFrame) -> DataFrame:
     return recoveries.with_ageing_out(recoveries.settlement_events(recoveries.summed_steps(steps)))
 
@@ -64,7 +94,7 @@ class BorrowerSummaries:
         A load counts only once it is noted, which happens last, so a stopped refresh is simply run again. While a feed
         is still writing rows of one `loaded_at`, pass that time, since rows that share it are taken in only once.
         """
-        n_loads, taken = self._progress()
+        n_loads, taken, superseded = self._progress()
         new = {feed: self._new_rows(lake[feed], taken.get(feed), loaded_before) for feed in FEEDS}
         latest = {feed: rows.agg(F.max("loaded_at")).first()[0] for feed, rows in new.items()}
         if n_loads and not any(latest.values()):
@@ -75,7 +105,29 @@ class BorrowerSummaries:
             lambda: self._take_in_ledger(new[FEEDS[1]]),
         )
         taken |= {feed: loaded_at.isoformat() for feed, loaded_at in latest.items() if loaded_at}
-        self.warehouse.leave_note(self.name, json.dumps([n_loads + 1, taken]))
+        self.warehouse.leave_note(self.name, json.dumps(_Progress(n_loads + 1, taken, superseded)))
+
+    def loads(self) -> list[int]:
+        """The loads that features are read from, the oldest first."""
+        progress = self._progress()
+        return sorted(set(range(1, progress.n_loads + 1)).difference(progress.superseded))
+
+    def compact(self, whole: bool = False) -> list[str]:
+        """Sum up the latest loads, or with `whole` all of them, into a new one. That changes no feature.
+
+        Old loads that are each larger than all later ones together are left alone, so a daily call seldom rewrites the
+        long history. Like a refresh, a compaction counts only once it is noted. Returns the folders that no new read
+        opens any more. They stay for reads that are under way, until you expire them.
+        """
+        spark, loads, (n_loads, taken, superseded) = self.warehouse.spark, self.loads(), self._progress()
+        sizes = [sum(files.size_under(spark, self._folder(log, load)) for log in _LOGS) for load in loads]
+        while loads and not whole and sizes[0] > sum(sizes[1:]):
+            del loads[0], sizes[0]
+        if len(loads) < 2:
+            return []
+        together(spark, *[partial(self._write, log, _summed_up(log, self._read(log, loads))) for log in _LOGS])
+        self.warehouse.leave_note(self.name, json.dumps(_Progress(n_loads + 1, taken, [*superseded, *loads])))
+        return [self._folder(log, load) for load in loads for log in _LOGS]
 
     def fold(self, first_day: date) -> None:
         """Move the openings up to the last month's end that features from `first_day` on don't look behind.
@@ -106,10 +158,8 @@ class BorrowerSummaries:
             together(rows.sparkSession, *[partial(step, entries) for step in steps])
 
     def _take_in_entries(self, entries: DataFrame) -> None:
-        customer = ["user_id", "new_customer_id"]
-        known, arrived = self._record("customers", ledger.first_appearances(entries), customer)
-        first_day = F.min("as_of").alias("as_of")
-        old, new = (rows.groupBy(*customer).agg(first_day) for rows in (known, known.union(arrived)))
+        known, arrived = self._record("customers", ledger.first_appearances(entries), _CUSTOMER)
+        old, new = _first_days(known), _first_days(known.union(arrived))
         self._write("entries", _daily(entries.unionByName(new, allowMissingColumns=True), TIMELINES["entries"], old))
 
     def _take_in_settlements(self, entries: DataFrame) -> None:
@@ -121,7 +171,7 @@ class BorrowerSummaries:
     def _record(self, log: str, rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
         """Store a load's records of customers or credits. Returns the earlier records of the same ones, and these."""
         arrived = self._write(log, rows)
-        if not self._progress()[0]:
+        if not self._progress().n_loads:
             return arrived.limit(0), arrived
         earlier = self._read(log).join(measured_side(arrived.select(*key).distinct()), key, "left_semi")
         return checkpointed(earlier.select(*arrived.columns)), arrived
@@ -134,14 +184,16 @@ class BorrowerSummaries:
             return summaries, family
         old, rows = summaries.where(F.col("month") <= cut), summaries.where(F.col("month") > cut)
         openings = self._openings(timeline).read()
-        disturbed = checkpointed(old.where(F.col("load_no") > folded_loads).select("user_id").distinct())
+        # The first condition follows from the second, but it alone spares the files of folded loads.
+        late = old.where((F.col("load_no") > folded_loads) & (F.col("changed_in") > folded_loads))
+        disturbed = checkpointed(late.select("user_id").distinct())
         if not disturbed.isEmpty():
             rows = rows.unionByName(narrowed(old, disturbed))
             openings = openings.join(disturbed, "user_id", "left_anti")
         return rows.unionByName(openings, allowMissingColumns=True), running.resumed(family)
 
     def _fold(self, timeline: str, first_day: date) -> None:
-        family, n_loads = TIMELINES[timeline], self._progress()[0]
+        family, n_loads = TIMELINES[timeline], self._progress().n_loads
         cut = (first_day - timedelta(days=running.reach(family) - 1)).replace(day=1) - timedelta(days=1)
         if self._folded(timeline) == (cut, n_loads):
             return
@@ -160,23 +212,28 @@ class BorrowerSummaries:
         any_row = table.read().select("as_of", "load_no").first() if table.exists() else None
         return tuple(any_row or (None, 0))
 
-    def _progress(self) -> tuple[int, dict[str, str]]:
-        """The number of finished loads, and each feed's latest `loaded_at` in them."""
-        return tuple(json.loads(self.warehouse.note(self.name) or "[0, {}]"))
+    def _progress(self) -> _Progress:
+        return _Progress(*json.loads(self.warehouse.note(self.name) or "[0, {}]"))
+
+    def _folder(self, log: str, load: int) -> str:
+        return self.warehouse.folder(self.name, log, f"load_no={load}")
 
     def _write(self, log: str, rows: DataFrame) -> DataFrame:
         """Store rows as the load under way, over whatever a stopped attempt left. Summaries are stored by month."""
-        spark, folder = rows.sparkSession, self.warehouse.folder(self.name, log)
-        load, by_month = f"{folder}/load_no={self._progress()[0] + 1}", log in TIMELINES
+        spark, load, by_month = rows.sparkSession, self._folder(log, self._progress().n_loads + 1), log in TIMELINES
         if by_month:
             rows = rows.withColumn("month", month_start("as_of")).hint("rebalance", "month")
         rows.write.option("partitionOverwriteMode", "static").parquet(load, "overwrite", ["month"] * by_month)
-        files.write_note(spark, f"{folder}/_schema.json", rows.schema.json())
-        return spark.read.schema(rows.schema).parquet(load)
-
-    def _read(self, log: str) -> DataFrame:
-        spark, folder, (n_loads, _) = self.warehouse.spark, self.warehouse.folder(self.name, log), self._progress()
-        if not n_loads:
+        schema = rows.drop("changed_in").schema
+        files.write_note(spark, self.warehouse.folder(self.name, log, "_schema.json"), schema.json())
+        return spark.read.schema(schema).parquet(load)
+
+    def _read(self, log: str, loads: Sequence[int] = ()) -> DataFrame:
+        """The rows of some or all loads, each with the load that it was last `changed_in`, which compacting keeps."""
+        spark, folder = self.warehouse.spark, self.warehouse.folder(self.name, log)
+        if not (loads := loads or self.loads()):
             raise FileNotFoundError(f"{self.name} has never been refreshed in {self.warehouse.root}")
         schema = StructType.fromJson(json.loads(files.read_note(spark, f"{folder}/_schema.json")))
-        return spark.read.schema(schema.add("load_no", "integer")).parquet(folder).where(F.col("load_no") <= n_loads)
+        reader = spark.read.schema(schema.add("changed_in", "integer").add("load_no", "integer"))
+        rows = reader.option("basePath", folder).parquet(*[self._folder(log, load) for load in loads])
+        return rows.withColumn("changed_in", F.coalesce("changed_in", "load_no"))

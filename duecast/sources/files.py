@@ -31,6 +31,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def size_under(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, location = locate(spark, folder)
