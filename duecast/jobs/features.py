@@ -23,7 +23,7 @@ from duecast.operators.joins import narrowed
 from duecast.operators.reconciliation import reconcile
 from duecast.settings import COVERAGE_TARGET, ID_COLUMNS, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
-from duecast.sources.publishing import lower_case_names, spelt_like
+from duecast.sources.publishing import Store, lower_case_names, spelt_like
 from duecast.sources.run_log import RunLog
 from duecast.sources.scratch import staging, temporary_folder
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
@@ -97,12 +97,14 @@ def refresh_and_score(
     start: date | str | None = None,
     target: float = COVERAGE_TARGET,
     run_key: str | None = None,
+    store: Store | None = None,
 ) -> ScoringRun:
     """Build and store the live model's inputs from the raw tables, then score and publish them from the start date on.
 
     Inputs see all history, but only the days from the start date are built, and earlier stored days are untouched.
     If scoring fails, the next attempt uses the stored features, provided that they cover its days and inputs and that
     no raw table has changed since. A retry with the same `run_key` and start date uses them whatever has been loaded.
+    The results are published in `store`, or else in the warehouse.
     """
     model = live_model(lake, warehouse, model_name).model
     start = RunLog(lake, warehouse).start_date(model_name, start)
@@ -115,7 +117,7 @@ def refresh_and_score(
         warehouse.leave_note(note, json.dumps(order))
 
     recent = features.read_days(day for day in features.days() if day >= start)
-    run = score_and_publish(recent, model, warehouse, model_name, target)
+    run = score_and_publish(recent, model, store or warehouse, model_name, target)
     warehouse.leave_note(note, "")
     return run
 

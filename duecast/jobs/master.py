@@ -15,14 +15,18 @@ from duecast.operators.modules import MODULE_COLUMNS, module_scores
 from duecast.operators.versions import current_scores
 from duecast.session import together
 from duecast.settings import COVERAGE_TARGET, FLAG, LOAN_DAY, SCORE
+from duecast.sources.catalog import NamedTable
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import Manifest
+from duecast.sources.publishing import Store
 from duecast.sources.run_log import RunLog
 from duecast.sources.scratch import checkpointed
 from duecast.sources.warehouse import DatedTable, Warehouse
 
 COMBINED = "COMBINED"
 
+Master = DatedTable | NamedTable
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -63,17 +67,18 @@ def merge_history(warehouse: Warehouse, results: DataFrame) -> DatedTable:
     return master
 
 
-def model_master(warehouse: Warehouse, model_name: str) -> DatedTable:
+def model_master(store: Store, model_name: str) -> Master:
     """A job's master, in which every score has the number, model and threshold of the run that wrote it last.
 
     Those are null, and `is_new` is false, for the scores that were taken over from before the job's time.
     """
     schema = f"""loan_id bigint, full_date date, {SCORE} double, {FLAG} bigint, is_new boolean,
         run_no int, model_name string, model_version string, threshold double"""
-    return warehouse.dated_table(f"master_{model_name.lower()}", "full_date", schema)
+    return store.dated_table(f"master_{model_name.lower()}", "full_date", schema)
 
 
-def _inherit_history(lake: Lake, master: DatedTable) -> None:
+def _inherit_history(lake: Lake, master: Master) -> None:
+    master.recover()
     if not master.exists() and "score_history" in lake:
         inherited = _current(lake["score_history"]).selectExpr(*LOAN_DAY, f"score AS {SCORE}", "false AS is_new")
         master.replace(inherited.to(master.schema))
@@ -87,14 +92,18 @@ def score_into_master(
     target: float = COVERAGE_TARGET,
     started_at: datetime | None = None,
     run_date: date | str | None = None,
-) -> DatedTable:
+    store: Store | None = None,
+) -> Master:
     """The scheduled run: score with the live model from the last success on, publish, upsert, and log the success.
 
     The run that a scheduler makes for a `run_date` scores no later day and counts as started on it. A failed run is
     logged as such, and the next one catches up on its days. A master that doesn't exist yet starts from the lake's
     `score_history`. Where the snapshot repeats a loan and day, its highest score goes into the master.
+
+    With a `store`, the results and the master are kept there. The run log and the releases stay in the warehouse.
     """
-    run_log, master = RunLog(lake, warehouse), model_master(warehouse, model_name)
+    store = store or warehouse
+    run_log, master = RunLog(lake, warehouse), model_master(store, model_name)
     rows = lake["feature_base"].where(in_window("full_date", run_log.start_date(model_name, start)))
     if run_date:
         rows = rows.where(day_of("full_date") <= parse_day(run_date))
@@ -104,7 +113,7 @@ def score_into_master(
         live = live_model(lake, warehouse, model_name)
         run, _ = together(
             lake.spark,
-            lambda: score_and_publish(rows, live.model, warehouse, model_name, target),
+            lambda: score_and_publish(rows, live.model, store, model_name, target),
             lambda: _inherit_history(lake, master),
         )
         origin = {
@@ -140,15 +149,16 @@ def score_combined(
     start: date | str | None = None,
     target: float = COVERAGE_TARGET,
     started_at: datetime | None = None,
-) -> DatedTable:
+    store: Store | None = None,
+) -> Master:
     """Score every loan-day that any module has seen with the second-stage model, publish, and upsert."""
-    started_at, run_log = started_at or _now(), RunLog(lake, warehouse)
+    started_at, run_log, store = started_at or _now(), RunLog(lake, warehouse), store or warehouse
     recent = lake["model_scores"].where(in_window("full_date", run_log.start_date(COMBINED, start)))
     model = combined_model(lake, warehouse)
-    run = score_and_publish(combined_inputs(recent), model, warehouse, COMBINED, target, keys=LOAN_DAY)
+    run = score_and_publish(combined_inputs(recent), model, store, COMBINED, target, keys=LOAN_DAY)
 
     results = run.rows().select(*LOAN_DAY, *map(str.lower, model.manifest.inputs), SCORE, FLAG)
-    master = warehouse.dated_table(f"master_{COMBINED.lower()}", "full_date", results.schema)
+    master = store.dated_table(f"master_{COMBINED.lower()}", "full_date", results.schema)
     master.upsert(results, LOAN_DAY)
     run_log.log_success(COMBINED, started_at)
     return master

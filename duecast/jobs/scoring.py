@@ -121,12 +121,20 @@ def score_window(
 
 
 def score_since_last_run(
-    lake: Lake, warehouse: Warehouse, model_name: str, start: date | str | None = None, target: float = COVERAGE_TARGET
+    lake: Lake,
+    warehouse: Warehouse,
+    model_name: str,
+    start: date | str | None = None,
+    target: float = COVERAGE_TARGET,
+    store: Store | None = None,
 ) -> tuple[date, ScoringRun]:
-    """Score with a job's live model from the job's start date, into its own table. Returns that date too."""
+    """Score with a job's live model from the job's start date, which is returned too.
+
+    The job's result table lies in `store`, or else in the warehouse.
+    """
     start = RunLog(lake, warehouse).start_date(model_name, start)
-    rows = lake["feature_base"].where(in_window("full_date", start))
-    return start, score_and_publish(rows, live_model(lake, warehouse, model_name).model, warehouse, model_name, target)
+    rows, live = lake["feature_base"].where(in_window("full_date", start)), live_model(lake, warehouse, model_name)
+    return start, score_and_publish(rows, live.model, store or warehouse, model_name, target)
 
 
 def score_models(
@@ -135,7 +143,8 @@ def score_models(
     model_names: Sequence[str],
     start: date | str | None = None,
     target: float = COVERAGE_TARGET,
+    store: Store | None = None,
 ) -> dict[str, tuple[date, ScoringRun]]:
     """`score_since_last_run` for several models at once. One model's failure doesn't stop the others."""
-    runs = [partial(score_since_last_run, lake, warehouse, name, start, target) for name in model_names]
+    runs = [partial(score_since_last_run, lake, warehouse, name, start, target, store) for name in model_names]
     return dict(zip(model_names, together(lake.spark, *runs)))

@@ -149,6 +149,13 @@ def score_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*LOAN_DAY, SCORE, FLAG, "is_new")
 
 
+def score_named_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scheduled run with its master in the catalog, where it rewrites only the days that it scored."""
+    lake, catalog = Lake(spark, data_dir), Catalog.scratch(spark)
+    table = master.score_into_master(lake, Warehouse.scratch(spark), CURE_MODEL, store=catalog)
+    return spark.table(table.sql_name).select(*LOAN_DAY, SCORE, FLAG, "is_new")
+
+
 def score_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all history as if the daily run had run every day, each day with its own threshold."""
     lake = Lake(spark, data_dir)

@@ -1,7 +1,7 @@
 """Tables that are known by name alone, in the session's catalog. Any SQL text finds them, and no job needs a path.
 
-They offer what a `Warehouse`'s tables offer for publishing, so a scoring run can write to either. A table has one
-writer at a time. It lasts as long as the catalog does, which without a metastore is the session.
+They offer what a `Warehouse`'s tables offer for publishing and upserting, so a scoring run can write to either. A table
+has one writer at a time. It lasts as long as the catalog does, which without a metastore is the session.
 """
 
 import re
@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.functions.sql import quoted, text_literal
 from duecast.sources.metadata import small_frame
-from duecast.sources.scratch import new_folder
+from duecast.sources.scratch import new_folder, temporary_folder
+
+# The table property that names the folder of some days' new rows, while those take the place of the old.
+_PENDING = "duecast.pending"
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,17 @@ class Buckets:
 
 @dataclass(frozen=True)
 class NamedTable:
-    """A managed Parquet table, with one partition per value of the date column `day` or with `buckets`, if given."""
+    """A managed Parquet table, with one partition per value of the date column `day` or with `buckets`, if given.
+
+    With a declared `schema` it has those columns in that order, and reads as empty until it is first written.
+    """
 
     spark: SparkSession
     database: str
     name: str
     day: str | None = None
     buckets: Buckets | None = None
+    schema: StructType | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
@@ -54,7 +62,9 @@ class NamedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows. The catalog tells which partitions a filter on the day has to read."""
-        return self.spark.table(self.sql_name)
+        if self.schema is not None and not self.exists():
+            return small_frame(self.spark, [], self.schema)
+        return self._conformed(self.spark.table(self.sql_name))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and columns, or create it. The rows may come from the table itself.
@@ -63,7 +73,7 @@ class NamedTable:
         load therefore raises its error and leaves the old table as it was.
         """
         self.recover()
-        loading = self._sibling(f"loading_{uuid.uuid4().hex[:12]}")
+        rows, loading = self._conformed(rows), self._sibling(f"loading_{uuid.uuid4().hex[:12]}")
         try:
             loading._create(rows.schema)
             loading._insert(rows)
@@ -82,6 +92,43 @@ class NamedTable:
         else:
             self.replace(rows)
 
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days for which there are rows, and leave the others untouched. Null is a day like any other.
+
+        The rows may come from the table itself. They are first written beside it and noted in its properties, so a
+        failed load changes nothing, and an exchange of files that is stopped midway is finished by the next write.
+        """
+        self.recover()
+        if not self.exists():
+            self.replace(rows)
+            return
+        columns = self.spark.catalog.listColumns(self.sql_name)
+        if not self.day or [column.name.lower() for column in columns if column.isPartition] != [self.day.lower()]:
+            raise ValueError(f"{self.name} isn't stored by day, so it can only be replaced whole")
+        with temporary_folder(self.spark, "days", inside=self._home) as folder:
+            self._in_stored_order(rows).to(self._stored_schema).write.parquet(folder)
+            self._alter(f"SET TBLPROPERTIES ('{_PENDING}' = {text_literal(folder.rpartition('/')[2])})")
+            self._take_in_pending_days()
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Let the batch's rows, one per key, replace the stored rows with the same keys, and add the others.
+
+        Of a table stored by day, only the batch's days are read and rewritten, so the day has to be among the keys.
+        `batch` is read more than once and should be cheap to read.
+        """
+        if self.day and self.day.lower() not in map(str.lower, keys):
+            raise ValueError(f"The keys of an upsert into {self.name} must include {self.day}")
+        self.recover()
+        if not self.exists():
+            self.replace(batch)
+            return
+        stored, write = self.read(), self.replace
+        if self.day:
+            days = {day for (day,) in batch.select(F.col(self.day).cast("date")).distinct().collect()}
+            touched = F.col(self.day).isin(days - {None}) | (F.col(self.day).isNull() & F.lit(None in days))
+            stored, write = stored.where(touched), self.replace_days
+        write(stored.join(batch, list(keys), "left_anti").unionByName(self._conformed(batch)))
+
     def truncate(self) -> None:
         """Drop the rows and keep the table and its columns. Does nothing if the table doesn't exist."""
         self.recover()
@@ -89,13 +136,37 @@ class NamedTable:
             self.spark.sql(f"TRUNCATE TABLE {self.sql_name}")
 
     def recover(self) -> None:
-        """Clear up after an exchange of names: the old table goes if the new one is in place, and else comes back."""
-        if not self._replaced.exists():
-            return
-        if self.exists():
+        """Clear up after a stopped write. Every write does so first, and so must a job that reads in order to write.
+
+        After an exchange of names, the old table goes if the new one is in place, and else comes back. An exchange of
+        days is finished.
+        """
+        if self._replaced.exists() and self.exists():
             self._replaced._drop()
-        else:
+        elif self._replaced.exists():
             self._replaced._rename_to(self)
+        if self.exists():
+            self._take_in_pending_days()
+
+    def _take_in_pending_days(self) -> None:
+        if folder := dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()).get(_PENDING):
+            self._overwrite_days(self.spark.read.schema(self._stored_schema).parquet(f"{self._home}/{folder}"))
+            self._alter(f"UNSET TBLPROPERTIES ('{_PENDING}')")
+
+    def _overwrite_days(self, rows: DataFrame) -> None:
+        # The statement names its own mode, since under the session's default it would remove all other days.
+        self.spark.catalog.refreshTable(self.sql_name)
+        target = f"{self.sql_name} WITH ('partitionOverwriteMode' = 'dynamic')"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=self._dealt(rows))
+
+    @property
+    def _home(self) -> str:
+        """The database's folder, which unlike the shared one doesn't expire."""
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.spark.table(self.sql_name).schema
 
     @property
     def _replaced(self) -> "NamedTable":
@@ -110,19 +181,31 @@ class NamedTable:
             writer = writer.bucketBy(self.buckets.count, self.buckets.key).sortBy(self.buckets.key, *self.buckets.order)
         writer.saveAsTable(self.sql_name, "parquet", partitionBy=self.day)
 
-    def _insert(self, rows: DataFrame) -> None:
-        """A bucket gets one file. So does a light day, while a heavy one is split over many tasks."""
-        columns = self.read().columns
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return rows
+        return rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema.toNullable())
+
+    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
+        columns = self._stored_schema.names
         if sorted(map(str.lower, columns)) != sorted(map(str.lower, rows.columns)):
             raise ValueError(f"{self.name} has the columns {columns}, but the rows have {rows.columns}")
+        return rows.selectExpr(*map(quoted, columns))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """A bucket gets one file. So does a light day, while a heavy one is split over many tasks."""
         if self.buckets:
-            rows = rows.repartition(self.buckets.count, self.buckets.key)
-        elif self.day:
-            rows = rows.hint("rebalance", self.day)
-        rows.selectExpr(*map(quoted, columns)).write.insertInto(self.sql_name)
+            return rows.repartition(self.buckets.count, self.buckets.key)
+        return rows.hint("rebalance", self.day) if self.day else rows
+
+    def _insert(self, rows: DataFrame) -> None:
+        self._dealt(self._in_stored_order(rows)).write.insertInto(self.sql_name)
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
 
     def _rename_to(self, other: "NamedTable") -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {other.sql_name}")
+        self._alter(f"RENAME TO {other.sql_name}")
 
     def _drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
@@ -146,9 +229,10 @@ class Catalog:
         """An unpartitioned table."""
         return NamedTable(self.spark, self.database, name)
 
-    def dated_table(self, name: str, day: str) -> NamedTable:
+    def dated_table(self, name: str, day: str, schema: StructType | str | None = None) -> NamedTable:
         """A table partitioned by the date column `day`, which the catalog lists last."""
-        return NamedTable(self.spark, self.database, name, day=day)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return NamedTable(self.spark, self.database, name, day=day, schema=schema)
 
     def bucketed_table(self, name: str, buckets: Buckets) -> NamedTable:
         """A table stored in buckets."""
