@@ -91,6 +91,7 @@ OPTIONS = {
     "--buckets": {"type": int, "help": "the same number for all parts; by default the shuffle partitions"},
     "--from-loan-parts": {"metavar": "DATABASE", "help": "take the loans' features from the parts stored there"},
     "--from-summaries": {"action": "store_true", "help": "take the borrowers' features from their stored summaries"},
+    "--whole": {"action": "store_true", "help": "take in the large old loads too"},
     "--model-folder": {"required": True, "help": "folder of a model's versions and of the CSV manifests to train on"},
     "--classifier": {"type": pkgutil.resolve_name, "help": "module:object with predict_proba, to use instead"},
     "--known-until": {"type": parse_day, "required": True, "help": "last day that the repayment feed covers in full"},
@@ -152,10 +153,10 @@ def empty_results(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     empty_published(_store(warehouse, args), args.identifier, args.output)
 
 
-@command("--models", "--start", "--target")
+@command("--models", "--start", "--target", "--database")
 def score_models(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Score with each model from its last success on, into its own result table."""
-    scoring.score_models(lake, warehouse, args.models, args.start, args.target)
+    scoring.score_models(lake, warehouse, args.models, args.start, args.target, _store(warehouse, args))
 
 
 @command("--model", "--location", "--name", "--version")
@@ -172,16 +173,17 @@ def roll_back(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     Releases(warehouse, args.model).roll_back(args.to)
 
 
-@command("--model", "--start", "--target", "--run-date")
+@command("--model", "--start", "--target", "--run-date", "--database")
 def score_into_master(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Score from the last success on, upsert into the model's master table, and log the run."""
-    master.score_into_master(lake, warehouse, args.model, args.start, args.target, run_date=args.run_date)
+    store = _store(warehouse, args)
+    master.score_into_master(lake, warehouse, args.model, args.start, args.target, run_date=args.run_date, store=store)
 
 
-@command("--start", "--target")
+@command("--start", "--target", "--database")
 def score_combined(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Score the module scores with the second-stage model, and upsert into its master table."""
-    master.score_combined(lake, warehouse, args.start, args.target)
+    master.score_combined(lake, warehouse, args.start, args.target, store=_store(warehouse, args))
 
 
 @command("--sample")
@@ -232,16 +234,24 @@ def refresh_borrowers(lake: Lake, warehouse: Warehouse, args: Arguments) -> None
         summaries.fold(args.start)
 
 
+@command("--whole")
+def compact_borrowers(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
+    """Sum up the latest loads of the borrowers' summaries, and print the folders that are no longer needed."""
+    for folder in BorrowerSummaries(warehouse).compact(args.whole):
+        print(folder)
+
+
 @command()
 def refresh_history(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Bring the loan history features up to date with new, late and corrected loads."""
     features.refresh_history(lake["loan_days"], warehouse)
 
 
-@command("--model", "--start", "--target", "--run-key")
+@command("--model", "--start", "--target", "--run-key", "--database")
 def refresh_and_score(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Build a model's inputs from the raw tables, then score and publish."""
-    features.refresh_and_score(lake, warehouse, args.model, args.start, args.target, args.run_key)
+    store = _store(warehouse, args)
+    features.refresh_and_score(lake, warehouse, args.model, args.start, args.target, args.run_key, store)
 
 
 @command("--model-folder")
@@ -251,11 +261,11 @@ def validate(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     preparation.quarantine(lake["feature_base"], lake["loans"], warehouse)
 
 
-@command("--known-until", "--start", "--sample", "--master-of")
+@command("--known-until", "--start", "--sample", "--master-of", "--database")
 def monitor(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Attach repayments to the published scores, and report weekly Gini, KS, PSI, KL divergence and z-score."""
     if args.master_of:
-        scores = master.model_master(warehouse, args.master_of).read().withColumnRenamed(SCORE, "score")
+        scores = master.model_master(_store(warehouse, args), args.master_of).read().withColumnRenamed(SCORE, "score")
     else:
         scores = current_scores(lake["score_history"])
     monitoring.monitor(scores, lake["repayments"], warehouse, args.known_until, args.start, args.sample)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.features.loan_parts import LoanParts
+from duecast.jobs.master import model_master
 from duecast.sources.catalog import Catalog, NamedTable
 from duecast.sources.metadata import small_frame
 from duecast.sources.publishing import append_published, empty_published, publish, published_table
@@ -94,6 +95,84 @@ def test_a_date_window_opens_only_its_own_days(spark, scores, place):
     assert rows_of(query_window(spark, window, day(2), day(3))) == [ROWS[2]]
 
 
+KEYS = ["loan_id", "full_date"]
+STORED = [(1, day(1), 0.1), (1, day(2), 0.2), (2, day(2), 0.3), (3, None, 0.4)]
+BATCH = [(1, day(2), 0.5), (1, day(3), 0.6), (4, None, 0.7)]
+MERGED = [(1, day(1), 0.1), (1, day(2), 0.5), (1, day(3), 0.6), (2, day(2), 0.3), (3, None, 0.4), (4, None, 0.7)]
+MASTER = "loan_id bigint, full_date date, score double"
+
+
+@pytest.fixture
+def master(spark, catalog):
+    table = catalog.dated_table("master", "full_date", MASTER)
+    assert rows_of(table.read()) == [] and not table.exists()
+    table.upsert(small_frame(spark, STORED, MASTER), KEYS)
+    return table
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_an_upsert_neither_reads_nor_rewrites_other_days_and_leaves_nothing_behind(spark, catalog, master, mode):
+    (other_day,) = [Path(urlparse(file).path) for file in master.read().inputFiles() if "2023-06-01" in file]
+    content = other_day.read_bytes()
+    # Deliberately corrupted for a while, so that reading the file would fail.
+    other_day.write_bytes(b"not parquet")
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        for batch in BATCH, []:
+            master.upsert(small_frame(spark, batch, MASTER), KEYS)
+    assert other_day.exists()
+    other_day.write_bytes(content)
+    assert rows_of(master.read()) == MERGED and names_in(catalog) == ["master"]
+    assert [path.name for path in other_day.parents[2].iterdir()] == ["master"]
+
+
+def test_a_failed_load_of_days_changes_nothing(master):
+    with pytest.raises(Exception, match="spoilt row"):
+        master.replace_days(master.read().withColumn("score", F.expr("IF(loan_id = 2, raise_error('spoilt row'), 1D)")))
+    master.recover()
+    assert rows_of(master.read()) == STORED
+
+
+def test_an_upsert_that_dies_amid_the_exchange_of_files_is_finished_by_the_next_write(spark, master, monkeypatch):
+    def lose_a_day(table, rows):
+        spark.sql(f"ALTER TABLE {table.sql_name} DROP PARTITION (full_date = '2023-06-02')")
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(NamedTable, "_overwrite_days", lose_a_day)
+        master.upsert(small_frame(spark, BATCH, MASTER), KEYS)
+    later = [(5, day(2), 0.8)]
+    master.append(small_frame(spark, later, MASTER))
+    master.recover()
+    assert rows_of(master.read()) == MERGED + later
+
+
+def test_a_table_that_is_not_stored_by_day_is_merged_whole_and_never_by_days(spark, catalog):
+    plain, batch = catalog.table("plain"), small_frame(spark, BATCH, MASTER)
+    plain.replace(small_frame(spark, STORED, MASTER))
+    with pytest.raises(ValueError, match="isn't stored by day"):
+        catalog.dated_table("plain", "full_date").upsert(batch, KEYS)
+    with pytest.raises(ValueError, match="must include full_date"):
+        catalog.dated_table("plain", "full_date").upsert(batch, ["loan_id"])
+    plain.upsert(batch, KEYS)
+    assert rows_of(plain.read()) == MERGED
+
+
+def test_scheduled_commands_keep_their_tables_in_a_database(catalog, warehouse, run):
+    for line in (
+        "score-into-master --model ANL --start 2023-06-28",
+        "score-combined --start 2023-06-28",
+        "score-models --models DS --start 2023-06-28",
+        "refresh-and-score --model ANL --start 2023-06-28",
+        "monitor --master-of ANL --known-until 2023-06-30",
+    ):
+        run(f"{line} --database {catalog.database}")
+    results = [f"results_{name}_duecast_v1" for name in ("anl", "combined", "ds")]
+    assert names_in(catalog) == ["master_anl", "master_combined", *results]
+    assert not any(warehouse.table(name).exists() for name in names_in(catalog))
+    assert set(rows_of(model_master(catalog, "ANL").read(), "is_new", "run_no")) == {(False, None), (True, 1)}
+    assert warehouse.table("monitoring_report").read().count()
+
+
 def test_loan_parts_are_joined_without_a_shuffle_and_rebuilt_one_by_one(spark, lake, catalog, run, tmp_path):
     run(f"store-loan-parts --database {catalog.database} --buckets 3")
     parts = LoanParts(catalog, 3)

@@ -11,6 +11,7 @@ from duecast.features.messages import ALL_MESSAGES, message_features
 from duecast.features.summaries import ALL_BORROWER_FEATURES, BorrowerSummaries
 from duecast.features.timeline import borrower_days
 from duecast.plans.borrower_features import refresh_borrower_features
+from duecast.sources import files
 from duecast.sources.lake import Lake
 from duecast.sources.metadata import small_frame
 from duecast.sources.warehouse import Warehouse
@@ -81,3 +82,43 @@ def test_a_late_credit_repairs_its_merchant_and_folded_months_are_otherwise_not_
         # Deliberately corrupted, so that reading the file would fail.
         file.write_bytes(b"not parquet")
     assert folded and rows_of(summaries.features(days, names)) == repaired
+
+
+def test_compacting_changes_no_feature_and_later_refreshes_build_on_it(spark, awkward_dir, warehouse, run, capsys):
+    lake, summaries = Lake(spark, awkward_dir), BorrowerSummaries(warehouse)
+    assert summaries.compact() == []
+    for until in datetime(2023, 5, 1), datetime(2023, 6, 10):
+        summaries.refresh(lake, loaded_before=until)
+    run("compact-borrowers --whole")
+    superseded = [file for folder in capsys.readouterr().out.splitlines() for file in Path(folder).rglob("*.parquet")]
+    for file in superseded:
+        # Deliberately corrupted, so that reading the file would fail.
+        file.write_bytes(b"not parquet")
+    summaries.refresh(lake)
+    days = borrower_days(lake["feature_base"])
+    assert superseded and summaries.loads() == [3, 4]
+    assert_same_rows(summaries.features(days), from_raw_rows(lake, days))
+
+
+def test_compacting_spares_a_large_old_load_and_keeps_late_rows_late(spark, lake, warehouse, tmp_path, monkeypatch):
+    def credit(entry_id, user, dated, loaded):
+        known = {"entry_id": entry_id, "user_id": user, "entry_kind": "credit", "customer_id": entry_id}
+        return known | {"amount": Decimal(10), "entry_at": at(dated), "loaded_at": at(loaded)}
+
+    # The second load is folded into the openings. The third comes after that, dated before them.
+    entries = table(spark, "ledger_entries", credit(1, 1, -500, 1), credit(2, 2, -490, 2), credit(3, 1, -480, 3))
+    books, summaries = lake_with(lake, tmp_path / "books", ledger_entries=entries), BorrowerSummaries(warehouse)
+    for until in at(2), at(3):
+        summaries.refresh(books, loaded_before=until)
+    summaries.fold(day(5))
+    summaries.refresh(books)
+
+    monkeypatch.setattr(files, "size_under", lambda _, folder: 100 if folder.endswith("=1") else 10)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Warehouse, "leave_note", stop)
+        summaries.compact()
+    assert summaries.loads() == [1, 2, 3]
+    assert summaries.compact() and summaries.loads() == [1, 4] and summaries.compact() == []
+    days = small_frame(spark, [(1, day(5)), (2, day(5))], "user_id bigint, as_of date")
+    features = summaries.features(days, ["total_customers", "unsettled_trxns"])
+    assert rows_of(features) == [(1, day(5), 2, 2), (2, day(5), 1, 1)]
