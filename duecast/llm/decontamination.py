@@ -9,13 +9,12 @@ aligned. The filter loses no match, and documents are scanned where they lie.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ log = logging.getLogger(__name__)
 
 _CHARS_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 21
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 22
 # As many as there are bits in the number that says which of them match.
 _PASSAGE_WINDOWS = 64
 
@@ -89,25 +88,41 @@ def normal_form(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.where(in_word, codes, np.uint32(ord(" ")))[kept], kept
 
 
-def banded_distances(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the fewest edits that turn its pattern into a part of its region, and where that part ends.
+def agreements(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """For each character of some patterns, a word with a bit for every diagonal on which its region has it too.
 
-    Only alignments within the band are tried: as many diagonals as a region is longer than a padded pattern, plus 1.
+    Characters run along the first axis. A band has as many diagonals as a region is longer than a pattern, plus 1.
     """
-    patterns, regions = np.ascontiguousarray(patterns.T), np.ascontiguousarray(regions.T)
     width = len(regions) - len(patterns) + 1
-    slope = np.arange(width, dtype=np.int16)[:, None]
-    costs, final = np.zeros((2, width, len(lengths)), np.int16)
-    for row, letters in enumerate(patterns):
-        best = costs + (regions[row : row + width] != letters)
-        np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
-        costs = np.minimum.accumulate(best - slope) + slope
-        np.copyto(final, costs, where=lengths == row + 1)
-    return final.min(axis=0), final.argmin(axis=0) + lengths
+    words = np.zeros(patterns.shape, np.min_scalar_type((1 << width) - 1))
+    for diagonal in reversed(range(width)):
+        words <<= 1
+        words |= regions[diagonal : diagonal + len(patterns)] == patterns
+    return words
+
+
+def banded_distances(rows: Iterable[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each pattern, the fewest edits that turn it into a part of its region, and the first diagonal to end on.
+
+    `rows` has the patterns' `agreements`, character by character, and only alignments within their `width` diagonals
+    are tried. Neighbouring cells of the edit table differ by one at most, so a row of the band is held as the cost of
+    its first cell and two words, of the cells after which the cost rises and falls. One addition advances them all.
+    """
+    band, rises, falls, cost = (1 << width) - 1, 0, 0, 0
+    for agrees in rows:
+        free = (((agrees & rises) + rises) ^ rises | agrees | falls) & band
+        dearer, cheaper, next_free = falls | ~(free | rises), free & rises, free >> 1
+        rises, falls = cheaper | ~(next_free | dearer), next_free & dearer
+        cost += (~free & 1).astype(np.int32)
+    best = cost * width
+    for diagonal in range(1, width):
+        cost += (rises & 1).astype(np.int32) - (falls & 1).astype(np.int32)
+        best, rises, falls = np.minimum(best, cost * width + diagonal), rises >> 1, falls >> 1
+    return np.divmod(best.astype(np.int64), width)
 
 
 def _starts_of_runs(flags: np.ndarray, length: int) -> np.ndarray:
-    """Whether `length` true values in a row start at each place along the first axis."""
+    """The bits that stay set for `length` words in a row, from each place along the first axis."""
     covered = 1
     while covered < length:
         shift = min(covered, length - covered)
@@ -166,29 +181,25 @@ class WindowIndex:
     def _align(self, codes: np.ndarray, passage: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, ...]:
         """Band, window, edits and end position of each match in some bands, which begin at the diagonals `lowest`."""
         size, lengths, budgets = self.rule.window, self.lengths[passage], self.budgets[passage]
-        patterns = np.ascontiguousarray(self.patterns[passage].T)
-        regions = codes[np.arange(self.reach)[:, None] + lowest]
-        # The axes are the passage's characters, the diagonals and the bands.
-        padding = patterns[:, None] == 0
-        equal = sliding_window_view(regions, self.span, axis=0).transpose(2, 0, 1) == patterns[:, None]
-        verbatim = _starts_of_runs(equal | padding, size)
+        patterns, width = np.ascontiguousarray(self.patterns[passage].T), self.reach - self.span + 1
+        # The axes are the passage's characters and the bands.
+        agrees, padding = agreements(patterns, codes[np.arange(self.reach)[:, None] + lowest]), patterns == 0
+        agrees[padding] = 0
 
         # The lemma holds for any q, and with shorter grams one phrase shared by chance doesn't reach its bound.
         q = (self.rule.q + 1) // 2
-        shared = np.pad(_starts_of_runs(equal & ~padding, q).any(axis=1).cumsum(axis=0), ((1, 0), (0, 0)))
+        shared = np.pad((_starts_of_runs(agrees, q) != 0).cumsum(axis=0, dtype=np.int16), ((1, 0), (0, 0)))
         full = shared[size - q + 1 :] - shared[:_PASSAGE_WINDOWS] >= lengths + 1 - (budgets + 1) * q
-        window, band = np.nonzero(full & (np.arange(_PASSAGE_WINDOWS)[:, None] < self.n_windows[passage]))
-
-        on_diagonal = verbatim[window, :, band]
-        edits, ends = np.zeros(len(band), np.int64), on_diagonal.argmax(axis=1) + lengths[band]
-        edited = ~on_diagonal.any(axis=1)
-        if edited.any():
-            edits[edited], ends[edited] = banded_distances(
-                sliding_window_view(patterns, size, axis=0)[window[edited], band[edited]],
-                lengths[band[edited]],
-                sliding_window_view(regions, size + 3 * self.step, axis=0)[window[edited], band[edited]],
-            )
-        return tuple(x[edits <= budgets[band]] for x in (band, window, edits, lowest[band] + window + ends))
+        places = np.flatnonzero(full & (np.arange(_PASSAGE_WINDOWS)[:, None] < self.n_windows[passage]))
+        if not len(places):
+            return places, places, places, places
+
+        # A character that agrees everywhere changes no cost, so a short pattern is aligned as a whole window is.
+        agrees[padding] = (1 << width) - 1
+        edits, diagonal = banded_distances((agrees[row:].take(places) for row in range(size)), width)
+        window, band = np.divmod(places, len(passage))
+        ends = lowest[band] + window + lengths[band] + diagonal
+        return tuple(x[edits <= budgets[band]] for x in (band, window, edits, ends))
 
     def _measure(self, codes: np.ndarray, pairs: np.ndarray, lowest: np.ndarray) -> np.ndarray:
         """Rows of pair, edits, start, end and matching windows, from all bands of some pairs of text and passage."""

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.llm import decontamination, queries
-from duecast.llm.decontamination import MatchRule, WindowIndex, drop_leaks, find_leaks, normal_form
+from duecast.llm.decontamination import (
+    MatchRule,
+    WindowIndex,
+    agreements,
+    banded_distances,
+    drop_leaks,
+    find_leaks,
+    normal_form,
+)
 from duecast.operators.joins import join_salted
 from duecast.sources import files
 from duecast.sources.metadata import small_frame
@@ -38,6 +46,29 @@ def fewest_edits(patterns: list[str], codes: np.ndarray) -> np.ndarray:
     return costs.min(axis=1)
 
 
+@pytest.mark.parametrize("width", [1, 4, 8, 16, 25, 32, 64, 70])
+def test_the_words_of_a_band_give_what_filling_its_cells_one_by_one_gives(width):
+    chance = np.random.default_rng(width)
+    patterns, regions = chance.integers(3, size=(30, 60)), chance.integers(3, size=(29 + width, 60))
+    expected = []
+    for pattern, region in zip(patterns.T.tolist(), regions.T.tolist()):
+        costs = [0] * width + [np.inf]
+        for (row, letter), diagonal in product(enumerate(pattern), range(width)):
+            kept = costs[diagonal] + (region[row + diagonal] != letter)
+            costs[diagonal] = min(kept, costs[diagonal + 1] + 1, costs[diagonal - 1] + 1)
+        expected.append((min(costs), costs.index(min(costs))))
+    assert list(zip(*banded_distances(agreements(patterns, regions), width))) == expected
+
+
+def test_a_band_wider_than_a_machine_word_finds_what_the_full_table_finds():
+    rule, chance = MatchRule(window=300), random.Random(1)
+    window = "".join(chance.choices("abcdef", k=300))
+    texts = [corrupted(window, n_edits, chance) for n_edits in range(0, 60, 4)]
+    distances = [(t, fewest_edits([window], normal_form(text)[0])[0]) for t, text in enumerate(texts)]
+    owner, _, edits, *_ = WindowIndex([window], rule).scan(texts)
+    assert list(zip(owner, edits)) == [(t, n) for t, n in distances if n <= 30] and 5 < len(owner) < len(texts)
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 0.2, 3, 10), MatchRule(40, 0, 8, 8)], ids=str)
 def test_filter_and_band_find_just_what_the_full_table_finds(rule, sliced, monkeypatch):
