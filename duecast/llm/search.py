@@ -72,10 +72,12 @@ def search_tile(queries: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> t
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _vectors(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
+def _vectors(rows: DataFrame, key: str, vector: str, number: str) -> tuple[DataFrame, int]:
+    """One usable `vector` per `id`, and the number of ids. Vectors are shuffled for that only if an id repeats."""
     typed = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast(f"array<{number}>").alias("vector"))
+    n_rows, n_ids = typed.agg(F.count("id"), F.count_distinct("id")).first()
     usable = typed.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return usable if n_rows == n_ids else usable.groupBy("id").agg(F.min("vector").alias("vector")), n_ids
 
 
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -109,9 +111,11 @@ def top_k(
         raise ValueError("k and tile_rows must be at least 1, and fan_in at least 2")
     whole = all(isinstance(side.schema[vector].dataType.elementType, IntegralType) for side in (queries, candidates))
     number = "bigint" if whole else "double"
-    n_blocks = max(1, math.ceil(queries.count() / tile_rows))
+    queries, n_queries = _vectors(queries, key, vector, number)
+    candidates, n_candidates = _vectors(candidates, key, vector, number)
+    n_blocks = max(1, math.ceil(n_queries / tile_rows))
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(candidates.count() / tile_rows), math.ceil(2 * n_cores / n_blocks))
+    n_shards = max(math.ceil(n_candidates / tile_rows), math.ceil(2 * n_cores / n_blocks))
 
     def search(tile: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
         if block.num_rows and shard.num_rows:
@@ -122,8 +126,8 @@ def top_k(
         best = lists_of(pa.StructArray.from_arrays([-scores, ids], ["cost", "id"]), counts)
         return pa.table({"query_id": block["id"], "shard": pa.repeat(tile[1], block.num_rows), "best": best})
 
-    blocks = _dealt(_vectors(queries, key, vector, number), "block", n_blocks, "shard", n_shards)
-    shards = _dealt(_vectors(candidates, key, vector, number), "shard", n_shards, "block", n_blocks)
+    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards)
+    shards = _dealt(candidates, "shard", n_shards, "block", n_blocks)
     tiles = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
     lists = tiles.applyInArrow(search, f"query_id bigint, shard int, best array<struct<cost: {number}, id: bigint>>")
 

@@ -32,6 +32,7 @@ def test_any_tiling_matches_brute_force_despite_ties_and_a_common_vector(spark,
     found = top_k(vectors(spark, rows[::5]), vectors(spark, rows), 7, **layout)
     assert rows_of(found) == brute_force(rows[::5], rows, 7)
     assert "Join" not in plan_of(found) and "Broadcast" not in plan_of(found)
+    assert "hashpartitioning(id" not in plan_of(found)
 
 
 def test_unusable_ragged_and_repeated_rows_and_clashing_columns(spark):
