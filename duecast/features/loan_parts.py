@@ -6,7 +6,7 @@ where something happened, and an as-of join carries it forward.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -48,7 +48,7 @@ PARTS: dict[str, Callable[[Lake], DataFrame]] = {
 class LoanParts:
     """The stored parts in a catalog. A bucket is one task when they are read, so give each about 200 MB.
 
-    Without `n_buckets` there are as many as the session has shuffle partitions.
+    Without `n_buckets`, parts get as many as the stored ones have, and at first the session's shuffle partitions.
     """
 
     catalog: Catalog
@@ -60,8 +60,16 @@ class LoanParts:
         return self.catalog.bucketed_table(f"loan_part_{part}", Buckets(count, "loan_id", ["full_date"]))
 
     def store(self, lake: Lake, parts: Sequence[str] = tuple(PARTS)) -> None:
-        """Build some or all parts from their feeds. A part whose build fails keeps its old rows."""
-        together(lake.spark, *[partial(self.table(part).replace, PARTS[part](lake)) for part in parts])
+        """Build some or all parts from their feeds. A part whose build fails keeps its old rows.
+
+        Parts in unlike buckets would be shuffled by every later build, so their number changes only for all together.
+        """
+        stored = {part: count for part in PARTS if (count := self.table(part).stored_buckets())}
+        kept = {count for part, count in stored.items() if part not in parts}
+        alike = replace(self, n_buckets=self.n_buckets or max(kept or stored.values(), default=None))
+        if kept - {alike.n_buckets}:
+            raise ValueError(f"The stored parts have {stored} buckets. Store all parts to change their number")
+        together(lake.spark, *[partial(alike.table(part).replace, PARTS[part](lake)) for part in parts])
 
     def assemble(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All parts' columns for every overdue loan-day in `[start, end)`, each as it last stood by that day."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.functions.sql import quoted, text_literal
+from duecast.operators.joins import join_on_groups
 from duecast.sources.metadata import small_frame
 from duecast.sources.scratch import new_folder, temporary_folder
 
@@ -21,6 +22,10 @@ from duecast.sources.scratch import new_folder, temporary_folder
 _PENDING = "duecast.pending"
 
 
+def _names(schema: StructType) -> set[str]:
+    return {name.lower() for name in schema.names}
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Rows dealt to `count` files by a hash of `key`, and sorted there by that key and `order`.
@@ -37,7 +42,9 @@ class Buckets:
 class NamedTable:
     """A managed Parquet table, with one partition per value of the date column `day` or with `buckets`, if given.
 
-    With a declared `schema` it has those columns in that order, and reads as empty until it is first written.
+    With a declared `schema` it has those columns in that order, and reads as empty until it is first written. The
+    declaration may change between runs: a new column is null in the rows stored before, and one that is no longer
+    declared keeps its values for SQL to read and is null in later rows.
     """
 
     spark: SparkSession
@@ -61,10 +68,20 @@ class NamedTable:
         return self.spark.catalog.tableExists(self.sql_name)
 
     def read(self) -> DataFrame:
-        """The table's current rows. The catalog tells which partitions a filter on the day has to read."""
-        if self.schema is not None and not self.exists():
+        """The table's current rows. The catalog tells which partitions a filter on the day has to read.
+
+        If a replacement died between its two renames, these are the old rows, even before a write brings them back.
+        """
+        holder = next((table for table in (self, self._replaced) if table.exists()), None)
+        if holder is None and self.schema is not None:
             return small_frame(self.spark, [], self.schema)
-        return self._conformed(self.spark.table(self.sql_name))
+        rows = self.spark.table((holder or self).sql_name)
+        return rows if self.schema is None else rows.to(self.schema.toNullable())
+
+    def stored_buckets(self) -> int | None:
+        """The number of buckets that the table was written with, if it exists and has any."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").collect() if self.exists() else []
+        return next((int(value) for name, value, _ in details if name == "Num Buckets"), None)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and columns, or create it. The rows may come from the table itself.
@@ -86,8 +103,7 @@ class NamedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have the table's columns, in any order, or create the table with them."""
-        self.recover()
-        if self.exists():
+        if self._ready_for_more():
             self._insert(rows)
         else:
             self.replace(rows)
@@ -98,8 +114,7 @@ class NamedTable:
         The rows may come from the table itself. They are first written beside it and noted in its properties, so a
         failed load changes nothing, and an exchange of files that is stopped midway is finished by the next write.
         """
-        self.recover()
-        if not self.exists():
+        if not self._ready_for_more():
             self.replace(rows)
             return
         columns = self.spark.catalog.listColumns(self.sql_name)
@@ -114,20 +129,21 @@ class NamedTable:
         """Let the batch's rows, one per key, replace the stored rows with the same keys, and add the others.
 
         Of a table stored by day, only the batch's days are read and rewritten, so the day has to be among the keys.
-        `batch` is read more than once and should be cheap to read.
+        Null is a key's value like any other, so a repeated upsert changes nothing. `batch` is read more than once and
+        should be cheap to read.
         """
         if self.day and self.day.lower() not in map(str.lower, keys):
             raise ValueError(f"The keys of an upsert into {self.name} must include {self.day}")
-        self.recover()
-        if not self.exists():
+        if not self._ready_for_more():
             self.replace(batch)
             return
-        stored, write = self.read(), self.replace
+        stored, write = self.spark.table(self.sql_name), self.replace
         if self.day:
             days = {day for (day,) in batch.select(F.col(self.day).cast("date")).distinct().collect()}
             touched = F.col(self.day).isin(days - {None}) | (F.col(self.day).isNull() & F.lit(None in days))
             stored, write = stored.where(touched), self.replace_days
-        write(stored.join(batch, list(keys), "left_anti").unionByName(self._conformed(batch)))
+        others = join_on_groups(stored, batch.selectExpr(*map(quoted, keys)), keys, "left_anti")
+        write(others.union(self._in_stored_order(self._conformed(batch))))
 
     def truncate(self) -> None:
         """Drop the rows and keep the table and its columns. Does nothing if the table doesn't exist."""
@@ -148,6 +164,16 @@ class NamedTable:
         if self.exists():
             self._take_in_pending_days()
 
+    def _ready_for_more(self) -> bool:
+        """Whether there is a table to add to. It gets the declared columns that it lacks, which rewrites no file."""
+        self.recover()
+        if not self.exists():
+            return False
+        stored = _names(self._stored_schema)
+        if new := [field for field in self.schema or () if field.name.lower() not in stored]:
+            self._alter(f"ADD COLUMNS ({StructType(new).toNullable().toDDL()})")
+        return True
+
     def _take_in_pending_days(self) -> None:
         if folder := dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()).get(_PENDING):
             self._overwrite_days(self.spark.read.schema(self._stored_schema).parquet(f"{self._home}/{folder}"))
@@ -187,10 +213,11 @@ class NamedTable:
         return rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema.toNullable())
 
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
-        columns = self._stored_schema.names
-        if sorted(map(str.lower, columns)) != sorted(map(str.lower, rows.columns)):
-            raise ValueError(f"{self.name} has the columns {columns}, but the rows have {rows.columns}")
-        return rows.selectExpr(*map(quoted, columns))
+        stored, offered = self._stored_schema, _names(rows.schema)
+        if not _names(self.schema or stored) <= offered <= _names(stored):
+            raise ValueError(f"{self.name} has the columns {stored.names}, but the rows have {rows.columns}")
+        retired = {f.name: F.lit(None).cast(f.dataType) for f in stored if f.name.lower() not in offered}
+        return rows.withColumns(retired).selectExpr(*map(quoted, stored.names))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """A bucket gets one file. So does a light day, while a heavy one is split over many tasks."""

@@ -70,6 +70,8 @@ def test_a_job_that_dies_between_the_two_renames_is_undone_by_the_next_write(cat
         patch.setattr(NamedTable, "_rename_to", lambda old, new: (stop if new == table else rename)(old, new))
         publish(scores.limit(1), *place)
     assert not table.exists()
+    declared = catalog.dated_table(table.name, "full_date", "loan_id bigint, score double, full_date date")
+    assert rows_of(table.read()) == rows_of(declared.read()) == rows_of(scores)
     append_published(scores, *place)
     assert rows_of(table.read()) == rows_of(scores.union(scores)) and names_in(catalog) == [table.name]
 
@@ -125,6 +127,28 @@ def test_an_upsert_neither_reads_nor_rewrites_other_days_and_leaves_nothing_behi
     assert [path.name for path in other_day.parents[2].iterdir()] == ["master"]
 
 
+def test_a_repeated_upsert_changes_nothing_even_where_keys_are_null(spark, master):
+    nameless = [(None, day(2), 0.9)]
+    for _ in range(2):
+        master.upsert(small_frame(spark, BATCH + nameless, MASTER), KEYS)
+        assert rows_of(master.read()) == nameless + MERGED
+
+
+def test_a_master_takes_on_new_columns_and_keeps_the_values_of_retired_ones(spark, catalog, master):
+    changed = "loan_id bigint, full_date date, `call note` string"
+    later, files = catalog.dated_table("master", "full_date", changed), master.read().inputFiles()
+    assert rows_of(later.read()) == [(loan, when, None) for loan, when, _ in STORED]
+    later.upsert(small_frame(spark, [(1, day(2), "again")], changed), KEYS)
+    later.append(small_frame(spark, [(5, day(4), "first")], changed))
+    assert rows_of(spark.table(later.sql_name), *KEYS, "score", "call note") == [
+        (1, day(1), 0.1, None), (1, day(2), None, "again"), (2, day(2), 0.3, None), (3, None, 0.4, None),
+        (5, day(4), None, "first"),
+    ]
+    assert {file for file in files if "2023-06-02" not in file} < set(later.read().inputFiles())
+    with pytest.raises(ValueError, match="has the columns"):
+        later.append(small_frame(spark, BATCH, MASTER))
+
+
 def test_a_failed_load_of_days_changes_nothing(master):
     with pytest.raises(Exception, match="spoilt row"):
         master.replace_days(master.read().withColumn("score", F.expr("IF(loan_id = 2, raise_error('spoilt row'), 1D)")))
@@ -182,6 +206,10 @@ def test_loan_parts_are_joined_without_a_shuffle_and_rebuilt_one_by_one(spark, l
         assert any(assembled.toArrow()["was_called"].to_pylist())
         assert "Exchange" not in plan_of(assembled) and "Bucketed: false" not in plan_of(assembled)
 
-    parts.store(lake_with(lake, tmp_path / "quiet", collection_calls=lake["collection_calls"].limit(0)), ["calls"])
+    quiet = lake_with(lake, tmp_path / "quiet", collection_calls=lake["collection_calls"].limit(0))
+    with pytest.raises(ValueError, match="Store all parts"):
+        LoanParts(catalog, 5).store(quiet, ["calls"])
+    LoanParts(catalog).store(quiet, ["calls"])
+    assert parts.table("calls").stored_buckets() == 3 and "Exchange" not in plan_of(parts.assemble())
     assert sorted(parts.table("history").read().inputFiles()) == history and len(history) == 3
     assert set(rows_of(parts.assemble(day(1), day(20)), "was_called", "disposition")) == {(False, None)}
