@@ -28,7 +28,6 @@ from duecast.models.releases import Releases, live_model
 from duecast.models.scoring import SuppliedModel
 from duecast.models.training import DEFAULT_BOOSTING, Boosting
 from duecast.models.trees import TreeModel
-from duecast.models.versions import make_live
 from duecast.operators.experiments import LISTED_SHARE, RIVALS
 from duecast.operators.periods import in_baseline, training_rows
 from duecast.operators.versions import current_scores
@@ -88,7 +87,7 @@ OPTIONS = {
     "--run-date": {"type": parse_day, "help": "the day that the run is for; later days wait for later runs"},
     "--database": {"help": "keep the tables by name in this database of the session's catalog"},
     "--parts": {"nargs": "+", "choices": PARTS, "default": tuple(PARTS)},
-    "--buckets": {"type": int, "help": "the same number for all parts; by default the shuffle partitions"},
+    "--buckets": {"type": int, "help": "the same for all parts; by default as stored, or the shuffle partitions"},
     "--from-loan-parts": {"metavar": "DATABASE", "help": "take the loans' features from the parts stored there"},
     "--from-summaries": {"action": "store_true", "help": "take the borrowers' features from their stored summaries"},
     "--whole": {"action": "store_true", "help": "take in the large old loads too"},
@@ -98,6 +97,7 @@ OPTIONS = {
     "--identifier": {"default": scoring.RESULTS, "help": "the first part of the table's name"},
     "--master-of": {"help": "use this model's master table instead of the lake's score history"},
     "--output": {"default": CURE_MODEL, "help": "what the result table is named after"},
+    "--beyond-chance": {"action": "store_true", "help": "promote only if the lead's 95%% interval lies above 0"},
     "--redo": {"action": "store_true", "help": "replace finished days too"},
     "--run-key": {"help": "build anew unless the unscored features were built under this key"},
     "--seed": {"type": int, "default": SEED},
@@ -162,9 +162,7 @@ def score_models(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
 @command("--model", "--location", "--name", "--version")
 def go_live(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Let a job's scheduled runs score with the model at a location. Earlier models stay for a rollback."""
-    if args.version:
-        make_live(lake.spark, args.location, args.version)
-    Releases(warehouse, args.model).go_live(args.location, args.name)
+    Releases(warehouse, args.model).go_live(args.location, args.name, args.version)
 
 
 @command("--model", "--to")
@@ -338,10 +336,11 @@ def train_roll_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     training.train_roll_model(lake["feature_base"], manifest, folder, periods=args.sample, boosting=_boosting(args))
 
 
-@command("--model-folder", "--sample", "--trees", "--depth", "--seed")
+@command("--model-folder", "--sample", "--trees", "--depth", "--seed", "--beyond-chance")
 def promote_model(lake: Lake, warehouse: Warehouse, args: Arguments) -> None:
     """Train a challenger to a folder's live model, and make it live if it wins on the validation period."""
-    promotion.promote(lake["feature_base"], warehouse, args.model_folder, args.sample, _boosting(args))
+    snapshot = lake["feature_base"]
+    promotion.promote(snapshot, warehouse, args.model_folder, args.sample, _boosting(args), args.beyond_chance)
 
 
 @command("--model-folder", "--sample")

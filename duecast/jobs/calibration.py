@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.jobs.master import COMBINED, combined_inputs, combined_model
-from duecast.models.calibration import BLOCKS_SCHEMA, CALIBRATED, Calibration, fit_calibration
+from duecast.models.calibration import CALIBRATED, fit_calibration, store_calibration, with_calibrated
 from duecast.operators.metrics import brier_score
 from duecast.operators.periods import in_baseline
 from duecast.operators.versions import current_labels
@@ -28,36 +28,28 @@ class CalibrationRun:
     calibrated_brier: float | None
 
 
-def calibration_table(warehouse: Warehouse, model_name: str) -> Table:
-    """The blocks of a model's calibration."""
-    return warehouse.table(f"calibration_{model_name.lower()}", BLOCKS_SCHEMA)
-
-
-def with_calibrated(scored: DataFrame, warehouse: Warehouse, model_name: str) -> DataFrame:
-    """Add `calibrated_pd` to any scores of a model, by its stored calibration. No label is needed."""
-    return Calibration.from_blocks(calibration_table(warehouse, model_name).read()).apply(scored, SCORE)
-
-
 def calibrate(
-    scored: DataFrame, warehouse: Warehouse, model_name: str, periods: SamplePeriods = SAMPLE
+    scored: DataFrame, warehouse: Warehouse, job_name: str, periods: SamplePeriods = SAMPLE, model: str = ""
 ) -> CalibrationRun:
     """Store the calibration of a model's scored and labelled rows, and all the rows with their calibrated scores.
 
-    Only the calendar days of the training period are fitted, and only later ones judge the fit.
+    Only the calendar days of the training period are fitted, and only later ones judge the fit. Where a job's
+    model can change, `model` is the identity of the one that gave the scores.
     """
-    table = warehouse.table(f"calibrated_{model_name.lower()}")
+    table = warehouse.table(f"calibrated_{job_name.lower()}")
     with staging(scored) as rows:
         blocks = fit_calibration(rows.where(in_baseline(periods=periods)), SCORE, LABEL)
-        calibration_table(warehouse, model_name).replace(blocks)
-        table.replace(with_calibrated(rows, warehouse, model_name))
+        store_calibration(blocks, warehouse, job_name, model)
+        table.replace(with_calibrated(rows, warehouse, job_name, model))
     later = table.read().where(F.to_date("full_date") > periods.train_end)
     run = CalibrationRun(table, *later.agg(brier_score(SCORE, LABEL), brier_score(CALIBRATED, LABEL)).first())
-    log.info("Brier score of %s out of time: %s raw, %s calibrated", model_name, run.raw_brier, run.calibrated_brier)
+    log.info("Brier score of %s out of time: %s raw, %s calibrated", job_name, run.raw_brier, run.calibrated_brier)
     return run
 
 
 def calibrate_combined(lake: Lake, warehouse: Warehouse, periods: SamplePeriods = SAMPLE) -> CalibrationRun:
     """`calibrate` the live second-stage model on every loan-day that a module has scored."""
-    scored = combined_model(lake, warehouse).score(combined_inputs(lake["model_scores"]))
+    live = combined_model(lake, warehouse)
+    scored = live.model.score(combined_inputs(lake["model_scores"]))
     labelled = scored.join(current_labels(lake["score_history"]), list(LOAN_DAY), "left")
-    return calibrate(labelled.select(*LOAN_DAY, LABEL, SCORE), warehouse, COMBINED, periods)
+    return calibrate(labelled.select(*LOAN_DAY, LABEL, SCORE), warehouse, COMBINED, periods, live.identity)

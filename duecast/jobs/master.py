@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from duecast.functions.dates import day_of, in_window, parse_day
 from duecast.functions.numbers import nan_as_null
 from duecast.jobs.scoring import score_and_publish
-from duecast.models.releases import live_model
-from duecast.models.scoring import Model
+from duecast.models.calibration import with_calibrated
+from duecast.models.releases import LiveModel, live_model
 from duecast.operators.cleaning import impute_numeric
 from duecast.operators.modules import MODULE_COLUMNS, module_scores
 from duecast.operators.versions import current_scores
@@ -138,9 +138,9 @@ def combined_inputs(model_scores: DataFrame) -> DataFrame:
     return impute_numeric(module_scores(model_scores), list(MODULE_COLUMNS.values()))
 
 
-def combined_model(lake: Lake, warehouse: Warehouse) -> Model:
+def combined_model(lake: Lake, warehouse: Warehouse) -> LiveModel:
     """The live second-stage model."""
-    return live_model(lake, warehouse, COMBINED, Manifest.numerical(MODULE_COLUMNS.values())).model
+    return live_model(lake, warehouse, COMBINED, Manifest.numerical(MODULE_COLUMNS.values()))
 
 
 def score_combined(
@@ -151,13 +151,17 @@ def score_combined(
     started_at: datetime | None = None,
     store: Store | None = None,
 ) -> Master:
-    """Score every loan-day that any module has seen with the second-stage model, publish, and upsert."""
+    """Score every loan-day that any module has seen with the second-stage model, publish, and upsert.
+
+    The master also gets each score's `calibrated_pd`, which is null unless the live model has been calibrated.
+    """
     started_at, run_log, store = started_at or _now(), RunLog(lake, warehouse), store or warehouse
     recent = lake["model_scores"].where(in_window("full_date", run_log.start_date(COMBINED, start)))
-    model = combined_model(lake, warehouse)
-    run = score_and_publish(combined_inputs(recent), model, store, COMBINED, target, keys=LOAN_DAY)
+    live = combined_model(lake, warehouse)
+    run = score_and_publish(combined_inputs(recent), live.model, store, COMBINED, target, keys=LOAN_DAY)
 
-    results = run.rows().select(*LOAN_DAY, *map(str.lower, model.manifest.inputs), SCORE, FLAG)
+    results = run.rows().select(*LOAN_DAY, *map(str.lower, live.model.manifest.inputs), SCORE, FLAG)
+    results = with_calibrated(results, warehouse, COMBINED, live.identity)
     master = store.dated_table(f"master_{COMBINED.lower()}", "full_date", results.schema)
     master.upsert(results, LOAN_DAY)
     run_log.log_success(COMBINED, started_at)

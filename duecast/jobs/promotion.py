@@ -1,16 +1,23 @@
 """Refreshing the live model: a challenger replaces it only by ranking unseen rows better."""
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from duecast.models.external import SavedClassifier
 from duecast.models.loading import load_model
+from duecast.models.mixed import MixedModel
+from duecast.models.pipelines import SparkPipeline
+from duecast.models.scoring import Model
 from duecast.models.training import DEFAULT_BOOSTING, Boosting, train_boosted_trees
-from duecast.models.versions import live_version, make_live
+from duecast.models.versions import StoredModel, card_of, live_version, make_live
+from duecast.operators.comparison import compare_ginis
 from duecast.operators.metrics import gini
 from duecast.operators.periods import training_rows, up_to
 from duecast.settings import SAMPLE, SamplePeriods
+from duecast.sources.manifests import CATEGORICAL
 from duecast.sources.metadata import small_frame
 from duecast.sources.publishing import spelt_like
 from duecast.sources.scratch import checkpointed
@@ -20,52 +27,84 @@ log = logging.getLogger(__name__)
 
 
 class Contest(NamedTuple):
-    """Two versions in a model folder, their Ginis on the validation period, and the role of the one that won."""
+    """Two versions in a model folder, their Ginis on the validation period, and the role of the one that won.
+
+    A champion that was saved elsewhere has an empty version. `gap_low` is the lower end of the 95% interval of the
+    challenger's lead, if that was tested.
+    """
 
     model_folder: str
     champion_version: str
     challenger_version: str
     champion_gini: float | None
     challenger_gini: float | None
+    gap_low: float | None
     live_model: str
 
 
 def contests_table(warehouse: Warehouse) -> Table:
     """One row for every `Contest` so far."""
-    columns = [f"{name} {'double' if name.endswith('gini') else 'string'}" for name in Contest._fields]
+    columns = [f"{name} {'double' if name.endswith(('gini', 'low')) else 'string'}" for name in Contest._fields]
     return warehouse.table("model_contests", ", ".join(columns))
 
 
+def _challenger(champion: Model, rows: DataFrame, boosting: Boosting) -> StoredModel:
+    """Boosted trees on the champion's inputs, which take as categories those that the champion takes as such."""
+    manifest, label, categories = champion.manifest.ignoring_case(), champion.label, []
+    if isinstance(champion, MixedModel):
+        numbers = replace(manifest, inputs=tuple(name for name in manifest.inputs if name not in champion.categories))
+        return MixedModel.train(rows, numbers, champion.categories, label, boosting)
+    if isinstance(champion, SparkPipeline):
+        categories = champion.categories
+    elif isinstance(champion, SavedClassifier):
+        categories = manifest.having_role(CATEGORICAL, manifest.inputs)
+    if categories:
+        return SparkPipeline.train(rows, manifest, categories, label, boosting)
+    return train_boosted_trees(rows, manifest, label, boosting)
+
+
 def promote(
     snapshot: DataFrame,
     warehouse: Warehouse,
     folder: str,
     periods: SamplePeriods = SAMPLE,
     boosting: Boosting = DEFAULT_BOOSTING,
+    beyond_chance: bool = False,
 ) -> Contest:
     """Train boosted trees on the live model's inputs, and make them live if their validation Gini is higher.
 
     Both versions stay in the folder. The contest is recorded first and the live model changed last, so a stopped run
     leaves the champion live. Without both labels in the validation period the champion stays too. Every scheduled job
     whose live release is this folder scores with the winner from its next run on.
+
+    Of two equally good models, the challenger leads every other time. With `beyond_chance` it wins only if DeLong's
+    95% interval of its lead lies above 0, which spares the calling lists a change of model for nothing.
     """
     spark = snapshot.sparkSession
+    if card_of(spark, folder):
+        raise ValueError(f"{folder} is one version, which never changes. Pass the model folder that holds it")
     champion = load_model(spark, folder)
     snapshot = spelt_like(snapshot, champion.manifest.inputs)
     label, versions = champion.label, {"champion": live_version(spark, folder)}
-    challenger = train_boosted_trees(training_rows(snapshot, label, periods), champion.manifest, label, boosting)
+    challenger = _challenger(champion, training_rows(snapshot, label, periods), boosting)
     versions["challenger"] = challenger.store(spark, folder)
 
     unseen = snapshot.where(~up_to(periods.oot_end) & up_to(periods.validation_end))
     for role, version in versions.items():
         unseen = load_model(spark, folder, version).score(unseen, role)
-    scores = checkpointed(unseen.unpivot(label, list(versions), "role", "score"))
-    ginis = {row.role: row.gini for row in gini(scores, "score", label, ["role"]).collect()}
-    old, new = ginis.get("champion"), ginis.get("challenger")
-    winner = "challenger" if None not in (old, new) and new > old else "champion"
+    scores = checkpointed(unseen.select(label, *versions))
+    stacked = scores.unpivot(label, list(versions), "role", "score")
+    ginis = {row.role: row.gini for row in gini(stacked, "score", label, ["role"]).collect()}
+    old, new, gap_low = ginis.get("champion"), ginis.get("challenger"), None
+    wins = None not in (old, new) and new > old
+    if wins and beyond_chance:
+        gap_low = compare_ginis(scores, "challenger", "champion", label).first().gap_low
+        wins = gap_low is not None and gap_low > 0
 
-    contest, record = Contest(folder, *versions.values(), old, new, winner), contests_table(warehouse)
+    contest = Contest(folder, *versions.values(), old, new, gap_low, "challenger" if wins else "champion")
+    record = contests_table(warehouse)
     record.append(small_frame(spark, [contest], record.schema))
-    make_live(spark, folder, versions[winner])
+    if wins:
+        make_live(spark, folder, versions["challenger"])
     log.info("%s", contest)
     return contest

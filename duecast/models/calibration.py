@@ -1,5 +1,10 @@
-"""Turning scores into chances that come true as often as they say, without changing their order."""
+"""Turning scores into chances that come true as often as they say, without changing their order.
 
+A calibration holds only for the model whose scores it was fitted on. A job therefore keeps one for each of its models:
+a new model has none until it is calibrated, and an earlier one finds its own again after a rollback.
+"""
+
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +15,11 @@ from pyspark.sql import functions as F
 from duecast.functions.numbers import finite
 from duecast.operators.isotonic import rising_blocks
 from duecast.operators.metrics import score_counts
+from duecast.settings import SCORE
 from duecast.sources.metadata import collect_at_most
+from duecast.sources.warehouse import Table, Warehouse
+
+log = logging.getLogger(__name__)
 
 BLOCKS_SCHEMA = "low double, high double, positives bigint, negatives bigint"
 CALIBRATED = "calibrated_pd"
@@ -52,3 +61,23 @@ class Calibration:
             return pa.array(np.minimum(np.interp(values, knots, chances), ceilings), mask=np.isnan(values))
 
         return rows.withColumn(column, calibrated(finite(score)))
+
+
+def calibration_table(warehouse: Warehouse, job_name: str) -> Table:
+    """The blocks of a job's calibrations, each with the identity of its `model`."""
+    return warehouse.table(f"calibration_{job_name.lower()}", f"model string, {BLOCKS_SCHEMA}")
+
+
+def store_calibration(blocks: DataFrame, warehouse: Warehouse, job_name: str, model: str = "") -> None:
+    """Make some blocks the calibration of one of a job's models, and keep those of the others."""
+    own, table = blocks.withColumn("model", F.lit(model)), calibration_table(warehouse, job_name)
+    table.merge(own, lambda stored: stored.where(F.col("model") != model).unionByName(own))
+
+
+def with_calibrated(scored: DataFrame, warehouse: Warehouse, job_name: str, model: str = "") -> DataFrame:
+    """Add `calibrated_pd` to any scores of a model, by its stored calibration, or null. No label is needed."""
+    table = calibration_table(warehouse, job_name)
+    calibration = Calibration.from_blocks(table.read().where(F.col("model") == model))
+    if table.exists() and not len(calibration.scores):
+        log.warning("%s has no calibration for its model %s, so %s is null", job_name, model, CALIBRATED)
+    return calibration.apply(scored, SCORE)

@@ -1,7 +1,7 @@
-"""Finding label 1 among a classifier's classes.
+"""Asking a classifier that was trained elsewhere for its chance of label 1.
 
-It is the second of 0 and 1. But a model that was trained elsewhere may have ordered its classes by frequency, or have
-learnt a stray label such as -1 as a class of its own, and its second probability is then that of no cure.
+That label is the second of 0 and 1. But such a model may have ordered its classes by frequency, or have learnt a stray
+label such as -1 as a class of its own, and its second probability is then that of no cure.
 """
 
 import sys
@@ -25,7 +25,24 @@ def place_of_one(classes: Sequence) -> int:
     raise ValueError(f"The model's classes {list(map(str, classes))} don't include the label 1")
 
 
+def require_usable(classifier: object, n_inputs: int) -> None:
+    """Raise an error if, by what an object tells of itself, it can't turn so many inputs into a chance of label 1."""
+    if not callable(getattr(classifier, "predict_proba", None)):
+        raise ValueError(f"A {type(classifier).__name__} has no predict_proba")
+    if (n_learnt := getattr(classifier, "n_features_in_", n_inputs)) != n_inputs:
+        raise ValueError(f"The classifier was fitted on {n_learnt} inputs, but its manifest lists {n_inputs}")
+    place_of_one(getattr(classifier, "classes_", (0, 1)))
+
+
+def _as_learnt(classifier: object, inputs: pd.DataFrame) -> pd.DataFrame:
+    """The inputs in the case and order of the classifier's `feature_names_in_`, if those are the same names."""
+    learnt, offered = list(map(str, getattr(classifier, "feature_names_in_", ()))), inputs.columns.str.lower()
+    if sorted(map(str.lower, learnt)) != sorted(offered):
+        return inputs
+    return inputs.set_axis(offered, axis=1)[list(map(str.lower, learnt))].set_axis(learnt, axis=1)
+
+
 def chance_of_one(classifier: object, inputs: pd.DataFrame) -> np.ndarray:
     """The column of `predict_proba` that belongs to label 1. Without `classes_`, that is the second."""
     place = place_of_one(getattr(classifier, "classes_", (0, 1)))
-    return np.asarray(classifier.predict_proba(inputs), np.float64)[:, place]
+    return np.asarray(classifier.predict_proba(_as_learnt(classifier, inputs)), np.float64)[:, place]

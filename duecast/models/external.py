@@ -8,19 +8,21 @@ files that you trust.
 import inspect
 import io
 import pickle
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from duecast.models.classes import chance_of_one
+from duecast.models.classes import chance_of_one, require_usable
 from duecast.operators.cleaning import cleaned_inputs
 from duecast.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
 from duecast.settings import LABEL, SCORE
@@ -42,7 +44,8 @@ def _opener(spark: SparkSession, path: str) -> Callable[[], BinaryIO]:
 
         def fetch() -> BinaryIO:
             file_system, location = FileSystem.from_uri(uri)
-            return file_system.open_input_stream(location, compression=None, buffer_size=1 << 20)
+            # Pickles of protocols up to 3 are read by lines, which Arrow's own streams can't do.
+            return io.BufferedReader(file_system.open_input_stream(location, compression=None), 1 << 20)
 
         return fetch
     if files.size_of(spark, path) > broadcast_limit(spark):
@@ -89,6 +92,23 @@ class SavedClassifier:
         """The model in a folder's two CSV manifests and classifier file. Only the manifests are opened."""
         return cls(load_manifest(spark, location), f"{location}/{CLASSIFIER_FILE}", label)
 
+    def try_out(self, spark: SparkSession) -> None:
+        """Let one executor load the classifier, and raise a `ValueError` if scoring with it would be bound to fail.
+
+        That shows a damaged file, a library that the executors lack, and a manifest of another length.
+        """
+        open_file, n_inputs = _opener(spark, self.path), len(self.manifest.distinct_inputs)
+
+        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with open_file() as file:
+                require_usable(pickle.load(file), n_inputs)
+            yield from batches
+
+        try:
+            spark.range(1, numPartitions=1).mapInArrow(load, "id bigint").collect()
+        except PythonException as error:
+            raise ValueError(f"The executors can't score with {self.path}: {error}") from error
+
     def score(self, rows: DataFrame, column: str = SCORE) -> DataFrame:
         """Add the classifier's probability of class 1, without a shuffle."""
         inputs = cleaned_inputs(rows, self.manifest.ignoring_case())

@@ -154,6 +154,13 @@ class SparkPipeline(StoredModel):
         """The last stage that gives class probabilities."""
         return [stage for stage in _stages(self.pipeline) if stage.hasParam("probabilityCol")][-1]
 
+    @property
+    def categories(self) -> list[str]:
+        """The inputs that the manifest calls categorical, or that one of the pipeline's indexers reads."""
+        indexed = {name.lower() for name, _, _ in _indexed(self.pipeline)}
+        inputs = self.manifest.distinct_inputs
+        return [name for name in inputs if name.lower() in indexed or self.manifest.role(name) == CATEGORICAL]
+
     @property
     def _learnt_from(self) -> str:
         """The column in which the classifier was given the label."""

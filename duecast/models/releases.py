@@ -5,15 +5,17 @@ below it remain for a rollback. Where a location is a model folder, the job foll
 promotion there reaches the next run.
 """
 
+import hashlib
 import json
 import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from duecast.models.external import SavedClassifier
 from duecast.models.loading import load_model
 from duecast.models.scoring import Model
 from duecast.models.trees import TreeModel
-from duecast.models.versions import live_version
+from duecast.models.versions import describe, live_version, make_live
 from duecast.sources.lake import Lake
 from duecast.sources.manifests import Manifest
 from duecast.sources.warehouse import Warehouse
@@ -29,11 +31,16 @@ class Release(NamedTuple):
 
 
 class LiveModel(NamedTuple):
-    """A loaded model, its release's name, and its version if it comes from a model folder."""
+    """A loaded model, its release's name, and its version if it comes from a model folder.
+
+    Names can be reused, so what holds for one model alone is filed under its `identity`: the place of its files, or
+    for the lake's model, which is replaced in place, a digest of its trees.
+    """
 
     model: Model
     name: str
     version: str | None
+    identity: str
 
 
 @dataclass(frozen=True)
@@ -53,10 +60,15 @@ class Releases:
         own = Release(self.job_name, self.home if live_version(self.warehouse.spark, self.home) else None)
         return [own, *(Release(*entry) for entry in json.loads(self.warehouse.note(self._note) or "[]"))]
 
-    def go_live(self, location: str, name: str | None = None) -> Release:
-        """Let runs score with the model at a location from now on. If it can't be loaded, nothing changes."""
+    def go_live(self, location: str, name: str | None = None, version: str | None = None) -> Release:
+        """Let runs score with the model at a location from now on. If it can't be loaded, nothing changes.
+
+        A `version` is made the live one of the model folder there.
+        """
         location = location.rstrip("/")
-        load_model(self.warehouse.spark, location)
+        self._try_out(location, version)
+        if version:
+            make_live(self.warehouse.spark, location, version)
         release, history = Release(name or location.rpartition("/")[2], location), self.history()
         return self._keep(history if history[-1] == release else [*history, release])
 
@@ -70,9 +82,14 @@ class Releases:
         if not places:
             raise ValueError(f"{self.job_name} has no earlier release {to or ''}".strip())
         if location := history[places[-1]].location:
-            load_model(self.warehouse.spark, location)
+            self._try_out(location)
         return self._keep(history[: places[-1] + 1])
 
+    def _try_out(self, location: str, version: str | None = None) -> None:
+        model = load_model(self.warehouse.spark, location, version)
+        if isinstance(model, SavedClassifier):
+            model.try_out(self.warehouse.spark)
+
     @property
     def _note(self) -> str:
         return f"releases_{self.job_name.lower()}"
@@ -90,6 +107,8 @@ def live_model(lake: Lake, warehouse: Warehouse, job_name: str, manifest: Manife
     """
     name, location = Releases(warehouse, job_name).history()[-1]
     if location is None:
-        return LiveModel(TreeModel.from_lake(lake, job_name, manifest), name, None)
+        model = TreeModel.from_lake(lake, job_name, manifest)
+        return LiveModel(model, name, None, hashlib.sha256(json.dumps(model.nodes).encode()).hexdigest())
     version = live_version(lake.spark, location) or None
-    return LiveModel(load_model(lake.spark, location, version), name, version)
+    place = describe(lake.spark, location, version)[0] if version else location
+    return LiveModel(load_model(lake.spark, place), name, version, place)

@@ -18,6 +18,7 @@ from duecast.functions.dates import in_window
 from duecast.jobs import features, master, scoring
 from duecast.jobs.backfill import backfill
 from duecast.jobs.calibration import calibrate_combined
+from duecast.models.calibration import CALIBRATED
 from duecast.models.explanation import explain, node_values
 from duecast.models.external import save_classifier
 from duecast.models.pipelines import PIPELINE_FOLDER
@@ -182,7 +183,14 @@ def refresh_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the three modules' outputs with the second-stage model, and return its master table."""
-    return master.score_combined(Lake(spark, data_dir), Warehouse.scratch(spark)).read()
+    return master.score_combined(Lake(spark, data_dir), Warehouse.scratch(spark)).read().drop(CALIBRATED)
+
+
+def calibrated_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate the second-stage model, and let its scheduled run keep true chances of cure in a catalog master."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.scratch(spark)
+    calibrate_combined(lake, warehouse)
+    return master.score_combined(lake, warehouse, store=Catalog.scratch(spark)).read()
 
 
 def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

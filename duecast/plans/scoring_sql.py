@@ -188,6 +188,10 @@ SELECT *, avg((pred_pd - auto_cure_flag) ** 2) FILTER (full_date > '2023-05-15')
        avg((calibrated_pd - auto_cure_flag) ** 2) FILTER (full_date > '2023-05-15') OVER () AS calibrated_brier
 FROM calibrated"""
 
+CALIBRATED_MASTER = f"""
+SELECT master.*, calibrated_pd
+FROM ({COMBINED_MASTER}) master LEFT JOIN ({CALIBRATED_SCORES}) chances USING (loan_id, full_date)"""
+
 LINED_UP_MODULES = f"SELECT * FROM {MODULE_SCORES}"
 
 TREE_SCORES = f"{scored_snapshot()} SELECT loan_id, full_date, pred_pd FROM scored"

@@ -1,6 +1,7 @@
 """Models that are loaded from a location, put live and rolled back, and the scheduled jobs that follow them."""
 
 import os
+import pickle
 import shutil
 import uuid
 from dataclasses import replace
@@ -8,7 +9,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from duecast.jobs import master, scoring
 from duecast.models import external
@@ -63,6 +64,55 @@ def test_the_score_is_the_chance_of_label_one_wherever_a_classifier_lists_it(spa
         assert rows_of(model.score(spark.range(3, numPartitions=1).toDF("x"))) == [(0, 0.0), (1, 0.1), (2, 0.2)]
 
 
+@pytest.mark.parametrize("learnt, given", [(["B", "A"], ["B", "A"]), (["Column_0", "Column_1"], ["a", "b"])])
+def test_a_classifier_that_remembers_its_inputs_names_gets_them_as_it_learnt_them(spark, tmp_path, learnt, given):
+    def predict_proba(inputs):
+        assert list(inputs.columns) == given
+        return inputs.rename(columns=str.lower)[["b", "a"]].to_numpy()
+
+    classifier = SimpleNamespace(feature_names_in_=np.array(learnt), predict_proba=predict_proba)
+    supplied = SuppliedModel(Manifest.numerical(["a", "b"]), classifier)
+    save_classifier(spark, classifier, supplied.manifest, str(tmp_path))
+    for model in supplied, load_model(spark, str(tmp_path)):
+        assert rows_of(model.score(spark.sql("SELECT 0.25D AS a, 0.75D AS b")), SCORE) == [(0.25,)]
+
+
+@pytest.mark.parametrize("protocol", [2, 3])
+def test_a_classifier_pickled_by_an_old_python_scores(lake, saved_scorecard, protocol):
+    spark, snapshot, scorecard = lake.spark, lake["feature_base"], example_scorecard()
+    files.write_bytes(spark, f"{saved_scorecard}/{CLASSIFIER_FILE}", cloudpickle.dumps(scorecard.classifier, protocol))
+    assert_same_rows(scores_of(load_model(spark, saved_scorecard), snapshot), scores_of(scorecard, snapshot))
+
+
+# Made-up classifier files, each deliberately unusable, by what is wrong with them.
+UNUSABLE = {
+    "UnpicklingError": pickle.dumps(SimpleNamespace(predict_proba=len))[:-9],
+    "No module named 'absent_library'": b"cabsent_library\nForest\n.",
+    "has no predict_proba": pickle.dumps({"weights": [1.0]}),
+    "fitted on 99 inputs": pickle.dumps(SimpleNamespace(predict_proba=len, n_features_in_=99)),
+    "don't include the label 1": pickle.dumps(SimpleNamespace(predict_proba=len, classes_=["no", "yes"])),
+}
+
+
+@pytest.mark.parametrize("fault", UNUSABLE)
+def test_a_classifier_that_the_executors_cannot_use_does_not_go_live(spark, warehouse, saved_scorecard, fault):
+    files.write_bytes(spark, f"{saved_scorecard}/{CLASSIFIER_FILE}", UNUSABLE[fault])
+    releases = Releases(warehouse, "DS")
+    with pytest.raises(ValueError, match=fault):
+        releases.go_live(saved_scorecard)
+    assert releases.history() == [("DS", None)]
+
+
+def test_a_damaged_version_leaves_its_folders_live_version_as_it_is(lake, run, tmp_path):
+    spark, folder, model = lake.spark, str(tmp_path / "model"), TreeModel.from_lake(lake, "ANL")
+    sound, damaged = model.store(spark, folder), model.store(spark, folder)
+    save_manifest(spark, Manifest.numerical(["unrelated"]), describe(spark, folder, damaged)[0])
+    run(f"go-live --location {folder} --version {sound}")
+    with pytest.raises(ValueError, match="not on its input list"):
+        run(f"go-live --location {folder} --version {damaged}")
+    assert live_version(spark, folder) == sound
+
+
 def test_classes_without_label_one_are_an_error():
     with pytest.raises(ValueError, match="don't include the label 1"):
         place_of_one(["cured", "overdue"])
@@ -130,8 +180,9 @@ def test_releases_stack_up_and_a_step_that_cannot_be_loaded_changes_nothing(lake
         releases.go_live(saved_scorecard)
     run(f"go-live --model ANL --location {folder} --name small")
     assert [release.name for release in releases.history()] == ["ANL", "card", "small"]
-    assert live_model(lake, warehouse, "ANL")[1:] == ("small", live_version(lake.spark, folder))
-    assert live_model(lake, warehouse, "DS") == (TreeModel.from_lake(lake, "DS"), "DS", None)
+    version = live_version(lake.spark, folder)
+    assert live_model(lake, warehouse, "ANL")[1:] == ("small", version, f"{folder}/versions/{version}")
+    assert live_model(lake, warehouse, "DS")[:3] == (TreeModel.from_lake(lake, "DS"), "DS", None)
 
     os.remove(f"{saved_scorecard}/{CLASSIFIER_FILE}")
     for step in releases.roll_back, lambda: releases.go_live(warehouse.folder("nothing")):

@@ -152,7 +152,7 @@ def test_a_weak_champion_is_replaced_only_by_a_finished_and_judged_run(lake, war
         patch.setattr(promotion, "contests_table", stop)
         promotion.promote(snapshot, warehouse, folder, boosting=QUICK)
     unjudged = promotion.promote(snapshot.where("full_date <= '2023-05-25'"), warehouse, folder, boosting=QUICK)
-    assert unjudged[-3:] == (None, None, "champion") and load_model(spark, folder) == champion
+    assert unjudged[-4:] == (None, None, None, "champion") and load_model(spark, folder) == champion
 
     contest = promotion.promote(snapshot, warehouse, folder, boosting=QUICK)
     assert load_model(spark, folder) == load_model(spark, folder, contest.challenger_version) != champion
