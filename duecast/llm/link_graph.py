@@ -4,34 +4,69 @@ Good sites seldom link to bad ones. Trust therefore flows along the links from t
 them from blocked seeds, to the hosts that link there. Both flows share one table of arcs and one join per round.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import crowded_keys, fits_broadcast, join_salted
+from duecast.operators.joins import fits_broadcast, lookup
 from duecast.sources.scratch import checkpointed, staged, temporary_folder
 
+ARCS_PER_LIST = 1000
+
 _NODE = ["is_trust", "host"]
+_LIST = [*_NODE, "list_no"]
+
+
+def _adjacency(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Every node's `next` hosts in lists of about `ARCS_PER_LIST` at most, partitioned and sorted for joining."""
+    hubs = degrees.where("n_lists > 1").select(*_NODE, "n_lists")
+    numbered = lookup(arcs, hubs, _NODE).withColumn("list_no", F.expr("pmod(xxhash64(next), coalesce(n_lists, 1))"))
+    dealt = numbered.repartition(int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_LIST)
+    return dealt.groupBy(*_LIST).agg(F.collect_list("next").alias("next")).sortWithinPartitions(*_LIST)
 
 
-def _waves(links: DataFrame, seeds: DataFrame, damping: float, rounds: int, folder: str) -> Iterator[DataFrame]:
+@contextmanager
+def _routes(arcs: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that repeats each node's row for all its `next` hosts, and shuffles no arc to do so.
+
+    The rows of few nodes are broadcast. A larger graph is partitioned once and cached, and each node's row travels to
+    its lists. A hub has many, in different tasks. What a lost executor held is rebuilt from the stored links.
+    """
+    # Only nodes with arcs send anything, so this one measurement bounds every round's broadcast.
+    if fits_broadcast(degrees):
+        yield lambda sent: arcs.join(F.broadcast(sent), _NODE)
+        return
+    lists = _adjacency(arcs, degrees).persist()
+
+    def follow(sent: DataFrame) -> DataFrame:
+        addressed = sent.withColumn("list_no", F.expr("explode(sequence(0L, n_lists - 1))"))
+        return lists.hint("merge").join(addressed, _LIST).withColumn("next", F.explode("next"))
+
+    try:
+        # Spark knows how a cache is partitioned only once it is filled.
+        lists.count()
+        yield follow
+    finally:
+        lists.unpersist()
+
+
+def _waves(links: DataFrame, seeds: DataFrame, damping: float, rounds: int, folder: str) -> list[DataFrame]:
     """The `mass` that reaches each node over exactly 0, 1, ... arcs. Every round is stored in `folder`."""
     arcs = links.selectExpr("stack(2, true, source, target, false, target, source) AS (is_trust, host, next)")
-    degrees = checkpointed(arcs.groupBy(*_NODE).agg(F.count("*").alias("degree")))
-    # Only nodes with arcs send anything, so this one measurement bounds every round's broadcast.
-    hubs = None if fits_broadcast(degrees) else crowded_keys(arcs, _NODE)
-    wave = seeds
-    for number in range(rounds):
-        yield wave
-        sent = wave.join(degrees, _NODE).select(*_NODE, (damping * F.col("mass") / F.col("degree")).alias("share"))
-        flows = arcs.join(F.broadcast(sent), _NODE) if hubs is None else join_salted(arcs, sent, _NODE, hubs, ["next"])
-        arrived = flows.where("share IS NOT NULL").groupBy("is_trust", F.col("next").alias("host"))
-        wave = staged(arrived.agg(F.sum("share").alias("mass")), f"{folder}/{number}")
-        if wave.isEmpty():
-            return
-    yield wave
+    sizes = F.count("*").alias("degree"), F.ceil(F.count("*") / ARCS_PER_LIST).alias("n_lists")
+    degrees, waves = checkpointed(arcs.groupBy(*_NODE).agg(*sizes)), [seeds]
+    with _routes(arcs, degrees) as follow:
+        for number in range(rounds):
+            sent = waves[-1].join(degrees, _NODE).withColumn("share", damping * F.col("mass") / F.col("degree"))
+            arrived = follow(sent).groupBy("is_trust", F.col("next").alias("host"))
+            wave = staged(arrived.agg(F.sum("share").alias("mass")), f"{folder}/{number}")
+            if wave.isEmpty():
+                break
+            waves.append(wave)
+    return waves
 
 
 def propagate(
@@ -45,7 +80,7 @@ def propagate(
     out; they are at most `damping ** (rounds + 1)` of all.
 
     Repeated links and seeds count once, links from a host to itself and null hosts take no part, and a host may be a
-    seed of both kinds. In a graph too large to broadcast, the arcs of hubs are salted. No seeds give no rows.
+    seed of both kinds. The rounds shuffle only masses, never links, and split the work of hubs. No seeds give no rows.
     """
     if not 0 < damping < 1 or rounds < 0:
         raise ValueError("damping must lie strictly between 0 and 1, and rounds must not be negative")
