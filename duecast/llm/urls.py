@@ -1,4 +1,4 @@
-"""Allowing and blocking web pages by their URL: by a few rules where one fits, and else by the host's reputation.
+"""Allowing and blocking web pages by their URL: by the longest rule that fits, and else by the host's reputation.
 
 The reputation comes from the links between the pages' hosts, through `link_graph.propagate`. No Python runs on the
 executors, and the pages' HTML is read once and never shuffled to build the graph.
@@ -22,6 +22,7 @@ from duecast.sources.scratch import checkpointed
 ALLOW = "allow"
 BLOCK = "block"
 
+_BAD_RULE = f"Every rule needs a host and the verdict {ALLOW!r} or {BLOCK!r}"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Comments, scripts and styles are matched only to be skipped. Every branch keeps what it reads, so the scan is linear.
 _ANCHOR = r"""(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1|\z)|a(\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+))"""
@@ -37,6 +38,10 @@ class Rule(NamedTuple):
     path: str = ""
 
 
+# A few rules as they are, or any number as a table with the columns of a `Rule`, in which a null path is the empty one.
+Rules = Sequence[Rule] | DataFrame
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """A host is blocked if its distrust reaches `distrust` and exceeds its trust, or if its trust is under `trust`.
@@ -74,7 +79,7 @@ def path_of(url: Column | str) -> Column:
 def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The `text` and `verdict` of the longest rule that fits, or null. Of equally long ones, a block wins."""
     if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
-        raise ValueError(f"Every rule needs a host and the verdict {ALLOW!r} or {BLOCK!r}")
+        raise ValueError(_BAD_RULE)
     rules = [rule._replace(host=rule.host.encode().lower().decode()) for rule in rules]
     rules.sort(key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW, rule))
     listed = F.from_json(
@@ -85,6 +90,34 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(listed, lambda rule: dotted.endswith(rule["suffix"]) & path.startswith(rule["path"])), 0)
 
 
+def _n_labels(host: Column | str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
+def _longest_listed(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each distinct `host` and `path` that a table of rules has a fit for, the `rule` that `longest_rule` picks.
+
+    An address is looked up under each ending of its host and each beginning of its path that is as long as a rule's for
+    that ending. It thus meets only rules that fit it, even if its host has a million.
+    """
+    is_sound = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""), F.lit(False))
+    n_unsound, depth = rules.agg(F.count_if(~is_sound), F.max(_n_labels("host"))).first()
+    if n_unsound:
+        raise ValueError(_BAD_RULE)
+    scope = _ascii_lower(F.col("host")).alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix")
+    listed = checkpointed(rules.groupBy(*scope).agg(F.bool_and(F.col("verdict") == ALLOW).alias("allows")))
+    lengths = listed.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    labels = F.explode(F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(depth or 1))))
+    endings = addresses.withColumn("n", labels).selectExpr("host", "path", "substring_index(host, '.', -n) AS suffix")
+    cuts = lookup(endings, lengths, ["suffix"]).withColumn("n", F.explode("lengths")).where("n <= length(path)")
+    tried = checkpointed(cuts.selectExpr("host", "path", "suffix", "left(path, n) AS prefix"))
+    text, verdict = F.concat("suffix", "prefix"), F.when(F.col("allows"), ALLOW).otherwise(BLOCK)
+    rule, precedence = F.struct(text.alias("text"), verdict.alias("verdict")), [-F.length(text), "allows", "suffix"]
+    fitting = lookup(tried, listed, ["suffix", "prefix"]).where("allows IS NOT NULL")
+    return fitting.groupBy("host", "path").agg(F.min_by(rule, F.struct(*precedence)).alias("rule"))
+
+
 def host_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
     """`source` and `target` of every anchor, anywhere in a page, that leads from its host to another.
 
@@ -101,14 +134,17 @@ def host_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> Dat
     )
 
 
-def _with_rule(pages: DataFrame, rules: Sequence[Rule], url: str, host: str, path: str, rule: str) -> DataFrame:
+def _with_rule(pages: DataFrame, rules: Rules, url: str, host: str, path: str, rule: str) -> DataFrame:
     parsed = pages.withColumns({host: host_of(url), path: path_of(url)})
+    if isinstance(rules, DataFrame):
+        longest = _longest_listed(parsed.select(host, path).toDF("host", "path"), rules)
+        return lookup(parsed, longest.toDF(host, path, rule), [host, path])
     return parsed.withColumn(rule, longest_rule(F.col(host), F.col(path), rules))
 
 
 def host_reputations(
     pages: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Rules = (),
     *,
     trusted: DataFrame | None = None,
     blocked: DataFrame | None = None,
@@ -135,7 +171,7 @@ def host_reputations(
 
 
 def _judged(
-    pages: DataFrame, rules: Sequence[Rule], reputations: DataFrame, thresholds: Thresholds, url: str, slot: str
+    pages: DataFrame, rules: Rules, reputations: DataFrame, thresholds: Thresholds, url: str, slot: str
 ) -> DataFrame:
     """The pages with their judgement as one struct, in a column that they don't have."""
     host, path, rule, scores = (unused_name() for _ in range(4))
@@ -155,7 +191,7 @@ def _judged(
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Rules,
     reputations: DataFrame,
     thresholds: Thresholds = Thresholds(),
     *,
@@ -165,7 +201,7 @@ def judge_urls(
 
     The verdict is the rule's, or else what the thresholds make of the `host_reputations`. A null URL or one without
     `://` has an empty host and path, and like any unknown host no trust or distrust. Every row stays, repeated ones
-    too, the new columns replace columns of the same names, and the pages of a very large host are never shuffled.
+    too, the new columns replace columns of the same names, and a very large host's pages never meet in one task.
     """
     slot = unused_name()
     return with_fields(_judged(pages, rules, reputations, thresholds, url, slot), F.col(slot)).drop(slot)
@@ -173,7 +209,7 @@ def judge_urls(
 
 def keep_allowed(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Rules,
     reputations: DataFrame,
     thresholds: Thresholds = Thresholds(),
     *,

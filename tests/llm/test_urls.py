@@ -7,16 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duecast.llm import queries
+from duecast.llm import link_graph, queries
 from duecast.llm.link_graph import propagate
 from duecast.llm.urls import ALLOW, BLOCK, Rule, Thresholds, host_links, host_reputations, judge_urls, keep_allowed
 from duecast.sources import files
 from duecast.sources.metadata import small_frame
-from duecast.sources.scratch import scratch_root
+from duecast.sources.scratch import scratch_root, staged
 from tests.helpers import plan_of, recorded_plans, rows_of, settings
 from tests.llm.samples import AS_IF_LARGE, in_order, stored, write_lake
 
 PAGES = "page_id bigint, url string, html string"
+RULES = "verdict string, host string, path string"
+REPUTATIONS = "host string, trust double, distrust double"
 
 
 def pagerank(hosts: list, links: set, seeds: set, damping: float, rounds: int | None = None) -> dict:
@@ -62,7 +64,8 @@ def anchors(*hosts: str) -> str:
 
 
 @pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
-def test_propagation_solves_both_pagerank_equations_around_a_hub(spark, options):
+def test_propagation_solves_both_pagerank_equations_around_a_hub(spark, options, monkeypatch):
+    monkeypatch.setattr(link_graph, "ARCS_PER_LIST", 3)
     chance, hosts = random.Random(1), [f"h{n}" for n in range(300)]
     links = [tuple(chance.sample(hosts, 2)) for _ in range(400)] + [(host, "h0") for host in hosts[:250]]
     untidy = small_frame(spark, links + links[:50] + [(None, "h1"), ("h1", None)], "source string, target string")
@@ -77,6 +80,27 @@ def test_propagation_solves_both_pagerank_equations_around_a_hub(spark, options)
     assert not [name for name in files.names_in(spark, scratch_root(spark)) if "waves" in name]
 
 
+def test_a_large_graph_stays_where_it_is_and_outlives_the_loss_of_its_cache(spark, monkeypatch):
+    plans, cached = [], spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+
+    def stage_and_lose_cache(wave, folder):
+        plans.append(plan_of(wave))
+        for number in set(cached()) - before:
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
+        return staged(wave, folder)
+
+    monkeypatch.setattr(link_graph, "staged", stage_and_lose_cache)
+    links = spark.range(6000).selectExpr("stack(2, 'hub', 'h' || id, 'h' || id, 'hub') AS (source, target)")
+    with settings(spark, AS_IF_LARGE):
+        scores = propagate(links, host_table(spark, "hub"), host_table(spark), damping=0.5, rounds=3)
+    shares = rows_of(scores.groupBy("trust").count())
+    assert shares == [(pytest.approx(1 / 18_000, abs=1e-9), 6000), (pytest.approx(2 / 3), 1)]
+    # The one shuffle on a list's key is that of the masses.
+    assert [len(re.findall(r"Exchange .*list_no.*ENSURE_REQUIREMENTS", plan)) for plan in plans] == [1, 1, 1]
+    assert set(cached()) <= before
+
+
 def test_only_endorsing_anchors_to_other_hosts_are_links(spark):
     html = """<A title="a > b" HREF = 'HTTP://One.Test?x'>1</A> <a href=//two.test/>2</a> <a href="/local">3</a>
         <a href="https://own.test/">4</a> <!-- <a href="http://comment.test"> --> <abbr href="http://abbr.test">
@@ -113,12 +137,46 @@ def test_hosts_that_feed_a_blocked_one_go_unless_they_are_trusted_more(spark):
 
 def test_a_block_wins_between_rules_of_one_length_and_bad_rules_are_refused(spark):
     pages = small_frame(spark, [(1, "http://a.b.test/xy", None), (2, "http://b.test/xy", None)], PAGES)
-    unknown = small_frame(spark, [], "host string, trust double, distrust double")
+    unknown = small_frame(spark, [], REPUTATIONS)
     rules = [Rule(ALLOW, "B.test", "/xy"), Rule(BLOCK, "a.b.test", "/")]
     judged = in_order(judge_urls(pages, rules, unknown), "page_id")
     assert [(row["rule"], row["verdict"]) for row in judged] == [("a.b.test/", BLOCK), ("b.test/xy", ALLOW)]
-    with pytest.raises(ValueError, match="verdict"):
-        judge_urls(pages, [Rule("deny", "test")], unknown)
+    for bad in Rule("deny", "test"), Rule(None, "test"), Rule(BLOCK, ""), Rule(BLOCK, None):
+        for rules in [bad], small_frame(spark, [bad], RULES):
+            with pytest.raises(ValueError, match="verdict"):
+                judge_urls(pages, rules, unknown)
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
+def test_a_table_of_rules_judges_like_the_same_rules_in_a_list(spark, options):
+    chance = random.Random(3)
+
+    def address(most):
+        host = ".".join(chance.choices(["a", "B", "ab", "Ä"], k=chance.randint(1, most)))
+        return host, "/".join(["", *chance.choices(["x", "X", "🙂"], k=chance.randint(0, most))])
+
+    rules = [Rule(chance.choice([ALLOW, BLOCK]), *address(2)) for _ in range(40)]
+    rules += [Rule(verdict, "both.test") for verdict in (ALLOW, BLOCK)]
+    urls = [None, "", "://", "x://.a/", "x://a./", "x://both.test", "x://" + "a." * 200_000 + "a" + "/x" * 200_000]
+    urls += ["x://" + "".join(address(4)) for _ in range(400)] + ["x://a.b/x/x"] * 200
+    pages = small_frame(spark, enumerate(urls), "page_id bigint, url string").selectExpr("*", "7 suffix", "8 rule")
+    table = small_frame(spark, [(verdict, host, path or None) for verdict, host, path in rules * 2], RULES)
+    reputations = small_frame(spark, [("a", 0.0, 1.0)], REPUTATIONS)
+    expected = rows_of(judge_urls(pages, rules, reputations))
+    with settings(spark, options), recorded_plans() as plans:
+        assert rows_of(judge_urls(pages, table, reputations)) == expected
+    assert len({row[3] for row in expected}) > 15
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_a_host_with_very_many_rules_and_pages_pairs_none_of_them(spark):
+    pages = spark.range(60_000).selectExpr("id AS page_id", "concat('http://big.test/user/', id, '/post') AS url")
+    rules = spark.range(0, 60_000, 2).selectExpr("'block' verdict", "'big.test' host", "concat('/user/', id, '/') path")
+    unknown = small_frame(spark, [], REPUTATIONS)
+    kept = keep_allowed(pages, rules, unknown)
+    assert rows_of(kept.groupBy(F.expr("page_id % 2")).count()) == [(1, 30_000)] and kept.columns == pages.columns
+    assert keep_allowed(pages, rules.limit(0), unknown).count() == 60_000
+    assert keep_allowed(pages.limit(0), rules, unknown).count() == 0
 
 
 def test_the_query_matches_the_plain_version_on_the_sample(spark, medium_dir):
