@@ -12,9 +12,11 @@ from duecast.operators.cleaning import numbers_sql, require_columns
 from duecast.operators.joins import join_splitting_hot_keys
 from duecast.operators.reshaping import melt, name_features
 from duecast.settings import LOAN_DAY, MISSING_CATEGORY
+from duecast.sources.scratch import checkpointed
 
 TOLERANCE = 1e-6
 OUTCOMES = ("n_agree", "n_differ", "n_missing_upstream", "n_missing_built", "n_missing_both")
+_SIEVE_WORDS = 1 << 19
 
 
 def _packed(rows: DataFrame, side: str, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
@@ -27,6 +29,13 @@ def _packed(rows: DataFrame, side: str, numbers: Sequence[str], texts: Sequence[
     )
 
 
+def _sieved(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """All rows whose `loan_day` has a partner, and a few others. A bit set of fixed size tells, without a shuffle."""
+    word, bit = F.pmod(F.xxhash64("loan_day"), F.lit(_SIEVE_WORDS)), "shiftleft(1L, pmod(hash(loan_day), 64))"
+    sieve = checkpointed(partners.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & F.expr(f"(_bits & {bit}) != 0"), "left_semi")
+
+
 def _compared_sql(kind: str, agree: str, gap: str) -> str:
     """SQL for an array with each pair of values' place in `OUTCOMES`, and their gap."""
     outcome = f"""CASE WHEN a IS NULL AND b IS NULL THEN 4 WHEN b IS NULL THEN 3 WHEN a IS NULL THEN 2
@@ -61,7 +70,8 @@ def reconcile(upstream: DataFrame, built: DataFrame, tolerance: float = TOLERANC
 
     of_numbers = _compared_sql("numbers", f"abs(a - b) <= {tolerance!r}D * greatest(abs(a), abs(b))", "abs(a - b)")
     compared = F.expr(f"concat({of_numbers}, {_compared_sql('texts', 'a = b', 'double(NULL)')})")
-    cells = melt(join_splitting_hot_keys(left, right, "loan_day", "inner"), compared).select("feature_no", "value.*")
+    pairs = join_splitting_hot_keys(left, _sieved(right, left), "loan_day", "inner", packed=True)
+    cells = melt(pairs, compared).select("feature_no", "value.*")
     every_column = built.sparkSession.range(len(types), numPartitions=1).selectExpr("int(id) AS feature_no")
     report = (
         cells.unionByName(every_column, allowMissingColumns=True)

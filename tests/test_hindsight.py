@@ -10,7 +10,8 @@ from duecast.features.replay import editions, replay_features
 from duecast.operators.arrivals import count_arrived
 from duecast.operators.reconciliation import reconcile
 from duecast.sources.metadata import small_frame
-from tests.helpers import at, day, lake_with, rows_of, table
+from duecast.sources.scratch import staged
+from tests.helpers import at, day, lake_with, plan_of, rows_of, settings, table
 
 
 def loads(spark, *rows):
@@ -88,3 +89,12 @@ def test_two_snapshots_are_compared_as_numbers_or_as_text(spark):
         "c": (300, 2, 1, 1, 0, None),
         "w": (300, 1, 2, 0, 1, None),
     }
+
+
+def test_a_wide_snapshot_is_not_mistaken_for_a_small_one_and_broadcast(spark):
+    columns = "id AS loan_id", "date'2023-06-02' AS full_date", *[f"sin(id + {n}e4) AS x{n}" for n in range(50)]
+    upstream, built = (staged(spark.range(first, first + 2000).selectExpr(*columns)) for first in (0, 500))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
+        report = reconcile(upstream, built)
+        assert "SortMergeJoin [loan_day" in plan_of(report)
+        assert {row[1:6] for row in rows_of(report)} == {(1500, 500, 500, 1500, 0)}
