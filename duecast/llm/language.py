@@ -5,7 +5,7 @@ in the n-gram. A text bundles its n-grams' vectors by adding them, a language's
 text gets the language whose prototype is nearest by cosine.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -21,10 +21,12 @@ from duecast.llm.texts import (
     kinds_of,
     lower_case_points,
     map_texts,
+    over_all_cores,
     tally,
     text_chunks,
     with_fields,
 )
+from duecast.operators.joins import measured_side
 from duecast.sources.metadata import collect_at_most
 
 UNDETERMINED = "und"
@@ -63,14 +65,13 @@ class Encoder:
             bound ^= np.roll(self.letter_bits(letters), place, axis=1)[which]
         return bound.view(np.uint8)
 
-    def _bundle(self, texts: Sequence[str]) -> np.ndarray:
+    def _bundle(self, counted: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The weighted sums of a few texts' n-gram vectors. Whole weights keep them exact in any order."""
-        counted = [_count_grams(text) for text in texts]
         known = tally([np.concatenate([grams for grams, _ in counted])])[0]
-        weights = np.zeros((len(texts), len(known)), np.float32)
+        weights = np.zeros((len(counted), len(known)), np.float32)
         for row, (grams, counts) in zip(weights, counted):
             row[np.searchsorted(known, grams)] = np.rint(4 * np.sqrt(counts))
-        ones, bits = np.zeros((len(texts), self.dimensions)), self._gram_bits(known)
+        ones, bits = np.zeros((len(counted), self.dimensions)), self._gram_bits(known)
         for start in range(0, len(known), _GRAMS_AT_ONCE):
             part = slice(start, start + _GRAMS_AT_ONCE)
             ones += weights[:, part] @ np.unpackbits(bits[part], axis=1).astype(np.float32)
@@ -81,7 +82,11 @@ class Encoder:
 
         An n-gram's weight grows with the square root of its count, so that a repeated word doesn't drown the rest.
         """
-        return np.vstack([_unit(self._bundle(group)) for group in batched(texts, _TEXTS_AT_ONCE)])
+        return self.encode_counted(map(_count_grams, texts))
+
+    def encode_counted(self, counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """`encode` for texts that are given as their distinct n-grams and the counts of those."""
+        return np.vstack([_unit(self._bundle(group)) for group in batched(counted, _TEXTS_AT_ONCE)])
 
 
 def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -122,26 +127,31 @@ class LanguageProfiles:
         return names, cosines.max(axis=1).clip(0, 1)
 
 
-def _sample(docs: DataFrame, texts_per_language: int, language: str, text: str) -> tuple[list[Row], DataFrame]:
-    """The languages in order, and distinct texts of each, with the language's `number` from 1."""
+def _examples(
+    docs: DataFrame, language: str, text: str, texts_per_language: int | None = None
+) -> tuple[list[Row], DataFrame]:
+    """The languages in order, and the distinct texts of each, with the language's `number` from 1.
+
+    Only texts whose hash repeats can be copies, so only those are shuffled to be compared.
+    """
     known = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     sizes = known.dropna().groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = sorted(collect_at_most(sizes, MAX_LANGUAGES, "The list of languages"))
     names = F.lit([name for name, _ in sizes]).cast("array<string>")
-    counts = F.lit([count for _, count in sizes]).cast("array<bigint>")
-    sample = (
-        known.select(F.array_position(names, F.col("lang")).cast("int").alias("number"), "text")
-        .where(F.pmod(F.xxhash64("text"), F.get(counts, F.col("number") - 1)) < texts_per_language)
-        .distinct()
-        .select("number", F.col("text").cast("binary"))
-    )
-    return sizes, sample
+    number = F.array_position(names, F.col("lang")).cast("int").alias("number")
+    texts = known.dropna().select(number, F.col("text").cast("binary"), F.xxhash64("text").alias("digest"))
+    if texts_per_language is not None:
+        counts = F.lit([count for _, count in sizes]).cast("array<bigint>")
+        texts = texts.where(F.pmod("digest", F.get(counts, F.col("number") - 1)) < texts_per_language)
+    repeated = measured_side(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    single = over_all_cores(texts, "digest").join(repeated, "digest", "left_anti")
+    return sizes, single.union(texts.join(repeated, "digest", "left_semi").distinct()).drop("digest")
 
 
 def fit_profiles(
     docs: DataFrame,
     *,
-    texts_per_language: int = 4000,
+    texts_per_language: int | None = None,
     dimensions: int = 2048,
     seed: int = 0,
     language: str = "lang",
@@ -149,12 +159,11 @@ def fit_profiles(
 ) -> LanguageProfiles:
     """Bundle a prototype for every non-null language, of which there may be `MAX_LANGUAGES`.
 
-    A language with more distinct texts than `texts_per_language` is sampled down to about that many, by a hash of the
-    text. Copies count once, so they never crowd other texts out of the sample. Tasks add their vectors up as whole
-    numbers, so the result is the same for any partitioning.
+    Every distinct text takes part, unless you ask for about `texts_per_language` of each, drawn by a hash of the text.
+    Copies count once. Tasks add their vectors up as whole numbers, so the result is the same for any partitioning.
     """
     encoder = Encoder(dimensions, seed)
-    sizes, sample = _sample(docs, texts_per_language, language, text)
+    sizes, examples = _examples(docs, language, text, texts_per_language)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -166,7 +175,7 @@ def fit_profiles(
             yield pa.record_batch({"number": [number], "total": [total]})
 
     cells = (
-        sample.mapInArrow(add_up, "number bigint, total array<bigint>")
+        examples.mapInArrow(add_up, "number bigint, total array<bigint>")
         .select("number", F.posexplode("total").alias("dimension", "part"))
         .groupBy("number", "dimension")
         .agg(F.sum("part").alias("total"))
@@ -188,7 +197,6 @@ def fit_cutoffs(
     profiles: LanguageProfiles,
     *,
     share: float = 0.6,
-    texts_per_language: int = 500,
     language: str = "lang",
     text: str = "text",
 ) -> dict[str, np.ndarray]:
@@ -198,8 +206,10 @@ def fit_cutoffs(
     deviations under the mean if that is less. Beginnings of texts stand in for short ones. The fewer examples a class
     has, the nearer its cut-off lies to that of the next smaller class, and the fewer its language has, to that of all
     languages together. So a rare language has cut-offs too, and takes in no more foreign text than a common one.
+
+    Every distinct labelled text takes part. Only a count and two sums per language and size class are collected.
     """
-    sizes, sample = _sample(docs, texts_per_language, language, text)
+    sizes, examples = _examples(docs, language, text)
     prototypes = dict(zip(profiles.languages, profiles.prototypes))
     names = {number: name for number, (name, _) in enumerate(sizes, 1) if name in prototypes}
 
@@ -208,20 +218,21 @@ def fit_cutoffs(
             texts, rows = (whole for chunk in text_chunks(batch["text"]) for whole in chunk), []
             for number, whole in zip(batch["number"].to_pylist(), texts):
                 beginnings = (whole[: 1 << bits] for bits in range(len(whole).bit_length() + 1))
-                examples = {_size_class(part): part for part in beginnings}
-                scores = profiles.encoder.encode(list(examples.values())) @ prototypes[names[number]]
-                rows += [(number, size, round(score * _FIXED_POINT)) for size, score in zip(examples, scores.tolist())]
+                by_size = {len(counted[0]).bit_length(): counted for counted in map(_count_grams, beginnings)}
+                scores = profiles.encoder.encode_counted(by_size.values()) @ prototypes[names[number]]
+                rows += [(number, size, round(score * _FIXED_POINT)) for size, score in zip(by_size, scores.tolist())]
             yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, 3).T), names=["number", "size", "score"])
 
+    # The squares of a few million scores would overflow a bigint.
     classes = (
-        sample.where(F.col("number").isin(list(names)))
+        examples.where(F.col("number").isin(list(names)))
         .mapInArrow(measure, "number bigint, size bigint, score bigint")
         .groupBy("number", "size")
-        .agg(F.count("*").alias("n"), F.sum("score"), F.expr("sum(score * score)"))
+        .agg(F.count("*").alias("n"), F.sum("score"), F.expr("sum(CAST(score * score AS DECIMAL(20)))"))
     )
     counts, measured = np.zeros((2, len(profiles.languages), _N_SIZES))
     for number, size, n, total, squares in classes.collect():
-        mean, spread = total / n, (n * squares - total**2) ** 0.5 / n
+        mean, spread = total / n, (n * int(squares) - total**2) ** 0.5 / n
         cell = profiles.languages.index(names[number]), size
         counts[cell], measured[cell] = n, min(share * mean, mean - 3 * spread) / _FIXED_POINT
     return dict(zip(profiles.languages, _shrunk(measured, counts)))

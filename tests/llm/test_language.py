@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duecast.llm import queries
+from duecast.llm import language, queries
 from duecast.llm.language import Encoder, fit_cutoffs, fit_profiles, identify_language, keep_languages
 from duecast.sources.metadata import small_frame
 from tests.llm.samples import SYLLABLES, documents, in_order, prose, stored, write_lake
@@ -141,3 +141,14 @@ def test_the_query_is_accurate_on_held_out_documents_and_never_sees_their_langua
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     hidden = docs.withColumn("lang", F.when(queries.in_fold(2, 4), "xx").otherwise(docs.lang))
     assert in_order(queries.document_languages(spark, write_lake(tmp_path, documents=hidden))) == rows
+
+
+def test_profiles_and_cutoffs_rest_on_every_distinct_text(spark, monkeypatch):
+    texts = sorted({prose(n, 4, "aa") for n in range(5000)})
+    docs = labelled(spark, [(text, "aa") for text in texts + texts[:100]])
+    profiles = fit_profiles(docs, dimensions=256)
+    bundle = profiles.encoder.encode(texts).sum(axis=0)
+    np.testing.assert_allclose(profiles.prototypes[0], bundle / np.linalg.norm(bundle), atol=1e-6)
+
+    monkeypatch.setattr(language, "_shrunk", lambda measured, n_examples: n_examples)
+    assert fit_cutoffs(docs, profiles)["aa"].max() == len(texts) > 4500
