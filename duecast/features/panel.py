@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecast.operators.gathering import task_count
 from duecast.operators.joins import narrowed
 from duecast.operators.versions import latest
 from duecast.settings import LOAN_DAY
@@ -44,5 +45,7 @@ def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFram
 
 def panel_days(loan_days: DataFrame) -> DataFrame:
     """Just the panel's loans and days, which need no more than each loan's first and last date."""
-    lives = loan_days.groupBy("loan_id").agg(F.sequence(F.min("full_date"), F.max("full_date")).alias("days"))
-    return lives.select("loan_id", F.explode("days").alias("full_date"))
+    lives = loan_days.groupBy("loan_id").agg(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
+    # One row per loan is so little that Spark would leave it to a few tasks to make all the days.
+    lives = lives.repartition(task_count(loan_days.sparkSession, loan_days.count()), "loan_id")
+    return lives.select("loan_id", F.explode(F.sequence("first", "last")).alias("full_date"))

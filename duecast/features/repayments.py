@@ -25,4 +25,4 @@ def repayment_features(loan_days: DataFrame, repayments: DataFrame, family: Fami
     events = successful_repayments(repayments).select(
         "repayment_id", "loan_id", day_of("paid_at").alias("full_date"), channel_name("channel").alias("channel")
     )
-    return LOAN.features(loan_days, events.distinct(), family)
+    return LOAN.features(loan_days, events, family, to_events=DataFrame.distinct)

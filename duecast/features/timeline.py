@@ -1,13 +1,14 @@
 """The two steps that all history features share: reduce events to days, then accumulate the days.
 
-Reducing first is what makes a borrower with a third of all events harmless. Their events are aggregated by
-many tasks at once, and the window that follows sees no more of them than the calendar has days.
+An ordinary owner's rows are shuffled once, and both steps run where they land. Reducing first is what makes a borrower
+with a third of all events harmless. Their events are aggregated by many tasks at once, and the window that follows
+sees no more of them than the calendar has days.
 
 Trailing totals are differences of two running totals, so their cost doesn't grow with the horizon.
 """
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from duecast.functions.dates import day_of
 from duecast.functions.numbers import MONEY_TOTAL, ratio_sql
 from duecast.functions.sql import named
+from duecast.operators.gathering import Gathering
 
 HORIZON_DAYS = (7, 15, 30)
 
@@ -133,19 +135,30 @@ class Timeline:
     def _window(self, function: str, order: str) -> str:
         return f"{{{function} OVER (PARTITION BY {self.owner} ORDER BY {order})}}"
 
-    def features(self, days: DataFrame, events: DataFrame, family: Family) -> DataFrame:
+    def features(
+        self,
+        days: DataFrame,
+        rows: DataFrame,
+        family: Family,
+        *more: DataFrame,
+        to_events: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """A family's features for each distinct owner and day in `days`, from the events through that day.
 
+        The events are `to_events(rows)`, which costs no shuffle if it groups only within owners, and a few `more`.
         The wanted days join the events as rows that are null but for owner and day, so no join is needed.
-        The daily measures must be aggregates that ignore such rows.
+        The daily measures must be aggregates that ignore such rows. The owners of `days` and `rows` are read twice.
         """
         key = [self.owner, self.day]
+
+        def by_day(own: DataFrame, *others: DataFrame) -> DataFrame:
+            events = to_events(own)
+            for other in others:
+                events = events.unionByName(other, allowMissingColumns=True)
+            return events.groupBy(*key).agg(F.bool_or("_wanted").alias("_wanted"), *named(family.daily))
+
         wanted = days.select(*key, F.lit(True).alias("_wanted"))
-        daily = (
-            events.unionByName(wanted, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.bool_or("_wanted").alias("_wanted"), *named(family.daily))
-        )
+        daily = Gathering.measured(self.owner, rows, wanted).apply(by_day, rows, *more, wanted)
         return select_features(daily, [*key, "_wanted"], family.features).where("_wanted").drop("_wanted")
 
 
