@@ -87,6 +87,11 @@ def typed_entries(ledger: DataFrame) -> DataFrame:
     return ledger.selectExpr(*links, "date(entry_at) AS as_of", f"{cents('amount')} AS cents", *kinds)
 
 
+def without_copies(entries: DataFrame) -> DataFrame:
+    """Each entry once. Copies have the same merchant, so entries that lie by merchant aren't shuffled again."""
+    return entries.dropDuplicates(["user_id", "entry_id"])
+
+
 def first_appearances(entries: DataFrame) -> DataFrame:
     """The day on which each customer first appears. Counting those gives exact running distinct counts."""
     known = entries.where("customer_id IS NOT NULL")
@@ -124,10 +129,8 @@ def ledger_features(
     # First days are the same with copies as without, so they needn't wait for the copies to be dropped.
     timelines = []
     if of_entries.features:
-        events = distinct
-        if wants(CUSTOMERS):
-            events = events.unionByName(first_appearances(entries), allowMissingColumns=True)
-        timelines.append(BORROWER.features(days, events, of_entries))
+        firsts = [first_appearances(entries)] if wants(CUSTOMERS) else []
+        timelines.append(BORROWER.features(days, entries, of_entries, *firsts, to_events=without_copies))
     if of_settlements.features:
         events = recoveries.settlement_events(recoveries.credit_steps(distinct))
         if wants(recoveries.RECENT_CREDITS):

@@ -34,3 +34,11 @@ def test_repayments_are_counted_in_small_tasks_with_a_heavy_loan_and_many_unmatc
     assert shuffle_keys(plan_of(loan_features.feat_repayments_by_channel(spark, lake.folder))) == {"loan_id"}
     assert counts.rdd.getNumPartitions() > 20
     assert_same_rows(counts, run_sql(loan_features_sql.REPAYMENTS_BY_CHANNEL, busy.folder))
+
+
+def test_period_averages_are_shuffled_only_by_merchant_into_small_tasks(spark, small_dir):
+    assert shuffle_keys(plan_of(borrower_features.feat_period_averages(spark, small_dir))) == {"user_id"}
+    with settings(spark, SMALL_TASKS):
+        features = borrower_features.feat_period_averages(spark, small_dir)
+    assert features.rdd.getNumPartitions() > 15
+    assert_same_rows(features, run_sql(borrower_features_sql.PERIOD_AVERAGES, small_dir))
