@@ -112,19 +112,22 @@ def ledger_features(
     """Any ledger or recovery features for each distinct merchant and day. Copies of an entry count once.
 
     Entries and settlements each get a timeline, so no event pays for the features of the other kind. If both are
-    needed, the ledger is read and rid of its copies just once, into a new `folder` if one is given.
+    needed, the ledger is read just once, into a new `folder` if one is given.
     """
 
     def wants(part: Family) -> bool:
         return bool(part.only(family.features).features)
 
+    def settlements(transactions: DataFrame) -> DataFrame:
+        events = recoveries.settlement_events(recoveries.credit_steps(without_copies(transactions)))
+        return recoveries.with_ageing_out(events) if wants(recoveries.RECENT_CREDITS) else events
+
     of_entries, of_settlements = (
         Family.of(filter(wants, parts)).only(family.features) for parts in (_FROM_ENTRIES, _FROM_SETTLEMENTS)
     )
-    entries = typed_entries(ledger) if of_entries.features else typed_entries(ledger).where("is_credit OR is_debit")
-    distinct = entries.dropDuplicates(["entry_id"])
+    entries = typed_entries(ledger)
     if of_entries.features and of_settlements.features:
-        entries = distinct = staged(distinct, folder)
+        entries = staged(entries, folder)
 
     # First days are the same with copies as without, so they needn't wait for the copies to be dropped.
     timelines = []
@@ -132,11 +135,8 @@ def ledger_features(
         firsts = [first_appearances(entries)] if wants(CUSTOMERS) else []
         timelines.append(BORROWER.features(days, entries, of_entries, *firsts, to_events=without_copies))
     if of_settlements.features:
-        events = recoveries.settlement_events(recoveries.credit_steps(distinct))
-        if wants(recoveries.RECENT_CREDITS):
-            events = recoveries.with_ageing_out(events)
-        if wants(recoveries.RATES):
-            events = events.unionByName(recoveries.first_transactions(entries), allowMissingColumns=True)
-        timelines.append(BORROWER.features(days, events, of_settlements))
+        firsts = [recoveries.first_transactions(entries)] if wants(recoveries.RATES) else []
+        transactions = entries.where("is_credit OR is_debit")
+        timelines.append(BORROWER.features(days, transactions, of_settlements, *firsts, to_events=settlements))
     key = [BORROWER.owner, BORROWER.day]
     return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *family.features)

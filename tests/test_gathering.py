@@ -42,3 +42,11 @@ def test_period_averages_are_shuffled_only_by_merchant_into_small_tasks(spark, s
         features = borrower_features.feat_period_averages(spark, small_dir)
     assert features.rdd.getNumPartitions() > 15
     assert_same_rows(features, run_sql(borrower_features_sql.PERIOD_AVERAGES, small_dir))
+
+
+def test_settlement_trends_are_shuffled_only_by_merchant_into_small_tasks(spark, small_dir):
+    assert shuffle_keys(plan_of(borrower_features.feat_settlement_trends(spark, small_dir))) == {"user_id"}
+    with settings(spark, SMALL_TASKS):
+        features = borrower_features.feat_settlement_trends(spark, small_dir)
+    assert features.rdd.getNumPartitions() > 15
+    assert_same_rows(features, run_sql(borrower_features_sql.SETTLEMENT_TRENDS, small_dir))
