@@ -19,6 +19,7 @@ from duecast.features.loan_history import ALL_HISTORY, with_history
 from duecast.features.panel import daily_panel
 from duecast.features.repayments import BY_CHANNEL, repayment_features
 from duecast.functions.dates import day_of, in_window
+from duecast.operators.gathering import task_count
 from duecast.operators.joins import join_as_of
 from duecast.operators.outcomes import successful_repayments
 from duecast.session import together
@@ -48,7 +49,8 @@ PARTS: dict[str, Callable[[Lake], DataFrame]] = {
 class LoanParts:
     """The stored parts in a catalog. A bucket is one task when they are read, so give each about 200 MB.
 
-    Without `n_buckets`, parts get as many as the stored ones have, and at first the session's shuffle partitions.
+    Without `n_buckets`, parts get as many as the stored ones have. At first that number follows from the loan-days, and
+    is at least the session's shuffle partitions.
     """
 
     catalog: Catalog
@@ -56,7 +58,7 @@ class LoanParts:
 
     def table(self, part: str) -> NamedTable:
         """One part's table."""
-        count = self.n_buckets or int(self.catalog.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = self.n_buckets or self._fewest_buckets
         return self.catalog.bucketed_table(f"loan_part_{part}", Buckets(count, "loan_id", ["full_date"]))
 
     def store(self, lake: Lake, parts: Sequence[str] = tuple(PARTS)) -> None:
@@ -66,7 +68,8 @@ class LoanParts:
         """
         stored = {part: count for part in PARTS if (count := self.table(part).stored_buckets())}
         kept = {count for part, count in stored.items() if part not in parts}
-        alike = replace(self, n_buckets=self.n_buckets or max(kept or stored.values(), default=None))
+        n_buckets = self.n_buckets or max(kept or stored.values(), default=None) or self._buckets_for(lake)
+        alike = replace(self, n_buckets=n_buckets)
         if kept - {alike.n_buckets}:
             raise ValueError(f"The stored parts have {stored} buckets. Store all parts to change their number")
         together(lake.spark, *[partial(alike.table(part).replace, PARTS[part](lake)) for part in parts])
@@ -79,3 +82,11 @@ class LoanParts:
         known = join_as_of(history.where(in_window("full_date", start)), sparse, "loan", "full_date")
         contact = contact_of_latest_call(known.fillna(0, list(BY_CHANNEL.features)))
         return contact.withColumnRenamed("loan", "loan_id").withColumn("was_called", F.col("was_called") == 1)
+
+    @property
+    def _fewest_buckets(self) -> int:
+        return int(self.catalog.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _buckets_for(self, lake: Lake) -> int:
+        n_days = lake["loan_days"].count() if "loan_days" in lake else 0
+        return max(task_count(lake.spark, n_days), self._fewest_buckets)

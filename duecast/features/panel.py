@@ -28,10 +28,13 @@ def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFram
 
     A day that wasn't loaded is marked `is_filled`. It keeps the DPD and balance of the day before, with
     nothing due or paid. Each loaded day fills the gap after it, so there is no calendar to join.
+
+    The panel is partitioned by loan, into as many tasks as keep the windows over it small.
     """
     next_loaded = F.lead("full_date").over(Window.partitionBy("loan_id").orderBy("full_date"))
     gap = F.coalesce(F.datediff(next_loaded, "full_date") - 1, F.lit(0))
-    spans = loaded_days(loan_days, only).withColumn("gap", gap)
+    n_tasks = task_count(loan_days.sparkSession, loan_days.count())
+    spans = loaded_days(loan_days, only).repartition(n_tasks, "loan_id").withColumn("gap", gap)
     return spans.withColumn("age", F.explode(F.expr("sequence(0, gap)"))).selectExpr(
         "loan_id",
         "date_add(full_date, age) AS full_date",

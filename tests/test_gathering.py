@@ -50,3 +50,12 @@ def test_settlement_trends_are_shuffled_only_by_merchant_into_small_tasks(spark,
         features = borrower_features.feat_settlement_trends(spark, small_dir)
     assert features.rdd.getNumPartitions() > 15
     assert_same_rows(features, run_sql(borrower_features_sql.SETTLEMENT_TRENDS, small_dir))
+
+
+def test_the_panels_tasks_and_the_parts_buckets_grow_with_the_loan_days(spark, lake):
+    parts, needed = LoanParts(Catalog.scratch(spark)), lake["loan_days"].count() / 150
+    with settings(spark, SMALL_TASKS):
+        assert daily_panel(lake["loan_days"]).rdd.getNumPartitions() >= needed > 8
+        parts.store(lake, ["calls"])
+    assert parts.table("calls").stored_buckets() >= needed
+    assert_same_rows(parts.table("calls").read(), PARTS["calls"](lake))
