@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duecast.features import recoveries
 from duecast.features.timeline import BORROWER, Family, cents, money
 from duecast.functions.numbers import ratio_sql
-from duecast.sources.scratch import staged
+from duecast.sources.scratch import DENSE, staged
 
 ENTRY_KINDS = ("credit", "debit", "customer_added", "signup")
 
@@ -114,6 +114,12 @@ def ledger_features(
     Entries and settlements each get a timeline, so no event pays for the features of the other kind. If both are
     needed, the ledger is read just once, into a new `folder` if one is given.
     """
+    key, timelines = [BORROWER.owner, BORROWER.day], ledger_timelines(days, ledger, family, folder)
+    return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *family.features)
+
+
+def ledger_timelines(days: DataFrame, ledger: DataFrame, family: Family, folder: str | None = None) -> list[DataFrame]:
+    """The one or two tables that `ledger_features` joins. Each has a row for every distinct merchant and day."""
 
     def wants(part: Family) -> bool:
         return bool(part.only(family.features).features)
@@ -127,7 +133,7 @@ def ledger_features(
     )
     entries = typed_entries(ledger)
     if of_entries.features and of_settlements.features:
-        entries = staged(entries, folder)
+        entries = staged(entries, folder, DENSE)
 
     # First days are the same with copies as without, so they needn't wait for the copies to be dropped.
     timelines = []
@@ -138,5 +144,4 @@ def ledger_features(
         firsts = [recoveries.first_transactions(entries)] if wants(recoveries.RATES) else []
         transactions = entries.where("is_credit OR is_debit")
         timelines.append(BORROWER.features(days, transactions, of_settlements, *firsts, to_events=settlements))
-    key = [BORROWER.owner, BORROWER.day]
-    return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *family.features)
+    return timelines

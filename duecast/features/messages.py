@@ -132,10 +132,10 @@ def adverse_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sent_at").isNotNull() & F.col("adverse_kind").isin(*ADVERSE_KINDS))
 
 
-def message_events(messages: DataFrame) -> DataFrame:
-    """The dated messages in the form that the daily measures read. Copies count once."""
+def typed_messages(messages: DataFrame) -> DataFrame:
+    """The dated messages in the form that the daily measures read, still with their copies."""
     # Text is reduced to flags and numbers first, which lets Spark drop copies by hashing instead of sorting.
-    events = messages.where("sent_at IS NOT NULL").select(
+    return messages.where("sent_at IS NOT NULL").select(
         "message_id", "user_id", "readable", "amount", "available_balance", "card_due", "card_limit",
         day_of("sent_at").alias("as_of"),
         *[F.expr(f"readable AND account_kind = '{kind}' AS is_{kind}") for kind in ("bank", "card")],
@@ -143,11 +143,15 @@ def message_events(messages: DataFrame) -> DataFrame:
         position_in(channel_name("channel"), CHANNELS).alias("channel_no"),
         position_in("adverse_kind", ADVERSE_KINDS).alias("kind_no"),
     )
-    return events.dropDuplicates(["message_id"])
+
+
+def without_copies(messages: DataFrame) -> DataFrame:
+    """Each message once. Copies have the same borrower, so messages that lie by borrower aren't shuffled again."""
+    return messages.dropDuplicates(["user_id", "message_id"])
 
 
 def message_features(days: DataFrame, messages: DataFrame, family: Family = ALL_MESSAGES) -> DataFrame:
     """Any of this module's features for each distinct borrower and day. Copies of a message count once."""
     if family.features.keys() <= ALL_ADVERSE.features.keys():
         messages = adverse_messages(messages)
-    return BORROWER.features(days, message_events(messages), family)
+    return BORROWER.features(days, typed_messages(messages), family, to_events=without_copies)

@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.features import loan_history
-from duecast.features.ledger import ALL_LEDGER, ledger_features
+from duecast.features.ledger import ALL_LEDGER, ledger_timelines
 from duecast.features.loan_context import with_calendar, with_contact, with_loan_attributes
 from duecast.features.loan_parts import LoanParts
 from duecast.features.messages import ALL_MESSAGES, message_features
@@ -21,14 +21,18 @@ from duecast.functions.dates import in_window
 from duecast.functions.numbers import MONEY_TOTAL
 from duecast.functions.sql import quoted
 from duecast.operators.cleaning import require_columns
-from duecast.operators.joins import crowded_keys, join_salted, narrowed
+from duecast.operators.gathering import Gathering, task_count
+from duecast.operators.joins import crowded_keys, narrowed
 from duecast.session import together
-from duecast.settings import ID_COLUMNS, LOAN_DAY
+from duecast.settings import ID_COLUMNS
 from duecast.sources.lake import Lake
-from duecast.sources.scratch import checkpointed, new_folder, staged
+from duecast.sources.metadata import small_frame
+from duecast.sources.scratch import DENSE, checkpointed, new_folder, staged
 
 _USER_DAY = ("user_id", "full_date")
 _CONTACT = ("was_called", "disposition")
+# In a task's memory, a snapshot row with its parts weighs about as much as this many events.
+_ROW_WEIGHT = 5
 
 # The snapshot's column names in their stored order, where no family's naming rule gives that order.
 _STATE = """
@@ -78,13 +82,16 @@ def _packed(part: DataFrame, name: str, key: Sequence[str], columns: Sequence[st
         if column in columns and column not in ID_COLUMNS
     ]
     packed = part.selectExpr(*key, *[f"struct({', '.join(fields)}) AS {name}"] * bool(fields))
-    return staged(packed, f"{folder}/{name}")
+    return staged(packed, f"{folder}/{name}", DENSE)
 
 
 def _loan_part(lake: Lake, columns: Sequence[str], start: date | None, end: date | None) -> DataFrame:
     """The overdue loan-days with their history and terms. Loans that ended before the start are never computed."""
     loan_days = lake["loan_days"]
-    panel = daily_panel(loan_days, only=loans_of(loan_days.where(in_window("full_date", start))) if start else None)
+    if start:
+        loan_days = narrowed(loan_days, loans_of(loan_days.where(in_window("full_date", start))))
+    by_loan = Gathering.measured("loan_id", loan_days)
+    panel = by_loan.apply(partial(daily_panel, n_tasks=by_loan.n_tasks), loan_days)
     history = loan_history.with_history(panel, loan_history.ALL_HISTORY.only(columns), "dpd", "total_outstanding")
     overdue = history.where("dpd > 0").where(in_window("full_date", start, end))
     return with_loan_attributes(with_calendar(overdue), lake["loans"])
@@ -92,7 +99,7 @@ def _loan_part(lake: Lake, columns: Sequence[str], start: date | None, end: date
 
 @dataclass(frozen=True)
 class _Build:
-    """One build of the snapshot. Each table of events makes one part of it, for the same `cases`."""
+    """One build of the snapshot. Each table of events makes a part or two of it, for the same `cases`."""
 
     lake: Lake
     columns: Sequence[str]
@@ -102,31 +109,32 @@ class _Build:
     folder: str
     summaries: BorrowerSummaries | None
 
-    def repayments(self) -> DataFrame:
-        return repayment_features(self.cases, self._events("repayments", "paid_at", "loan_id"))
+    def repayments(self) -> list[DataFrame]:
+        counts = repayment_features(self.cases, self._events("repayments", "paid_at", "loan_id"))
+        return [counts.join(self.cases.select("loan_id", "user_id").distinct().hint("merge"), "loan_id")]
 
-    def calls(self) -> DataFrame:
+    def calls(self) -> list[DataFrame]:
         contact = with_contact(self.cases, self._events("collection_calls", "called_at", "loan_id"))
-        return contact.withColumn("was_called", F.expr("was_called = 1"))
+        return [contact.where("loan_id IS NOT NULL").withColumn("was_called", F.expr("was_called = 1"))]
 
-    def messages(self) -> DataFrame:
+    def messages(self) -> list[DataFrame]:
         events = self._events("bank_messages", "sent_at", "user_id")
-        features = message_features(borrower_days(self.cases), events, ALL_MESSAGES.only(self.columns))
-        return features.withColumnRenamed("as_of", "full_date")
+        return [message_features(borrower_days(self.cases), events, ALL_MESSAGES.only(self.columns))]
 
-    def ledger(self) -> DataFrame:
+    def ledger(self) -> list[DataFrame]:
         events = self._events("ledger_entries", "entry_at", "user_id")
         family = ALL_LEDGER.only(self.columns)
-        features = ledger_features(borrower_days(self.cases), events, family, f"{self.folder}/entries")
-        return features.withColumnRenamed("as_of", "full_date")
+        return ledger_timelines(borrower_days(self.cases), events, family, f"{self.folder}/entries")
 
-    def summarised(self) -> DataFrame:
+    def summarised(self) -> list[DataFrame]:
         names = [name for name in ALL_BORROWER_FEATURES if name in self.columns]
-        return self.summaries.features(borrower_days(self.cases), names).withColumnRenamed("as_of", "full_date")
+        return [self.summaries.features(borrower_days(self.cases), names)]
 
-    def packed(self, make: Callable[[], DataFrame], key: Sequence[str]) -> DataFrame:
-        """Compute and store one of the parts above."""
-        return _packed(make(), make.__name__, key, self.columns, self.folder)
+    def packed(self, make: Callable[[], list[DataFrame]], key: Sequence[str]) -> list[DataFrame]:
+        """Compute and store the parts that one of the methods above makes."""
+        parts = {f"{make.__name__}_{n}": part.withColumnRenamed("as_of", "full_date") for n, part in enumerate(make())}
+        writes = [partial(_packed, part, name, key, self.columns, self.folder) for name, part in parts.items()]
+        return together(self.lake.spark, *writes)
 
     def _events(self, table: str, moment: str, owner: str) -> DataFrame:
         """A table's events before the end. Few loans are overdue in a short window, so the others' are dropped."""
@@ -134,6 +142,48 @@ class _Build:
         return narrowed(events, checkpointed(self.cases.select(owner).distinct())) if self.start else events
 
 
+def _tasks_by_day(cases: DataFrame) -> tuple[DataFrame, int]:
+    """Each day's first task and number of tasks, and how many there are in all. Light days share one."""
+    spark, sizes = cases.sparkSession, sorted(cases.groupBy("full_date").count().collect(), key=lambda day: str(day[0]))
+    n_cases, n_earlier, shares = sum(size for _, size in sizes), 0, []
+    n_tasks = task_count(spark, _ROW_WEIGHT * n_cases)
+    for day, size in sizes:
+        shares.append((day, n_tasks * n_earlier // n_cases, max(round(n_tasks * size / n_cases), 1)))
+        n_earlier += size
+    return small_frame(spark, shares, "full_date date, _first_task int, _n_tasks int"), n_tasks
+
+
+def _joined(loans: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+    """Add the packed parts to the loan-days in a single shuffle, which also deals the rows to tasks by day.
+
+    A part has one row for every loan-day, or one for every borrower and day. Sorted in front of the loan-days that they
+    belong to, those rows are carried forward. A crowded borrower's loans are dealt over salts, and each gets a copy.
+    """
+    slots = [name for part in parts for name in part.columns if name not in ID_COLUMNS]
+    rows = loans.withColumn("_is_case", F.lit(True))
+    for part in parts:
+        rows = rows.unionByName(part.withColumn("_is_case", F.lit(False)), allowMissingColumns=True)
+    crowded, (days, n_tasks) = together(
+        loans.sparkSession, partial(crowded_keys, rows.where("_is_case"), _USER_DAY), partial(_tasks_by_day, loans)
+    )
+    n_salts, of_a_loan = F.coalesce("_salts", F.lit(1)), F.col("_is_case") | F.col("loan_id").isNotNull()
+    own_salt, all_salts = F.array(F.pmod(F.xxhash64("loan_id"), n_salts)), F.sequence(F.lit(0), n_salts - 1)
+    task = "_first_task + pmod(hash(user_id) + _salt, _n_tasks)"
+    borrower = Window.partitionBy("full_date", "_task", "user_id", "_salt").orderBy("loan_id", "_is_case")
+    so_far = borrower.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.join(F.broadcast(crowded), F.xxhash64(*_USER_DAY) == F.col("_key"), "left")
+        .join(F.broadcast(days), "full_date", "left")
+        .withColumn("_salt", F.explode(F.when(of_a_loan, own_salt).otherwise(all_salts)))
+        .withColumn("_task", F.expr(f"int(coalesce({task}, 0))"))
+        .select(*rows.columns, "_salt", "_task")
+        .repartitionById(n_tasks, "_task")
+        .withColumns({slot: F.last(slot, ignorenulls=True).over(so_far) for slot in slots})
+        .where("_is_case")
+        .select(*loans.columns, *slots)
+    )
+
+
 def build_snapshot(
     lake: Lake,
     columns: Sequence[str] = SNAPSHOT_COLUMNS,
@@ -150,7 +200,8 @@ def build_snapshot(
     borrower and day, and are null for a loan that `loans` lacks. Sums of money are given as doubles.
 
     With stored `loan_parts` or `summaries`, the loans' or the borrowers' raw tables aren't read at all. The result
-    reads working copies in a new `folder`, which its caller may remove once it is written.
+    reads working copies in a new `folder`, which its caller may remove once it is written. A light day's rows lie in
+    one task and a heavy day's in several, so they can be written by day as they are.
     """
     folder = folder or new_folder(lake.spark, "snapshot")
     loans = loan_parts.assemble(start, end) if loan_parts else _loan_part(lake, columns, start, end)
@@ -161,16 +212,9 @@ def build_snapshot(
     else:
         offers += [(build.ledger, _USER_DAY, ALL_LEDGER.features), (build.messages, _USER_DAY, ALL_MESSAGES.features)]
     if not loan_parts:
-        offers += [(build.repayments, LOAN_DAY, BY_CHANNEL.features), (build.calls, LOAN_DAY, _CONTACT)]
+        offers += [(build.repayments, ID_COLUMNS, BY_CHANNEL.features), (build.calls, ID_COLUMNS, _CONTACT)]
     needed = [partial(build.packed, make, key) for make, key, offered in offers if set(offered) & set(columns)]
-    crowded, *parts = together(lake.spark, lambda: crowded_keys(loans, _USER_DAY), *needed)
-
-    of_loans = [part for part in parts if "loan_id" in part.columns]
-    snapshot = reduce(lambda left, right: left.join(right, list(LOAN_DAY), "left"), of_loans, loans)
-    if of_borrowers := [part for part in parts if "loan_id" not in part.columns]:
-        # These are unique by their key, so only the one join that meets the loans can be skewed.
-        borrowers = reduce(lambda left, right: left.join(right, list(_USER_DAY)), of_borrowers)
-        snapshot = join_salted(snapshot, borrowers, _USER_DAY, crowded, ["loan_id"])
+    snapshot = _joined(loans, [part for parts in together(lake.spark, *needed) for part in parts])
     snapshot = snapshot.select(*[name if name in ID_COLUMNS else f"{name}.*" for name in snapshot.columns])
     require_columns(snapshot, columns, "The snapshot")
     return snapshot.selectExpr(*map(quoted, columns))

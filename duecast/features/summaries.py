@@ -99,11 +99,8 @@ class BorrowerSummaries:
         latest = {feed: rows.agg(F.max("loaded_at")).first()[0] for feed, rows in new.items()}
         if n_loads and not any(latest.values()):
             return
-        together(
-            lake.spark,
-            lambda: self._write("messages", _daily(messages.message_events(new[FEEDS[0]]), TIMELINES["messages"])),
-            lambda: self._take_in_ledger(new[FEEDS[1]]),
-        )
+        steps = self._take_in_messages, self._take_in_ledger
+        together(lake.spark, *[partial(step, new[feed]) for step, feed in zip(steps, FEEDS)])
         taken |= {feed: loaded_at.isoformat() for feed, loaded_at in latest.items() if loaded_at}
         self.warehouse.leave_note(self.name, json.dumps(_Progress(n_loads + 1, taken, superseded)))
 
@@ -151,6 +148,9 @@ class BorrowerSummaries:
             rows = rows.where(F.col("loaded_at") > moment(datetime.fromisoformat(taken_through)))
         return rows.where(F.col("loaded_at") < moment(loaded_before)) if loaded_before else rows
 
+    def _take_in_messages(self, rows: DataFrame) -> None:
+        self._write("messages", _daily(messages.without_copies(messages.typed_messages(rows)), TIMELINES["messages"]))
+
     def _take_in_ledger(self, rows: DataFrame) -> None:
         # Copies are alike in `loaded_at` too, so they all belong to one load.
         with staging(ledger.typed_entries(rows).dropDuplicates(["entry_id"])) as entries:

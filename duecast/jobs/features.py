@@ -25,7 +25,7 @@ from duecast.settings import COVERAGE_TARGET, ID_COLUMNS, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.publishing import Store, lower_case_names, spelt_like
 from duecast.sources.run_log import RunLog
-from duecast.sources.scratch import staging, temporary_folder
+from duecast.sources.scratch import DENSE, staging, temporary_folder
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 
 # The tables that features are built from, each with an aggregate that changes when it gains or corrects a row.
@@ -51,7 +51,7 @@ def store_snapshot(
     table = warehouse.dated_table(name, "full_date")
     with temporary_folder(lake.spark, "snapshot") as folder:
         rows = build_snapshot(lake, columns, start, end, folder=folder, loan_parts=loan_parts, summaries=summaries)
-        table.replace(rows, start, end)
+        table.replace(rows, start, end, rebalance=False, compression=DENSE)
     return table
 
 

@@ -59,3 +59,13 @@ def test_the_panels_tasks_and_the_parts_buckets_grow_with_the_loan_days(spark, l
         parts.store(lake, ["calls"])
     assert parts.table("calls").stored_buckets() >= needed
     assert_same_rows(parts.table("calls").read(), PARTS["calls"](lake))
+
+
+def test_a_snapshots_parts_are_joined_and_dealt_to_days_by_one_shuffle(spark, lake, warehouse):
+    columns = [*ID_COLUMNS, "max_ever_dpd", "total_repayments_until_now", "disposition", "no_of_total_sms"]
+    columns += ["total_customers", "unsettled_trxns"]
+    with settings(spark, SMALL_TASKS), recorded_plans() as plans:
+        stored = store_snapshot(lake, warehouse, columns=columns)
+    assert len(re.findall(r"\bExchange ", plans[-1])) == 1 and "REBALANCE" not in plans[-1]
+    assert len(data_files(stored.path)) < 1.2 * len(stored.days())
+    assert_same_rows(stored.read(), build_snapshot(lake, columns))
