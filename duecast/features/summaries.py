@@ -28,6 +28,7 @@ from duecast.features import ledger, messages, recoveries, running
 from duecast.features.timeline import BORROWER, Family
 from duecast.functions.dates import moment, month_start
 from duecast.functions.sql import named
+from duecast.operators.gathering import Gathering
 from duecast.operators.joins import measured_side, narrowed
 from duecast.session import together
 from duecast.sources import files
@@ -81,6 +82,26 @@ def _settlements(steps: DataFrame) -> DataFrame:
     return recoveries.with_ageing_out(recoveries.settlement_events(recoveries.summed_steps(steps)))
 
 
+def _credit_steps(entries: DataFrame) -> DataFrame:
+    return recoveries.credit_steps(ledger.without_copies(entries))
+
+
+def _message_days(typed: DataFrame) -> DataFrame:
+    return _daily(messages.without_copies(typed), TIMELINES["messages"])
+
+
+def _entry_days(entries: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The daily measures of new entries, which move the first days of the `known` customers that `arrived` again."""
+    events = ledger.without_copies(entries).unionByName(_first_days(known.union(arrived)), allowMissingColumns=True)
+    return _daily(events, TIMELINES["entries"], _first_days(known))
+
+
+def _settlement_days(known: DataFrame, arrived: DataFrame, firsts: DataFrame) -> DataFrame:
+    """How the daily measures change when more steps have `arrived` for credits of which some were `known`."""
+    events = _settlements(known.union(arrived)).unionByName(firsts, allowMissingColumns=True)
+    return _daily(events, TIMELINES["settlements"], _settlements(known))
+
+
 @dataclass(frozen=True)
 class BorrowerSummaries:
     """The stored aggregates in a warehouse. They have one writer at a time."""
@@ -122,7 +143,8 @@ class BorrowerSummaries:
             del loads[0], sizes[0]
         if len(loads) < 2:
             return []
-        together(spark, *[partial(self._write, log, _summed_up(log, self._read(log, loads))) for log in _LOGS])
+        summed = {log: _summed_up(log, self._read(log, loads)) for log in _LOGS}
+        together(spark, *[partial(self._write, log, rows, rebalance=True) for log, rows in summed.items()])
         self.warehouse.leave_note(self.name, json.dumps(_Progress(n_loads + 1, taken, [*superseded, *loads])))
         return [self._folder(log, load) for load in loads for log in _LOGS]
 
@@ -135,11 +157,12 @@ class BorrowerSummaries:
 
     def features(self, days: DataFrame, names: Sequence[str] = ALL_BORROWER_FEATURES) -> DataFrame:
         """Any message or ledger features for each distinct borrower and day, as if built from all raw rows."""
-        first_day, parts = days.agg(F.min(BORROWER.day)).first()[0] or date.max, []
+        first_day, last_day = (day or date.max for day in days.agg(F.min(BORROWER.day), F.max(BORROWER.day)).first())
+        parts = []
         for timeline, family in TIMELINES.items():
             if (wanted := family.only(names)).features:
-                cut = first_day - timedelta(days=running.reach(wanted))
-                parts.append(BORROWER.features(days, *self._history(timeline, wanted, cut)))
+                rows, wanted = self._history(timeline, wanted, first_day - timedelta(days=running.reach(wanted)))
+                parts.append(BORROWER.features(days, rows.where(F.col(BORROWER.day) <= last_day), wanted))
         return reduce(lambda left, right: left.join(right, _KEY), parts).select(*_KEY, *names)
 
     @staticmethod
@@ -149,24 +172,25 @@ class BorrowerSummaries:
         return rows.where(F.col("loaded_at") < moment(loaded_before)) if loaded_before else rows
 
     def _take_in_messages(self, rows: DataFrame) -> None:
-        self._write("messages", _daily(messages.without_copies(messages.typed_messages(rows)), TIMELINES["messages"]))
+        typed = messages.typed_messages(rows)
+        self._write("messages", Gathering.measured(BORROWER.owner, typed).apply(_message_days, typed))
 
     def _take_in_ledger(self, rows: DataFrame) -> None:
         # Copies are alike in `loaded_at` too, so they all belong to one load.
-        with staging(ledger.typed_entries(rows).dropDuplicates(["entry_id"])) as entries:
+        with staging(ledger.typed_entries(rows)) as entries:
+            merchants = Gathering.measured(BORROWER.owner, entries)
             steps = self._take_in_entries, self._take_in_settlements
-            together(rows.sparkSession, *[partial(step, entries) for step in steps])
+            together(rows.sparkSession, *[partial(step, entries, merchants) for step in steps])
 
-    def _take_in_entries(self, entries: DataFrame) -> None:
+    def _take_in_entries(self, entries: DataFrame, merchants: Gathering) -> None:
         known, arrived = self._record("customers", ledger.first_appearances(entries), _CUSTOMER)
-        old, new = _first_days(known), _first_days(known.union(arrived))
-        self._write("entries", _daily(entries.unionByName(new, allowMissingColumns=True), TIMELINES["entries"], old))
+        self._write("entries", merchants.apply(_entry_days, entries, known, arrived))
 
-    def _take_in_settlements(self, entries: DataFrame) -> None:
-        known, arrived = self._record("credits", recoveries.credit_steps(entries), ["user_id", "credit_id"])
-        firsts = recoveries.first_transactions(entries)
-        events = _settlements(known.union(arrived)).unionByName(firsts, allowMissingColumns=True)
-        self._write("settlements", _daily(events, TIMELINES["settlements"], _settlements(known)))
+    def _take_in_settlements(self, entries: DataFrame, merchants: Gathering) -> None:
+        steps = reduce(DataFrame.union, merchants.computed(_credit_steps, entries.where("is_credit OR is_debit")))
+        known, arrived = self._record("credits", steps, ["user_id", "credit_id"])
+        creditors, firsts = Gathering.measured(BORROWER.owner, known, arrived), recoveries.first_transactions(entries)
+        self._write("settlements", creditors.apply(_settlement_days, known, arrived, firsts))
 
     def _record(self, log: str, rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
         """Store a load's records of customers or credits. Returns the earlier records of the same ones, and these."""
@@ -199,7 +223,7 @@ class BorrowerSummaries:
             return
         rows, totals = self._history(timeline, running.openings(family, BORROWER), cut)
         rows = rows.where(F.col("month").isNull() | (F.col("month") <= cut))
-        closing = BORROWER.features(rows.withColumn("as_of", F.lit(cut)), rows, totals)
+        closing = BORROWER.features(rows.select("user_id").distinct().withColumn("as_of", F.lit(cut)), rows, totals)
         with staging(closing.withColumns({running.IS_OPENING: F.lit(True), "load_no": F.lit(n_loads)})) as openings:
             self._openings(timeline).replace(openings)
 
@@ -218,11 +242,15 @@ class BorrowerSummaries:
     def _folder(self, log: str, load: int) -> str:
         return self.warehouse.folder(self.name, log, f"load_no={load}")
 
-    def _write(self, log: str, rows: DataFrame) -> DataFrame:
-        """Store rows as the load under way, over whatever a stopped attempt left. Summaries are stored by month."""
+    def _write(self, log: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+        """Store rows as the load under way, over whatever a stopped attempt left.
+
+        Summaries are stored by month. Each task writes a file per month; to `rebalance` gives fewer, for a shuffle.
+        """
         spark, load, by_month = rows.sparkSession, self._folder(log, self._progress().n_loads + 1), log in TIMELINES
         if by_month:
-            rows = rows.withColumn("month", month_start("as_of")).hint("rebalance", "month")
+            rows = rows.withColumn("month", month_start("as_of"))
+            rows = (rows.hint("rebalance", "month") if rebalance else rows).sortWithinPartitions("month", *_KEY)
         rows.write.option("partitionOverwriteMode", "static").parquet(load, "overwrite", ["month"] * by_month)
         schema = rows.drop("changed_in").schema
         files.write_note(spark, self.warehouse.folder(self.name, log, "_schema.json"), schema.json())

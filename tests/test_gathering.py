@@ -69,3 +69,15 @@ def test_a_snapshots_parts_are_joined_and_dealt_to_days_by_one_shuffle(spark, la
     assert len(re.findall(r"\bExchange ", plans[-1])) == 1 and "REBALANCE" not in plans[-1]
     assert len(data_files(stored.path)) < 1.2 * len(stored.days())
     assert_same_rows(stored.read(), build_snapshot(lake, columns))
+
+
+def test_a_refresh_shuffles_no_summaries_and_is_right_for_a_heavy_merchant(spark, lake, warehouse):
+    summaries, days = BorrowerSummaries(warehouse), borrower_days(lake["feature_base"])
+    with settings(spark, SMALL_TASKS), recorded_plans() as plans:
+        summaries.refresh(lake, loaded_before=at(20))
+        summaries.refresh(lake)
+    assert not any("REBALANCE" in plan for plan in plans)
+    for statement in borrower_features_sql.SETTLEMENT_TRENDS, borrower_features_sql.LEDGER_ACTIVITY:
+        expected = run_sql(statement, lake.folder)
+        names = [name for name in expected.column_names if name not in days.columns]
+        assert_same_rows(summaries.features(days, names), expected)
