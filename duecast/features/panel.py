@@ -1,5 +1,7 @@
 """The dense loan-by-day panel on which repayment history is computed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +25,20 @@ def loaded_days(loan_days: DataFrame, only: DataFrame | None = None) -> DataFram
     return latest(loan_days if only is None else narrowed(loan_days, only), LOAN_DAY, "loaded_at")
 
 
-def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def daily_panel(
+    loan_days: DataFrame, only: DataFrame | None = None, *, keep: Sequence[str] = (), n_tasks: int | None = None
+) -> DataFrame:
     """One row per loan and day, from its first loaded day to its last; optionally for `only` some loans.
 
     A day that wasn't loaded is marked `is_filled`. It keeps the DPD and balance of the day before, with
     nothing due or paid. Each loaded day fills the gap after it, so there is no calendar to join.
 
-    The panel is partitioned by loan, into as many tasks as keep the windows over it small.
+    Further columns to `keep` are null on such days. The panel is partitioned by loan into `n_tasks`, by default as many
+    as keep the windows over it small.
     """
     next_loaded = F.lead("full_date").over(Window.partitionBy("loan_id").orderBy("full_date"))
     gap = F.coalesce(F.datediff(next_loaded, "full_date") - 1, F.lit(0))
-    n_tasks = task_count(loan_days.sparkSession, loan_days.count())
+    n_tasks = n_tasks or task_count(loan_days.sparkSession, loan_days.count())
     spans = loaded_days(loan_days, only).repartition(n_tasks, "loan_id").withColumn("gap", gap)
     return spans.withColumn("age", F.explode(F.expr("sequence(0, gap)"))).selectExpr(
         "loan_id",
@@ -43,6 +48,7 @@ def daily_panel(loan_days: DataFrame, only: DataFrame | None = None) -> DataFram
         "coalesce(IF(age = 0, paid_amount, NULL), 0) AS paid_amount",
         "total_outstanding",
         "age > 0 AS is_filled",
+        *[f"IF(age = 0, {name}, NULL) AS {name}" for name in keep],
     )
 
 

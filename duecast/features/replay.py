@@ -21,11 +21,11 @@ from duecast.features.timeline import HORIZON_DAYS
 from duecast.functions.dates import day_of
 from duecast.operators.arrivals import count_arrived
 from duecast.operators.cleaning import require_columns
-from duecast.operators.joins import attach
+from duecast.operators.gathering import Gathering, task_count
 from duecast.session import together
 from duecast.settings import LOAN_DAY, OUTCOME_COLUMNS
 from duecast.sources.lake import Lake
-from duecast.sources.scratch import checkpointed
+from duecast.sources.scratch import new_folder, staged
 
 _VIEW = [*LOAN_DAY, "in_hindsight"]
 
@@ -64,31 +64,33 @@ EVENT_COUNTS = {
 }
 
 
-def _versions(loan_days: DataFrame) -> DataFrame:
+def _versions(loan_days: DataFrame, join: str = "merge") -> DataFrame:
     """Each loan-day's versions that some case can tell apart, with `tick`: how many of the loan's cases precede them.
 
     Only the last of the versions that arrive between two cases is kept, so the calendar bounds a loan's rows.
     """
     first = F.min("loaded_at").alias("known_at"), F.expr("min_by(dpd, loaded_at) > 0 AS came_overdue")
     cases = loan_days.groupBy(*LOAN_DAY).agg(*first).where("came_overdue")
-    clocks = checkpointed(cases.groupBy("loan_id").agg(F.collect_set("known_at").alias("ticks")))
+    clocks = cases.groupBy("loan_id").agg(F.collect_set("known_at").alias("ticks"))
     tick = F.size(F.filter("ticks", lambda known_at: known_at < F.col("loaded_at"))).alias("tick")
     last = [F.max_by(name, "loaded_at").alias(name) for name in loan_days.columns if name not in LOAN_DAY]
-    return attach(loan_days, clocks, "loan_id", "inner").groupBy(*LOAN_DAY, tick).agg(*first, *last)
+    return loan_days.join(clocks.hint(join), "loan_id").groupBy(*LOAN_DAY, tick).agg(*first, *last)
 
 
 def editions(loan_days: DataFrame) -> DataFrame:
     """The versions of loan-days, each with the `editions` that hold it and that a case needs, or hindsight does.
 
-    A row that `is_case` has the case's `known_at`, its own `edition`, and the loan's `last_edition`, with all rows.
+    A row that `is_case` has the case's own `edition`, and the loan's `last_edition`, with all rows. Every version of a
+    case's day has its `known_at`.
     """
     loan, versions = Window.partitionBy("loan_id"), Window.partitionBy(*LOAN_DAY).orderBy("tick")
     earlier, so_far = (loan.orderBy("tick").rangeBetween(Window.unboundedPreceding, end) for end in (-1, 0))
     revises = F.col("full_date") <= F.expr("max(IF(is_case, full_date, NULL))").over(earlier)
     return (
-        _versions(loan_days)
-        .repartition("loan_id")
+        Gathering.measured("loan_id", loan_days)
+        .apply(_versions, loan_days, for_heavy=partial(_versions, join="broadcast"))
         .withColumn("is_case", F.col("came_overdue") & (F.row_number().over(versions) == 1))
+        .withColumn("known_at", F.first(F.when(F.col("is_case"), F.col("known_at"))).over(versions))
         .withColumn("revision", F.when(revises, F.col("tick")).otherwise(0))
         .withColumn("edition", F.max("revision").over(so_far))
         .withColumn("last_edition", F.max("revision").over(loan))
@@ -101,13 +103,18 @@ def editions(loan_days: DataFrame) -> DataFrame:
 
 def _loan_features(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Two rows per case: the history features of its own edition, and those `in_hindsight`."""
-    as_loan = F.struct(F.col("loan_id").alias("loan"), "edition")
-    books = versions.withColumn("edition", F.explode("editions")).withColumn("loan_id", as_loan)
-    panel = daily_panel(books.drop("editions"))
-    history = with_history(panel, ALL_HISTORY.only(set(columns) - set(OUTCOME_COLUMNS)), "total_outstanding")
-    both = "stack(2, false, edition, true, last_edition) AS (in_hindsight, edition)"
-    views = versions.where("is_case").selectExpr(*LOAN_DAY, "known_at", both).withColumn("loan_id", as_loan)
-    return views.join(history, list(LOAN_DAY)).withColumn("loan_id", F.col("loan_id.loan"))
+    views = {
+        "as_known": F.expr("IF(is_case AND book = edition, known_at, NULL)"),
+        "with_hindsight": F.expr("IF(book = last_edition, known_at, NULL)"),
+    }
+    as_loan = F.struct(F.col("loan_id").alias("loan"), "book")
+    books = versions.withColumn("book", F.explode("editions")).withColumns(views | {"loan_id": as_loan})
+    # An edition has one version of a day, so a single shuffle by edition serves the panel and its windows.
+    n_tasks = task_count(versions.sparkSession, books.count())
+    panel = daily_panel(books.drop("editions").repartition(n_tasks, "loan_id"), keep=list(views), n_tasks=n_tasks)
+    history = with_history(panel, ALL_HISTORY.only(set(columns) - set(OUTCOME_COLUMNS)), "total_outstanding", *views)
+    both = history.selectExpr("*", "stack(2, false, as_known, true, with_hindsight) AS (in_hindsight, known_at)")
+    return both.where("known_at IS NOT NULL").drop(*views).withColumn("loan_id", F.col("loan_id.loan"))
 
 
 def _event_count(lake: Lake, cases: DataFrame, name: str) -> DataFrame:
@@ -115,21 +122,26 @@ def _event_count(lake: Lake, cases: DataFrame, name: str) -> DataFrame:
     first_day = F.date_sub("full_date", days - 1) if days else F.lit(None).cast("date")
     questions = cases.withColumns({"first_day": first_day, "last_day": F.col("full_date")})
     counts = count_arrived(questions, events.read(lake), events.owner, LOAN_DAY)
-    return counts.selectExpr(*LOAN_DAY, f"stack(2, false, n_known, true, n_ever) AS (in_hindsight, {name})")
+    return counts.withColumnsRenamed({"n_known": f"{name}_known", "n_ever": f"{name}_ever"})
 
 
-def replay_features(lake: Lake, columns: Sequence[str]) -> DataFrame:
+def replay_features(lake: Lake, columns: Sequence[str], folder: str | None = None) -> DataFrame:
     """Two rows per case, with `known_at` and the named features: as they were known then, and `in_hindsight`.
 
     The features may be a loan's history, its terms, which count as always known, and the `EVENT_COUNTS`. Any other is
-    refused. Hindsight has a row even if a correction has since made the day not overdue.
+    refused. Hindsight has a row even if a correction has since made the day not overdue. The result reads working
+    copies in a new `folder`, which its caller may remove once it is written.
     """
-    versions = checkpointed(editions(lake["loan_days"]))
-    of_loans = with_loan_attributes(with_calendar(_loan_features(versions, columns)), lake["loans"])
-    require_columns(of_loans, [name for name in columns if name not in EVENT_COUNTS], "The replay")
-
-    cases = versions.where("is_case").select(*LOAN_DAY, "known_at")
-    cases = checkpointed(cases.join(lake["loans"].select("loan_id", "user_id"), "loan_id", "left"))
-    counts = [partial(_event_count, lake, cases, name) for name in columns if name in EVENT_COUNTS]
-    joined = reduce(lambda left, right: left.join(right, _VIEW, "left"), together(lake.spark, *counts), of_loans)
+    folder, counted = folder or new_folder(lake.spark, "replay"), [name for name in columns if name in EVENT_COUNTS]
+    versions = staged(editions(lake["loan_days"]), f"{folder}/versions")
+    history = with_calendar(_loan_features(versions, columns))
+    cases = with_loan_attributes(versions.where("is_case").select(*LOAN_DAY, "known_at"), lake["loans"])
+    terms = [name for name in cases.columns if name in columns and name not in history.columns]
+    cases = staged(cases.select(*dict.fromkeys([*LOAN_DAY, "known_at", "user_id", *terms])), f"{folder}/cases")
+    of_loans = history.join(cases.select(*LOAN_DAY, *terms).hint("merge"), list(LOAN_DAY))
+    require_columns(of_loans, [name for name in columns if name not in counted], "The replay")
+
+    counts = together(lake.spark, *[partial(_event_count, lake, cases, name) for name in counted])
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), list(LOAN_DAY), "left"), counts, of_loans)
+    joined = joined.withColumns({name: F.expr(f"IF(in_hindsight, {name}_ever, {name}_known)") for name in counted})
     return joined.select(*_VIEW, "known_at", *columns)

@@ -25,7 +25,7 @@ from duecast.settings import COVERAGE_TARGET, ID_COLUMNS, LOAN_DAY, SCORE
 from duecast.sources.lake import Lake
 from duecast.sources.publishing import Store, lower_case_names, spelt_like
 from duecast.sources.run_log import RunLog
-from duecast.sources.scratch import DENSE, staging, temporary_folder
+from duecast.sources.scratch import DENSE, staged, staging, temporary_folder
 from duecast.sources.warehouse import DatedTable, Table, Warehouse
 
 # The tables that features are built from, each with an aggregate that changes when it gains or corrects a row.
@@ -129,8 +129,9 @@ def replay_scores(lake: Lake, warehouse: Warehouse, model_name: str) -> Table:
     between the two scores shows how much that flatters it.
     """
     model = live_model(lake, warehouse, model_name).model
-    inputs = replay_features(lake, [name.lower() for name in model.manifest.distinct_inputs])
-    with staging(lower_case_names(model.score(spelt_like(inputs, model.manifest.inputs)))) as scored:
+    with temporary_folder(lake.spark, "replay") as folder:
+        inputs = replay_features(lake, [name.lower() for name in model.manifest.distinct_inputs], folder)
+        scored = staged(lower_case_names(model.score(spelt_like(inputs, model.manifest.inputs))), f"{folder}/scored")
         hindsight = scored.where("in_hindsight").selectExpr(*LOAN_DAY, f"{SCORE} AS hindsight_pd")
         rows = scored.where("NOT in_hindsight").drop("in_hindsight").join(hindsight, list(LOAN_DAY))
         table = warehouse.table(f"replay_{model_name.lower()}", rows.schema)

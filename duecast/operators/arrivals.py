@@ -4,6 +4,9 @@ Two orders matter here, when events happened and when they arrived, so no single
 pairing questions with events would be quadratic for a busy owner. Instead, days are grouped into aligned blocks of 1,
 2, 4, ... days. Any span is made of at most two blocks of each size, and within a block only arrival matters, which one
 running total handles.
+
+That copies each event once per size of block. An owner with few events is spared it, since pairing those with each
+question is a bounded amount of work and shuffles every row once.
 """
 
 from collections.abc import Sequence
@@ -11,8 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecast.operators.gathering import rows_per_task
+from duecast.operators.joins import measured_side
 from duecast.operators.ordering import running_totals
 
+MAX_PAIRED_EVENTS = 512
+
 
 def _covering_blocks(n_levels: int) -> Column:
     """The fewest blocks that make up the days numbered `[since, until)`."""
@@ -25,32 +32,22 @@ def _covering_blocks(n_levels: int) -> Column:
     return F.array_compact(F.expr(f"array({', '.join(candidates)})"))
 
 
-def count_arrived(questions: DataFrame, events: DataFrame, owner: str, keys: Sequence[str]) -> DataFrame:
-    """For each question's `keys`: `n_known`, its events loaded at or before `known_at`, and `n_ever`, all of them.
+def _by_pairs(asked: DataFrame, events: DataFrame, owner: str, keys: Sequence[str]) -> DataFrame:
+    """Parts of each question's counts: one per event in its span, or a single one of zeros."""
+    in_span = (F.col(owner) == F.col("_owner")) & F.expr("since <= number AND number < until")
+    pairs = asked.join(events.withColumnRenamed(owner, "_owner").hint("merge"), in_span, "left")
+    is_known = "number IS NOT NULL AND (moment IS NULL OR moment <= known_at)"
+    return pairs.select(*keys, F.expr(f"IF({is_known}, 1L, 0L) AS known"), F.expr("bigint(number IS NOT NULL) AS ever"))
 
-    A question asks for its owner's events from `first_day` through `last_day`, and a null `first_day` leaves the span
-    open. `events` have the owner, their `day` and `loaded_at`. `questions` are read twice and should be stored; those
-    without an owner get no row.
-    """
-    questions = questions.where(F.col(owner).isNotNull())
-    bounds = "date_sub(min(coalesce(first_day, last_day)), 1)", "max(last_day)"
-    spans = "IF(count(*) = count(first_day), max(datediff(last_day, first_day)), NULL)"
-    origin, final, longest = questions.selectExpr(*bounds, spans).first()
-    if origin is None:
-        return questions.selectExpr(*keys, "0L AS n_known", "0L AS n_ever")
-    n_levels = (1 + ((final - origin).days if longest is None else longest)).bit_length()
 
-    # No question tells the days up to the origin apart, so they are all day 0. Only an open span asks for it.
-    number = F.greatest(F.datediff("day", F.lit(origin)), F.lit(0)).alias("number")
+def _by_blocks(asked: DataFrame, events: DataFrame, owner: str, keys: Sequence[str], n_levels: int) -> DataFrame:
+    """Parts of each question's counts: one per block of its span."""
     blocks = [F.struct(F.lit(n).alias("level"), F.shiftright("number", n).alias("block")) for n in range(n_levels)]
     arrivals = (
-        events.where((F.col("day") <= final) & (F.lit(longest is None) | (F.col("day") > origin)))
-        .groupBy(owner, number, F.col("loaded_at").alias("moment"))
+        events.groupBy(owner, "number", "moment")
         .agg(F.count("*").alias("n"))
         .select(owner, "moment", "n", F.inline(F.array(*blocks)))
     )
-    days = {"since": F.datediff("first_day", F.lit(origin)), "until": F.datediff("last_day", F.lit(origin)) + 1}
-    asked = questions.withColumns(days).fillna({"since": 0})
     asked = asked.select(
         owner,
         F.col("known_at").alias("moment"),
@@ -60,5 +57,41 @@ def count_arrived(questions: DataFrame, events: DataFrame, owner: str, keys: Seq
     )
     timeline = arrivals.unionByName(asked, allowMissingColumns=True)
     counted = running_totals(timeline, [owner, "level", "block"], ["moment", F.asc_nulls_first("question")], ["n"])
-    answers = counted.where("question IS NOT NULL").select("question.*", "running_n", "total_n")
-    return answers.groupBy(*keys).agg(F.sum("running_n").alias("n_known"), F.sum("total_n").alias("n_ever"))
+    return counted.where("question IS NOT NULL").selectExpr("question.*", "running_n AS known", "total_n AS ever")
+
+
+def _busy_owners(asked: DataFrame, events: DataFrame, owner: str) -> DataFrame:
+    """The owners with too many events to pair, or with more questions than fit in one task."""
+    rows = events.select(owner, F.lit(True).alias("is_event")).union(asked.select(owner, F.lit(False)))
+    sizes = rows.groupBy(owner).agg(F.count_if("is_event").alias("n_events"), F.count("*").alias("n_rows"))
+    is_busy = (F.col("n_events") > MAX_PAIRED_EVENTS) | (F.col("n_rows") > rows_per_task(asked.sparkSession))
+    return sizes.where(is_busy & F.col(owner).isNotNull()).select(owner)
+
+
+def count_arrived(questions: DataFrame, events: DataFrame, owner: str, keys: Sequence[str]) -> DataFrame:
+    """For each question's `keys`: `n_known`, its events loaded at or before `known_at`, and `n_ever`, all of them.
+
+    A question asks for its owner's events from `first_day` through `last_day`, and a null `first_day` leaves the span
+    open. `events` have the owner, their `day` and `loaded_at`. `questions` are read several times and should be stored;
+    those without an owner get no row.
+    """
+    questions = questions.where(F.col(owner).isNotNull())
+    bounds = "date_sub(min(coalesce(first_day, last_day)), 1)", "max(last_day)"
+    spans = "IF(count(*) = count(first_day), max(datediff(last_day, first_day)), NULL)"
+    origin, final, longest = questions.selectExpr(*bounds, spans).first()
+    if origin is None:
+        return questions.selectExpr(*keys, "0L AS n_known", "0L AS n_ever")
+    n_levels = (1 + ((final - origin).days if longest is None else longest)).bit_length()
+
+    # No question tells the days up to the origin apart, so they are all day 0. Only an open span asks for it.
+    number = F.greatest(F.datediff("day", F.lit(origin)), F.lit(0)).alias("number")
+    events = events.where((F.col("day") <= final) & (F.lit(longest is None) | (F.col("day") > origin)))
+    events = events.select(owner, number, F.col("loaded_at").alias("moment"))
+    days = {"since": F.datediff("first_day", F.lit(origin)), "until": F.datediff("last_day", F.lit(origin)) + 1}
+    sides = questions.withColumns(days).fillna({"since": 0}), events
+
+    busy = measured_side(_busy_owners(*sides, owner))
+    parts = _by_pairs(*[side.join(busy, owner, "left_anti") for side in sides], owner, keys)
+    if not busy.isEmpty():
+        parts = parts.union(_by_blocks(*[side.join(busy, owner, "left_semi") for side in sides], owner, keys, n_levels))
+    return parts.groupBy(*keys).agg(F.sum("known").alias("n_known"), F.sum("ever").alias("n_ever"))

@@ -81,3 +81,16 @@ def test_a_refresh_shuffles_no_summaries_and_is_right_for_a_heavy_merchant(spark
         expected = run_sql(statement, lake.folder)
         names = [name for name in expected.column_names if name not in days.columns]
         assert_same_rows(summaries.features(days, names), expected)
+
+
+def test_a_replay_pairs_few_events_directly_and_is_the_same_for_a_much_corrected_loan(spark, lake, tmp_path):
+    versions = [{"loan_id": 1, "full_date": day(n % 9), "dpd": n % 4, "loaded_at": at(1, n)} for n in range(400)]
+    versions += [{"loan_id": 2, "full_date": day(n), "dpd": n, "loaded_at": at(n + n % 3)} for n in range(9)]
+    paid = [{"repayment_id": n, "loan_id": 1 + n % 2, "paid_at": at(n), "loaded_at": at(2 * n)} for n in range(9)]
+    feeds = {"loan_days": versions, "repayments": [row | {"pay_status": "success"} for row in paid]}
+    books = lake_with(lake, tmp_path / "books", **{name: table(spark, name, *rows) for name, rows in feeds.items()})
+    names = ["last_day_dpd", "max_ever_dpd", "total_repayments_until_now"]
+    with settings(spark, SMALL_TASKS), recorded_plans() as plans:
+        replayed = replay_features(books, names)
+    assert not any("rangepartitioning" in plan for plan in plans)
+    assert_same_rows(replayed, replay_features(books, names))
