@@ -1,6 +1,6 @@
 """Features of the books that a merchant keeps of their own customers. Transactions are credits and debits."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from duecast.features import recoveries
 from duecast.features.timeline import BORROWER, Family, cents, money
 from duecast.functions.numbers import ratio_sql
-from duecast.sources.scratch import DENSE, staged
+from duecast.operators.gathering import Gathering
+from duecast.sources.scratch import DENSE, new_folder, staged
 
 ENTRY_KINDS = ("credit", "debit", "customer_added", "signup")
 
@@ -98,6 +99,22 @@ def first_appearances(entries: DataFrame) -> DataFrame:
     return known.groupBy("user_id", F.expr("customer_id AS new_customer_id")).agg(F.min("as_of").alias("as_of"))
 
 
+def _earliest_entries(entries: DataFrame) -> DataFrame:
+    """Each customer's transactions as one entry on their first day, and the other kinds as another, with their `count`.
+
+    Merchants and customers have the same first days in these few rows as in all entries.
+    """
+    grouped = entries.groupBy("user_id", "customer_id", F.expr("is_credit OR is_debit AS is_transaction"))
+    kinds = [F.bool_or(kind).alias(kind) for kind in ("is_credit", "is_debit")]
+    return grouped.agg(F.min("as_of").alias("as_of"), *kinds, F.count("*").alias("count")).drop("is_transaction")
+
+
+def _by_merchant(earliest: DataFrame, days: DataFrame) -> Gathering:
+    """How to deal out the wanted days and the entries that `_earliest_entries` has counted."""
+    counts = earliest.select("user_id", "count").union(days.select("user_id", F.lit(1)))
+    return Gathering.of_sizes("user_id", counts.groupBy("user_id").agg(F.sum("count").alias("count")))
+
+
 _FROM_ENTRIES = (ACTIVITY, RECENCY, ADOPTION, AVERAGES, CUSTOMERS)
 _FROM_SETTLEMENTS = (recoveries.AGEING, recoveries.TRENDS, recoveries.RATES, recoveries.RECENT_CREDITS)
 
@@ -112,7 +129,8 @@ def ledger_features(
     """Any ledger or recovery features for each distinct merchant and day. Copies of an entry count once.
 
     Entries and settlements each get a timeline, so no event pays for the features of the other kind. If both are
-    needed, the ledger is read just once, into a new `folder` if one is given.
+    needed, the ledger is read just once, into a new `folder` if one is given. One pass over that copy then finds the
+    first days and the merchants' sizes for both.
     """
     key, timelines = [BORROWER.owner, BORROWER.day], ledger_timelines(days, ledger, family, folder)
     return reduce(lambda left, right: left.join(right, key), timelines).selectExpr(*key, *family.features)
@@ -131,17 +149,22 @@ def ledger_timelines(days: DataFrame, ledger: DataFrame, family: Family, folder:
     of_entries, of_settlements = (
         Family.of(filter(wants, parts)).only(family.features) for parts in (_FROM_ENTRIES, _FROM_SETTLEMENTS)
     )
-    entries = typed_entries(ledger)
+    entries = earliest = typed_entries(ledger)
+    by_merchant = None
     if of_entries.features and of_settlements.features:
-        entries = staged(entries, folder, DENSE)
+        folder = folder or new_folder(ledger.sparkSession, "ledger")
+        entries = staged(entries, f"{folder}/entries", DENSE)
+        earliest = staged(_earliest_entries(entries), f"{folder}/earliest", DENSE)
+        by_merchant = _by_merchant(earliest, days)
+    timeline = partial(BORROWER.features, days, by_owner=by_merchant)
 
     # First days are the same with copies as without, so they needn't wait for the copies to be dropped.
     timelines = []
     if of_entries.features:
-        firsts = [first_appearances(entries)] if wants(CUSTOMERS) else []
-        timelines.append(BORROWER.features(days, entries, of_entries, *firsts, to_events=without_copies))
+        firsts = [first_appearances(earliest)] if wants(CUSTOMERS) else []
+        timelines.append(timeline(entries, of_entries, *firsts, to_events=without_copies))
     if of_settlements.features:
-        firsts = [recoveries.first_transactions(entries)] if wants(recoveries.RATES) else []
+        firsts = [recoveries.first_transactions(earliest)] if wants(recoveries.RATES) else []
         transactions = entries.where("is_credit OR is_debit")
-        timelines.append(BORROWER.features(days, transactions, of_settlements, *firsts, to_events=settlements))
+        timelines.append(timeline(transactions, of_settlements, *firsts, to_events=settlements))
     return timelines

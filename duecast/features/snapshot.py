@@ -124,7 +124,7 @@ class _Build:
     def ledger(self) -> list[DataFrame]:
         events = self._events("ledger_entries", "entry_at", "user_id")
         family = ALL_LEDGER.only(self.columns)
-        return ledger_timelines(borrower_days(self.cases), events, family, f"{self.folder}/entries")
+        return ledger_timelines(borrower_days(self.cases), events, family, f"{self.folder}/ledger")
 
     def summarised(self) -> list[DataFrame]:
         names = [name for name in ALL_BORROWER_FEATURES if name in self.columns]

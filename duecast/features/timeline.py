@@ -142,12 +142,14 @@ class Timeline:
         family: Family,
         *more: DataFrame,
         to_events: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        by_owner: Gathering | None = None,
     ) -> DataFrame:
         """A family's features for each distinct owner and day in `days`, from the events through that day.
 
         The events are `to_events(rows)`, which costs no shuffle if it groups only within owners, and a few `more`.
         The wanted days join the events as rows that are null but for owner and day, so no join is needed.
-        The daily measures must be aggregates that ignore such rows. The owners of `days` and `rows` are read twice.
+        The daily measures must be aggregates that ignore such rows. The owners of `days` and `rows` are read twice,
+        unless `by_owner` has already counted them.
         """
         key = [self.owner, self.day]
 
@@ -158,7 +160,8 @@ class Timeline:
             return events.groupBy(*key).agg(F.bool_or("_wanted").alias("_wanted"), *named(family.daily))
 
         wanted = days.select(*key, F.lit(True).alias("_wanted"))
-        daily = Gathering.measured(self.owner, rows, wanted).apply(by_day, rows, *more, wanted)
+        by_owner = by_owner or Gathering.measured(self.owner, rows, wanted)
+        daily = by_owner.apply(by_day, rows, *more, wanted)
         return select_features(daily, [*key, "_wanted"], family.features).where("_wanted").drop("_wanted")
 
 

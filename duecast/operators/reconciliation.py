@@ -9,7 +9,7 @@ from duecast.functions.categories import category_sql
 from duecast.functions.dates import day_of
 from duecast.functions.sql import double_array
 from duecast.operators.cleaning import numbers_sql, require_columns
-from duecast.operators.joins import join_splitting_hot_keys
+from duecast.operators.joins import HOT_SHARE, join_splitting_hot_keys
 from duecast.operators.reshaping import melt, name_features
 from duecast.settings import LOAN_DAY, MISSING_CATEGORY
 from duecast.sources.scratch import checkpointed
@@ -43,13 +43,16 @@ def _compared_sql(kind: str, agree: str, gap: str) -> str:
     return f"zip_with(upstream_{kind}, built_{kind}, (a, b) -> struct({outcome} AS outcome, {gap} AS gap))"
 
 
-def _row_counts(upstream: DataFrame, built: DataFrame) -> dict[str, int]:
+def _row_counts(upstream: DataFrame, built: DataFrame) -> tuple[dict[str, int], bool]:
+    """The numbers of paired and unpaired rows, and whether no loan-day holds a large share of `upstream`."""
     sides = upstream.selectExpr("loan_day", "true AS is_upstream").union(built.selectExpr("loan_day", "false"))
     keys = sides.groupBy("loan_day").agg(F.expr("count_if(is_upstream) AS a"), F.expr("count_if(NOT is_upstream) AS b"))
     paired = "loan_day IS NOT NULL AND a > 0 AND b > 0"
     parts = {"n_pairs": "a, 0", "n_upstream_only": "0, a", "n_built_only": "0, b"}
     sums = [f"coalesce(sum(IF({paired}, {part})), 0) AS {name}" for name, part in parts.items()]
-    return keys.selectExpr(*sums).first().asDict()
+    balanced = f"coalesce(max(IF(loan_day IS NULL, 0, a)) <= {HOT_SHARE} * sum(a), true) AS balanced"
+    counts = keys.selectExpr(*sums, balanced).first()
+    return {name: counts[name] for name in parts}, counts.balanced
 
 
 def reconcile(upstream: DataFrame, built: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -70,14 +73,15 @@ def reconcile(upstream: DataFrame, built: DataFrame, tolerance: float = TOLERANC
 
     of_numbers = _compared_sql("numbers", f"abs(a - b) <= {tolerance!r}D * greatest(abs(a), abs(b))", "abs(a - b)")
     compared = F.expr(f"concat({of_numbers}, {_compared_sql('texts', 'a = b', 'double(NULL)')})")
-    pairs = join_splitting_hot_keys(left, _sieved(right, left), "loan_day", "inner", packed=True)
+    row_counts, balanced = _row_counts(left, right)
+    pairs = join_splitting_hot_keys(left, _sieved(right, left), "loan_day", "inner", packed=True, balanced=balanced)
     cells = melt(pairs, compared).select("feature_no", "value.*")
     every_column = built.sparkSession.range(len(types), numPartitions=1).selectExpr("int(id) AS feature_no")
     report = (
         cells.unionByName(every_column, allowMissingColumns=True)
         .groupBy("feature_no")
         .agg(
-            *[F.lit(count).cast("bigint").alias(name) for name, count in _row_counts(left, right).items()],
+            *[F.lit(count).cast("bigint").alias(name) for name, count in row_counts.items()],
             *[F.count_if(F.col("outcome") == number).alias(name) for number, name in enumerate(OUTCOMES)],
             F.expr("avg(IF(outcome = 1, gap, NULL)) AS mean_abs_gap"),
         )

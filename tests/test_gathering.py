@@ -2,6 +2,7 @@
 
 import re
 
+from duecast.features import ledger
 from duecast.features.loan_parts import PARTS, LoanParts
 from duecast.features.panel import daily_panel
 from duecast.features.replay import replay_features
@@ -12,6 +13,7 @@ from duecast.jobs.features import store_snapshot
 from duecast.plans import borrower_features, borrower_features_sql, loan_features, loan_features_sql
 from duecast.settings import ID_COLUMNS
 from duecast.sources.catalog import Catalog
+from duecast.sources.metadata import small_frame
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import at, data_files, day, lake_with, plan_of, recorded_plans, settings, table
 
@@ -94,3 +96,25 @@ def test_a_replay_pairs_few_events_directly_and_is_the_same_for_a_much_corrected
         replayed = replay_features(books, names)
     assert not any("rangepartitioning" in plan for plan in plans)
     assert_same_rows(replayed, replay_features(books, names))
+
+
+def test_both_ledger_timelines_share_one_pass_for_first_days_and_sizes(spark, tmp_path):
+    busy = [(1, n % 3 or None, ledger.ENTRY_KINDS[n % 4], at(1 + n % 9)) for n in range(200)]
+    odd = [(2, 5, "debit", at(1)), (2, 5, "credit", at(3)), (3, 6, "customer_added", at(1)), (3, 6, "credit", at(4))]
+    odd += [(3, 7, None, at(2)), (3, 8, "credit", None), (None, 9, "credit", at(1))]
+    names = "user_id", "customer_id", "entry_kind", "entry_at"
+    records = [dict(zip(names, row), entry_id=n) for n, row in enumerate(busy + odd)]
+    # An id that comes again still tells of the customer that it names.
+    repeated = records[200] | {"customer_id": 4}
+    book = table(spark, "ledger_entries", *records, *records[::2], repeated)
+    wanted = [(user, day(n)) for user in (1, 2, 3, 4) for n in (1, 3, 9)]
+    days = small_frame(spark, wanted, "user_id bigint, as_of date")
+    families = [ledger.ALL_LEDGER.only([name]) for name in ("total_customers", "unsettled_trxns_overall_avg_daily")]
+
+    with settings(spark, SMALL_TASKS | {"spark.sql.maxMetadataStringLength": "1000"}):
+        timelines = ledger.ledger_timelines(days, book, families[0] + families[1], str(tmp_path / "ledger"))
+        for timeline, family in zip(timelines, families, strict=True):
+            scans = [line for line in plan_of(timeline).splitlines() if "FileScan" in line]
+            # Once for the ordinary merchants and once for the busy one.
+            assert len([scan for scan in scans if "/ledger/earliest" not in scan]) == 2
+            assert_same_rows(timeline, ledger.ledger_features(days, book, family))

@@ -98,3 +98,13 @@ def test_a_wide_snapshot_is_not_mistaken_for_a_small_one_and_broadcast(spark):
         report = reconcile(upstream, built)
         assert "SortMergeJoin [loan_day" in plan_of(report)
         assert {row[1:6] for row in rows_of(report)} == {(1500, 500, 500, 1500, 0)}
+
+
+@pytest.mark.parametrize(("n_repeats", "n_scans"), [(0, 2), (100, 4)])
+def test_snapshots_are_read_once_for_their_join_unless_a_loan_day_is_much_repeated(spark, n_repeats, n_scans):
+    built = spark.range(1000).selectExpr("id AS loan_id", "date'2023-06-02' AS full_date", "double(id) AS x")
+    nameless = built.selectExpr("bigint(NULL)", "full_date", "x")
+    repeats = spark.range(n_repeats).selectExpr("7L", "date'2023-06-02'", "9D")
+    report = reconcile(staged(built.where("loan_id > 0").union(nameless).union(repeats)), staged(built))
+    assert plan_of(report).count("FileScan") == n_scans
+    assert [row[1:6] for row in rows_of(report)] == [(999 + n_repeats, 1000, 1, 999, n_repeats)]
