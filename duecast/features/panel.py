@@ -1,11 +1,12 @@
 """The dense loan-by-day panel on which repayment history is computed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.operators.gathering import task_count
+from duecast.operators.gathering import Gathering, task_count
 from duecast.operators.joins import narrowed
 from duecast.operators.versions import latest
 from duecast.settings import LOAN_DAY
@@ -17,16 +18,26 @@ def loans_of(rows: DataFrame) -> DataFrame:
     return checkpointed(rows.select("loan_id").distinct())
 
 
-def loaded_days(loan_days: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def loaded_days(loan_days: DataFrame, only: DataFrame | None = None, by_loan: Gathering | None = None) -> DataFrame:
     """The current version of every loaded loan-day: corrections win and copies count once.
 
-    `only` restricts it to some `loans_of`.
+    `only` restricts it to some `loans_of`. With `by_loan`, the one shuffle that this takes also partitions it by loan.
     """
-    return latest(loan_days if only is None else narrowed(loan_days, only), LOAN_DAY, "loaded_at")
+
+    def current(rows: DataFrame, gathered: bool = False) -> DataFrame:
+        return latest(rows, LOAN_DAY, "loaded_at", gathered=gathered)
+
+    loads = loan_days if only is None else narrowed(loan_days, only)
+    return by_loan.apply(partial(current, gathered=True), loads, for_heavy=current) if by_loan else current(loads)
 
 
 def daily_panel(
-    loan_days: DataFrame, only: DataFrame | None = None, *, keep: Sequence[str] = (), n_tasks: int | None = None
+    loan_days: DataFrame,
+    only: DataFrame | None = None,
+    *,
+    keep: Sequence[str] = (),
+    n_tasks: int | None = None,
+    by_loan: Gathering | None = None,
 ) -> DataFrame:
     """One row per loan and day, from its first loaded day to its last; optionally for `only` some loans.
 
@@ -34,12 +45,14 @@ def daily_panel(
     nothing due or paid. Each loaded day fills the gap after it, so there is no calendar to join.
 
     Further columns to `keep` are null on such days. The panel is partitioned by loan into `n_tasks`, by default as many
-    as keep the windows over it small.
+    as keep the windows over it small. With `by_loan` it lies in that one's tasks, and takes one shuffle instead of two.
     """
     next_loaded = F.lead("full_date").over(Window.partitionBy("loan_id").orderBy("full_date"))
     gap = F.coalesce(F.datediff(next_loaded, "full_date") - 1, F.lit(0))
-    n_tasks = n_tasks or task_count(loan_days.sparkSession, loan_days.count())
-    spans = loaded_days(loan_days, only).repartition(n_tasks, "loan_id").withColumn("gap", gap)
+    days = loaded_days(loan_days, only, by_loan)
+    if not by_loan:
+        days = days.repartition(n_tasks or task_count(loan_days.sparkSession, loan_days.count()), "loan_id")
+    spans = days.withColumn("gap", gap)
     return spans.withColumn("age", F.explode(F.expr("sequence(0, gap)"))).selectExpr(
         "loan_id",
         "date_add(full_date, age) AS full_date",

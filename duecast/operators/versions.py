@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.categories import is_labelled
 from duecast.settings import LABEL, LOAN_DAY
 
 
-def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], *order: str, gathered: bool = False) -> DataFrame:
     """Per key, the row that is last by the `order` columns. Rows that tie on them must be copies.
 
-    This is an aggregation, not a window, so a key with very many versions shrinks before the shuffle.
+    This is an aggregation, not a window, so a key with very many versions shrinks before the shuffle. Rows that are
+    already `gathered` by one of the keys have no shuffle ahead. They are sorted instead, which later windows can reuse.
     """
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     others = [name for name in rows.columns if name not in keys]
+    if gathered:
+        ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(position.desc())))
+        # As in the aggregation, a row without a position gives no values.
+        values = [F.when(position.isNotNull(), F.col(name)).alias(name) for name in others]
+        return ranked.where("_rank = 1").select(*keys, *values)
     return rows.groupBy(*keys).agg(*[F.max_by(name, position).alias(name) for name in others])
 
 

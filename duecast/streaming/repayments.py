@@ -1,5 +1,7 @@
 """Stream jobs over repayments: daily totals, and matching payments with the scores that came before them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,17 +98,27 @@ class RepaymentOutcomes(StreamJob):
         return both.withColumn("week_start", week_start(F.coalesce("full_date", day_of("paid_at"))))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        scored_on, paid_on, *_ = together(
+        # This pass also fills the batch's cache. Started together with it, the writes would read the feeds again.
+        weeks = self._weeks_touched(batch)
+        new_payments = batch.where("repayment_id IS NOT NULL").to(self.payments.schema)
+        # Listed before the append, the stored payments leave out the batch's, which are taken from its cache.
+        self.payments.recover()
+        payments = self.payments.read_days(weeks_around(weeks, 1, 6 + self.horizon)).union(new_payments)
+        together(
             self.warehouse.spark,
-            lambda: distinct_days(batch, "full_date"),
-            lambda: distinct_days(batch, "paid_at"),
             lambda: self.scores.append(batch.where("repayment_id IS NULL").distinct()),
-            lambda: self.payments.append(batch.where("repayment_id IS NOT NULL").distinct()),
+            lambda: self.payments.append(new_payments.distinct()),
         )
-        weeks = {*map(monday_of, scored_on), *weeks_around(paid_on, -self.horizon, -1)}
-        payments = self.payments.read_days(weeks_around(weeks, 1, 6 + self.horizon)).drop("week_start").distinct()
+        # The narrow scores are read back, since their files' size tells Spark when it can broadcast them.
         scores = self.scores.read_days(weeks).distinct()
-        self.matches.replace_days(scores.join(scored_days_served(payments, self.horizon), list(LOAN_DAY)))
+        served = scored_days_served(payments.drop("week_start").distinct(), self.horizon)
+        self.matches.replace_days(scores.join(served, list(LOAN_DAY)))
+
+    def _weeks_touched(self, batch: DataFrame) -> set[date]:
+        """The weeks in which a batch has a score, or which one of its payments reaches back into."""
+        reached = [F.date_sub(day_of("paid_at"), days_after) for days_after in range(1, self.horizon + 1)]
+        days = batch.select(F.explode(F.array(day_of("full_date"), *reached)).alias("day"))
+        return set(map(monday_of, distinct_days(days, "day")))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("week_start")

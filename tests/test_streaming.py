@@ -12,7 +12,8 @@ from duecast.operators.joins import may_be_among
 from duecast.operators.periods import in_baseline
 from duecast.plans import streams_sql
 from duecast.sources.lake import Lake
-from duecast.streaming import runner
+from duecast.sources.metadata import distinct_days
+from duecast.streaming import repayments, runner
 from duecast.streaming.borrowers import AdverseWindows, LoanState
 from duecast.streaming.repayments import DailyRepayments, RepaymentOutcomes
 from duecast.streaming.runner import file_feed, replay
@@ -116,3 +117,36 @@ def test_a_small_batch_reads_only_a_few_pages_of_the_loan_states_and_their_days(
     job.update(job.prepare(corrections), 1)
     assert rows_of(job.result().where("max_ever_dpd = 0"), "loan_id") == [(7,), (190_000,)]
     assert max(rows_scanned(stored, corrections.select("loan_id")) for stored in (job.states, job.loads)) < 50_000
+
+
+def outcomes_batch(job, scored=(), paid=()):
+    """A batch of scores as (loan, day) and of successful payments as (id, loan, day)."""
+    spark = job.warehouse.spark
+    scores = [{"loan_id": loan, "full_date": day(n)} for loan, n in scored]
+    payments = [{"repayment_id": i, "loan_id": loan, "paid_at": at(n), "pay_status": "success"} for i, loan, n in paid]
+    return job.prepare(table(spark, "score_history", *scores), table(spark, "repayments", *payments))
+
+
+def test_a_batch_is_scanned_once_for_its_weeks_and_its_payments_are_not_read_back(warehouse, monkeypatch):
+    job, passes, read = RepaymentOutcomes(warehouse), [], []
+    job.update(outcomes_batch(job, [(1, 5)], [(10, 1, 6)]), 0)
+    stored, replace_days = data_files(job.payments.path), job.matches.replace_days
+    monkeypatch.setattr(repayments, "distinct_days", lambda *args: passes.append(args) or distinct_days(*args))
+    job.matches.replace_days = lambda rows: read.extend(rows.inputFiles()) or replace_days(rows)
+
+    job.update(outcomes_batch(job, [(1, 6)], [(11, 1, 7)]), 1)
+    assert len(passes) == 1
+    assert {path.partition("table=live_payments/")[2] for path in read if "table=live_payments/" in path} == stored
+    matches = [(day(5), 10, 1), (day(5), 11, 2), (day(6), 11, 1)]
+    assert rows_of(job.result(), "full_date", "repayment_id", "days_after") == matches
+
+
+def test_copies_null_keys_and_empty_batches_add_no_matches_across_the_turn_of_a_week(warehouse):
+    job = RepaymentOutcomes(warehouse)
+    # June 5 is a Monday.
+    scored, paid = [(1, 3), (1, 3), (None, 4)], [(10, 1, 6), (10, 1, 6), (11, None, 5), (None, 1, 5), (12, 1, 7)]
+    batches = [((), ()), (scored, ()), ((), paid), ([(1, 4)], paid[:1]), ((), ())]
+    for batch_id, sides in enumerate(batches):
+        job.update(outcomes_batch(job, *sides), batch_id)
+    matches = [(day(3), 10, 3, None), (day(4), 10, 2, None), (day(4), 12, 3, None)]
+    assert rows_of(job.result(), "full_date", "repayment_id", "days_after", "amount") == matches
