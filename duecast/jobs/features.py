refresh_features_incremental: shuffle less without larger tasks

Symptom: The refresh shuffled far more than it read, and pairing old and new rows in a window saved shuffle at the cost of task memory.
Evidence: On 1.3 MB of loan-days it shuffled 19.79 MB with a task peak of 36.7 MB; with the window, 10.88 MB and 51.9 MB.
Fix: Keep the single shuffle of loads by loan, and find changed rows with a join again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 498 s, shuffle 2.28 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.84 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 2478 -> 1898 s, shuffle 14.28 -> 9.81 GB, spill 1.46 -> 0.00 GB, read 4.67 -> 5.23 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 605 -> 573 s, shuffle 2.28 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.84 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -2,12 +2,11 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.loan_history import ALL_HISTORY, with_history
@@ -142,21 +141,12 @@ def replay_scores(lake: Lake, warehouse: Warehouse, model_name: str) -> Table:
 
 
 def _changes(loan_days: DataFrame, stored: DataFrame, family: Family, since: datetime) -> DataFrame:
-    """The rows that the loads from `since` on add to the stored table or alter in it, with their `row_change`.
-
-    The stored rows are sent to the tasks that rebuild their loans, and sorted in front of their new versions. A join on
-    loan and day would shuffle the rebuilt rows as well.
-    """
+    """The rows that the loads from `since` on add to the stored table or alter in it, with their `row_change`."""
     touched = loans_of(loan_days.where(F.col("loaded_at") >= moment(since)))
-    loads = Gathering.measured("loan_id", loan_days)
-    # The stored rows are about as many again, so tasks keep their size if there are twice as many.
-    by_loan = replace(loads, n_tasks=2 * loads.n_tasks)
-    rebuilt = with_history(daily_panel(loan_days, only=touched, by_loan=by_loan), family)
-    old = narrowed(stored, touched).select(*rebuilt.columns).repartition(by_loan.n_tasks, "loan_id")
-    versions = rebuilt.withColumn("_is_new", F.lit(True)).union(old.withColumn("_is_new", F.lit(False)))
-    features, in_order = F.struct(*family.features), Window.partitionBy(*LOAN_DAY).orderBy("_is_new")
-    paired = versions.withColumn("_old", F.lag(features).over(in_order)).where("_is_new").drop("_is_new")
-    changed = paired.where(~features.eqNullSafe(F.col("_old")))
+    panel = daily_panel(loan_days, only=touched, by_loan=Gathering.measured("loan_id", loan_days))
+    rebuilt, features = with_history(panel, family), F.struct(*family.features)
+    old = narrowed(stored, touched).select(*LOAN_DAY, features.alias("_old"))
+    changed = rebuilt.join(old, list(LOAN_DAY), "left").where(~features.eqNullSafe(F.col("_old")))
     return changed.withColumn("row_change", F.expr("IF(_old IS NULL, 'inserted', 'updated')")).drop("_old")
 
 

@@ -39,6 +39,12 @@ def test_loads_and_stored_rows_are_each_shuffled_once(loan_days, warehouse, monk
     assert seen == [["loan_id"], ["loan_id", "loan_id"]]
 
 
+def test_stored_rows_are_joined_instead_of_sorted_in_among_the_rebuilt_ones(loan_days):
+    stored = loan_days.selectExpr("loan_id", "full_date", "dpd AS max_ever_dpd", "dpd AS next_day_dpd")
+    plan = plan_of(features._changes(loan_days, stored, FAMILY, at(5)))
+    assert "LeftOuter" in plan and "Union" not in plan
+
+
 @pytest.mark.parametrize("rows_per_task", ["20", "1000"], ids=["heavy loan", "ordinary loans"])
 def test_odd_loads_change_just_the_rows_that_they_affect(spark, loan_days, warehouse, rows_per_task):
     with settings(spark, {"spark.duecast.rowsPerTask": rows_per_task}):
